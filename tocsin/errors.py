@@ -1,0 +1,21 @@
+"""Failures that an operator of the jobs is expected to read and act on."""
+
+
+class TocsinError(Exception):
+    """Base of all errors raised by this library."""
+
+
+class EmptyInputError(TocsinError):
+    """A job cannot give a meaningful result because an input has no usable rows."""
+
+
+class MissingArtifactError(TocsinError):
+    """A fitted model or lookup table has not been saved yet."""
+
+
+class InvariantError(TocsinError):
+    """Intermediate rows break a rule that later steps depend on."""
+
+
+class ConcurrentWriteError(TocsinError):
+    """Another job committed to the same folder first."""

@@ -1,0 +1,140 @@
+"""Picking the parts of a report page out of its HTML.
+
+Nested elements are beyond regular expressions, so this one step runs in Python, on Arrow batches. It only
+finds the raw pieces; cleaning them, reading dates and resolving links is left to Spark expressions.
+"""
+
+from __future__ import annotations
+
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tocsin.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_PARTS = {
+    "title": "string",
+    "dateline": "string",
+    "published_time": "string",
+    "content": "string",
+    "links": "array<string>",
+    "error": "string",
+}
+_TRACKED_TAGS = {"div", "h1", "h3", "h6", "script", "style"}
+_REPEATABLE_ROLES = {"card", "code"}
+
+
+class _PageReader(HTMLParser):
+    """Follows which elements of interest are open and files each text node under them."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.open_elements: list[tuple[str, frozenset[str]]] = []
+        self.texts: dict[str, list[str]] = {}
+        self.links: list[str] = []
+        self.published_time: str | None = None
+
+    @property
+    def inside(self) -> frozenset[str]:
+        return self.open_elements[-1][1] if self.open_elements else frozenset()
+
+    def role_of(self, tag: str, attributes: dict[str, str]) -> str | None:
+        """What an element means on the report site, by its ids, classes and titles."""
+        classes = attributes.get("class", "").split()
+        matches = {
+            "code": tag in ("script", "style"),
+            "title": tag == "h1",
+            "dateline": tag == "h6" and "gb-text" in classes,
+            "card": tag == "h3" and "research-card-title" in classes,
+            "article": tag == "div" and attributes.get("id") == "printable-area",
+            "content": tag == "div" and "article" in self.inside and "dynamic-entry-content" in classes,
+            "notes": tag == "div" and "content" in self.inside and attributes.get("title") == "Endnotes",
+        }
+        free = (role for role in matches if role in _REPEATABLE_ROLES or role not in self.texts)
+        return next((role for role in free if matches[role]), None)
+
+    def end_text_node(self) -> None:
+        nodes = self.texts.get("content")
+        if nodes and nodes[-1]:
+            nodes.append("")
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_text_node()
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        if tag in _TRACKED_TAGS:
+            role = self.role_of(tag, attributes)
+            self.open_elements.append((tag, self.inside | {role} if role else self.inside))
+            if role:
+                self.texts.setdefault(role, [""])
+        elif tag == "a" and "card" in self.inside and attributes.get("href"):
+            self.links.append(attributes["href"])
+        elif tag == "meta" and self.published_time is None:
+            if attributes.get("property") == "article:published_time":
+                self.published_time = attributes.get("content", "")
+
+    def handle_endtag(self, tag: str) -> None:
+        self.end_text_node()
+        if tag in _TRACKED_TAGS:
+            for depth in reversed(range(len(self.open_elements))):
+                if self.open_elements[depth][0] == tag:
+                    del self.open_elements[depth:]
+                    break
+
+    def handle_comment(self, data: str) -> None:
+        self.end_text_node()
+
+    def handle_data(self, data: str) -> None:
+        if "code" not in self.inside:
+            wanted = {"title", "dateline"} if "notes" in self.inside else {"title", "dateline", "content"}
+            for role in self.inside & wanted:
+                self.texts[role][-1] += data
+
+
+def _read_page(html: str | None) -> dict:
+    reader = _PageReader()
+    try:
+        reader.feed(html or "")
+        reader.close()
+    except (AssertionError, ValueError) as error:
+        return dict.fromkeys(_PARTS) | {"error": str(error)}
+    texts = {role: " ".join(filter(None, nodes)) for role, nodes in reader.texts.items() if role in _PARTS}
+    return dict.fromkeys(_PARTS) | texts | {"published_time": reader.published_time, "links": reader.links}
+
+
+def _read_pages(pages: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_read_page(html) for html in pages], columns=list(_PARTS))
+
+
+def page_parts(html: Column) -> Column:
+    """A struct of a page's title, dateline, published_time, content and listing links, or its error.
+
+    Marked non-deterministic only so that Spark does not copy the call into later filters and parse twice.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PARTS.items())
+    return F.pandas_udf(_read_pages, schema).asNondeterministic()(html)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(\A|/)(\.\.?)\z", "$1$2/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+
+
+def absolute_link(href: Column, page_url: Column) -> Column:
+    """Resolve a link as a browser would against the root of the page's site."""
+    href = F.btrim(href, F.lit(" \t\n\r\f"))
+    scheme_pattern = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
+    root = F.regexp_extract(page_url, scheme_pattern + "//[^/?#]*", 0)
+    path, query = (F.regexp_extract(href, r"(?s)\A/?([^?#]*)(.*)", group) for group in (1, 2))
+    return (
+        F.when(href.rlike(scheme_pattern), href)
+        .when(href.startswith("//"), F.concat(F.regexp_extract(page_url, scheme_pattern, 0), href))
+        .otherwise(F.concat(root, F.lit("/"), _without_dot_segments(path), query))
+    )

@@ -1,0 +1,62 @@
+"""Small numeric expressions shared by the profiling and topic jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def without_nan(value: Column) -> Column:
+    """NaN read as missing."""
+    return F.when(~F.isnan(value), value)
+
+
+def is_finite(value: Column) -> Column:
+    """Neither NaN nor infinite; null for null."""
+    return F.abs(value) < float("inf")
+
+
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole``, or 0 where that is undefined."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def tenths(value: Column) -> Column:
+    """A reading in whole tenths, so that bin borders do not depend on binary fractions."""
+    return F.round(value * 10)
+
+
+def bin_of(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """Which of ``bins`` equal steps from ``low`` to ``high`` holds the value; the last includes ``high``."""
+    return F.least(F.floor(ratio(bins * (value - low), high - low)), F.lit(bins - 1)).cast("int")
+
+
+def whole_numbers(numbers: range) -> Column:
+    """A range of consecutive numbers as an array; unlike ``sequence``, it may be empty."""
+    return F.slice(F.sequence(F.lit(numbers.start), F.lit(numbers.start + len(numbers))), 1, len(numbers))
+
+
+def array_sum(values: Column, kind: str = "double") -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two arrays of equal length."""
+    return array_sum(F.zip_with(left, right, lambda x, y: x * y))
+
+
+def norm(vector: Column) -> Column:
+    """Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def cosine_distance(inner_product: Column, left_norm: Column, right_norm: Column) -> Column:
+    """1 minus the cosine, null for a zero vector. Nine decimals keep ties from depending on sum order."""
+    return F.round(1 - F.try_divide(inner_product, left_norm * right_norm), 9)
+
+
+def entropy(counts: Column, total: Column, smoothing: float = 1e-10) -> Column:
+    """Natural-log entropy of an array of counts; ``smoothing`` is added to each share to allow zeros."""
+    shares = F.transform(counts, lambda count: (count / total + smoothing) / (1 + F.size(counts) * smoothing))
+    return -array_sum(F.transform(shares, lambda share: share * F.log(share)))

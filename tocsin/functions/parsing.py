@@ -1,0 +1,43 @@
+"""Strict readers for dates and times written as text. Anything unreadable becomes null.
+
+Spark's casts accept many near misses, such as '2024-3' or trailing text, so the shape is checked first and
+the cast only has to decide whether the day exists.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:[0-5]\d"
+
+
+def _if_shaped(text: Column, shape: str) -> Column:
+    return F.when(text.rlike(rf"\A{shape}\z"), text)
+
+
+def iso_date(text: Column) -> Column:
+    """A date written like '2024-03-05'."""
+    return _if_shaped(text, _DAY).try_cast("date")
+
+
+def publication_date(text: Column) -> Column:
+    """A date written like '2024-03-05' or 'March 5, 2024'."""
+    spelled_out = _if_shaped(text, r"[A-Za-z]+ \d\d?, (?!0000)\d{4}")
+    return F.coalesce(iso_date(text), F.try_to_date(spelled_out, "MMMM d, yyyy"))
+
+
+def day_and_time(day: Column, time: Column) -> Column:
+    """The wall-clock time given by a day like '2024-03-05' and a time like '07:00:00'."""
+    return _if_shaped(F.concat(day, F.lit("T"), time), f"{_DAY}T{_TIME}").try_cast("timestamp_ntz")
+
+
+def feed_minute(text: Column) -> Column:
+    """A feed time like '2025-03-01T05:16:05.123Z', cut to the minute. The feed's 'Z' does not mean UTC."""
+    return F.substring(_if_shaped(text, rf"{_DAY}T{_TIME}(\.\d+)?Z?"), 1, 16).try_cast("timestamp_ntz")
+
+
+def before_comma(address: Column) -> Column:
+    """The city of an address like 'City,Country'."""
+    return F.substring_index(address, ",", 1)

@@ -1,0 +1,61 @@
+"""Turning model output into published probabilities, and confusion counts into metrics."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import ratio, without_nan
+
+TEMPERATURE = 1.8
+_CERTAINTY_MARGIN = 1e-7
+
+# Risk bands with the probability at which each ends; anything higher is critical.
+RISK_BANDS = (("safe", 0.15), ("low", 0.35), ("medium", 0.55), ("high", 0.75))
+
+# A model replaces another only if it is better in all of these.
+PROMOTION_METRICS = ("f1", "roc_auc", "mcc")
+
+
+def sigmoid(value: Column) -> Column:
+    """The probability for given log odds."""
+    return 1 / (1 + F.exp(-value))
+
+
+def calibrated(probability: Column, temperature: float = TEMPERATURE) -> Column:
+    """Temper an over-confident probability: the order of values is kept and all move towards 0.5."""
+    clipped = F.least(F.greatest(probability, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))
+    return F.when(probability.isNotNull(), sigmoid(F.log(clipped / (1 - clipped)) / temperature))
+
+
+def as_fraction(published: Column) -> Column:
+    """A published probability from 0 to 1; some runs were published in per cent."""
+    return without_nan(F.when(published > 1, published / 100).otherwise(published))
+
+
+def risk_band(probability: Column) -> Column:
+    """The name of the band that a probability falls in, 'no_data' for null."""
+    band = F.when(probability.isNull(), "no_data")
+    for name, end in RISK_BANDS:
+        band = band.when(probability < end, name)
+    return band.otherwise("critical")
+
+
+def count_metrics() -> dict[str, Column]:
+    """Precision, recall, F1 and Matthews correlation from ``tp``, ``fp``, ``fn`` and ``tn``; 0 if undefined."""
+    tp, fp, fn, tn = (F.col(name).cast("double") for name in ("tp", "fp", "fn", "tn"))
+    return {
+        "precision_score": ratio(tp, tp + fp),
+        "recall_score": ratio(tp, tp + fn),
+        "f1": ratio(2 * tp, 2 * tp + fp + fn),
+        "mcc": ratio(tp * tn - fp * fn, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))),
+    }
+
+
+def beats(new_prefix: str, old_prefix: str) -> Column:
+    """Whether every promotion metric under one column prefix exceeds the other's; ties and nulls lose."""
+    wins = (F.round(new_prefix + name, 9) > F.round(old_prefix + name, 9) for name in PROMOTION_METRICS)
+    return F.coalesce(reduce(and_, wins), F.lit(False))

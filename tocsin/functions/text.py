@@ -1,0 +1,53 @@
+"""Cleaning and splitting text. All character classes are Unicode's, since most messages are Cyrillic."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_LINK = r"(?U)(?:https?://|www\.)\S+"
+_MENTION_DIGIT_OR_SYMBOL = r"(?U)@[\p{L}\p{N}_]+|[^\p{L}\s_\p{Nl}\p{No}]"
+_LONG_WORD = r"[\p{L}\p{N}]{3,}"
+
+# What is deleted from a report's body, in this order: links, the end-note heading and note marks.
+_REPORT_CLUTTER = (r"(?U)https?://\S+", r"(?U)www\.\S+", r"(?U)Endnotes \S+", r"(?U)\[\d+\]")
+
+
+def message_words(text: Column) -> Column:
+    """The lower-case words of three or more characters, without links, mentions, digits and symbols."""
+    without_links = F.regexp_replace(F.lower(text), _LINK, "")
+    plain = F.regexp_replace(without_links, _MENTION_DIGIT_OR_SYMBOL, "")
+    return F.regexp_extract_all(plain, F.lit(_LONG_WORD), 0)
+
+
+def letter_runs(text: Column) -> Column:
+    """The lower-case runs of letters; digits, hyphens and apostrophes separate."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def strip_space(text: Column) -> Column:
+    """Trim all white space, including line breaks and no-break spaces."""
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+
+
+def report_body(text: Column) -> Column:
+    """A report's running text without links and note marks, on one line."""
+    kept = reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, ""), _REPORT_CLUTTER, text)
+    return F.trim(F.regexp_replace(kept, r"(?U)\s+", " "))
+
+
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
+    """Whether any of the parts occurs in the text, even inside a word."""
+    return reduce(or_, (text.contains(part) for part in parts))
+
+
+def phrases(words: Column, size: int) -> Column:
+    """Every run of ``size`` adjacent words, joined by spaces. ``words`` should be a plain column."""
+    openers = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+    return F.transform(
+        openers, lambda word, at: F.concat_ws(" ", word, *(words[at + ahead] for ahead in range(1, size)))
+    )

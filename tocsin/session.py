@@ -1,0 +1,44 @@
+"""Creating a Spark session and keeping it busy."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 10
+
+
+def build_session(app_name: str = "tocsin", master: str | None = None, **settings: Any) -> SparkSession:
+    """A session for the jobs. No result depends on its time zone or ANSI mode, so any other will do too."""
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Call ``action`` on every item from its own thread, so that independent Spark jobs share the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,110 @@
+"""All-or-nothing publishing of what Spark has written.
+
+Data always goes to a new folder, and only a small numbered note makes it current. A job that dies halfway
+therefore changes nothing for readers, and replacing something never deletes a file. One job at a time may
+write to a folder.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tocsin.errors import ConcurrentWriteError, MissingArtifactError
+from tocsin.sources.folders import Location
+
+
+class CommitLog:
+    """The notes of one folder; the newest says which of its data is current."""
+
+    def __init__(self, root: Location) -> None:
+        self.root = root
+        self._notes = root / "commits"
+
+    def _is_free(self, number: int) -> bool:
+        return not (self._notes / f"{number:08d}.json").exists()
+
+    def _next_number(self) -> int:
+        """Notes are numbered without gaps, so a search finds the end without listing years of them."""
+        limit = 1
+        while not self._is_free(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, hi=limit - 1, key=self._is_free)
+
+    def _note_before(self, number: int) -> dict:
+        return json.loads((self._notes / f"{number - 1:08d}.json").read_text()) if number else {}
+
+    def current(self) -> dict:
+        """The newest note, empty before the first commit."""
+        return self._note_before(self._next_number())
+
+    @contextmanager
+    def commit(self) -> Iterator[dict]:
+        """Give the current note for editing and publish it, unless the block fails."""
+        number = self._next_number()
+        note = self._note_before(number)
+        yield note
+        if not self._notes.add_file(f"{number:08d}.json", json.dumps(note)):
+            raise ConcurrentWriteError(f"Another job has changed {self.root.path}; run this one again.")
+
+    def new_folder(self) -> str:
+        """An unused name for data, relative to the root so that the whole folder can be moved."""
+        return f"data/{uuid4().hex}"
+
+    def path_of(self, folder: str) -> str:
+        return (self.root / folder).path
+
+    def write_parts(self, rows: DataFrame, column: str, file_format: str = "parquet") -> dict[str, str]:
+        """Write rows split by a column, not yet current, and tell the folder of each value.
+
+        Rebalancing gives a small part one file and shares a large one among many tasks.
+        """
+        folder = self.new_folder()
+        rows.hint("rebalance", column).write.partitionBy(column).save(self.path_of(folder), file_format)
+        names = (name for name in (self.root / folder).names() if name.startswith(f"{column}="))
+        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
+
+
+class Artifact:
+    """Something that is saved and loaded as a whole, such as a model or a lookup table."""
+
+    def __init__(self, root: Location) -> None:
+        self._log = CommitLog(root)
+        self.spark = root.spark
+
+    def exists(self) -> bool:
+        return bool(self._log.current())
+
+    @contextmanager
+    def new_version(self, **details) -> Iterator[str]:
+        """Give a path to write to; it becomes current, with ``details``, when the block succeeds."""
+        with self._log.commit() as note:
+            note.update(folder=self._log.new_folder(), details=details)
+            yield self._log.path_of(note["folder"])
+
+    def current(self) -> tuple[str, dict]:
+        """The path and details of the current version."""
+        note = self._log.current()
+        if not note:
+            raise MissingArtifactError(f"Nothing has been saved at {self._log.root.path} yet.")
+        return self._log.path_of(note["folder"]), note["details"]
+
+    def write(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Save a table and return it as saved. If ``check`` raises on it, the previous version stays current."""
+        with self.new_version(schema=rows.schema.jsonValue()) as path:
+            rows.write.parquet(path)
+            written = self.spark.read.schema(rows.schema).parquet(path)
+            if check:
+                check(written)
+        return written
+
+    def read(self) -> DataFrame:
+        """The table saved last."""
+        path, details = self.current()
+        return self.spark.read.schema(StructType.fromJson(details["schema"])).parquet(path)

@@ -1,0 +1,69 @@
+"""CSV and JSON exchange files that give back exactly what was written.
+
+Writers never replace anything: the target must not exist yet. Each returns the files as read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_TEXT_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
+# RFC 4180 quoting. A fixed line end keeps the parser from rewriting carriage returns inside values.
+_CSV_OPTIONS = _TEXT_OPTIONS | {
+    "encoding": "UTF-8",
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# A bare empty field is always null. Naming a Unicode non-character as the null marker lets "" stay text.
+_NULL_MARKER = "\uffff"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
+    """Read delimited text with a header; quoted values may span lines."""
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
+    return reader.csv(path, sep=separator, multiLine=True, nullValue=_NULL_MARKER)
+
+
+def write_csv(rows: DataFrame, path: str, separator: str = ",") -> DataFrame:
+    """Write UTF-8 delimited text with a header, one file per task."""
+    rows.write.options(**_CSV_OPTIONS).csv(path, sep=separator)
+    return read_csv(rows.sparkSession, path, rows.schema, separator)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read files with one JSON object per line, from any depth below ``path``."""
+    return spark.read.schema(schema).options(**_TEXT_OPTIONS).json(path, recursiveFileLookup=True)
+
+
+def write_json_lines(rows: DataFrame, path: str, **folders: Column) -> DataFrame:
+    """Write one JSON object per line, in subfolders named by the ``folders`` expressions if any."""
+    filed = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
+    filed.write.options(**_TEXT_OPTIONS).partitionBy(*folders).json(path)
+    return read_json_lines(rows.sparkSession, path, rows.schema)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read files that each hold one JSON array of objects."""
+    return spark.read.schema(schema).options(**_TEXT_OPTIONS).json(path, multiLine=True, encoding="UTF-8")
+
+
+def write_json_arrays(rows: DataFrame, path: str, file_no: Column) -> DataFrame:
+    """Write one JSON array file per ``file_no``, sorted by the first column.
+
+    An array is built in memory, so ``file_no`` has to cut the rows into groups of bounded size.
+    """
+    items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+    document = F.to_json(items, _TEXT_OPTIONS | {"ignoreNullFields": "false"})
+    arrays = rows.groupBy(file_no.alias("file_no")).agg(document.alias("document"))
+    arrays.select("document").write.option("maxRecordsPerFile", 1).text(path)
+    return read_json_arrays(rows.sparkSession, path, rows.schema)

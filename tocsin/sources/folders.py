@@ -1,0 +1,63 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, addressed as Spark addresses it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{str(self.path).rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def size(self) -> int:
+        """Bytes on storage, of everything below a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """The names of a folder's entries."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_file(self, name: str, text: str) -> bool:
+        """Make a small file appear in this folder whole or not at all; false if the name is taken."""
+        draft, target = self / f"_draft-{uuid4().hex}", self / name
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not target.exists() and self._file_system.rename(draft._hadoop_path, target._hadoop_path)
+
+    def add_temporary_folder(self, label: str) -> Location:
+        """Make a new, uniquely named folder in this one, which goes away when the application ends."""
+        folder = self / f"{label}-{uuid4().hex}"
+        self._file_system.mkdirs(folder._hadoop_path)
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder

@@ -1,0 +1,57 @@
+"""Intermediate tables in the cluster's shared folder, which outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.errors import TocsinError
+from tocsin.sources.folders import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise TocsinError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="tocsin-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+@cache
+def _own_folder(shared: Location) -> Location:
+    return shared.add_temporary_folder("tocsin")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application."""
+    return (_own_folder(Location(spark, shared_folder(spark))) / f"{label}-{uuid4().hex}").path
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Location(spark, path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from the written table, with no lineage behind it."""
+    return _write(rows)[0]
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side and broadcast it only if its measured size allows; else it is shuffled."""
+    table, location = _write(rows)
+    return F.broadcast(table) if location.size() <= max_bytes else table

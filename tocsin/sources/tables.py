@@ -1,0 +1,99 @@
+"""The raw input tables and their declared schemas.
+
+``timestamp`` columns are instants. ``timestamp_ntz`` columns and times written as text are local wall clock.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.session import core_count
+from tocsin.sources.folders import Location
+
+# The 14 measures of a weather hour. The history table gives each the prefix ``hour_``.
+WEATHER_NUMBERS = (
+    "temp",
+    "feelslike",
+    "humidity",
+    "dew",
+    "precip",
+    "precipprob",
+    "windspeed",
+    "winddir",
+    "pressure",
+    "visibility",
+    "cloudcover",
+    "uvindex",
+)
+WEATHER_CATEGORIES = ("preciptype", "conditions")
+WEATHER_MEASURES = WEATHER_NUMBERS + WEATHER_CATEGORIES
+WEATHER_MEASURE_SCHEMA = ", ".join(
+    f"{name} {'double' if name in WEATHER_NUMBERS else 'string'}" for name in WEATHER_MEASURES
+)
+
+_AREA = "area_id string, area_name string"
+
+SCHEMAS = {
+    "regions": "region_id bigint, region string, city string, pinned boolean",
+    "region_links": "region_id bigint, neighbor_id bigint",
+    "region_tree": (
+        "entry_no bigint, state_id string, state_name string, "
+        f"districts array<struct<{_AREA}, communities array<struct<{_AREA}>>>>"
+    ),
+    "alert_history": (
+        "alert_id bigint, merged_id bigint, original_alarms string, old_region_code int, "
+        "region_city string, start_time timestamp_ntz, end_time timestamp_ntz"
+    ),
+    "alert_feed": (
+        "record_id bigint, fetched_at timestamp_ntz, area_id string, start_date string, end_date string"
+    ),
+    "weather_history": (
+        "line_no bigint, city_address string, city_latitude double, city_longitude double, "
+        "day_datetime string, hour_datetime string, hour_temp double, hour_feelslike double, "
+        "hour_humidity double, hour_dew double, hour_precip double, hour_precipprob double, "
+        "hour_preciptype string, hour_windspeed double, hour_winddir double, hour_pressure double, "
+        "hour_visibility double, hour_cloudcover double, hour_uvindex double, hour_conditions string"
+    ),
+    "weather_pulls": "pull_id bigint, fetched_at timestamp_ntz, city_address string, payload string",
+    "chat_messages": (
+        "message_id bigint, channel string, posted_at timestamp, text string, received_at timestamp"
+    ),
+    "report_articles": "item_no bigint, published string, title string, url string, text string",
+    "report_pages": "fetch_no bigint, url string, html string",
+    "forecast_snapshots": (
+        "issued_at timestamp_ntz, region string, slots array<struct<label string, probability double>>"
+    ),
+    "lexicon": "word string, kind string, lemma string",
+}
+
+# Below this size per core, a Parquet table tends to have too few row groups to give every core a task.
+_BYTES_PER_CORE = 32 * 2**20
+
+
+@dataclass(frozen=True)
+class RawTables:
+    """A folder that holds each table as the Parquet file or folder ``<name>.parquet``."""
+
+    spark: SparkSession
+    folder: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Prepare rows read from files for costly work: deal a small input out to all cores, leave a large one be."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = core_count(spark)
+    if len(files) >= 4 * cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns, which the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
