@@ -1,0 +1,29 @@
+"""Ordinal codes for text categories, kept as a table so that training and serving agree."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.operators.ordered import number_rows
+
+UNKNOWN_CODE = -1
+
+
+def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``field`` and distinct ``value``; ``code`` is its place from 0 in code point order."""
+    values = rows.unpivot([], list(columns), "field", "value").dropna().distinct()
+    numbered = number_rows(values, ["value"], "place", by=["field"])
+    return numbered.select("field", "value", (F.col("place") - 1).cast("int").alias("code"))
+
+
+def apply_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code`` for each column; nulls and values unseen in fitting get ``UNKNOWN_CODE``."""
+    coded = rows
+    for name in columns:
+        lookup = codes.where(F.col("field") == name).select("value", "code").toDF(name, f"{name}_code")
+        coded = coded.join(lookup, name, "left")
+    known = (F.coalesce(f"{name}_code", F.lit(UNKNOWN_CODE)).alias(f"{name}_code") for name in columns)
+    return coded.select(*rows.columns, *known)

@@ -1,0 +1,31 @@
+"""Choosing one row per key.
+
+These are aggregates rather than ranked windows: each task reduces its own rows first, so a key that is
+repeated millions of times crosses the shuffle once per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _keep(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable, count_as: str | None
+) -> DataFrame:
+    rest = F.struct(*(name for name in rows.columns if name not in key))
+    winners = rows.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("winner"), F.count("*").alias("rivals"))
+    columns = [name if name in key else f"winner.{name}" for name in rows.columns]
+    return winners.select(*columns, *([F.col("rivals").alias(count_as)] if count_as else []))
+
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """Per key, the whole row that is least in ``order``; ``count_as`` adds how many rows the key had."""
+    return _keep(rows, key, order, F.min_by, count_as)
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """Per key, the whole row that is greatest in ``order``; ``count_as`` adds how many rows the key had."""
+    return _keep(rows, key, order, F.max_by, count_as)

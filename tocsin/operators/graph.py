@@ -1,0 +1,83 @@
+"""Work along directed links, given as rows of ``region_id`` and the ``neighbor_id`` that it lists."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import whole_numbers
+from tocsin.session import core_count
+from tocsin.sources.scratch import materialize
+
+_HOURS_PER_WORD = 64
+_HOPS_PER_PASS = 4
+
+
+def known_links(links: DataFrame, regions: DataFrame) -> DataFrame:
+    """The distinct links between listed regions. They stay one-way: none is mirrored."""
+    ids = regions.select("region_id")
+    between_known = links.join(ids, "region_id", "semi").join(ids.toDF("neighbor_id"), "neighbor_id", "semi")
+    return between_known.select("region_id", "neighbor_id").distinct()
+
+
+def gather(senders: DataFrame, links: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    """For each region and group, aggregate the rows of the regions that list it."""
+    received = senders.join(links, "region_id")
+    return received.groupBy(F.col("neighbor_id").alias("region_id"), *by).agg(*totals)
+
+
+def hops_to_nearest(sources: DataFrame, regions: DataFrame, links: DataFrame, hours: range) -> DataFrame:
+    """For every region and ``hour_no``, the fewest links from a source of that hour; null if none leads there.
+
+    This is one breadth-first search per hour. Sixty-four of them share a row, each as one bit of ``reached``,
+    so a hop joins the links with a small fraction of the grid. It runs until nothing new is reached.
+    """
+    hour, ids = F.col("hour_no") - hours.start, regions.select("region_id")
+    words = range(-(-len(hours) // _HOURS_PER_WORD))
+    own_bits = sources.select(
+        "region_id",
+        F.floor(hour / _HOURS_PER_WORD).cast("int").alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), (hour % _HOURS_PER_WORD).cast("int")).alias("bits"),
+    )
+    no_bits = ids.select("region_id", F.explode(whole_numbers(words)), F.lit(0))
+    state = own_bits.union(no_bits).groupBy("region_id", "word").agg(F.bit_or("bits").alias("reached"))
+    state = materialize(state)
+    paths = materialize(links.union(ids.select("region_id", "region_id")).distinct())
+
+    found = [state.select("region_id", "word", F.lit(0).alias("hops"), F.col("reached").alias("bits"))]
+    while True:
+        advanced = materialize(_advance(state, paths))
+        hops_before = (len(found) - 1) * _HOPS_PER_PASS
+        news = [F.col(f"after_{n}").bitwiseXOR(F.col(f"after_{n + 1}")) for n in range(_HOPS_PER_PASS)]
+        levels = advanced.select("region_id", "word", F.posexplode(F.array(*news)).alias("hops", "bits"))
+        found.append(levels.withColumn("hops", F.col("hops") + 1 + hops_before))
+        state = advanced.select("region_id", "word", F.col(f"after_{_HOPS_PER_PASS}").alias("reached"))
+        if advanced.where(news[-1] != 0).isEmpty():
+            break
+    found.append(state.select("region_id", "word", F.lit(None).cast("int"), F.bitwise_not("reached")))
+
+    hour_no = F.col("word").cast("long") * _HOURS_PER_WORD + F.col("bit") + hours.start
+    return (
+        reduce(DataFrame.union, found)
+        .where(F.col("bits") != 0)
+        .repartition(core_count(regions.sparkSession), "region_id", "word")
+        .withColumn("bit", F.explode(whole_numbers(range(_HOURS_PER_WORD))))
+        .where((F.getbit("bits", "bit") == 1) & (hour_no < hours.stop))
+        .select("region_id", hour_no.alias("hour_no"), "hops")
+    )
+
+
+def _advance(state: DataFrame, paths: DataFrame) -> DataFrame:
+    """Take several hops in one plan. ``after_n`` is what has been reached after n of them.
+
+    A region hands its earlier columns to itself along its own self-link, so each hop reads the state once.
+    """
+    stays = F.col("region_id") == F.col("neighbor_id")
+    state = state.withColumnRenamed("reached", "after_0")
+    for hop in range(_HOPS_PER_PASS):
+        kept = (F.bit_or(F.when(stays, F.col(f"after_{n}"))).alias(f"after_{n}") for n in range(hop + 1))
+        state = gather(state, paths, ["word"], *kept, F.bit_or(f"after_{hop}").alias(f"after_{hop + 1}"))
+    return state

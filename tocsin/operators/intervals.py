@@ -1,0 +1,41 @@
+"""Wall-clock intervals with the columns ``start_time`` and ``end_time``; a null end is still open."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.ordered import SLICE, greatest_before
+from tocsin.sources.scratch import materialize
+
+_NEVER = "TIMESTAMP_NTZ '+10000-01-01 00:00:00'"
+
+
+def spread_over_hours(intervals: DataFrame, end: Column | str = "end_time") -> DataFrame:
+    """Repeat each interval for every ``wall_hour`` from its start's to its end's, both included."""
+    first, last = clock.wall_hour_no("start_time"), clock.wall_hour_no(end)
+    return intervals.withColumn("wall_hour", F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
+def merge_intervals(intervals: DataFrame, by: Sequence[str], count: str) -> DataFrame:
+    """Merge each group's overlapping and touching intervals, adding up their ``count`` column.
+
+    An interval begins a new period if it starts after everything before it has ended. Both that test and the
+    search for each interval's period are running maxima, taken week by week so that a busy group is shared
+    among tasks.
+    """
+    never, start = F.expr(_NEVER), F.col("start_time")
+    starts = materialize(
+        intervals.groupBy(*by, "start_time")
+        .agg(F.max(F.coalesce("end_time", never)).alias("end_time"), F.sum(count).alias(count))
+        .withColumn(SLICE, F.floor(clock.wall_hour_no(start) / clock.HOURS_PER_WEEK))
+    )
+    reached = greatest_before(starts, by, [start], reach=F.col("end_time"))
+    own_period = F.when(F.col("reach").isNull() | (start > F.col("reach")), start)
+    placed = greatest_before(reached, by, [start], running_period=own_period)
+    return placed.groupBy(*by, F.coalesce(own_period, "running_period").alias("start_time")).agg(
+        F.nullif(F.max("end_time"), never).alias("end_time"), F.sum(count).alias(count)
+    )

@@ -1,0 +1,66 @@
+"""Exact classification metrics for many groups at once.
+
+*Cases* are rows with the true ``alarm`` and a ``prediction``, both 0 or 1, and for ranking a ``score``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import ratio
+from tocsin.functions.scores import count_metrics
+from tocsin.operators.ordered import range_slices, running_sums
+from tocsin.sources.scratch import materialize
+
+# Each confusion count with the truth and the prediction that it stands for.
+_OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+COUNTS = tuple(_OUTCOMES)
+
+
+def _outcome_counts(weight: str | None) -> list[Column]:
+    def count(truth: int, prediction: int) -> Column:
+        matches = (F.col("alarm") == truth) & (F.col("prediction") == prediction)
+        return F.coalesce(F.sum(F.when(matches, F.col(weight))), F.lit(0)) if weight else F.count_if(matches)
+
+    return [count(*outcome).alias(name) for name, outcome in _OUTCOMES.items()]
+
+
+def summed_counts() -> list[Column]:
+    """Aggregates that pool confusion counts."""
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS]
+
+
+def with_count_metrics(counts: DataFrame) -> DataFrame:
+    """Add ``cases``, ``positives``, precision, recall, F1 and MCC to confusion counts."""
+    tp, fp, fn, tn = map(F.col, COUNTS)
+    return counts.withColumns({"cases": tp + fp + fn + tn, "positives": tp + fn} | count_metrics())
+
+
+def confusion(cases: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Confusion counts per group and what follows from them. A row stands for ``weight`` cases if given."""
+    return with_count_metrics(cases.groupBy(*by).agg(*_outcome_counts(weight)))
+
+
+def evaluate(cases: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``confusion`` plus exact ``roc_auc`` (null with one class) and step-wise ``average_precision``.
+
+    MLlib's evaluator bins scores, interpolates precision and takes one group per job. Here cases are
+    counted per distinct score, and the counts are accumulated from the highest score down.
+    """
+    order = F.desc("score")
+    per_score = cases.groupBy(*by, "score").agg(*_outcome_counts(weight))
+    positives, negatives = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+    sliced = materialize(range_slices(per_score, *by, order))
+    ranked = running_sums(sliced, by, [order], hits=positives, misses=negatives)
+    hits, misses = F.col("hits"), F.col("misses")
+    ordered_pairs = F.sum(negatives * (hits - positives / 2))
+    return with_count_metrics(
+        ranked.groupBy(*by).agg(
+            *summed_counts(),
+            F.try_divide(ordered_pairs, F.max(hits).cast("double") * F.max(misses)).alias("roc_auc"),
+            ratio(F.sum(positives * (hits / (hits + misses))), F.max(hits)).alias("average_precision"),
+        )
+    )

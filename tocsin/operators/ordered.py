@@ -1,0 +1,100 @@
+"""Numbering and running totals over groups too large for one task.
+
+A window sends each group to a single task. Here a group is cut into *slices* that follow its order; every
+slice is worked on by itself, and only one summary row per slice is needed to carry totals across borders.
+Group columns must not be null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tocsin.sources.scratch import materialize
+
+SLICE = "slice_no"
+
+
+def range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add slices of about equal size, however the values are distributed.
+
+    Their borders come from a sample, so the result must be materialized before it is used twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+
+
+def _running(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    values: dict[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    last_row: int,
+) -> DataFrame:
+    """Add each value's running aggregate within its slice, over earlier slices, and over the whole group."""
+    keys = [*by, SLICE]
+    group = Window.partitionBy(*by).orderBy(SLICE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = sliced.groupBy(*keys).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = summaries.select(
+        *keys,
+        *(aggregate(name).over(earlier).alias(f"{name}_carried") for name in values),
+        *(aggregate(name).over(whole).alias(f"{name}_total") for name in values),
+    )
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    local = sliced.withColumns({name: aggregate(value).over(inside) for name, value in values.items()})
+    return local.join(carried, keys)
+
+
+def running_sums(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add ``name``, the sum up to and including each row, and ``name_total``, the sum over its group."""
+    parts = _running(sliced, by, order, values, F.sum, Window.currentRow)
+    sums = {name: F.col(name) + F.coalesce(f"{name}_carried", F.lit(0)) for name in values}
+    return parts.withColumns(sums).drop(*(f"{name}_carried" for name in values))
+
+
+def greatest_before(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add the greatest value among the earlier rows of each row's group, null if they have none."""
+    parts = _running(sliced, by, order, values, F.max, -1)
+    greatest = parts.withColumns({name: F.greatest(name, f"{name}_carried") for name in values})
+    return greatest.drop(*(f"{name}_{part}" for name in values for part in ("carried", "total")))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 1 without gaps, with a single distributed sort."""
+    sorted_rows = range_slices(rows, *by, *order).sortWithinPartitions(*by, *order)
+    counted = materialize(sorted_rows.withColumn(name, F.monotonically_increasing_id()))
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    shifts = (
+        counted.groupBy(*by, SLICE)
+        .agg(F.count("*").alias("size"), F.min(name).alias("first"))
+        .select(*by, SLICE, (rows_before + 1 - F.col("first")).alias("slice_shift"))
+    )
+    numbered = counted.join(shifts, [*by, SLICE])
+    return numbered.select(*rows.columns, (F.col(name) + F.col("slice_shift")).alias(name))
+
+
+def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows with their ``place`` from 1. Each task passes on only its own best."""
+    return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_per_group(rows: DataFrame, by: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+    """Each group's first ``count`` rows with their ``place``. Spark applies the limit before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def both_ends(rows: DataFrame, value: str, name: str, highest: int, lowest: int) -> DataFrame:
+    """The highest and the lowest rows by ``value``, as ``side`` 'top' and 'bottom'; ``name`` breaks ties."""
+    ends = (("top", highest, F.desc(value)), ("bottom", lowest, F.asc(value)))
+    upper, lower = (top(rows, count, order, name).withColumn("side", F.lit(side)) for side, count, order in ends)
+    return upper.unionByName(lower).select("side", "place", name, value)

@@ -1,0 +1,134 @@
+"""Distributions and summaries: the numbers behind exploratory charts."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.numbers import bin_of, is_finite, tenths
+from tocsin.operators.ordered import range_slices, running_sums
+from tocsin.sources.scratch import materialize
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def value_counts(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` of each non-null ``value`` per group: the input of quantiles and histograms."""
+    values = rows.select(*by, value).toDF(*by, "value").where(F.col("value").isNotNull())
+    return values.groupBy(*by, "value").agg(F.count("*").alias("row_count"))
+
+
+def exact_summary(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Count, mean, range and exact, linearly interpolated quantiles from ``value_counts``.
+
+    Spark's own ``percentile`` holds a group's distinct values in one task; ranking them in slices does not.
+    """
+    value, weight = F.col("value"), F.col("row_count")
+    ranked = running_sums(materialize(range_slices(counts, *by, value)), by, [value], rank=weight)
+
+    def quantile(share: float) -> Column:
+        position = (F.col("rank_total") - 1) * share
+        below, above = (F.min(F.when(F.col("rank") > cut(position), value)) for cut in (F.floor, F.ceil))
+        between = below + (above - below) * F.max(position - F.floor(position))
+        return F.when(below == above, below).otherwise(between)
+
+    return ranked.groupBy(*by).agg(
+        F.sum(weight).alias("row_count"),
+        (F.sum(value.cast("double") * weight) / F.sum(weight)).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        *(quantile(share).alias(name) for name, share in quantiles.items()),
+    )
+
+
+def sketched_summary(rows: DataFrame, columns: Sequence[str], accuracy: int, by: Sequence[str] = ()) -> DataFrame:
+    """Describe the finite values of each ``measure`` in one pass; quartile ranks err by at most 1/accuracy."""
+    finite = rows.select(*by, *(F.when(is_finite(F.col(c)), F.col(c).cast("double")).alias(c) for c in columns))
+
+    def describe(name: str) -> Column:
+        quartiles = F.percentile_approx(name, list(QUARTILES.values()), accuracy)
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("std"),
+            F.min(name).alias("min_value"),
+            *(quartiles[at].alias(label) for at, label in enumerate(QUARTILES)),
+            F.max(name).alias("max_value"),
+        )
+
+    described = finite.groupBy(*by).agg(F.array(*map(describe, columns)).alias("measures"))
+    return described.select(*by, F.inline("measures"))
+
+
+def histogram(counts: DataFrame, bins: int) -> DataFrame:
+    """Equal-width bins over the range of ``value_counts``, empty ones included; no rows without values."""
+    low, high = counts.agg(F.min("value"), F.max("value")).first()
+    empty_bins = counts.sparkSession.range(0 if low is None else bins, numPartitions=1)
+    low, high = F.lit(low).cast("double"), F.lit(high).cast("double")
+    return (
+        counts.select(bin_of(F.col("value"), low, high, bins).alias("bin"), "row_count")
+        .union(empty_bins.select(F.col("id").cast("int"), F.lit(0)))
+        .groupBy("bin")
+        .agg(F.sum("row_count").alias("row_count"))
+        .select(
+            "bin",
+            (low + F.col("bin") * (high - low) / bins).alias("bin_start"),
+            (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_end"),
+            "row_count",
+        )
+    )
+
+
+def density_grid(rows: DataFrame, axes: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Count rows in the non-empty cells (``<axis>_bin``) of a grid that all groups share, with their ``share``."""
+    distinct_points = rows.groupBy(*by, *axes).count()
+    points = materialize(distinct_points.withColumns({axis: tenths(F.col(axis)) for axis in axes}))
+    bounds = points.agg(*(F.array(F.min(axis), F.max(axis)).alias(axis) for axis in axes)).first()
+
+    def cell(axis: str) -> Column:
+        low, high = (F.lit(bound).cast("double") for bound in bounds[axis])
+        return bin_of(F.col(axis), low, high, bins).alias(f"{axis}_bin")
+
+    cells = points.groupBy(*by, *map(cell, axes)).agg(F.sum("count").alias("row_count"))
+    return with_shares(cells, "row_count", by)
+
+
+def with_shares(cells: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``share`` of its group's count. For results of fixed size, such as bins or a top list."""
+    return cells.withColumn("share", F.col(count) / F.sum(count).over(Window.partitionBy(*by)))
+
+
+def weekday_hour_table(events: DataFrame, wall_hour: Column) -> DataFrame:
+    """Count events in seven rows of weekdays and the columns ``h00`` to ``h23``."""
+    hourly = events.groupBy(wall_hour.alias("wall_hour")).count()
+    cells = hourly.select(
+        F.weekday(clock.date_of("wall_hour")).alias("day_of_week"),
+        clock.hour_of_day("wall_hour").alias("hour"),
+        "count",
+    )
+    every_day = events.sparkSession.range(len(clock.WEEKDAYS), numPartitions=1)
+    columns = {
+        f"h{hour:02d}": F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0))
+        for hour in range(clock.HOURS_PER_DAY)
+    }
+    return (
+        cells.union(every_day.select(F.col("id").cast("int"), F.lit(0), F.lit(0)))
+        .groupBy("day_of_week")
+        .agg(*(total.alias(name) for name, total in columns.items()))
+        .select("day_of_week", clock.weekday_name("day_of_week").alias("day_name"), *columns)
+    )
+
+
+def by_grain(grains: Mapping[str, Column], bucket: str) -> Column:
+    """A generator that repeats a row once per named ``grain``, with its ``bucket`` in that grain."""
+    entries = (F.struct(F.lit(name).alias("grain"), value.alias(bucket)) for name, value in grains.items())
+    return F.inline(F.array(*entries))
+
+
+def null_counts(columns: Sequence[str], prefix: str = "null_") -> list[Column]:
+    """Aggregates that count each column's nulls."""
+    return [F.count_if(F.col(name).isNull()).alias(prefix + name) for name in columns]

@@ -1,0 +1,43 @@
+"""Repeatable random draws. Chance comes from hashing each row's key, so partitioning and retries are harmless."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.operators.ordered import SLICE, running_sums
+from tocsin.session import core_count
+
+SEED = 42
+
+
+def lot(key: Sequence[str], seed: int = SEED) -> Column:
+    """A row's random number, uniform over all 64-bit integers."""
+    return F.xxhash64(F.lit(seed), *key)
+
+
+def sample_rows(rows: DataFrame, key: Sequence[str], count: int, seed: int = SEED) -> DataFrame:
+    """Draw exactly ``count`` rows without replacement, or all if there are fewer."""
+    return rows.orderBy(lot(key, seed), *key).limit(count)
+
+
+def shuffle_rows(rows: DataFrame, key: Sequence[str], by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+    """Give each group's rows a random ``position`` from 1 to ``position_total``.
+
+    Lots are uniform, so their leading bits cut any group into even slices without sampling it.
+    """
+    slice_bits = (16 * core_count(rows.sparkSession)).bit_length()
+    drawn = lot([*by, *key], seed)
+    sliced = rows.withColumn(SLICE, F.shiftright(drawn, 64 - slice_bits))
+    return running_sums(sliced, by, [drawn, *key], position=F.lit(1)).drop(SLICE)
+
+
+def stratified_roles(
+    rows: DataFrame, key: Sequence[str], stratum: str, test_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
+    """Add the ``role`` 'train' or 'test', giving every stratum the test share to within one row."""
+    is_test = F.col("position") <= F.round(F.col("position_total") * test_share)
+    role = F.when(is_test, "test").otherwise("train")
+    return shuffle_rows(rows, key, [stratum], seed).select(*rows.columns, role.alias("role"))

@@ -1,0 +1,71 @@
+"""Splitting rows with a ``utc_hour`` by time, so that a model is always tested on its future."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.numbers import whole_numbers
+from tocsin.operators.series import timeline
+
+HISTORY_HOURS = 450 * clock.HOURS_PER_DAY
+HOLDOUT_HOURS = clock.HOURS_PER_WEEK
+
+
+def last_hour(rows: DataFrame) -> int | None:
+    """The number of the latest hour, None without rows."""
+    return rows.agg(clock.hour_no(F.max("utc_hour"))).first()[0]
+
+
+def holdout(rows: DataFrame, now: int | None) -> DataFrame:
+    """The 450 days up to the hour ``now``, with ``role`` 'test' in the last week and 'train' before it.
+
+    The hour between the two belongs to neither.
+    """
+    age = F.lit(now).cast("long") - clock.hour_no("utc_hour")
+    role = F.when(age > HOLDOUT_HOURS, "train").otherwise("test")
+    return rows.where(age.between(0, HISTORY_HOURS) & (age != HOLDOUT_HOURS)).withColumn("role", role)
+
+
+@dataclass(frozen=True)
+class FoldRule:
+    """Expanding time folds: ``count`` equal test periods, each trained on what ended ``gap`` hours before."""
+
+    count: int
+    gap: int
+    max_train_hours: int | None = None
+
+
+def fold_borders(rows: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``fold`` with the first and last hours and the row counts of both sides.
+
+    Hours are counted among those present. Folds without training or test hours are left out.
+    """
+    hours = (
+        rows.groupBy(*by, "utc_hour")
+        .agg(F.count("*").alias("rows"), F.sum("alarm").alias("positives"))
+        .withColumn("number", F.row_number().over(timeline("utc_hour", by)) - 1)
+        .withColumn("hours", F.count("*").over(Window.partitionBy(*by)))
+        .withColumn("fold", F.explode(whole_numbers(range(rule.count))))
+    )
+    test_size = F.floor(F.col("hours") / (rule.count + 1))
+    offset = F.col("number") - (F.col("hours") - (rule.count - F.col("fold")) * test_size)
+    tests = (offset >= 0) & (offset < test_size)
+    trains = offset < -rule.gap
+    if rule.max_train_hours is not None:
+        trains &= offset >= -rule.gap - rule.max_train_hours
+    hour = F.col("utc_hour")
+    borders = hours.groupBy(*by, "fold").agg(
+        F.min(F.when(trains, hour)).alias("train_start"),
+        F.max(F.when(trains, hour)).alias("train_end"),
+        F.min(F.when(tests, hour)).alias("test_start"),
+        F.max(F.when(tests, hour)).alias("test_end"),
+        F.sum(F.when(trains, F.col("rows"))).alias("train_rows"),
+        F.sum(F.when(tests, F.col("rows"))).alias("test_rows"),
+        F.sum(F.when(tests, F.col("positives"))).alias("test_positives"),
+    )
+    return borders.dropna(subset=["train_rows", "test_rows"])

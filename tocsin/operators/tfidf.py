@@ -1,0 +1,56 @@
+"""TF-IDF with smoothed document frequencies and unit-length documents.
+
+MLlib's ``IDF`` gives a term found in every document no weight and does not scale documents, and its
+``CountVectorizer`` keeps the vocabulary in one process. Here the vocabulary stays a table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import norm
+
+
+def smooth_idf(document_frequency: Column, documents: int) -> Column:
+    """The weight of a term, as if one further document held every term."""
+    return F.log((1 + documents) / (1 + document_frequency)) + 1
+
+
+def fit_vocabulary(documents: DataFrame, terms: Column, min_percent: int, max_percent: int) -> DataFrame:
+    """``term``, ``df`` and ``idf`` of the terms found in the given share of the documents.
+
+    At most 100 / ``min_percent`` times the terms of an average document can qualify, so the vocabulary does
+    not grow with their number.
+    """
+    count = documents.count()
+    return (
+        documents.select(F.explode(F.array_distinct(terms)).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("df"))
+        .where((100 * F.col("df")).between(min_percent * count, max_percent * count))
+        .withColumn("idf", smooth_idf(F.col("df"), count))
+    )
+
+
+def weigh(documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> DataFrame:
+    """One row per document with known terms: its ``entries`` in term order and their unit ``weights``.
+
+    An entry is the term's vocabulary row plus ``tf``, its count in the document.
+    """
+    raw_weights = F.transform("entries", lambda entry: entry.tf * entry.idf)
+    return (
+        documents.select(key, F.explode(terms).alias("term"))
+        .join(vocabulary, "term")
+        .groupBy(key, *vocabulary.columns)
+        .agg(F.count("*").alias("tf"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(*vocabulary.columns, "tf"))).alias("entries"))
+        .withColumn("weights", unit_length(raw_weights))
+    )
+
+
+def unit_length(vector: Column) -> Column:
+    """Scale to Euclidean length 1; a zero vector stays zero."""
+    lengths = F.array_repeat(norm(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda value, length: F.when(length > 0, value / length).otherwise(0.0))

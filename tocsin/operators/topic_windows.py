@@ -1,0 +1,145 @@
+"""How many, how varied and how new the articles of the days before each date were.
+
+Articles are rows of ``day`` (days since 1970), ``cluster`` and ``vector``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import cosine_distance, dot, entropy, norm
+from tocsin.operators.ordered import range_slices, running_sums
+from tocsin.operators.series import backward_fill, timeline
+from tocsin.sources.scratch import broadcast_if_small, materialize
+
+CLUSTERS = 10
+WINDOW_DAYS = (7, 30)
+ANOMALY_QUANTILE = 0.9
+MEASURES = (
+    "news_count",
+    "avg_dist_centroid",
+    "anomaly_count",
+    "topic_entropy",
+    "dom_cluster_share",
+    "news_velocity",
+    "centroid_shift",
+)
+
+# A window is compared with the one before it, so a date's measures reach back twice the longest window.
+LOOK_BACK_DAYS = 2 * max(WINDOW_DAYS)
+
+_KEY = ["day", "window_days"]
+
+
+def _in_order(value: Column, where: Column) -> Column:
+    """Collect a vector from its rows; the group is as long as the vector."""
+    return F.sort_array(F.collect_list(F.when(where, F.struct("axis", value.alias("value")))))["value"]
+
+
+def _window_totals(articles: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Everything about a window that follows from sums, which are taken per day first.
+
+    The cluster rides along as ten indicator axes in front of the vector. Cosines ignore scale, so a window's
+    vector sum stands in for its centroid.
+    """
+    indicators = F.array(*((F.col("cluster") == cluster).cast("double") for cluster in range(CLUSTERS)))
+    daily = (
+        articles.select("day", F.posexplode(F.concat(indicators, "vector")).alias("axis", "value"))
+        .groupBy("day", "axis")
+        .agg(F.sum("value").alias("value"))
+    )
+
+    def total(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("value").over(timeline("day", ["axis"]).rangeBetween(first, last)), F.lit(0.0))
+
+    spans = (
+        F.struct(F.lit(w).alias("window_days"), total(-w, -1).alias("now"), total(-2 * w, -w - 1).alias("before"))
+        for w in windows
+    )
+    now, before, is_cluster = F.col("now"), F.col("before"), F.col("axis") < CLUSTERS
+    return (
+        daily.withColumn("spans", F.array(*spans))
+        .select("day", "axis", F.inline("spans"))
+        .groupBy(*_KEY)
+        .agg(
+            F.sum(F.when(is_cluster, now)).cast("long").alias("news_count"),
+            F.sum(F.when(is_cluster, before)).cast("long").alias("count_before"),
+            _in_order(now, is_cluster).alias("cluster_sizes"),
+            _in_order(now, ~is_cluster).alias("centroid"),
+            F.sqrt(F.sum(F.when(~is_cluster, now * now))).alias("centroid_norm"),
+            F.sqrt(F.sum(F.when(~is_cluster, before * before))).alias("norm_before"),
+            F.sum(F.when(~is_cluster, now * before)).alias("overlap"),
+        )
+    )
+
+
+def _spread(articles: DataFrame, totals: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Distances to the centroid. An article is repeated for the dates it serves, making this an equi-join."""
+    served = (
+        articles.select("day", "vector", norm(F.col("vector")).alias("own_norm"))
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
+        .withColumn("day", F.explode(F.sequence(F.col("day") + 1, F.col("day") + F.col("window_days"))))
+    )
+    inner_product = dot(F.col("vector"), F.col("centroid"))
+    distances = (
+        served.join(totals.select(*_KEY, "centroid", "centroid_norm"), _KEY)
+        .groupBy(*_KEY, cosine_distance(inner_product, F.col("own_norm"), F.col("centroid_norm")).alias("value"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    weight = F.when(F.col("value").isNotNull(), F.col("row_count")).otherwise(0)
+    ranked = running_sums(materialize(range_slices(distances, *_KEY, "value")), _KEY, ["value"], rank=weight)
+    # A distance reaches the interpolated quantile exactly if it reaches the value at the next whole rank.
+    is_anomaly = F.col("rank") > F.ceil((F.col("rank_total") - 1) * ANOMALY_QUANTILE)
+    exact_sum = F.sum(F.col("value").cast("decimal(10,9)") * weight).cast("double")
+    return ranked.groupBy(*_KEY).agg(
+        F.try_divide(exact_sum, F.sum(weight)).alias("avg_dist_centroid"),
+        F.sum(F.when(is_anomaly, weight)).alias("anomaly_count"),
+    )
+
+
+def window_measures(articles: DataFrame, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    """The seven ``MEASURES`` per day with articles and ``window_days``, over the days before it.
+
+    The day itself is never part of its window. An empty window has zero counts and null for the rest.
+    """
+    totals = broadcast_if_small(_window_totals(articles, windows))
+    size = F.nullif("news_count", F.lit(0))
+    shift = cosine_distance(F.col("overlap"), F.col("centroid_norm"), F.col("norm_before"))
+    from_sums = totals.select(
+        *_KEY,
+        "news_count",
+        entropy(F.col("cluster_sizes"), size).alias("topic_entropy"),
+        (F.array_max("cluster_sizes") / size).alias("dom_cluster_share"),
+        (size - F.col("count_before")).alias("news_velocity"),
+        shift.alias("centroid_shift"),
+    )
+    measures = from_sums.join(_spread(articles, totals, windows), _KEY, "left")
+    return measures.fillna({"anomaly_count": 0}).select(*_KEY, *MEASURES)
+
+
+def daily_items(articles: DataFrame) -> DataFrame:
+    """One item per day: ``article_count``, the mean ``vector`` and the most frequent, then lowest, ``cluster``."""
+    means = (
+        articles.select("day", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("day", "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("day")
+        .agg(_in_order(F.col("value"), F.lit(True)).alias("vector"))
+    )
+    leader = F.min_by("cluster", F.struct(-F.col("count"), "cluster"))
+    sizes = articles.groupBy("day", "cluster").count()
+    return sizes.groupBy("day").agg(F.sum("count").alias("article_count"), leader.alias("cluster")).join(means, "day")
+
+
+def window_measures_by_day(articles: DataFrame, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    """The same measures with each day counted once, so that busy days do not dominate.
+
+    Undefined measures at the start are taken from the nearest later day; days that have none are dropped.
+    """
+    items = materialize(daily_items(articles))
+    complete = backward_fill(window_measures(items, windows), MEASURES, "day", by=["window_days"]).dropna()
+    days = items.select("day", "article_count", F.col("cluster").alias("day_cluster"))
+    return complete.join(days, "day").select(*_KEY, "article_count", "day_cluster", *MEASURES)
