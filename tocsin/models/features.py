@@ -1,0 +1,43 @@
+"""Which columns a model reads, and how they line up in one array."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+
+def feature_array(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """The columns as one array of doubles, with array columns spliced in element by element."""
+    schema = rows.schema
+    pieces = (name if isinstance(schema[name].dataType, ArrayType) else f"array({name})" for name in columns)
+    return F.expr(f"concat({', '.join(f'CAST({piece} AS array<double>)' for piece in pieces)})")
+
+
+def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``features``, the vector that MLlib reads."""
+    return rows.withColumn("features", array_to_vector(feature_array(rows, columns)))
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """Feature ``columns``, with a name for each of the ``elements`` of those that are arrays."""
+
+    columns: Sequence[str]
+    elements: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def names(self) -> list[str]:
+        """One name per position in the feature array."""
+        return [name for column in self.columns for name in self.elements.get(column, [column])]
+
+    def name_at(self, position: Column) -> Column:
+        return F.split(F.lit(",".join(self.names)), ",")[position]
+
+    def long_form(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """One row per input row and feature ``position``, with its ``value``; meant to be aggregated at once."""
+        return rows.select(*keep, F.posexplode(feature_array(rows, self.columns)).alias("position", "value"))

@@ -1,0 +1,35 @@
+"""Standardising features with statistics learned on training rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.models.features import FeatureSet
+
+
+def fit_scaling(train: DataFrame, features: FeatureSet) -> DataFrame:
+    """Each ``feature`` with its ``mean`` and population ``deviation``, which is 1 if it is constant."""
+    is_constant = F.min("value") == F.max("value")
+    statistics = features.long_form(train).groupBy("position").agg(
+        F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")).alias("deviation"),
+    )
+    return statistics.select(features.name_at(F.col("position")).alias("feature"), "mean", "deviation")
+
+
+def standardise(rows: DataFrame, features: FeatureSet, scaling: DataFrame) -> DataFrame:
+    """Replace every feature in place by its standard score. Without learned statistics there are no rows."""
+    learned = {row.feature: (row.mean, row.deviation) for row in scaling.collect()}
+
+    def score(value: Column, name: str) -> Column:
+        mean, deviation = learned.get(name, (0.0, 1.0))
+        return (value - mean) / deviation
+
+    def scaled(column: str) -> Column:
+        if column not in features.elements:
+            return score(F.col(column), column)
+        return F.array(*(score(F.col(column)[at], name) for at, name in enumerate(features.elements[column])))
+
+    standardised = rows.withColumns({column: scaled(column) for column in features.columns})
+    return standardised if learned else standardised.limit(0)

@@ -1,0 +1,107 @@
+"""The topic model of reports: term weights, k-means clusters and principal components."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tocsin.errors import EmptyInputError
+from tocsin.models.components import affine_map, collect_matrix, principal_components
+from tocsin.operators import tfidf
+from tocsin.operators.ordered import number_rows
+from tocsin.operators.sampling import SEED
+from tocsin.operators.topic_windows import CLUSTERS
+from tocsin.session import concurrently, core_count
+from tocsin.sources.commits import Artifact
+from tocsin.sources.scratch import materialize
+
+VARIANCE_SHARE = 0.95
+
+_VOCABULARY_SCHEMA = "term string, term_index int, idf double"
+_AXES_SCHEMA = "term_index bigint, mean double, centres array<double>, loadings array<double>"
+
+
+def _vectors(documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> DataFrame:
+    """Every document's TF-IDF vector as ``indices`` and ``weights``; both are empty if no term is known."""
+    weighed = documents.select(key).join(tfidf.weigh(documents, key, terms, vocabulary), key, "left")
+    return weighed.select(
+        key,
+        F.coalesce("entries.term_index", F.array()).alias("indices"),
+        F.coalesce("weights", F.array()).alias("weights"),
+    )
+
+
+def _cluster_centres(vectors: DataFrame, key: str, width: int) -> np.ndarray:
+    """K-means centres, one per column. Spark builds sparse MLlib vectors without Python only from JSON."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), "indices", F.col("weights").alias("values"))
+    parsed = F.from_json(F.to_json(F.struct(fields.alias("features"))), StructType().add("features", VectorUDT()))
+    in_fixed_order = vectors.repartition(core_count(vectors.sparkSession), key).sortWithinPartitions(key)
+    points = materialize(in_fixed_order.select(parsed.features.alias("features")))
+    return np.array(KMeans(k=CLUSTERS, seed=SEED, maxIter=300).fit(points).clusterCenters()).T
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """A vocabulary table and three arrays that have one row per term."""
+
+    vocabulary: DataFrame
+    mean: np.ndarray
+    centres: np.ndarray
+    loadings: np.ndarray
+
+    @classmethod
+    def fit(cls, documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> TopicModel:
+        """Fit clusters and components on the documents' vectors over the given ``term`` and ``idf`` table."""
+        numbered = number_rows(vocabulary.select("term", "idf"), ["term"], "place")
+        indexed = materialize(numbered.select("term", (F.col("place") - 1).cast("int").alias("term_index"), "idf"))
+        width = indexed.count()
+        if not width:
+            raise EmptyInputError("There are too few distinct reports to fit topics on.")
+        vectors = materialize(_vectors(documents, key, terms, indexed))
+        centres, components = concurrently(
+            documents.sparkSession,
+            lambda: _cluster_centres(vectors, key, width),
+            lambda: principal_components(vectors, width, VARIANCE_SHARE),
+        )
+        return cls(indexed, components.mean, centres, components.loadings)
+
+    def save(self, artifact: Artifact) -> None:
+        columns = [np.arange(len(self.mean)), self.mean, list(self.centres), list(self.loadings)]
+        axes = pa.table(columns, names=["term_index", "mean", "centres", "loadings"])
+        with artifact.new_version(clusters=self.centres.shape[1]) as path:
+            self.vocabulary.write.parquet(f"{path}/vocabulary")
+            artifact.spark.createDataFrame(axes).write.parquet(f"{path}/axes")
+
+    @classmethod
+    def load(cls, artifact: Artifact) -> TopicModel:
+        path, details = artifact.current()
+        axes = artifact.spark.read.schema(_AXES_SCHEMA).parquet(f"{path}/axes")
+        matrix = collect_matrix(axes, "term_index", F.concat(F.array("mean"), "centres", "loadings"))
+        mean, centres, loadings = np.split(matrix, [1, 1 + details["clusters"]], axis=1)
+        vocabulary = artifact.spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+        return cls(vocabulary, mean[:, 0], centres, loadings)
+
+    def describe(self, documents: DataFrame, key: str, terms: Column) -> DataFrame:
+        """Each document's ``cluster``, the nearest centre, and its ``components``.
+
+        The nearest centre c is the one with the greatest x·c - |c|²/2, so one product gives both results.
+        """
+        clusters, components = self.centres.shape[1], self.loadings.shape[1]
+        matrix = np.hstack([self.centres, self.loadings])
+        offset = np.concatenate([-(self.centres**2).sum(axis=0) / 2, -self.mean @ self.loadings])
+        mapped = _vectors(documents, key, terms, self.vocabulary).select(
+            key, affine_map(documents.sparkSession, matrix, offset).alias("mapped")
+        )
+        closeness = F.slice("mapped", 1, clusters)
+        return mapped.select(
+            key,
+            (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int").alias("cluster"),
+            F.slice("mapped", clusters + 1, components).alias("components"),
+        )

@@ -1,0 +1,62 @@
+"""Row weights that make rare training rows count: alarm hours, and hours in which the state changes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _is_alarm() -> Column:
+    return F.col("alarm") == 1
+
+
+def _is_change() -> Column:
+    return F.col("alarm") != F.col("alarm_status_lags")[0]
+
+
+@dataclass(frozen=True)
+class Balance:
+    """How many training ``rows`` there are, and how many of them are ``positives`` and ``changes``."""
+
+    rows: int
+    positives: int
+    changes: int
+
+    @classmethod
+    def of(cls, train: DataFrame) -> Balance:
+        return cls(*train.agg(F.count("*"), F.count_if(_is_alarm()), F.count_if(_is_change())).first())
+
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.positives < self.rows
+
+    def _others_per(self, count: int) -> float:
+        return (self.rows - count) / max(count, 1)
+
+    def transition_weight(self) -> Column:
+        """Changes weigh as much in total as all other rows."""
+        return F.when(_is_change(), self._others_per(self.changes)).otherwise(1.0)
+
+    def class_weight(self) -> Column:
+        """Alarm hours weigh as much in total as calm ones."""
+        return F.when(_is_alarm(), self._others_per(self.positives)).otherwise(1.0)
+
+    def rounded_class_weight(self) -> Column:
+        """``class_weight`` to two decimals."""
+        return F.when(_is_alarm(), round(self._others_per(self.positives), 2)).otherwise(1.0)
+
+    def combined_weight(self) -> Column:
+        """Keeps a model from merely repeating the last hour, and from ignoring alarms."""
+        return self.transition_weight() * self.class_weight()
+
+    def balanced_weight(self) -> Column:
+        """Both classes weigh the same in total, and the mean weight is 1."""
+        class_rows = F.when(_is_alarm(), self.positives).otherwise(self.rows - self.positives)
+        return F.try_divide(F.lit(self.rows / 2), class_rows)
+
+
+# One of the weight methods of ``Balance``.
+Weighting = Callable[[Balance], Column]

@@ -1,0 +1 @@
+"""Air alerts: from the history export and the polled feed to alarmed hours and their features."""

@@ -1,0 +1,59 @@
+"""The alert service's hierarchy of states, districts and communities."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.operators.dedupe import keep_last
+from tocsin.sources.files import write_json_lines
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.tables import RawTables
+
+# States that the service lists but does not serve.
+UNSERVED_STATES = ("0", "9999")
+# Towns that the service lists as states of their own, with the state that each belongs to.
+STATE_OF_TOWN = {"564": "12", "1293": "22"}
+TOWN_PREFIX = "м. "
+
+
+def _region_name(state_name: Column) -> Column:
+    """'м. X' is the town 'X'; 'X область' is shortened to 'X обл.'."""
+    town = F.substr(state_name, F.lit(len(TOWN_PREFIX) + 1))
+    shortened = F.concat(F.left(state_name, F.length(state_name) - 4), F.lit("."))
+    return F.when(state_name.startswith(TOWN_PREFIX), town).otherwise(shortened)
+
+
+def area_lookup(tree: DataFrame, regions: DataFrame) -> DataFrame:
+    """Map every area id, of any level, to ``region_id`` and ``region``.
+
+    An area listed under several states belongs to the last of them, unless ``STATE_OF_TOWN`` settles it.
+    """
+    state = F.col("state_id")
+    communities = F.transform("districts", lambda district: district.communities.area_id)
+    levels = F.array(F.array(state), "districts.area_id", F.flatten(F.array_compact(communities)))
+    towns = F.array(*(F.when(state == owner, town) for town, owner in STATE_OF_TOWN.items()))
+    claims = (
+        tree.where(~state.isin(*UNSERVED_STATES))
+        .select(
+            "entry_no",
+            _region_name(F.col("state_name")).alias("region"),
+            F.posexplode(F.array(F.flatten(F.array_compact(levels)), towns)).alias("priority", "areas"),
+        )
+        .select(F.explode("areas").alias("area_id"), "region", "priority", "entry_no")
+        .where(F.col("area_id").isNotNull())
+    )
+    owners = keep_last(claims, ["area_id"], ["priority", "entry_no"])
+    return owners.join(regions, "region").select("area_id", "region_id", "region")
+
+
+def areas_of(raw: RawTables) -> DataFrame:
+    """The area lookup of a folder of raw tables."""
+    return area_lookup(raw["region_tree"], raw["regions"])
+
+
+def region_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the service's nested JSON hierarchy into a lookup from any area id to its region."""
+    raw = RawTables(spark, data_dir)
+    tree = write_json_lines(raw["region_tree"], scratch_path(spark, "region-tree"))
+    return area_lookup(tree, raw["regions"])

@@ -1,0 +1,76 @@
+"""Records polled from the alert service. Every poll repeats the alerts that are running or recent."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.clock import FIRST_DAY
+from tocsin.functions.parsing import feed_minute
+from tocsin.operators.dedupe import keep_last
+from tocsin.operators.intervals import merge_intervals
+from tocsin.plans.alerts.areas import areas_of
+from tocsin.sources.tables import RawTables
+
+# The day that the service gives as the end of an alert that is still running.
+OPEN_END_DAY = "0001-01-01"
+ACCEPTED = "accepted"
+
+
+def parse_feed(feed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add each record's region, times and ``is_open``, and a ``status``: accepted, or why it is not."""
+    start, end, end_text = F.col("start_time"), F.col("end_time"), F.col("end_date")
+    is_open = end_text.isNull() | (end_text == "") | (end_text.startswith(OPEN_END_DAY) & end.isNotNull())
+    status = (
+        F.when(F.col("region_id").isNull(), "unknown_area")
+        .when(F.coalesce(start.cast("date") < FIRST_DAY, F.lit(True)), "bad_start")
+        .when(F.col("is_open"), ACCEPTED)
+        .when(end.isNull(), "bad_end")
+        .when(end < start, "negative")
+        .otherwise(ACCEPTED)
+    )
+    return (
+        feed.withColumns({"start_time": feed_minute(F.col("start_date")), "end_time": feed_minute(end_text)})
+        .withColumns({"is_open": is_open, "end_time": F.when(~is_open, end)})
+        .join(areas, "area_id", "left")
+        .withColumn("status", status)
+    )
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The parsed records that can be used."""
+    return records.where(F.col("status") == ACCEPTED)
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The parsed records that cannot."""
+    return records.where(F.col("status") != ACCEPTED)
+
+
+def latest_states(records: DataFrame) -> DataFrame:
+    """One record per alert, that is per area and start: the one polled last."""
+    return keep_last(records, ["area_id", "start_time"], ["fetched_at", "record_id"])
+
+
+def alarm_periods(records: DataFrame) -> DataFrame:
+    """Merge each region's alerts, as last polled, into disjoint periods; an open one absorbs all later ones."""
+    columns = ("area_id", "start_time", "fetched_at", "record_id", "region_id", "end_time")
+    alerts = latest_states(accepted(records).select(*columns)).withColumn("alert_count", F.lit(1))
+    return merge_intervals(alerts, ["region_id"], "alert_count")
+
+
+def records_of(raw: RawTables) -> DataFrame:
+    """The parsed feed of a folder of raw tables."""
+    return parse_feed(raw["alert_feed"], areas_of(raw))
+
+
+def alert_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate polled alert records and give a reason for each rejection."""
+    return records_of(RawTables(spark, data_dir)).select(
+        "record_id", "fetched_at", "area_id", "region_id", "start_time", "end_time", "is_open", "status"
+    )
+
+
+def alert_intervals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the overlapping, touching and open alerts of each region into alarm periods."""
+    return alarm_periods(records_of(RawTables(spark, data_dir)))

@@ -1,0 +1,212 @@
+"""Alarms on the gap-free grid of regions and real hours, and the features that follow from them.
+
+The grid is far larger than the alarms on it, so it is never sorted or joined to the links. A region's
+alarms are packed into one integer per day, which also covers the day before. Lags and neighbour counts
+are worked out on those days, and only then are the days unfolded into hours.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.errors import EmptyInputError
+from tocsin.functions import clock
+from tocsin.functions.numbers import whole_numbers
+from tocsin.operators.graph import gather, hops_to_nearest, known_links
+from tocsin.operators.profile import by_grain
+from tocsin.operators.series import so_far, timeline
+from tocsin.plans.alerts.store import marks_of
+from tocsin.session import core_count
+from tocsin.sources.scratch import materialize
+from tocsin.sources.store import Store
+from tocsin.sources.tables import RawTables
+
+LAG_HOURS = 24
+STATUS_LAGS = tuple(f"alarm_status_{hours}h_ago" for hours in range(1, LAG_HOURS + 1))
+COUNT_LAGS = tuple(f"alarms_count_{hours}h_ago" for hours in range(1, LAG_HOURS + 1))
+LAG_FEATURES = ("alarm_status_lags", "alarms_count_lags", "neighbor_alarm_count")
+
+
+def _on_real_hours(marks: DataFrame) -> DataFrame:
+    """The hour repeated in autumn cannot be placed and is dropped; the one skipped in spring joins the next."""
+    return marks.select("region_id", clock.to_real("wall_hour").alias("hour_no")).dropna()
+
+
+def _stored_alarms(rows: DataFrame) -> DataFrame:
+    return _on_real_hours(rows.withColumn("wall_hour", clock.wall_hour_no("local_hour")))
+
+
+@dataclass(frozen=True)
+class AlarmGrid:
+    """All ``regions`` over the real ``hours``, of which the ``alarmed`` pairs are under alarm."""
+
+    regions: DataFrame
+    alarmed: DataFrame
+    hours: range
+
+    @classmethod
+    def spanning(cls, regions: DataFrame, alarms: DataFrame) -> AlarmGrid:
+        """The grid from the first alarm to the last."""
+        alarmed = materialize(alarms.distinct())
+        first, last = alarmed.agg(F.min("hour_no"), F.max("hour_no")).first()
+        return cls(regions, alarmed, range(0) if first is None else range(first, last + 1))
+
+    @classmethod
+    def from_raw(cls, raw: RawTables) -> AlarmGrid:
+        return cls.spanning(raw["regions"], _on_real_hours(marks_of(raw)))
+
+    @classmethod
+    def from_store(cls, regions: DataFrame, store: Store, start: int, through: int) -> AlarmGrid:
+        """The stored grid up to the hour ``through``, from as far back as the lags at ``start`` need it."""
+        hour, first = F.col("hour_no"), start - LAG_HOURS
+        stored = store.read(clock.wall_datetime(first - 1), clock.wall_datetime(through))
+        grid = cls.spanning(regions, _stored_alarms(stored).where(hour.between(first, through)))
+        if _stored_alarms(store.read(end=clock.wall_datetime(first))).where(hour < first).isEmpty():
+            first = grid.hours.start if grid.hours else through + 1
+        return cls(regions, grid.alarmed, range(first, through + 1))
+
+    def national_counts(self) -> DataFrame:
+        """``alarmed_regions`` for every ``hour_no``."""
+        every_hour = self.regions.sparkSession.range(self.hours.start, self.hours.stop, numPartitions=1)
+        ones = self.alarmed.select("hour_no", F.lit(1).alias("alarm"))
+        padded = ones.union(every_hour.select("id", F.lit(0)))
+        return padded.groupBy("hour_no").agg(F.sum("alarm").alias("alarmed_regions"))
+
+    def _packed_days(self) -> DataFrame:
+        """Bit n of ``bits`` is the alarm n hours before the end of ``day``, back through the day before."""
+        own_day = F.floor(F.col("hour_no") / LAG_HOURS)
+        age = ((F.col("day") + 1) * LAG_HOURS - 1 - F.col("hour_no")).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), age)
+        doubled = self.alarmed.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+        return doubled.groupBy("region_id", "day").agg(F.bit_or(bit).alias("bits"))
+
+    def cells(self, links: DataFrame | None = None) -> DataFrame:
+        """One row per ``region_id`` and ``hour_no``. Bit k of ``recent`` is the alarm k hours earlier.
+
+        With ``links`` there is also ``neighbor_alarm_count``: the regions that list this one and were
+        alarmed in the hour before.
+        """
+        packed, key = self._packed_days(), ["region_id", "day"]
+        day_numbers = range(self.hours.start // LAG_HOURS, -(-self.hours.stop // LAG_HOURS))
+        days = (
+            self.regions.select("region_id", F.explode(whole_numbers(day_numbers).cast("array<long>")).alias("day"))
+            .repartition(core_count(self.regions.sparkSession), *key)
+            .join(packed, key, "left")
+        )
+        age = F.col("age")
+        recent = F.call_function("shiftright", F.coalesce("bits", F.lit(0)), age)
+        hour = (F.col("day") + 1) * LAG_HOURS - 1 - age
+        columns = [hour.alias("hour_no"), recent.alias("recent"), _bit(recent, 0).alias("alarm")]
+        if links is not None:
+            counts = F.array(*(F.sum(_bit(F.col("bits"), n + 1)) for n in range(LAG_HOURS)))
+            days = days.join(gather(packed, links, ["day"], counts.alias("nearby")), key, "left")
+            columns.append(F.coalesce(F.col("nearby")[age], F.lit(0)).alias("neighbor_alarm_count"))
+        unfolded = days.withColumn("age", F.explode(whole_numbers(range(LAG_HOURS))))
+        return unfolded.where(hour.between(self.hours.start, self.hours.stop - 1)).select("region_id", *columns)
+
+    def hourly_features(self) -> DataFrame:
+        """What all regions share in an hour: ``alarms_count_lags`` and the local calendar."""
+        lags = (F.lag("alarmed_regions", hours).over(timeline("hour_no")) for hours in range(1, LAG_HOURS + 1))
+        hourly = self.national_counts().select("hour_no", F.array(*lags).alias("alarms_count_lags"))
+        return hourly.withColumns(clock.calendar_fields("hour_no"))
+
+    def has_full_history(self) -> Column:
+        """Whether an ``hour_no`` is late enough for all its lags to lie on the grid."""
+        return F.col("hour_no") >= self.hours.start + LAG_HOURS
+
+    def lag_features(self, links: DataFrame) -> DataFrame:
+        """The cells with a full history, with ``LAG_FEATURES`` and the calendar. None depends on its own hour."""
+        cells = self.cells(links).where(self.has_full_history()).join(self.hourly_features(), "hour_no")
+        return cells.withColumn("alarm_status_lags", status_lags())
+
+
+def _bit(bits: Column, position: int) -> Column:
+    return F.getbit(bits, F.lit(position)).cast("int")
+
+
+def status_lags() -> Column:
+    """Unpack a cell's ``recent`` into its alarms 1 to 24 hours earlier."""
+    return F.array(*(_bit(F.col("recent"), hours) for hours in range(1, LAG_HOURS + 1)))
+
+
+def last_alarm_hour(store: Store) -> int:
+    """The last real hour of the stored grid."""
+    latest = store.latest()
+    for since in (latest, None):
+        hour = _stored_alarms(store.read(start=since)).agg(F.max("hour_no")).first()[0]
+        if hour is not None:
+            return hour
+    raise EmptyInputError("The alarm store has no alarms.")
+
+
+def links_of(raw: RawTables) -> DataFrame:
+    """The usable links of a folder of raw tables."""
+    return known_links(raw["region_links"], raw["regions"])
+
+
+def alarm_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the alarms on a gap-free grid of regions and real hours, with local calendar fields."""
+    cells = AlarmGrid.from_raw(RawTables(spark, data_dir)).cells()
+    calendar = (field.alias(name) for name, field in clock.calendar_fields("hour_no").items())
+    return cells.select("region_id", clock.utc_hour(), "alarm", *calendar)
+
+
+def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each region hour its own and the country's last 24 hours, and its alarmed neighbours."""
+    raw = RawTables(spark, data_dir)
+    return (
+        AlarmGrid.from_raw(raw)
+        .lag_features(links_of(raw))
+        .select(
+            "region_id",
+            clock.utc_hour(),
+            "alarm",
+            *(F.col("alarm_status_lags")[at].alias(name) for at, name in enumerate(STATUS_LAGS)),
+            *(F.col("alarms_count_lags")[at].alias(name) for at, name in enumerate(COUNT_LAGS)),
+            "neighbor_alarm_count",
+        )
+    )
+
+
+def hops_to_nearest_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every region and hour, find how many borders away the nearest alarm is."""
+    raw = RawTables(spark, data_dir)
+    grid = AlarmGrid.from_raw(raw)
+    hops = hops_to_nearest(grid.alarmed, grid.regions, links_of(raw), grid.hours)
+    return hops.select("region_id", clock.utc_hour(), "hops")
+
+
+def alarm_cumulative_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the running total of alarm hours over all regions."""
+    hourly = AlarmGrid.from_raw(RawTables(spark, data_dir)).national_counts()
+    total = F.sum("alarmed_regions").over(so_far("hour_no"))
+    return hourly.select(clock.utc_hour(), "alarmed_regions", total.alias("cumulative_alarm_hours"))
+
+
+def alarm_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often regions are under alarm: overall, by hour of day, by weekday and hour, and by month.
+
+    Every hour has the same regions, so hourly totals are enough and the grid is not built.
+    """
+    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
+    wall_hour = clock.to_wall("hour_no")
+    day, hour = clock.date_of(wall_hour), clock.two_digit_hour(wall_hour)
+    grains = {
+        "all": F.lit("all"),
+        "hour": hour,
+        "weekday_hour": F.concat_ws("-", F.weekday(day), hour),
+        "month": F.date_format(day, "yyyy-MM"),
+    }
+    return (
+        grid.national_counts()
+        .select(by_grain(grains, "bucket"), "alarmed_regions")
+        .groupBy("grain", "bucket")
+        .agg(
+            (F.count("*") * grid.regions.count()).alias("region_hours"),
+            F.sum("alarmed_regions").alias("alarm_hours"),
+        )
+        .withColumn("alarm_pct", 100 * F.col("alarm_hours") / F.col("region_hours"))
+    )

@@ -1,0 +1,79 @@
+"""The export of past alerts: cleaning it and spreading it over hours."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.intervals import spread_over_hours
+from tocsin.sources.files import write_csv
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.tables import RawTables, spread
+
+log = logging.getLogger(__name__)
+
+MAX_ALERT_MINUTES = 1440
+EXPORT_SEPARATOR = ";"
+
+
+def plausible_alerts(history: DataFrame, max_minutes: int = MAX_ALERT_MINUTES) -> DataFrame:
+    """Alerts with both times and a positive duration within the limit, given as ``duration_sec``."""
+    timed = history.withColumn("duration_sec", clock.seconds_between("start_time", "end_time"))
+    return timed.where((F.col("duration_sec") > 0) & (F.col("duration_sec") <= 60 * max_minutes))
+
+
+def _distinct_alerts(history: DataFrame) -> DataFrame:
+    """Plausible alerts with their number of ``copies``.
+
+    Rows that share an ``alert_id`` are copies, so the long upstream columns need not be shuffled to tell.
+    """
+    columns = ("alert_id", "region_city", "start_time", "end_time", "duration_sec")
+    return plausible_alerts(history).groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def write_clean_history(history: DataFrame, path: str) -> DataFrame:
+    """Write each plausible alert once as CSV, with its calendar fields, and log how many copies there were."""
+    start, day = F.col("start_time"), F.col("start_time").cast("date")
+    duplicates = Observation()
+    alerts = _distinct_alerts(history).observe(duplicates, F.sum(F.col("copies") - 1).alias("rows"))
+    cleaned = alerts.select(
+        "alert_id",
+        "region_city",
+        "start_time",
+        "end_time",
+        (F.col("duration_sec") / 60).alias("duration_min"),
+        F.hour(start).alias("start_hour"),
+        F.minute(start).alias("start_minute"),
+        clock.weekday_name(F.weekday(day), lower_case=True).alias("day_name"),
+        day.alias("alert_date"),
+        F.date_format(day, "yyyy-MM").alias("month_year"),
+    )
+    written = write_csv(cleaned, path)
+    log.info("Alert history: %d exact duplicates dropped.", duplicates.get["rows"] or 0)
+    return written
+
+
+def hour_starts(history: DataFrame) -> DataFrame:
+    """Per region name and wall-clock hour, how many alerts touch it and how many begin in it."""
+    touched = spread_over_hours(_distinct_alerts(history.dropna(subset=["region_city"])))
+    begins = F.col("wall_hour") == clock.wall_hour_no("start_time")
+    return touched.groupBy("region_city", clock.wall_time_of("wall_hour").alias("local_hour")).agg(
+        F.count("*").alias("active_alerts"),
+        F.count_if(begins).alias("started_alerts"),
+        F.max(begins.cast("int")).alias("has_started"),
+    )
+
+
+def alert_history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the semicolon-separated alert export into the cleaned alert file."""
+    history = spread(RawTables(spark, data_dir)["alert_history"])
+    export = write_csv(history, scratch_path(spark, "alert-export"), EXPORT_SEPARATOR)
+    return write_clean_history(export, scratch_path(spark, "clean-alerts"))
+
+
+def alert_hour_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread past alerts over the hours they touch and mark the hours in which one began."""
+    return hour_starts(RawTables(spark, data_dir)["alert_history"])

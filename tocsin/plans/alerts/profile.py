@@ -1,0 +1,74 @@
+"""Where, when and for how long alerts happen. These describe the export as it is, so repeated rows count."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.ordered import top
+from tocsin.operators.profile import exact_summary, histogram, value_counts, weekday_hour_table, with_shares
+from tocsin.operators.series import mark_spikes, rolling_mean
+from tocsin.plans.alerts.history import plausible_alerts
+from tocsin.sources.tables import RawTables
+
+LETTER_VALUES = {"q125": 0.125, "q250": 0.25, "q500": 0.5, "q750": 0.75, "q875": 0.875}
+
+
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plausible_alerts(RawTables(spark, data_dir)["alert_history"])
+
+
+def most_alerted(alerts: DataFrame, count: int) -> DataFrame:
+    """The region names with most alerts, with ``alert_count`` and ``place``."""
+    named = alerts.where(F.col("region_city").isNotNull())
+    totals = named.groupBy("region_city").agg(F.count("*").alias("alert_count"))
+    return top(totals, count, F.desc("alert_count"), "region_city")
+
+
+def alert_top_regions(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Rank the regions with most alerts, with each one's share among them."""
+    ranked = with_shares(most_alerted(_alerts(spark, data_dir), count), "alert_count")
+    return ranked.select("region_city", "place", "alert_count", "share")
+
+
+def alert_duration_histogram(
+    spark: SparkSession, data_dir: str, max_minutes: int = 300, bins: int = 60
+) -> DataFrame:
+    """Show how long alerts of up to five hours last."""
+    alerts = plausible_alerts(RawTables(spark, data_dir)["alert_history"], max_minutes)
+    return histogram(value_counts(alerts, "duration_sec"), bins).select(
+        "bin",
+        (F.col("bin_start") / 60).alias("start_min"),
+        (F.col("bin_end") / 60).alias("end_min"),
+        F.col("row_count").alias("alert_count"),
+    )
+
+
+def alert_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count alerts per day, mark days of mass attack and smooth over the last 14 days that had alerts."""
+    day = F.col("start_time").cast("date").alias("alert_date")
+    daily = _alerts(spark, data_dir).groupBy(day).agg(F.count("*").alias("alert_count"))
+    marked = mark_spikes(daily, "alert_count", quantile=0.95)
+    return marked.withColumn("rolling_avg_14", rolling_mean("alert_count", 14, "alert_date"))
+
+
+def alert_weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when alerts begin, as a table of weekday by hour."""
+    table = weekday_hour_table(_alerts(spark, data_dir), clock.wall_hour_no("start_time"))
+    return table.withColumn("day_name", clock.weekday_name("day_of_week", lower_case=True))
+
+
+def alert_duration_by_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Compare exact duration quantiles of the most alerted regions, longest median first."""
+    alerts = _alerts(spark, data_dir)
+    chosen = alerts.join(most_alerted(alerts, count), "region_city", "semi")
+    minutes = value_counts(chosen, F.col("duration_sec") / 60, by=["region_city"])
+    spread = exact_summary(minutes, ["region_city"], LETTER_VALUES)
+    return top(spread, count, F.round("q500", 6).desc(), "region_city").select(
+        "region_city",
+        "place",
+        F.col("row_count").alias("alert_count"),
+        *LETTER_VALUES,
+        F.col("max_value").alias("max_min"),
+    )

@@ -1,0 +1,72 @@
+"""The alarm store: one row for every wall-clock hour in which a region was under alarm."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.intervals import spread_over_hours
+from tocsin.plans.alerts.areas import areas_of
+from tocsin.plans.alerts.feed import accepted, parse_feed, records_of, rejected
+from tocsin.plans.alerts.history import plausible_alerts
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.increments import catch_up_steps, next_increment
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+
+def history_marks(history: DataFrame, regions: DataFrame) -> DataFrame:
+    """The ``wall_hour`` values that past alerts mark in known regions, once per alert."""
+    alerts = plausible_alerts(history).withColumnRenamed("region_city", "region").join(regions, "region")
+    return spread_over_hours(alerts).select("region_id", "region", "wall_hour")
+
+
+def feed_marks(records: DataFrame) -> DataFrame:
+    """The hours that parsed records mark, once per record. An open one is known to last until its poll."""
+    marks = spread_over_hours(accepted(records), end=F.coalesce("end_time", "fetched_at"))
+    return marks.select("region_id", "region", "wall_hour", "fetched_at")
+
+
+def marks_of(raw: RawTables) -> DataFrame:
+    """The distinct ``region_id`` and ``wall_hour`` pairs that a fully loaded store would hold."""
+    key = ("region_id", "wall_hour")
+    past = history_marks(raw["alert_history"], raw["regions"])
+    return past.select(*key).union(feed_marks(records_of(raw)).select(*key)).distinct()
+
+
+def alarm_rows(marks: DataFrame) -> DataFrame:
+    """Marks in the store's columns, one row per region and hour."""
+    hours = marks.select("region_id", "region", "wall_hour").distinct()
+    return hours.withColumns({"local_hour": clock.wall_time_of("wall_hour"), "alarm": F.lit(1)})
+
+
+def seed_alarms(raw: RawTables, house: Warehouse) -> None:
+    """Load the history, unless that has been done."""
+    if not house.alarms.mark.get("seeded"):
+        house.alarms.upsert(alarm_rows(history_marks(raw["alert_history"], raw["regions"])), seeded=True)
+
+
+def load_records(records: DataFrame, house: Warehouse, **mark) -> None:
+    """Store the hours that parsed records mark and set the rejected ones aside.
+
+    The mark goes in last, so a stop in between only makes the next run repeat both upserts.
+    """
+    house.rejected_alerts.upsert(rejected(records))
+    house.alarms.upsert(alarm_rows(feed_marks(records)), **mark)
+
+
+def update_alarms(raw: RawTables, house: Warehouse, feed: DataFrame | None = None) -> None:
+    """Seed the store if need be and add the feed records that it has not seen; ``feed`` replaces the table."""
+    seed_alarms(raw, house)
+    increment = next_increment(raw["alert_feed"] if feed is None else feed, "fetched_at", house.alarms.mark)
+    if increment:
+        load_records(materialize(parse_feed(increment.rows, areas_of(raw))), house, **increment.mark)
+
+
+def alarm_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the alert history and then the feed, in increments, into a new store of alarmed region hours."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    for feed in catch_up_steps(raw["alert_feed"], "fetched_at"):
+        update_alarms(raw, house, feed)
+    return house.alarms.read()

@@ -1,0 +1 @@
+"""Channel messages: cleaning, hourly features and profiles."""

@@ -1,0 +1,94 @@
+"""Deduplicating, cleaning and exporting channel messages."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime, time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.clock import FIRST_DAY
+from tocsin.functions.text import contains_any, message_words
+from tocsin.operators.words import WordRules, lexicon_rules
+from tocsin.sources.files import write_csv
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.tables import RawTables
+
+log = logging.getLogger(__name__)
+
+# Word stems that announce an air threat.
+THREAT_STEMS = (
+    "пуск",
+    "виліт",
+    "баліст",
+    "мопед",
+    "шахед",
+    "ракет",
+    "укриття",
+    "увага",
+    "зліт",
+    "міг",
+    "кінжал",
+    "бпла",
+    "загроз",
+)
+
+# The same text at the same instant is one message, however many channels carried it.
+MESSAGE_KEY = ("posted_at", "text")
+
+EXPORT_START = datetime.combine(FIRST_DAY, time(), UTC)
+
+
+def distinct_messages(posts: DataFrame) -> DataFrame:
+    """Each message with a time and a text, once."""
+    complete = posts.where(F.col("posted_at").isNotNull() & F.col("text").isNotNull())
+    return complete.select(*MESSAGE_KEY).distinct()
+
+
+def chat_rules(lexicon: DataFrame) -> WordRules:
+    """The rules that drop chat stop words."""
+    return lexicon_rules(lexicon, "chat_stop")
+
+
+def with_words(messages: DataFrame, rules: WordRules) -> DataFrame:
+    """Add the meaningful ``words`` of distinct messages."""
+    return rules.apply(messages.withColumn("words", message_words(F.col("text"))), "words", MESSAGE_KEY)
+
+
+def clean_messages(messages: DataFrame, rules: WordRules, stems: Sequence[str] = THREAT_STEMS) -> DataFrame:
+    """Add ``words``, the same as ``clean_text``, and ``has_threat`` to distinct messages."""
+    cleaned = with_words(messages, rules).withColumn("clean_text", F.array_join("words", " "))
+    return cleaned.withColumn("has_threat", contains_any(F.col("clean_text"), stems).cast("int"))
+
+
+def export_messages(
+    posts: DataFrame, path: str, start: datetime = EXPORT_START, channels: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the posts from ``start`` to the latest collection time as CSV and return them as read back.
+
+    ``<path>/messages`` holds files that are in time order within and across them, and ``<path>/channels``
+    the number of messages per channel. Repeats stay, and an empty text is written as missing.
+    """
+    now = posts.agg(F.max("received_at")).scalar()
+    chosen = posts.where(F.col("posted_at").between(F.lit(start), now))
+    if channels is not None:
+        chosen = chosen.where(F.col("channel").isin(*channels))
+    ordered = chosen.select("message_id", "channel", "posted_at", F.nullif("text", F.lit("")).alias("text"))
+    exported = write_csv(ordered.orderBy("posted_at", "channel", "message_id"), f"{path}/messages")
+    write_csv(chosen.groupBy("channel").agg(F.count("*").alias("messages")), f"{path}/channels")
+    log.info("Chat export: the number of messages per channel is in %s/channels.", path)
+    return exported
+
+
+def chat_message_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate and clean channel messages, and flag those that mention an air threat."""
+    raw = RawTables(spark, data_dir)
+    cleaned = clean_messages(distinct_messages(raw["chat_messages"]), chat_rules(raw["lexicon"]))
+    return cleaned.select(*MESSAGE_KEY, "clean_text", "has_threat", F.length("text").alias("text_length"))
+
+
+def chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the messages of all channels to CSV in time order, without damaging their text."""
+    return export_messages(RawTables(spark, data_dir)["chat_messages"], scratch_path(spark, "chat-export"))

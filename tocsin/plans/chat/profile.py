@@ -1,0 +1,97 @@
+"""When channels post, how much, and about what."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.ordered import top
+from tocsin.operators.profile import exact_summary, histogram, value_counts, weekday_hour_table
+from tocsin.operators.series import fill_gaps
+from tocsin.operators.tfidf import smooth_idf, unit_length
+from tocsin.operators.words import count_words
+from tocsin.plans.chat.messages import chat_rules, clean_messages, distinct_messages, with_words
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+# The threat types whose mentions are tracked over time.
+TRACKED_KEYWORDS = ("шахед", "балістика", "міг", "кинджал")
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_messages(RawTables(spark, data_dir)["chat_messages"])
+
+
+def keyword_weights(documents: DataFrame, count: int) -> DataFrame:
+    """The most frequent of the ``words``, with their mean TF-IDF weight when only they are weighed."""
+    chosen = top(count_words(documents, "words"), count, F.desc("occurrences"), "term").collect()
+    terms = F.lit([row.term for row in chosen]).cast("array<string>")
+    occurrences = F.lit([row.occurrences for row in chosen]).cast("array<long>")
+    tallies = (F.size("words") - F.size(F.array_remove("words", row.term)) for row in chosen)
+    patterns = materialize(documents.groupBy(F.array(*tallies).cast("array<int>").alias("tf")).count())
+
+    holders = (F.sum(F.when(F.col("tf")[at] > 0, F.col("count"))) for at in range(len(chosen)))
+    total, *frequencies = patterns.agg(F.coalesce(F.sum("count"), F.lit(0)), *holders).first()
+    df = F.lit(frequencies).cast("array<long>")
+    weights = unit_length(F.zip_with("tf", df, lambda tf, holding: tf * smooth_idf(holding, total)))
+    at = F.col("at")
+    return (
+        patterns.select(F.posexplode(weights).alias("at", "weight"), "count")
+        .groupBy(at)
+        .agg((F.sum(F.col("weight") * F.col("count")) / total).alias("mean_tfidf"))
+        .select(terms[at].alias("term"), occurrences[at].alias("occurrences"), df[at].alias("df"), "mean_tfidf")
+    )
+
+
+def chat_tfidf_keywords(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Weigh the most frequent chat words by their mean TF-IDF over all messages."""
+    rules = chat_rules(RawTables(spark, data_dir)["lexicon"])
+    return keyword_weights(materialize(with_words(_messages(spark, data_dir), rules).select("words")), count)
+
+
+def chat_keyword_trends(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS
+) -> DataFrame:
+    """Track, for every local month, how many messages mention each threat type."""
+    cleaned = clean_messages(_messages(spark, data_dir), chat_rules(RawTables(spark, data_dir)["lexicon"]))
+    day = clock.local_date("posted_at")
+    mentions = F.array(*(F.count_if(F.col("clean_text").contains(word)) for word in keywords))
+    monthly = cleaned.groupBy((F.year(day) * 12 + F.month(day) - 1).alias("month")).agg(mentions.alias("mentions"))
+    month = F.col("month")
+    return (
+        fill_gaps(monthly, "month")
+        .select("*", F.posexplode(F.lit(list(keywords))).alias("at", "keyword"))
+        .select(
+            F.last_day(F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1))).alias("month_end"),
+            "keyword",
+            F.coalesce(F.col("mentions")[F.col("at")], F.lit(0)).alias("mentions"),
+        )
+    )
+
+
+def chat_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count messages per local week from Monday to Sunday, without gaps."""
+    # Day 0 was a Thursday, so week n ends on day 7n + 3.
+    week = F.floor((F.unix_date(clock.local_date("posted_at")) + 3) / 7).cast("int")
+    weekly = _messages(spark, data_dir).groupBy(week.alias("week")).count()
+    return fill_gaps(weekly, "week").select(
+        F.date_from_unix_date(F.col("week") * 7 + 3).alias("week_end"),
+        F.coalesce("count", F.lit(0)).alias("message_count"),
+    )
+
+
+def chat_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when channels post, as a table of local weekday by hour."""
+    return weekday_hour_table(_messages(spark, data_dir), clock.to_wall(clock.hour_no("posted_at")))
+
+
+def chat_length_histogram(spark: SparkSession, data_dir: str, below: int = 400, bins: int = 60) -> DataFrame:
+    """Show the distribution of ordinary message lengths, with the median of all."""
+    lengths = materialize(value_counts(_messages(spark, data_dir), F.length("text")))
+    median = exact_summary(lengths, [], {"median": 0.5}).select("median").scalar()
+    return histogram(lengths.where(F.col("value") < below), bins).select(
+        "bin", "bin_start", F.col("row_count").alias("message_count"), median.alias("median_length")
+    )

@@ -1,0 +1,99 @@
+"""Hourly chat features. Each row shows the hours before it, so that it cannot leak that hour's alarms.
+
+The store keeps every hour's own totals beside the features. A late message therefore costs a recount of
+its hour alone, and rolling values continue across increments.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.series import fill_gaps, timeline
+from tocsin.plans.chat.messages import chat_rules
+from tocsin.plans.chat.terms import fit_vocabulary, ordered_messages, term_occurrences, vocabulary_terms
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.increments import catch_up_steps, next_increment
+from tocsin.sources.store import Store
+from tocsin.sources.tables import RawTables
+
+CHAT_FEATURES = ("messages_count", "has_threat_sum", "msg_count_last_3h", "msg_count_last_24h", "threat_diff_1h")
+LOOK_BACK_HOURS = 24
+
+
+def message_totals(messages: DataFrame) -> DataFrame:
+    """``own_messages`` and ``own_threats`` per ``hour_no`` that has cleaned messages."""
+    return messages.groupBy("hour_no").agg(
+        F.count("*").alias("own_messages"), F.sum("has_threat").alias("own_threats")
+    )
+
+
+def hourly_totals(messages: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """``message_totals`` of ``ordered_messages`` plus ``own_terms``, the occurrences of each given term."""
+    counts = F.array(*(F.count_if(F.col("term") == term) for term in terms)).cast("array<long>")
+    known = term_occurrences(messages).where(F.col("term").isin(*terms))
+    totals = message_totals(messages).join(known.groupBy("hour_no").agg(counts.alias("own_terms")), "hour_no", "left")
+    return totals.withColumn("own_terms", F.coalesce("own_terms", F.array_repeat(F.lit(0), len(terms))))
+
+
+def hourly_features(totals: DataFrame, through: int | None = None) -> DataFrame:
+    """Fill in the silent hours, up to ``through`` if that is later, and add the features of the hours before."""
+    hours = fill_gaps(totals, "hour_no", through=through).fillna(0, ["own_messages", "own_threats"])
+    series = timeline("hour_no")
+    features = {
+        "messages_count": F.lag("own_messages").over(series),
+        "has_threat_sum": F.lag("own_threats").over(series),
+        "msg_count_last_3h": F.sum("own_messages").over(series.rowsBetween(-3, -1)),
+        "msg_count_last_24h": F.sum("own_messages").over(series.rowsBetween(-LOOK_BACK_HOURS, -1)),
+        "threat_diff_1h": F.lag("own_threats").over(series) - F.lag("own_threats", 2).over(series),
+    }
+    features = {name: F.coalesce(value, F.lit(0)) for name, value in features.items()}
+    if "own_terms" in totals.columns:
+        zeros = F.array_repeat(F.lit(0), F.first(F.size("own_terms")).over(series))
+        features["term_counts"] = F.coalesce(F.lag("own_terms").over(series), zeros)
+        features["own_terms"] = F.coalesce("own_terms", zeros)
+    return hours.withColumns(features)
+
+
+def _totals_in(stored: DataFrame) -> DataFrame:
+    return stored.select(clock.hour_no("utc_hour").alias("hour_no"), "own_messages", "own_threats", "own_terms")
+
+
+def recent_totals(store: Store, start: int) -> DataFrame:
+    """The stored totals that features from ``start`` on depend on, and at least the last, to continue from."""
+    since = clock.utc_datetime(start - LOOK_BACK_HOURS)
+    return _totals_in(store.read(start=min(since, store.latest() or since)))
+
+
+def update_chat(raw: RawTables, house: Warehouse, posts: DataFrame | None = None) -> None:
+    """Recount the hours that newly received posts fall in; ``posts`` replaces the table.
+
+    The vocabulary is fitted on the whole table by the first run and applied as saved ever after.
+    """
+    posts = raw["chat_messages"] if posts is None else posts
+    increment = next_increment(posts, "received_at", house.chat.mark)
+    if not increment:
+        return
+    rules = chat_rules(raw["lexicon"])
+    if not house.chat_vocabulary.exists():
+        house.chat_vocabulary.write(fit_vocabulary(ordered_messages(raw["chat_messages"], rules)))
+
+    hour = clock.hour_no("posted_at").alias("hour_no")
+    touched = increment.rows.select(hour).distinct()
+    first = F.lit(increment.rows.agg(F.min(hour)).first()[0])
+    affected = posts.where(F.col("posted_at") >= clock.instant_of(first)).select("*", hour)
+    messages = ordered_messages(affected.join(touched, "hour_no", "semi"), rules)
+    recounted = hourly_totals(messages, vocabulary_terms(house.chat_vocabulary.read()))
+    totals = _totals_in(house.chat.read()).join(touched, "hour_no", "anti").unionByName(recounted)
+    house.chat.upsert(hourly_features(totals).select("*", clock.utc_hour()), **increment.mark)
+
+
+def chat_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load channel messages, in the order received, into a new store of hourly chat features."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    for posts in catch_up_steps(raw["chat_messages"], "received_at"):
+        update_chat(raw, house, posts)
+    return house.chat.read().select("utc_hour", *CHAT_FEATURES, "term_counts")

@@ -1,0 +1,75 @@
+"""The words and word pairs of each hour's messages, and the vocabulary chosen from them.
+
+An hour reads as one document, so a pair may span two messages. That document is never built: pairs inside
+a message are found in its own row, and a pair across messages needs only the last word before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.text import phrases
+from tocsin.operators.ordered import SLICE, range_slices, top
+from tocsin.operators.words import WordRules
+from tocsin.plans.chat.messages import MESSAGE_KEY, chat_rules, clean_messages, distinct_messages
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+VOCABULARY_SIZE = 15
+
+
+def ordered_messages(posts: DataFrame, rules: WordRules) -> DataFrame:
+    """Clean the posts once and keep ``hour_no``, ``words``, ``has_threat`` and each message's ``turn``.
+
+    Turns rise in the order of posting, then of text. A busy hour is spread over several slices.
+    """
+    cleaned = materialize(clean_messages(distinct_messages(posts), rules).drop("clean_text"))
+    in_order = range_slices(cleaned, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+    turn = F.monotonically_increasing_id().alias("turn")
+    return materialize(in_order.select(clock.hour_no("posted_at").alias("hour_no"), SLICE, turn, "words", "has_threat"))
+
+
+def _bridging_pairs(runs: DataFrame, by: list[str], order: str) -> DataFrame:
+    """The pair that joins each run of words to the one before it."""
+    word_before = F.lag("last").over(Window.partitionBy(*by).orderBy(order))
+    return runs.select("hour_no", F.concat(word_before, F.lit(" "), "first").alias("term")).dropna()
+
+
+def term_occurrences(messages: DataFrame) -> DataFrame:
+    """One row of ``hour_no`` and ``term`` for every word and adjacent pair in ``ordered_messages``."""
+    words = F.col("words")
+    inside = messages.select("hour_no", F.explode(F.concat(words, phrases(words, 2))).alias("term"))
+    ends = messages.where(F.size(words) > 0).withColumns({"first": words[0], "last": F.element_at(words, -1)})
+    slice_ends = ends.groupBy("hour_no", SLICE).agg(
+        F.min_by("first", "turn").alias("first"), F.max_by("last", "turn").alias("last")
+    )
+    between_messages = _bridging_pairs(ends, ["hour_no", SLICE], "turn")
+    between_slices = _bridging_pairs(slice_ends, ["hour_no"], SLICE)
+    return inside.union(between_messages).union(between_slices)
+
+
+def fit_vocabulary(messages: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The most frequent terms, numbered in code point order and named as model features."""
+    counts = term_occurrences(messages).groupBy("term").agg(F.count("*").alias("occurrences"))
+    chosen = top(counts, size, F.desc("occurrences"), "term")
+    return top(chosen, size, "term").select(
+        "term",
+        (F.col("place") - 1).alias("term_index"),
+        F.concat(F.lit("nlp_"), F.translate("term", " ", "_")).alias("feature_name"),
+        "occurrences",
+    )
+
+
+def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
+    """The few terms of a fitted vocabulary, in feature order."""
+    return [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.term_index)]
+
+
+def chat_vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and save the most frequent words and word pairs, which become hourly chat features."""
+    raw = RawTables(spark, data_dir)
+    messages = ordered_messages(raw["chat_messages"], chat_rules(raw["lexicon"]))
+    return Warehouse.temporary(spark).chat_vocabulary.write(fit_vocabulary(messages))

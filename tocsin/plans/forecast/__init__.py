@@ -1,0 +1 @@
+"""Forecasts: making, publishing, serving and scoring them."""

@@ -1,0 +1,51 @@
+"""A fixed scoring rule that needs no training: a yardstick for models, and a way to exercise the rollout."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.scores import sigmoid
+from tocsin.operators.rollout import Scorer, roll_forward
+from tocsin.plans.alerts.grid import LAG_FEATURES, AlarmGrid, links_of
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+
+def fixed_rule(region_count: int) -> Scorer:
+    """Alarms persist but wear off, recur daily, and spread from neighbours and across the country."""
+    own = F.col("alarm_status_lags")
+    log_odds = F.round(
+        -1.5
+        + 2 * own[0]
+        - 1.2 * own[2]
+        + 0.6 * own[23]
+        + 0.3 * F.col("neighbor_alarm_count")
+        + F.col("alarms_count_lags")[0] / region_count,
+        9,
+    )
+    scores = {"raw_probability": sigmoid(log_odds), "prediction": (log_odds > 0).cast("int")}
+    return lambda state: state.withColumns(scores)
+
+
+def daily_forecasts(raw: RawTables, score: Scorer | None = None) -> DataFrame:
+    """Roll a scorer forward from every local midnight and from the last hour; the default is the fixed rule."""
+    grid, links = AlarmGrid.from_raw(raw), materialize(links_of(raw))
+    origins = grid.lag_features(links).where((F.col("hour") == 0) | (F.col("hour_no") == grid.hours.stop - 1))
+    start = origins.select(F.col("hour_no").alias("origin"), "region_id", *LAG_FEATURES)
+    return roll_forward(start, links, score or fixed_rule(grid.regions.count()))
+
+
+def recursive_rollout(spark: SparkSession, data_dir: str, score: Scorer | None = None) -> DataFrame:
+    """Forecast 24 hours ahead from many origins at once, feeding each step's predictions into the next."""
+    return daily_forecasts(RawTables(spark, data_dir), score).select(
+        clock.instant_of("origin").alias("origin"),
+        "region_id",
+        "step",
+        clock.instant_of(F.col("origin") + F.col("step")).alias("utc_hour"),
+        "neighbor_alarm_count",
+        F.col("alarms_count_lags")[0].alias("alarms_count_1h_ago"),
+        "raw_probability",
+        "prediction",
+    )

@@ -1,0 +1,55 @@
+"""What is known about the forecast hours in advance: forecast weather and the calendar."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.rollout import HORIZON_HOURS
+from tocsin.operators.series import fill_gaps, forward_fill
+from tocsin.operators.splits import last_hour
+from tocsin.plans.chat.store import CHAT_FEATURES
+from tocsin.plans.panel.core import CALENDAR_FEATURES, sources_of
+from tocsin.plans.weather.grid import WEATHER_FEATURES
+
+KNOWN_AHEAD = (*WEATHER_FEATURES, *CALENDAR_FEATURES)
+
+
+def known_ahead(weather: DataFrame, first_origin: int, last_origin: int) -> DataFrame:
+    """``KNOWN_AHEAD`` per region and ``hour_no`` over the horizons of all origins.
+
+    Missing weather is carried forward. A panel row has all its measures, so no value reaches a forecast
+    from before its own origin, and all origins can share this one table.
+    """
+    end = last_origin + HORIZON_HOURS
+    hours = weather.where(F.col("hour_no").between(first_origin, end)).select("region_id", "hour_no", *WEATHER_FEATURES)
+    filled = forward_fill(fill_gaps(hours, "hour_no", ["region_id"], end), WEATHER_FEATURES, "hour_no", ["region_id"])
+    return filled.withColumns(clock.calendar_fields("hour_no"))
+
+
+def starting_states(panel: DataFrame) -> DataFrame:
+    """Panel rows as the start of forecasts: their hour is the ``origin``, and their own alarm is withheld."""
+    return panel.withColumn("origin", clock.hour_no("utc_hour")).drop("utc_hour", "alarm", *KNOWN_AHEAD)
+
+
+def forecastable(panel: DataFrame, weather: DataFrame, origin: int) -> DataFrame:
+    """The ``starting_states`` at one origin, of the regions whose weather covers the whole horizon."""
+    covered = weather.where(F.col("hour_no") == origin + HORIZON_HOURS).select("region_id")
+    return starting_states(panel).where(F.col("origin") == origin).join(covered, "region_id", "semi")
+
+
+def with_known(states: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``hour_no`` that each ``step`` forecasts and what is known about it."""
+    return states.withColumn("hour_no", F.col("origin") + F.col("step")).join(known, ["region_id", "hour_no"])
+
+
+def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare weather, calendar and the latest chat values for the 25 hours from the panel's last on."""
+    sources = sources_of(spark, data_dir)
+    panel = sources.core_rows()
+    origin = last_hour(panel) or 0
+    steps = F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS)))
+    states = forecastable(panel, sources.weather, origin).withColumn("step", steps)
+    base = with_known(states, known_ahead(sources.weather, origin, origin))
+    return base.select("region_id", "step", clock.utc_hour(), *KNOWN_AHEAD, *CHAT_FEATURES)

@@ -1,0 +1,79 @@
+"""Publishing forecasts as JSON snapshots that map region to clock label to probability.
+
+A snapshot is a folder ``snapshot=<yyyyMMddHH00>`` of JSON lines. Each line is a complete document for one
+region, so no task has to hold all regions, and a reader merges the lines' ``regions_forecast`` maps.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.scores import calibrated
+from tocsin.plans.forecast.baseline import daily_forecasts
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.commits import CommitLog
+from tocsin.sources.tables import RawTables, no_rows
+
+DOCUMENT_SCHEMA = "name string, last_prediction_time string, regions_forecast map<string, map<string, double>>"
+
+
+def presentable(forecast: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add the ``region`` name, ``utc_hour``, its local ``slot`` label and the calibrated ``probability``."""
+    hour = F.col("origin") + F.col("step")
+    return forecast.join(regions.select("region_id", "region"), "region_id").withColumns(
+        {
+            "utc_hour": clock.instant_of(hour),
+            "slot": clock.slot_label(clock.to_wall(hour)),
+            "probability": calibrated(F.col("raw_probability")),
+        }
+    )
+
+
+def publish(forecast: DataFrame, archive: CommitLog) -> None:
+    """Publish one snapshot per origin of a ``presentable`` forecast, in place of any of the same name.
+
+    The horizon is longer than a day, so labels repeat; each keeps the value of its latest step.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("step", "slot", "probability")), asc=False)
+    latest = F.filter("steps", lambda step, at: F.array_position("slots", step.slot) == at + 1)
+    slots = F.map_from_entries(F.transform(F.reverse(latest), lambda step: F.struct(step.slot, step.probability)))
+    origin = clock.to_wall("origin")
+    name = F.concat(F.date_format(clock.date_of(origin), "yyyyMMdd"), clock.two_digit_hour(origin), F.lit("00"))
+    documents = (
+        forecast.groupBy("origin", "region")
+        .agg(steps.alias("steps"))
+        .withColumn("slots", F.col("steps.slot"))
+        .select(
+            name.alias("snapshot"),
+            name.alias("name"),
+            clock.wall_time_of(origin).cast("string").alias("last_prediction_time"),
+            F.create_map("region", slots).alias("regions_forecast"),
+        )
+    )
+    with archive.commit() as snapshots:
+        snapshots |= archive.write_parts(documents, "snapshot", "json")
+
+
+def read_published(archive: CommitLog, names: list[str] | None = None) -> DataFrame:
+    """One row per ``snapshot``, ``region`` and ``slot`` of the named snapshots, or of all."""
+    spark, snapshots = archive.root.spark, archive.current()
+    paths = [archive.path_of(folder) for name, folder in snapshots.items() if names is None or name in names]
+    documents = spark.read.schema(DOCUMENT_SCHEMA).json(paths) if paths else no_rows(spark, DOCUMENT_SCHEMA)
+    regions = documents.select("name", F.explode("regions_forecast").alias("region", "slots"))
+    return regions.select(F.col("name").alias("snapshot"), "region", F.explode("slots").alias("slot", "probability"))
+
+
+def current_forecast(archive: CommitLog, hour: int) -> DataFrame:
+    """The snapshot that a reader gets in a real hour: that hour's, else the one before's, else no rows."""
+    names = (f"{clock.wall_datetime(hour - age):%Y%m%d%H}00" for age in (0, 1))
+    snapshots = archive.current()
+    return read_published(archive, [name for name in names if name in snapshots][:1])
+
+
+def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate the fixed rule's forecasts, publish one snapshot per origin and read them back."""
+    raw, archive = RawTables(spark, data_dir), Warehouse.temporary(spark).forecasts
+    publish(presentable(daily_forecasts(raw), raw["regions"]), archive)
+    return read_published(archive)

@@ -1,0 +1,79 @@
+"""Scoring published forecasts against the alarms that followed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.scores import PROMOTION_METRICS, beats
+from tocsin.operators.metrics import COUNTS, confusion, evaluate
+from tocsin.plans.alerts.store import marks_of
+from tocsin.plans.forecast.serve import ALARM_PROBABILITY, read_slots
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables, spread
+
+ALL_LEADS = -1
+
+
+def _with_alarm(rows: DataFrame, marks: DataFrame, wall_hour: Column, name: str) -> DataFrame:
+    flagged = marks.withColumn(name, F.lit(1))
+    joined = rows.withColumn("wall_hour", wall_hour).join(flagged, ["region_id", "wall_hour"], "left")
+    return joined.fillna({name: 0}).drop("wall_hour")
+
+
+def forecast_cases(snapshots: DataFrame, regions: DataFrame, marks: DataFrame) -> DataFrame:
+    """Count the published probabilities of known regions whose hour has passed.
+
+    Cases are grouped by ``lead_hours``, ``probability``, the true ``alarm`` and ``alarm_before``, the state
+    in the hour before the forecast was issued.
+    """
+    last_known = marks.agg(F.max("wall_hour")).first()[0]
+    runs = snapshots.join(regions.select("region", "region_id"), "region")
+    runs = runs.select("region_id", clock.wall_hour_no("issued_at").alias("issued"), "slots")
+    target = F.col("issued") + F.col("offset")
+    slots = read_slots(_with_alarm(runs, marks, F.col("issued") - 1, "alarm_before"), "issued")
+    return (
+        _with_alarm(slots.where(target <= F.lit(last_known)), marks, target, "alarm")
+        .groupBy(F.col("offset").alias("lead_hours"), "probability", "alarm", "alarm_before")
+        .agg(F.count("probability").alias("count"))
+        .where(F.col("count") > 0)
+        .withColumn("prediction", (F.col("probability") >= ALARM_PROBABILITY).cast("int"))
+        .withColumn("score", F.round("probability", 9))
+    )
+
+
+def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return forecast_cases(spread(raw["forecast_snapshots"]), raw["regions"], materialize(marks_of(raw)))
+
+
+def snapshot_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the confusion counts, precision, recall, F1 and MCC of the published forecasts by hours of lead."""
+    metrics = confusion(_cases(spark, data_dir), ["lead_hours"], weight="count")
+    return metrics.select("lead_hours", *COUNTS, "precision_score", "recall_score", "f1", "mcc")
+
+
+def snapshot_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact ROC AUC and average precision of the published forecasts, by lead and (-1) overall."""
+    cases = _cases(spark, data_dir).withColumn("lead_hours", F.explode(F.array("lead_hours", F.lit(ALL_LEADS))))
+    metrics = evaluate(cases, ["lead_hours"], weight="count")
+    return metrics.select("lead_hours", "cases", "positives", "roc_auc", "average_precision")
+
+
+def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for each lead whether the published forecaster beats simply repeating the last known state."""
+    sides = {"new": ("score", "prediction"), "old": ("alarm_before", "alarm_before")}
+    contenders = (
+        F.struct(F.lit(side).alias("side"), F.col(score).cast("double").alias("score"), F.col(call).alias("prediction"))
+        for side, (score, call) in sides.items()
+    )
+    cases = _cases(spark, data_dir).select("lead_hours", "alarm", "count", F.inline(F.array(*contenders)))
+    side_by_side = (
+        F.max(F.when(F.col("side") == side, F.col(metric))).alias(f"{side}_{metric}")
+        for side in sides
+        for metric in PROMOTION_METRICS
+    )
+    metrics = evaluate(cases, ["lead_hours", "side"], weight="count")
+    compared = metrics.groupBy("lead_hours").agg(F.max("cases").alias("cases"), *side_by_side)
+    return compared.withColumn("promote", beats("new_", "old_"))

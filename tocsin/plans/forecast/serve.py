@@ -1,0 +1,104 @@
+"""What a reader of the published forecasts sees, hour by hour."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.functions.numbers import whole_numbers
+from tocsin.functions.scores import as_fraction, risk_band
+from tocsin.operators.ordered import top_per_group
+from tocsin.sources.files import write_json_lines
+from tocsin.sources.scratch import materialize, scratch_path
+from tocsin.sources.tables import RawTables, spread
+
+SLOTS = 24
+ALARM_PROBABILITY = 0.5
+# The abbreviation in region names, and how it is shown.
+SHORT_SUFFIX, DISPLAY_SUFFIX = " обл.", " область"
+
+
+def read_slots(snapshots: DataFrame, first_hour: str) -> DataFrame:
+    """Repeat each row for the 24 wall hours from ``first_hour`` on: ``offset``, ``slot`` and ``probability``.
+
+    Of a repeated label the last entry counts; a missing one gives null.
+    """
+    position = F.nullif(F.array_position("labels", F.col("slot")), F.lit(0)).cast("int")
+    return (
+        snapshots.withColumns({"labels": F.reverse("slots.label"), "values": F.reverse("slots.probability")})
+        .withColumn("offset", F.explode(whole_numbers(range(SLOTS))))
+        .withColumn("slot", clock.slot_label(F.col(first_hour) + F.col("offset")))
+        .withColumn("published", F.element_at("values", position))
+        .withColumn("probability", as_fraction(F.col("published")))
+        .drop("slots", "labels", "values", "published")
+    )
+
+
+def served_slots(snapshots: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per ``view_hour``, the slots of the latest run of that hour or the one before.
+
+    Pinned regions are always shown, at full risk.
+    """
+    issued = clock.wall_hour_no("issued_at")
+    first, last = snapshots.agg(F.min(issued), F.max(issued)).first()
+    hours = range(0) if first is None else range(first, last + 1)
+    served = (
+        snapshots.select("issued_at", F.explode(F.array(issued, issued + 1)).alias("view"))
+        .where(F.col("view") < hours.stop)
+        .groupBy("view")
+        .agg(F.max("issued_at").alias("issued_at"))
+    )
+    pinned = regions.where("pinned").select("region", "pinned")
+    forecast = snapshots.join(served, "issued_at").join(pinned, "region", "anti").withColumn("pinned", F.lit(False))
+    fixed = pinned.withColumn("view", F.explode(whole_numbers(hours))).join(served, "view")
+    return read_slots(forecast.unionByName(fixed, allowMissingColumns=True), "view").select(
+        clock.wall_time_of("view").alias("view_hour"),
+        "region",
+        F.col("offset").alias("slot_offset"),
+        "slot",
+        F.replace("region", F.lit(SHORT_SUFFIX), F.lit(DISPLAY_SUFFIX)).alias("display_name"),
+        "issued_at",
+        F.when(F.col("pinned"), 1.0).otherwise(F.col("probability")).alias("probability"),
+        "pinned",
+    )
+
+
+def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served slots with no data read as no risk."""
+    raw = RawTables(spark, data_dir)
+    return served_slots(spread(raw["forecast_snapshots"]), raw["regions"]).fillna({"probability": 0.0})
+
+
+def forecast_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, pick the published JSON snapshot that a reader would get and put it in risk bands."""
+    raw = RawTables(spark, data_dir)
+    hour = F.translate(F.substring(F.col("issued_at").cast("string"), 1, 13), "- ", "")
+    snapshots = write_json_lines(raw["forecast_snapshots"], scratch_path(spark, "snapshots"), hour=hour)
+    return served_slots(snapshots, raw["regions"]).withColumn("band", risk_band(F.col("probability"))).drop("pinned")
+
+
+def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the country-wide picture per served hour and slot: regions per band, in alarm, and mean risk."""
+    band = F.col("band")
+    return (
+        _risks(spark, data_dir)
+        .withColumn("band", risk_band(F.col("probability")))
+        .groupBy("view_hour", "slot_offset", "slot")
+        .agg(
+            F.count("*").alias("region_count"),
+            F.count_if(F.col("probability") >= ALARM_PROBABILITY).alias("alarm_count"),
+            *(F.count_if(band == name).alias(name) for name in ("critical", "high", "medium")),
+            F.count_if(band.isin("safe", "low")).alias("safe"),
+            F.avg("probability").alias("mean_probability"),
+        )
+    )
+
+
+def risk_region_ranking(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Give each region its mean risk over the next 24 hours and mark the most endangered, per served hour."""
+    key = ["view_hour", "region"]
+    mean = F.round(F.sum("probability") / SLOTS, 9).alias("mean_probability")
+    means = materialize(_risks(spark, data_dir).groupBy(*key, "pinned").agg(mean))
+    leaders = top_per_group(means.where(~F.col("pinned")), ["view_hour"], count, F.desc("mean_probability"), "region")
+    return means.drop("pinned").join(leaders.select(*key, F.col("place").alias("danger_place")), key, "left")

@@ -1,0 +1 @@
+"""The scheduled jobs: refreshing the stores, the weekly retraining and the hourly forecast."""

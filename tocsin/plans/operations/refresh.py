@@ -1,0 +1,109 @@
+"""Bringing the stores up to date, and checking what they and the raw sources hold."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from tocsin.functions import clock
+from tocsin.plans.alerts.store import update_alarms
+from tocsin.plans.chat.store import update_chat
+from tocsin.plans.reports.archive import update_reports
+from tocsin.plans.reports.topics import fit_topics
+from tocsin.plans.warehouse import Warehouse
+from tocsin.plans.weather.grid import fit_category_codes
+from tocsin.plans.weather.store import update_weather
+from tocsin.session import concurrently, map_concurrently
+from tocsin.sources.store import Store
+from tocsin.sources.tables import RawTables
+
+# The raw columns whose repetition is worth watching.
+WATCHED_COLUMNS = {
+    "alert_history": ("region_city",),
+    "weather_history": ("city_address",),
+    "chat_messages": ("channel", "text"),
+    "report_articles": ("url", "text"),
+}
+
+
+def refresh(raw: RawTables, house: Warehouse) -> None:
+    """Update the four stores side by side, each from its own high-water mark."""
+    updates = (update_alarms, update_weather, update_reports, update_chat)
+    map_concurrently(raw.spark, lambda update: update(raw, house), updates)
+
+
+def set_up(raw: RawTables, house: Warehouse) -> None:
+    """Refresh the stores and fit the category codes and the topic model, unless they are saved already."""
+    steps = [partial(refresh, raw, house)]
+    if not house.category_codes.exists():
+        steps.append(lambda: house.category_codes.write(fit_category_codes(raw["weather_history"])))
+    if not house.topic_model.exists():
+        steps.append(partial(fit_topics, raw, house))
+    concurrently(raw.spark, *steps)
+
+
+def _describe(name: str, store: Store) -> DataFrame:
+    rows, time = store.read(), F.col(store.layout.time)
+
+    def as_text(value: Column) -> Column:
+        if rows.schema[store.layout.time].dataType == TimestampType():
+            value = clock.wall_time_of(clock.hour_no(value))
+        return value.cast("timestamp_ntz").cast("string")
+
+    keys = rows.groupBy(*store.layout.key).agg(
+        F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    row_count = F.coalesce(F.sum("rows"), F.lit(0))
+    return keys.agg(
+        F.lit(name).alias("store"),
+        row_count.alias("row_count"),
+        as_text(F.min("first")).alias("first_time"),
+        as_text(F.max("last")).alias("last_time"),
+        (row_count - F.count("*")).alias("duplicate_keys"),
+    )
+
+
+def _source_stores(house: Warehouse) -> dict[str, Store]:
+    return {"alarms": house.alarms, "weather": house.weather, "reports": house.reports, "chat": house.chat}
+
+
+def describe_stores(house: Warehouse) -> DataFrame:
+    """Each store's size, time span and repeated keys. Chat times are in UTC, the others local."""
+    return reduce(DataFrame.union, (_describe(name, store) for name, store in _source_stores(house).items()))
+
+
+def sources_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all four stores, refresh them once more to show that this adds nothing, and describe them."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    refresh(raw, house)
+    before = (F.when(F.col("store") == name, store.read().count()) for name, store in _source_stores(house).items())
+    added = F.col("row_count") - F.coalesce(*before)
+    refresh(raw, house)
+    return describe_stores(house).withColumn("rows_added_by_rerun", added)
+
+
+def distinct_estimates(rows: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """Exact row and null counts and a HyperLogLog estimate (0.8% standard error) of each column's values.
+
+    Values are hashed first because the sketch would not count the empty string.
+    """
+
+    def describe(name: str) -> Column:
+        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        return F.struct(
+            F.lit(f"{table}.{name}").alias("source_column"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14)).alias("distinct_estimate"),
+        )
+
+    return rows.agg(F.array(*map(describe, columns)).alias("columns")).select(F.inline("columns"))
+
+
+def source_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gauge cheaply how repetitive the raw sources are: one pass over each, and only sketches are shuffled."""
+    raw = RawTables(spark, data_dir)
+    return reduce(DataFrame.union, (distinct_estimates(raw[t], t, columns) for t, columns in WATCHED_COLUMNS.items()))

@@ -1,0 +1 @@
+"""The region-by-hour panel that joins all sources, and its profiles."""

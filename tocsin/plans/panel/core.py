@@ -1,0 +1,109 @@
+"""Joining alarms, weather and chat on the grid of regions and hours."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.features import FeatureSet
+from tocsin.plans.alerts.grid import COUNT_LAGS, LAG_FEATURES, STATUS_LAGS, AlarmGrid, links_of, status_lags
+from tocsin.plans.chat.messages import chat_rules, clean_messages, distinct_messages
+from tocsin.plans.chat.store import CHAT_FEATURES, hourly_features, message_totals
+from tocsin.plans.warehouse import Warehouse
+from tocsin.plans.weather.grid import WEATHER_FEATURES, weather_grid_of
+from tocsin.session import concurrently
+from tocsin.sources.scratch import broadcast_if_small, materialize
+from tocsin.sources.tables import WEATHER_NUMBERS, RawTables
+
+PANEL_KEY = ("region_id", "utc_hour")
+CALENDAR_FEATURES = ("hour", "day_of_week", "is_weekend")
+CORE_COLUMNS = (*LAG_FEATURES, *CALENDAR_FEATURES, *WEATHER_FEATURES, *CHAT_FEATURES)
+CORE_FEATURES = FeatureSet(CORE_COLUMNS, {"alarm_status_lags": STATUS_LAGS, "alarms_count_lags": COUNT_LAGS})
+
+
+@dataclass(frozen=True)
+class PanelSources:
+    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and ``chat`` per hour."""
+
+    grid: AlarmGrid
+    links: DataFrame
+    weather: DataFrame
+    chat: DataFrame
+
+    @classmethod
+    def from_raw(cls, raw: RawTables, house: Warehouse) -> PanelSources:
+        """Prepare the three sources side by side, straight from the raw tables."""
+
+        def chat_totals() -> DataFrame:
+            messages = clean_messages(distinct_messages(raw["chat_messages"]), chat_rules(raw["lexicon"]))
+            return materialize(message_totals(messages.withColumn("hour_no", clock.hour_no("posted_at"))))
+
+        grid, links, weather, totals = concurrently(
+            raw.spark,
+            lambda: AlarmGrid.from_raw(raw),
+            lambda: materialize(links_of(raw)),
+            lambda: weather_grid_of(raw, house),
+            chat_totals,
+        )
+        return cls(grid, links, weather, hourly_features(totals, through=grid.hours.stop - 1))
+
+    def joined(self, daily: DataFrame | None = None) -> DataFrame:
+        """Every grid cell with whatever the sources, and a table by local ``report_date``, know about it.
+
+        Only narrow cells meet the weather in a shuffle; the wide columns that all regions share come last.
+        """
+        hourly = self.grid.hourly_features().join(self.chat, "hour_no", "left")
+        if daily is not None:
+            dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
+            hourly = dated.join(daily, "report_date", "left")
+        cells = self.grid.cells(self.links).join(self.weather, ["region_id", "hour_no"], "left")
+        joined = cells.join(broadcast_if_small(hourly), "hour_no", "left")
+        return joined.select("*", clock.utc_hour(), status_lags().alias("alarm_status_lags"))
+
+    def complete(self, joined: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
+        """The joined rows that have a full alarm history and a value in all the given feature columns."""
+        has_values = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns if name not in LAG_FEATURES))
+        return joined.where(self.grid.has_full_history() & has_values).select(*PANEL_KEY, "alarm", *columns)
+
+    def core_rows(self) -> DataFrame:
+        """The panel of all features that need no fitted text model."""
+        return self.complete(self.joined())
+
+
+def sources_of(spark: SparkSession, data_dir: str) -> PanelSources:
+    """The panel's sources for a folder of raw tables."""
+    return PanelSources.from_raw(RawTables(spark, data_dir), Warehouse.temporary(spark))
+
+
+def coverage(sources: PanelSources) -> DataFrame:
+    """Per region, how many grid hours reach the panel and the first reason why each other one does not."""
+    lacks_weather = F.greatest(*(F.col(name).isNull() for name in WEATHER_NUMBERS))
+    fate = (
+        F.when(~sources.grid.has_full_history(), "warmup_hours")
+        .when(lacks_weather, "no_weather_hours")
+        .when(F.col("messages_count").isNull(), "no_chat_hours")
+        .otherwise("panel_rows")
+    )
+    fates = ("warmup_hours", "no_weather_hours", "no_chat_hours", "panel_rows")
+    counts = (
+        sources.joined()
+        .select("region_id", fate.alias("fate"))
+        .groupBy("region_id")
+        .agg(F.count("*").alias("grid_hours"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
+    )
+    return sources.grid.regions.select("region_id").join(counts, "region_id", "left").fillna(0)
+
+
+def panel_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the panel of all features that need no fitted text model; ``alarm`` is the target."""
+    house = Warehouse.temporary(spark)
+    return house.panel.write(PanelSources.from_raw(RawTables(spark, data_dir), house).core_rows())
+
+
+def panel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account per region for every grid hour that the panel loses, and why."""
+    return coverage(sources_of(spark, data_dir))

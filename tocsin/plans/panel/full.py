@@ -1,0 +1,98 @@
+"""The panel that the alarm model is trained and served on: the core plus chat terms and report topics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.errors import EmptyInputError, InvariantError
+from tocsin.functions import clock
+from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour, links_of
+from tocsin.plans.chat.messages import chat_rules
+from tocsin.plans.chat.store import hourly_features, hourly_totals, recent_totals
+from tocsin.plans.chat.terms import fit_vocabulary, ordered_messages, vocabulary_terms
+from tocsin.plans.operations.refresh import set_up
+from tocsin.plans.panel.core import CORE_COLUMNS, PanelSources
+from tocsin.plans.reports.topics import REPORT_FEATURES, article_days_of, daily_features, every_day
+from tocsin.plans.warehouse import Warehouse
+from tocsin.plans.weather.grid import recent_city_hours, region_hours, weather_grid_of
+from tocsin.session import concurrently
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+FULL_COLUMNS = (*CORE_COLUMNS, "term_counts", *REPORT_FEATURES)
+
+
+def _require_rows(**tables: DataFrame) -> None:
+    for name, rows in tables.items():
+        if rows.isEmpty():
+            raise EmptyInputError(f"The panel cannot be built: there are no usable {name} rows.")
+
+
+def _checked_rows(sources: PanelSources, daily: DataFrame) -> DataFrame:
+    """The complete rows, after making sure that no source has multiplied the grid's cells."""
+    joined = sources.joined(daily)
+    found, expected = joined.count(), sources.grid.regions.count() * len(sources.grid.hours)
+    if found != expected:
+        raise InvariantError(f"The joined panel has {found} rows for {expected} region hours; a key repeats.")
+    return sources.complete(joined, FULL_COLUMNS)
+
+
+def build_panel(raw: RawTables, house: Warehouse) -> DataFrame:
+    """Fit and save the codes, vocabulary and topics, and write the whole panel from the raw tables."""
+
+    def chat_totals() -> DataFrame:
+        messages = ordered_messages(raw["chat_messages"], chat_rules(raw["lexicon"]))
+        terms = vocabulary_terms(house.chat_vocabulary.write(fit_vocabulary(messages)))
+        return materialize(hourly_totals(messages, terms))
+
+    grid, weather, totals, days = concurrently(
+        raw.spark,
+        lambda: AlarmGrid.from_raw(raw),
+        lambda: weather_grid_of(raw, house),
+        chat_totals,
+        lambda: materialize(article_days_of(raw, house)),
+    )
+    _require_rows(alarm=grid.alarmed, weather=weather, chat=totals, report=days)
+    last = grid.hours[-1]
+    sources = PanelSources(grid, links_of(raw), weather, hourly_features(totals, through=last))
+    rows = _checked_rows(sources, every_day(days, through=clock.wall_datetime(last).date()))
+    return house.panel.write(rows, check=lambda written: _require_rows(complete=written))
+
+
+def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -> tuple[PanelSources, DataFrame]:
+    """The stores' share of the hours ``start`` to ``through``, each with the look-back that it needs."""
+    first_day, last_day = (clock.wall_datetime(hour).date() for hour in (start, through))
+    codes = house.category_codes.read()
+    grid, links, cities, daily = concurrently(
+        raw.spark,
+        lambda: AlarmGrid.from_store(raw["regions"], house.alarms, start, through),
+        lambda: materialize(links_of(raw)),
+        lambda: recent_city_hours(house.weather, start),
+        lambda: daily_features(raw, house, first_day, last_day),
+    )
+    chat = hourly_features(recent_totals(house.chat, start), through)
+    return PanelSources(grid, links, region_hours(cities, raw["regions"], codes), chat), daily
+
+
+def rows_from(sources: PanelSources, daily: DataFrame, start: int) -> DataFrame:
+    """The panel rows of ``recent_sources``, without those of the look-back."""
+    return sources.complete(sources.joined(daily).where(F.col("hour_no") >= start), FULL_COLUMNS)
+
+
+def recent_panel(raw: RawTables, house: Warehouse, start: int, through: int) -> DataFrame:
+    """The panel rows of the hours ``start`` to ``through``, equal to a full build's, with nothing refitted."""
+    return rows_from(*recent_sources(raw, house, start, through), start)
+
+
+def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole model panel from alerts, weather, chat and reports."""
+    return build_panel(RawTables(spark, data_dir), Warehouse.temporary(spark))
+
+
+def feature_panel_increment(spark: SparkSession, data_dir: str, hours: int = clock.HOURS_PER_WEEK) -> DataFrame:
+    """Fill the stores, then build only the panel's last week from them and the saved models."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    set_up(raw, house)
+    last = last_alarm_hour(house.alarms)
+    return recent_panel(raw, house, last - hours, last)

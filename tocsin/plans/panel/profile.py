@@ -1,0 +1,85 @@
+"""How the panel's features differ between alarm hours and calm ones."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import bin_of, tenths
+from tocsin.models.features import FeatureSet
+from tocsin.operators.ordered import both_ends
+from tocsin.operators.profile import QUARTILES, density_grid, exact_summary, sketched_summary, with_shares
+from tocsin.operators.sampling import sample_rows
+from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, sources_of
+from tocsin.sources.scratch import materialize
+
+PLOTTED_FEATURES = ("temp", "humidity", "windspeed", "messages_count")
+ALL_DAYS = -1
+
+
+def target_correlations(panel: DataFrame, features: FeatureSet) -> DataFrame:
+    """Pearson's ``r`` with ``alarm`` for every ``feature``; none where either side is constant."""
+    value, alarm = F.col("value"), F.col("alarm")
+    both_vary = (F.min(value) < F.max(value)) & (F.min(alarm) < F.max(alarm))
+    r = F.try_divide(F.covar_pop(value, alarm), F.stddev_pop(value) * F.stddev_pop(alarm))
+    by_position = features.long_form(panel, "alarm").groupBy("position").agg(F.when(both_vary, r).alias("r"))
+    return by_position.select(features.name_at(F.col("position")).alias("feature"), F.round("r", 9).alias("r")).dropna()
+
+
+def class_quartiles(panel: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Range and approximate quartiles per feature, class and weekday, and over all days."""
+    days = panel.withColumn("day_of_week", F.explode(F.array("day_of_week", F.lit(ALL_DAYS))))
+    return sketched_summary(days, features, accuracy=1000, by=["alarm", "day_of_week"]).select(
+        F.col("measure").alias("feature"),
+        "alarm",
+        "day_of_week",
+        F.col("value_count").alias("row_count"),
+        "min_value",
+        *QUARTILES,
+        "max_value",
+    )
+
+
+def class_histograms(panel: DataFrame, features: Sequence[str], bins: int = 40, cut: float = 0.95) -> DataFrame:
+    """Each feature's distribution per class on common bins, without the values above its ``cut`` quantile."""
+    readings = panel.unpivot("alarm", [F.col(name).cast("double") for name in features], "feature", "value")
+    distinct = readings.groupBy("feature", "alarm", "value").agg(F.count("*").alias("row_count"))
+    counts = materialize(distinct.withColumn("value", tenths(F.col("value"))))
+    limits = exact_summary(counts, ["feature"], {"limit": cut}).select("feature", "limit")
+    kept = counts.join(materialize(limits), "feature").where(F.col("value") <= F.col("limit"))
+    ranges = kept.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    cells = (
+        kept.join(ranges, "feature")
+        .groupBy("feature", "alarm", bin_of(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+    return with_shares(cells, "row_count", by=["feature", "alarm"])
+
+
+def panel_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten features most positively and the five most negatively correlated with alarms."""
+    correlations = materialize(target_correlations(sources_of(spark, data_dir).core_rows(), CORE_FEATURES))
+    return both_ends(correlations, "r", "feature", highest=10, lowest=5)
+
+
+def panel_class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare temperature and chat volume between alarm and calm hours on each weekday."""
+    return class_quartiles(sources_of(spark, data_dir).core_rows(), ("temp", "messages_count"))
+
+
+def panel_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the distributions of weather and chat features between alarm and calm hours."""
+    return class_histograms(sources_of(spark, data_dir).core_rows(), PLOTTED_FEATURES)
+
+
+def panel_class_density(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Show at which temperatures and humidities alarm hours and calm hours lie, on one common grid."""
+    return density_grid(sources_of(spark, data_dir).core_rows(), ["temp", "humidity"], bins, by=["alarm"])
+
+
+def panel_sample(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
+    """Draw a repeatable uniform sample of panel rows for plots."""
+    rows = sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm", *PLOTTED_FEATURES)
+    return sample_rows(rows, PANEL_KEY, count)

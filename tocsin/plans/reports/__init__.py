@@ -1,0 +1 @@
+"""Daily situation reports: from fetched pages and the archive to topic features per day."""

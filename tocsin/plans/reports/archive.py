@@ -1,0 +1,101 @@
+"""The JSON archive of reports, newest first, and the article store that is loaded from it."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.clock import FIRST_DAY
+from tocsin.functions.parsing import publication_date
+from tocsin.operators.dedupe import keep_first
+from tocsin.operators.ordered import number_rows
+from tocsin.plans.reports.pages import articles_among, read_pages
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.files import write_json_arrays
+from tocsin.sources.increments import next_increment
+from tocsin.sources.scratch import materialize, scratch_path
+from tocsin.sources.store import Store
+from tocsin.sources.tables import RawTables, spread
+
+log = logging.getLogger(__name__)
+
+ITEMS_PER_FILE = 500
+_ITEM = ("published", "title", "url", "text")
+
+
+def dated(archive: DataFrame) -> DataFrame:
+    """Add ``report_date``, null where ``published`` is unreadable."""
+    return archive.withColumn("report_date", publication_date(F.col("published")))
+
+
+def current_reports(archive: DataFrame) -> DataFrame:
+    """The archive items dated ``FIRST_DAY`` or later, with ``report_date`` and ``text_length``."""
+    return dated(archive).where(F.col("report_date") >= FIRST_DAY).withColumn("text_length", F.length("text"))
+
+
+def unseen_articles(pages: DataFrame, known: DataFrame, since: date) -> DataFrame:
+    """The first fetch of each article dated ``since`` or later whose url is not among the known."""
+    recent = articles_among(read_pages(pages)).where(F.col("report_date") >= since)
+    return keep_first(recent, ["url"], ["fetch_no"]).join(known.select("url").distinct(), "url", "anti")
+
+
+def merge_archive(archive: DataFrame, pages: DataFrame) -> DataFrame:
+    """Put the articles that are newer than the archive in front of it; ``place`` numbers the result."""
+    last_date = dated(archive).agg(F.max("report_date")).first()[0]
+    added = unseen_articles(pages, archive, last_date + timedelta(days=1) if last_date else FIRST_DAY)
+    new = added.withColumn("published", F.col("report_date").cast("string"))
+    items = new.select(*_ITEM, F.lit(True).alias("is_new"), F.col("fetch_no").alias("serial")).union(
+        archive.select(*_ITEM, F.lit(False), "item_no")
+    )
+    return number_rows(items, [F.desc("is_new"), "serial"], "place").select("place", *_ITEM, "is_new")
+
+
+def write_archive(merged: DataFrame, path: str) -> None:
+    """Write a merged archive as JSON array files of consecutive places, and log what was added."""
+    write_json_arrays(merged.drop("is_new"), path, F.floor((F.col("place") - 1) / ITEMS_PER_FILE))
+    log.info("Report archive: %d articles added, %d in total.", *merged.agg(F.count_if("is_new"), F.count("*")).first())
+
+
+def report_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put newly scraped articles in front of the JSON archive, without repeating a stored url."""
+    raw = RawTables(spark, data_dir)
+    items = raw["report_articles"]
+    file_no = F.pmod(F.xxhash64("item_no"), F.lit(items.count() // ITEMS_PER_FILE + 1))
+    archive = write_json_arrays(items, scratch_path(spark, "report-archive"), file_no)
+    merged = merge_archive(materialize(archive), spread(raw["report_pages"]))
+    write_archive(merged, scratch_path(spark, "merged-archive"))
+    return merged
+
+
+def _add_articles(store: Store, articles: DataFrame, order: str, **mark) -> None:
+    """Append articles under the next free ids."""
+    last_id = store.mark.get("last_id", 0)
+    numbered = number_rows(articles, [order], "number")
+    rows = numbered.withColumn("article_id", F.col("number") + last_id)
+    store.append(rows, last_id=last_id + numbered.count(), **mark)
+
+
+def update_reports(raw: RawTables, house: Warehouse, pages: DataFrame | None = None) -> None:
+    """Seed the store from the archive if need be and add unseen articles; ``pages`` replaces the table.
+
+    Pages count from the archive's last date on, however late they are fetched. A stored row never changes.
+    """
+    store = house.reports
+    if not store.mark.get("seeded"):
+        complete = dated(raw["report_articles"]).dropna().drop("published")
+        _add_articles(store, keep_first(complete, ["url"], ["item_no"]), "item_no", seeded=True)
+    since = store.mark.get("pages_since") or str(store.latest() or FIRST_DAY)
+    increment = next_increment(spread(raw["report_pages"]) if pages is None else pages, "fetch_no", store.mark)
+    if increment:
+        articles = unseen_articles(increment.rows, store.read(), date.fromisoformat(since))
+        _add_articles(store, articles, "fetch_no", pages_since=since, **increment.mark)
+
+
+def report_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive and then the scraped pages into a new article store."""
+    house = Warehouse.temporary(spark)
+    update_reports(RawTables(spark, data_dir), house)
+    return house.reports.read()

@@ -1,0 +1,83 @@
+"""Pages fetched from the report site: listings that link to articles, and the articles themselves."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.markup import absolute_link, page_parts
+from tocsin.functions.parsing import publication_date
+from tocsin.functions.text import report_body, strip_space
+from tocsin.sources.files import write_json_lines
+from tocsin.sources.scratch import materialize, scratch_path
+from tocsin.sources.tables import RawTables, spread
+
+log = logging.getLogger(__name__)
+
+NO_TITLE = "no title"
+# The dateline element also serves other purposes; it holds a date if it names a year of this decade.
+DATELINE_HINT = "202"
+
+
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Every page's date, title and cleaned text, and the ``problem`` of each that is not an article."""
+    parts = F.col("parts")
+    written_date = F.when(parts.dateline.contains(DATELINE_HINT), strip_space(parts.dateline)).otherwise(
+        F.substring_index(parts.published_time, "T", 1)
+    )
+    problem = (
+        F.when(parts.error.isNotNull(), "unreadable")
+        .when(parts.content.isNull(), "no_content")
+        .when(F.col("report_date").isNull(), "no_date")
+    )
+    return (
+        pages.select("fetch_no", "url", page_parts(F.col("html")).alias("parts"))
+        .withColumn("report_date", publication_date(written_date))
+        .select(
+            "fetch_no",
+            "url",
+            "report_date",
+            F.coalesce(strip_space(parts.title), F.lit(NO_TITLE)).alias("title"),
+            report_body(parts.content).alias("text"),
+            problem.alias("problem"),
+        )
+    )
+
+
+def articles_among(read: DataFrame) -> DataFrame:
+    """The rows of ``read_pages`` that are articles."""
+    return read.where(F.col("problem").isNull()).drop("problem")
+
+
+def write_articles(pages: DataFrame, path: str) -> DataFrame:
+    """Write the articles as JSON to ``<path>/articles`` and list all other pages in ``<path>/skipped``."""
+    read = materialize(read_pages(pages))
+    articles = articles_among(read)
+    write_json_lines(articles.select(F.col("report_date").alias("date"), "title", "url", "text"), f"{path}/articles")
+    skipped = read.select("fetch_no", "url", "problem").dropna(subset=["problem"])
+    count = write_json_lines(skipped, f"{path}/skipped").count()
+    log.info("Report pages: %d are not articles; they are listed in %s/skipped.", count, path)
+    return articles
+
+
+def listing_links(pages: DataFrame) -> DataFrame:
+    """Each page's distinct article links, made absolute and numbered by first appearance."""
+    listings = pages.where(F.col("html").contains("research-card-title"))
+    links = F.array_distinct(F.transform("parts.links", lambda href: absolute_link(href, F.col("url"))))
+    return (
+        listings.select("fetch_no", "url", page_parts(F.col("html")).alias("parts"))
+        .select("fetch_no", F.posexplode(links).alias("at", "link"))
+        .select("fetch_no", "link", (F.col("at") + 1).alias("link_no"))
+    )
+
+
+def report_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract title, date and cleaned body text from fetched report pages."""
+    return write_articles(spread(RawTables(spark, data_dir)["report_pages"]), scratch_path(spark, "report-pages"))
+
+
+def report_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the article links from fetched listing pages."""
+    return listing_links(RawTables(spark, data_dir)["report_pages"])

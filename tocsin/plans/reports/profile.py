@@ -1,0 +1,42 @@
+"""How many reports the archive holds, and how long they are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.clock import WEEKDAYS
+from tocsin.operators.ordered import number_rows
+from tocsin.operators.profile import histogram, value_counts
+from tocsin.operators.series import mark_spikes
+from tocsin.plans.reports.archive import current_reports
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_reports(RawTables(spark, data_dir)["report_articles"])
+
+
+def report_short_listing(spark: SparkSession, data_dir: str, below: int = 1500) -> DataFrame:
+    """List the unusually short reports for a look by hand, shortest first."""
+    short = _reports(spark, data_dir).where(F.col("text_length") < below)
+    listed = short.select("item_no", "url", "report_date", "text_length")
+    return number_rows(listed, ["text_length", "item_no"], "place")
+
+
+def report_calendar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count reports by year, month and weekday, and mark the months with unusually many."""
+    day = F.col("report_date")
+    per_weekday = F.array(*(F.count_if(F.weekday(day) == weekday) for weekday in range(len(WEEKDAYS))))
+    monthly = (
+        _reports(spark, data_dir)
+        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.count("*").alias("article_count"), per_weekday.alias("weekday_counts"))
+    )
+    return mark_spikes(monthly, "article_count", quantile=0.9)
+
+
+def report_length_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Show the distribution of report lengths in characters."""
+    return histogram(materialize(value_counts(_reports(spark, data_dir), "text_length")), bins)

@@ -1,0 +1,106 @@
+"""Reports as tokens and weighted phrases."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.text import letter_runs, phrases
+from tocsin.operators import tfidf
+from tocsin.operators.dedupe import keep_first
+from tocsin.operators.ordered import both_ends, top
+from tocsin.operators.words import WordRules, count_words, lexicon_rules
+from tocsin.plans.reports.archive import current_reports
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables, spread
+
+# A phrase is a term if it occurs in this range of per cent of the reports.
+PHRASE_PERCENT_RANGE = (5, 95)
+# This many of the shortest and of the longest reports are kept out of model fitting.
+LENGTH_OUTLIERS = 5
+
+
+def report_rules(lexicon: DataFrame) -> WordRules:
+    """The rules that drop report stop words and reduce the other words to their lemma."""
+    return lexicon_rules(lexicon, "report_stop", lemmatise=True)
+
+
+def tokenised(reports: DataFrame, rules: WordRules, key: str) -> DataFrame:
+    """Replace ``text`` by its ``tokens``."""
+    return rules.apply(reports.withColumn("tokens", letter_runs(F.col("text"))).drop("text"), "tokens", [key])
+
+
+def archive_texts(raw: RawTables) -> DataFrame:
+    """The current archive items that have a text."""
+    reports = current_reports(spread(raw["report_articles"])).where(F.col("text").isNotNull())
+    return reports.select("item_no", "report_date", "text_length", "text")
+
+
+def archive_tokens(raw: RawTables) -> DataFrame:
+    """``archive_texts`` as tokens."""
+    return tokenised(archive_texts(raw), report_rules(raw["lexicon"]), "item_no")
+
+
+def phrase_words(reports: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by the ``words`` that phrases are made of: all but single letters."""
+    return reports.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens")
+
+
+def report_phrases() -> Column:
+    """All runs of two or three of the ``words``."""
+    return F.concat(phrases(F.col("words"), 2), phrases(F.col("words"), 3))
+
+
+def phrase_vocabulary(documents: DataFrame) -> DataFrame:
+    """The phrases that are neither rare nor found nearly everywhere."""
+    return tfidf.fit_vocabulary(documents, report_phrases(), *PHRASE_PERCENT_RANGE)
+
+
+def phrase_weights(reports: DataFrame) -> DataFrame:
+    """One row per tokenised report and term in it, with ``tf``, ``df`` and its TF-IDF ``weight``."""
+    documents = materialize(phrase_words(reports).select("item_no", "words"))
+    weighed = tfidf.weigh(documents, "item_no", report_phrases(), materialize(phrase_vocabulary(documents)))
+    entries = weighed.select("item_no", F.inline(F.arrays_zip("entries", "weights")))
+    return entries.select("item_no", "entries.term", "entries.tf", "entries.df", F.col("weights").alias("weight"))
+
+
+def fitting_corpus(texts: DataFrame, rules: WordRules, keep_tokens: bool = True) -> DataFrame:
+    """Reports without the length outliers, and each sequence of tokens only at its first publication.
+
+    ``copies`` counts the reports with that sequence. They are matched by its SHA-256 digest, which keeps the
+    grouping key short however long the texts are.
+    """
+    size = F.struct("text_length", "item_no")
+    shortest, longest = (texts.select(size.alias("size")).orderBy(end("size")).limit(LENGTH_OUTLIERS) for end in (F.asc, F.desc))
+    ordinary = texts.join(shortest.union(longest).select("size.item_no"), "item_no", "anti")
+    digested = tokenised(ordinary, rules, "item_no").withColumn("digest", F.sha2(F.array_join("tokens", " "), 256))
+    carried = digested if keep_tokens else digested.drop("tokens")
+    return keep_first(carried, ["digest"], ["report_date", "item_no"], count_as="copies").drop("digest")
+
+
+def report_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn report texts into lower-case, lemmatised tokens without stop words."""
+    return archive_tokens(RawTables(spark, data_dir))
+
+
+def report_corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the articles that topic models are fitted on."""
+    raw = RawTables(spark, data_dir)
+    return fitting_corpus(archive_texts(raw), report_rules(raw["lexicon"]), keep_tokens=False)
+
+
+def report_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each report by normalised TF-IDF weights of its two- and three-word phrases."""
+    return phrase_weights(archive_tokens(RawTables(spark, data_dir)))
+
+
+def report_ngram_extremes(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List the heaviest and the lightest report phrases by summed TF-IDF."""
+    totals = report_tfidf(spark, data_dir).groupBy("term").agg(F.round(F.sum("weight"), 6).alias("total_weight"))
+    return both_ends(totals, "total_weight", "term", highest=count, lowest=count)
+
+
+def report_top_words(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List the most frequent words of the reports."""
+    counts = count_words(archive_tokens(RawTables(spark, data_dir)), "tokens", "word")
+    return top(counts, count, F.desc("occurrences"), "word")

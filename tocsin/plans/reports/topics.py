@@ -1,0 +1,119 @@
+"""Fitting the topic model on the archive, and the daily report features that it gives."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.topics import TopicModel
+from tocsin.operators.series import fill_gaps, forward_fill
+from tocsin.operators.topic_windows import CLUSTERS, LOOK_BACK_DAYS, MEASURES, WINDOW_DAYS, window_measures
+from tocsin.operators.words import WordRules
+from tocsin.plans.reports.archive import update_reports
+from tocsin.plans.reports.text import (
+    archive_texts,
+    fitting_corpus,
+    phrase_vocabulary,
+    phrase_words,
+    report_phrases,
+    report_rules,
+    tokenised,
+)
+from tocsin.plans.warehouse import Warehouse
+from tocsin.session import concurrently
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables, spread
+
+log = logging.getLogger(__name__)
+
+WINDOW_FEATURES = tuple(f"{measure}_{days}d" for days in WINDOW_DAYS for measure in MEASURES)
+REPORT_FEATURES = ("text_length", "cluster_counts", *WINDOW_FEATURES)
+
+# On a day without reports nothing speeds up or stands out; the other measures keep their last value.
+_EVENT_FEATURES = [name for name in WINDOW_FEATURES if name.startswith(("news_velocity", "anomaly_count"))]
+_STATE_FEATURES = [name for name in WINDOW_FEATURES if name not in _EVENT_FEATURES]
+
+
+def fit_topics(raw: RawTables, house: Warehouse) -> DataFrame:
+    """Fit the topic model on the archive and save it. Returns the documents that it was fitted on."""
+    corpus = materialize(phrase_words(fitting_corpus(archive_texts(raw), report_rules(raw["lexicon"]))))
+    TopicModel.fit(corpus, "item_no", report_phrases(), phrase_vocabulary(corpus)).save(house.topic_model)
+    return corpus
+
+
+def article_days(articles: DataFrame, rules: WordRules, model: TopicModel) -> DataFrame:
+    """Volume and topic-window features for each ``day`` that has stored articles."""
+    texts = articles.select(
+        "article_id", F.unix_date("report_date").alias("day"), F.length("text").alias("text_length"), "text"
+    )
+    documents = materialize(phrase_words(tokenised(spread(texts), rules, "article_id")))
+    topics = model.describe(documents, "article_id", report_phrases()).withColumnRenamed("components", "vector")
+    described = materialize(documents.drop("words").join(topics, "article_id"))
+
+    volume = described.groupBy("day").agg(
+        F.count("*").alias("article_count"),
+        F.sum("text_length").alias("text_length"),
+        F.array(*(F.count_if(F.col("cluster") == cluster) for cluster in range(CLUSTERS))).alias("cluster_counts"),
+    )
+    side_by_side = (
+        F.max(F.when(F.col("window_days") == days, F.col(measure))).alias(f"{measure}_{days}d")
+        for days in WINDOW_DAYS
+        for measure in MEASURES
+    )
+    return volume.join(window_measures(spread(described)).groupBy("day").agg(*side_by_side), "day")
+
+
+def every_day(days: DataFrame, through: date | None = None) -> DataFrame:
+    """Extend ``article_days`` to every ``report_date`` from the first on, up to ``through`` if that is later."""
+    last_day = None if through is None else clock.hour_containing(through) // clock.HOURS_PER_DAY
+    filled = forward_fill(fill_gaps(days, "day", through=last_day), _STATE_FEATURES, "day")
+    return (
+        filled.fillna(0, ["article_count", "text_length", *_EVENT_FEATURES])
+        .withColumn("cluster_counts", F.coalesce("cluster_counts", F.array_repeat(F.lit(0), CLUSTERS)))
+        .select(F.date_from_unix_date("day").alias("report_date"), "article_count", *REPORT_FEATURES)
+    )
+
+
+def daily_features(raw: RawTables, house: Warehouse, start: date, through: date) -> DataFrame:
+    """The daily features from ``start`` on, reading as few stored articles as give the same values.
+
+    A carried measure may be of any age, so the look-back widens until ``start`` has all of them.
+    """
+    rules, model = report_rules(raw["lexicon"]), TopicModel.load(house.topic_model)
+    reach = timedelta(days=min(WINDOW_DAYS))
+    while True:
+        since = max(start - reach - timedelta(days=LOOK_BACK_DAYS), clock.FIRST_DAY)
+        days = article_days(house.reports.read(since, through), rules, model)
+        if since == clock.FIRST_DAY or not house.reports.has_rows_before(since):
+            return every_day(days, through).where(F.col("report_date") >= start)
+        whole_windows = days.where(F.date_from_unix_date("day") >= start - reach)
+        daily = materialize(every_day(whole_windows, through).where(F.col("report_date") >= start))
+        if not daily.where(F.col("report_date") == start).dropna().isEmpty():
+            return daily
+        reach *= 8
+
+
+def article_days_of(raw: RawTables, house: Warehouse) -> DataFrame:
+    """Load the article store and fit the topics, then describe all stored days with the model as saved."""
+    concurrently(raw.spark, lambda: update_reports(raw, house), lambda: fit_topics(raw, house))
+    articles = house.reports.read(start=clock.FIRST_DAY)
+    return article_days(articles, report_rules(raw["lexicon"]), TopicModel.load(house.topic_model))
+
+
+def report_topic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the topic model, and give each fitted article's cluster and components by the saved model."""
+    house = Warehouse.temporary(spark)
+    corpus = fit_topics(RawTables(spark, data_dir), house)
+    topics = materialize(TopicModel.load(house.topic_model).describe(corpus, "item_no", report_phrases()))
+    log.info("Report topics: the cluster sizes are %s.", dict(sorted(topics.groupBy("cluster").count().collect())))
+    return corpus.select("item_no", "report_date").join(topics, "item_no")
+
+
+def report_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the daily table of report volume and topic-window features."""
+    house = Warehouse.temporary(spark)
+    return house.daily_reports.write(every_day(article_days_of(RawTables(spark, data_dir), house)))

@@ -1,0 +1 @@
+"""Model studies on the core panel: splits, searches, comparisons and feature importance."""

@@ -1,0 +1,62 @@
+"""Preparing the panel for training: splits, weights and scaling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.scaling import fit_scaling, standardise
+from tocsin.models.weights import Balance
+from tocsin.operators.sampling import stratified_roles
+from tocsin.operators.splits import HISTORY_HOURS, HOLDOUT_HOURS, FoldRule, fold_borders, holdout, last_hour
+from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, panel_core, sources_of
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.scratch import materialize
+
+# The gaps keep the lags of test rows from overlapping the hours that were trained on.
+SHARED_FOLDS = FoldRule(count=10, gap=clock.HOURS_PER_DAY, max_train_hours=HISTORY_HOURS)
+REGION_FOLDS = FoldRule(count=5, gap=clock.HOURS_PER_WEEK)
+
+
+def weighted_holdout(panel: DataFrame) -> DataFrame:
+    """The panel's ``holdout`` roles, with the four kinds of weight for training rows."""
+    rows, is_train = holdout(panel, last_hour(panel)), F.col("role") == "train"
+    balance = Balance.of(rows.where(is_train))
+    weights = {
+        "transition_weight": balance.transition_weight(),
+        "class_weight": balance.class_weight(),
+        "weight": balance.combined_weight(),
+        "balanced_weight": balance.balanced_weight(),
+    }
+    return rows.select(*PANEL_KEY, "role", *(F.when(is_train, weight).alias(name) for name, weight in weights.items()))
+
+
+def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out the last week and weight training rows so that alarm hours and changes of state count more."""
+    last_state = F.slice("alarm_status_lags", 1, 1).alias("alarm_status_lags")
+    return weighted_holdout(materialize(sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm", last_state)))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the panel at random into 80% training and 20% test rows, keeping the class balance."""
+    labels = materialize(sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm"))
+    return stratified_roles(labels, PANEL_KEY, "alarm")
+
+
+def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the panel into ten expanding time folds with a day's gap, with the same borders for all regions."""
+    return fold_borders(sources_of(spark, data_dir).core_rows(), SHARED_FOLDS)
+
+
+def time_folds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each region's own hours into five expanding time folds with a week's gap."""
+    return fold_borders(sources_of(spark, data_dir).core_rows().repartition("region_id"), REGION_FOLDS, ["region_id"])
+
+
+def panel_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise all panel features with saved statistics that never saw the last week."""
+    panel = panel_core(spark, data_dir)
+    train = panel.where(clock.hour_no("utc_hour") + HOLDOUT_HOURS < F.lit(last_hour(panel)))
+    scaling = Warehouse.temporary(spark).feature_scaling.write(fit_scaling(train, CORE_FEATURES))
+    return standardise(panel, CORE_FEATURES, scaling)

@@ -1,0 +1,73 @@
+"""Everything that the scheduled jobs keep between runs, under one folder."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
+
+from tocsin.sources.commits import Artifact, CommitLog
+from tocsin.sources.folders import Location
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.store import Layout, Store
+from tocsin.sources.tables import SCHEMAS, WEATHER_MEASURE_SCHEMA
+
+ALARMS = Layout(
+    "region_id bigint, local_hour timestamp_ntz, region string, alarm int",
+    key=("region_id", "local_hour"),
+    time="local_hour",
+)
+REJECTED_ALERTS = Layout(
+    f"{SCHEMAS['alert_feed']}, status string", key=("record_id", "fetched_at"), time="fetched_at"
+)
+WEATHER = Layout(
+    f"city string, local_hour timestamp_ntz, {WEATHER_MEASURE_SCHEMA}, "
+    "fetched_at timestamp_ntz, pull_id bigint, hour_no int",
+    key=("city", "local_hour"),
+    time="local_hour",
+)
+CHAT = Layout(
+    "utc_hour timestamp, messages_count bigint, has_threat_sum bigint, msg_count_last_3h bigint, "
+    "msg_count_last_24h bigint, threat_diff_1h bigint, term_counts array<bigint>, "
+    "own_messages bigint, own_threats bigint, own_terms array<bigint>",
+    key=("utc_hour",),
+    time="utc_hour",
+    days_per_part=364,
+)
+REPORTS = Layout(
+    "url string, article_id bigint, report_date date, title string, text string",
+    key=("url",),
+    time="report_date",
+    days_per_part=91,
+)
+
+
+class Warehouse:
+    """The stores, fitted artifacts and published forecasts.
+
+    ``days_per_part`` sets how much of the two large, upserted stores an hourly refresh rewrites. It takes
+    effect when a store is first written; choose 1 where a day of data fills many files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, days_per_part: int = Layout.days_per_part) -> None:
+        root = Location(spark, path)
+        self.alarms = Store(root / "alarms", replace(ALARMS, days_per_part=days_per_part))
+        self.weather = Store(root / "weather", replace(WEATHER, days_per_part=days_per_part))
+        self.chat = Store(root / "chat", CHAT)
+        self.reports = Store(root / "reports", REPORTS)
+        self.rejected_alerts = Store(root / "rejected_alerts", REJECTED_ALERTS)
+
+        self.category_codes = Artifact(root / "category_codes")
+        self.chat_vocabulary = Artifact(root / "chat_vocabulary")
+        self.topic_model = Artifact(root / "topic_model")
+        self.feature_scaling = Artifact(root / "feature_scaling")
+        self.alarm_model = Artifact(root / "alarm_model")
+        self.tuned_model = Artifact(root / "tuned_model")
+        self.daily_reports = Artifact(root / "daily_reports")
+        self.panel = Artifact(root / "panel")
+        self.forecasts = CommitLog(root / "forecasts")
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse that lasts as long as the application."""
+        return cls(spark, scratch_path(spark, "warehouse"))

@@ -1,0 +1 @@
+"""Hourly weather: from the history export and pulled forecasts to features per region hour."""

@@ -1,0 +1,108 @@
+"""Weather on real hours, with short gaps bridged and categories encoded.
+
+The work is done per city and only then copied to the regions that share it.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.codes import apply_codes, fit_codes
+from tocsin.operators.series import fill_gaps, forward_fill, timeline
+from tocsin.plans.warehouse import Warehouse
+from tocsin.plans.weather.history import NO_PRECIPITATION, clean_history, latest_readings
+from tocsin.plans.weather.pulls import flatten_pulls
+from tocsin.plans.weather.store import current_weather
+from tocsin.session import concurrently
+from tocsin.sources.scratch import materialize
+from tocsin.sources.store import Store
+from tocsin.sources.tables import WEATHER_CATEGORIES, WEATHER_MEASURES, WEATHER_NUMBERS, RawTables, spread
+
+WEATHER_CODES = tuple(f"{name}_code" for name in WEATHER_CATEGORIES)
+WEATHER_FEATURES = WEATHER_NUMBERS + WEATHER_CODES
+
+# Measures that change slowly enough to be carried over any gap, and how long a temperature may be.
+ALWAYS_CARRIED = ("visibility", "uvindex")
+TEMPERATURE_CARRY_HOURS = 12
+
+_FIRST_LOOK_BACK_HOURS = 4 * clock.HOURS_PER_DAY
+
+
+def city_hours(weather: DataFrame) -> DataFrame:
+    """One row per ``city`` and real ``hour_no`` from its first stored full hour to its last.
+
+    The hour repeated in autumn is dropped. The one skipped in spring moves to the next hour, unless that has
+    a row of its own.
+    """
+    wall_hour = clock.wall_hour_no("local_hour")
+    real_hour = F.when(clock.wall_time_of(wall_hour) == F.col("local_hour"), clock.to_real(wall_hour))
+    following = F.lead("hour_no").over(timeline("local_hour", ["city"]))
+    placed = (
+        weather.select("city", "local_hour", real_hour.alias("hour_no"), *WEATHER_MEASURES)
+        .dropna(subset=["hour_no"])
+        .withColumn("displaced", following.eqNullSafe(F.col("hour_no")))
+        .where(~F.col("displaced"))
+        .drop("displaced", "local_hour")
+    )
+    return forward_fill(
+        fill_gaps(placed, "hour_no", by=["city"]),
+        ("temp", *ALWAYS_CARRIED),
+        "hour_no",
+        by=["city"],
+        max_age={"temp": TEMPERATURE_CARRY_HOURS},
+    ).fillna({"preciptype": NO_PRECIPITATION})
+
+
+def recent_city_hours(store: Store, start: int) -> DataFrame:
+    """``city_hours`` from ``start`` on, reading as little of the store as gives the same values.
+
+    A carried value may be of any age. Cities that still lack one are therefore read again from further back,
+    until they have it or the store has nothing older.
+    """
+    look_back, lacking, settled = _FIRST_LOOK_BACK_HOURS, None, []
+    while True:
+        since = clock.wall_datetime(start - look_back)
+        stored = store.read(start=since)
+        stored = stored if lacking is None else stored.join(lacking, "city", "semi")
+        hours = materialize(city_hours(stored).where(F.col("hour_no") >= start))
+        lacks_value = F.greatest(*(F.col(name).isNull() for name in ALWAYS_CARRIED))
+        lacking = hours.where(lacks_value).select("city").distinct()
+        if lacking.isEmpty() or not store.has_rows_before(since):
+            return reduce(DataFrame.unionByName, settled, hours)
+        settled.append(hours.join(lacking, "city", "anti"))
+        look_back *= 8
+
+
+def fit_category_codes(history: DataFrame) -> DataFrame:
+    """The codes of the categories in the cleaned history."""
+    return fit_codes(latest_readings(history, WEATHER_CATEGORIES), WEATHER_CATEGORIES)
+
+
+def region_hours(cities: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Give each region the encoded ``city_hours`` of its city."""
+    coded = apply_codes(cities, codes, WEATHER_CATEGORIES)
+    return coded.join(regions.select("region_id", "city"), "city").drop("city")
+
+
+def weather_grid_of(raw: RawTables, house: Warehouse) -> DataFrame:
+    """The whole weather grid from raw tables. The category codes are fitted, saved and applied as saved."""
+    history = raw["weather_history"]
+
+    def on_real_hours() -> DataFrame:
+        pulled = materialize(flatten_pulls(spread(raw["weather_pulls"])))
+        return materialize(city_hours(current_weather(clean_history(history), pulled)))
+
+    cities, codes = concurrently(
+        raw.spark, on_real_hours, lambda: house.category_codes.write(fit_category_codes(history))
+    )
+    return region_hours(cities, raw["regions"], codes)
+
+
+def weather_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the weather on each region's real hours, carry values over short gaps and encode its categories."""
+    grid = weather_grid_of(RawTables(spark, data_dir), Warehouse.temporary(spark))
+    return grid.select("region_id", clock.utc_hour(), *WEATHER_MEASURES, *WEATHER_CODES)

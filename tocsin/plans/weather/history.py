@@ -1,0 +1,75 @@
+"""The export of past weather, in which hours are repeated, revised and partly missing."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import without_nan
+from tocsin.functions.parsing import before_comma, day_and_time
+from tocsin.operators.dedupe import keep_last
+from tocsin.operators.series import forward_fill
+from tocsin.sources.files import write_csv
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.tables import WEATHER_MEASURES, WEATHER_NUMBERS, RawTables, spread
+
+log = logging.getLogger(__name__)
+
+# Degrees Celsius; anything outside is a sensor fault.
+TEMPERATURE_RANGE = (-40, 50)
+# What stands in for a missing category.
+NO_PRECIPITATION = "None"
+UNKNOWN_CONDITIONS = "unknown"
+
+
+def named_readings(history: DataFrame) -> DataFrame:
+    """All export rows with ``city``, ``local_hour`` (null if unreadable) and the measures' plain names."""
+    return history.withColumnsRenamed({f"hour_{name}": name for name in WEATHER_MEASURES}).withColumns(
+        {
+            "city": F.trim(before_comma(F.col("city_address"))),
+            "local_hour": day_and_time(F.col("day_datetime"), F.col("hour_datetime")),
+        }
+    )
+
+
+def has_plausible_temperature() -> Column:
+    """Null for a missing temperature, false for NaN."""
+    return F.col("temp").between(*TEMPERATURE_RANGE)
+
+
+def latest_readings(history: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
+    """The last usable reading per city and hour, with the number of ``copies`` that the export had."""
+    usable = named_readings(history).where(has_plausible_temperature() & (F.col("city") != ""))
+    readings = usable.select("city", "local_hour", "line_no", *measures).dropna(subset=["local_hour"])
+    latest = keep_last(readings, ["city", "local_hour"], ["line_no"], count_as="copies").drop("line_no")
+    return latest.fillna({"preciptype": NO_PRECIPITATION, "conditions": UNKNOWN_CONDITIONS})
+
+
+def filled_readings(latest: DataFrame) -> DataFrame:
+    """Replace missing numbers by the same city's latest earlier value."""
+    numbers = latest.withColumns({name: without_nan(F.col(name)) for name in WEATHER_NUMBERS})
+    return forward_fill(numbers, WEATHER_NUMBERS, "local_hour", by=["city"])
+
+
+def clean_history(history: DataFrame) -> DataFrame:
+    """One filled row per city and hour of the export. Hours that it lacks are not added."""
+    return filled_readings(latest_readings(history).drop("copies"))
+
+
+def write_clean_history(history: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned history as CSV and log how many repeated hours were dropped."""
+    repeats = Observation()
+    filled = filled_readings(latest_readings(history))
+    written = write_csv(filled.observe(repeats, F.sum(F.col("copies") - 1).alias("rows")).drop("copies"), path)
+    log.info("Weather history: %d repeated city hours dropped.", repeats.get["rows"] or 0)
+    return written
+
+
+def weather_history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the raw hourly CSV export into the cleaned file with one filled row per city and hour."""
+    history = spread(RawTables(spark, data_dir)["weather_history"])
+    export = write_csv(history, scratch_path(spark, "weather-export"))
+    return write_clean_history(export, scratch_path(spark, "clean-weather"))

@@ -1,0 +1,140 @@
+"""What the weather export contains. These describe it as it is, so repeated hours count."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import ratio, tenths
+from tocsin.functions.parsing import iso_date
+from tocsin.functions.text import contains_any
+from tocsin.operators.ordered import top
+from tocsin.operators.profile import (
+    by_grain,
+    density_grid,
+    exact_summary,
+    histogram,
+    null_counts,
+    sketched_summary,
+    value_counts,
+)
+from tocsin.plans.weather.history import UNKNOWN_CONDITIONS, has_plausible_temperature, named_readings
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import WEATHER_MEASURES, WEATHER_NUMBERS, RawTables
+
+# Weather classes with the words that indicate them; the first class that matches wins.
+CONDITION_CLASSES = {
+    "rain": ("rain", "drizzle"),
+    "snow": ("snow", "ice"),
+    "clear": ("clear",),
+    "partially_cloudy": ("partially cloudy",),
+    "overcast": ("overcast",),
+}
+OTHER = "other"
+WARM_ABOVE = 10
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_readings(RawTables(spark, data_dir)["weather_history"]).where(has_plausible_temperature())
+
+
+def condition_class(conditions: Column) -> Column:
+    """The simple class of a description like 'Snow, Rain, Overcast'."""
+    matches = (F.when(contains_any(F.lower(conditions), words), name) for name, words in CONDITION_CLASSES.items())
+    return F.coalesce(*matches, F.lit(OTHER))
+
+
+def weather_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every numeric measure by count, mean, spread, range and approximate quartiles."""
+    return sketched_summary(_readings(spark, data_dir), WEATHER_NUMBERS, accuracy=2500)
+
+
+def weather_quality_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the raw export per city: time span, repeats, outliers and missing values."""
+    readings = named_readings(RawTables(spark, data_dir)["weather_history"]).fillna({"city": ""})
+    faults = readings.groupBy("city").agg(
+        F.count_if(~has_plausible_temperature()).alias("outlier_rows"), *null_counts(WEATHER_MEASURES)
+    )
+    rows, undated = F.col("count"), F.col("local_hour").isNull()
+    times = (
+        readings.groupBy("city", "local_hour")
+        .count()
+        .groupBy("city")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(undated, rows).otherwise(0)).alias("bad_time_rows"),
+            F.min("local_hour").alias("first_hour"),
+            F.max("local_hour").alias("last_hour"),
+            F.sum(F.when(undated, 0).otherwise(rows - 1)).alias("duplicate_rows"),
+        )
+    )
+    return times.join(faults, "city")
+
+
+def weather_temperature_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give mean and exact median temperature per day, per month of each year and per calendar month."""
+    daily = value_counts(_readings(spark, data_dir), "temp", by=["day_datetime"])
+    day = F.col("day_datetime")
+    grains = {"day": day, "year_month": F.substring(day, 1, 7), "month": F.substring(day, 6, 2)}
+    counts = (
+        daily.select(by_grain(grains, "period"), "value", F.when(iso_date(day).isNotNull(), F.col("row_count")))
+        .toDF("grain", "period", "value", "dated_rows")
+        .groupBy("grain", "period", "value")
+        .agg(F.sum("dated_rows").alias("row_count"))
+        .dropna(subset=["row_count"])
+    )
+    summary = exact_summary(counts, ["grain", "period"], {"median_temp": 0.5})
+    return summary.select("grain", "period", "row_count", F.col("mean").alias("mean_temp"), "median_temp")
+
+
+def weather_temperature_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Show the distribution of hourly temperatures."""
+    counts = materialize(value_counts(_readings(spark, data_dir), "temp"))
+    in_tenths = histogram(counts.withColumn("value", tenths(F.col("value"))), bins)
+    return in_tenths.withColumns({edge: F.col(edge) / 10 for edge in ("bin_start", "bin_end")})
+
+
+def weather_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each city's position and mean temperature, classed as warm or not."""
+    place = ["city", "city_latitude", "city_longitude"]
+    return (
+        _readings(spark, data_dir)
+        .dropna(subset=place)
+        .groupBy(*place)
+        .agg(F.count("*").alias("row_count"), F.avg("temp").alias("mean_temp"))
+        .withColumn("is_warm", F.round("mean_temp", 9) > WARM_ABOVE)
+    )
+
+
+def weather_temp_humidity_density(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Count weather hours on a square grid of temperature and humidity."""
+    readings = _readings(spark, data_dir).where(F.col("humidity").between(0, 100))
+    return density_grid(readings, ["temp", "humidity"], bins)
+
+
+def weather_condition_shares(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Give the shares of the most common weather conditions and of all others together."""
+    readings = _readings(spark, data_dir).fillna({"conditions": UNKNOWN_CONDITIONS})
+    counts = materialize(value_counts(readings, "conditions"))
+    total = counts.agg(F.sum("row_count")).first()[0] or 0
+    leaders = top(counts, count, F.desc("row_count"), "value")
+    rest = leaders.agg(F.lit(count + 1), F.lit(OTHER), total - F.coalesce(F.sum("row_count"), F.lit(0)))
+    shares = leaders.select("place", F.lower("value").alias("label"), "row_count").union(rest)
+    return shares.withColumn("percent", ratio(100 * F.col("row_count"), F.lit(total)))
+
+
+def weather_condition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each calendar month down into six simple weather classes, in per cent."""
+    daily = _readings(spark, data_dir).groupBy("day_datetime", "conditions").count()
+    month = F.month(iso_date(F.col("day_datetime")))
+    classed = daily.select(
+        month.alias("month"),
+        condition_class(F.col("conditions")).alias("kind"),
+        F.when(month.isNotNull(), F.col("count")).alias("dated_rows"),
+    )
+    rows = F.col("dated_rows")
+    shares = (
+        (100 * F.sum(F.when(F.col("kind") == kind, rows).otherwise(0)) / F.sum(rows)).alias(f"pct_{kind}")
+        for kind in ("clear", "partially_cloudy", "overcast", "rain", "snow", OTHER)
+    )
+    return classed.groupBy("month").agg(F.sum(rows).alias("row_count"), *shares).dropna(subset=["row_count"])

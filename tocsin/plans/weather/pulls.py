@@ -1,0 +1,76 @@
+"""Answers of the weather service: JSON with the hours of a day or two for one city."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.parsing import before_comma, day_and_time
+from tocsin.plans.weather.history import NO_PRECIPITATION
+from tocsin.sources.files import write_json_lines
+from tocsin.sources.scratch import materialize, scratch_path
+from tocsin.sources.tables import WEATHER_NUMBERS, RawTables, spread
+
+log = logging.getLogger(__name__)
+
+_NUMBER_FIELDS = ", ".join(f"{name} double" for name in WEATHER_NUMBERS)
+_HOUR = f"struct<datetime string, {_NUMBER_FIELDS}, preciptype array<string>, conditions string>"
+PAYLOAD_SCHEMA = f"days array<struct<datetime string, hours array<{_HOUR}>>>"
+
+# Of several pulled rows for one hour, the greatest in these columns is the newest.
+PULL_ORDER = ("fetched_at", "pull_id", "hour_no")
+
+
+def _days(payload: Column) -> Column:
+    """Spark ignores whatever follows a JSON value, but not inside brackets, so the payload is put in a list."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA}>>", strict)
+    return F.get(parsed, 0).days
+
+
+def _as_exported(kinds: Column) -> Column:
+    """Write a list the way the history export does, like ``['rain', 'snow']``, so both share their codes."""
+    quoted = F.transform(kinds, lambda kind: F.concat(F.lit("'"), kind, F.lit("'")))
+    listed = F.concat(F.lit("["), F.array_join(quoted, ", ", NO_PRECIPITATION), F.lit("]"))
+    return F.coalesce(listed, F.lit(NO_PRECIPITATION))
+
+
+def flatten_pulls(pulls: DataFrame) -> DataFrame:
+    """One typed row per hour with a readable time; ``hour_no`` is its place in the payload.
+
+    A payload that is missing, cut off or not JSON gives no rows.
+    """
+
+    def dated_hours(day: Column) -> Column:
+        return F.transform(day.hours, lambda hour: F.struct(day.datetime.alias("day"), hour.alias("hour")))
+
+    entries = F.flatten(F.array_compact(F.transform(_days(F.col("payload")), dated_hours)))
+    hours = pulls.select("pull_id", "fetched_at", "city_address", F.posexplode(entries).alias("hour_no", "entry"))
+    return hours.select(
+        "pull_id",
+        "hour_no",
+        "fetched_at",
+        before_comma(F.col("city_address")).alias("city"),
+        day_and_time(F.col("entry.day"), F.col("entry.hour.datetime")).alias("local_hour"),
+        *(f"entry.hour.{name}" for name in WEATHER_NUMBERS),
+        _as_exported(F.col("entry.hour.preciptype")).alias("preciptype"),
+        "entry.hour.conditions",
+    ).dropna(subset=["local_hour"])
+
+
+def fruitless_pulls(pulls: DataFrame, hours: DataFrame) -> DataFrame:
+    """The pulls that gave no rows and should be repeated."""
+    fruitful = hours.select("pull_id").distinct()
+    return pulls.select("pull_id", "fetched_at", "city_address").join(fruitful, "pull_id", "anti")
+
+
+def weather_pull_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the service's JSON answers into typed rows per city and hour, and list those that gave none."""
+    raw = RawTables(spark, data_dir)
+    hours = materialize(flatten_pulls(spread(raw["weather_pulls"])))
+    path = scratch_path(spark, "fruitless-pulls")
+    fruitless = write_json_lines(fruitless_pulls(raw["weather_pulls"], hours), path)
+    log.info("Weather pulls: %d gave no rows; they are listed in %s.", fruitless.count(), path)
+    return hours

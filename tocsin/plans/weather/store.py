@@ -1,0 +1,50 @@
+"""The weather store: the newest known values for every city and wall-clock hour."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.operators.dedupe import keep_last
+from tocsin.plans.warehouse import WEATHER, Warehouse
+from tocsin.plans.weather.history import clean_history
+from tocsin.plans.weather.pulls import PULL_ORDER, flatten_pulls
+from tocsin.sources.increments import catch_up_steps, next_increment
+from tocsin.sources.tables import WEATHER_MEASURES, RawTables
+
+log = logging.getLogger(__name__)
+
+
+def newest_per_hour(rows: DataFrame) -> DataFrame:
+    """The newest pull wins whole. History rows have no pull, and null sorts first, so any pull beats them."""
+    return keep_last(rows, WEATHER.key, PULL_ORDER)
+
+
+def current_weather(history: DataFrame, pulled: DataFrame) -> DataFrame:
+    """What a fully loaded store would hold, from the cleaned history and the flattened pulls."""
+    newest = newest_per_hour(pulled).drop(*PULL_ORDER)
+    return history.join(newest, list(WEATHER.key), "anti").unionByName(newest)
+
+
+def update_weather(raw: RawTables, house: Warehouse, pulls: DataFrame | None = None) -> None:
+    """Seed the store if need be and apply the pulls that it has not seen; ``pulls`` replaces the table."""
+    store = house.weather
+    if not store.mark.get("seeded"):
+        unpulled = dict.fromkeys(PULL_ORDER, F.lit(None))
+        store.upsert(clean_history(raw["weather_history"]).withColumns(unpulled), seeded=True)
+    increment = next_increment(raw["weather_pulls"] if pulls is None else pulls, "fetched_at", store.mark)
+    if increment:
+        store.upsert(flatten_pulls(increment.rows), combine=newest_per_hour, **increment.mark)
+    else:
+        log.info("The weather store is up to date.")
+
+
+def weather_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed a new weather store from the history and upsert the pulled forecasts in increments."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    for pulls in catch_up_steps(raw["weather_pulls"], "fetched_at"):
+        update_weather(raw, house, pulls)
+    source = F.when(F.col("pull_id").isNull(), "history").otherwise("pull")
+    return house.weather.read().select(*WEATHER.key, *WEATHER_MEASURES, source.alias("source"))

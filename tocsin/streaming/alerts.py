@@ -1,0 +1,122 @@
+"""Jobs on the live alert feed."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.dedupe import keep_first
+from tocsin.operators.intervals import merge_intervals
+from tocsin.plans.alerts.areas import areas_of
+from tocsin.plans.alerts.feed import accepted, latest_states, parse_feed, rejected
+from tocsin.plans.alerts.store import feed_marks
+from tocsin.plans.warehouse import ALARMS, REJECTED_ALERTS
+from tocsin.sources.scratch import materialize
+from tocsin.sources.store import Layout, Store
+from tocsin.streaming.job import TableJob
+
+
+class FeedJob(TableJob):
+    """A job on alert records. The area hierarchy is read once per start."""
+
+    source = "alert_feed"
+
+    @cached_property
+    def _areas(self) -> DataFrame:
+        return materialize(areas_of(self.raw))
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return parse_feed(rows, self._areas)
+
+
+class AlarmHours(FeedJob):
+    """The alarmed region hours, each with the poll that first told of it. Rejected records are set aside."""
+
+    layout = Layout(f"{ALARMS.schema}, first_seen timestamp_ntz", ALARMS.key, ALARMS.time)
+
+    @cached_property
+    def rejects(self) -> Store:
+        return Store(self.folder / "rejected", REJECTED_ALERTS)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        records = materialize(self.parse(rows))
+        self.rejects.upsert(rejected(records))
+        hours = feed_marks(records).select(
+            "region_id",
+            clock.wall_time_of("wall_hour").alias("local_hour"),
+            "region",
+            F.lit(1).alias("alarm"),
+            F.col("fetched_at").alias("first_seen"),
+        )
+        self.table.upsert(hours, lambda both: keep_first(both, ALARMS.key, ["first_seen"]), batch=batch)
+
+
+class AlertSessions(FeedJob):
+    """Closed alerts merged into periods.
+
+    Periods are filed by their end. A new record can only touch those that end at or after its start, so
+    everything older stays where it is.
+    """
+
+    layout = Layout(
+        "region_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, record_count bigint",
+        key=("region_id", "end_time"),
+        time="end_time",
+    )
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        closed = accepted(self.parse(rows)).where(~F.col("is_open"))
+        new = materialize(closed.select("region_id", "start_time", "end_time", F.lit(1).alias("record_count")))
+        earliest = new.agg(F.min("start_time")).first()[0]
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge_intervals(stored.unionByName(new), ["region_id"], "record_count")
+
+        if earliest is not None:
+            self.table.rewrite_from(earliest, merged, batch=batch)
+
+
+class OpenAlerts(FeedJob):
+    """Every alert's state as last polled, summarised per region."""
+
+    layout = Layout(
+        "area_id string, start_time timestamp_ntz, region_id bigint, end_time timestamp_ntz, "
+        "is_open boolean, fetched_at timestamp_ntz, record_id bigint",
+        key=("area_id", "start_time"),
+        time="start_time",
+    )
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table.upsert(accepted(self.parse(rows)), latest_states, batch=batch)
+
+    def result(self) -> DataFrame:
+        is_open = F.col("is_open")
+        return (
+            self.table.read()
+            .groupBy("region_id")
+            .agg(
+                F.count_if(is_open).alias("open_alerts"),
+                F.count_if(~is_open).alias("closed_alerts"),
+                F.bool_or(is_open).alias("is_alarmed"),
+                F.min(F.when(is_open, F.col("start_time"))).alias("open_since"),
+                F.max("end_time").alias("last_end"),
+            )
+        )
+
+
+def stream_alarm_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the table of alarmed region hours current from the alert feed."""
+    return AlarmHours.replay(spark, data_dir)
+
+
+def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge closed alerts into alarm periods per region as they arrive."""
+    return AlertSessions.replay(spark, data_dir)
+
+
+def stream_open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track from the feed which regions are under alarm now, and since when."""
+    return OpenAlerts.replay(spark, data_dir)

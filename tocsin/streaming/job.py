@@ -1,0 +1,100 @@
+"""What all streaming jobs share: the file source, the checkpoint and the replay of stored tables."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tocsin.sources.folders import Location
+from tocsin.sources.increments import halfway, has_arrived
+from tocsin.sources.scratch import scratch_path
+from tocsin.sources.store import Layout, Store
+from tocsin.sources.tables import SCHEMAS, RawTables
+
+# The column that says when a row of each streamed table arrived.
+ARRIVAL = {"alert_feed": "fetched_at", "weather_pulls": "fetched_at", "chat_messages": "received_at"}
+
+
+class StreamJob(ABC):
+    """Reads Parquet files with the columns of the table ``source`` from an inbox.
+
+    ``raw`` supplies the static tables. ``folder`` holds the checkpoint and the job's output, so a job
+    created again on the same folder resumes where the last one stopped.
+    """
+
+    source: ClassVar[str]
+
+    def __init__(self, raw: RawTables, folder: str) -> None:
+        self.raw = raw
+        self.folder = Location(raw.spark, folder)
+
+    @abstractmethod
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """What is done with the arriving rows."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as of now."""
+
+    def start(self, inbox: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Look for files every ``interval``, or without one work off those that are there and stop."""
+        reader = self.raw.spark.readStream.schema(SCHEMAS[self.source])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", (self.folder / "checkpoint").path)
+        return writer.trigger(**trigger).start()
+
+    def consume(self, deliveries: Iterable[DataFrame], inbox: str) -> DataFrame:
+        """Drop each delivery into the inbox and work it off, stopping and resuming in between."""
+        for rows in deliveries:
+            rows.write.mode("append").parquet(inbox)
+            self.start(inbox).awaitTermination()
+        return self.result()
+
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream a stored table through a new job: its earlier half, then its later half."""
+        raw, arrival = RawTables(spark, data_dir), ARRIVAL[cls.source]
+        rows = raw[cls.source]
+        is_early = has_arrived(rows, arrival, halfway(rows, arrival))
+        job = cls(raw, scratch_path(spark, "stream"))
+        return job.consume([rows.where(is_early), rows.where(~is_early)], scratch_path(spark, "inbox"))
+
+
+class TableJob(StreamJob):
+    """A job whose memory is a persisted ``table`` rather than Spark's state store.
+
+    No row is ever too late for it, and its state need not fit the executors: a batch touches only the parts
+    of the table that its rows fall in. The table is committed together with the batch's number, so a batch
+    that Spark offers again after a failure is recognised and skipped.
+    """
+
+    layout: ClassVar[Layout]
+
+    def __init__(self, raw: RawTables, folder: str) -> None:
+        super().__init__(raw, folder)
+        self.table = Store(self.folder / "table", self.layout)
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Work one batch in. The last step commits to ``table`` with the mark ``batch``."""
+
+    def _apply_once(self, rows: DataFrame, batch: int) -> None:
+        if is_new(self.table, batch):
+            self.apply(rows, batch)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._apply_once)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def is_new(store: Store, batch: int) -> bool:
+    """Whether a store has yet to commit a batch."""
+    return batch > store.mark.get("batch", -1)

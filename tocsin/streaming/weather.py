@@ -1,0 +1,35 @@
+"""The job on arriving weather pulls."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tocsin.operators.dedupe import keep_last
+from tocsin.plans.weather.pulls import PULL_ORDER, flatten_pulls
+from tocsin.sources.store import Layout
+from tocsin.sources.tables import WEATHER_MEASURE_SCHEMA
+from tocsin.streaming.job import TableJob
+
+
+class RegionWeather(TableJob):
+    """Each region hour's newest pulled weather. Rows keep their pull, so a late old one never wins."""
+
+    source = "weather_pulls"
+    layout = Layout(
+        "region_id bigint, local_hour timestamp_ntz, pull_id bigint, fetched_at timestamp_ntz, "
+        f"{WEATHER_MEASURE_SCHEMA}, hour_no int",
+        key=("region_id", "local_hour"),
+        time="local_hour",
+    )
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        hours = flatten_pulls(rows).join(self.raw["regions"], "city")
+        self.table.upsert(hours, lambda both: keep_last(both, self.layout.key, PULL_ORDER), batch=batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("hour_no")
+
+
+def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each region's hourly weather current as forecast pulls arrive."""
+    return RegionWeather.replay(spark, data_dir)
