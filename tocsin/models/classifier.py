@@ -1,0 +1,118 @@
+"""Training rows in, a classifier out: one shape for every MLlib model of the ``alarm`` column."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from threading import BoundedSemaphore
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.errors import EmptyInputError
+from tocsin.models.features import with_feature_vector
+from tocsin.models.weights import Balance, Weighting
+from tocsin.operators.sampling import lot
+from tocsin.session import MAX_CONCURRENT_JOBS, core_count
+from tocsin.sources.commits import Artifact
+
+ROW_KEY = ("region_id", "utc_hour")
+
+# One training row in this many is set aside by models that stop early.
+_VALIDATION_ONE_IN = 10
+_ROWS_PER_TASK = (20_000, 1_000_000)
+
+# Each running fit caches its own copy of the rows, so their number is limited across all threads.
+_fit_slots = BoundedSemaphore(MAX_CONCURRENT_JOBS)
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted pipeline with the feature columns that it reads.
+
+    Training rows of a single class give no pipeline, only that ``constant`` answer. ``transition_weight``,
+    unless 1, is the weight that changes of state had in training and whose effect on the odds is undone.
+    """
+
+    columns: Sequence[str]
+    pipeline: PipelineModel | None
+    constant: int | None = None
+    transition_weight: float = 1.0
+
+    @property
+    def model(self):
+        """The pipeline's last stage."""
+        return self.pipeline.stages[-1]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, a probability or else a margin, and ``prediction``. Given ``features`` are used as is."""
+        if self.pipeline is None:
+            return rows.withColumns({"score": F.lit(float(self.constant)), "prediction": F.lit(self.constant)})
+        vectors = rows if "features" in rows.columns else with_feature_vector(rows, self.columns)
+        if self.model.hasParam("probabilityCol"):
+            score, threshold = self._corrected(vector_to_array("probability")[1]), 0.5
+        else:
+            score, threshold = vector_to_array("rawPrediction")[1], 0.0
+        scored = self.pipeline.transform(vectors).select(*rows.columns, score.alias("score"))
+        return scored.withColumn("prediction", (F.col("score") > threshold).cast("int"))
+
+    def _corrected(self, probability: Column) -> Column:
+        """Weighting changes by w multiplies the odds of an alarm by w after a calm hour and by 1/w otherwise."""
+        if self.transition_weight == 1:
+            return probability
+        was_alarmed = F.col("alarm_status_lags")[0] == 1
+        factor = F.when(was_alarmed, self.transition_weight).otherwise(1 / self.transition_weight)
+        return 1 / (1 + (1 / F.greatest(probability, F.lit(1e-300)) - 1) / factor)
+
+    def save(self, artifact: Artifact, **tables: DataFrame) -> None:
+        """Store preprocessing and model, and any tables that belong to them, as one version."""
+        details = {"columns": list(self.columns), "constant": self.constant, "transition_weight": self.transition_weight}
+        with artifact.new_version(**details) as path:
+            if self.pipeline is not None:
+                self.pipeline.save(f"{path}/pipeline")
+            for name, rows in tables.items():
+                rows.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, artifact: Artifact) -> Classifier:
+        path, details = artifact.current()
+        return cls(pipeline=PipelineModel.load(f"{path}/pipeline") if details["constant"] is None else None, **details)
+
+
+class TrainingSet:
+    """Weighted feature vectors, cached for as long as the ``with`` block lasts.
+
+    Rows are placed by their key, so a partition that is lost and rebuilt draws the same random subsamples.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], weighting: Weighting) -> None:
+        self.columns = columns
+        self.balance = Balance.of(rows)
+        if not self.balance.rows:
+            raise EmptyInputError("There are no rows to train on.")
+        self.weight = weighting(self.balance)
+        most, fewest = (math.ceil(self.balance.rows / size) for size in _ROWS_PER_TASK)
+        placed = rows.repartition(max(fewest, min(most, core_count(rows.sparkSession))), *ROW_KEY)
+        self.vectors = with_feature_vector(placed.sortWithinPartitions(*ROW_KEY), columns).select(
+            "features",
+            F.col("alarm").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            self.weight.alias("weight"),
+            (F.pmod(lot(ROW_KEY), F.lit(_VALIDATION_ONE_IN)) == 0).alias("is_validation"),
+        )
+
+    def __enter__(self) -> TrainingSet:
+        self.vectors.persist().count()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.vectors.unpersist()
+
+    def fit(self, *stages: Estimator) -> Classifier:
+        """Fit preprocessing stages and a final classifier on these rows alone."""
+        if not self.balance.has_both_classes:
+            return Classifier(self.columns, None, constant=int(self.balance.positives > 0))
+        with _fit_slots:
+            return Classifier(self.columns, Pipeline(stages=list(stages)).fit(self.vectors))

@@ -1,0 +1,65 @@
+"""Which features a fitted classifier relies on."""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tocsin.functions.numbers import ratio, whole_numbers
+from tocsin.models.classifier import ROW_KEY, Classifier
+from tocsin.models.features import FeatureSet, feature_array
+from tocsin.operators.metrics import confusion
+from tocsin.operators.sampling import shuffle_rows
+from tocsin.session import core_count
+from tocsin.sources.scratch import materialize
+
+
+def _rescored_changes(test: DataFrame, classifier: Classifier, repeats: int) -> DataFrame:
+    """The predictions after shuffling each feature, for the rows whose value that changes.
+
+    Joining two random numberings of the rows permutes them across the whole table. One permutation per
+    repeat serves all features, so the rows are shuffled ``repeats`` times and not once per feature.
+    """
+    takers = shuffle_rows(test, ROW_KEY).select("position", "alarm", F.col("prediction").alias("before"), "values")
+    copies = test.withColumn("repeat", F.explode(whole_numbers(range(repeats))))
+    givers = shuffle_rows(copies, ROW_KEY, by=["repeat"]).select("position", "repeat", F.col("values").alias("given"))
+    at, values = F.col("feature"), F.col("values")
+    swapped = F.concat(F.slice(values, 1, at), F.array("value"), F.slice(values, at + 2, F.size(values)))
+    changed = (
+        takers.join(givers, "position")
+        .repartition(core_count(test.sparkSession), "position")
+        .select("repeat", "alarm", "before", values, F.posexplode("given").alias("feature", "value"))
+        .where(F.col("value") != values[at])
+        .select("feature", "repeat", "alarm", "before", array_to_vector(swapped).alias("features"))
+    )
+    return classifier.score(changed).groupBy("feature", "repeat", "alarm", "before", "prediction").count()
+
+
+def shuffled_f1_drops(rows: DataFrame, classifier: Classifier, features: FeatureSet, repeats: int = 5) -> DataFrame:
+    """Per ``feature``, the mean and spread of the F1 that the classifier loses when it is shuffled."""
+    values = feature_array(rows, features.columns).alias("values")
+    test = materialize(classifier.score(rows).select(*ROW_KEY, "alarm", "prediction", values))
+    outcomes = materialize(test.groupBy("alarm", "prediction").count())
+    baseline = confusion(outcomes, [], weight="count").first()
+
+    # Every trial starts from the baseline's counts; each rescored row leaves one count and enters another.
+    unchanged = outcomes.withColumn("feature", F.explode(whole_numbers(range(len(features.names)))))
+    unchanged = unchanged.withColumn("repeat", F.explode(whole_numbers(range(repeats))))
+    move = F.array(F.struct(F.col("before").alias("prediction"), (-F.col("count")).alias("count")), F.struct("prediction", "count"))
+    moves = _rescored_changes(test, classifier, repeats).select("feature", "repeat", "alarm", F.inline(move))
+    trials = confusion(unchanged.unionByName(moves), ["feature", "repeat"], weight="count")
+
+    drop, mean = baseline.f1 - F.col("f1"), F.col("importance_mean")
+    return (
+        trials.groupBy("feature")
+        .agg(F.avg(drop).alias("importance_mean"), F.stddev_pop(drop).alias("importance_std"))
+        .select(
+            features.name_at(F.col("feature")).alias("feature"),
+            F.lit(baseline.cases).cast("long").alias("test_rows"),
+            F.lit(baseline.f1).alias("baseline_f1"),
+            mean,
+            "importance_std",
+            F.round(ratio(100 * mean, F.sum(F.abs(mean)).over(Window.partitionBy())), 2).alias("importance_pct"),
+        )
+    )

@@ -1,0 +1,100 @@
+"""Small learners for the rows of one region, which run inside Spark tasks.
+
+Each takes the features of the training rows followed by those of the test rows, and the training labels.
+It returns a score for every row; 0.5 or more predicts an alarm.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tocsin.operators.sampling import SEED
+from tocsin.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_THRESHOLDS_PER_FEATURE = 15
+_MIN_LEAF_ROWS = 10
+
+
+def _design(features: np.ndarray, train_rows: int) -> np.ndarray:
+    """An intercept and the features that vary, standardised by the training rows."""
+    varying = features[:, np.ptp(features[:train_rows], axis=0) > 0]
+    scaled = (varying - varying[:train_rows].mean(axis=0)) / varying[:train_rows].std(axis=0)
+    return np.column_stack([np.ones(len(features)), scaled])
+
+
+def least_squares(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Ordinary least squares; of several equally good solutions, the shortest."""
+    design = _design(features, len(labels))
+    return design @ np.linalg.lstsq(design[: len(labels)], labels)[0]
+
+
+def linear_hinge(features: np.ndarray, labels: np.ndarray, iterations: int = 20) -> np.ndarray:
+    """A linear support vector classifier, by reweighted least squares (Polson and Scott, 2011)."""
+    design = _design(features, len(labels))
+    signed = design[: len(labels)] * (2 * labels - 1)[:, None]
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(iterations):
+        pull = 1 / np.maximum(np.abs(1 - signed @ coefficients), 1e-3)
+        coefficients = np.linalg.solve((signed.T * pull) @ signed + 2 * np.eye(len(coefficients)), signed.T @ (1 + pull))
+    return design @ coefficients + 0.5
+
+
+def _questions(features: np.ndarray, train_rows: int) -> np.ndarray:
+    """Every row's answer to each candidate split, one split per line: is the feature above a training quantile?"""
+    shares = np.linspace(0, 1, _THRESHOLDS_PER_FEATURE, endpoint=False)
+    quantiles = np.quantile(features[:train_rows], shares, axis=0, method="lower")
+    answers = [values > np.unique(cuts)[:, None] for values, cuts in zip(features.T, quantiles.T, strict=True)]
+    return np.vstack(answers).astype(np.float32)
+
+
+def _leaves(levels: list[np.ndarray], target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Grow a least-squares tree, given the questions on offer at each level, and number every row's leaf."""
+    train, everyone = np.arange(len(target)), np.arange(levels[0].shape[1])
+    node = np.zeros_like(everyone)
+    for questions in levels:
+        members = np.zeros((2, node.max() + 1, len(train)), np.float32)
+        members[:, node[train], train] = weight, weight * target
+        rows, total = members.sum(axis=2, keepdims=True)
+        yes_rows, yes_total = np.split(np.vstack(members) @ questions[:, : len(train)].T, 2)
+        allowed = np.minimum(yes_rows, rows - yes_rows) >= _MIN_LEAF_ROWS
+        gain = allowed * (yes_total * rows - total * yes_rows) ** 2 / np.maximum(yes_rows * (rows - yes_rows), 1)
+        answer = (questions[gain.argmax(axis=1)[node], everyone] > 0) & (gain.max(axis=1) > 0)[node]
+        node = np.unique(2 * node + answer, return_inverse=True)[1]
+    return node
+
+
+def _leaf_ratio(leaf: np.ndarray, above: np.ndarray, below: np.ndarray, shrink: float = 0) -> np.ndarray:
+    train = leaf[: len(above)]
+    return (np.bincount(train, above) / (np.bincount(train, below) + shrink))[leaf]
+
+
+def decision_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8) -> np.ndarray:
+    """One tree. For two classes, least squares and Gini impurity choose the same splits."""
+    ones = np.ones(len(labels))
+    return _leaf_ratio(_leaves([_questions(features, len(labels))] * depth, labels, ones), labels, ones)
+
+
+def random_forest(features: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 6) -> np.ndarray:
+    """The mean of trees on bootstrap samples, each level choosing from a random quarter of the splits."""
+    random, questions = np.random.default_rng(SEED), _questions(features, len(labels))
+    votes = np.zeros(len(features))
+    for _ in range(trees):
+        drawn = np.bincount(random.integers(len(labels), size=len(labels)), minlength=len(labels))
+        levels = [questions[random.permutation(len(questions))[::4]] for _ in range(depth)]
+        votes += _leaf_ratio(_leaves(levels, labels, drawn), labels * drawn, drawn)
+    return votes / trees
+
+
+def boosted_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 3, learning_rate: float = 0.2
+) -> np.ndarray:
+    """Gradient boosting of the log loss, with a Newton step in every leaf."""
+    levels, ones = [_questions(features, len(labels))] * depth, np.ones(len(labels))
+    log_odds = np.full(len(features), np.log(labels.mean() / (1 - labels.mean())))
+    for _ in range(trees):
+        expected = 1 / (1 + np.exp(-log_odds[: len(labels)]))
+        leaf = _leaves(levels, labels - expected, ones)
+        log_odds += learning_rate * _leaf_ratio(leaf, labels - expected, expected * (1 - expected), shrink=1)
+    return 1 / (1 + np.exp(-log_odds))

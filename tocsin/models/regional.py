@@ -1,0 +1,78 @@
+"""A separate model for every region and time fold.
+
+These are very many small fits, so Spark spreads regions over tasks instead of spreading each fit. A region
+has one row per hour, which bounds a task's memory by the calendar however many regions there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.features import feature_array
+from tocsin.operators.metrics import with_count_metrics
+from tocsin.operators.splits import FoldRule, fold_borders
+from tocsin.session import core_count, ship_with_tasks
+from tocsin.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+Learner = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_RESULT = (
+    "family string, region_id bigint, fold int, train_rows bigint, train_mse double, train_f1 double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, average_precision double"
+)
+
+
+def _outcomes(labels: np.ndarray, scores: np.ndarray) -> dict[str, int]:
+    counts = np.bincount(2 * labels + (scores >= 0.5), minlength=4)
+    return dict(zip(("tn", "fp", "fn", "tp"), counts, strict=True))
+
+
+def _average_precision(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The mean, over the alarms, of the precision among all rows that score at least as high."""
+    alarms = np.sort(-scores[labels == 1])
+    hits, chosen = (np.searchsorted(ranked, alarms, side="right") for ranked in (alarms, np.sort(-scores)))
+    return float((hits / chosen).sum() / max(len(alarms), 1))
+
+
+def _judge(learner: Learner, train: pd.DataFrame, test: pd.DataFrame) -> dict:
+    known, unknown = train["alarm"].to_numpy(), test["alarm"].to_numpy()
+    features = np.stack([*train["values"], *test["values"]])
+    scores = learner(features, known) if np.ptp(known) else np.full(len(features), float(known[0]))
+    fitted, predicted = np.split(scores, [len(known)])
+    seen = _outcomes(known, fitted)
+    return _outcomes(unknown, predicted) | {
+        "family": learner.__name__,
+        "train_rows": len(known),
+        "train_mse": np.mean((fitted - known) ** 2),
+        "train_f1": 2 * seen["tp"] / max(2 * seen["tp"] + seen["fp"] + seen["fn"], 1),
+        "average_precision": _average_precision(unknown, predicted),
+    }
+
+
+def judge_by_region(panel: DataFrame, rule: FoldRule, columns: Sequence[str], learners: Sequence[Learner]) -> DataFrame:
+    """Training and test metrics per learner (``family``), region and fold. One class in training is predicted."""
+
+    def judge_region(rows: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
+        by_hour = rows.set_index("hour_no").sort_index()
+        return pd.DataFrame(
+            _judge(learner, by_hour.loc[fold.train_start : fold.train_end], by_hour.loc[fold.test_start : fold.test_end])
+            | {"region_id": fold.region_id, "fold": fold.fold}
+            for fold in folds.itertuples()
+            for learner in learners
+        )
+
+    tasks = 4 * core_count(panel.sparkSession)
+    borders = (clock.hour_no(name).alias(name) for name in ("train_start", "train_end", "test_start", "test_end"))
+    folds = materialize(fold_borders(panel, rule, ["region_id"]).select("region_id", "fold", *borders))
+    rows = panel.select("region_id", clock.hour_no("utc_hour").alias("hour_no"), "alarm", feature_array(panel, columns).alias("values"))
+    rows, folds = (table.repartition(tasks, "region_id").groupBy("region_id") for table in (rows, folds))
+    results = with_count_metrics(rows.cogroup(folds).applyInPandas(judge_region, _RESULT))
+    return results.withColumnsRenamed({"cases": "test_rows", "positives": "test_positives", "f1": "test_f1"})

@@ -1,0 +1,92 @@
+"""Judging candidate models on time folds.
+
+MLlib's ``CrossValidator`` trains on everything outside the test fold, the future included, so the folds are
+run here: side by side, each ending in a small table of counted predictions that one job turns into metrics.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.features import with_feature_vector
+from tocsin.models.weights import Weighting
+from tocsin.operators.metrics import evaluate, summed_counts
+from tocsin.operators.splits import FoldRule, fold_borders
+from tocsin.session import map_concurrently
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import no_rows
+
+_PREDICTIONS = "candidate int, role string, alarm int, prediction int, score double, count bigint, fold int"
+
+# Fits all candidates on a training set and counts their predictions for rows with a ``role``.
+Trial = Callable[[TrainingSet, DataFrame], DataFrame]
+
+
+def counted_predictions(classifiers: Sequence[Classifier], rows: DataFrame) -> DataFrame:
+    """Score the rows with every ``candidate`` in one pass. Training rows are not ranked, so lose their score."""
+    scored = with_feature_vector(rows, classifiers[0].columns).select("role", "alarm", "features")
+    for number, classifier in enumerate(classifiers):
+        result = F.struct("score", "prediction")
+        scored = classifier.score(scored).withColumn(f"result_{number}", result).drop("score", "prediction")
+    results = F.posexplode(F.array(*(f"result_{number}" for number in range(len(classifiers)))))
+    score = F.when(F.col("role") == "test", F.col("result.score")).otherwise(0.0)
+    return (
+        scored.select("role", "alarm", results.alias("candidate", "result"))
+        .groupBy("candidate", "role", "alarm", "result.prediction", score.alias("score"))
+        .count()
+    )
+
+
+def trial_of(fit: Callable[[TrainingSet], Sequence[Classifier]]) -> Trial:
+    """The trial of the classifiers that ``fit`` gives."""
+    return lambda train, rows: counted_predictions(fit(train), rows)
+
+
+def run_trial(rows: DataFrame, columns: Sequence[str], weighting: Weighting, trial: Trial) -> DataFrame:
+    """Run a trial on one split. Weights, scaling and models see only the rows whose ``role`` is 'train'."""
+    with TrainingSet(rows.where(F.col("role") == "train"), columns, weighting) as train:
+        return materialize(trial(train, rows))
+
+
+def split_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All metrics of the test rows, and ``train_f1``, from counted predictions."""
+    metrics, role = materialize(evaluate(predictions, [*by, "role"], weight="count")), F.col("role")
+    train = metrics.where(role == "train").select(*by, F.col("cases").alias("train_rows"), F.col("f1").alias("train_f1"))
+    test = metrics.where(role == "test").withColumnsRenamed({"cases": "test_rows", "positives": "test_positives", "f1": "test_f1"})
+    return test.drop("role").join(train, list(by))
+
+
+def cross_validate(
+    panel: DataFrame, rule: FoldRule, columns: Sequence[str], weighting: Weighting, trial: Trial
+) -> DataFrame:
+    """``split_metrics`` per ``candidate`` and ``fold``."""
+    spark, hour = panel.sparkSession, F.col("utc_hour")
+    borders = (clock.hour_no(name).alias(name) for name in ("train_start", "train_end", "test_start", "test_end"))
+    folds = fold_borders(panel, rule).select("fold", *borders).collect()
+
+    def run_fold(fold: Row) -> DataFrame:
+        trains = hour.between(clock.utc_datetime(fold.train_start), clock.utc_datetime(fold.train_end))
+        tests = hour.between(clock.utc_datetime(fold.test_start), clock.utc_datetime(fold.test_end))
+        rows = panel.where(trains | tests).withColumn("role", F.when(trains, "train").otherwise("test"))
+        return run_trial(rows, columns, weighting, trial).withColumn("fold", F.lit(fold.fold))
+
+    predictions = map_concurrently(spark, run_fold, sorted(folds, reverse=True))
+    return split_metrics(reduce(DataFrame.unionByName, predictions, no_rows(spark, _PREDICTIONS)), ["candidate", "fold"])
+
+
+def summarise_candidates(metrics: DataFrame, settings: Sequence[dict]) -> DataFrame:
+    """One row per candidate with its settings, its pooled counts and its unweighted means over the folds."""
+    described = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in one.items())) for one in settings))
+    summary = metrics.groupBy("candidate").agg(
+        F.count("*").cast("int").alias("folds"),
+        *(F.sum(name).alias(name) for name in ("test_rows", "test_positives")),
+        *summed_counts(),
+        *(F.round(F.avg(name), 12).alias(f"mean_{name}") for name in ("train_f1", "test_f1", "average_precision")),
+    )
+    return summary.withColumn("settings", described[F.col("candidate")]).select("settings.*", *summary.columns)

@@ -36,6 +36,11 @@ class Balance:
     def _others_per(self, count: int) -> float:
         return (self.rows - count) / max(count, 1)
 
+    @property
+    def change_factor(self) -> float:
+        """The weight of a change of state; 1 if all rows or none are changes."""
+        return self._others_per(self.changes) if 0 < self.changes < self.rows else 1.0
+
     def transition_weight(self) -> Column:
         """Changes weigh as much in total as all other rows."""
         return F.when(_is_change(), self._others_per(self.changes)).otherwise(1.0)

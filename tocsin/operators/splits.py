@@ -26,9 +26,16 @@ def holdout(rows: DataFrame, now: int | None) -> DataFrame:
 
     The hour between the two belongs to neither.
     """
-    age = F.lit(now).cast("long") - clock.hour_no("utc_hour")
-    role = F.when(age > HOLDOUT_HOURS, "train").otherwise("test")
-    return rows.where(age.between(0, HISTORY_HOURS) & (age != HOLDOUT_HOURS)).withColumn("role", role)
+    hour = F.col("utc_hour")
+    first, split, last = (clock.instant_of(F.lit(now).cast("long") - age) for age in (HISTORY_HOURS, HOLDOUT_HOURS, 0))
+    role = F.when(hour < split, "train").otherwise("test")
+    return rows.where(hour.between(first, last) & (hour != split)).withColumn("role", role)
+
+
+def holdout_sides(rows: DataFrame, now: int | None) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows of ``holdout``."""
+    train, test = (holdout(rows, now).where(F.col("role") == role).drop("role") for role in ("train", "test"))
+    return train, test
 
 
 @dataclass(frozen=True)
@@ -43,10 +50,11 @@ class FoldRule:
 def fold_borders(rows: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``fold`` with the first and last hours and the row counts of both sides.
 
-    Hours are counted among those present. Folds without training or test hours are left out.
+    A group must have one row per hour. Hours are counted among those present. Folds without training or test hours are left out.
     """
     hours = (
-        rows.groupBy(*by, "utc_hour")
+        (rows.repartition(*by) if by else rows)
+        .groupBy(*by, "utc_hour")
         .agg(F.count("*").alias("rows"), F.sum("alarm").alias("positives"))
         .withColumn("number", F.row_number().over(timeline("utc_hour", by)) - 1)
         .withColumn("hours", F.count("*").over(Window.partitionBy(*by)))

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.errors import EmptyInputError
 from tocsin.functions import clock
 from tocsin.functions.numbers import whole_numbers
 from tocsin.operators.graph import gather, hops_to_nearest, known_links
@@ -132,14 +131,14 @@ def status_lags() -> Column:
     return F.array(*(_bit(F.col("recent"), hours) for hours in range(1, LAG_HOURS + 1)))
 
 
-def last_alarm_hour(store: Store) -> int:
-    """The last real hour of the stored grid."""
+def last_alarm_hour(store: Store) -> int | None:
+    """The last real hour of the stored grid, None if that is empty."""
     latest = store.latest()
     for since in (latest, None):
         hour = _stored_alarms(store.read(start=since)).agg(F.max("hour_no")).first()[0]
         if hour is not None:
             return hour
-    raise EmptyInputError("The alarm store has no alarms.")
+    return None
 
 
 def links_of(raw: RawTables) -> DataFrame:

@@ -1,0 +1,36 @@
+"""Replaying the recursive forecast over the held-out week."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.models.classifier import Classifier
+from tocsin.operators.metrics import COUNTS, evaluate
+from tocsin.operators.rollout import roll_forward
+from tocsin.plans.forecast.horizon import known_ahead, model_scorer, starting_states
+from tocsin.plans.panel.core import PanelSources, sources_of
+from tocsin.plans.training.importance import holdout_model
+from tocsin.sources.scratch import materialize
+
+
+def replay_forecasts(origins: DataFrame, sources: PanelSources, classifier: Classifier) -> DataFrame:
+    """Forecast from every given panel row, and add the true ``alarm`` of the steps that lie on the grid."""
+    start = starting_states(origins)
+    known = known_ahead(sources.weather, *start.agg(F.min("origin"), F.max("origin")).first())
+    forecasts = roll_forward(start, sources.links, model_scorer(classifier, known))
+    truth = sources.grid.alarmed.withColumn("alarm", F.lit(1))
+    return (
+        forecasts.withColumn("hour_no", F.col("origin") + F.col("step"))
+        .where(F.col("hour_no") < sources.grid.hours.stop)
+        .join(truth, ["region_id", "hour_no"], "left")
+        .fillna({"alarm": 0})
+    )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from every hour of the held-out week and measure how quality falls with each step."""
+    sources = sources_of(spark, data_dir)
+    classifier, test = holdout_model(materialize(sources.core_rows()))
+    cases = replay_forecasts(test, sources, classifier).withColumnRenamed("raw_probability", "score")
+    return evaluate(cases, ["step"]).select("step", "cases", "positives", *COUNTS, "f1", "roc_auc")

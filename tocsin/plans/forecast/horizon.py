@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
-from tocsin.operators.rollout import HORIZON_HOURS
+from tocsin.models.classifier import Classifier
+from tocsin.operators.rollout import HORIZON_HOURS, Scorer
 from tocsin.operators.series import fill_gaps, forward_fill
 from tocsin.operators.splits import last_hour
 from tocsin.plans.chat.store import CHAT_FEATURES
 from tocsin.plans.panel.core import CALENDAR_FEATURES, sources_of
 from tocsin.plans.weather.grid import WEATHER_FEATURES
+from tocsin.sources.scratch import materialize
 
 KNOWN_AHEAD = (*WEATHER_FEATURES, *CALENDAR_FEATURES)
 
@@ -44,6 +46,12 @@ def with_known(states: DataFrame, known: DataFrame) -> DataFrame:
     return states.withColumn("hour_no", F.col("origin") + F.col("step")).join(known, ["region_id", "hour_no"])
 
 
+def model_scorer(classifier: Classifier, known: DataFrame) -> Scorer:
+    """Score each step of a rollout with a classifier, given the ``known_ahead`` of its hours."""
+    known = materialize(known)
+    return lambda states: classifier.score(with_known(states, known)).withColumnRenamed("score", "raw_probability")
+
+
 def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare weather, calendar and the latest chat values for the 25 hours from the panel's last on."""
     sources = sources_of(spark, data_dir)

@@ -1,0 +1,48 @@
+"""The hourly job: refresh the stores, forecast every region a day ahead and publish the result."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tocsin.errors import EmptyInputError
+from tocsin.functions import clock
+from tocsin.models.classifier import Classifier
+from tocsin.operators.rollout import roll_forward
+from tocsin.operators.splits import HISTORY_HOURS, holdout_sides, last_hour
+from tocsin.plans.forecast.horizon import forecastable, known_ahead, model_scorer
+from tocsin.plans.forecast.publish import presentable, publish
+from tocsin.plans.operations.refresh import refresh, set_up
+from tocsin.plans.operations.retrain import fit_alarm_model
+from tocsin.plans.panel.full import latest_panel, recent_sources, rows_from
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+
+def forecast_hour(raw: RawTables, house: Warehouse, now: int) -> DataFrame:
+    """Forecast the hour ``now`` and the 24 after it with the stored model, and publish that hour's snapshot.
+
+    Chat and report features keep their current values; alarm features come from the forecast itself.
+    """
+    refresh(raw, house)
+    classifier = Classifier.load(house.alarm_model)
+    sources, daily = recent_sources(raw, house, now, now)
+    start = materialize(forecastable(rows_from(sources, daily, now), sources.weather, now))
+    if start.isEmpty():
+        raise EmptyInputError(f"No region has complete data and a day of weather at {clock.wall_datetime(now)}.")
+    scorer = model_scorer(classifier, known_ahead(sources.weather, now, now))
+    steps = roll_forward(start, sources.links, scorer).select("origin", "region_id", "step", "raw_probability", "prediction")
+    forecast = materialize(presentable(steps, raw["regions"]))
+    publish(forecast, house.forecasts)
+    return forecast.select("region_id", "step", "region", "utc_hour", "slot", "raw_probability", "prediction", "probability")
+
+
+def hourly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a new warehouse with a model fitted on earlier hours, then run the job for the panel's last hour."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    set_up(raw, house)
+    panel = materialize(latest_panel(raw, house, HISTORY_HOURS))
+    now = last_hour(panel)
+    train, _ = holdout_sides(panel, now)
+    fit_alarm_model(train).save(house.alarm_model)
+    return forecast_hour(raw, house, now)

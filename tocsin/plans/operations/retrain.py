@@ -1,0 +1,100 @@
+"""The weekly retraining of the alarm model, and scoring with the stored one."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.errors import EmptyInputError
+from tocsin.functions import clock
+from tocsin.functions.scores import PROMOTION_METRICS, beats
+from tocsin.models.boosting import PRODUCTION_BOOSTING, Boosting
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.linear import SCALED, scaler
+from tocsin.models.weights import Balance
+from tocsin.operators.metrics import evaluate
+from tocsin.operators.splits import holdout_sides, last_hour
+from tocsin.plans.panel.core import PANEL_KEY
+from tocsin.plans.panel.full import FULL_COLUMNS, build_panel
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.commits import Artifact
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+log = logging.getLogger(__name__)
+
+MODEL_COLUMNS = ("region_id", *FULL_COLUMNS)
+
+
+def fit_alarm_model(rows: DataFrame, settings: Boosting = PRODUCTION_BOOSTING) -> Classifier:
+    """Scaling and boosted trees, with alarm hours and changes of state weighted up.
+
+    The weight on changes directs the trees to them, but it also teaches that an alarm is likelier after a calm
+    hour than during one. That shift in the odds is known exactly, so the model takes it out when scoring.
+    """
+    with TrainingSet(rows, MODEL_COLUMNS, Balance.combined_weight) as train:
+        classifier = train.fit(scaler(), settings.estimator(SCALED))
+    return replace(classifier, transition_weight=train.balance.change_factor)
+
+
+def retrain(panel: DataFrame, now: int, stored: Artifact, settings: Boosting = PRODUCTION_BOOSTING) -> DataFrame:
+    """Fit a model on the time before the week up to the hour ``now``, and test it on that week.
+
+    It is saved if there is no stored model or it beats that one on the same rows in all promotion metrics.
+    Returns one row of metrics per ``model``, 'new' and if there was one 'stored'.
+    """
+    train, test = holdout_sides(panel, now)
+    if test.isEmpty():
+        raise EmptyInputError(f"The panel has no rows in the week before {clock.wall_datetime(now)}.")
+    models = {"new": fit_alarm_model(train, settings)}
+    if stored.exists():
+        models["stored"] = Classifier.load(stored)
+    cases = (model.score(test).withColumn("model", F.lit(name)) for name, model in models.items())
+    metrics = materialize(evaluate(reduce(DataFrame.unionByName, cases), ["model"]))
+
+    side_by_side = metrics.groupBy().pivot("model", list(models)).agg(*(F.max(m).alias(m) for m in PROMOTION_METRICS))
+    promoted = "stored" not in models or side_by_side.select(beats("new_", "stored_")).first()[0]
+    if promoted:
+        models["new"].save(stored)
+    log.info("Retraining: the %s.", "new model was promoted" if promoted else "stored model stays")
+    return metrics.select(
+        "model",
+        F.lit(train.count()).cast("long").alias("train_rows"),
+        F.col("cases").alias("test_rows"),
+        F.col("positives").alias("test_positives"),
+        *PROMOTION_METRICS,
+        ((F.col("model") == "new") & promoted).alias("promoted"),
+    )
+
+
+def score_rows(rows: DataFrame, regions: DataFrame, stored: Artifact) -> DataFrame:
+    """Truth, prediction and probability by the stored model for panel rows; their metrics are logged."""
+    scored = materialize(Classifier.load(stored).score(rows).select(*PANEL_KEY, "alarm", "prediction", "score"))
+    log.info("Scores of the stored model: %s.", evaluate(scored, []).first().asDict())
+    named = scored.join(regions.select("region_id", "region"), "region_id")
+    return named.select(*PANEL_KEY, "region", "alarm", "prediction", F.col("score").alias("probability"))
+
+
+def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retraining for the panel's last two weeks in turn, starting without a stored model."""
+    house = Warehouse.temporary(spark)
+    panel = build_panel(RawTables(spark, data_dir), house)
+    last = last_hour(panel)
+    runs = [
+        retrain(panel, now, house.alarm_model).select(F.lit(run).alias("run"), "*")
+        for run, now in enumerate((last - clock.HOURS_PER_WEEK, last), start=1)
+    ]
+    return reduce(DataFrame.union, runs)
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the alarm model, load it again and score the panel's last week, which it has not seen."""
+    raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    panel = build_panel(raw, house)
+    train, test = holdout_sides(panel, last_hour(panel))
+    fit_alarm_model(train).save(house.alarm_model)
+    return score_rows(test, raw["regions"], house.alarm_model)

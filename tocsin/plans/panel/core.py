@@ -27,7 +27,7 @@ CORE_FEATURES = FeatureSet(CORE_COLUMNS, {"alarm_status_lags": STATUS_LAGS, "ala
 
 @dataclass(frozen=True)
 class PanelSources:
-    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and ``chat`` per hour."""
+    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and hourly ``chat`` totals."""
 
     grid: AlarmGrid
     links: DataFrame
@@ -49,14 +49,15 @@ class PanelSources:
             lambda: weather_grid_of(raw, house),
             chat_totals,
         )
-        return cls(grid, links, weather, hourly_features(totals, through=grid.hours.stop - 1))
+        return cls(grid, links, weather, totals)
 
     def joined(self, daily: DataFrame | None = None) -> DataFrame:
         """Every grid cell with whatever the sources, and a table by local ``report_date``, know about it.
 
         Only narrow cells meet the weather in a shuffle; the wide columns that all regions share come last.
         """
-        hourly = self.grid.hourly_features().join(self.chat, "hour_no", "left")
+        chat = hourly_features(self.chat, through=self.grid.hours.stop - 1)
+        hourly = self.grid.hourly_features().join(chat, "hour_no", "left")
         if daily is not None:
             dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
             hourly = dated.join(daily, "report_date", "left")

@@ -9,7 +9,7 @@ from tocsin.errors import EmptyInputError, InvariantError
 from tocsin.functions import clock
 from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour, links_of
 from tocsin.plans.chat.messages import chat_rules
-from tocsin.plans.chat.store import hourly_features, hourly_totals, recent_totals
+from tocsin.plans.chat.store import hourly_totals, recent_totals
 from tocsin.plans.chat.terms import fit_vocabulary, ordered_messages, vocabulary_terms
 from tocsin.plans.operations.refresh import set_up
 from tocsin.plans.panel.core import CORE_COLUMNS, PanelSources
@@ -54,9 +54,8 @@ def build_panel(raw: RawTables, house: Warehouse) -> DataFrame:
         lambda: materialize(article_days_of(raw, house)),
     )
     _require_rows(alarm=grid.alarmed, weather=weather, chat=totals, report=days)
-    last = grid.hours[-1]
-    sources = PanelSources(grid, links_of(raw), weather, hourly_features(totals, through=last))
-    rows = _checked_rows(sources, every_day(days, through=clock.wall_datetime(last).date()))
+    daily = every_day(days, through=clock.wall_datetime(grid.hours[-1]).date())
+    rows = _checked_rows(PanelSources(grid, links_of(raw), weather, totals), daily)
     return house.panel.write(rows, check=lambda written: _require_rows(complete=written))
 
 
@@ -71,7 +70,7 @@ def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -
         lambda: recent_city_hours(house.weather, start),
         lambda: daily_features(raw, house, first_day, last_day),
     )
-    chat = hourly_features(recent_totals(house.chat, start), through)
+    chat = recent_totals(house.chat, start)
     return PanelSources(grid, links, region_hours(cities, raw["regions"], codes), chat), daily
 
 
@@ -85,6 +84,14 @@ def recent_panel(raw: RawTables, house: Warehouse, start: int, through: int) ->
     return rows_from(*recent_sources(raw, house, start, through), start)
 
 
+def latest_panel(raw: RawTables, house: Warehouse, hours: int) -> DataFrame:
+    """The ``recent_panel`` from ``hours`` before the last stored alarm up to it."""
+    last = last_alarm_hour(house.alarms)
+    if last is None:
+        raise EmptyInputError("The panel cannot be built: the alarm store is empty.")
+    return recent_panel(raw, house, last - hours, last)
+
+
 def feature_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole model panel from alerts, weather, chat and reports."""
     return build_panel(RawTables(spark, data_dir), Warehouse.temporary(spark))
@@ -94,5 +101,4 @@ def feature_panel_increment(spark: SparkSession, data_dir: str, hours: int = clo
     """Fill the stores, then build only the panel's last week from them and the saved models."""
     raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
     set_up(raw, house)
-    last = last_alarm_hour(house.alarms)
-    return recent_panel(raw, house, last - hours, last)
+    return latest_panel(raw, house, hours)

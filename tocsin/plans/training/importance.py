@@ -1,0 +1,55 @@
+"""Which of the panel's features the models rely on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.models.boosting import STUDY_BOOSTING, Boosting
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.importance import shuffled_f1_drops
+from tocsin.models.linear import fit_logistic
+from tocsin.models.weights import Balance
+from tocsin.operators.ordered import top_per_group
+from tocsin.operators.splits import holdout_sides, last_hour
+from tocsin.plans.panel.core import CORE_COLUMNS, CORE_FEATURES, panel_core
+from tocsin.plans.training.validation import study_tree
+from tocsin.session import concurrently
+from tocsin.sources.tables import small_table
+
+
+def holdout_model(panel: DataFrame, settings: Boosting = STUDY_BOOSTING) -> tuple[Classifier, DataFrame]:
+    """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
+    earlier, last_week = holdout_sides(panel, last_hour(panel))
+    with TrainingSet(earlier, CORE_COLUMNS, Balance.rounded_class_weight) as train:
+        return train.fit(settings.estimator()), last_week
+
+
+def feature_weights(panel: DataFrame) -> DataFrame:
+    """Every feature's logistic coefficient and its share of a tree's impurity decrease, with balanced classes."""
+    spark, names = panel.sparkSession, CORE_FEATURES.names
+    with TrainingSet(panel, CORE_COLUMNS, Balance.balanced_weight) as train:
+        logistic, tree = concurrently(spark, lambda: fit_logistic(train, c=1.0), lambda: study_tree(train))
+    if train.balance.has_both_classes:
+        weights = {"logistic": logistic.model.coefficients.toArray(), "tree": tree.model.featureImportances.toArray()}
+    else:
+        weights = dict.fromkeys(("logistic", "tree"), [0.0] * len(names))
+    rows = [
+        {"model": model, "feature": name, "weight": float(weight)}
+        for model, values in weights.items()
+        for name, weight in zip(names, values, strict=True)
+    ]
+    return small_table(spark, rows)
+
+
+def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List the features that a linear model and a decision tree rely on most."""
+    weights = feature_weights(panel_core(spark, data_dir))
+    leaders = top_per_group(weights, ["model"], count, F.abs("weight").desc(), "feature")
+    return leaders.select("model", "place", "feature", "weight")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the model's F1 on the held-out week drops when each feature is shuffled."""
+    classifier, test = holdout_model(panel_core(spark, data_dir))
+    return shuffled_f1_drops(test, classifier, CORE_FEATURES)

@@ -1,0 +1,155 @@
+"""Choosing model settings by their mean test F1 over time folds."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.boosting import Boosting, fit_boosting_grid
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.features import with_feature_vector
+from tocsin.models.linear import fit_logistic, fit_support_vectors
+from tocsin.models.trees import CutTree, cut_back, grow_tree, leaf_table, with_leaf
+from tocsin.models.validation import Trial, cross_validate, summarise_candidates, trial_of
+from tocsin.models.weights import Balance, Weighting
+from tocsin.operators.metrics import COUNTS
+from tocsin.operators.ordered import top
+from tocsin.operators.splits import FoldRule
+from tocsin.plans.panel.core import CORE_COLUMNS, panel_core
+from tocsin.plans.training.splits import SHARED_FOLDS
+from tocsin.plans.warehouse import Warehouse
+from tocsin.session import map_concurrently
+from tocsin.sources.commits import Artifact
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import small_table
+
+BOOSTING_GRID = {"max_trees": (100, 300), "max_depth": (4, 6, 8), "learning_rate": (0.05, 0.1)}
+TREE_GRID = {
+    "criterion": ("gini", "entropy"),
+    "max_depth": (5, 10, 20),
+    "min_split_rows": (20, 100),
+    "min_leaf_rows": (20, 50, 100),
+    "split_features": ("all", "sqrt"),
+}
+LOGISTIC_GRID = {"c": (0.01, 1.0, 10.0)}
+SUPPORT_VECTOR_GRID = {"c": (0.01, 0.1, 1.0)}
+
+_RANKING = ("folds", "test_rows", "mean_train_f1", "mean_test_f1", "mean_average_precision", "place")
+
+
+def combinations(grid: dict[str, Sequence]) -> list[dict]:
+    """Every choice of one value per setting."""
+    return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
+
+
+@dataclass(frozen=True)
+class Search:
+    """A ``grid`` of settings, the ``trial`` of all its combinations on one fold, and how to ``fit`` just one."""
+
+    grid: dict[str, Sequence]
+    folds: FoldRule
+    weighting: Weighting
+    trial: Trial
+    fit: Callable[..., Classifier | CutTree]
+
+    def rank(self, panel: DataFrame) -> DataFrame:
+        """The combinations with their ``place``; of equal ones, the earlier in the grid comes first."""
+        candidates = combinations(self.grid)
+        metrics = cross_validate(panel, self.folds, CORE_COLUMNS, self.weighting, self.trial)
+        summary = summarise_candidates(metrics, candidates)
+        return materialize(top(summary, len(candidates), F.desc("mean_test_f1"), "candidate"))
+
+    def tune(self, panel: DataFrame, artifact: Artifact) -> DataFrame:
+        """Rank the combinations, then refit the best on all rows and save it."""
+        ranking = self.rank(panel)
+        best = ranking.where(F.col("place") == 1).select(*self.grid).first()
+        if best:
+            with TrainingSet(panel, CORE_COLUMNS, self.weighting) as train:
+                self.fit(train, **best.asDict()).save(artifact)
+        return ranking.select(*self.grid, *_RANKING)
+
+
+def boosting_search(grid: dict[str, Sequence] = BOOSTING_GRID, row_share: float = 0.8, **fixed) -> Search:
+    """The search over boosted trees; ``fixed`` are further ``Boosting`` settings for all candidates."""
+
+    def settings(**chosen) -> Boosting:
+        return Boosting(row_share=row_share, **fixed, **chosen)
+
+    return Search(
+        grid,
+        SHARED_FOLDS,
+        Balance.combined_weight,
+        trial_of(lambda train: fit_boosting_grid(train, [settings(**chosen) for chosen in combinations(grid)])),
+        lambda train, **chosen: train.fit(settings(**chosen).estimator()),
+    )
+
+
+def tree_search(grid: dict[str, Sequence] = TREE_GRID) -> Search:
+    """The search over single trees. Candidates that differ only in depth or split size share one fit."""
+    growths = combinations({name: grid[name] for name in grid if name not in ("max_depth", "min_split_rows")})
+    limits = list(product(grid["max_depth"], grid["min_split_rows"]))
+    candidates = [
+        {"candidate": number, "tree": growths.index({name: chosen[name] for name in growths[0]})} | chosen
+        for number, chosen in enumerate(combinations(grid))
+    ]
+
+    def trial(train: TrainingSet, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        trees = map_concurrently(spark, lambda growth: grow_tree(train, max(grid["max_depth"]), **growth), growths)
+        placed = with_feature_vector(rows, train.columns).select("role", "alarm", train.weight.alias("weight"), "features")
+        names = [f"leaf_{number}" for number in range(len(trees))]
+        for tree, name in zip(trees, names, strict=True):
+            placed = with_leaf(tree, placed, name)
+        counts = materialize(
+            placed.select("role", "alarm", "weight", F.posexplode(F.array(*names)).alias("tree", "leaf"))
+            .groupBy("tree", "leaf", "role", "alarm")
+            .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+        )
+        trained = counts.where(F.col("role") == "train").join(leaf_table(spark, trees), ["tree", "leaf"])
+        return (
+            counts.join(cut_back(trained, ["tree"], limits), ["tree", "leaf"])
+            .join(small_table(spark, candidates), ["tree", "max_depth", "min_split_rows"])
+            .select(F.col("candidate").cast("int"), "role", "alarm", (F.col("score") > 0.5).cast("int").alias("prediction"), "score", "count")
+        )
+
+    return Search(grid, SHARED_FOLDS, Balance.combined_weight, trial, CutTree.fit)
+
+
+def linear_search(fit: Callable[..., Classifier], grid: dict[str, Sequence], folds: int) -> Search:
+    """The search over a class-balanced linear model, on folds with a week's gap."""
+
+    def fit_all(train: TrainingSet) -> list[Classifier]:
+        return map_concurrently(train.vectors.sparkSession, lambda chosen: fit(train, **chosen), combinations(grid))
+
+    return Search(grid, FoldRule(folds, gap=clock.HOURS_PER_WEEK), Balance.balanced_weight, trial_of(fit_all), fit)
+
+
+def _tune(search: Search, spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.tune(panel_core(spark, data_dir), Warehouse.temporary(spark).tuned_model)
+
+
+def boosted_trees_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune boosted trees over 12 combinations of settings, then refit and save the best."""
+    return _tune(boosting_search(), spark, data_dir)
+
+
+def decision_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a decision tree over 72 combinations of settings, then refit and save the best."""
+    return _tune(tree_search(), spark, data_dir)
+
+
+def linear_svc_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the regularisation of a linear support vector classifier, then refit and save it."""
+    return _tune(linear_search(fit_support_vectors, SUPPORT_VECTOR_GRID, folds=3), spark, data_dir)
+
+
+def logistic_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the regularisation of a logistic regression, showing the confusion counts pooled over folds."""
+    ranking = linear_search(fit_logistic, LOGISTIC_GRID, folds=5).rank(panel_core(spark, data_dir))
+    is_best = (F.col("place") == 1).alias("is_best")
+    return ranking.select("c", "folds", "test_rows", "test_positives", *COUNTS, "mean_test_f1", is_best)

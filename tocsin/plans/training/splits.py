@@ -51,7 +51,7 @@ def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_folds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each region's own hours into five expanding time folds with a week's gap."""
-    return fold_borders(sources_of(spark, data_dir).core_rows().repartition("region_id"), REGION_FOLDS, ["region_id"])
+    return fold_borders(sources_of(spark, data_dir).core_rows(), REGION_FOLDS, ["region_id"])
 
 
 def panel_standardise(spark: SparkSession, data_dir: str) -> DataFrame:

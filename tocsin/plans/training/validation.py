@@ -1,0 +1,107 @@
+"""How well single models do on data that they have not seen."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tocsin.models import learners
+from tocsin.models.boosting import STUDY_BOOSTING, Boosting
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.linear import fit_support_vectors
+from tocsin.models.regional import judge_by_region
+from tocsin.models.trees import grow_tree
+from tocsin.models.validation import cross_validate, run_trial, split_metrics, trial_of
+from tocsin.models.weights import Balance, Weighting
+from tocsin.operators.metrics import COUNTS, summed_counts
+from tocsin.operators.sampling import SEED, stratified_roles
+from tocsin.plans.panel.core import CORE_COLUMNS, PANEL_KEY, panel_core
+from tocsin.plans.training.splits import REGION_FOLDS, SHARED_FOLDS
+from tocsin.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+FAMILIES = (learners.linear_hinge, learners.decision_tree, learners.random_forest, learners.boosted_trees)
+
+_TEST_COUNTS = ("test_rows", "test_positives", *COUNTS)
+_METRICS = ("train_f1", "test_f1", "precision_score", "recall_score", "mcc", "roc_auc", "average_precision")
+
+
+def study_tree(train: TrainingSet) -> Classifier:
+    """The untuned decision tree that studies start from."""
+    return grow_tree(train, max_depth=10, min_leaf_rows=50)
+
+
+def validate(panel: DataFrame, weighting: Weighting, fit: Callable[[TrainingSet], Classifier]) -> DataFrame:
+    """All metrics of one model per time fold, with the mean and spread of its test F1 over the folds."""
+    metrics = cross_validate(panel, SHARED_FOLDS, CORE_COLUMNS, weighting, trial_of(lambda train: [fit(train)]))
+    log.info("Confusion counts pooled over the folds: %s.", metrics.agg(*summed_counts()).first().asDict())
+    folds = Window.partitionBy()
+    return metrics.select(
+        "fold",
+        *_TEST_COUNTS,
+        *_METRICS,
+        F.avg("test_f1").over(folds).alias("mean_test_f1"),
+        F.stddev_pop("test_f1").over(folds).alias("std_test_f1"),
+    )
+
+
+def compare_families(panel: DataFrame) -> DataFrame:
+    """Per model family and fold, the counts summed and the F1 averaged over the regions' own models."""
+    comparison = materialize(
+        judge_by_region(panel, REGION_FOLDS, CORE_COLUMNS, FAMILIES)
+        .groupBy("family", "fold")
+        .agg(
+            F.count("*").alias("region_count"),
+            *(F.sum(name).alias(name) for name in _TEST_COUNTS),
+            *(F.avg(name).alias(f"mean_{name}") for name in ("train_f1", "test_f1")),
+        )
+    )
+    for family in comparison.groupBy("family").agg(F.avg("mean_test_f1"), F.stddev_pop("mean_test_f1")).collect():
+        log.info("%s: test F1 %.3f ± %.3f over the folds.", *family)
+    return comparison
+
+
+def boosted_trees_validation(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_BOOSTING) -> DataFrame:
+    """Validate class-weighted boosted trees on time folds."""
+    panel = panel_core(spark, data_dir)
+    return validate(panel, Balance.rounded_class_weight, lambda train: train.fit(settings.estimator()))
+
+
+def decision_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the untuned, class-balanced decision tree on time folds, as a baseline for its search."""
+    return validate(panel_core(spark, data_dir), Balance.balanced_weight, study_tree)
+
+
+def random_forest_validation(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 6) -> DataFrame:
+    """Validate one class-balanced random forest for all regions on time folds."""
+
+    def fit(train: TrainingSet) -> Classifier:
+        return train.fit(RandomForestClassifier(weightCol="weight", numTrees=trees, maxDepth=depth, seed=SEED))
+
+    return validate(panel_core(spark, data_dir), Balance.balanced_weight, fit)
+
+
+def linear_svc_random_split(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """Score a linear support vector classifier on a random 80/20 split, to compare with time folds."""
+    rows = materialize(stratified_roles(panel_core(spark, data_dir), PANEL_KEY, "alarm"))
+    trial = trial_of(lambda train: [fit_support_vectors(train, c)])
+    metrics = split_metrics(run_trial(rows, CORE_COLUMNS, Balance.balanced_weight, trial), ["candidate"])
+    return metrics.select("train_rows", *_TEST_COUNTS, *_METRICS)
+
+
+def linear_regression_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a separate least-squares baseline for every region and time fold, and score it as a classifier."""
+    results = judge_by_region(panel_core(spark, data_dir), REGION_FOLDS, CORE_COLUMNS, [learners.least_squares])
+    return results.withColumn("train_mse", F.round("train_mse", 6)).select(
+        "region_id", "fold", "train_rows", *_TEST_COUNTS, "train_mse", "train_f1", "test_f1", "mcc", "average_precision"
+    )
+
+
+def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare four model families on the same rows, with a model per region and time fold."""
+    return compare_families(panel_core(spark, data_dir))

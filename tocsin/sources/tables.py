@@ -8,6 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +98,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns, which the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
+def small_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A table of settings or model attributes. Going through Arrow keeps Python workers out of its plan."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

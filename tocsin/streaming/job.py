@@ -57,12 +57,12 @@ class StreamJob(ABC):
         return self.result()
 
     @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+    def replay(cls, spark: SparkSession, data_dir: str, **options) -> DataFrame:
         """Stream a stored table through a new job: its earlier half, then its later half."""
         raw, arrival = RawTables(spark, data_dir), ARRIVAL[cls.source]
         rows = raw[cls.source]
         is_early = has_arrived(rows, arrival, halfway(rows, arrival))
-        job = cls(raw, scratch_path(spark, "stream"))
+        job = cls(raw, scratch_path(spark, "stream"), **options)
         return job.consume([rows.where(is_early), rows.where(~is_early)], scratch_path(spark, "inbox"))
 
 

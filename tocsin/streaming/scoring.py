@@ -1,0 +1,73 @@
+"""Scoring region hours with a saved model as alert records arrive."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.models.classifier import Classifier
+from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour
+from tocsin.plans.alerts.store import feed_marks, load_records, seed_alarms
+from tocsin.plans.panel.core import PANEL_KEY, PanelSources, sources_of
+from tocsin.plans.training.importance import holdout_model
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.commits import Artifact
+from tocsin.sources.scratch import materialize
+from tocsin.sources.store import Layout
+from tocsin.sources.tables import RawTables
+from tocsin.streaming.alerts import FeedJob
+
+
+class HourScoring(FeedJob):
+    """The scores of all core panel rows from the hour ``first_hour`` on.
+
+    The job keeps its own alarm store, seeded from the history; links, weather and chat come from ``sources``.
+    An alarm only affects later hours, so each batch scores the hours that are new and those after its earliest
+    alarm again.
+    """
+
+    layout = Layout(
+        "region_id bigint, utc_hour timestamp, alarm_status_1h_ago int, neighbor_alarm_count bigint, "
+        "probability double, prediction int",
+        key=PANEL_KEY,
+        time="utc_hour",
+    )
+
+    def __init__(self, raw: RawTables, folder: str, model: Artifact, sources: PanelSources, first_hour: int) -> None:
+        super().__init__(raw, folder)
+        self.classifier = Classifier.load(model)
+        self.sources = sources
+        self.first_hour = first_hour
+        self.house = Warehouse(raw.spark, folder)
+        seed_alarms(raw, self.house)
+        self._score()
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        records = materialize(self.parse(rows))
+        load_records(records, self.house)
+        self._score(feed_marks(records).agg(F.min(clock.to_real("wall_hour"))).first()[0], batch=batch)
+
+    def _score(self, changed_from: int | None = None, **mark) -> None:
+        """Score the hours that are new or changed. Doing so twice is harmless."""
+        start = self.table.mark.get("next_hour", self.first_hour)
+        if changed_from is not None:
+            start = max(self.first_hour, min(start, changed_from))
+        last = last_alarm_hour(self.house.alarms)
+        if last is None or last < start:
+            return
+        sources = replace(self.sources, grid=AlarmGrid.from_store(self.raw["regions"], self.house.alarms, start, last))
+        scores = self.classifier.score(sources.complete(sources.joined().where(F.col("hour_no") >= start)))
+        shown = {"alarm_status_1h_ago": F.col("alarm_status_lags")[0], "probability": F.col("score")}
+        self.table.upsert(scores.withColumns(shown), next_hour=last + 1, **mark)
+
+
+def stream_hour_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model on all but the last week, then score that week's hours as the feed arrives."""
+    sources, model = sources_of(spark, data_dir), Warehouse.temporary(spark).alarm_model
+    classifier, test = holdout_model(materialize(sources.core_rows()))
+    classifier.save(model)
+    first_hour = test.agg(clock.hour_no(F.min("utc_hour"))).first()[0]
+    return HourScoring.replay(spark, data_dir, model=model, sources=sources, first_hour=first_hour)
