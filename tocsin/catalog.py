@@ -1,0 +1,31 @@
+"""Finding the jobs by name: they are the public functions that take ``(spark, data_dir)``."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tocsin import plans, streaming
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
+def jobs() -> dict[str, Job]:
+    """All jobs, sorted by name."""
+    found = {}
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+    return dict(sorted(found.items()))

@@ -12,6 +12,7 @@ from tocsin.plans.forecast.horizon import known_ahead, model_scorer, starting_st
 from tocsin.plans.panel.core import PanelSources, sources_of
 from tocsin.plans.training.importance import holdout_model
 from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
 
 
 def replay_forecasts(origins: DataFrame, sources: PanelSources, classifier: Classifier) -> DataFrame:
@@ -30,7 +31,7 @@ def replay_forecasts(origins: DataFrame, sources: PanelSources, classifier: Clas
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast from every hour of the held-out week and measure how quality falls with each step."""
-    sources = sources_of(spark, data_dir)
+    sources = sources_of(RawTables(spark, data_dir))
     classifier, test = holdout_model(materialize(sources.core_rows()))
     cases = replay_forecasts(test, sources, classifier).withColumnRenamed("raw_probability", "score")
     return evaluate(cases, ["step"]).select("step", "cases", "positives", *COUNTS, "f1", "roc_auc")

@@ -14,6 +14,7 @@ from tocsin.plans.chat.store import CHAT_FEATURES
 from tocsin.plans.panel.core import CALENDAR_FEATURES, sources_of
 from tocsin.plans.weather.grid import WEATHER_FEATURES
 from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
 
 KNOWN_AHEAD = (*WEATHER_FEATURES, *CALENDAR_FEATURES)
 
@@ -54,7 +55,7 @@ def model_scorer(classifier: Classifier, known: DataFrame) -> Scorer:
 
 def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare weather, calendar and the latest chat values for the 25 hours from the panel's last on."""
-    sources = sources_of(spark, data_dir)
+    sources = sources_of(RawTables(spark, data_dir))
     panel = sources.core_rows()
     origin = last_hour(panel) or 0
     steps = F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS)))

@@ -75,9 +75,14 @@ class PanelSources:
         return self.complete(self.joined())
 
 
-def sources_of(spark: SparkSession, data_dir: str) -> PanelSources:
+def sources_of(raw: RawTables) -> PanelSources:
     """The panel's sources for a folder of raw tables."""
-    return PanelSources.from_raw(RawTables(spark, data_dir), Warehouse.temporary(spark))
+    return PanelSources.from_raw(raw, Warehouse.temporary(raw.spark))
+
+
+def core_rows_of(raw: RawTables) -> DataFrame:
+    """The core panel unwritten, for jobs that read it once or need few of its columns."""
+    return sources_of(raw).core_rows()
 
 
 def coverage(sources: PanelSources) -> DataFrame:
@@ -107,4 +112,4 @@ def panel_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per region for every grid hour that the panel loses, and why."""
-    return coverage(sources_of(spark, data_dir))
+    return coverage(sources_of(RawTables(spark, data_dir)))

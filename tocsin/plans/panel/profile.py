@@ -12,8 +12,9 @@ from tocsin.models.features import FeatureSet
 from tocsin.operators.ordered import both_ends
 from tocsin.operators.profile import QUARTILES, density_grid, exact_summary, sketched_summary, with_shares
 from tocsin.operators.sampling import sample_rows
-from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, sources_of
+from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, core_rows_of
 from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
 
 PLOTTED_FEATURES = ("temp", "humidity", "windspeed", "messages_count")
 ALL_DAYS = -1
@@ -60,26 +61,26 @@ def class_histograms(panel: DataFrame, features: Sequence[str], bins: int = 40,
 
 def panel_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten features most positively and the five most negatively correlated with alarms."""
-    correlations = materialize(target_correlations(sources_of(spark, data_dir).core_rows(), CORE_FEATURES))
+    correlations = materialize(target_correlations(core_rows_of(RawTables(spark, data_dir)), CORE_FEATURES))
     return both_ends(correlations, "r", "feature", highest=10, lowest=5)
 
 
 def panel_class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare temperature and chat volume between alarm and calm hours on each weekday."""
-    return class_quartiles(sources_of(spark, data_dir).core_rows(), ("temp", "messages_count"))
+    return class_quartiles(core_rows_of(RawTables(spark, data_dir)), ("temp", "messages_count"))
 
 
 def panel_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distributions of weather and chat features between alarm and calm hours."""
-    return class_histograms(sources_of(spark, data_dir).core_rows(), PLOTTED_FEATURES)
+    return class_histograms(core_rows_of(RawTables(spark, data_dir)), PLOTTED_FEATURES)
 
 
 def panel_class_density(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Show at which temperatures and humidities alarm hours and calm hours lie, on one common grid."""
-    return density_grid(sources_of(spark, data_dir).core_rows(), ["temp", "humidity"], bins, by=["alarm"])
+    return density_grid(core_rows_of(RawTables(spark, data_dir)), ["temp", "humidity"], bins, by=["alarm"])
 
 
 def panel_sample(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
     """Draw a repeatable uniform sample of panel rows for plots."""
-    rows = sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm", *PLOTTED_FEATURES)
+    rows = core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm", *PLOTTED_FEATURES)
     return sample_rows(rows, PANEL_KEY, count)

@@ -10,9 +10,10 @@ from tocsin.models.scaling import fit_scaling, standardise
 from tocsin.models.weights import Balance
 from tocsin.operators.sampling import stratified_roles
 from tocsin.operators.splits import HISTORY_HOURS, HOLDOUT_HOURS, FoldRule, fold_borders, holdout, last_hour
-from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, panel_core, sources_of
+from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, panel_core, core_rows_of
 from tocsin.plans.warehouse import Warehouse
 from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
 
 # The gaps keep the lags of test rows from overlapping the hours that were trained on.
 SHARED_FOLDS = FoldRule(count=10, gap=clock.HOURS_PER_DAY, max_train_hours=HISTORY_HOURS)
@@ -35,23 +36,23 @@ def weighted_holdout(panel: DataFrame) -> DataFrame:
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last week and weight training rows so that alarm hours and changes of state count more."""
     last_state = F.slice("alarm_status_lags", 1, 1).alias("alarm_status_lags")
-    return weighted_holdout(materialize(sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm", last_state)))
+    return weighted_holdout(materialize(core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm", last_state)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the panel at random into 80% training and 20% test rows, keeping the class balance."""
-    labels = materialize(sources_of(spark, data_dir).core_rows().select(*PANEL_KEY, "alarm"))
+    labels = materialize(core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm"))
     return stratified_roles(labels, PANEL_KEY, "alarm")
 
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the panel into ten expanding time folds with a day's gap, with the same borders for all regions."""
-    return fold_borders(sources_of(spark, data_dir).core_rows(), SHARED_FOLDS)
+    return fold_borders(core_rows_of(RawTables(spark, data_dir)), SHARED_FOLDS)
 
 
 def time_folds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each region's own hours into five expanding time folds with a week's gap."""
-    return fold_borders(sources_of(spark, data_dir).core_rows(), REGION_FOLDS, ["region_id"])
+    return fold_borders(core_rows_of(RawTables(spark, data_dir)), REGION_FOLDS, ["region_id"])
 
 
 def panel_standardise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ class HourScoring(FeedJob):
 
 def stream_hour_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model on all but the last week, then score that week's hours as the feed arrives."""
-    sources, model = sources_of(spark, data_dir), Warehouse.temporary(spark).alarm_model
+    sources, model = sources_of(RawTables(spark, data_dir)), Warehouse.temporary(spark).alarm_model
     classifier, test = holdout_model(materialize(sources.core_rows()))
     classifier.save(model)
     first_hour = test.agg(clock.hour_no(F.min("utc_hour"))).first()[0]
