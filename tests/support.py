@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tocsin.sources.folders import Location
 
 
 def sample_dir(scale: str) -> str:
@@ -78,3 +87,56 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """Rows given as tuples, or as dicts whose missing columns are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def evaluated(spark: SparkSession, expression: Callable[[Column], Column], values: list, kind: str) -> list:
+    """An expression's result for each of the values."""
+    rows = table(spark, [(value,) for value in values], f"value {kind}")
+    return [result for (result,) in tuples(rows.select(expression(rows.value).alias("result")))]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def roc_auc(labels, scores) -> float:
+    """By comparing every alarm with every calm case."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+class Crash(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def crash_at_commit(number: int) -> Iterator[None]:
+    """Let the given commit, counted from 1, and all later ones fail after their data has been written."""
+    commits, add_file = count(1), Location.add_file
+
+    def failing(folder: Location, name: str, text: str) -> bool:
+        if next(commits) >= number:
+            raise Crash
+        return add_file(folder, name, text)
+
+    with patch.object(Location, "add_file", failing):
+        yield

@@ -36,6 +36,11 @@ def whole_numbers(numbers: range) -> Column:
     return F.slice(F.sequence(F.lit(numbers.start), F.lit(numbers.start + len(numbers))), 1, len(numbers))
 
 
+def bits_at(column: str, positions: range) -> Column:
+    """Some bits of an integer column, as an array of 0 and 1."""
+    return F.expr(f"array({', '.join(f'int(shiftright({column}, {position}) & 1)' for position in positions)})")
+
+
 def array_sum(values: Column, kind: str = "double") -> Column:
     """The sum of an array's elements."""
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)

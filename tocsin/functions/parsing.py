@@ -41,3 +41,11 @@ def feed_minute(text: Column) -> Column:
 def before_comma(address: Column) -> Column:
     """The city of an address like 'City,Country'."""
     return F.substring_index(address, ",", 1)
+
+
+def once(parsed: Column) -> Column:
+    """The same value as a whole column, computed once per row.
+
+    Spark copies a column's expression into every later filter on it, except past a generator.
+    """
+    return F.explode(F.array(parsed))

@@ -43,11 +43,3 @@ def report_body(text: Column) -> Column:
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether any of the parts occurs in the text, even inside a word."""
     return reduce(or_, (text.contains(part) for part in parts))
-
-
-def phrases(words: Column, size: int) -> Column:
-    """Every run of ``size`` adjacent words, joined by spaces. ``words`` should be a plain column."""
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(
-        openers, lambda word, at: F.concat_ws(" ", word, *(words[at + ahead] for ahead in range(1, size)))
-    )

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,13 +28,14 @@ _VOCABULARY_SCHEMA = "term string, term_index int, idf double"
 _AXES_SCHEMA = "term_index bigint, mean double, centres array<double>, loadings array<double>"
 
 
-def _vectors(documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> DataFrame:
+def _vectors(documents: DataFrame, key: str, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document's TF-IDF vector as ``indices`` and ``weights``; both are empty if no term is known."""
-    weighed = documents.select(key).join(tfidf.weigh(documents, key, terms, vocabulary), key, "left")
-    return weighed.select(
+    entries = F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("entries")
+    weighed = tfidf.weigh(counts, key, vocabulary).groupBy(key).agg(entries)
+    return documents.select(key).join(weighed, key, "left").select(
         key,
         F.coalesce("entries.term_index", F.array()).alias("indices"),
-        F.coalesce("weights", F.array()).alias("weights"),
+        F.coalesce("entries.weight", F.array()).alias("weights"),
     )
 
 
@@ -57,14 +58,14 @@ class TopicModel:
     loadings: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> TopicModel:
-        """Fit clusters and components on the documents' vectors over the given ``term`` and ``idf`` table."""
+    def fit(cls, documents: DataFrame, key: str, vocabulary: DataFrame, counts: DataFrame) -> TopicModel:
+        """Fit clusters and components on documents, given what ``tfidf.fit_vocabulary`` made of them."""
         numbered = number_rows(vocabulary.select("term", "idf"), ["term"], "place")
         indexed = materialize(numbered.select("term", (F.col("place") - 1).cast("int").alias("term_index"), "idf"))
         width = indexed.count()
         if not width:
             raise EmptyInputError("There are too few distinct reports to fit topics on.")
-        vectors = materialize(_vectors(documents, key, terms, indexed))
+        vectors = materialize(_vectors(documents, key, counts, indexed))
         centres, components = concurrently(
             documents.sparkSession,
             lambda: _cluster_centres(vectors, key, width),
@@ -88,15 +89,16 @@ class TopicModel:
         vocabulary = artifact.spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
         return cls(vocabulary, mean[:, 0], centres, loadings)
 
-    def describe(self, documents: DataFrame, key: str, terms: Column) -> DataFrame:
-        """Each document's ``cluster``, the nearest centre, and its ``components``.
+    def describe(self, documents: DataFrame, key: str, occurrences: DataFrame) -> DataFrame:
+        """Each document's ``cluster``, the nearest centre, and its ``components``, from its terms.
 
         The nearest centre c is the one with the greatest x·c - |c|²/2, so one product gives both results.
         """
         clusters, components = self.centres.shape[1], self.loadings.shape[1]
         matrix = np.hstack([self.centres, self.loadings])
         offset = np.concatenate([-(self.centres**2).sum(axis=0) / 2, -self.mean @ self.loadings])
-        mapped = _vectors(documents, key, terms, self.vocabulary).select(
+        counts = tfidf.term_counts(occurrences, key, self.vocabulary)
+        mapped = _vectors(documents, key, counts, self.vocabulary).select(
             key, affine_map(documents.sparkSession, matrix, offset).alias("mapped")
         )
         closeness = F.slice("mapped", 1, clusters)

@@ -8,56 +8,66 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.numbers import bits_at
 from tocsin.operators.graph import gather
 from tocsin.sources.scratch import materialize
 
 HORIZON_HOURS = 24
+LAG_HOURS = 24
 
 # Adds ``raw_probability`` and ``prediction`` to the rows of one step.
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def _pushed(lags: str, newest: Column) -> Column:
-    return F.concat(F.array(newest), F.slice(lags, 1, F.size(lags) - 1))
+def _required(value: Column) -> Column:
+    return F.coalesce(value, F.raise_error("A forecast step has a null lag."))
+
+
+def _first_state(start: DataFrame) -> DataFrame:
+    """A region's own lags travel as the bits of one integer, the newest lowest."""
+    history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: bits * 2 + alarm)
+    return start.withColumns(
+        {
+            "step": F.lit(0),
+            "history": _required(history),
+            "alarms_count_lags": F.transform("alarms_count_lags", _required),
+            "neighbor_alarm_count": _required(F.col("neighbor_alarm_count")),
+        }
+    ).drop("alarm_status_lags")
 
 
 def _next_state(scored: DataFrame, links: DataFrame) -> DataFrame:
     """Move one hour on. Regions that are not being forecast from an origin count as calm."""
-    alarmed = scored.where(F.col("prediction") == 1).select("origin", "region_id")
-    nearby = gather(alarmed, links, ["origin"], F.count("*").alias("nearby"))
-    everywhere = alarmed.groupBy("origin").agg(F.count("*").alias("everywhere"))
+    alarmed, count = scored.where("prediction = 1"), F.count("*")
     return (
-        scored.join(nearby, ["origin", "region_id"], "left")
-        .join(everywhere, "origin", "left")
+        scored.join(gather(alarmed, links, ["origin"], count.alias("nearby")), ["region_id", "origin"], "left")
+        .join(alarmed.groupBy("origin").agg(count.alias("everywhere")), "origin", "left")
         .withColumns(
             {
-                "step": F.col("step") + 1,
-                "alarm_status_lags": _pushed("alarm_status_lags", F.col("prediction")),
-                "alarms_count_lags": _pushed("alarms_count_lags", F.coalesce("everywhere", F.lit(0))),
-                "neighbor_alarm_count": F.coalesce("nearby", F.lit(0)),
+                "step": F.expr("step + 1"),
+                "history": _required(F.expr(f"(history * 2 + prediction) % {2**LAG_HOURS}")),
+                "alarms_count_lags": F.expr(
+                    f"concat(array(coalesce(everywhere, 0)), slice(alarms_count_lags, 1, {LAG_HOURS - 1}))"
+                ),
+                "neighbor_alarm_count": F.expr("coalesce(nearby, 0)"),
             }
         )
     )
 
 
-def _checked(state: DataFrame) -> DataFrame:
-    lags = F.concat("alarm_status_lags", "alarms_count_lags", F.array("neighbor_alarm_count"))
-    complete = F.when(F.forall(lags, lambda lag: lag.isNotNull()), F.col("step"))
-    return state.withColumn("step", complete.otherwise(F.raise_error("A forecast step has a null lag.")))
-
-
 def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int = HORIZON_HOURS) -> DataFrame:
     """Forecast ``step`` 0 to ``horizon`` from any number of origins at once.
 
     ``start`` has one row per ``origin`` (an hour number) and ``region_id``, with ``alarm_status_lags``,
     ``alarms_count_lags`` and ``neighbor_alarm_count`` as known at the origin; further columns are handed to
     every step unchanged. Regions affect each other, so steps run in turn, but each is spread over all regions
-    and origins and written out before the next begins.
+    and origins and written out before the next begins. A null lag at any step fails the job.
     """
-    state, steps = start.withColumn("step", F.lit(0)), []
-    columns = state.columns
+    state, steps = _first_state(start), []
+    carried, own_lags = state.columns, bits_at("history", range(LAG_HOURS))
     for step in range(horizon + 1):
         if step:
-            state = _next_state(steps[-1], links).select(*columns)
-        steps.append(materialize(score(_checked(state)).select(*columns, "raw_probability", "prediction")))
-    return reduce(DataFrame.unionByName, steps)
+            state = _next_state(steps[-1], links)
+        scored = score(state.withColumn("alarm_status_lags", own_lags))
+        steps.append(materialize(scored.selectExpr(*carried, "raw_probability", "prediction")))
+    return reduce(DataFrame.union, steps).drop("history")

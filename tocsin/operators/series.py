@@ -23,16 +23,31 @@ def so_far(position: Column | str, by: Sequence[str] = ()) -> WindowSpec:
     return timeline(position, by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def fill_gaps(series: DataFrame, position: str, by: Sequence[str] = (), through: int | None = None) -> DataFrame:
-    """Add a row of nulls for every missing whole-number position, up to the last or on to ``through``."""
-    here = F.col(position)
-    end = F.coalesce(F.lead(here).over(timeline(position, by)) - 1, F.greatest(here, F.lit(through)))
-    spans = series.withColumn("gap_end", end).withColumn("filled", F.explode(F.sequence(here, "gap_end")))
-    values = (name for name in series.columns if name != position and name not in by)
-    is_own = F.col("filled") == here
-    return spans.select(
-        *by, F.col("filled").alias(position), *(F.when(is_own, F.col(name)).alias(name) for name in values)
-    )
+def fill_gaps(
+    series: DataFrame,
+    position: str,
+    by: Sequence[str] = (),
+    through: int | None = None,
+    carry: Mapping[str, int | None] | None = None,
+    order: str | None = None,
+) -> DataFrame:
+    """Add a row of nulls for every missing whole-number position, up to the last or on to ``through``.
+
+    In the ``carry`` columns a null, new or old, takes the latest earlier value, if that is no further back
+    than the column's limit (None for any distance). Values are carried before the gaps are unfolded, so the
+    series is sorted once; ``order`` may name a column of the same order that it is sorted by already.
+    """
+    here, filled, carry = F.col(position), F.col("filled"), carry or {}
+    following, frame = F.lead(here).over(timeline(order or position, by)), so_far(order or position, by)
+    windowed = {"gap_end": F.coalesce(following - 1, F.greatest(here, F.lit(through)))}
+    shown = {name: F.when(filled == here, F.col(name)) for name in series.columns if name not in (*by, position)}
+    for name, limit in carry.items():
+        windowed[name], shown[name] = F.last(name, ignorenulls=True).over(frame), F.col(name)
+        if limit is not None:
+            windowed[f"{name}_seen"] = F.max(F.when(F.col(name).isNotNull(), here)).over(frame)
+            shown[name] = F.when(filled - F.col(f"{name}_seen") <= limit, F.col(name))
+    unfolded = series.withColumns(windowed).withColumn("filled", F.explode(F.sequence(here, "gap_end")))
+    return unfolded.select(*by, filled.alias(position), *(value.alias(name) for name, value in shown.items()))
 
 
 def forward_fill(
@@ -40,15 +55,17 @@ def forward_fill(
     columns: Sequence[str],
     position: Column | str,
     by: Sequence[str] = (),
-    max_age: Mapping[str, int] | None = None,
+    skip: Column | None = None,
 ) -> DataFrame:
-    """Replace nulls by the latest earlier value; ``max_age`` limits how far back it may lie, per column."""
+    """Replace nulls by the latest earlier value. Rows for which ``skip`` holds neither give nor take one."""
     frame = so_far(position, by)
-    filled = {name: F.last(name, ignorenulls=True).over(frame) for name in columns}
-    for name, limit in (max_age or {}).items():
-        last_seen = F.max(F.when(F.col(name).isNotNull(), F.col(position))).over(frame)
-        filled[name] = F.when(F.col(position) - last_seen <= limit, filled[name])
-    return series.withColumns(filled)
+
+    def filled(value: Column) -> Column:
+        if skip is None:
+            return F.last(value, ignorenulls=True).over(frame)
+        return F.when(skip, value).otherwise(F.last(F.when(~skip, value), ignorenulls=True).over(frame))
+
+    return series.withColumns({name: filled(F.col(name)) for name in columns})
 
 
 def backward_fill(series: DataFrame, columns: Sequence[str], position: str, by: Sequence[str] = ()) -> DataFrame:

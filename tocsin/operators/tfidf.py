@@ -6,10 +6,11 @@ MLlib's ``IDF`` gives a term found in every document no weight and does not scal
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.numbers import norm
+from tocsin.sources.scratch import broadcast_if_small, materialize
 
 
 def smooth_idf(document_frequency: Column, documents: int) -> Column:
@@ -17,37 +18,33 @@ def smooth_idf(document_frequency: Column, documents: int) -> Column:
     return F.log((1 + documents) / (1 + document_frequency)) + 1
 
 
-def fit_vocabulary(documents: DataFrame, terms: Column, min_percent: int, max_percent: int) -> DataFrame:
-    """``term``, ``df`` and ``idf`` of the terms found in the given share of the documents.
-
-    At most 100 / ``min_percent`` times the terms of an average document can qualify, so the vocabulary does
-    not grow with their number.
-    """
-    count = documents.count()
-    return (
-        documents.select(F.explode(F.array_distinct(terms)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .where((100 * F.col("df")).between(min_percent * count, max_percent * count))
-        .withColumn("idf", smooth_idf(F.col("df"), count))
-    )
+def term_counts(occurrences: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """``tf`` per document and vocabulary ``term``, from one row per occurrence."""
+    return occurrences.join(vocabulary.select("term"), "term").groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
-def weigh(documents: DataFrame, key: str, terms: Column, vocabulary: DataFrame) -> DataFrame:
-    """One row per document with known terms: its ``entries`` in term order and their unit ``weights``.
+def fit_vocabulary(
+    occurrences: DataFrame, key: str, documents: int, min_percent: int, max_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """``term``, ``df`` and ``idf`` of the terms in the given share of the documents, and ``term_counts``.
 
-    An entry is the term's vocabulary row plus ``tf``, its count in the document.
+    A term cannot be in more documents than it has occurrences, so a plain count first rules out the long tail
+    of rare ones. At most 100 / ``min_percent`` times the terms of an average document pass that test, so the
+    vocabulary does not grow with the number of documents.
     """
-    raw_weights = F.transform("entries", lambda entry: entry.tf * entry.idf)
-    return (
-        documents.select(key, F.explode(terms).alias("term"))
-        .join(vocabulary, "term")
-        .groupBy(key, *vocabulary.columns)
-        .agg(F.count("*").alias("tf"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(*vocabulary.columns, "tf"))).alias("entries"))
-        .withColumn("weights", unit_length(raw_weights))
-    )
+    least, most = min_percent * documents, max_percent * documents
+    frequent = broadcast_if_small(occurrences.groupBy("term").count().where(100 * F.col("count") >= least))
+    counts = materialize(term_counts(occurrences, key, frequent))
+    frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
+    kept = frequencies.where((100 * F.col("df")).between(least, most))
+    return kept.withColumn("idf", smooth_idf(F.col("df"), documents)), counts
+
+
+def weigh(counts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """The ``term_counts`` of vocabulary terms, with the vocabulary's columns and their unit-length ``weight``."""
+    raw = F.col("tf") * F.col("idf")
+    document = Window.partitionBy(key).orderBy(raw).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.join(vocabulary, "term").withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(document)))
 
 
 def unit_length(vector: Column) -> Column:

@@ -70,6 +70,20 @@ def lexicon_rules(lexicon: DataFrame, stop_kind: str, lemmatise: bool = False) -
     return WordRules(lexicon.where(is_stop | is_lemma).groupBy("word").agg(replacement.alias("replacement")))
 
 
+def explode_phrases(documents: DataFrame, keep: Sequence[str], sizes: range) -> DataFrame:
+    """One row of the ``keep`` columns and a ``term`` for every run of adjacent ``words`` of the given sizes.
+
+    Runs are built after exploding, where Spark generates code, and not with interpreted array functions.
+    """
+
+    def run(size: int) -> Column:
+        later = (part for ahead in range(1, size) for part in (F.lit(" "), F.get("words", F.col("at") + ahead)))
+        return F.concat("word", *later)
+
+    starts = documents.select(*keep, "words", F.posexplode("words").alias("at", "word"))
+    return starts.select(*keep, F.explode(F.array(*map(run, sizes))).alias("term")).where(F.col("term").isNotNull())
+
+
 def count_words(rows: DataFrame, words: Column | str, name: str = "term") -> DataFrame:
     """The ``occurrences`` of every word over all lists."""
     return rows.select(F.explode(words).alias(name)).groupBy(name).agg(F.count("*").alias("occurrences"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import FIRST_DAY
-from tocsin.functions.parsing import feed_minute
+from tocsin.functions.parsing import feed_minute, once
 from tocsin.operators.dedupe import keep_last
 from tocsin.operators.intervals import merge_intervals
 from tocsin.plans.alerts.areas import areas_of
-from tocsin.sources.tables import RawTables
+from tocsin.sources.tables import RawTables, spread
 
 # The day that the service gives as the end of an alert that is still running.
 OPEN_END_DAY = "0001-01-01"
@@ -30,7 +30,8 @@ def parse_feed(feed: DataFrame, areas: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        feed.withColumns({"start_time": feed_minute(F.col("start_date")), "end_time": feed_minute(end_text)})
+        feed.withColumn("start_time", once(feed_minute(F.col("start_date"))))
+        .withColumn("end_time", once(feed_minute(end_text)))
         .withColumns({"is_open": is_open, "end_time": F.when(~is_open, end)})
         .join(areas, "area_id", "left")
         .withColumn("status", status)
@@ -61,7 +62,7 @@ def alarm_periods(records: DataFrame) -> DataFrame:
 
 def records_of(raw: RawTables) -> DataFrame:
     """The parsed feed of a folder of raw tables."""
-    return parse_feed(raw["alert_feed"], areas_of(raw))
+    return parse_feed(spread(raw["alert_feed"]), areas_of(raw))
 
 
 def alert_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

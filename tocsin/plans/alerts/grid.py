@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
-from tocsin.functions.numbers import whole_numbers
+from tocsin.functions.numbers import bits_at, whole_numbers
 from tocsin.operators.graph import gather, hops_to_nearest, known_links
 from tocsin.operators.profile import by_grain
+from tocsin.operators.rollout import LAG_HOURS
 from tocsin.operators.series import so_far, timeline
 from tocsin.plans.alerts.store import marks_of
-from tocsin.session import core_count
-from tocsin.sources.scratch import materialize
+from tocsin.session import concurrently, core_count
+from tocsin.sources.scratch import broadcast_if_small, materialize
 from tocsin.sources.store import Store
 from tocsin.sources.tables import RawTables
 
-LAG_HOURS = 24
 STATUS_LAGS = tuple(f"alarm_status_{hours}h_ago" for hours in range(1, LAG_HOURS + 1))
 COUNT_LAGS = tuple(f"alarms_count_{hours}h_ago" for hours in range(1, LAG_HOURS + 1))
 LAG_FEATURES = ("alarm_status_lags", "alarms_count_lags", "neighbor_alarm_count")
@@ -82,35 +82,49 @@ class AlarmGrid:
         doubled = self.alarmed.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
         return doubled.groupBy("region_id", "day").agg(F.bit_or(bit).alias("bits"))
 
-    def cells(self, links: DataFrame | None = None) -> DataFrame:
-        """One row per ``region_id`` and ``hour_no``. Bit k of ``recent`` is the alarm k hours earlier.
+    def days(self, links: DataFrame | None = None) -> DataFrame:
+        """The packed alarms of every region and ``day``.
 
-        With ``links`` there is also ``neighbor_alarm_count``: the regions that list this one and were
-        alarmed in the hour before.
+        With ``links`` there is also ``nearby``: for each hour, counted from the day's end, how many of the
+        regions that list this one were alarmed in the hour before.
         """
         packed, key = self._packed_days(), ["region_id", "day"]
-        day_numbers = range(self.hours.start // LAG_HOURS, -(-self.hours.stop // LAG_HOURS))
-        days = (
-            self.regions.select("region_id", F.explode(whole_numbers(day_numbers).cast("array<long>")).alias("day"))
-            .repartition(core_count(self.regions.sparkSession), *key)
-            .join(packed, key, "left")
-        )
-        age = F.col("age")
-        recent = F.call_function("shiftright", F.coalesce("bits", F.lit(0)), age)
-        hour = (F.col("day") + 1) * LAG_HOURS - 1 - age
-        columns = [hour.alias("hour_no"), recent.alias("recent"), _bit(recent, 0).alias("alarm")]
+        numbers = whole_numbers(range(self.hours.start // LAG_HOURS, -(-self.hours.stop // LAG_HOURS)))
+        every_day = self.regions.select("region_id", F.explode(numbers.cast("array<long>")).alias("day"))
+        days = every_day.repartition(core_count(self.regions.sparkSession), *key).join(packed, key, "left")
         if links is not None:
-            counts = F.array(*(F.sum(_bit(F.col("bits"), n + 1)) for n in range(LAG_HOURS)))
+            counts = F.expr(f"array({', '.join(f'sum(getbit(bits, {age + 1}))' for age in range(LAG_HOURS))})")
             days = days.join(gather(packed, links, ["day"], counts.alias("nearby")), key, "left")
-            columns.append(F.coalesce(F.col("nearby")[age], F.lit(0)).alias("neighbor_alarm_count"))
-        unfolded = days.withColumn("age", F.explode(whole_numbers(range(LAG_HOURS))))
-        return unfolded.where(hour.between(self.hours.start, self.hours.stop - 1)).select("region_id", *columns)
+        return days.fillna({"bits": 0})
+
+    def cells(self, days: DataFrame) -> DataFrame:
+        """Unfold ``days`` into one row per ``region_id`` and ``hour_no``, with the columns of ``with_alarms``."""
+        hour = F.col("day") * LAG_HOURS + F.col("offset")
+        hours = days.withColumn("offset", F.explode(whole_numbers(range(LAG_HOURS)))).withColumn("hour_no", hour)
+        return self._unpacked(hours.drop("offset"))
+
+    def with_alarms(self, rows: DataFrame, days: DataFrame) -> DataFrame:
+        """The rows whose ``region_id`` and ``hour_no`` lie on the grid, with what ``days`` knows about them.
+
+        That is ``alarm``; ``recent``, whose bit k is the alarm k hours earlier; and ``neighbor_alarm_count``.
+        """
+        dated = rows.withColumn("day", F.floor(F.col("hour_no") / LAG_HOURS))
+        return self._unpacked(dated.join(days, ["region_id", "day"]))
+
+    def _unpacked(self, hours: DataFrame) -> DataFrame:
+        age = ((F.col("day") + 1) * LAG_HOURS - 1 - F.col("hour_no")).cast("int")
+        recent = F.call_function("shiftright", F.col("bits"), age)
+        columns = {"recent": recent, "alarm": recent.bitwiseAND(1).cast("int")}
+        if "nearby" in hours.columns:
+            columns["neighbor_alarm_count"] = F.coalesce(F.get("nearby", age), F.lit(0))
+        on_grid = hours.where(F.col("hour_no").between(self.hours.start, self.hours.stop - 1))
+        return on_grid.withColumns(columns).drop("day", "bits", "nearby")
 
     def hourly_features(self) -> DataFrame:
         """What all regions share in an hour: ``alarms_count_lags`` and the local calendar."""
-        lags = (F.lag("alarmed_regions", hours).over(timeline("hour_no")) for hours in range(1, LAG_HOURS + 1))
-        hourly = self.national_counts().select("hour_no", F.array(*lags).alias("alarms_count_lags"))
-        return hourly.withColumns(clock.calendar_fields("hour_no"))
+        day_before = timeline("hour_no").rowsBetween(-LAG_HOURS, -1)
+        lags = F.reverse(F.collect_list("alarmed_regions").over(day_before)).alias("alarms_count_lags")
+        return self.national_counts().select("hour_no", lags).withColumns(clock.calendar_fields("hour_no"))
 
     def has_full_history(self) -> Column:
         """Whether an ``hour_no`` is late enough for all its lags to lie on the grid."""
@@ -118,17 +132,16 @@ class AlarmGrid:
 
     def lag_features(self, links: DataFrame) -> DataFrame:
         """The cells with a full history, with ``LAG_FEATURES`` and the calendar. None depends on its own hour."""
-        cells = self.cells(links).where(self.has_full_history()).join(self.hourly_features(), "hour_no")
+        days, hourly = concurrently(
+            links.sparkSession, lambda: materialize(self.days(links)), lambda: broadcast_if_small(self.hourly_features())
+        )
+        cells = self.cells(days).where(self.has_full_history()).join(hourly, "hour_no")
         return cells.withColumn("alarm_status_lags", status_lags())
 
 
-def _bit(bits: Column, position: int) -> Column:
-    return F.getbit(bits, F.lit(position)).cast("int")
-
-
 def status_lags() -> Column:
     """Unpack a cell's ``recent`` into its alarms 1 to 24 hours earlier."""
-    return F.array(*(_bit(F.col("recent"), hours) for hours in range(1, LAG_HOURS + 1)))
+    return bits_at("recent", range(1, LAG_HOURS + 1))
 
 
 def last_alarm_hour(store: Store) -> int | None:
@@ -148,14 +161,14 @@ def links_of(raw: RawTables) -> DataFrame:
 
 def alarm_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the alarms on a gap-free grid of regions and real hours, with local calendar fields."""
-    cells = AlarmGrid.from_raw(RawTables(spark, data_dir)).cells()
+    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
     calendar = (field.alias(name) for name, field in clock.calendar_fields("hour_no").items())
-    return cells.select("region_id", clock.utc_hour(), "alarm", *calendar)
+    return grid.cells(grid.days()).select("region_id", clock.utc_hour(), "alarm", *calendar)
 
 
 def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each region hour its own and the country's last 24 hours, and its alarmed neighbours."""
-    raw = RawTables(spark, data_dir)
+    raw, own_lags = RawTables(spark, data_dir), status_lags()
     return (
         AlarmGrid.from_raw(raw)
         .lag_features(links_of(raw))
@@ -163,8 +176,8 @@ def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
             "region_id",
             clock.utc_hour(),
             "alarm",
-            *(F.col("alarm_status_lags")[at].alias(name) for at, name in enumerate(STATUS_LAGS)),
-            *(F.col("alarms_count_lags")[at].alias(name) for at, name in enumerate(COUNT_LAGS)),
+            *(own_lags[at].alias(name) for at, name in enumerate(STATUS_LAGS)),
+            *(F.get("alarms_count_lags", at).alias(name) for at, name in enumerate(COUNT_LAGS)),
             "neighbor_alarm_count",
         )
     )

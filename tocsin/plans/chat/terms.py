@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
-from tocsin.functions.text import phrases
 from tocsin.operators.ordered import SLICE, range_slices, top
-from tocsin.operators.words import WordRules
+from tocsin.operators.words import WordRules, explode_phrases
 from tocsin.plans.chat.messages import MESSAGE_KEY, chat_rules, clean_messages, distinct_messages
 from tocsin.plans.warehouse import Warehouse
 from tocsin.sources.scratch import materialize
@@ -26,10 +25,9 @@ def ordered_messages(posts: DataFrame, rules: WordRules) -> DataFrame:
 
     Turns rise in the order of posting, then of text. A busy hour is spread over several slices.
     """
-    cleaned = materialize(clean_messages(distinct_messages(posts), rules).drop("clean_text"))
-    in_order = range_slices(cleaned, *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
-    turn = F.monotonically_increasing_id().alias("turn")
-    return materialize(in_order.select(clock.hour_no("posted_at").alias("hour_no"), SLICE, turn, "words", "has_threat"))
+    in_order = range_slices(distinct_messages(posts), *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
+    cleaned = clean_messages(in_order.withColumn("turn", F.monotonically_increasing_id()), rules)
+    return materialize(cleaned.select(clock.hour_no("posted_at").alias("hour_no"), SLICE, "turn", "words", "has_threat"))
 
 
 def _bridging_pairs(runs: DataFrame, by: list[str], order: str) -> DataFrame:
@@ -41,7 +39,7 @@ def _bridging_pairs(runs: DataFrame, by: list[str], order: str) -> DataFrame:
 def term_occurrences(messages: DataFrame) -> DataFrame:
     """One row of ``hour_no`` and ``term`` for every word and adjacent pair in ``ordered_messages``."""
     words = F.col("words")
-    inside = messages.select("hour_no", F.explode(F.concat(words, phrases(words, 2))).alias("term"))
+    inside = explode_phrases(messages, ["hour_no"], range(1, 3))
     ends = messages.where(F.size(words) > 0).withColumns({"first": words[0], "last": F.element_at(words, -1)})
     slice_ends = ends.groupBy("hour_no", SLICE).agg(
         F.min_by("first", "turn").alias("first"), F.max_by("last", "turn").alias("last")

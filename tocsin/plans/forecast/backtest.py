@@ -32,6 +32,6 @@ def replay_forecasts(origins: DataFrame, sources: PanelSources, classifier: Clas
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast from every hour of the held-out week and measure how quality falls with each step."""
     sources = sources_of(RawTables(spark, data_dir))
-    classifier, test = holdout_model(materialize(sources.core_rows()))
+    classifier, test = holdout_model(materialize(sources.rows()))
     cases = replay_forecasts(test, sources, classifier).withColumnRenamed("raw_probability", "score")
     return evaluate(cases, ["step"]).select("step", "cases", "positives", *COUNTS, "f1", "roc_auc")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.models.classifier import Classifier
 from tocsin.operators.rollout import HORIZON_HOURS, Scorer
-from tocsin.operators.series import fill_gaps, forward_fill
+from tocsin.operators.series import fill_gaps
 from tocsin.operators.splits import last_hour
 from tocsin.plans.chat.store import CHAT_FEATURES
 from tocsin.plans.panel.core import CALENDAR_FEATURES, sources_of
@@ -27,7 +27,7 @@ def known_ahead(weather: DataFrame, first_origin: int, last_origin: int) -> Data
     """
     end = last_origin + HORIZON_HOURS
     hours = weather.where(F.col("hour_no").between(first_origin, end)).select("region_id", "hour_no", *WEATHER_FEATURES)
-    filled = forward_fill(fill_gaps(hours, "hour_no", ["region_id"], end), WEATHER_FEATURES, "hour_no", ["region_id"])
+    filled = fill_gaps(hours, "hour_no", ["region_id"], through=end, carry=dict.fromkeys(WEATHER_FEATURES))
     return filled.withColumns(clock.calendar_fields("hour_no"))
 
 
@@ -56,7 +56,7 @@ def model_scorer(classifier: Classifier, known: DataFrame) -> Scorer:
 def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare weather, calendar and the latest chat values for the 25 hours from the panel's last on."""
     sources = sources_of(RawTables(spark, data_dir))
-    panel = sources.core_rows()
+    panel = sources.rows()
     origin = last_hour(panel) or 0
     steps = F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS)))
     states = forecastable(panel, sources.weather, origin).withColumn("step", steps)

@@ -13,7 +13,7 @@ from tocsin.plans.forecast.horizon import forecastable, known_ahead, model_score
 from tocsin.plans.forecast.publish import presentable, publish
 from tocsin.plans.operations.refresh import refresh, set_up
 from tocsin.plans.operations.retrain import fit_alarm_model
-from tocsin.plans.panel.full import latest_panel, recent_sources, rows_from
+from tocsin.plans.panel.full import FULL_COLUMNS, latest_panel, recent_sources
 from tocsin.plans.warehouse import Warehouse
 from tocsin.sources.scratch import materialize
 from tocsin.sources.tables import RawTables
@@ -26,8 +26,8 @@ def forecast_hour(raw: RawTables, house: Warehouse, now: int) -> DataFrame:
     """
     refresh(raw, house)
     classifier = Classifier.load(house.alarm_model)
-    sources, daily = recent_sources(raw, house, now, now)
-    start = materialize(forecastable(rows_from(sources, daily, now), sources.weather, now))
+    sources = recent_sources(raw, house, now, now)
+    start = materialize(forecastable(sources.rows(FULL_COLUMNS, now), sources.weather, now))
     if start.isEmpty():
         raise EmptyInputError(f"No region has complete data and a day of weather at {clock.wall_datetime(now)}.")
     scorer = model_scorer(classifier, known_ahead(sources.weather, now, now))

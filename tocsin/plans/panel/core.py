@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,16 @@ CORE_FEATURES = FeatureSet(CORE_COLUMNS, {"alarm_status_lags": STATUS_LAGS, "ala
 
 @dataclass(frozen=True)
 class PanelSources:
-    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and hourly ``chat`` totals."""
+    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and hourly ``chat`` totals.
+
+    ``daily`` optionally holds further features by local ``report_date``.
+    """
 
     grid: AlarmGrid
     links: DataFrame
     weather: DataFrame
     chat: DataFrame
+    daily: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, raw: RawTables, house: Warehouse) -> PanelSources:
@@ -42,37 +47,48 @@ class PanelSources:
             messages = clean_messages(distinct_messages(raw["chat_messages"]), chat_rules(raw["lexicon"]))
             return materialize(message_totals(messages.withColumn("hour_no", clock.hour_no("posted_at"))))
 
-        grid, links, weather, totals = concurrently(
-            raw.spark,
-            lambda: AlarmGrid.from_raw(raw),
-            lambda: materialize(links_of(raw)),
-            lambda: weather_grid_of(raw, house),
-            chat_totals,
+        return cls(
+            *concurrently(
+                raw.spark,
+                lambda: AlarmGrid.from_raw(raw),
+                lambda: materialize(links_of(raw)),
+                lambda: weather_grid_of(raw, house),
+                chat_totals,
+            )
         )
-        return cls(grid, links, weather, totals)
-
-    def joined(self, daily: DataFrame | None = None) -> DataFrame:
-        """Every grid cell with whatever the sources, and a table by local ``report_date``, know about it.
 
-        Only narrow cells meet the weather in a shuffle; the wide columns that all regions share come last.
-        """
+    def _hourly(self) -> DataFrame:
         chat = hourly_features(self.chat, through=self.grid.hours.stop - 1)
         hourly = self.grid.hourly_features().join(chat, "hour_no", "left")
-        if daily is not None:
-            dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
-            hourly = dated.join(daily, "report_date", "left")
-        cells = self.grid.cells(self.links).join(self.weather, ["region_id", "hour_no"], "left")
-        joined = cells.join(broadcast_if_small(hourly), "hour_no", "left")
-        return joined.select("*", clock.utc_hour(), status_lags().alias("alarm_status_lags"))
-
-    def complete(self, joined: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
-        """The joined rows that have a full alarm history and a value in all the given feature columns."""
-        has_values = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns if name not in LAG_FEATURES))
-        return joined.where(self.grid.has_full_history() & has_values).select(*PANEL_KEY, "alarm", *columns)
+        if self.daily is None:
+            return hourly
+        return hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no"))).join(self.daily, "report_date", "left")
+
+    @cached_property
+    def _lookups(self) -> list[DataFrame]:
+        """The alarms per region and day, and the wide columns that all regions share per hour."""
+        return concurrently(
+            self.links.sparkSession,
+            lambda: materialize(self.grid.days(self.links)),
+            lambda: broadcast_if_small(self._hourly()),
+        )
 
-    def core_rows(self) -> DataFrame:
-        """The panel of all features that need no fitted text model."""
-        return self.complete(self.joined())
+    def all_cells(self) -> DataFrame:
+        """Every grid cell with whatever the sources know about it."""
+        days, hourly = self._lookups
+        return self.grid.cells(days).join(self.weather, ["region_id", "hour_no"], "left").join(hourly, "hour_no", "left")
+
+    def rows(self, columns: Sequence[str] = CORE_COLUMNS, start: int | None = None) -> DataFrame:
+        """The panel: the cells, from the hour ``start`` on, that have a full history and all the given features.
+
+        A cell without weather cannot be complete, so this starts from the weather rows and never builds the grid.
+        """
+        days, hourly = self._lookups
+        weather = self.weather if start is None else self.weather.where(F.col("hour_no") >= start)
+        cells = self.grid.with_alarms(weather, days).join(hourly, "hour_no")
+        has_values = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns if name not in LAG_FEATURES))
+        complete = cells.where(self.grid.has_full_history() & has_values).withColumn("alarm_status_lags", status_lags())
+        return complete.select("region_id", clock.utc_hour(), "alarm", *columns)
 
 
 def sources_of(raw: RawTables) -> PanelSources:
@@ -82,7 +98,7 @@ def sources_of(raw: RawTables) -> PanelSources:
 
 def core_rows_of(raw: RawTables) -> DataFrame:
     """The core panel unwritten, for jobs that read it once or need few of its columns."""
-    return sources_of(raw).core_rows()
+    return sources_of(raw).rows()
 
 
 def coverage(sources: PanelSources) -> DataFrame:
@@ -96,7 +112,7 @@ def coverage(sources: PanelSources) -> DataFrame:
     )
     fates = ("warmup_hours", "no_weather_hours", "no_chat_hours", "panel_rows")
     counts = (
-        sources.joined()
+        sources.all_cells()
         .select("region_id", fate.alias("fate"))
         .groupBy("region_id")
         .agg(F.count("*").alias("grid_hours"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
@@ -107,7 +123,7 @@ def coverage(sources: PanelSources) -> DataFrame:
 def panel_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the panel of all features that need no fitted text model; ``alarm`` is the target."""
     house = Warehouse.temporary(spark)
-    return house.panel.write(PanelSources.from_raw(RawTables(spark, data_dir), house).core_rows())
+    return house.panel.write(PanelSources.from_raw(RawTables(spark, data_dir), house).rows())
 
 
 def panel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tocsin.errors import EmptyInputError, InvariantError
 from tocsin.functions import clock
@@ -29,13 +28,10 @@ def _require_rows(**tables: DataFrame) -> None:
             raise EmptyInputError(f"The panel cannot be built: there are no usable {name} rows.")
 
 
-def _checked_rows(sources: PanelSources, daily: DataFrame) -> DataFrame:
-    """The complete rows, after making sure that no source has multiplied the grid's cells."""
-    joined = sources.joined(daily)
-    found, expected = joined.count(), sources.grid.regions.count() * len(sources.grid.hours)
+def _require_one_row_per_cell(sources: PanelSources) -> None:
+    found, expected = sources.all_cells().count(), sources.grid.regions.count() * len(sources.grid.hours)
     if found != expected:
         raise InvariantError(f"The joined panel has {found} rows for {expected} region hours; a key repeats.")
-    return sources.complete(joined, FULL_COLUMNS)
 
 
 def build_panel(raw: RawTables, house: Warehouse) -> DataFrame:
@@ -55,11 +51,12 @@ def build_panel(raw: RawTables, house: Warehouse) -> DataFrame:
     )
     _require_rows(alarm=grid.alarmed, weather=weather, chat=totals, report=days)
     daily = every_day(days, through=clock.wall_datetime(grid.hours[-1]).date())
-    rows = _checked_rows(PanelSources(grid, links_of(raw), weather, totals), daily)
-    return house.panel.write(rows, check=lambda written: _require_rows(complete=written))
+    sources = PanelSources(grid, links_of(raw), weather, totals, daily)
+    _require_one_row_per_cell(sources)
+    return house.panel.write(sources.rows(FULL_COLUMNS), check=lambda written: _require_rows(complete=written))
 
 
-def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -> tuple[PanelSources, DataFrame]:
+def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -> PanelSources:
     """The stores' share of the hours ``start`` to ``through``, each with the look-back that it needs."""
     first_day, last_day = (clock.wall_datetime(hour).date() for hour in (start, through))
     codes = house.category_codes.read()
@@ -71,17 +68,12 @@ def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -
         lambda: daily_features(raw, house, first_day, last_day),
     )
     chat = recent_totals(house.chat, start)
-    return PanelSources(grid, links, region_hours(cities, raw["regions"], codes), chat), daily
-
-
-def rows_from(sources: PanelSources, daily: DataFrame, start: int) -> DataFrame:
-    """The panel rows of ``recent_sources``, without those of the look-back."""
-    return sources.complete(sources.joined(daily).where(F.col("hour_no") >= start), FULL_COLUMNS)
+    return PanelSources(grid, links, region_hours(cities, raw["regions"], codes), chat, daily)
 
 
 def recent_panel(raw: RawTables, house: Warehouse, start: int, through: int) -> DataFrame:
     """The panel rows of the hours ``start`` to ``through``, equal to a full build's, with nothing refitted."""
-    return rows_from(*recent_sources(raw, house, start, through), start)
+    return recent_sources(raw, house, start, through).rows(FULL_COLUMNS, start)
 
 
 def latest_panel(raw: RawTables, house: Warehouse, hours: int) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import letter_runs, phrases
+from tocsin.functions.text import letter_runs
 from tocsin.operators import tfidf
 from tocsin.operators.dedupe import keep_first
 from tocsin.operators.ordered import both_ends, top
-from tocsin.operators.words import WordRules, count_words, lexicon_rules
+from tocsin.operators.words import WordRules, count_words, explode_phrases, lexicon_rules
 from tocsin.plans.reports.archive import current_reports
 from tocsin.sources.scratch import materialize
 from tocsin.sources.tables import RawTables, spread
@@ -46,22 +46,21 @@ def phrase_words(reports: DataFrame) -> DataFrame:
     return reports.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens")
 
 
-def report_phrases() -> Column:
-    """All runs of two or three of the ``words``."""
-    return F.concat(phrases(F.col("words"), 2), phrases(F.col("words"), 3))
+def report_phrases(documents: DataFrame, key: str) -> DataFrame:
+    """Every occurrence of a run of two or three of the ``words``, as a ``term``."""
+    return explode_phrases(documents, [key], range(2, 4))
 
 
-def phrase_vocabulary(documents: DataFrame) -> DataFrame:
-    """The phrases that are neither rare nor found nearly everywhere."""
-    return tfidf.fit_vocabulary(documents, report_phrases(), *PHRASE_PERCENT_RANGE)
+def phrase_vocabulary(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The phrases that are neither rare nor found nearly everywhere, and their counts per ``item_no``."""
+    occurrences = report_phrases(documents, "item_no")
+    return tfidf.fit_vocabulary(occurrences, "item_no", documents.count(), *PHRASE_PERCENT_RANGE)
 
 
 def phrase_weights(reports: DataFrame) -> DataFrame:
     """One row per tokenised report and term in it, with ``tf``, ``df`` and its TF-IDF ``weight``."""
-    documents = materialize(phrase_words(reports).select("item_no", "words"))
-    weighed = tfidf.weigh(documents, "item_no", report_phrases(), materialize(phrase_vocabulary(documents)))
-    entries = weighed.select("item_no", F.inline(F.arrays_zip("entries", "weights")))
-    return entries.select("item_no", "entries.term", "entries.tf", "entries.df", F.col("weights").alias("weight"))
+    vocabulary, counts = phrase_vocabulary(materialize(phrase_words(reports).select("item_no", "words")))
+    return tfidf.weigh(counts, "item_no", vocabulary).select("item_no", "term", "tf", "df", "weight")
 
 
 def fitting_corpus(texts: DataFrame, rules: WordRules, keep_tokens: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.models.topics import TopicModel
-from tocsin.operators.series import fill_gaps, forward_fill
+from tocsin.operators.series import fill_gaps
 from tocsin.operators.topic_windows import CLUSTERS, LOOK_BACK_DAYS, MEASURES, WINDOW_DAYS, window_measures
 from tocsin.operators.words import WordRules
 from tocsin.plans.reports.archive import update_reports
@@ -41,7 +41,7 @@ _STATE_FEATURES = [name for name in WINDOW_FEATURES if name not in _EVENT_FEATUR
 def fit_topics(raw: RawTables, house: Warehouse) -> DataFrame:
     """Fit the topic model on the archive and save it. Returns the documents that it was fitted on."""
     corpus = materialize(phrase_words(fitting_corpus(archive_texts(raw), report_rules(raw["lexicon"]))))
-    TopicModel.fit(corpus, "item_no", report_phrases(), phrase_vocabulary(corpus)).save(house.topic_model)
+    TopicModel.fit(corpus, "item_no", *phrase_vocabulary(corpus)).save(house.topic_model)
     return corpus
 
 
@@ -51,7 +51,7 @@ def article_days(articles: DataFrame, rules: WordRules, model: TopicModel) -> Da
         "article_id", F.unix_date("report_date").alias("day"), F.length("text").alias("text_length"), "text"
     )
     documents = materialize(phrase_words(tokenised(spread(texts), rules, "article_id")))
-    topics = model.describe(documents, "article_id", report_phrases()).withColumnRenamed("components", "vector")
+    topics = model.describe(documents, "article_id", report_phrases(documents, "article_id")).withColumnRenamed("components", "vector")
     described = materialize(documents.drop("words").join(topics, "article_id"))
 
     volume = described.groupBy("day").agg(
@@ -70,7 +70,7 @@ def article_days(articles: DataFrame, rules: WordRules, model: TopicModel) -> Da
 def every_day(days: DataFrame, through: date | None = None) -> DataFrame:
     """Extend ``article_days`` to every ``report_date`` from the first on, up to ``through`` if that is later."""
     last_day = None if through is None else clock.hour_containing(through) // clock.HOURS_PER_DAY
-    filled = forward_fill(fill_gaps(days, "day", through=last_day), _STATE_FEATURES, "day")
+    filled = fill_gaps(days, "day", through=last_day, carry=dict.fromkeys(_STATE_FEATURES))
     return (
         filled.fillna(0, ["article_count", "text_length", *_EVENT_FEATURES])
         .withColumn("cluster_counts", F.coalesce("cluster_counts", F.array_repeat(F.lit(0), CLUSTERS)))
@@ -108,7 +108,7 @@ def report_topic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the topic model, and give each fitted article's cluster and components by the saved model."""
     house = Warehouse.temporary(spark)
     corpus = fit_topics(RawTables(spark, data_dir), house)
-    topics = materialize(TopicModel.load(house.topic_model).describe(corpus, "item_no", report_phrases()))
+    topics = materialize(TopicModel.load(house.topic_model).describe(corpus, "item_no", report_phrases(corpus, "item_no")))
     log.info("Report topics: the cluster sizes are %s.", dict(sorted(topics.groupBy("cluster").count().collect())))
     return corpus.select("item_no", "report_date").join(topics, "item_no")
 

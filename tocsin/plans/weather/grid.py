@@ -14,9 +14,9 @@ from tocsin.functions import clock
 from tocsin.operators.codes import apply_codes, fit_codes
 from tocsin.operators.series import fill_gaps, forward_fill, timeline
 from tocsin.plans.warehouse import Warehouse
-from tocsin.plans.weather.history import NO_PRECIPITATION, clean_history, latest_readings
+from tocsin.plans.weather.history import NO_PRECIPITATION, latest_readings
 from tocsin.plans.weather.pulls import flatten_pulls
-from tocsin.plans.weather.store import current_weather
+from tocsin.plans.weather.store import current_weather, newest_per_hour
 from tocsin.session import concurrently
 from tocsin.sources.scratch import materialize
 from tocsin.sources.store import Store
@@ -40,21 +40,15 @@ def city_hours(weather: DataFrame) -> DataFrame:
     """
     wall_hour = clock.wall_hour_no("local_hour")
     real_hour = F.when(clock.wall_time_of(wall_hour) == F.col("local_hour"), clock.to_real(wall_hour))
-    following = F.lead("hour_no").over(timeline("local_hour", ["city"]))
+    following = F.expr("lead(hour_no) IGNORE NULLS").over(timeline("local_hour", ["city"]))
     placed = (
         weather.select("city", "local_hour", real_hour.alias("hour_no"), *WEATHER_MEASURES)
-        .dropna(subset=["hour_no"])
-        .withColumn("displaced", following.eqNullSafe(F.col("hour_no")))
-        .where(~F.col("displaced"))
-        .drop("displaced", "local_hour")
+        .withColumn("hour_no", F.when(~following.eqNullSafe(F.col("hour_no")), F.col("hour_no")))
+        .where(F.col("hour_no").isNotNull())
     )
-    return forward_fill(
-        fill_gaps(placed, "hour_no", by=["city"]),
-        ("temp", *ALWAYS_CARRIED),
-        "hour_no",
-        by=["city"],
-        max_age={"temp": TEMPERATURE_CARRY_HOURS},
-    ).fillna({"preciptype": NO_PRECIPITATION})
+    carry = dict.fromkeys(ALWAYS_CARRIED) | {"temp": TEMPERATURE_CARRY_HOURS}
+    hours = fill_gaps(placed, "hour_no", by=["city"], carry=carry, order="local_hour")
+    return hours.drop("local_hour").fillna({"preciptype": NO_PRECIPITATION})
 
 
 def recent_city_hours(store: Store, start: int) -> DataFrame:
@@ -79,7 +73,7 @@ def recent_city_hours(store: Store, start: int) -> DataFrame:
 
 def fit_category_codes(history: DataFrame) -> DataFrame:
     """The codes of the categories in the cleaned history."""
-    return fit_codes(latest_readings(history, WEATHER_CATEGORIES), WEATHER_CATEGORIES)
+    return fit_codes(latest_readings(spread(history), WEATHER_CATEGORIES), WEATHER_CATEGORIES)
 
 
 def region_hours(cities: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -90,14 +84,15 @@ def region_hours(cities: DataFrame, regions: DataFrame, codes: DataFrame) -> Dat
 
 def weather_grid_of(raw: RawTables, house: Warehouse) -> DataFrame:
     """The whole weather grid from raw tables. The category codes are fitted, saved and applied as saved."""
-    history = raw["weather_history"]
-
-    def on_real_hours() -> DataFrame:
-        pulled = materialize(flatten_pulls(spread(raw["weather_pulls"])))
-        return materialize(city_hours(current_weather(clean_history(history), pulled)))
-
+    latest, pulled = concurrently(
+        raw.spark,
+        lambda: materialize(latest_readings(spread(raw["weather_history"])).drop("copies")),
+        lambda: materialize(newest_per_hour(flatten_pulls(spread(raw["weather_pulls"])))),
+    )
     cities, codes = concurrently(
-        raw.spark, on_real_hours, lambda: house.category_codes.write(fit_category_codes(history))
+        raw.spark,
+        lambda: materialize(city_hours(current_weather(latest, pulled))),
+        lambda: house.category_codes.write(fit_codes(latest, WEATHER_CATEGORIES)),
     )
     return region_hours(cities, raw["regions"], codes)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.numbers import without_nan
-from tocsin.functions.parsing import before_comma, day_and_time
+from tocsin.functions.parsing import before_comma, day_and_time, once
 from tocsin.operators.dedupe import keep_last
 from tocsin.operators.series import forward_fill
 from tocsin.sources.files import write_csv
@@ -42,16 +42,17 @@ def has_plausible_temperature() -> Column:
 
 def latest_readings(history: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """The last usable reading per city and hour, with the number of ``copies`` that the export had."""
-    usable = named_readings(history).where(has_plausible_temperature() & (F.col("city") != ""))
-    readings = usable.select("city", "local_hour", "line_no", *measures).dropna(subset=["local_hour"])
-    latest = keep_last(readings, ["city", "local_hour"], ["line_no"], count_as="copies").drop("line_no")
+    usable = named_readings(history).where(has_plausible_temperature())
+    values = (without_nan(F.col(name)).alias(name) if name in WEATHER_NUMBERS else name for name in measures)
+    keyed = usable.select(once(F.struct("city", "local_hour")).alias("key"), "line_no", *values)
+    readings = keyed.select("key.*", "line_no", *measures).where((F.col("city") != "") & F.col("local_hour").isNotNull())
+    latest = keep_last(readings, ["local_hour", "city"], ["line_no"], count_as="copies").drop("line_no")
     return latest.fillna({"preciptype": NO_PRECIPITATION, "conditions": UNKNOWN_CONDITIONS})
 
 
-def filled_readings(latest: DataFrame) -> DataFrame:
+def filled_readings(latest: DataFrame, skip: Column | None = None) -> DataFrame:
     """Replace missing numbers by the same city's latest earlier value."""
-    numbers = latest.withColumns({name: without_nan(F.col(name)) for name in WEATHER_NUMBERS})
-    return forward_fill(numbers, WEATHER_NUMBERS, "local_hour", by=["city"])
+    return forward_fill(latest, WEATHER_NUMBERS, "local_hour", by=["city"], skip=skip)
 
 
 def clean_history(history: DataFrame) -> DataFrame:

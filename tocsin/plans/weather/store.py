@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.operators.dedupe import keep_last
+from tocsin.operators.series import timeline
 from tocsin.plans.warehouse import WEATHER, Warehouse
-from tocsin.plans.weather.history import clean_history
+from tocsin.plans.weather.history import clean_history, filled_readings
 from tocsin.plans.weather.pulls import PULL_ORDER, flatten_pulls
 from tocsin.sources.increments import catch_up_steps, next_increment
-from tocsin.sources.tables import WEATHER_MEASURES, RawTables
+from tocsin.sources.tables import WEATHER_MEASURES, RawTables, spread
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +23,15 @@ def newest_per_hour(rows: DataFrame) -> DataFrame:
     return keep_last(rows, WEATHER.key, PULL_ORDER)
 
 
-def current_weather(history: DataFrame, pulled: DataFrame) -> DataFrame:
-    """What a fully loaded store would hold, from the cleaned history and the flattened pulls."""
-    newest = newest_per_hour(pulled).drop(*PULL_ORDER)
-    return history.join(newest, list(WEATHER.key), "anti").unionByName(newest)
+def current_weather(latest: DataFrame, newest: DataFrame) -> DataFrame:
+    """What a fully loaded store would hold, from ``latest_readings`` and the pulls' ``newest_per_hour``.
+
+    Both are merged in the one sort by city that filling the history needs anyway.
+    """
+    pulled, hour, series = F.col("pull_id").isNotNull(), F.col("local_hour"), timeline("local_hour", ["city"])
+    is_shared = hour.eqNullSafe(F.lag(hour).over(series)) | hour.eqNullSafe(F.lead(hour).over(series))
+    filled = filled_readings(latest.unionByName(newest, allowMissingColumns=True), skip=pulled)
+    return filled.withColumn("wins", pulled | ~is_shared).where("wins").select(*WEATHER.key, *WEATHER_MEASURES)
 
 
 def update_weather(raw: RawTables, house: Warehouse, pulls: DataFrame | None = None) -> None:
@@ -33,10 +39,10 @@ def update_weather(raw: RawTables, house: Warehouse, pulls: DataFrame | None = N
     store = house.weather
     if not store.mark.get("seeded"):
         unpulled = dict.fromkeys(PULL_ORDER, F.lit(None))
-        store.upsert(clean_history(raw["weather_history"]).withColumns(unpulled), seeded=True)
+        store.upsert(clean_history(spread(raw["weather_history"])).withColumns(unpulled), seeded=True)
     increment = next_increment(raw["weather_pulls"] if pulls is None else pulls, "fetched_at", store.mark)
     if increment:
-        store.upsert(flatten_pulls(increment.rows), combine=newest_per_hour, **increment.mark)
+        store.upsert(flatten_pulls(spread(increment.rows)), combine=newest_per_hour, **increment.mark)
     else:
         log.info("The weather store is up to date.")
 

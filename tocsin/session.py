@@ -12,10 +12,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 10
 
+# One panel build generates a few hundred classes; with the default of 100, repeated steps compile them anew.
+_DEFAULTS = {"spark.sql.codegen.cache.maxEntries": 2000, "spark.ui.enabled": False}
+
 
 def build_session(app_name: str = "tocsin", master: str | None = None, **settings: Any) -> SparkSession:
-    """A session for the jobs. No result depends on its time zone or ANSI mode, so any other will do too."""
-    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    """The active session or a new one. No result depends on its time zone or ANSI mode, so any will do."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -71,8 +71,8 @@ SCHEMAS = {
     "lexicon": "word string, kind string, lemma string",
 }
 
-# Below this size per core, a Parquet table tends to have too few row groups to give every core a task.
-_BYTES_PER_CORE = 32 * 2**20
+# Below this size per core, Spark reads files in too few tasks to keep all cores busy.
+_BYTES_PER_CORE = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = core_count(spark)
     if len(files) >= 4 * cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, rows.columns[0])
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

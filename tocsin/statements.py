@@ -27,3 +27,8 @@ def statement(name: str) -> str:
     """One self-contained query over the raw tables."""
     definitions = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_sources(name))
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def statement_names() -> list[str]:
+    """The names of all statements, those of intermediate results included."""
+    return sorted(_texts())

@@ -59,7 +59,7 @@ class HourScoring(FeedJob):
         if last is None or last < start:
             return
         sources = replace(self.sources, grid=AlarmGrid.from_store(self.raw["regions"], self.house.alarms, start, last))
-        scores = self.classifier.score(sources.complete(sources.joined().where(F.col("hour_no") >= start)))
+        scores = self.classifier.score(sources.rows(start=start))
         shown = {"alarm_status_1h_ago": F.col("alarm_status_lags")[0], "probability": F.col("score")}
         self.table.upsert(scores.withColumns(shown), next_hour=last + 1, **mark)
 
@@ -67,7 +67,7 @@ class HourScoring(FeedJob):
 def stream_hour_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model on all but the last week, then score that week's hours as the feed arrives."""
     sources, model = sources_of(RawTables(spark, data_dir)), Warehouse.temporary(spark).alarm_model
-    classifier, test = holdout_model(materialize(sources.core_rows()))
+    classifier, test = holdout_model(materialize(sources.rows()))
     classifier.save(model)
     first_hour = test.agg(clock.hour_no(F.min("utc_hour"))).first()[0]
     return HourScoring.replay(spark, data_dir, model=model, sources=sources, first_hour=first_hour)
