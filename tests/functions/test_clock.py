@@ -1,0 +1,50 @@
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import evaluated, settings, utc, wall
+from tocsin.functions import clock
+
+
+@pytest.fixture(params=["UTC", "Europe/Kyiv", "Australia/Lord_Howe"], autouse=True)
+def session_zone(request, spark):
+    with settings(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
+def test_wall_hours_become_real_hours_across_both_clock_changes(spark):
+    expected = {
+        "2024-10-27 02:59": wall("2024-10-26 23:00"),
+        "2024-10-27 03:00": None,
+        "2024-10-27 04:00": wall("2024-10-27 02:00"),
+        "2025-03-30 02:00": wall("2025-03-30 00:00"),
+        "2025-03-30 03:00": wall("2025-03-30 01:00"),
+        "2025-03-30 04:00": wall("2025-03-30 01:00"),
+    }
+
+    def real(time):
+        return clock.instant_of(clock.to_real(clock.wall_hour_no(time)))
+
+    assert evaluated(spark, real, list(map(wall, expected)), "timestamp_ntz") == list(expected.values())
+
+
+def test_calendar_fields_are_local(spark):
+    def fields(instant):
+        return F.array(*clock.calendar_fields(clock.hour_no(instant)).values())
+
+    instants = [utc("2024-10-27 00:30"), utc("2024-10-27 01:30"), utc("2024-10-27 22:00")]
+    assert evaluated(spark, fields, instants, "timestamp") == [[3, 6, 1], [3, 6, 1], [0, 0, 0]]
+
+
+def test_wall_hours_survive_the_way_back_even_before_1970(spark):
+    times = [wall("1969-12-31 23:59:59.5"), wall("2025-03-30 03:30"), None]
+    hours = evaluated(spark, lambda time: clock.wall_time_of(clock.wall_hour_no(time)), times, "timestamp_ntz")
+    assert hours == [wall("1969-12-31 23:00"), wall("2025-03-30 03:00"), None]
+
+
+def test_python_helpers_agree_with_each_other():
+    hour = clock.hour_containing(utc("2025-03-30 01:59"))
+    assert clock.utc_datetime(hour) == utc("2025-03-30 01:00")
+    assert clock.wall_datetime(hour) == wall("2025-03-30 04:00")
+    assert clock.hour_containing(date(1970, 1, 2)) == clock.hour_containing(wall("1970-01-02 00:30")) == 24

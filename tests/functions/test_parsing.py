@@ -1,0 +1,32 @@
+from datetime import date
+
+import pytest
+
+from tests.support import evaluated, settings, wall
+from tocsin.functions.parsing import feed_minute, publication_date
+
+
+@pytest.fixture(params=["true", "false"], autouse=True)
+def ansi_mode(request, spark):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
+def test_feed_times_are_cut_to_the_minute_and_stay_wall_clock(spark):
+    written = ["2025-03-01T05:16:59", "2025-03-01T05:16:05Z", "2025-03-01T05:16:05.123456789012Z"]
+    assert set(evaluated(spark, feed_minute, written, "string")) == {wall("2025-03-01 05:16")}
+
+
+def test_near_misses_are_not_feed_times(spark):
+    written = [
+        *("2025-02-29T05:16:05", "2025-03-01T24:00:00", "2025-03-01T05:60:00", "2025-03-01T05:16:60"),
+        *("2025-03-01T05:16:05+02:00", " 2025-03-01T05:16:05", "2025-03-01T05:16:05.", "2025-03-01"),
+        *("0000-01-01T00:00:00", "२०२५-03-01T05:16:05", "", None),
+    ]
+    assert set(evaluated(spark, feed_minute, written, "string")) == {None}
+
+
+def test_publication_dates_have_two_forms(spark):
+    good = ["2024-03-05", "March 5, 2024", "March 05, 2024"]
+    bad = ["Mar 5, 2024", "March 32, 2024", "March 5, 2024 noon", "2024-3-5", "2024-03-05T10:00", "no data", None]
+    assert evaluated(spark, publication_date, good + bad, "string") == [date(2024, 3, 5)] * 3 + [None] * len(bad)

@@ -1,0 +1,31 @@
+import math
+
+import pytest
+
+from tests.support import evaluated, table, tuples
+from tocsin.functions.scores import as_fraction, beats, calibrated, risk_band
+
+
+def test_calibration_keeps_order_and_moves_towards_a_half(spark):
+    raw = [0.0, 0.01, 0.3, 0.5, 0.9, 1.0]
+    *tempered, missing = evaluated(spark, calibrated, [*raw, None], "double")
+    assert tempered == sorted(tempered) and missing is None
+    assert all(abs(after - 0.5) <= abs(before - 0.5) for before, after in zip(raw, tempered, strict=True))
+    assert tempered[4] == pytest.approx(1 / (1 + 9 ** (-1 / 1.8)))
+    assert tempered[0] == pytest.approx(1 - tempered[-1]) and tempered[0] > 0
+
+
+def test_bands_begin_at_their_lower_limit(spark):
+    bands = evaluated(spark, risk_band, [None, 0.149, 0.15, 0.35, 0.55, 0.75], "double")
+    assert bands == ["no_data", "safe", "low", "medium", "high", "critical"]
+
+
+def test_per_cent_is_recognised_above_one(spark):
+    assert evaluated(spark, as_fraction, [1.0, 1.5, math.nan, None], "double") == [1.0, 0.015, None, None]
+
+
+def test_promotion_needs_all_three_metrics_strictly_better(spark):
+    contenders = [(0.6, 0.6, 0.6), (0.6, 0.6, 0.5), (0.6, None, 0.6), (0.5 + 1e-12, 0.6, 0.6), (0.9, 0.4, 0.9)]
+    schema = ", ".join(f"{side}_{name} double" for side in ("new", "old") for name in ("f1", "roc_auc", "mcc"))
+    rows = table(spark, [(*new, 0.5, 0.5, 0.5) for new in contenders], schema)
+    assert tuples(rows.select(beats("new_", "old_"))) == [(True,)] + [(False,)] * 4

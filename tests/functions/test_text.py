@@ -1,0 +1,31 @@
+from tests.support import evaluated
+from tocsin.functions.text import letter_runs, message_words, report_body, strip_space
+
+# These messages are made up for the test.
+MESSAGES = {
+    "УВАГА! Пуск з півдня": ["увага", "пуск", "півдня"],
+    "див.HTTPS://a.example/б\u00a0далі www.x.example": ["див", "далі"],
+    "@канал_1 пише: #тривога_зараз": ["пише", "тривога", "зараз"],
+    "бп1ла о 12:30, м'яко-тихо": ["бпла", "мякотихо"],
+    "ра\u0301кета🚀летить\nдалеко": ["ракеталетить", "далеко"],
+    "": [],
+}
+
+
+def test_messages_lose_links_mentions_digits_symbols_and_short_words(spark):
+    assert evaluated(spark, message_words, list(MESSAGES), "string") == list(MESSAGES.values())
+
+
+def test_anything_but_a_letter_separates_report_words(spark):
+    assert evaluated(spark, letter_runs, ["Ridge's 7th north-East Sól"], "string") == [
+        ["ridge", "s", "th", "north", "east", "sól"]
+    ]
+
+
+def test_report_body_drops_clutter_in_order(spark):
+    text = "\u00a0See https://a.example/1\n and www.b.example[3] now.[12] [x] Endnotes [1] done "
+    assert evaluated(spark, report_body, [text], "string") == ["See and now. [x] done"]
+
+
+def test_strip_space_keeps_inner_space(spark):
+    assert evaluated(spark, strip_space, ["\n\u00a0a \t b\u2003\n"], "string") == ["a \t b"]

@@ -166,7 +166,7 @@ def _chat(draw: random.Random) -> list[tuple]:
     noon = utc("2024-10-26 12:00")
     posts = [
         (noon, "УВАГА! Пуск https://maps.example/x?a=1 @some_one #ШАХЕД 12км"),
-        (noon, "увага_всім бп1ла ра́кета вже"),
+        (noon, "увага_всім\u00a0бп1ла ра\u0301кета вже"),
         (noon, ' he said, "a\\b"\r\nnext\rline 🙂 '),
         (noon, "x²y www. Ⅷабв " + "довге " * 90),
         (noon, ""),

@@ -1,0 +1,24 @@
+import numpy as np
+import pytest
+
+from tests.support import table
+from tocsin.functions import clock
+from tocsin.sources.scratch import materialize
+
+SCHEMA = (
+    "region_id bigint, utc_hour timestamp, alarm int, alarm_status_lags array<int>, "
+    "signal double, noise double, constant double"
+)
+
+
+@pytest.fixture(scope="session")
+def planted(spark):
+    """A small panel in which alarms follow the hour before and ``signal``, but not ``noise`` or ``constant``."""
+    random, rows = np.random.default_rng(11), []
+    for region in range(3):
+        alarm = 0
+        for hour in range(480_000, 480_600):
+            before, signal = alarm, random.normal()
+            alarm = int(random.logistic() < -2.5 + 3 * before + 2 * signal)
+            rows.append((region, clock.utc_datetime(hour), alarm, [before], 50 + 10 * signal, random.random(), 7.0))
+    return materialize(table(spark, rows, SCHEMA))

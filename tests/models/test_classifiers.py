@@ -1,0 +1,140 @@
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
+from tests import by_hand
+from tests.support import assert_same_rows, frame, records
+from tocsin.errors import EmptyInputError
+from tocsin.models.boosting import Boosting, fit_boosting_grid
+from tocsin.models.classifier import Classifier, TrainingSet
+from tocsin.models.features import FeatureSet
+from tocsin.models.importance import shuffled_f1_drops
+from tocsin.models.linear import fit_logistic, fit_support_vectors
+from tocsin.models.scaling import fit_scaling, standardise
+from tocsin.models.trees import CutTree, grow_tree
+from tocsin.models.validation import cross_validate, trial_of
+from tocsin.models.weights import Balance
+from tocsin.operators.splits import FoldRule, holdout_sides, last_hour
+
+FEATURES = FeatureSet(("alarm_status_lags", "signal", "noise", "constant"), {"alarm_status_lags": ["before"]})
+COLUMNS = FEATURES.columns
+
+
+@pytest.fixture(scope="module")
+def sides(planted):
+    return holdout_sides(planted, last_hour(planted))
+
+
+@pytest.fixture(scope="module")
+def train(sides):
+    with TrainingSet(sides[0], COLUMNS, Balance.balanced_weight) as rows:
+        yield rows
+
+
+def held_out_auc(classifier, sides):
+    scored = frame(classifier.score(sides[1]))
+    return by_hand.roc_auc(scored["alarm"], scored["score"])
+
+
+def test_logistic_regression_minimises_the_stated_loss(train, sides):
+    c, rows = 0.01, frame(sides[0])
+    model = fit_logistic(train, c).model
+    x, y = by_hand.feature_matrix(rows, COLUMNS)[:, :3], rows["alarm"].to_numpy()
+    x, coefficients = (x - x.mean(axis=0)) / x.std(axis=0), model.coefficients.toArray()
+    pull = c * len(y) / (2 * np.bincount(y)[y]) * (y - 1 / (1 + np.exp(-x @ coefficients[:3] - model.intercept)))
+    assert [*(x.T @ pull), pull.sum()] == pytest.approx(coefficients, abs=5e-3)
+
+
+def test_support_vectors_predict_by_the_sign_of_the_margin(train, sides):
+    classifier = fit_support_vectors(train, 0.1)
+    scored = frame(classifier.score(sides[1]))
+    assert scored["score"].min() < -1 and ((scored["score"] > 0) == scored["prediction"]).all()
+    assert held_out_auc(classifier, sides) > 0.85
+
+
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, train, sides):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert held_out_auc(grow_tree(train, 3, 10), sides) > 0.8
+
+
+def test_boosting_learns_and_is_loaded_as_saved(train, sides, house):
+    classifier = replace(train.fit(Boosting(30, 3, 0.1, 0.8, 0.8).estimator()), transition_weight=1.5)
+    classifier.save(house.alarm_model)
+    assert held_out_auc(classifier, sides) > 0.85
+    assert_same_rows(Classifier.load(house.alarm_model).score(sides[1]), classifier.score(sides[1]))
+
+
+def test_a_grid_respects_each_tree_limit_and_shares_fits_that_stopped_early(train):
+    exhaustive = [Boosting(trees, 2, 0.1, min_gain=None) for trees in (2, 4)]
+    impatient = [Boosting(trees, 2, 0.1, min_gain=0.5) for trees in (3, 50)]
+    fitted = fit_boosting_grid(train, exhaustive + impatient)
+    assert [classifier.model.getNumTrees for classifier in fitted] == [2, 4, 1, 1]
+    assert fitted[2] is fitted[3]
+
+
+def test_undoing_the_transition_weight_restores_the_true_odds(sides):
+    rows = frame(sides[0])
+    rates = rows.groupby(rows["alarm_status_lags"].str[0])["alarm"].mean()
+    with TrainingSet(sides[0], ["alarm_status_lags"], Balance.transition_weight) as weighted:
+        classifier = replace(fit_logistic(weighted, c=1e6), transition_weight=weighted.balance.change_factor)
+    scored = frame(classifier.score(sides[1]))
+    assert scored["score"].to_numpy() == pytest.approx(rates[scored["alarm_status_lags"].str[0]].to_numpy(), abs=1e-3)
+
+
+def test_one_class_gives_a_constant_and_no_rows_an_error(sides, house):
+    with TrainingSet(sides[0].where("alarm = 0"), COLUMNS, Balance.combined_weight) as calm:
+        fit_support_vectors(calm, 1.0).save(house.alarm_model)
+    scored = Classifier.load(house.alarm_model).score(sides[1])
+    assert_same_rows(scored.select("score", "prediction").distinct(), [(0.0, 0)])
+    with pytest.raises(EmptyInputError):
+        TrainingSet(sides[0].limit(0), COLUMNS, Balance.combined_weight)
+
+
+def test_no_node_below_the_minimum_size_is_split(train, sides, house):
+    def leaves(min_split_rows):
+        CutTree.fit(train, max_depth=6, min_split_rows=min_split_rows, min_leaf_rows=5).save(house.tuned_model)
+        return frame(CutTree.load(house.tuned_model).score(sides[0]))["score"].nunique()
+
+    assert [leaves(train.balance.rows + 1), leaves(train.balance.rows)] == [1, 2]
+    uncut = CutTree.fit(train, max_depth=6, min_split_rows=2, min_leaf_rows=5)
+    assert_same_rows(uncut.score(sides[1]), grow_tree(train, 6, 5).score(sides[1]))
+
+
+def test_test_rows_never_reach_the_fit(planted):
+    rule, trial = FoldRule(2, gap=10), trial_of(lambda rows: [fit_logistic(rows, 1.0)])
+    last_third = F.unix_seconds("utc_hour") >= 480_400 * 3600
+    spoiled = planted.withColumn("alarm", F.when(last_third, 1 - F.col("alarm")).otherwise(F.col("alarm")))
+    honest, flipped = (
+        cross_validate(rows, rule, COLUMNS, Balance.balanced_weight, trial).where("fold = 1").first()
+        for rows in (planted, spoiled)
+    )
+    assert (honest.train_rows, honest.test_rows) == (3 * 390, 3 * 200)
+    assert (flipped.train_f1, flipped.tp, flipped.tn) == (honest.train_f1, honest.fp, honest.fn)
+    assert flipped.roc_auc == pytest.approx(1 - honest.roc_auc) and honest.roc_auc > 0.85
+
+
+def test_shuffling_costs_as_much_f1_as_it_does_by_hand(train, sides):
+    classifier, rows = fit_logistic(train, 1.0), frame(sides[1])
+    drops = {row["feature"]: row for row in records(shuffled_f1_drops(sides[1], classifier, FEATURES, repeats=20))}
+    scaler, model = classifier.pipeline.stages
+    slopes = model.coefficients.toArray()[:3] / scaler.std.toArray()[:3]
+    parts = (by_hand.feature_matrix(rows, COLUMNS)[:, :3] - scaler.mean.toArray()[:3]) * slopes
+    margin, random = parts.sum(axis=1) + model.intercept, np.random.default_rng(12)
+    baseline = by_hand.f1(rows["alarm"], margin > 0)
+    for name, part in zip(FEATURES.names, parts.T, strict=False):
+        shuffled = [by_hand.f1(rows["alarm"], margin - part + random.permutation(part) > 0) for _ in range(200)]
+        assert drops[name]["importance_mean"] == pytest.approx(baseline - np.mean(shuffled), abs=0.02)
+        assert (drops[name]["baseline_f1"], drops[name]["test_rows"]) == (pytest.approx(baseline), len(rows))
+    assert [drops["constant"][f"importance_{part}"] for part in ("mean", "std", "pct")] == [0, 0, 0]
+    assert drops["signal"]["importance_std"] > 0
+    assert sum(abs(row["importance_pct"]) for row in drops.values()) == pytest.approx(100, abs=0.03)
+
+
+def test_scaling_learns_from_training_rows_only(sides):
+    known, later = (by_hand.feature_matrix(frame(rows), COLUMNS) for rows in sides)
+    scaled = by_hand.feature_matrix(frame(standardise(sides[1], FEATURES, fit_scaling(sides[0], FEATURES))), COLUMNS)
+    assert scaled == pytest.approx((later - known.mean(axis=0)) / [*known.std(axis=0)[:3], 1])
+    assert standardise(sides[1], FEATURES, fit_scaling(sides[0].limit(0), FEATURES)).isEmpty()

@@ -1,0 +1,37 @@
+import numpy as np
+import pytest
+
+from tests.support import table
+from tocsin.errors import TocsinError
+from tocsin.models.components import principal_components
+
+
+def sparse_rows(spark, matrix):
+    rows = [(np.flatnonzero(line).tolist(), line[line != 0].tolist()) for line in matrix]
+    return table(spark, rows, "indices array<int>, weights array<double>")
+
+
+def skewed_matrix(rows, width):
+    random = np.random.default_rng(14)
+    matrix = random.random((rows, width)) * (random.random((rows, width)) < 0.5) * 0.7 ** np.arange(width)
+    matrix[0] = 0
+    return matrix
+
+
+@pytest.mark.parametrize(
+    ("rows", "width", "max_cells"),
+    [(1200, 12, 10**6), (9, 40, 10**6), (200, 40, 40 * 12)],
+    ids=["tall", "wide", "beyond the size limit"],
+)
+def test_components_equal_those_of_a_dense_decomposition(spark, rows, width, max_cells):
+    matrix = skewed_matrix(rows, width)
+    found = principal_components(sparse_rows(spark, matrix), width, 0.95, max_cells)
+    _, lengths, directions = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    needed = np.argmax(np.cumsum(lengths**2) >= 0.95 * np.sum(lengths**2)) + 1
+    assert found.mean == pytest.approx(matrix.mean(axis=0))
+    assert np.abs(directions[:needed] @ found.loadings) == pytest.approx(np.eye(needed), abs=1e-6)
+
+
+def test_too_few_components_for_the_share_is_an_error_not_a_silent_cut(spark):
+    with pytest.raises(TocsinError, match="narrow the vocabulary"):
+        principal_components(sparse_rows(spark, np.eye(20)), 20, 0.95, max_cells=20 * 2)

@@ -1,0 +1,9 @@
+from tests.support import assert_same_rows, table
+from tocsin.operators.codes import apply_codes, fit_codes
+
+
+def test_codes_follow_code_point_order_and_unknown_values_get_minus_one(spark, many_slices):
+    codes = fit_codes(table(spark, [("b",), ("B",), ("é",), ("b",), ("",), (None,)], "sky string"), ["sky"])
+    rows = table(spark, [("",), ("B",), ("b",), ("é",), ("new",), (None,)], "sky string")
+    expected = [("", 0), ("B", 1), ("b", 2), ("é", 3), ("new", -1), (None, -1)]
+    assert_same_rows(apply_codes(rows, codes, ["sky"]), expected)

@@ -1,0 +1,34 @@
+import random
+
+from tests.support import assert_same_rows, table
+from tocsin.operators.graph import hops_to_nearest, known_links
+
+LINKS = "region_id bigint, neighbor_id bigint"
+
+
+def search(sources, links):
+    hops, frontier = {}, set(sources)
+    for distance in range(len(links) + 1):
+        hops |= dict.fromkeys(frontier, distance)
+        frontier = {target for source, target in links if source in frontier and target not in hops}
+    return hops
+
+
+def test_links_stay_one_way_and_lose_repeats_and_strangers(spark):
+    links = table(spark, [(1, 2), (1, 2), (2, 2), (2, 9), (9, 1)], LINKS)
+    assert_same_rows(known_links(links, table(spark, [(1,), (2,)], "region_id bigint")), [(1, 2), (2, 2)])
+
+
+def test_hops_equal_a_plain_search_on_a_long_chain_with_a_hub(spark):
+    draw, regions, hours = random.Random(4), range(20), range(1000, 1130)
+    links = [(n, n + 1) for n in range(13)] + [(14, n) for n in range(10, 19)] + [(5, 2), (7, 7)]
+    alarms = {(0, 1063), (0, 1129)} | {(draw.choice(regions), draw.choice(hours[:60])) for _ in range(70)}
+    found = hops_to_nearest(
+        table(spark, sorted(alarms), "region_id bigint, hour_no bigint"),
+        table(spark, [(region,) for region in regions], "region_id bigint"),
+        table(spark, links, LINKS),
+        hours,
+    )
+    by_hour = {hour: search([region for region, when in alarms if when == hour], links) for hour in hours}
+    assert by_hour[1063][13] == 13
+    assert_same_rows(found, [(region, hour, by_hour[hour].get(region)) for region in regions for hour in hours])

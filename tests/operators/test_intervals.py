@@ -1,0 +1,49 @@
+import random
+from datetime import datetime, timedelta
+
+from tests.support import assert_same_rows, table, tuples, wall
+from tocsin.functions import clock
+from tocsin.operators.intervals import merge_intervals, spread_over_hours
+
+SCHEMA = "region int, start_time timestamp_ntz, end_time timestamp_ntz, alerts bigint"
+
+
+def at(minutes):
+    return None if minutes is None else wall("2025-01-01") + timedelta(minutes=minutes)
+
+
+def intervals(spark, spans):
+    return table(spark, [(region, at(start), at(end), 1) for region, start, end in spans], SCHEMA)
+
+
+def merged_by_hand(rows):
+    periods = []
+    for region, start, end, _ in sorted(rows, key=lambda row: row[:2]):
+        if periods and periods[-1][0] == region and start <= periods[-1][2]:
+            periods[-1][2:] = max(periods[-1][2], end or datetime.max), periods[-1][3] + 1
+        else:
+            periods.append([region, start, end or datetime.max, 1])
+    return [(region, start, None if end == datetime.max else end, count) for region, start, end, count in periods]
+
+
+def test_touching_intervals_merge_and_an_open_one_absorbs_all_later(spark):
+    spans = [(1, 0, 10), (1, 10, 20), (1, 21, 21), (2, 0, 5), (2, 6, None), (2, 90_000, 90_010)]
+    expected = [(1, at(0), at(20), 2), (1, at(21), at(21), 1), (2, at(0), at(5), 1), (2, at(6), None, 2)]
+    assert_same_rows(merge_intervals(intervals(spark, spans), ["region"], "alerts"), expected)
+
+
+def test_random_intervals_over_many_weeks_merge_as_by_hand_and_only_once(spark, many_slices):
+    draw = random.Random(3)
+    starts = [(draw.choice([1, 1, 1, 2, 3]), 60 * draw.randrange(6000)) for _ in range(600)]
+    lengths = draw.choices([0, 60, 600, 30_000], weights=[10, 60, 60, 1], k=len(starts))
+    spans = [(region, start, start + length) for (region, start), length in zip(starts, lengths, strict=True)]
+    rows = intervals(spark, [*spans, (3, 200_000, None)])
+    merged = merge_intervals(rows, ["region"], "alerts")
+    assert_same_rows(merged, merged_by_hand(tuples(rows)))
+    assert_same_rows(merge_intervals(merged, ["region"], "alerts"), merged)
+
+
+def test_an_interval_touches_the_hour_it_ends_in(spark):
+    rows = intervals(spark, [(1, 23 * 60 + 50, 24 * 60 + 10), (2, 610, 660), (3, 125, 119), (4, 0, None)])
+    hours = spread_over_hours(rows).select("region", clock.hour_of_day("wall_hour"))
+    assert_same_rows(hours, [(1, 23), (1, 0), (2, 10), (2, 11)])

@@ -1,0 +1,35 @@
+import numpy as np
+import pytest
+
+from tests import by_hand
+from tests.support import assert_same_rows, table
+from tocsin.operators.metrics import confusion, evaluate
+
+SCHEMA = "name string, alarm int, score double, prediction int"
+
+
+def test_a_worked_example(spark):
+    rows = table(spark, [("a", 1, 0.9, 1), ("a", 0, 0.8, 1), ("a", 1, 0.7, 1), ("a", 0, 0.4, 0)], SCHEMA)
+    metrics = evaluate(rows, []).first()
+    assert (metrics.tp, metrics.fp, metrics.fn, metrics.tn, metrics.roc_auc) == (2, 1, 0, 1, 0.75)
+    assert (metrics.average_precision, metrics.f1, metrics.mcc) == pytest.approx((5 / 6, 0.8, 3**-0.5))
+
+
+def test_groups_with_ties_and_with_one_class(spark, many_slices):
+    random = np.random.default_rng(9)
+    labels = {"mixed": random.integers(2, size=400), "calm": np.zeros(5, int), "alarmed": np.ones(5, int)}
+    scores = {name: (random.random(len(own)) * 0.7 + own * 0.2).round(2) for name, own in labels.items()}
+    rows = [(n, int(y), float(s), int(s > 0.5)) for n in labels for y, s in zip(labels[n], scores[n], strict=True)]
+    expected = [
+        (n, by_hand.roc_auc(y, scores[n]), by_hand.average_precision(y, scores[n]), by_hand.f1(y, scores[n] > 0.5))
+        for n, y in labels.items()
+    ]
+    metrics = evaluate(table(spark, rows, SCHEMA), ["name"])
+    assert_same_rows(metrics.select("name", "roc_auc", "average_precision", "f1"), expected)
+
+
+def test_counts_of_trillions_do_not_overflow(spark):
+    counts = [(1, 0.9, 1, 3 * 10**12), (1, 0.1, 0, 10**12), (0, 0.9, 1, 10**12), (0, 0.1, 0, 3 * 10**12)]
+    rows = table(spark, counts, "alarm int, score double, prediction int, count bigint")
+    assert confusion(rows, [], "count").first().mcc == pytest.approx(0.5)
+    assert evaluate(rows, [], "count").first().roc_auc == pytest.approx(0.75)

@@ -1,0 +1,60 @@
+import random
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, table
+from tocsin.operators.dedupe import keep_first, keep_last
+from tocsin.operators.ordered import SLICE, both_ends, greatest_before, number_rows, range_slices, running_sums
+from tocsin.sources.scratch import materialize
+
+pytestmark = pytest.mark.usefixtures("many_slices")
+
+GROUPS = {"hot": 300, "small": 7, "single": 1}
+
+
+@pytest.fixture
+def values():
+    draw = random.Random(1)
+    return {group: [draw.randrange(-50, 50) for _ in range(size)] for group, size in GROUPS.items()}
+
+
+@pytest.fixture
+def rows(spark, values):
+    flat = [(group, at, value) for group in values for at, value in enumerate(values[group])]
+    return table(spark, random.Random(2).sample(flat, len(flat)), "name string, at int, value int")
+
+
+def test_a_hot_group_is_shared_among_slices(rows):
+    sizes = [row["count"] for row in range_slices(rows, "name", "at").groupBy(SLICE).count().collect()]
+    assert max(sizes) < GROUPS["hot"] / 4
+
+
+def test_running_sums_carry_across_slices(rows, values):
+    summed = running_sums(materialize(range_slices(rows, "name", "at")), ["name"], ["at"], sum=F.col("value"))
+    expected = [(name, at, total, sum(own)) for name, own in values.items() for at, total in enumerate(accumulate(own))]
+    assert_same_rows(summed.select("name", "at", "sum", "sum_total"), expected)
+
+
+def test_greatest_before_excludes_the_row_itself(rows, values):
+    sliced = rows.withColumn(SLICE, F.floor(F.col("at") / 5))
+    found = greatest_before(sliced, ["name"], ["at"], best=F.col("value")).select("name", "at", "best")
+    assert_same_rows(found, [(n, at, max(own[:at], default=None)) for n, own in values.items() for at in range(len(own))])
+
+
+def test_rows_are_numbered_without_gaps_in_any_order(rows):
+    numbered = number_rows(rows, [F.desc("at")], "place", by=["name"]).select("name", "at", "place")
+    assert_same_rows(numbered, [(name, at, size - at) for name, size in GROUPS.items() for at in range(size)])
+
+
+def test_both_ends_break_ties_by_name_and_may_overlap(spark):
+    rows = table(spark, [("b", 1.0), ("a", 1.0), ("c", 0.0)], "name string, value double")
+    expected = [("top", 1, "a", 1.0), ("top", 2, "b", 1.0), ("bottom", 1, "c", 0.0), ("bottom", 2, "a", 1.0)]
+    assert_same_rows(both_ends(rows, "value", "name", 2, 2), expected)
+
+
+def test_the_winning_row_is_kept_whole_with_its_nulls(spark):
+    rows = table(spark, [("k", None, "old"), ("k", 2, None), ("k", 1, "x"), (None, 1, "y")], "key string, n int, v string")
+    assert_same_rows(keep_last(rows, ["key"], ["n"], count_as="copies"), [("k", 2, None, 3), (None, 1, "y", 1)])
+    assert_same_rows(keep_first(rows, ["key"], ["n"]), [("k", None, "old"), (None, 1, "y")])

@@ -1,0 +1,36 @@
+import math
+
+import numpy as np
+import pytest
+
+from tests.support import assert_same_rows, records, table
+from tocsin.operators.profile import QUARTILES, exact_summary, histogram, sketched_summary, value_counts
+
+
+def test_exact_quantiles_interpolate_like_numpy(spark, many_slices):
+    random = np.random.default_rng(5)
+    groups = {"ties": random.integers(5, size=200) * 1.0, "spread": random.normal(size=501), "one": np.array([2.5])}
+    rows = table(spark, [(name, value) for name in groups for value in groups[name]], "name string, x double")
+    shares = {"low": 0.0, "q125": 0.125, "median": 0.5, "q95": 0.95, "high": 1.0}
+    expected = [
+        (name, len(own), *map(float, [own.mean(), own.min(), own.max(), *np.quantile(own, list(shares.values()))]))
+        for name, own in groups.items()
+    ]
+    assert_same_rows(exact_summary(value_counts(rows, "x", ["name"]), ["name"], shares), expected)
+
+
+def test_sketched_summary_ignores_what_is_not_finite_and_keeps_its_rank_error(spark):
+    values = np.sort(np.random.default_rng(6).exponential(size=20_000))
+    rows = [(value, None) for value in [*np.random.default_rng(7).permutation(values), math.nan, math.inf, None]]
+    full, blank = records(sketched_summary(table(spark, rows, "a double, b double"), ["a", "b"], accuracy=1000))
+    exact = {"value_count": len(values), "mean": values.mean(), "std": values.std(ddof=1), "max_value": values[-1]}
+    assert {name: full[name] for name in exact} == pytest.approx(exact)
+    for name, share in QUARTILES.items():
+        assert abs(np.searchsorted(values, full[name]) - share * len(values)) <= len(values) / 1000 + 1
+    assert blank == dict.fromkeys(blank) | {"measure": "b", "value_count": 0}
+
+
+def test_histogram_of_one_value_and_of_none(spark):
+    rows = table(spark, [(3.0,), (3.0,), (None,)], "x double")
+    assert_same_rows(histogram(value_counts(rows, "x"), 2), [(0, 3.0, 3.0, 2), (1, 3.0, 3.0, 0)])
+    assert histogram(value_counts(rows.where("x > 5"), "x"), 2).isEmpty()

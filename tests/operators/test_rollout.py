@@ -1,0 +1,39 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, table
+from tocsin.operators.rollout import roll_forward
+
+START = (
+    "origin bigint, region_id bigint, alarm_status_lags array<int>, alarms_count_lags array<bigint>, "
+    "neighbor_alarm_count bigint, note string"
+)
+CALM = [0] * 24
+
+
+def contagion(state):
+    """An alarm spreads to listed neighbours, and returns a day later."""
+    alarmed = (F.col("neighbor_alarm_count") > 0) | (F.col("alarm_status_lags")[23] == 1)
+    return state.withColumns({"raw_probability": alarmed.cast("double"), "prediction": alarmed.cast("int")})
+
+
+@pytest.fixture
+def links(spark):
+    return table(spark, [(1, 2), (2, 3)], "region_id bigint, neighbor_id bigint")
+
+
+def test_predictions_feed_the_next_step_of_their_own_origin_only(spark, links):
+    returning = [*CALM[:22], 1, 0]
+    rows = [(origin, 1, returning, returning, 0, "kept") for origin in (10, 11)]
+    rows += [(origin, region, CALM, returning, 0, "kept") for origin, region in [(10, 2), (10, 3), (11, 3)]]
+    steps = roll_forward(table(spark, rows, START), links, contagion, horizon=4)
+    alarms = steps.where("prediction = 1").select("origin", "region_id", "step")
+    assert_same_rows(alarms, [(10, 1, 1), (10, 2, 2), (10, 3, 3), (11, 1, 1)])
+    last = steps.where("step = 4 AND region_id = 3").select("origin", "alarms_count_lags", "note")
+    assert_same_rows(last, [(10, [1, 1, 1, *CALM[3:]], "kept"), (11, [0, 0, 1, *CALM[3:]], "kept")])
+
+
+@pytest.mark.parametrize("lags", [([*CALM[1:], None], CALM, 0), (CALM, [None, *CALM[1:]], 0), (CALM, CALM, None)])
+def test_a_null_lag_stops_the_forecast(spark, links, lags):
+    with pytest.raises(Exception, match="null lag"):
+        roll_forward(table(spark, [(10, 1, *lags, "")], START), links, contagion, horizon=1)

@@ -1,0 +1,33 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, frame
+from tocsin.operators.sampling import sample_rows, shuffle_rows, stratified_roles
+
+
+@pytest.fixture
+def rows(spark):
+    return spark.range(20_003).select("id", (F.col("id") % 7 == 0).cast("int").alias("alarm"))
+
+
+def test_a_sample_is_exact_uniform_and_independent_of_partitioning(rows):
+    drawn = sample_rows(rows, ["id"], 5000)
+    assert_same_rows(drawn, sample_rows(rows.repartition(3).sortWithinPartitions(F.desc("id")), ["id"], 5000))
+    ids = frame(drawn)["id"]
+    assert ids.nunique() == 5000 and (ids < 4000).mean() == pytest.approx(0.2, abs=0.025)
+    assert set(ids) != set(frame(sample_rows(rows, ["id"], 5000, seed=1))["id"])
+    assert sample_rows(rows.limit(3), ["id"], 5000).count() == 3
+
+
+def test_shuffling_is_a_permutation(rows):
+    shuffled = frame(shuffle_rows(rows, ["id"]))
+    assert sorted(shuffled["position"]) == list(range(1, 20_004))
+    assert abs(shuffled["position"].corr(shuffled["id"])) < 0.03
+
+
+def test_each_class_gives_a_fifth_to_the_test_side(rows):
+    roles = stratified_roles(rows, ["id"], "alarm")
+    assert_same_rows(roles, stratified_roles(rows.repartition(5), ["id"], "alarm"))
+    for _, own in frame(roles).groupby("alarm"):
+        assert abs((own["role"] == "test").sum() - len(own) / 5) <= 0.5
+        assert (own.query("id < 10000")["role"] == "test").mean() == pytest.approx(0.2, abs=0.03)

@@ -1,0 +1,27 @@
+from tests.support import assert_same_rows, table
+from tocsin.operators.series import backward_fill, fill_gaps, forward_fill, rolling_mean
+
+SCHEMA = "city string, at bigint, value int"
+
+
+def test_gaps_are_filled_per_group_and_up_to_a_later_end(spark):
+    rows = table(spark, [("a", 1, 10), ("a", 3, 30), ("b", 5, 50)], SCHEMA)
+    expected = [("a", 1, 10), ("a", 2, None), ("a", 3, 30), ("a", 4, None), ("b", 5, 50)]
+    assert_same_rows(fill_gaps(rows, "at", ["city"], through=4), expected)
+
+
+def test_a_value_is_carried_no_further_than_its_limit(spark):
+    rows = table(spark, [("a", 0, 7), ("a", 6, None), ("a", 14, None), ("b", 1, None)], SCHEMA)
+    expected = [("a", at, 7 if at <= 12 else None) for at in range(15)] + [("b", 1, None)]
+    assert_same_rows(fill_gaps(rows, "at", ["city"], carry={"value": 12}), expected)
+
+
+def test_fills_never_cross_groups(spark):
+    rows = table(spark, [("a", 1, None), ("a", 2, 5), ("a", 9, None), ("b", 3, None)], SCHEMA)
+    assert_same_rows(forward_fill(rows, ["value"], "at", ["city"]).dropna(), [("a", 2, 5), ("a", 9, 5)])
+    assert_same_rows(backward_fill(rows, ["value"], "at", ["city"]).dropna(), [("a", 1, 5), ("a", 2, 5)])
+
+
+def test_rolling_mean_counts_present_rows_and_waits_for_a_full_window(spark):
+    rows = table(spark, [("a", 1, 1), ("a", 5, 2), ("a", 6, 6), ("a", 20, 1)], SCHEMA)
+    assert_same_rows(rows.select("at", rolling_mean("value", 3, "at")), [(1, None), (5, None), (6, 3.0), (20, 3.0)])

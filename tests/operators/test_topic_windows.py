@@ -1,0 +1,42 @@
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from tests import by_hand
+from tests.support import assert_same_rows, table
+from tocsin.operators.topic_windows import window_measures, window_measures_by_day
+
+SCHEMA = "day int, cluster int, vector array<double>"
+
+
+@pytest.fixture
+def articles():
+    random = np.random.default_rng(8)
+    days = [*random.integers(45, size=60), *[20] * 40]
+    rows = [(int(day), int(random.integers(10)), list(random.normal(size=3))) for day in days]
+    cancelling = [(200, 0, [1.0, 2.0, 0.0]), (200, 1, [-1.0, -2.0, 0.0]), (201, 0, [0.0, 0.0, 1.0])]
+    return [*rows, *rows[:15], (10, 3, [0.0, 0.0, 0.0]), *cancelling]
+
+
+def test_measures_with_a_busy_day_ties_and_zero_vectors(spark, many_slices, articles):
+    days = {day for day, _, _ in articles}
+    expected = [(day, width, *by_hand.window_measures(articles, day, width)) for day in days for width in (7, 30)]
+    assert_same_rows(window_measures(table(spark, articles, SCHEMA)), expected)
+
+
+def test_by_day_counts_each_day_once_and_fills_the_start_backwards(spark, articles):
+    by_day = {day: [row for row in articles if row[0] == day] for day in sorted({row[0] for row in articles})}
+    items = [
+        (day, Counter(sorted(row[1] for row in rows)).most_common(1)[0][0], np.mean([row[2] for row in rows], axis=0))
+        for day, rows in by_day.items()
+    ]
+    expected = []
+    for width in (7, 30):
+        later = [None] * 7
+        for day, cluster, _ in reversed(items):
+            own = by_hand.window_measures(items, day, width)
+            later = [kept if value is None else value for value, kept in zip(own, later, strict=True)]
+            expected += [] if None in later else [(day, width, len(by_day[day]), cluster, *later)]
+    assert expected
+    assert_same_rows(window_measures_by_day(table(spark, articles, SCHEMA)), expected)

@@ -1,0 +1,37 @@
+import math
+
+import pytest
+
+from tests.support import assert_same_rows, table, utc
+from tocsin.operators import tfidf
+from tocsin.operators.words import WordRules, explode_phrases
+
+DOCUMENTS = "doc int, words array<string>"
+
+
+@pytest.mark.parametrize("max_inline", [100, 1], ids=["inline", "joined"])
+def test_rules_drop_and_replace_once_in_order(spark, max_inline):
+    rules = table(spark, [("the", None), ("men", "man"), ("man", "the")], "word string, replacement string")
+    times = [utc("2024-11-03 05:30"), utc("2024-11-03 06:30"), utc("2024-11-03 06:30:00.000001")]
+    before, after = [["the", "men", "saw", "man", "men"], ["the"], []], [["man", "saw", "the", "man"], [], []]
+    rows = table(spark, list(zip(times, before, strict=True)), "time timestamp, words array<string>")
+    expected = table(spark, list(zip(times, after, strict=True)), "time timestamp, words array<string>")
+    assert_same_rows(WordRules(rules, max_inline).apply(rows, "words", ["time"]), expected)
+
+
+def test_phrases_overlap_and_never_run_past_the_end(spark):
+    rows = table(spark, [(1, ["a", "a", "a", "b"]), (2, ["c"]), (3, []), (4, None)], DOCUMENTS)
+    expected = [(1, term) for term in ("a a", "a a", "a b", "a a a", "a a b")]
+    assert_same_rows(explode_phrases(rows, ["doc"], range(2, 4)), expected)
+
+
+def test_tfidf_keeps_terms_by_document_share_not_by_occurrences(spark):
+    texts = ["all mid mid pair", "all mid pair", "all mid loud loud loud loud", "all"]
+    rows = table(spark, [(doc, text.split()) for doc, text in enumerate(texts)], DOCUMENTS)
+    vocabulary, counts = tfidf.fit_vocabulary(explode_phrases(rows, ["doc"], range(1, 2)), "doc", 4, 50, 75)
+    mid, pair = math.log(5 / 4) + 1, math.log(5 / 3) + 1
+    expected = [
+        *((0, "mid", 2 * mid / math.hypot(2 * mid, pair)), (0, "pair", pair / math.hypot(2 * mid, pair))),
+        *((1, "mid", mid / math.hypot(mid, pair)), (1, "pair", pair / math.hypot(mid, pair)), (2, "mid", 1.0)),
+    ]
+    assert_same_rows(tfidf.weigh(counts, "doc", vocabulary).select("doc", "term", "weight"), expected)

@@ -1,0 +1,35 @@
+import csv
+import logging
+
+from tests.made_up import reading
+from tests.support import utc, wall
+from tocsin.plans.alerts.history import write_clean_history as write_clean_alerts
+from tocsin.plans.chat.messages import export_messages
+from tocsin.plans.weather.history import write_clean_history as write_clean_weather
+
+
+def csv_rows(folder):
+    rows = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def test_cleaning_reports_what_it_dropped(awkward, tables, tmp_path, caplog):
+    lines = [reading("Alpha", wall("2025-01-01"), temp=float(number)) | {"line_no": number} for number in range(3)]
+    with caplog.at_level(logging.INFO, "tocsin"):
+        write_clean_alerts(awkward["alert_history"], str(tmp_path / "alerts"))
+        write_clean_weather(tables(weather_history=lines)["weather_history"], str(tmp_path / "weather"))
+    assert "3 exact duplicates" in caplog.text and "2 repeated city hours" in caplog.text
+    assert [(row["local_hour"][:19], row["temp"]) for row in csv_rows(tmp_path / "weather")] == [("2025-01-01 00:00:00", "2.0")]
+
+
+def test_chat_export_is_ordinary_csv_in_time_order_for_the_chosen_channels(awkward, tmp_path, many_slices):
+    export_messages(awkward["chat_messages"], str(tmp_path), utc("2024-10-26 12:00"), ["echo", "news"])
+    rows = csv_rows(tmp_path / "messages")
+    times = [wall(row["posted_at"]) for row in rows]
+    assert times == sorted(times) and times[0] == utc("2024-10-26 12:00")
+    assert ' he said, "a\\b"\r\nnext\rline 🙂 ' in [row["text"] for row in rows]
+    counts = {row["channel"]: int(row["messages"]) for row in csv_rows(tmp_path / "channels")}
+    assert counts.keys() == {"echo", "news"} and sum(counts.values()) == len(rows)

@@ -1,0 +1,38 @@
+"""Recent rows built from the stores equal those of a full build, however far back their inputs lie."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, utc
+from tocsin.functions import clock
+from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour, links_of
+from tocsin.plans.chat.store import recent_totals
+from tocsin.plans.operations.refresh import refresh
+from tocsin.plans.panel.core import PanelSources
+from tocsin.plans.warehouse import Warehouse
+from tocsin.plans.weather.grid import recent_city_hours, region_hours
+
+
+@pytest.fixture(scope="module")
+def built(awkward, tmp_path_factory):
+    house = Warehouse(awkward.spark, str(tmp_path_factory.mktemp("house")), days_per_part=2)
+    refresh(awkward, house)
+    return house, PanelSources.from_raw(awkward, house)
+
+
+@pytest.mark.parametrize(
+    "moment",
+    ["2024-10-25 05:00", "2024-10-28 01:00", "2025-03-27 22:00", "2025-03-31 01:00"],
+    ids=["in the first day", "a day after the autumn change", "after months of silence", "a day after the spring change"],
+)
+def test_recent_rows_equal_the_full_build(awkward, built, moment):
+    (house, full), start = built, clock.hour_containing(utc(moment))
+    recent = PanelSources(
+        AlarmGrid.from_store(awkward["regions"], house.alarms, start, last_alarm_hour(house.alarms)),
+        links_of(awkward),
+        region_hours(recent_city_hours(house.weather, start), awkward["regions"], house.category_codes.read()),
+        recent_totals(house.chat, start),
+    )
+    expected = full.rows().where(F.col("utc_hour") >= utc(moment))
+    assert not expected.isEmpty()
+    assert_same_rows(recent.rows(start=start), expected)

@@ -1,0 +1,56 @@
+import numpy as np
+import pytest
+
+from tests import by_hand
+from tests.support import assert_same_rows, frame, records
+from tocsin.plans.panel.core import CORE_COLUMNS, CORE_FEATURES, PANEL_KEY
+from tocsin.plans.panel.profile import panel_class_quartiles, panel_sample
+from tocsin.plans.training.splits import panel_standardise, stratified_split
+from tocsin.plans.weather.profile import weather_column_summary
+
+
+def assert_quartiles(row, values, tolerance):
+    assert (row["min_value"], row["max_value"]) == (values.min(), values.max())
+    for share in (0.25, 0.5, 0.75):
+        low = np.quantile(values, share - tolerance, method="lower")
+        assert low <= row[f"q{share * 100:.0f}"] <= np.quantile(values, share + tolerance, method="higher")
+
+
+def test_class_quartiles_per_weekday_and_overall(sample, panel):
+    rows, described = frame(panel), records(panel_class_quartiles(sample.spark, sample.folder))
+    assert len(described) == 2 * 2 * 8
+    for row in described:
+        on_day = (rows["day_of_week"] == row["day_of_week"]) | (row["day_of_week"] == -1)
+        values = rows.loc[on_day & (rows["alarm"] == row["alarm"]), row["feature"]]
+        assert row["row_count"] == len(values)
+        assert_quartiles(row, values, 0.005)
+
+
+def test_weather_summary_of_every_measure(sample):
+    readings = frame(sample["weather_history"]).query("-40 <= hour_temp <= 50")
+    described = records(weather_column_summary(sample.spark, sample.folder))
+    assert len(described) == 12
+    for row in described:
+        values = readings[f"hour_{row['measure']}"].dropna()
+        assert [row["value_count"], row["mean"], row["std"]] == pytest.approx([len(values), values.mean(), values.std()])
+        assert_quartiles(row, values, 0.001)
+
+
+def test_the_sample_consists_of_unchanged_panel_rows(sample, panel):
+    drawn = panel_sample(sample.spark, sample.folder, count=500)
+    assert drawn.intersect(panel.select(*drawn.columns)).count() == 500
+
+
+def test_the_random_split_covers_the_panel(sample, panel):
+    roles = stratified_split(sample.spark, sample.folder)
+    assert_same_rows(roles.drop("role"), panel.select(*PANEL_KEY, "alarm"))
+    assert roles.where("role = 'test'").count() == pytest.approx(panel.count() / 5, abs=1)
+
+
+def test_standard_scores_use_the_statistics_before_the_last_week(sample, panel):
+    rows, scaled = (frame(t).sort_values(list(PANEL_KEY)) for t in (panel, panel_standardise(sample.spark, sample.folder)))
+    features = by_hand.feature_matrix(rows, CORE_COLUMNS)
+    known = features[rows["utc_hour"] < rows["utc_hour"].max() - np.timedelta64(168, "h")]
+    expected = (features - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1)
+    assert features.shape[1] == len(CORE_FEATURES.names) == 71
+    np.testing.assert_allclose(by_hand.feature_matrix(scaled, CORE_COLUMNS), expected, atol=1e-9)

@@ -1,0 +1,53 @@
+import json
+from pathlib import Path
+
+import pytest
+
+from tests.support import records, table, utc
+from tocsin.functions import clock
+from tocsin.plans.forecast.publish import current_forecast, presentable, publish, read_published
+
+NAME = 'Перша "обл."'
+
+
+@pytest.fixture
+def issue(spark, house):
+    """Publish a forecast whose probability reveals its step, and return its origin."""
+
+    def publish_at(moment, scale=0.01):
+        origin = clock.hour_containing(utc(moment))
+        rows = [(origin, 1, step, 0.5) for step in range(25)]
+        steps = table(spark, rows, "origin bigint, region_id bigint, step int, raw_probability double")
+        forecast = presentable(steps, table(spark, [(1, NAME)], "region_id bigint, region string"))
+        publish(forecast.withColumn("probability", forecast.step * scale), house.forecasts)
+        return origin
+
+    return publish_at
+
+
+def slots(rows):
+    return {row["slot"]: round(row["probability"], 2) for row in records(rows)}
+
+
+def test_a_repeated_label_keeps_its_latest_step_and_a_skipped_one_is_absent(issue, house):
+    autumn = slots(current_forecast(house.forecasts, issue("2024-10-26 21:00")))
+    assert (len(autumn), autumn["00:00"], autumn["03:00"], autumn["23:00"]) == (24, 0.0, 0.04, 0.24)
+    spring = slots(current_forecast(house.forecasts, issue("2025-03-29 22:00")))
+    assert (len(spring), spring["00:00"], spring["01:00"], spring.get("03:00")) == (23, 0.23, 0.24, None)
+
+
+def test_publishing_again_replaces_that_snapshot_only(issue, house):
+    issue("2025-01-10 10:00")
+    issue("2025-01-10 11:00")
+    issue("2025-01-10 10:00", scale=0.02)
+    evening = records(read_published(house.forecasts).where("slot = '20:00'"))
+    assert {row["snapshot"]: row["probability"] for row in evening} == {"202501101200": 0.16, "202501101300": 0.07}
+    (file,) = Path(house.forecasts.path_of(house.forecasts.current()["202501101200"])).glob("part-*")
+    document = json.loads(file.read_bytes())
+    assert document["last_prediction_time"] == "2025-01-10 12:00:00"
+    assert document["regions_forecast"][NAME]["12:00"] == 0.48
+
+
+def test_a_reader_falls_back_by_one_hour_at_most(issue, house):
+    origin = issue("2025-01-10 10:00")
+    assert [current_forecast(house.forecasts, origin + age).count() for age in (-1, 0, 1, 2)] == [0, 24, 24, 0]

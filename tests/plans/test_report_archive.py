@@ -1,0 +1,67 @@
+"""All articles here are made up for the tests."""
+
+from datetime import date
+
+import pytest
+
+from tests.made_up import article_page, numbered
+from tests.support import Crash, assert_same_rows, crash_at_commit, tuples
+from tocsin.plans.reports.archive import merge_archive, report_archive_merge, report_store_update, update_reports
+
+ARCHIVE = [
+    (4, "2025-03-01", "Later copy", "a", "again"),
+    (3, "March 5, 2025", "", "a", ""),
+    (2, "2025-03-02", "No text", "a", None),
+    (9, "no data", "Undated", "undated", "x"),
+    (10, None, None, None, None),
+]
+PAGES = numbered(
+    [
+        ("new", article_page("too early", "March 4, 2025")),
+        ("same day", article_page("same day", "March 5, 2025")),
+        ("newer", article_page("newer", "March 9, 2025")),
+        ("new", article_page("first fetch", "March 6, 2025")),
+        ("new", article_page("second fetch", "March 7, 2025")),
+        ("a", article_page("archived", "March 8, 2025")),
+        ("undated", article_page("dated now", "March 8, 2025")),
+    ]
+)
+STORED = [
+    ("a", date(2025, 3, 5), ""),
+    ("same day", date(2025, 3, 5), "same day"),
+    ("newer", date(2025, 3, 9), "newer"),
+    ("new", date(2025, 3, 6), "first fetch"),
+    ("undated", date(2025, 3, 8), "dated now"),
+]
+
+
+@pytest.fixture
+def raw(tables):
+    return tables(report_articles=ARCHIVE, report_pages=PAGES)
+
+
+def test_new_articles_go_in_front_once_and_old_items_stay_as_they_are(raw):
+    merged = report_archive_merge(raw.spark, raw.folder)
+    added = [("2025-03-09", "Review", "newer", "newer", True), ("2025-03-06", "Review", "new", "first fetch", True)]
+    assert_same_rows(merged, numbered(added + [(*item[1:], False) for item in sorted(ARCHIVE)]))
+    again = merge_archive(merged.withColumnRenamed("place", "item_no").drop("is_new"), raw["report_pages"])
+    assert_same_rows(again.drop("is_new"), merged.drop("is_new"))
+
+
+def test_without_an_archive_pages_count_from_the_first_day(tables):
+    raw = tables(report_pages=numbered([(day, article_page("x", day)) for day in ("2022-02-23", "2022-02-24")]))
+    for job in (report_archive_merge, report_store_update):
+        assert_same_rows(job(raw.spark, raw.folder).select("url"), [("2022-02-24",)])
+
+
+def test_increments_and_restarts_give_the_same_store_and_keep_every_id(raw, house):
+    with crash_at_commit(2), pytest.raises(Crash):
+        update_reports(raw, house)
+    update_reports(raw, house, raw["report_pages"].where("fetch_no <= 3"))
+    early = set(tuples(house.reports.read()))
+    update_reports(raw, house)
+    update_reports(raw, house)
+    stored = house.reports.read()
+    assert_same_rows(stored.select("url", "report_date", "text"), STORED)
+    assert_same_rows(stored.select("article_id"), [(number,) for number in range(1, 6)])
+    assert len(early) == 3 and early < set(tuples(stored))

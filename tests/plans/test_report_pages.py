@@ -1,0 +1,70 @@
+"""All pages here are made up for the tests."""
+
+import json
+import logging
+from datetime import date
+
+from tests.made_up import article_page, numbered
+from tests.support import assert_same_rows, records
+from tocsin.plans.reports.pages import report_link_extract, report_page_extract, write_articles
+
+URL = "https://site.example/research/list?page=2"
+META = '<meta content="2025-03-07T18:30:00+00:00" property="article:published_time">'
+
+
+def extract(tables, *pages):
+    raw = tables(report_pages=numbered([(URL, html) for html in pages]))
+    return {row["fetch_no"]: row for row in records(report_page_extract(raw.spark, raw.folder))}
+
+
+def test_text_is_joined_from_nested_nodes_without_the_first_end_notes(tables):
+    bodies = {
+        "<p>One<b>two</b>&nbsp;&amp;&#8217; a < b</p><div><div>deep</div>er</div>end": "One two &’ a < b deep er end",
+        'a<!-- </div> -->b<script>x = "</div>"</script>c<br/>d<img src=x>e': "a b c d e",
+        'kept<div title="Endnotes"><div>gone</div>gone</div>also<div title="Endnotes">second</div>': "kept also second",
+        "see https://a.example/1<sup>[1]</sup> www.b.example Endnotes x done[12].": "see done.",
+        "&lt;div&gt; &amp;lt;": "<div> &lt;",
+        "": "",
+    }
+    articles = extract(tables, *(article_page(body) + "<p>footer</p>" for body in bodies))
+    assert [articles[number]["text"] for number in sorted(articles)] == list(bodies.values())
+
+
+def test_content_is_the_first_marked_div_inside_the_printable_area(tables):
+    marked = '<div class="dynamic-entry-content">{}</div>'.format
+    area = f"<DIV ID='printable-area'><div class=dynamic-entry-contents>no</div>{marked('first')}{marked('second')}</DIV>"
+    articles = extract(tables, META + marked("outside") + area, META + marked("outside"))
+    assert {number: row["text"] for number, row in articles.items()} == {1: "first"}
+
+
+def test_title_is_the_first_real_heading(tables):
+    headings = ['<script>"<h1>menu</h1>"</script><h1>\n Maps<i>&amp;</i>Notes  2&nbsp;</h1><h1>Other</h1>', "", "<h1></h1>"]
+    articles = extract(tables, *(article_page("x", title=heading) for heading in headings))
+    assert [articles[number]["title"] for number in (1, 2, 3)] == ["Maps&Notes  2", "no title", ""]
+
+
+def test_the_dateline_wins_if_it_names_a_year_even_when_unreadable(tables):
+    articles = extract(tables, *(META + article_page("x", line) for line in [" March 5, 2025\n", "Desk", "Spring 2025"]))
+    assert {number: row["report_date"] for number, row in articles.items()} == {1: date(2025, 3, 5), 2: date(2025, 3, 7)}
+
+
+def test_other_pages_are_listed_and_articles_written_as_json(tables, tmp_path, caplog):
+    pages = [None, "<html>503</html>", "<![unknown[ x ]]>", article_page("x", "Desk"), article_page("Текст")]
+    with caplog.at_level(logging.INFO, "tocsin"):
+        write_articles(tables(report_pages=numbered([(URL, html) for html in pages]))["report_pages"], str(tmp_path))
+    (line,) = [line for file in (tmp_path / "articles").glob("part-*") for line in file.read_bytes().splitlines()]
+    assert json.loads(line) == {"date": "2025-03-05", "title": "Review", "url": URL, "text": "Текст"}
+    assert "4 are not articles" in caplog.text
+
+
+def test_links_are_resolved_against_the_root_and_numbered_by_first_appearance(tables):
+    hrefs = ["b", "//cdn.example/c", "/b", "", " /a/./x/../d?q=1&amp;r=../2#top ", "http://other.example/e", "../f/."]
+    cards = "".join(f"<h3 class='card research-card-title'><b><a rel=x href='{href}'>Read</a></b></h3>" for href in hrefs)
+    decoys = f'<h3 class="other"><a href="/no"></a></h3><a href="/no"></a><!-- {cards.replace("/e", "/no")} -->'
+    raw = tables(report_pages=numbered([(URL, decoys + cards), (URL, None), ("http://b.example:81", cards[:100])]))
+    links = [
+        *("https://site.example/b", "https://cdn.example/c", "https://site.example/a/d?q=1&r=../2#top"),
+        *("http://other.example/e", "https://site.example/f/"),
+    ]
+    expected = [(1, link, number) for number, link in enumerate(links, start=1)] + [(3, "http://b.example:81/b", 1)]
+    assert_same_rows(report_link_extract(raw.spark, raw.folder), expected)

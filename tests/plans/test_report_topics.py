@@ -1,0 +1,101 @@
+import math
+import random
+from collections import Counter
+from datetime import date, timedelta
+
+import numpy as np
+import pytest
+
+from tests import by_hand
+from tests.made_up import numbered, write_tables
+from tests.support import assert_same_rows, frame, records
+from tocsin.models.topics import TopicModel
+from tocsin.plans.reports.text import report_corpus_prepare
+from tocsin.plans.reports.topics import article_days_of, daily_features, every_day, report_topic_fit
+from tocsin.plans.warehouse import Warehouse
+from tocsin.sources.scratch import materialize
+from tocsin.sources.tables import RawTables
+
+FIRST = date(2024, 1, 1)
+
+
+def made_up_articles():
+    """Three busy months and then single reports far apart, so that some measures are carried a long way."""
+    draw = random.Random(15)
+    themes = [["river", "bridge", "ford"], ["rail", "depot", "fuel"], ["coast", "port", "fleet", "river"]]
+    texts = [" ".join(draw.choices(draw.choice(themes), k=draw.randrange(8, 30))) for _ in range(80)]
+    texts += [texts[0], "unheard of words " * 6, "", *texts[1:5]]
+    days = [draw.randrange(90) for _ in texts[4:]] + [200, 330, 400, 401]
+    return [(FIRST + timedelta(days=day), text) for day, text in zip(days, texts, strict=True)]
+
+
+ARTICLES = made_up_articles()
+
+
+def phrases(text):
+    words = text.split()
+    return Counter(" ".join(words[at : at + size]) for size in (2, 3) for at in range(len(words) - size + 1))
+
+
+def vectors(texts, corpus):
+    frequencies = Counter(term for text in corpus for term in phrases(text))
+    terms = sorted(term for term, df in frequencies.items() if 5 * len(corpus) <= 100 * df <= 95 * len(corpus))
+    idf = [math.log((1 + len(corpus)) / (1 + frequencies[term])) + 1 for term in terms]
+    raw = np.array([[counts[term] for term in terms] for counts in map(phrases, texts)]) * idf
+    return raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
+
+
+@pytest.fixture(scope="module")
+def raw(spark, tmp_path_factory):
+    items = numbered([(str(day), "Title", f"url {at}", text) for at, (day, text) in enumerate(ARTICLES)])
+    return RawTables(spark, write_tables(tmp_path_factory.mktemp("topics"), {"report_articles": items}))
+
+
+@pytest.fixture(scope="module")
+def corpus(raw):
+    return {number: ARTICLES[number - 1][1] for number in frame(report_corpus_prepare(raw.spark, raw.folder))["item_no"]}
+
+
+@pytest.fixture(scope="module")
+def fitted(raw):
+    house = Warehouse.temporary(raw.spark)
+    return house, materialize(article_days_of(raw, house))
+
+
+def test_fit_gives_principal_components_and_a_settled_clustering(raw, corpus):
+    rows = frame(report_topic_fit(raw.spark, raw.folder))
+    assert sorted(rows["item_no"]) == sorted(corpus)
+    points, components = vectors(map(corpus.get, rows["item_no"]), corpus.values()), np.stack(rows["components"])
+    variances = np.linalg.eigvalsh(np.cov(points.T))[::-1]
+    needed = np.argmax(np.cumsum(variances) >= 0.95 * variances.sum()) + 1
+    assert np.cov(components.T) == pytest.approx(np.diag(variances[:needed]), abs=1e-9)
+    assert components.mean(axis=0) == pytest.approx(0, abs=1e-9)
+    centres = np.array([points[rows["cluster"] == cluster].mean(axis=0) for cluster in range(10)])
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == rows["cluster"]).all()
+
+
+def test_daily_features_equal_a_day_by_day_computation(fitted, corpus):
+    house, days = fitted
+    model, points = TopicModel.load(house.topic_model), vectors([text for _, text in ARTICLES], corpus.values())
+    clusters = np.linalg.norm(points[:, None] - model.centres.T, axis=2).argmin(axis=1)
+    numbers = [(day - FIRST).days for day, _ in ARTICLES]
+    described = list(zip(numbers, clusters, (points - model.mean) @ model.loadings, strict=True))
+    expected, carried = [], [None] * 14
+    for day in range(min(numbers), max(numbers) + 1):
+        own = [at for at, number in enumerate(numbers) if number == day]
+        fresh = [v for width in (7, 30) for v in by_hand.window_measures(described, day, width)] if own else [None] * 14
+        fallback = [0 if at % 7 in (2, 5) else value for at, value in enumerate(carried)]
+        carried = [other if value is None else value for value, other in zip(fresh, fallback, strict=True)]
+        volume = len(own), sum(len(ARTICLES[at][1]) for at in own), np.bincount(clusters[own], minlength=10).tolist()
+        expected.append((FIRST + timedelta(days=day), *volume, *carried))
+    assert_same_rows(every_day(days), expected)
+
+
+@pytest.mark.parametrize("start_day", [85, 399], ids=["busy past", "long silence"])
+def test_recent_days_equal_those_of_a_full_build(raw, fitted, start_day):
+    house, days = fitted
+    start, through = FIRST + timedelta(days=start_day), FIRST + timedelta(days=start_day + 8)
+    full = every_day(days, through)
+    expected = full.where(full.report_date.between(start, through))
+    assert all(None not in row.values() for row in records(expected))
+    assert_same_rows(daily_features(raw, house, start, through), expected)

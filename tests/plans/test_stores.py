@@ -1,0 +1,74 @@
+"""However the input is cut into increments, and wherever a load dies, the stores end up the same."""
+
+import logging
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_at_commit, records, run_sql, utc
+from tocsin.plans.alerts.store import update_alarms
+from tocsin.plans.chat.store import CHAT_FEATURES, update_chat
+from tocsin.plans.operations.refresh import WATCHED_COLUMNS, source_distinct_estimates, sources_refresh
+from tocsin.plans.weather.store import update_weather
+from tocsin.sources.tables import WEATHER_MEASURES
+from tocsin.statements import statement
+
+
+def test_alarms_with_a_crash_and_records_out_of_order(awkward, house):
+    update_alarms(awkward, house, awkward["alert_feed"].where("record_id % 2 = 0"))
+    with crash_at_commit(2), pytest.raises(Crash):
+        update_alarms(awkward, house)
+    update_alarms(awkward, house)
+    assert_matches_sql(house.alarms.read(), awkward.folder, statement("alarm_store_update"))
+    rejected = f"SELECT record_id, status FROM ({statement('alert_feed_parse')}) WHERE status <> 'accepted'"
+    assert_matches_sql(house.rejected_alerts.read().select("record_id", "status"), awkward.folder, rejected)
+
+
+def test_weather_with_an_old_pull_arriving_last(awkward, house, caplog):
+    with crash_at_commit(2), pytest.raises(Crash):
+        update_weather(awkward, house)
+    update_weather(awkward, house, awkward["weather_pulls"].where("pull_id <> 2"))
+    update_weather(awkward, house)
+    files = house.weather.read().inputFiles()
+    with caplog.at_level(logging.INFO, "tocsin"):
+        update_weather(awkward, house)
+    assert "up to date" in caplog.text and house.weather.read().inputFiles() == files
+    expected = f"SELECT * EXCLUDE (source) FROM ({statement('weather_store_update')})"
+    assert_matches_sql(house.weather.read().select("city", "local_hour", *WEATHER_MEASURES), awkward.folder, expected)
+
+
+def test_chat_with_messages_months_late(awkward, house, many_slices):
+    posts = awkward["chat_messages"]
+    for moment in ("2024-10-27 03:00", "2025-04-01"):
+        update_chat(awkward, house, posts.where(F.col("received_at") <= utc(moment)))
+    vocabulary = house.chat_vocabulary.current()
+    with crash_at_commit(1), pytest.raises(Crash):
+        update_chat(awkward, house)
+    update_chat(awkward, house)
+    stored = house.chat.read().select("utc_hour", *CHAT_FEATURES, "term_counts")
+    assert_matches_sql(stored, awkward.folder, statement("chat_store_update"))
+    assert house.chat_vocabulary.current() == vocabulary
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_refresh_describes_what_is_stored(request, data):
+    raw = request.getfixturevalue(data)
+    described = sources_refresh(raw.spark, raw.folder)
+    loads = {"alarms": ("alarm", "local_hour"), "weather": ("weather", "local_hour"), "chat": ("chat", "utc_hour")}
+    expected = " UNION ALL ".join(
+        f"SELECT '{store}', count(*), min({time})::TEXT, max({time})::TEXT FROM ({statement(f'{job}_store_update')})"
+        for store, (job, time) in loads.items()
+    )
+    spans = described.where("store <> 'reports'").select(*described.columns[:4])
+    assert_same_rows(spans, run_sql(raw.folder, expected))
+    assert_same_rows(described.select("duplicate_keys", "rows_added_by_rerun"), [(0, 0)] * 4)
+
+
+def test_distinct_estimates_are_close_and_the_counts_exact(tables):
+    posts = [{"channel": ["", "a", "A", "a "][n % 4], "text": f"text {n // 2}" if n % 10 else None} for n in range(90_000)]
+    raw = tables(chat_messages=posts, alert_history=[{"alert_id": 1}])
+    found = {row["source_column"]: list(row.values())[1:] for row in records(source_distinct_estimates(raw.spark, raw.folder))}
+    assert len(found) == sum(map(len, WATCHED_COLUMNS.values()))
+    assert found["chat_messages.text"] == [90_000, 9000, pytest.approx(45_000, rel=0.03)]
+    assert found["chat_messages.channel"] == [90_000, 0, 4]
+    assert found["alert_history.region_city"] == [1, 1, 0] and found["report_articles.url"] == [0, 0, 0]

@@ -1,0 +1,47 @@
+import json
+import math
+import random
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, table, utc, wall
+from tocsin.sources.files import write_csv, write_json_arrays, write_json_lines
+
+SCHEMA = "text string, number double, instant timestamp, wall_time timestamp_ntz, last string"
+
+
+@pytest.fixture
+def rows(spark):
+    # Deliberately troublesome texts, made up for the test.
+    pieces = ['"', '""', "\\", '\\"', ",", ";", "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "ї", "🙂", "\ufeff", "\0"]
+    draw = random.Random(10)
+    texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(400))]
+    numbers = [None, 0.1 + 0.2, -1e-300, math.nan, math.inf]
+    instants = [None, utc("2024-11-03 05:30:00.000001"), utc("2024-11-03 06:30")]
+    times = [None, wall("2025-03-09 02:30:00.123456"), wall("0001-01-01")]
+    return table(spark, [(text, *map(draw.choice, (numbers, instants, times)), text) for text in texts], SCHEMA)
+
+
+@pytest.mark.parametrize("separator", [",", ";"])
+def test_csv_gives_back_every_value(rows, tmp_path, separator):
+    assert_same_rows(write_csv(rows, str(tmp_path / "out"), separator), rows)
+
+
+def test_json_lines_give_back_every_value_from_subfolders(rows, tmp_path):
+    assert_same_rows(write_json_lines(rows, str(tmp_path / "out"), size=F.length("text")), rows)
+    assert (tmp_path / "out" / "size=1").is_dir()
+
+
+def test_json_array_files_hold_one_array_each(rows, tmp_path):
+    assert_same_rows(write_json_arrays(rows, str(tmp_path / "out"), F.pmod(F.hash("text"), F.lit(3))), rows)
+    arrays = [json.loads(path.read_bytes()) for path in (tmp_path / "out").glob("part-*")]
+    assert len(arrays) == 3 and sum(map(len, arrays)) == rows.count()
+
+
+def test_an_existing_folder_is_never_replaced(rows, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(AnalysisException):
+        write_csv(rows, str(tmp_path))
+    assert (tmp_path / "precious.txt").read_text() == "keep"

@@ -1,0 +1,34 @@
+from unittest.mock import Mock
+
+import pytest
+
+from tests.support import settings
+from tocsin.errors import TocsinError
+from tocsin.sources.scratch import broadcast_if_small, materialize, shared_folder
+
+
+def session_without_the_setting(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
+def test_intermediate_tables_lie_in_the_shared_folder(spark):
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(TocsinError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_the_setting("yarn"))
+    assert shared_folder(session_without_the_setting("local[2]"))
+
+
+def test_only_a_side_of_measured_small_size_is_broadcast(spark):
+    def plan(max_bytes):
+        joined = spark.range(10).join(broadcast_if_small(spark.range(1000), max_bytes), "id")
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in plan(10**6) and "Broadcast" not in plan(10)

@@ -1,0 +1,122 @@
+from dataclasses import replace
+from datetime import date, timedelta
+
+import pytest
+
+from tests.support import Crash, assert_same_rows, crash_at_commit, table, utc, wall
+from tocsin.errors import ConcurrentWriteError, EmptyInputError, MissingArtifactError
+from tocsin.operators.dedupe import keep_last
+from tocsin.sources.commits import Artifact, CommitLog
+from tocsin.sources.folders import Location
+from tocsin.sources.increments import next_increment
+from tocsin.sources.store import Layout, Store
+
+LAYOUT = Layout("name string, time timestamp_ntz, value int", ("name", "time"), "time", days_per_part=1)
+MONDAY, TUESDAY, FRIDAY = wall("2025-01-06 23:00"), wall("2025-01-07 00:00"), wall("2025-01-10 12:00")
+
+
+@pytest.fixture
+def root(spark, tmp_path):
+    return Location(spark, str(tmp_path / "with space"))
+
+
+@pytest.fixture
+def store(spark, root):
+    store = Store(root, LAYOUT)
+    store.upsert(table(spark, [("a", MONDAY, 1), ("a", TUESDAY, 2), ("b", TUESDAY, 3)], LAYOUT.schema), step=1)
+    return store
+
+
+def test_a_new_store_reads_as_empty_with_its_columns(root):
+    store = Store(root, LAYOUT)
+    assert store.read().dtypes == [("name", "string"), ("time", "timestamp_ntz"), ("value", "int")]
+    assert store.read().isEmpty() and store.latest() is None and store.mark == {}
+
+
+def test_an_upsert_replaces_by_key_and_rewrites_only_touched_parts(spark, store):
+    monday_files = store.read(end=MONDAY).inputFiles()
+    store.upsert(table(spark, [("a", TUESDAY, None), ("a", FRIDAY, 5)], LAYOUT.schema), other=2)
+    assert_same_rows(store.read(), [("a", MONDAY, 1), ("a", TUESDAY, None), ("b", TUESDAY, 3), ("a", FRIDAY, 5)])
+    assert store.read(end=MONDAY).inputFiles() == monday_files
+    assert store.mark == {"step": 1, "other": 2} and store.latest() == FRIDAY
+
+
+def test_combine_decides_between_old_and_new_rows(spark, store):
+    rows = table(spark, [("a", TUESDAY, 0), ("b", TUESDAY, 9), ("c", FRIDAY, 1), ("c", FRIDAY, 2)], LAYOUT.schema)
+    store.upsert(rows, lambda both: keep_last(both, LAYOUT.key, ["value"]))
+    assert_same_rows(store.read(start=TUESDAY), [("a", TUESDAY, 2), ("b", TUESDAY, 9), ("c", FRIDAY, 2)])
+
+
+def test_a_failed_write_changes_neither_rows_nor_mark(spark, store):
+    before = store.read()
+    with crash_at_commit(1), pytest.raises(Crash):
+        store.upsert(table(spark, [("a", MONDAY, 7)], LAYOUT.schema), step=2)
+    assert_same_rows(store.read(), before)
+    assert store.mark == {"step": 1}
+
+
+def test_the_part_size_of_the_first_write_stays_in_force(spark, root, store):
+    reopened = Store(root, replace(LAYOUT, days_per_part=30))
+    reopened.upsert(table(spark, [("a", MONDAY, 8)], LAYOUT.schema))
+    assert_same_rows(reopened.read(end=MONDAY), [("a", MONDAY, 8)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "first"), [("timestamp_ntz", MONDAY), ("timestamp", utc("2025-01-06 23:00")), ("date", date(1969, 12, 30))]
+)
+def test_range_reads_are_inclusive_and_open_only_the_parts_needed(spark, root, kind, first):
+    store = Store(root, Layout(f"time {kind}, value int", ("time",), "time", days_per_part=1))
+    times = [first + timedelta(days=days) for days in range(5)]
+    store.append(table(spark, [(time, value) for value, time in enumerate(times)], store.layout.schema))
+    for start, end, expected in [(times[1], times[3], [1, 2, 3]), (None, times[0], [0]), (times[4], None, [4])]:
+        rows = store.read(start, end)
+        assert sorted(row.value for row in rows.collect()) == expected and len(rows.inputFiles()) == len(expected)
+    assert store.latest() == times[4] and store.has_rows_before(times[1]) and not store.has_rows_before(times[0])
+
+
+def test_the_newest_of_many_commits_is_found(root):
+    log = CommitLog(root)
+    for number in range(12):
+        with log.commit() as note:
+            assert note.get("number", -1) == number - 1
+            note["number"] = number
+
+
+def test_the_slower_of_two_writers_is_refused(root):
+    with pytest.raises(ConcurrentWriteError), CommitLog(root).commit() as slower:
+        slower["by"] = "slower"
+        with CommitLog(root).commit() as faster:
+            faster["by"] = "faster"
+    assert CommitLog(root).current() == {"by": "faster"}
+
+
+def test_an_artifact_keeps_its_version_when_a_check_fails(spark, root):
+    def refuse(rows):
+        raise EmptyInputError
+
+    artifact = Artifact(root)
+    with pytest.raises(MissingArtifactError):
+        artifact.read()
+    artifact.write(spark.range(2))
+    with pytest.raises(EmptyInputError):
+        artifact.write(spark.range(0), check=refuse)
+    assert_same_rows(artifact.read(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "arrivals"),
+    [
+        ("bigint", [1, 2, 3]),
+        ("timestamp_ntz", [wall(f"2025-03-09 02:30:00.00000{n}") for n in range(3)]),
+        ("timestamp", [utc("2024-11-03 05:10"), utc("2024-11-03 06:05"), utc("2024-11-03 06:20")]),
+    ],
+)
+def test_increments_resume_after_the_mark_and_notice_stragglers(spark, kind, arrivals):
+    def source(*numbers):
+        return table(spark, [(arrivals[number],) for number in numbers], f"arrival {kind}")
+
+    mark = next_increment(source(1), "arrival", {}).mark
+    assert next_increment(source(), "arrival", {}) is None
+    assert next_increment(source(1), "arrival", mark) is None
+    assert_same_rows(next_increment(source(1, 2), "arrival", mark).rows, source(2))
+    assert_same_rows(next_increment(source(0, 1, 2), "arrival", mark).rows, source(0, 1, 2))

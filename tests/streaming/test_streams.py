@@ -1,0 +1,68 @@
+"""Streaming jobs give the batch result for any order and batching, and after dying in the middle of a batch."""
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from tests.support import assert_matches_sql, assert_same_rows, crash_at_commit, utc
+from tocsin.functions import clock
+from tocsin.models.classifier import TrainingSet
+from tocsin.models.linear import fit_logistic
+from tocsin.models.weights import Balance
+from tocsin.plans.panel.core import CORE_COLUMNS, PANEL_KEY, sources_of
+from tocsin.statements import statement
+from tocsin.streaming import alerts, chat, weather
+from tocsin.streaming.scoring import HourScoring
+
+STATEMENTS = {
+    alerts.AlarmHours: "stream_alarm_hours",
+    alerts.AlertSessions: "stream_alert_sessions",
+    alerts.OpenAlerts: "stream_open_alerts",
+    weather.RegionWeather: "stream_weather_upsert",
+    chat.DistinctMessages: "stream_chat_dedupe",
+    chat.HourlyCounts: "stream_chat_hourly",
+    chat.SlidingCounts: "stream_chat_sliding_counts",
+    chat.LateMessages: "stream_late_messages",
+}
+
+
+def run_roughly(create, tmp_path):
+    """Deliver a table in random thirds, with two kinds of failure on the way, and return the last job."""
+    job, inbox = create(), str(tmp_path / "inbox")
+    rows = job.raw[job.source]
+    thirds = [rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == third) for third in range(3)]
+    job.consume(thirds[:1], inbox)
+
+    # The job has committed the first batch, but Spark's checkpoint has lost that.
+    for note in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
+        note.unlink()
+    # The second batch dies at its last commit.
+    commits_per_batch = sum(1 for _ in (tmp_path / "job").glob("*/commits/00000000.json"))
+    with crash_at_commit(commits_per_batch), pytest.raises(StreamingQueryException):
+        create().consume(thirds[1:2], inbox)
+
+    resumed = create()
+    resumed.consume(thirds[2:], inbox)
+    return resumed
+
+
+@pytest.mark.parametrize("kind", STATEMENTS)
+def test_random_order_and_failures_change_nothing(awkward, tmp_path, kind):
+    job = run_roughly(lambda: kind(awkward, str(tmp_path / "job")), tmp_path)
+    assert_matches_sql(job.result(), awkward.folder, statement(STATEMENTS[kind]))
+    if kind is chat.LateMessages:
+        assert job.late_rows.read().count() == job.result().agg(F.sum("late_rows")).first()[0] > 0
+    if kind is alerts.AlarmHours:
+        rejected = f"SELECT record_id, status FROM ({statement('alert_feed_parse')}) WHERE status <> 'accepted'"
+        assert_matches_sql(job.rejects.read().select("record_id", "status"), awkward.folder, rejected)
+
+
+def test_streamed_scores_equal_the_scores_of_the_finished_panel(awkward, house, tmp_path):
+    sources, first_hour = sources_of(awkward), clock.hour_containing(utc("2024-10-27 12:00"))
+    with TrainingSet(sources.rows(), CORE_COLUMNS, Balance.balanced_weight) as train:
+        classifier = fit_logistic(train, 0.01)
+    classifier.save(house.alarm_model)
+    job = run_roughly(lambda: HourScoring(awkward, str(tmp_path / "job"), house.alarm_model, sources, first_hour), tmp_path)
+    scored = classifier.score(sources.rows(start=first_hour))
+    expected = scored.select(*PANEL_KEY, scored.alarm_status_lags[0], "neighbor_alarm_count", "score", "prediction")
+    assert_same_rows(job.result(), expected)

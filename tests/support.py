@@ -12,7 +12,6 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -118,12 +117,6 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def roc_auc(labels, scores) -> float:
-    """By comparing every alarm with every calm case."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
-
-
 class Crash(Exception):
     """Stands for a job that dies."""
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import BoundedSemaphore
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.errors import EmptyInputError
@@ -43,7 +43,7 @@ class Classifier:
     transition_weight: float = 1.0
 
     @property
-    def model(self):
+    def model(self) -> Model:
         """The pipeline's last stage."""
         return self.pipeline.stages[-1]
 
@@ -115,4 +115,15 @@ class TrainingSet:
         if not self.balance.has_both_classes:
             return Classifier(self.columns, None, constant=int(self.balance.positives > 0))
         with _fit_slots:
-            return Classifier(self.columns, Pipeline(stages=list(stages)).fit(self.vectors))
+            pipeline = Pipeline(stages=list(stages)).fit(self.vectors)
+        _drop_training_summary(pipeline.stages[-1])
+        return Classifier(self.columns, pipeline)
+
+
+def _drop_training_summary(model: Model) -> None:
+    """A summary holds on to the session and is sent to every scoring task along with its model.
+
+    In Spark 4.1 that fails outright once anything in the session has used an ``Observation``.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())

@@ -29,3 +29,8 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``; ``count_as`` adds how many rows the key had."""
     return _keep(rows, key, order, F.max_by, count_as)
+
+
+def surplus_rows(kept: DataFrame, count: str) -> int:
+    """How many rows were dropped, given the kept ones with each key's row ``count``."""
+    return kept.agg(F.sum(F.col(count) - 1)).first()[0] or 0

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
+from tocsin.operators.dedupe import surplus_rows
 from tocsin.operators.intervals import spread_over_hours
 from tocsin.sources.files import write_csv
-from tocsin.sources.scratch import scratch_path
+from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.tables import RawTables, spread
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,8 @@ def _distinct_alerts(history: DataFrame) -> DataFrame:
 def write_clean_history(history: DataFrame, path: str) -> DataFrame:
     """Write each plausible alert once as CSV, with its calendar fields, and log how many copies there were."""
     start, day = F.col("start_time"), F.col("start_time").cast("date")
-    duplicates = Observation()
-    alerts = _distinct_alerts(history).observe(duplicates, F.sum(F.col("copies") - 1).alias("rows"))
+    alerts = materialize(_distinct_alerts(history))
+    log.info("Alert history: %d exact duplicates dropped.", surplus_rows(alerts, "copies"))
     cleaned = alerts.select(
         "alert_id",
         "region_city",
@@ -51,9 +52,7 @@ def write_clean_history(history: DataFrame, path: str) -> DataFrame:
         day.alias("alert_date"),
         F.date_format(day, "yyyy-MM").alias("month_year"),
     )
-    written = write_csv(cleaned, path)
-    log.info("Alert history: %d exact duplicates dropped.", duplicates.get["rows"] or 0)
-    return written
+    return write_csv(cleaned, path)
 
 
 def hour_starts(history: DataFrame) -> DataFrame:

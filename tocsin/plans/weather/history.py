@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.numbers import without_nan
 from tocsin.functions.parsing import before_comma, day_and_time, once
-from tocsin.operators.dedupe import keep_last
+from tocsin.operators.dedupe import keep_last, surplus_rows
 from tocsin.operators.series import forward_fill
 from tocsin.sources.files import write_csv
-from tocsin.sources.scratch import scratch_path
+from tocsin.sources.scratch import materialize, scratch_path
 from tocsin.sources.tables import WEATHER_MEASURES, WEATHER_NUMBERS, RawTables, spread
 
 log = logging.getLogger(__name__)
@@ -62,11 +62,9 @@ def clean_history(history: DataFrame) -> DataFrame:
 
 def write_clean_history(history: DataFrame, path: str) -> DataFrame:
     """Write the cleaned history as CSV and log how many repeated hours were dropped."""
-    repeats = Observation()
-    filled = filled_readings(latest_readings(history))
-    written = write_csv(filled.observe(repeats, F.sum(F.col("copies") - 1).alias("rows")).drop("copies"), path)
-    log.info("Weather history: %d repeated city hours dropped.", repeats.get["rows"] or 0)
-    return written
+    latest = materialize(latest_readings(history))
+    log.info("Weather history: %d repeated city hours dropped.", surplus_rows(latest, "copies"))
+    return write_csv(filled_readings(latest.drop("copies")), path)
 
 
 def weather_history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,18 +14,20 @@ _TEXT_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# RFC 4180 quoting. A fixed line end keeps the parser from rewriting carriage returns inside values.
+# RFC 4180 quoting. A fixed line end keeps the parser from rewriting carriage returns inside values, and naming
+# the second escape character keeps it from using NUL for that.
 _CSV_OPTIONS = _TEXT_OPTIONS | {
     "encoding": "UTF-8",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A bare empty field is always null. Naming a Unicode non-character as the null marker lets "" stay text.
-_NULL_MARKER = "\uffff"
+# A bare empty field is always null. A null marker made of Unicode non-characters lets "" stay text.
+_NULL_MARKER = "\uffff\ufffe\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
