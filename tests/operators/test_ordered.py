@@ -40,7 +40,8 @@ def test_running_sums_carry_across_slices(rows, values):
 def test_greatest_before_excludes_the_row_itself(rows, values):
     sliced = rows.withColumn(SLICE, F.floor(F.col("at") / 5))
     found = greatest_before(sliced, ["name"], ["at"], best=F.col("value")).select("name", "at", "best")
-    assert_same_rows(found, [(n, at, max(own[:at], default=None)) for n, own in values.items() for at in range(len(own))])
+    expected = [(name, at, max(own[:at], default=None)) for name, own in values.items() for at in range(len(own))]
+    assert_same_rows(found, expected)
 
 
 def test_rows_are_numbered_without_gaps_in_any_order(rows):
@@ -55,6 +56,7 @@ def test_both_ends_break_ties_by_name_and_may_overlap(spark):
 
 
 def test_the_winning_row_is_kept_whole_with_its_nulls(spark):
-    rows = table(spark, [("k", None, "old"), ("k", 2, None), ("k", 1, "x"), (None, 1, "y")], "key string, n int, v string")
+    versions = [("k", None, "old"), ("k", 2, None), ("k", 1, "x"), (None, 1, "y")]
+    rows = table(spark, versions, "key string, n int, v string")
     assert_same_rows(keep_last(rows, ["key"], ["n"], count_as="copies"), [("k", 2, None, 3), (None, 1, "y", 1)])
     assert_same_rows(keep_first(rows, ["key"], ["n"]), [("k", None, "old"), (None, 1, "y")])

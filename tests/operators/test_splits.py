@@ -2,29 +2,23 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tocsin.functions import clock
-from tocsin.operators.splits import HISTORY_HOURS, FoldRule, fold_borders, holdout
-
-BORDERS = ("train_start", "train_end", "test_start", "test_end")
+from tocsin.operators.splits import HISTORY_HOURS, FoldRule, fold_hours, holdout
 
 
 def hours(spark, *bounds):
     return spark.range(*bounds).select(clock.instant_of("id").alias("utc_hour"), F.lit(1).alias("alarm"))
 
 
-def borders(rows, rule):
-    return fold_borders(rows, rule).select("fold", *map(clock.hour_no, BORDERS))
-
-
 def test_folds_expand_and_leave_a_gap(spark):
     expected = [(0, 0, 3, 6, 11), (1, 0, 9, 12, 17), (2, 0, 15, 18, 23)]
-    assert_same_rows(borders(hours(spark, 24), FoldRule(3, gap=2)), expected)
+    assert_same_rows(fold_hours(hours(spark, 24), FoldRule(3, gap=2)), expected)
 
 
 def test_folds_count_present_hours_limit_training_and_keep_their_numbers(spark):
     every_tenth = hours(spark, 0, 240, 10)
     expected = [(1, 0, 40, 120, 170), (2, 30, 100, 180, 230)]
-    assert_same_rows(borders(every_tenth, FoldRule(3, gap=7, max_train_hours=8)), expected)
-    assert borders(hours(spark, 3), FoldRule(3, gap=0)).isEmpty()
+    assert_same_rows(fold_hours(every_tenth, FoldRule(3, gap=7, max_train_hours=8)), expected)
+    assert fold_hours(hours(spark, 3), FoldRule(3, gap=0)).isEmpty()
 
 
 def test_holdout_leaves_out_the_split_hour_the_future_and_the_distant_past(spark):

@@ -22,7 +22,8 @@ def test_cleaning_reports_what_it_dropped(awkward, tables, tmp_path, caplog):
         write_clean_alerts(awkward["alert_history"], str(tmp_path / "alerts"))
         write_clean_weather(tables(weather_history=lines)["weather_history"], str(tmp_path / "weather"))
     assert "3 exact duplicates" in caplog.text and "2 repeated city hours" in caplog.text
-    assert [(row["local_hour"][:19], row["temp"]) for row in csv_rows(tmp_path / "weather")] == [("2025-01-01 00:00:00", "2.0")]
+    (kept,) = csv_rows(tmp_path / "weather")
+    assert (wall(kept["local_hour"]), kept["temp"]) == (wall("2025-01-01"), "2.0")
 
 
 def test_chat_export_is_ordinary_csv_in_time_order_for_the_chosen_channels(awkward, tmp_path, many_slices):

@@ -23,7 +23,7 @@ def built(awkward, tmp_path_factory):
 @pytest.mark.parametrize(
     "moment",
     ["2024-10-25 05:00", "2024-10-28 01:00", "2025-03-27 22:00", "2025-03-31 01:00"],
-    ids=["in the first day", "a day after the autumn change", "after months of silence", "a day after the spring change"],
+    ids=["in the first day", "after the autumn change", "after months of silence", "after the spring change"],
 )
 def test_recent_rows_equal_the_full_build(awkward, built, moment):
     (house, full), start = built, clock.hour_containing(utc(moment))

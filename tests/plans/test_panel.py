@@ -32,7 +32,8 @@ def test_weather_summary_of_every_measure(sample):
     assert len(described) == 12
     for row in described:
         values = readings[f"hour_{row['measure']}"].dropna()
-        assert [row["value_count"], row["mean"], row["std"]] == pytest.approx([len(values), values.mean(), values.std()])
+        assert row["value_count"] == len(values)
+        assert [row["mean"], row["std"]] == pytest.approx([values.mean(), values.std()])
         assert_quartiles(row, values, 0.001)
 
 
@@ -48,7 +49,8 @@ def test_the_random_split_covers_the_panel(sample, panel):
 
 
 def test_standard_scores_use_the_statistics_before_the_last_week(sample, panel):
-    rows, scaled = (frame(t).sort_values(list(PANEL_KEY)) for t in (panel, panel_standardise(sample.spark, sample.folder)))
+    rows = frame(panel).sort_values(list(PANEL_KEY))
+    scaled = frame(panel_standardise(sample.spark, sample.folder)).sort_values(list(PANEL_KEY))
     features = by_hand.feature_matrix(rows, CORE_COLUMNS)
     known = features[rows["utc_hour"] < rows["utc_hour"].max() - np.timedelta64(168, "h")]
     expected = (features - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1)

@@ -32,20 +32,24 @@ def test_text_is_joined_from_nested_nodes_without_the_first_end_notes(tables):
 
 def test_content_is_the_first_marked_div_inside_the_printable_area(tables):
     marked = '<div class="dynamic-entry-content">{}</div>'.format
-    area = f"<DIV ID='printable-area'><div class=dynamic-entry-contents>no</div>{marked('first')}{marked('second')}</DIV>"
+    inside = f"<div class=dynamic-entry-contents>no</div>{marked('first')}{marked('second')}"
+    area = f"<DIV ID='printable-area'>{inside}</DIV>"
     articles = extract(tables, META + marked("outside") + area, META + marked("outside"))
     assert {number: row["text"] for number, row in articles.items()} == {1: "first"}
 
 
 def test_title_is_the_first_real_heading(tables):
-    headings = ['<script>"<h1>menu</h1>"</script><h1>\n Maps<i>&amp;</i>Notes  2&nbsp;</h1><h1>Other</h1>', "", "<h1></h1>"]
+    nested = '<script>"<h1>menu</h1>"</script><h1>\n Maps<i>&amp;</i>Notes  2&nbsp;</h1><h1>Other</h1>'
+    headings = [nested, "", "<h1></h1>"]
     articles = extract(tables, *(article_page("x", title=heading) for heading in headings))
     assert [articles[number]["title"] for number in (1, 2, 3)] == ["Maps&Notes  2", "no title", ""]
 
 
 def test_the_dateline_wins_if_it_names_a_year_even_when_unreadable(tables):
-    articles = extract(tables, *(META + article_page("x", line) for line in [" March 5, 2025\n", "Desk", "Spring 2025"]))
-    assert {number: row["report_date"] for number, row in articles.items()} == {1: date(2025, 3, 5), 2: date(2025, 3, 7)}
+    datelines = [" March 5, 2025\n", "Desk", "Spring 2025"]
+    articles = extract(tables, *(META + article_page("x", line) for line in datelines))
+    dates = {number: row["report_date"] for number, row in articles.items()}
+    assert dates == {1: date(2025, 3, 5), 2: date(2025, 3, 7)}
 
 
 def test_other_pages_are_listed_and_articles_written_as_json(tables, tmp_path, caplog):
@@ -59,7 +63,8 @@ def test_other_pages_are_listed_and_articles_written_as_json(tables, tmp_path, c
 
 def test_links_are_resolved_against_the_root_and_numbered_by_first_appearance(tables):
     hrefs = ["b", "//cdn.example/c", "/b", "", " /a/./x/../d?q=1&amp;r=../2#top ", "http://other.example/e", "../f/."]
-    cards = "".join(f"<h3 class='card research-card-title'><b><a rel=x href='{href}'>Read</a></b></h3>" for href in hrefs)
+    card = "<h3 class='card research-card-title'><b><a rel=x href='{}'>Read</a></b></h3>"
+    cards = "".join(map(card.format, hrefs))
     decoys = f'<h3 class="other"><a href="/no"></a></h3><a href="/no"></a><!-- {cards.replace("/e", "/no")} -->'
     raw = tables(report_pages=numbered([(URL, decoys + cards), (URL, None), ("http://b.example:81", cards[:100])]))
     links = [

@@ -53,7 +53,8 @@ def raw(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def corpus(raw):
-    return {number: ARTICLES[number - 1][1] for number in frame(report_corpus_prepare(raw.spark, raw.folder))["item_no"]}
+    chosen = frame(report_corpus_prepare(raw.spark, raw.folder))
+    return {number: ARTICLES[number - 1][1] for number in chosen["item_no"]}
 
 
 @pytest.fixture(scope="module")

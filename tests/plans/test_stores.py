@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_at_commit, records, run_sql, utc
+from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_at_commit, run_sql, tuples, utc
 from tocsin.plans.alerts.store import update_alarms
 from tocsin.plans.chat.store import CHAT_FEATURES, update_chat
 from tocsin.plans.operations.refresh import WATCHED_COLUMNS, source_distinct_estimates, sources_refresh
@@ -65,9 +65,10 @@ def test_refresh_describes_what_is_stored(request, data):
 
 
 def test_distinct_estimates_are_close_and_the_counts_exact(tables):
-    posts = [{"channel": ["", "a", "A", "a "][n % 4], "text": f"text {n // 2}" if n % 10 else None} for n in range(90_000)]
+    channels = ["", "a", "A", "a "]
+    posts = [{"channel": channels[n % 4], "text": f"text {n // 2}" if n % 10 else None} for n in range(90_000)]
     raw = tables(chat_messages=posts, alert_history=[{"alert_id": 1}])
-    found = {row["source_column"]: list(row.values())[1:] for row in records(source_distinct_estimates(raw.spark, raw.folder))}
+    found = {name: numbers for name, *numbers in tuples(source_distinct_estimates(raw.spark, raw.folder))}
     assert len(found) == sum(map(len, WATCHED_COLUMNS.values()))
     assert found["chat_messages.text"] == [90_000, 9000, pytest.approx(45_000, rel=0.03)]
     assert found["chat_messages.channel"] == [90_000, 0, 4]

@@ -15,7 +15,7 @@ SCHEMA = "text string, number double, instant timestamp, wall_time timestamp_ntz
 @pytest.fixture
 def rows(spark):
     # Deliberately troublesome texts, made up for the test.
-    pieces = ['"', '""', "\\", '\\"', ",", ";", "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "ї", "🙂", "\ufeff", "\0"]
+    pieces = [*'"\\,;\n\r \t#ї🙂\ufeff\0', '""', '\\"', "\r\n", "\\N", "null"]
     draw = random.Random(10)
     texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(400))]
     numbers = [None, 0.1 + 0.2, -1e-300, math.nan, math.inf]

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch result for any order and batching, and after dying in the middle of a batch."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -62,7 +64,8 @@ def test_streamed_scores_equal_the_scores_of_the_finished_panel(awkward, house,
     with TrainingSet(sources.rows(), CORE_COLUMNS, Balance.balanced_weight) as train:
         classifier = fit_logistic(train, 0.01)
     classifier.save(house.alarm_model)
-    job = run_roughly(lambda: HourScoring(awkward, str(tmp_path / "job"), house.alarm_model, sources, first_hour), tmp_path)
+    create = partial(HourScoring, awkward, str(tmp_path / "job"), house.alarm_model, sources, first_hour)
+    job = run_roughly(create, tmp_path)
     scored = classifier.score(sources.rows(start=first_hour))
     expected = scored.select(*PANEL_KEY, scored.alarm_status_lags[0], "neighbor_alarm_count", "score", "prediction")
     assert_same_rows(job.result(), expected)

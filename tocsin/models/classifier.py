@@ -69,7 +69,7 @@ class Classifier:
 
     def save(self, artifact: Artifact, **tables: DataFrame) -> None:
         """Store preprocessing and model, and any tables that belong to them, as one version."""
-        details = {"columns": list(self.columns), "constant": self.constant, "transition_weight": self.transition_weight}
+        details = {name: value for name, value in vars(self).items() if name != "pipeline"}
         with artifact.new_version(**details) as path:
             if self.pipeline is not None:
                 self.pipeline.save(f"{path}/pipeline")

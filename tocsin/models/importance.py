@@ -46,7 +46,8 @@ def shuffled_f1_drops(rows: DataFrame, classifier: Classifier, features: Feature
     # Every trial starts from the baseline's counts; each rescored row leaves one count and enters another.
     unchanged = outcomes.withColumn("feature", F.explode(whole_numbers(range(len(features.names)))))
     unchanged = unchanged.withColumn("repeat", F.explode(whole_numbers(range(repeats))))
-    move = F.array(F.struct(F.col("before").alias("prediction"), (-F.col("count")).alias("count")), F.struct("prediction", "count"))
+    leaving = F.struct(F.col("before").alias("prediction"), (-F.col("count")).alias("count"))
+    move = F.array(leaving, F.struct("prediction", "count"))
     moves = _rescored_changes(test, classifier, repeats).select("feature", "repeat", "alarm", F.inline(move))
     trials = confusion(unchanged.unionByName(moves), ["feature", "repeat"], weight="count")
 

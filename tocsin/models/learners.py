@@ -37,7 +37,8 @@ def linear_hinge(features: np.ndarray, labels: np.ndarray, iterations: int = 20)
     coefficients = np.zeros(design.shape[1])
     for _ in range(iterations):
         pull = 1 / np.maximum(np.abs(1 - signed @ coefficients), 1e-3)
-        coefficients = np.linalg.solve((signed.T * pull) @ signed + 2 * np.eye(len(coefficients)), signed.T @ (1 + pull))
+        curvature = (signed.T * pull) @ signed + 2 * np.eye(len(coefficients))
+        coefficients = np.linalg.solve(curvature, signed.T @ (1 + pull))
     return design @ coefficients + 0.5
 
 

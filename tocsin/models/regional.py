@@ -11,12 +11,11 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.models.features import feature_array
-from tocsin.operators.metrics import with_count_metrics
-from tocsin.operators.splits import FoldRule, fold_borders
+from tocsin.operators.metrics import as_test_metrics, with_count_metrics
+from tocsin.operators.splits import FoldRule, fold_hours
 from tocsin.session import core_count, ship_with_tasks
 from tocsin.sources.scratch import materialize
 
@@ -42,9 +41,7 @@ def _average_precision(labels: np.ndarray, scores: np.ndarray) -> float:
     return float((hits / chosen).sum() / max(len(alarms), 1))
 
 
-def _judge(learner: Learner, train: pd.DataFrame, test: pd.DataFrame) -> dict:
-    known, unknown = train["alarm"].to_numpy(), test["alarm"].to_numpy()
-    features = np.stack([*train["values"], *test["values"]])
+def _judge(learner: Learner, features: np.ndarray, known: np.ndarray, unknown: np.ndarray) -> dict:
     scores = learner(features, known) if np.ptp(known) else np.full(len(features), float(known[0]))
     fitted, predicted = np.split(scores, [len(known)])
     seen = _outcomes(known, fitted)
@@ -61,18 +58,17 @@ def judge_by_region(panel: DataFrame, rule: FoldRule, columns: Sequence[str], le
     """Training and test metrics per learner (``family``), region and fold. One class in training is predicted."""
 
     def judge_region(rows: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
-        by_hour = rows.set_index("hour_no").sort_index()
-        return pd.DataFrame(
-            _judge(learner, by_hour.loc[fold.train_start : fold.train_end], by_hour.loc[fold.test_start : fold.test_end])
-            | {"region_id": fold.region_id, "fold": fold.fold}
-            for fold in folds.itertuples()
-            for learner in learners
-        )
-
+        by_hour, results = rows.set_index("hour_no").sort_index(), []
+        for fold in folds.itertuples():
+            train, test = by_hour.loc[fold.train_start : fold.train_end], by_hour.loc[fold.test_start : fold.test_end]
+            data = np.stack([*train["values"], *test["values"]]), train["alarm"].to_numpy(), test["alarm"].to_numpy()
+            key = {"region_id": fold.region_id, "fold": fold.fold}
+            results += [key | _judge(learner, *data) for learner in learners]
+        return pd.DataFrame(results)
+
+    hour, values = clock.hour_no("utc_hour").alias("hour_no"), feature_array(panel, columns).alias("values")
+    sides = panel.select("region_id", hour, "alarm", values), materialize(fold_hours(panel, rule, ["region_id"]))
+    # A fixed number of tasks, because Spark would size them by bytes and the cost here is computation.
     tasks = 4 * core_count(panel.sparkSession)
-    borders = (clock.hour_no(name).alias(name) for name in ("train_start", "train_end", "test_start", "test_end"))
-    folds = materialize(fold_borders(panel, rule, ["region_id"]).select("region_id", "fold", *borders))
-    rows = panel.select("region_id", clock.hour_no("utc_hour").alias("hour_no"), "alarm", feature_array(panel, columns).alias("values"))
-    rows, folds = (table.repartition(tasks, "region_id").groupBy("region_id") for table in (rows, folds))
-    results = with_count_metrics(rows.cogroup(folds).applyInPandas(judge_region, _RESULT))
-    return results.withColumnsRenamed({"cases": "test_rows", "positives": "test_positives", "f1": "test_f1"})
+    rows, folds = (side.repartition(tasks, "region_id").groupBy("region_id") for side in sides)
+    return as_test_metrics(with_count_metrics(rows.cogroup(folds).applyInPandas(judge_region, _RESULT)))

@@ -16,8 +16,8 @@ from tocsin.functions import clock
 from tocsin.models.classifier import Classifier, TrainingSet
 from tocsin.models.features import with_feature_vector
 from tocsin.models.weights import Weighting
-from tocsin.operators.metrics import evaluate, summed_counts
-from tocsin.operators.splits import FoldRule, fold_borders
+from tocsin.operators.metrics import as_test_metrics, evaluate, summed_counts
+from tocsin.operators.splits import FoldRule, fold_hours
 from tocsin.session import map_concurrently
 from tocsin.sources.scratch import materialize
 from tocsin.sources.tables import no_rows
@@ -57,8 +57,8 @@ def run_trial(rows: DataFrame, columns: Sequence[str], weighting: Weighting, tri
 def split_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """All metrics of the test rows, and ``train_f1``, from counted predictions."""
     metrics, role = materialize(evaluate(predictions, [*by, "role"], weight="count")), F.col("role")
-    train = metrics.where(role == "train").select(*by, F.col("cases").alias("train_rows"), F.col("f1").alias("train_f1"))
-    test = metrics.where(role == "test").withColumnsRenamed({"cases": "test_rows", "positives": "test_positives", "f1": "test_f1"})
+    train = metrics.where(role == "train").select(*by, "cases", "f1").toDF(*by, "train_rows", "train_f1")
+    test = as_test_metrics(metrics.where(role == "test"))
     return test.drop("role").join(train, list(by))
 
 
@@ -67,8 +67,7 @@ def cross_validate(
 ) -> DataFrame:
     """``split_metrics`` per ``candidate`` and ``fold``."""
     spark, hour = panel.sparkSession, F.col("utc_hour")
-    borders = (clock.hour_no(name).alias(name) for name in ("train_start", "train_end", "test_start", "test_end"))
-    folds = fold_borders(panel, rule).select("fold", *borders).collect()
+    folds = fold_hours(panel, rule).collect()
 
     def run_fold(fold: Row) -> DataFrame:
         trains = hour.between(clock.utc_datetime(fold.train_start), clock.utc_datetime(fold.train_end))
@@ -77,7 +76,8 @@ def cross_validate(
         return run_trial(rows, columns, weighting, trial).withColumn("fold", F.lit(fold.fold))
 
     predictions = map_concurrently(spark, run_fold, sorted(folds, reverse=True))
-    return split_metrics(reduce(DataFrame.unionByName, predictions, no_rows(spark, _PREDICTIONS)), ["candidate", "fold"])
+    all_folds = reduce(DataFrame.unionByName, predictions, no_rows(spark, _PREDICTIONS))
+    return split_metrics(all_folds, ["candidate", "fold"])
 
 
 def summarise_candidates(metrics: DataFrame, settings: Sequence[dict]) -> DataFrame:

@@ -39,6 +39,11 @@ def with_count_metrics(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"cases": tp + fp + fn + tn, "positives": tp + fn} | count_metrics())
 
 
+def as_test_metrics(metrics: DataFrame) -> DataFrame:
+    """Name the metrics that are also reported for training rows after the test side."""
+    return metrics.withColumnsRenamed({"cases": "test_rows", "positives": "test_positives", "f1": "test_f1"})
+
+
 def confusion(cases: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Confusion counts per group and what follows from them. A row stands for ``weight`` cases if given."""
     return with_count_metrics(cases.groupBy(*by).agg(*_outcome_counts(weight)))

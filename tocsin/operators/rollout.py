@@ -15,7 +15,8 @@ from tocsin.sources.scratch import materialize
 HORIZON_HOURS = 24
 LAG_HOURS = 24
 
-# Adds ``raw_probability`` and ``prediction`` to the rows of one step.
+# A scorer adds these columns to the rows of one step.
+SCORES = ("raw_probability", "prediction")
 Scorer = Callable[[DataFrame], DataFrame]
 
 
@@ -67,7 +68,7 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
     carried, own_lags = state.columns, bits_at("history", range(LAG_HOURS))
     for step in range(horizon + 1):
         if step:
-            state = _next_state(steps[-1], links)
+            state = _next_state(steps[-1], links).selectExpr(*carried)
         scored = score(state.withColumn("alarm_status_lags", own_lags))
-        steps.append(materialize(scored.selectExpr(*carried, "raw_probability", "prediction")))
+        steps.append(materialize(scored.selectExpr(*carried, *SCORES)))
     return reduce(DataFrame.union, steps).drop("history")

@@ -14,6 +14,7 @@ from tocsin.operators.series import timeline
 
 HISTORY_HOURS = 450 * clock.HOURS_PER_DAY
 HOLDOUT_HOURS = clock.HOURS_PER_WEEK
+BORDERS = ("train_start", "train_end", "test_start", "test_end")
 
 
 def last_hour(rows: DataFrame) -> int | None:
@@ -50,7 +51,8 @@ class FoldRule:
 def fold_borders(rows: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``fold`` with the first and last hours and the row counts of both sides.
 
-    A group must have one row per hour. Hours are counted among those present. Folds without training or test hours are left out.
+    A ``by`` group must have one row per hour. Hours are counted among those present, and folds without
+    training or test hours are left out.
     """
     hours = (
         (rows.repartition(*by) if by else rows)
@@ -77,3 +79,8 @@ def fold_borders(rows: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> Dat
         F.sum(F.when(tests, F.col("positives"))).alias("test_positives"),
     )
     return borders.dropna(subset=["train_rows", "test_rows"])
+
+
+def fold_hours(rows: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> DataFrame:
+    """Only the ``BORDERS`` of ``fold_borders``, as hour numbers."""
+    return fold_borders(rows, rule, by).select(*by, "fold", *(clock.hour_no(name).alias(name) for name in BORDERS))

@@ -133,7 +133,9 @@ class AlarmGrid:
     def lag_features(self, links: DataFrame) -> DataFrame:
         """The cells with a full history, with ``LAG_FEATURES`` and the calendar. None depends on its own hour."""
         days, hourly = concurrently(
-            links.sparkSession, lambda: materialize(self.days(links)), lambda: broadcast_if_small(self.hourly_features())
+            links.sparkSession,
+            lambda: materialize(self.days(links)),
+            lambda: broadcast_if_small(self.hourly_features()),
         )
         cells = self.cells(days).where(self.has_full_history()).join(hourly, "hour_no")
         return cells.withColumn("alarm_status_lags", status_lags())

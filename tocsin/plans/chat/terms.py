@@ -27,7 +27,8 @@ def ordered_messages(posts: DataFrame, rules: WordRules) -> DataFrame:
     """
     in_order = range_slices(distinct_messages(posts), *MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY)
     cleaned = clean_messages(in_order.withColumn("turn", F.monotonically_increasing_id()), rules)
-    return materialize(cleaned.select(clock.hour_no("posted_at").alias("hour_no"), SLICE, "turn", "words", "has_threat"))
+    hour = clock.hour_no("posted_at").alias("hour_no")
+    return materialize(cleaned.select(hour, SLICE, "turn", "words", "has_threat"))
 
 
 def _bridging_pairs(runs: DataFrame, by: list[str], order: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.errors import EmptyInputError
 from tocsin.functions import clock
 from tocsin.models.classifier import Classifier
-from tocsin.operators.rollout import roll_forward
+from tocsin.operators.rollout import SCORES, roll_forward
 from tocsin.operators.splits import HISTORY_HOURS, holdout_sides, last_hour
 from tocsin.plans.forecast.horizon import forecastable, known_ahead, model_scorer
 from tocsin.plans.forecast.publish import presentable, publish
@@ -31,10 +31,10 @@ def forecast_hour(raw: RawTables, house: Warehouse, now: int) -> DataFrame:
     if start.isEmpty():
         raise EmptyInputError(f"No region has complete data and a day of weather at {clock.wall_datetime(now)}.")
     scorer = model_scorer(classifier, known_ahead(sources.weather, now, now))
-    steps = roll_forward(start, sources.links, scorer).select("origin", "region_id", "step", "raw_probability", "prediction")
+    steps = roll_forward(start, sources.links, scorer).select("origin", "region_id", "step", *SCORES)
     forecast = materialize(presentable(steps, raw["regions"]))
     publish(forecast, house.forecasts)
-    return forecast.select("region_id", "step", "region", "utc_hour", "slot", "raw_probability", "prediction", "probability")
+    return forecast.select("region_id", "step", "region", "utc_hour", "slot", *SCORES, "probability")
 
 
 def hourly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ class PanelSources:
         hourly = self.grid.hourly_features().join(chat, "hour_no", "left")
         if self.daily is None:
             return hourly
-        return hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no"))).join(self.daily, "report_date", "left")
+        dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
+        return dated.join(self.daily, "report_date", "left")
 
     @cached_property
     def _lookups(self) -> list[DataFrame]:
@@ -76,7 +77,8 @@ class PanelSources:
     def all_cells(self) -> DataFrame:
         """Every grid cell with whatever the sources know about it."""
         days, hourly = self._lookups
-        return self.grid.cells(days).join(self.weather, ["region_id", "hour_no"], "left").join(hourly, "hour_no", "left")
+        with_weather = self.grid.cells(days).join(self.weather, ["region_id", "hour_no"], "left")
+        return with_weather.join(hourly, "hour_no", "left")
 
     def rows(self, columns: Sequence[str] = CORE_COLUMNS, start: int | None = None) -> DataFrame:
         """The panel: the cells, from the hour ``start`` on, that have a full history and all the given features.

@@ -69,9 +69,9 @@ def fitting_corpus(texts: DataFrame, rules: WordRules, keep_tokens: bool = True)
     ``copies`` counts the reports with that sequence. They are matched by its SHA-256 digest, which keeps the
     grouping key short however long the texts are.
     """
-    size = F.struct("text_length", "item_no")
-    shortest, longest = (texts.select(size.alias("size")).orderBy(end("size")).limit(LENGTH_OUTLIERS) for end in (F.asc, F.desc))
-    ordinary = texts.join(shortest.union(longest).select("size.item_no"), "item_no", "anti")
+    sizes = texts.select("text_length", "item_no")
+    shortest, longest = (sizes.orderBy(sizes.columns, ascending=up).limit(LENGTH_OUTLIERS) for up in (True, False))
+    ordinary = texts.join(shortest.union(longest), "item_no", "anti")
     digested = tokenised(ordinary, rules, "item_no").withColumn("digest", F.sha2(F.array_join("tokens", " "), 256))
     carried = digested if keep_tokens else digested.drop("tokens")
     return keep_first(carried, ["digest"], ["report_date", "item_no"], count_as="copies").drop("digest")

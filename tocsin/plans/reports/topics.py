@@ -51,8 +51,9 @@ def article_days(articles: DataFrame, rules: WordRules, model: TopicModel) -> Da
         "article_id", F.unix_date("report_date").alias("day"), F.length("text").alias("text_length"), "text"
     )
     documents = materialize(phrase_words(tokenised(spread(texts), rules, "article_id")))
-    topics = model.describe(documents, "article_id", report_phrases(documents, "article_id")).withColumnRenamed("components", "vector")
-    described = materialize(documents.drop("words").join(topics, "article_id"))
+    topics = model.describe(documents, "article_id", report_phrases(documents, "article_id"))
+    vectors = topics.withColumnRenamed("components", "vector")
+    described = materialize(documents.drop("words").join(vectors, "article_id"))
 
     volume = described.groupBy("day").agg(
         F.count("*").alias("article_count"),
@@ -108,7 +109,8 @@ def report_topic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the topic model, and give each fitted article's cluster and components by the saved model."""
     house = Warehouse.temporary(spark)
     corpus = fit_topics(RawTables(spark, data_dir), house)
-    topics = materialize(TopicModel.load(house.topic_model).describe(corpus, "item_no", report_phrases(corpus, "item_no")))
+    saved = TopicModel.load(house.topic_model)
+    topics = materialize(saved.describe(corpus, "item_no", report_phrases(corpus, "item_no")))
     log.info("Report topics: the cluster sizes are %s.", dict(sorted(topics.groupBy("cluster").count().collect())))
     return corpus.select("item_no", "report_date").join(topics, "item_no")
 

@@ -101,7 +101,8 @@ def tree_search(grid: dict[str, Sequence] = TREE_GRID) -> Search:
     def trial(train: TrainingSet, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         trees = map_concurrently(spark, lambda growth: grow_tree(train, max(grid["max_depth"]), **growth), growths)
-        placed = with_feature_vector(rows, train.columns).select("role", "alarm", train.weight.alias("weight"), "features")
+        weighted = rows.withColumn("weight", train.weight)
+        placed = with_feature_vector(weighted, train.columns).select("role", "alarm", "weight", "features")
         names = [f"leaf_{number}" for number in range(len(trees))]
         for tree, name in zip(trees, names, strict=True):
             placed = with_leaf(tree, placed, name)
@@ -114,7 +115,8 @@ def tree_search(grid: dict[str, Sequence] = TREE_GRID) -> Search:
         return (
             counts.join(cut_back(trained, ["tree"], limits), ["tree", "leaf"])
             .join(small_table(spark, candidates), ["tree", "max_depth", "min_split_rows"])
-            .select(F.col("candidate").cast("int"), "role", "alarm", (F.col("score") > 0.5).cast("int").alias("prediction"), "score", "count")
+            .withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+            .select(F.col("candidate").cast("int"), "role", "alarm", "prediction", "score", "count")
         )
 
     return Search(grid, SHARED_FOLDS, Balance.combined_weight, trial, CutTree.fit)

@@ -36,7 +36,8 @@ def weighted_holdout(panel: DataFrame) -> DataFrame:
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last week and weight training rows so that alarm hours and changes of state count more."""
     last_state = F.slice("alarm_status_lags", 1, 1).alias("alarm_status_lags")
-    return weighted_holdout(materialize(core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm", last_state)))
+    labels = core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm", last_state)
+    return weighted_holdout(materialize(labels))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def latest_readings(history: DataFrame, measures: Sequence[str] = WEATHER_MEASUR
     usable = named_readings(history).where(has_plausible_temperature())
     values = (without_nan(F.col(name)).alias(name) if name in WEATHER_NUMBERS else name for name in measures)
     keyed = usable.select(once(F.struct("city", "local_hour")).alias("key"), "line_no", *values)
-    readings = keyed.select("key.*", "line_no", *measures).where((F.col("city") != "") & F.col("local_hour").isNotNull())
+    is_placed = (F.col("city") != "") & F.col("local_hour").isNotNull()
+    readings = keyed.select("key.*", "line_no", *measures).where(is_placed)
     latest = keep_last(readings, ["local_hour", "city"], ["line_no"], count_as="copies").drop("line_no")
     return latest.fillna({"preciptype": NO_PRECIPITATION, "conditions": UNKNOWN_CONDITIONS})
 

@@ -90,7 +90,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """Prepare rows read from files for costly work: deal a small input out to all cores, leave a large one be."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = core_count(spark)
-    if len(files) >= 4 * cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _BYTES_PER_CORE:
+    if len(files) >= cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, rows.columns[0])
 

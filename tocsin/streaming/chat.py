@@ -124,7 +124,8 @@ class LateMessages(_CountingJob):
             self.late_rows.append(rows.where(_is_late()), batch=batch)
         late = _is_late().cast("int")
         timed = rows.where(F.col("posted_at").isNotNull())
-        self.add(timed.select("channel", _posting_hour(), (1 - late).alias("on_time_rows"), late.alias("late_rows")), batch)
+        counts = ((1 - late).alias("on_time_rows"), late.alias("late_rows"))
+        self.add(timed.select("channel", _posting_hour(), *counts), batch)
 
 
 class ClosedHours(StreamJob):
