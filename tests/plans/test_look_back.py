@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, utc
+from tests.support import assert_same_rows, settings, utc
 from tocsin.functions import clock
 from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour, links_of
 from tocsin.plans.chat.store import recent_totals
@@ -11,12 +11,14 @@ from tocsin.plans.operations.refresh import refresh
 from tocsin.plans.panel.core import PanelSources
 from tocsin.plans.warehouse import Warehouse
 from tocsin.plans.weather.grid import recent_city_hours, region_hours
+from tocsin.sources.store import PART_DAYS_SETTING
 
 
 @pytest.fixture(scope="module")
 def built(awkward, tmp_path_factory):
-    house = Warehouse(awkward.spark, str(tmp_path_factory.mktemp("house")), days_per_part=2)
-    refresh(awkward, house)
+    house = Warehouse(awkward.spark, str(tmp_path_factory.mktemp("house")))
+    with settings(awkward.spark, {PART_DAYS_SETTING: "2"}):
+        refresh(awkward, house)
     return house, PanelSources.from_raw(awkward, house)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_at_commit, run_sql, tuples, utc
 from tocsin.plans.alerts.store import update_alarms
 from tocsin.plans.chat.store import CHAT_FEATURES, update_chat
+from tocsin.plans.chat.terms import save_vocabulary
 from tocsin.plans.operations.refresh import WATCHED_COLUMNS, source_distinct_estimates, sources_refresh
 from tocsin.plans.weather.store import update_weather
 from tocsin.sources.tables import WEATHER_MEASURES
@@ -39,9 +40,10 @@ def test_weather_with_an_old_pull_arriving_last(awkward, house, caplog):
 
 def test_chat_with_messages_months_late(awkward, house, many_slices):
     posts = awkward["chat_messages"]
+    save_vocabulary(awkward, house)
+    vocabulary = house.chat_vocabulary.current()
     for moment in ("2024-10-27 03:00", "2025-04-01"):
         update_chat(awkward, house, posts.where(F.col("received_at") <= utc(moment)))
-    vocabulary = house.chat_vocabulary.current()
     with crash_at_commit(1), pytest.raises(Crash):
         update_chat(awkward, house)
     update_chat(awkward, house)

@@ -4,7 +4,9 @@ import pytest
 
 from tests.support import settings
 from tocsin.errors import TocsinError
-from tocsin.sources.scratch import broadcast_if_small, materialize, shared_folder
+from tocsin.session import concurrently
+from tocsin.sources.folders import Location
+from tocsin.sources.scratch import broadcast_if_small, materialize, shared_folder, short_lived_tables
 
 
 def session_without_the_setting(master):
@@ -19,6 +21,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_block_removes_its_own_tables_and_no_others(spark):
+    def is_there(files):
+        return all(Location(spark, file).exists() for file in files)
+
+    before = materialize(spark.range(3)).inputFiles()
+    with short_lived_tables(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles())
+        assert is_there(inside)
+    assert not is_there(inside) and is_there(before) and is_there(materialize(spark.range(3)).inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(TocsinError, match="spark.checkpoint.dir"):
         shared_folder(session_without_the_setting("yarn"))

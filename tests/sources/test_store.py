@@ -47,6 +47,11 @@ def test_combine_decides_between_old_and_new_rows(spark, store):
     assert_same_rows(store.read(start=TUESDAY), [("a", TUESDAY, 2), ("b", TUESDAY, 9), ("c", FRIDAY, 2)])
 
 
+def test_reading_around_rows_opens_only_their_parts(spark, store):
+    rows = table(spark, [(TUESDAY + timedelta(hours=5),), (FRIDAY,), (None,)], "time timestamp_ntz")
+    assert_same_rows(store.read_around(rows), [("a", TUESDAY, 2), ("b", TUESDAY, 3)])
+
+
 def test_a_failed_write_changes_neither_rows_nor_mark(spark, store):
     before = store.read()
     with crash_at_commit(1), pytest.raises(Crash):

@@ -26,7 +26,6 @@ from tocsin.plans.panel.full import recent_panel
 from tocsin.plans.warehouse import Warehouse
 from tocsin.session import build_session
 from tocsin.sources.scratch import materialize
-from tocsin.sources.store import Layout
 from tocsin.sources.tables import RawTables
 from tocsin.streaming import alerts, chat, weather
 
@@ -55,7 +54,6 @@ _OPTIONS = {
     "--now": {"type": moment, "help": "the current time, local unless it has an offset (default: the clock's)"},
     "--start": {"type": moment, "required": True, "help": "the first hour wanted"},
     "--output": {"help": "new folder for the result as Parquet; without it, the first rows are printed"},
-    "--days-per-part": {"type": int, "default": Layout.days_per_part, "help": "part size of new stores"},
 }
 
 
@@ -64,7 +62,7 @@ def _raw(args: Namespace) -> RawTables:
 
 
 def _house(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.store, getattr(args, "days_per_part", Layout.days_per_part))
+    return Warehouse(build_session(), args.store)
 
 
 def _now(args: Namespace) -> int:
@@ -152,8 +150,8 @@ def _parser() -> ArgumentParser:
         return sub
 
     located = ("--input", "--store", "--output")
-    command("setup", _setup, *located, "--days-per-part")
-    command("refresh", _refresh, *located, "--days-per-part")
+    command("setup", _setup, *located)
+    command("refresh", _refresh, *located)
     command("panel", _panel, *located, "--start", "--now")
     training = command("retrain", _retrain, *located, "--now")
     training.add_argument("--all-trees", action="store_true", help="do not stop boosting early")

@@ -93,7 +93,7 @@ class TrainingSet:
         self.balance = Balance.of(rows)
         if not self.balance.rows:
             raise EmptyInputError("There are no rows to train on.")
-        self.weight = weighting(self.balance)
+        self.weight = weighting(self.balance) if self.balance.allows_weighting else F.lit(1.0)
         most, fewest = (math.ceil(self.balance.rows / size) for size in _ROWS_PER_TASK)
         placed = rows.repartition(max(fewest, min(most, core_count(rows.sparkSession))), *ROW_KEY)
         self.vectors = with_feature_vector(placed.sortWithinPartitions(*ROW_KEY), columns).select(

@@ -33,6 +33,11 @@ class Balance:
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.rows
 
+    @property
+    def allows_weighting(self) -> bool:
+        """With only one class, or only changes, the weights below would all be zero or have no use."""
+        return self.has_both_classes and self.changes < self.rows
+
     def _others_per(self, count: int) -> float:
         return (self.rows - count) / max(count, 1)
 

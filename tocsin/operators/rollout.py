@@ -40,9 +40,11 @@ def _first_state(start: DataFrame) -> DataFrame:
 def _next_state(scored: DataFrame, links: DataFrame) -> DataFrame:
     """Move one hour on. Regions that are not being forecast from an origin count as calm."""
     alarmed, count = scored.where("prediction = 1"), F.count("*")
+    # At most one row per hour of the calendar, whereas a shuffle would send a whole origin to one task.
+    everywhere = F.broadcast(alarmed.groupBy("origin").agg(count.alias("everywhere")))
     return (
         scored.join(gather(alarmed, links, ["origin"], count.alias("nearby")), ["region_id", "origin"], "left")
-        .join(alarmed.groupBy("origin").agg(count.alias("everywhere")), "origin", "left")
+        .join(everywhere, "origin", "left")
         .withColumns(
             {
                 "step": F.expr("step + 1"),

@@ -89,6 +89,9 @@ def chat_message_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*MESSAGE_KEY, "clean_text", "has_threat", F.length("text").alias("text_length"))
 
 
-def chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the messages of all channels to CSV in time order, without damaging their text."""
-    return export_messages(RawTables(spark, data_dir)["chat_messages"], scratch_path(spark, "chat-export"))
+def chat_export(
+    spark: SparkSession, data_dir: str, start: datetime = EXPORT_START, channels: Sequence[str] | None = None
+) -> DataFrame:
+    """Export the messages of some or all channels to CSV in time order, without damaging their text."""
+    posts = RawTables(spark, data_dir)["chat_messages"]
+    return export_messages(posts, scratch_path(spark, "chat-export"), start, channels)

@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
+from tocsin.operators.dedupe import keep_first
 from tocsin.operators.series import fill_gaps, timeline
 from tocsin.plans.chat.messages import chat_rules
-from tocsin.plans.chat.terms import fit_vocabulary, ordered_messages, term_occurrences, vocabulary_terms
+from tocsin.plans.chat.terms import (
+    fit_vocabulary,
+    ordered_messages,
+    save_vocabulary,
+    term_occurrences,
+    vocabulary_terms,
+)
 from tocsin.plans.warehouse import Warehouse
 from tocsin.sources.increments import catch_up_steps, next_increment
+from tocsin.sources.scratch import broadcast_if_small
 from tocsin.sources.store import Store
 from tocsin.sources.tables import RawTables
 
@@ -68,32 +76,37 @@ def recent_totals(store: Store, start: int) -> DataFrame:
     return _totals_in(store.read(start=min(since, store.latest() or since)))
 
 
+def _posts_of_touched_hours(posts: DataFrame, new: DataFrame) -> DataFrame:
+    """All posts of the hours that the new ones fall in. The earliest of these hours bounds the scan."""
+    hour = clock.hour_no("posted_at")
+    touched = broadcast_if_small(new.select(hour.alias("hour_no")).distinct())
+    first = F.lit(touched.agg(F.min("hour_no")).first()[0])
+    return posts.where(F.col("posted_at") >= clock.instant_of(first)).join(touched, hour == touched.hour_no, "semi")
+
+
 def update_chat(raw: RawTables, house: Warehouse, posts: DataFrame | None = None) -> None:
     """Recount the hours that newly received posts fall in; ``posts`` replaces the table.
 
-    The vocabulary is fitted on the whole table by the first run and applied as saved ever after.
+    Unless a vocabulary has been saved, the first load fits one. It is applied as saved ever after.
     """
-    posts = raw["chat_messages"] if posts is None else posts
-    increment = next_increment(posts, "received_at", house.chat.mark)
+    posts, mark = raw["chat_messages"] if posts is None else posts, house.chat.mark
+    increment = next_increment(posts, "received_at", mark)
     if not increment:
         return
-    rules = chat_rules(raw["lexicon"])
-    if not house.chat_vocabulary.exists():
-        house.chat_vocabulary.write(fit_vocabulary(ordered_messages(raw["chat_messages"], rules)))
-
-    hour = clock.hour_no("posted_at").alias("hour_no")
-    touched = increment.rows.select(hour).distinct()
-    first = F.lit(increment.rows.agg(F.min(hour)).first()[0])
-    affected = posts.where(F.col("posted_at") >= clock.instant_of(first)).select("*", hour)
-    messages = ordered_messages(affected.join(touched, "hour_no", "semi"), rules)
+    affected = _posts_of_touched_hours(posts, increment.rows) if mark else posts
+    messages = ordered_messages(affected, chat_rules(raw["lexicon"]))
+    if not mark and not house.chat_vocabulary.exists():
+        house.chat_vocabulary.write(fit_vocabulary(messages))
     recounted = hourly_totals(messages, vocabulary_terms(house.chat_vocabulary.read()))
-    totals = _totals_in(house.chat.read()).join(touched, "hour_no", "anti").unionByName(recounted)
+    versions = _totals_in(house.chat.read()).withColumn("age", F.lit(1)).union(recounted.withColumn("age", F.lit(0)))
+    totals = keep_first(versions, ["hour_no"], ["age"]).drop("age")
     house.chat.upsert(hourly_features(totals).select("*", clock.utc_hour()), **increment.mark)
 
 
 def chat_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load channel messages, in the order received, into a new store of hourly chat features."""
+    """Fit the vocabulary, then load the messages in the order received into a new store of hourly features."""
     raw, house = RawTables(spark, data_dir), Warehouse.temporary(spark)
+    save_vocabulary(raw, house)
     for posts in catch_up_steps(raw["chat_messages"], "received_at"):
         update_chat(raw, house, posts)
     return house.chat.read().select("utc_hour", *CHAT_FEATURES, "term_counts")

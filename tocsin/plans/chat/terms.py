@@ -67,8 +67,12 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
     return [row.term for row in sorted(vocabulary.collect(), key=lambda row: row.term_index)]
 
 
+def save_vocabulary(raw: RawTables, house: Warehouse) -> DataFrame:
+    """Fit the vocabulary on all messages and save it for later runs."""
+    messages = ordered_messages(raw["chat_messages"], chat_rules(raw["lexicon"]))
+    return house.chat_vocabulary.write(fit_vocabulary(messages))
+
+
 def chat_vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and save the most frequent words and word pairs, which become hourly chat features."""
-    raw = RawTables(spark, data_dir)
-    messages = ordered_messages(raw["chat_messages"], chat_rules(raw["lexicon"]))
-    return Warehouse.temporary(spark).chat_vocabulary.write(fit_vocabulary(messages))
+    return save_vocabulary(RawTables(spark, data_dir), Warehouse.temporary(spark))

@@ -10,7 +10,7 @@ from tocsin.functions.numbers import whole_numbers
 from tocsin.functions.scores import as_fraction, risk_band
 from tocsin.operators.ordered import top_per_group
 from tocsin.sources.files import write_json_lines
-from tocsin.sources.scratch import materialize, scratch_path
+from tocsin.sources.scratch import broadcast_if_small, materialize, scratch_path
 from tocsin.sources.tables import RawTables, spread
 
 SLOTS = 24
@@ -43,7 +43,7 @@ def served_slots(snapshots: DataFrame, regions: DataFrame) -> DataFrame:
     issued = clock.wall_hour_no("issued_at")
     first, last = snapshots.agg(F.min(issued), F.max(issued)).first()
     hours = range(0) if first is None else range(first, last + 1)
-    served = (
+    served = broadcast_if_small(
         snapshots.select("issued_at", F.explode(F.array(issued, issued + 1)).alias("view"))
         .where(F.col("view") < hours.stop)
         .groupBy("view")

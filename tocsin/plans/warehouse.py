@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import SparkSession
 
 from tocsin.sources.commits import Artifact, CommitLog
@@ -43,16 +41,12 @@ REPORTS = Layout(
 
 
 class Warehouse:
-    """The stores, fitted artifacts and published forecasts.
-
-    ``days_per_part`` sets how much of the two large, upserted stores an hourly refresh rewrites. It takes
-    effect when a store is first written; choose 1 where a day of data fills many files.
-    """
+    """The stores, fitted artifacts and published forecasts."""
 
-    def __init__(self, spark: SparkSession, path: str, days_per_part: int = Layout.days_per_part) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         root = Location(spark, path)
-        self.alarms = Store(root / "alarms", replace(ALARMS, days_per_part=days_per_part))
-        self.weather = Store(root / "weather", replace(WEATHER, days_per_part=days_per_part))
+        self.alarms = Store(root / "alarms", ALARMS)
+        self.weather = Store(root / "weather", WEATHER)
         self.chat = Store(root / "chat", CHAT)
         self.reports = Store(root / "reports", REPORTS)
         self.rejected_alerts = Store(root / "rejected_alerts", REJECTED_ALERTS)

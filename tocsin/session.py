@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -32,7 +33,7 @@ def core_count(spark: SparkSession) -> int:
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call ``action`` on every item from its own thread, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

@@ -55,9 +55,16 @@ class Location:
             stream.close()
         return not target.exists() and self._file_system.rename(draft._hadoop_path, target._hadoop_path)
 
-    def add_temporary_folder(self, label: str) -> Location:
-        """Make a new, uniquely named folder in this one, which goes away when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A uniquely named folder that this application has made. It goes away when the application ends."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        super().__init__(parent.spark, (parent / f"{label}-{uuid4().hex}").path)
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.errors import TocsinError
-from tocsin.sources.folders import Location
+from tocsin.sources.folders import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_block_folder: ContextVar[Location | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(shared: Location) -> Location:
-    return shared.add_temporary_folder("tocsin")
+    return TemporaryFolder(shared, "tocsin")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,9 +44,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (_own_folder(Location(spark, shared_folder(spark))) / f"{label}-{uuid4().hex}").path
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a job can run indefinitely."""
+    folder = TemporaryFolder(_own_folder(Location(spark, shared_folder(spark))), "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
+
+
 def _write(rows: DataFrame) -> tuple[DataFrame, Location]:
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    spark, block = rows.sparkSession, _block_folder.get()
+    path = (block / uuid4().hex).path if block else scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), Location(spark, path)
 

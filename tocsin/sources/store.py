@@ -23,6 +23,10 @@ from tocsin.sources.tables import no_rows
 
 Moment = datetime | date
 
+# How many days an upsert rewrites at a time; choose 1 where a day fills many files. A table keeps the value
+# that it was first written with.
+PART_DAYS_SETTING, DEFAULT_PART_DAYS = "spark.tocsin.daysPerPart", "14"
+
 
 def pinned_moment(value: Moment, kind: DataType) -> Moment:
     """Give an instant its zone; as in PySpark, one without is in this machine's local time."""
@@ -36,12 +40,15 @@ def time_literal(value: Moment, kind: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, and the never-null time column that decides a row's part."""
+    """A table's columns, its key, and the never-null time column that decides a row's part.
+
+    Tables that grow with the data leave ``days_per_part`` to the session, see ``PART_DAYS_SETTING``.
+    """
 
     schema: str
     key: tuple[str, ...]
     time: str
-    days_per_part: int = 14
+    days_per_part: int | None = None
 
 
 class Store:
@@ -69,6 +76,12 @@ class Store:
             rows = rows.where(F.col(self.layout.time) <= time_literal(end, self._time_type))
         return rows
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those parts that the given rows fall in."""
+        note = self._log.current()
+        touched = rows.select(self._part(note)).distinct().collect() if note else []
+        return self._scan(folder for (part,) in touched for folder in note["parts"].get(str(part), []))
+
     def latest(self) -> Moment | None:
         """The greatest time in the table, found in its last part."""
         parts = self._log.current().get("parts")
@@ -117,7 +130,8 @@ class Store:
                 note["parts"][part] = note["parts"].get(part, []) + written
 
     def _prepare(self, note: dict, mark: dict) -> None:
-        note.setdefault("hours_per_part", self.layout.days_per_part * clock.HOURS_PER_DAY)
+        days = self.layout.days_per_part or int(self.spark.conf.get(PART_DAYS_SETTING, DEFAULT_PART_DAYS))
+        note.setdefault("hours_per_part", days * clock.HOURS_PER_DAY)
         note.setdefault("parts", {})
         note.update(schema=self.layout.schema, key=self.layout.key, mark=note.get("mark", {}) | mark)
 
@@ -132,16 +146,18 @@ class Store:
         last = math.inf if end is None else part_of(end)
         return [part for part in note["parts"] if first <= int(part) <= last]
 
-    def _hour(self) -> Column:
+    def _part(self, note: dict) -> Column:
         if self._time_type == DateType():
-            return F.unix_date(self.layout.time) * clock.HOURS_PER_DAY
-        if self._time_type == TimestampType():
-            return clock.hour_no(self.layout.time)
-        return clock.wall_hour_no(self.layout.time)
+            hour = F.unix_date(self.layout.time) * clock.HOURS_PER_DAY
+        elif self._time_type == TimestampType():
+            hour = clock.hour_no(self.layout.time)
+        else:
+            hour = clock.wall_hour_no(self.layout.time)
+        return F.floor(hour / note["hours_per_part"])
 
     def _write(self, note: dict, rows: DataFrame) -> dict[str, list[str]]:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        parted = typed.withColumn("part", F.floor(self._hour() / note["hours_per_part"]))
+        parted = typed.withColumn("part", self._part(note))
         return {part: [folder] for part, folder in self._log.write_parts(parted, "part").items()}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tocsin.plans.alerts.store import feed_marks
 from tocsin.plans.warehouse import ALARMS, REJECTED_ALERTS
 from tocsin.sources.scratch import materialize
 from tocsin.sources.store import Layout, Store
+from tocsin.sources.tables import RawTables
 from tocsin.streaming.job import TableJob
 
 
@@ -24,9 +25,9 @@ class FeedJob(TableJob):
 
     source = "alert_feed"
 
-    @cached_property
-    def _areas(self) -> DataFrame:
-        return materialize(areas_of(self.raw))
+    def __init__(self, raw: RawTables, folder: str) -> None:
+        super().__init__(raw, folder)
+        self._areas = materialize(areas_of(raw))
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return parse_feed(rows, self._areas)

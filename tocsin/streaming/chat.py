@@ -30,13 +30,9 @@ def _is_late() -> Column:
     return F.col("received_at") > clock.instant_of(clock.hour_no("posted_at") + 1 + ALLOWANCE_HOURS)
 
 
-def _first_sightings(seen: Store, posts: DataFrame, batch: int) -> DataFrame:
-    """Record a batch's unseen messages and return them; a repeated batch gets the same ones back."""
-    first, last = posts.agg(F.min("posted_at"), F.max("posted_at")).first()
-    if first is not None and is_new(seen, batch):
-        unseen = distinct_messages(posts).join(seen.read(first, last), list(MESSAGE_KEY), "anti")
-        seen.append(unseen.withColumn("batch", F.lit(batch)), batch=batch)
-    return seen.read(first, last).where(F.col("batch") == batch).drop("batch")
+def _record_unseen(seen: Store, posts: DataFrame, batch: int) -> None:
+    unseen = distinct_messages(posts).join(seen.read_around(posts), list(MESSAGE_KEY), "anti")
+    seen.append(unseen.withColumn("batch", F.lit(batch)), batch=batch)
 
 
 class DistinctMessages(TableJob):
@@ -46,7 +42,7 @@ class DistinctMessages(TableJob):
     layout = _MESSAGES
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        _first_sightings(self.table, rows, batch)
+        _record_unseen(self.table, rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*MESSAGE_KEY, F.length("text").alias("text_length"))
@@ -58,7 +54,11 @@ class _CountingJob(TableJob):
     source = "chat_messages"
 
     def new_messages(self, rows: DataFrame, batch: int) -> DataFrame:
-        return _first_sightings(Store(self.folder / "seen", _MESSAGES), rows, batch)
+        """The messages that this batch is the first to bring; a repeated batch gets the same ones again."""
+        seen = Store(self.folder / "seen", _MESSAGES)
+        if is_new(seen, batch):
+            _record_unseen(seen, rows, batch)
+        return seen.read_around(rows).where(F.col("batch") == batch).drop("batch")
 
     def add(self, counts: DataFrame, batch: int) -> None:
         def summed(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tocsin.sources.folders import Location
 from tocsin.sources.increments import halfway, has_arrived
-from tocsin.sources.scratch import scratch_path
+from tocsin.sources.scratch import scratch_path, short_lived_tables
 from tocsin.sources.store import Layout, Store
 from tocsin.sources.tables import SCHEMAS, RawTables
 
@@ -86,7 +86,8 @@ class TableJob(StreamJob):
 
     def _apply_once(self, rows: DataFrame, batch: int) -> None:
         if is_new(self.table, batch):
-            self.apply(rows, batch)
+            with short_lived_tables(self.raw.spark):
+                self.apply(rows, batch)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._apply_once)
