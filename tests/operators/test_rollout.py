@@ -29,8 +29,18 @@ def test_predictions_feed_the_next_step_of_their_own_origin_only(spark, links):
     steps = roll_forward(table(spark, rows, START), links, contagion, horizon=4)
     alarms = steps.where("prediction = 1").select("origin", "region_id", "step")
     assert_same_rows(alarms, [(10, 1, 1), (10, 2, 2), (10, 3, 3), (11, 1, 1)])
-    last = steps.where("step = 4 AND region_id = 3").select("origin", "alarms_count_lags", "note")
-    assert_same_rows(last, [(10, [1, 1, 1, *CALM[3:]], "kept"), (11, [0, 0, 1, *CALM[3:]], "kept")])
+    last = steps.where("step = 4 AND region_id = 3").select("origin", "alarms_count_1h_ago", "note")
+    assert_same_rows(last, [(10, 1, "kept"), (11, 0, "kept")])
+
+
+def test_country_lags_are_predicted_since_the_origin_and_true_before_it(spark, links):
+    def reveal_lags(state):
+        digits = F.array_join(F.slice("alarms_count_lags", 1, 4), "").cast("double")
+        return state.withColumns({"raw_probability": digits, "prediction": (state.region_id > state.step).cast("int")})
+
+    rows = [(10, region, [1] * 24, [7, 8, 9, *CALM[3:]], 0, "") for region in (1, 2)]
+    steps = roll_forward(table(spark, rows, START), links, reveal_lags, horizon=2)
+    assert_same_rows(steps.select("step", "raw_probability").distinct(), [(0, 7890.0), (1, 2789.0), (2, 1278.0)])
 
 
 @pytest.mark.parametrize("lags", [([*CALM[1:], None], CALM, 0), (CALM, [None, *CALM[1:]], 0), (CALM, CALM, None)])

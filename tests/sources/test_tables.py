@@ -1,0 +1,26 @@
+import json
+
+import pytest
+
+from tests.support import assert_same_rows, wall
+from tocsin.errors import TocsinError
+from tocsin.sources.tables import RawTables
+
+
+def test_tables_are_read_from_files_that_other_tools_wrote(spark, tmp_path):
+    # The rows are made up for the test.
+    files = {
+        "alert_history.csv": "id;merged;originals;code;region;start;end\r\n1;;[2, 3];7;Місто;2025-01-01 10:00:00;\r\n",
+        "chat_messages.csv": 'id,from,at,text,got\n1,a,2025-01-01 12:00:00+02:00,"x,\r\ny",2025-01-01T10:00:05Z\n',
+        "report_articles.json": json.dumps([{"item_no": 1, "title": "Огляд", "extra": 0}], indent=4),
+        "region_links.jsonl": '{"region_id": 1, "neighbor_id": 2}\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    raw = RawTables(spark, str(tmp_path))
+    assert_same_rows(raw["alert_history"], [(1, None, "[2, 3]", 7, "Місто", wall("2025-01-01 10:00"), None)])
+    assert_same_rows(raw["chat_messages"], [(1, "a", wall("2025-01-01 10:00"), "x,\r\ny", wall("2025-01-01 10:00:05"))])
+    assert_same_rows(raw["report_articles"], [(1, None, "Огляд", None, None)])
+    assert_same_rows(raw["region_links"], [(1, 2)])
+    with pytest.raises(TocsinError, match="no table regions"):
+        raw["regions"]

@@ -49,7 +49,7 @@ def moment(text: str) -> datetime:
 
 
 _OPTIONS = {
-    "--input": {"required": True, "help": "folder of the raw Parquet tables"},
+    "--input": {"required": True, "help": "folder of the raw tables"},
     "--store": {"required": True, "help": "folder in which stores and models are kept between runs"},
     "--now": {"type": moment, "help": "the current time, local unless it has an offset (default: the clock's)"},
     "--start": {"type": moment, "required": True, "help": "the first hour wanted"},

@@ -17,22 +17,47 @@ _THRESHOLDS_PER_FEATURE = 15
 _MIN_LEAF_ROWS = 10
 
 
-def _design(features: np.ndarray, train_rows: int) -> np.ndarray:
-    """An intercept and the features that vary, standardised by the training rows."""
+def _standardised(features: np.ndarray, train_rows: int) -> np.ndarray:
+    """The features that vary in the training rows, standardised by those rows."""
     varying = features[:, np.ptp(features[:train_rows], axis=0) > 0]
-    scaled = (varying - varying[:train_rows].mean(axis=0)) / varying[:train_rows].std(axis=0)
-    return np.column_stack([np.ones(len(features)), scaled])
-
-
-def least_squares(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Ordinary least squares; of several equally good solutions, the shortest."""
-    design = _design(features, len(labels))
-    return design @ np.linalg.lstsq(design[: len(labels)], labels)[0]
+    return (varying - varying[:train_rows].mean(axis=0)) / varying[:train_rows].std(axis=0)
+
+
+def _non_negative_solution(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Least squares without negative coefficients, by the active-set method (Lawson and Hanson, 1974)."""
+    gram, pull = design.T @ design, design.T @ target
+    solution = np.zeros(len(pull))
+    for _ in range(3 * len(pull)):
+        gain = np.where(solution > 0, 0, pull - gram @ solution)
+        if gain.max() <= 1e-9 * len(target):
+            break
+        free = (solution > 0) | (np.arange(len(pull)) == gain.argmax())
+        while True:
+            wanted = np.zeros(len(pull))
+            wanted[free] = np.linalg.lstsq(gram[np.ix_(free, free)], pull[free])[0]
+            blocked = np.flatnonzero(wanted < 0)
+            if not blocked.size:
+                break
+            reach = solution[blocked] / (solution[blocked] - wanted[blocked])
+            solution += reach.min() * (wanted - solution)
+            free[blocked[reach.argmin()]] = False
+        solution = wanted
+    return solution
+
+
+def least_squares(
+    features: np.ndarray, labels: np.ndarray, intercept: bool = True, non_negative: bool = False
+) -> np.ndarray:
+    """Linear regression on standardised features, optionally without an intercept or negative coefficients."""
+    design, level = _standardised(features, len(labels)), labels.mean() * intercept
+    train, target = design[: len(labels)], labels - level
+    slopes = _non_negative_solution(train, target) if non_negative else np.linalg.lstsq(train, target)[0]
+    return design @ slopes + level
 
 
 def linear_hinge(features: np.ndarray, labels: np.ndarray, iterations: int = 20) -> np.ndarray:
     """A linear support vector classifier, by reweighted least squares (Polson and Scott, 2011)."""
-    design = _design(features, len(labels))
+    design = np.column_stack([np.ones(len(features)), _standardised(features, len(labels))])
     signed = design[: len(labels)] * (2 * labels - 1)[:, None]
     coefficients = np.zeros(design.shape[1])
     for _ in range(iterations):

@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 Learner = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _RESULT = (
-    "family string, region_id bigint, fold int, train_rows bigint, train_mse double, train_f1 double, "
+    "candidate int, region_id bigint, fold int, train_rows bigint, train_mse double, train_f1 double, "
     "tn bigint, fp bigint, fn bigint, tp bigint, average_precision double"
 )
 
@@ -46,7 +46,6 @@ def _judge(learner: Learner, features: np.ndarray, known: np.ndarray, unknown: n
     fitted, predicted = np.split(scores, [len(known)])
     seen = _outcomes(known, fitted)
     return _outcomes(unknown, predicted) | {
-        "family": learner.__name__,
         "train_rows": len(known),
         "train_mse": np.mean((fitted - known) ** 2),
         "train_f1": 2 * seen["tp"] / max(2 * seen["tp"] + seen["fp"] + seen["fn"], 1),
@@ -54,16 +53,22 @@ def _judge(learner: Learner, features: np.ndarray, known: np.ndarray, unknown: n
     }
 
 
-def judge_by_region(panel: DataFrame, rule: FoldRule, columns: Sequence[str], learners: Sequence[Learner]) -> DataFrame:
-    """Training and test metrics per learner (``family``), region and fold. One class in training is predicted."""
+def judge_by_region(
+    panel: DataFrame, rule: FoldRule, columns: Sequence[str], learners: Sequence[Learner]
+) -> DataFrame:
+    """Training and test metrics per learner (numbered as ``candidate``), region and fold.
+
+    Where the training rows hold one class, that class is predicted.
+    """
 
     def judge_region(rows: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
         by_hour, results = rows.set_index("hour_no").sort_index(), []
         for fold in folds.itertuples():
             train, test = by_hour.loc[fold.train_start : fold.train_end], by_hour.loc[fold.test_start : fold.test_end]
             data = np.stack([*train["values"], *test["values"]]), train["alarm"].to_numpy(), test["alarm"].to_numpy()
-            key = {"region_id": fold.region_id, "fold": fold.fold}
-            results += [key | _judge(learner, *data) for learner in learners]
+            for number, learner in enumerate(learners):
+                key = {"candidate": number, "region_id": fold.region_id, "fold": fold.fold}
+                results.append(key | _judge(learner, *data))
         return pd.DataFrame(results)
 
     hour, values = clock.hour_no("utc_hour").alias("hour_no"), feature_array(panel, columns).alias("values")

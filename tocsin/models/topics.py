@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.errors import EmptyInputError
-from tocsin.models.components import affine_map, collect_matrix, principal_components
+from tocsin.errors import EmptyInputError, TocsinError
+from tocsin.models.components import affine_map, as_matrix, principal_components
 from tocsin.operators import tfidf
-from tocsin.operators.ordered import number_rows
 from tocsin.operators.sampling import SEED
 from tocsin.operators.topic_windows import CLUSTERS
 from tocsin.session import concurrently, core_count
@@ -24,8 +23,8 @@ from tocsin.sources.scratch import materialize
 
 VARIANCE_SHARE = 0.95
 
-_VOCABULARY_SCHEMA = "term string, term_index int, idf double"
-_AXES_SCHEMA = "term_index bigint, mean double, centres array<double>, loadings array<double>"
+# The vocabulary is bounded by the length of an average document. This is that bound for 25,000 words.
+MAX_TERMS = 1_000_000
 
 
 def _vectors(documents: DataFrame, key: str, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -50,9 +49,9 @@ def _cluster_centres(vectors: DataFrame, key: str, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A vocabulary table and three arrays that have one row per term."""
+    """The ``terms``, with ``term_index`` and ``idf``, and three arrays that have one row per term."""
 
-    vocabulary: DataFrame
+    terms: pa.Table
     mean: np.ndarray
     centres: np.ndarray
     loadings: np.ndarray
@@ -60,34 +59,32 @@ class TopicModel:
     @classmethod
     def fit(cls, documents: DataFrame, key: str, vocabulary: DataFrame, counts: DataFrame) -> TopicModel:
         """Fit clusters and components on documents, given what ``tfidf.fit_vocabulary`` made of them."""
-        numbered = number_rows(vocabulary.select("term", "idf"), ["term"], "place")
-        indexed = materialize(numbered.select("term", (F.col("place") - 1).cast("int").alias("term_index"), "idf"))
-        width = indexed.count()
+        spark, terms = documents.sparkSession, vocabulary.select("term", "idf").limit(MAX_TERMS + 1).toArrow()
+        width = terms.num_rows
         if not width:
             raise EmptyInputError("There are too few distinct reports to fit topics on.")
-        vectors = materialize(_vectors(documents, key, counts, indexed))
+        if width > MAX_TERMS:
+            raise TocsinError(f"A topic model cannot have more than {MAX_TERMS} terms; narrow the vocabulary.")
+        terms = terms.sort_by("term").add_column(0, "term_index", pa.array(range(width), pa.int32()))
+        vectors = materialize(_vectors(documents, key, counts, spark.createDataFrame(terms)))
         centres, components = concurrently(
-            documents.sparkSession,
+            spark,
             lambda: _cluster_centres(vectors, key, width),
             lambda: principal_components(vectors, width, VARIANCE_SHARE),
         )
-        return cls(indexed, components.mean, centres, components.loadings)
+        return cls(terms, components.mean, centres, components.loadings)
 
     def save(self, artifact: Artifact) -> None:
-        columns = [np.arange(len(self.mean)), self.mean, list(self.centres), list(self.loadings)]
-        axes = pa.table(columns, names=["term_index", "mean", "centres", "loadings"])
-        with artifact.new_version(clusters=self.centres.shape[1]) as path:
-            self.vocabulary.write.parquet(f"{path}/vocabulary")
-            artifact.spark.createDataFrame(axes).write.parquet(f"{path}/axes")
+        """The whole model is one table with a row per term."""
+        axes = {"mean": self.mean, "centres": list(self.centres), "loadings": list(self.loadings)}
+        columns = {name: self.terms[name] for name in self.terms.column_names} | axes
+        artifact.write(artifact.spark.createDataFrame(pa.table(columns)))
 
     @classmethod
     def load(cls, artifact: Artifact) -> TopicModel:
-        path, details = artifact.current()
-        axes = artifact.spark.read.schema(_AXES_SCHEMA).parquet(f"{path}/axes")
-        matrix = collect_matrix(axes, "term_index", F.concat(F.array("mean"), "centres", "loadings"))
-        mean, centres, loadings = np.split(matrix, [1, 1 + details["clusters"]], axis=1)
-        vocabulary = artifact.spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
-        return cls(vocabulary, mean[:, 0], centres, loadings)
+        saved = artifact.read().toArrow().sort_by("term_index")
+        terms = saved.select(["term_index", "term", "idf"])
+        return cls(terms, saved["mean"].to_numpy(), as_matrix(saved["centres"]), as_matrix(saved["loadings"]))
 
     def describe(self, documents: DataFrame, key: str, occurrences: DataFrame) -> DataFrame:
         """Each document's ``cluster``, the nearest centre, and its ``components``, from its terms.
@@ -97,10 +94,9 @@ class TopicModel:
         clusters, components = self.centres.shape[1], self.loadings.shape[1]
         matrix = np.hstack([self.centres, self.loadings])
         offset = np.concatenate([-(self.centres**2).sum(axis=0) / 2, -self.mean @ self.loadings])
-        counts = tfidf.term_counts(occurrences, key, self.vocabulary)
-        mapped = _vectors(documents, key, counts, self.vocabulary).select(
-            key, affine_map(documents.sparkSession, matrix, offset).alias("mapped")
-        )
+        vocabulary = documents.sparkSession.createDataFrame(self.terms)
+        vectors = _vectors(documents, key, tfidf.term_counts(occurrences, key, vocabulary), vocabulary)
+        mapped = vectors.select(key, affine_map(documents.sparkSession, matrix, offset).alias("mapped"))
         closeness = F.slice("mapped", 1, clusters)
         return mapped.select(
             key,

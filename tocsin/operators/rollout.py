@@ -19,6 +19,9 @@ LAG_HOURS = 24
 SCORES = ("raw_probability", "prediction")
 Scorer = Callable[[DataFrame], DataFrame]
 
+_NEXT_HISTORY = f"(history * 2 + prediction) % {2**LAG_HOURS}"
+_BIT_SUMS = ", ".join(f"sum(shiftright(history, {bit}) & 1)" for bit in range(LAG_HOURS))
+
 
 def _required(value: Column) -> Column:
     return F.coalesce(value, F.raise_error("A forecast step has a null lag."))
@@ -27,34 +30,24 @@ def _required(value: Column) -> Column:
 def _first_state(start: DataFrame) -> DataFrame:
     """A region's own lags travel as the bits of one integer, the newest lowest."""
     history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: bits * 2 + alarm)
-    return start.withColumns(
-        {
-            "step": F.lit(0),
-            "history": _required(history),
-            "alarms_count_lags": F.transform("alarms_count_lags", _required),
-            "neighbor_alarm_count": _required(F.col("neighbor_alarm_count")),
-        }
-    ).drop("alarm_status_lags")
-
-
-def _next_state(scored: DataFrame, links: DataFrame) -> DataFrame:
-    """Move one hour on. Regions that are not being forecast from an origin count as calm."""
-    alarmed, count = scored.where("prediction = 1"), F.count("*")
-    # At most one row per hour of the calendar, whereas a shuffle would send a whole origin to one task.
-    everywhere = F.broadcast(alarmed.groupBy("origin").agg(count.alias("everywhere")))
+    checked = {"history": _required(history), "neighbor_alarm_count": _required(F.col("neighbor_alarm_count"))}
+    return start.withColumns(checked | {"step": F.lit(0)}).drop("alarm_status_lags", "alarms_count_lags")
+
+
+def _next_inputs(scored: DataFrame, links: DataFrame, at_origin: DataFrame) -> DataFrame:
+    """Move one hour on. Regions that are not being forecast from an origin count as calm.
+
+    The country's lags are not kept on every row: those since the origin are sums of the regions' own.
+    """
+    moved = scored.withColumns({"step": F.expr("step + 1"), "history": _required(F.expr(_NEXT_HISTORY))})
+    nearby = gather(scored.where("prediction = 1"), links, ["origin"], F.expr("count(*) AS nearby"))
+    country = moved.groupBy("origin", "step").agg(F.expr(f"array({_BIT_SUMS}) AS sums")).join(at_origin, "origin")
+    lags = f"slice(concat(slice(sums, 1, step), alarms_count_lags), 1, {LAG_HOURS}) AS alarms_count_lags"
+    # The broadcast has at most one row per hour of the calendar; a shuffle would send an origin to one task.
     return (
-        scored.join(gather(alarmed, links, ["origin"], count.alias("nearby")), ["region_id", "origin"], "left")
-        .join(everywhere, "origin", "left")
-        .withColumns(
-            {
-                "step": F.expr("step + 1"),
-                "history": _required(F.expr(f"(history * 2 + prediction) % {2**LAG_HOURS}")),
-                "alarms_count_lags": F.expr(
-                    f"concat(array(coalesce(everywhere, 0)), slice(alarms_count_lags, 1, {LAG_HOURS - 1}))"
-                ),
-                "neighbor_alarm_count": F.expr("coalesce(nearby, 0)"),
-            }
-        )
+        moved.join(nearby, ["region_id", "origin"], "left")
+        .join(F.broadcast(country.selectExpr("origin", lags)), "origin")
+        .withColumn("neighbor_alarm_count", F.expr("coalesce(nearby, 0)"))
     )
 
 
@@ -64,13 +57,16 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
     ``start`` has one row per ``origin`` (an hour number) and ``region_id``, with ``alarm_status_lags``,
     ``alarms_count_lags`` and ``neighbor_alarm_count`` as known at the origin; further columns are handed to
     every step unchanged. Regions affect each other, so steps run in turn, but each is spread over all regions
-    and origins and written out before the next begins. A null lag at any step fails the job.
+    and origins and written out before the next begins. A null lag at any step fails the job. Of the two lag
+    arrays, the result keeps only ``alarms_count_1h_ago``.
     """
-    state, steps = _first_state(start), []
+    country = start.select("origin", "alarms_count_lags").distinct()
+    at_origin = materialize(country.withColumn("alarms_count_lags", F.transform("alarms_count_lags", _required)))
+    state = _first_state(start)
     carried, own_lags = state.columns, bits_at("history", range(LAG_HOURS))
-    for step in range(horizon + 1):
-        if step:
-            state = _next_state(steps[-1], links).selectExpr(*carried)
-        scored = score(state.withColumn("alarm_status_lags", own_lags))
-        steps.append(materialize(scored.selectExpr(*carried, *SCORES)))
+    steps = []
+    for _ in range(horizon + 1):
+        inputs = _next_inputs(steps[-1], links, at_origin) if steps else state.join(at_origin, "origin")
+        scored = score(inputs.selectExpr(*carried, "alarms_count_lags").withColumn("alarm_status_lags", own_lags))
+        steps.append(materialize(scored.selectExpr(*carried, "alarms_count_lags[0] AS alarms_count_1h_ago", *SCORES)))
     return reduce(DataFrame.union, steps).drop("history")

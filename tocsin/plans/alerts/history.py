@@ -12,12 +12,11 @@ from tocsin.operators.dedupe import surplus_rows
 from tocsin.operators.intervals import spread_over_hours
 from tocsin.sources.files import write_csv
 from tocsin.sources.scratch import materialize, scratch_path
-from tocsin.sources.tables import RawTables, spread
+from tocsin.sources.tables import ALERT_EXPORT_SEPARATOR, RawTables, spread
 
 log = logging.getLogger(__name__)
 
 MAX_ALERT_MINUTES = 1440
-EXPORT_SEPARATOR = ";"
 
 
 def plausible_alerts(history: DataFrame, max_minutes: int = MAX_ALERT_MINUTES) -> DataFrame:
@@ -69,7 +68,7 @@ def hour_starts(history: DataFrame) -> DataFrame:
 def alert_history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the semicolon-separated alert export into the cleaned alert file."""
     history = spread(RawTables(spark, data_dir)["alert_history"])
-    export = write_csv(history, scratch_path(spark, "alert-export"), EXPORT_SEPARATOR)
+    export = write_csv(history, scratch_path(spark, "alert-export"), ALERT_EXPORT_SEPARATOR)
     return write_clean_history(export, scratch_path(spark, "clean-alerts"))
 
 

@@ -45,7 +45,7 @@ def recursive_rollout(spark: SparkSession, data_dir: str, score: Scorer | None =
         "step",
         clock.instant_of(F.col("origin") + F.col("step")).alias("utc_hour"),
         "neighbor_alarm_count",
-        F.col("alarms_count_lags")[0].alias("alarms_count_1h_ago"),
+        "alarms_count_1h_ago",
         "raw_probability",
         "prediction",
     )

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tocsin.functions.numbers import bin_of, tenths
 from tocsin.models.features import FeatureSet
 from tocsin.operators.ordered import both_ends
-from tocsin.operators.profile import QUARTILES, density_grid, exact_summary, sketched_summary, with_shares
+from tocsin.operators.profile import QUARTILES, density_grid, exact_summary, null_counts, sketched_summary, with_shares
 from tocsin.operators.sampling import sample_rows
-from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, core_rows_of
+from tocsin.plans.chat.store import CHAT_FEATURES
+from tocsin.plans.panel.core import CORE_FEATURES, PANEL_KEY, core_rows_of, sources_of
+from tocsin.plans.weather.grid import WEATHER_FEATURES
 from tocsin.sources.scratch import materialize
 from tocsin.sources.tables import RawTables
 
@@ -80,6 +82,15 @@ def panel_class_density(spark: SparkSession, data_dir: str, bins: int = 40) -> D
     return density_grid(core_rows_of(RawTables(spark, data_dir)), ["temp", "humidity"], bins, by=["alarm"])
 
 
+def panel_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each weather and chat feature, the grid cells that lack it and so never reach the panel."""
+    features, cells = (*WEATHER_FEATURES, *CHAT_FEATURES), sources_of(RawTables(spark, data_dir)).all_cells()
+    counts = cells.agg(F.count("*").alias("region_hours"), *null_counts(features, prefix=""))
+    return counts.unpivot("region_hours", list(features), "feature", "null_count").select(
+        "feature", "region_hours", "null_count"
+    )
+
+
 def panel_sample(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
     """Draw a repeatable uniform sample of panel rows for plots."""
     rows = core_rows_of(RawTables(spark, data_dir)).select(*PANEL_KEY, "alarm", *PLOTTED_FEATURES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from tocsin.functions import clock
 from tocsin.models.boosting import Boosting, fit_boosting_grid
 from tocsin.models.classifier import Classifier, TrainingSet
 from tocsin.models.features import with_feature_vector
+from tocsin.models.learners import least_squares
 from tocsin.models.linear import fit_logistic, fit_support_vectors
+from tocsin.models.regional import judge_by_region
 from tocsin.models.trees import CutTree, cut_back, grow_tree, leaf_table, with_leaf
 from tocsin.models.validation import Trial, cross_validate, summarise_candidates, trial_of
 from tocsin.models.weights import Balance, Weighting
@@ -21,7 +24,7 @@ from tocsin.operators.metrics import COUNTS
 from tocsin.operators.ordered import top
 from tocsin.operators.splits import FoldRule
 from tocsin.plans.panel.core import CORE_COLUMNS, panel_core
-from tocsin.plans.training.splits import SHARED_FOLDS
+from tocsin.plans.training.splits import REGION_FOLDS, SHARED_FOLDS
 from tocsin.plans.warehouse import Warehouse
 from tocsin.session import map_concurrently
 from tocsin.sources.commits import Artifact
@@ -38,6 +41,7 @@ TREE_GRID = {
 }
 LOGISTIC_GRID = {"c": (0.01, 1.0, 10.0)}
 SUPPORT_VECTOR_GRID = {"c": (0.01, 0.1, 1.0)}
+LEAST_SQUARES_GRID = {"intercept": (True, False), "non_negative": (False, True)}
 
 _RANKING = ("folds", "test_rows", "mean_train_f1", "mean_test_f1", "mean_average_precision", "place")
 
@@ -47,6 +51,12 @@ def combinations(grid: dict[str, Sequence]) -> list[dict]:
     return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
 
 
+def _ranked(metrics: DataFrame, grid: dict[str, Sequence]) -> DataFrame:
+    candidates = combinations(grid)
+    summary = summarise_candidates(metrics, candidates)
+    return materialize(top(summary, len(candidates), F.desc("mean_test_f1"), "candidate"))
+
+
 @dataclass(frozen=True)
 class Search:
     """A ``grid`` of settings, the ``trial`` of all its combinations on one fold, and how to ``fit`` just one."""
@@ -59,10 +69,7 @@ class Search:
 
     def rank(self, panel: DataFrame) -> DataFrame:
         """The combinations with their ``place``; of equal ones, the earlier in the grid comes first."""
-        candidates = combinations(self.grid)
-        metrics = cross_validate(panel, self.folds, CORE_COLUMNS, self.weighting, self.trial)
-        summary = summarise_candidates(metrics, candidates)
-        return materialize(top(summary, len(candidates), F.desc("mean_test_f1"), "candidate"))
+        return _ranked(cross_validate(panel, self.folds, CORE_COLUMNS, self.weighting, self.trial), self.grid)
 
     def tune(self, panel: DataFrame, artifact: Artifact) -> DataFrame:
         """Rank the combinations, then refit the best on all rows and save it."""
@@ -131,6 +138,13 @@ def linear_search(fit: Callable[..., Classifier], grid: dict[str, Sequence], fol
     return Search(grid, FoldRule(folds, gap=clock.HOURS_PER_WEEK), Balance.balanced_weight, trial_of(fit_all), fit)
 
 
+def rank_least_squares(panel: DataFrame) -> DataFrame:
+    """Rank the variants of the per-region linear baseline; ``folds`` counts those of all regions."""
+    variants = [partial(least_squares, **chosen) for chosen in combinations(LEAST_SQUARES_GRID)]
+    ranking = _ranked(judge_by_region(panel, REGION_FOLDS, CORE_COLUMNS, variants), LEAST_SQUARES_GRID)
+    return ranking.select(*LEAST_SQUARES_GRID, *_RANKING)
+
+
 def _tune(search: Search, spark: SparkSession, data_dir: str) -> DataFrame:
     return search.tune(panel_core(spark, data_dir), Warehouse.temporary(spark).tuned_model)
 
@@ -155,3 +169,8 @@ def logistic_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = linear_search(fit_logistic, LOGISTIC_GRID, folds=5).rank(panel_core(spark, data_dir))
     is_best = (F.col("place") == 1).alias("is_best")
     return ranking.select("c", "folds", "test_rows", "test_positives", *COUNTS, "mean_test_f1", is_best)
+
+
+def linear_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out whether the per-region linear baseline needs its intercept and its negative coefficients."""
+    return rank_least_squares(panel_core(spark, data_dir))

@@ -54,6 +54,7 @@ def compare_families(panel: DataFrame) -> DataFrame:
     """Per model family and fold, the counts summed and the F1 averaged over the regions' own models."""
     comparison = materialize(
         judge_by_region(panel, REGION_FOLDS, CORE_COLUMNS, FAMILIES)
+        .withColumn("family", F.lit([family.__name__ for family in FAMILIES])[F.col("candidate")])
         .groupBy("family", "fold")
         .agg(
             F.count("*").alias("region_count"),

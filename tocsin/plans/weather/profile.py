@@ -20,7 +20,7 @@ from tocsin.operators.profile import (
 )
 from tocsin.plans.weather.history import UNKNOWN_CONDITIONS, has_plausible_temperature, named_readings
 from tocsin.sources.scratch import materialize
-from tocsin.sources.tables import WEATHER_MEASURES, WEATHER_NUMBERS, RawTables
+from tocsin.sources.tables import WEATHER_MEASURES, WEATHER_NUMBERS, RawTables, spread
 
 # Weather classes with the words that indicate them; the first class that matches wins.
 CONDITION_CLASSES = {
@@ -46,7 +46,8 @@ def condition_class(conditions: Column) -> Column:
 
 def weather_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric measure by count, mean, spread, range and approximate quartiles."""
-    return sketched_summary(_readings(spark, data_dir), WEATHER_NUMBERS, accuracy=2500)
+    readings = spread(_readings(spark, data_dir).select("line_no", *WEATHER_NUMBERS))
+    return sketched_summary(readings, WEATHER_NUMBERS, accuracy=2500)
 
 
 def weather_quality_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_TEXT_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+# Spark would write times with milliseconds only. Readers are given no format and so accept any ISO form.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# RFC 4180 quoting. A fixed line end keeps the parser from rewriting carriage returns inside values, and naming
-# the second escape character keeps it from using NUL for that.
-_CSV_OPTIONS = _TEXT_OPTIONS | {
+# RFC 4180 quoting. Naming the second escape character keeps the parser from using NUL for it.
+_CSV_OPTIONS = {
     "encoding": "UTF-8",
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -38,25 +37,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> DataFrame:
     """Write UTF-8 delimited text with a header, one file per task."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, sep=separator)
+    rows.write.options(**_CSV_OPTIONS, **_TIME_FORMATS).csv(path, sep=separator, lineSep="\n")
     return read_csv(rows.sparkSession, path, rows.schema, separator)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files with one JSON object per line, from any depth below ``path``."""
-    return spark.read.schema(schema).options(**_TEXT_OPTIONS).json(path, recursiveFileLookup=True)
+    return spark.read.schema(schema).json(path, recursiveFileLookup=True)
 
 
 def write_json_lines(rows: DataFrame, path: str, **folders: Column) -> DataFrame:
     """Write one JSON object per line, in subfolders named by the ``folders`` expressions if any."""
     filed = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
-    filed.write.options(**_TEXT_OPTIONS).partitionBy(*folders).json(path)
+    filed.write.options(**_TIME_FORMATS).partitionBy(*folders).json(path)
     return read_json_lines(rows.sparkSession, path, rows.schema)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files that each hold one JSON array of objects."""
-    return spark.read.schema(schema).options(**_TEXT_OPTIONS).json(path, multiLine=True, encoding="UTF-8")
+    return spark.read.schema(schema).json(path, multiLine=True, encoding="UTF-8")
 
 
 def write_json_arrays(rows: DataFrame, path: str, file_no: Column) -> DataFrame:
@@ -65,7 +64,7 @@ def write_json_arrays(rows: DataFrame, path: str, file_no: Column) -> DataFrame:
     An array is built in memory, so ``file_no`` has to cut the rows into groups of bounded size.
     """
     items = F.sort_array(F.collect_list(F.struct(*rows.columns)))
-    document = F.to_json(items, _TEXT_OPTIONS | {"ignoreNullFields": "false"})
+    document = F.to_json(items, _TIME_FORMATS | {"ignoreNullFields": "false"})
     arrays = rows.groupBy(file_no.alias("file_no")).agg(document.alias("document"))
     arrays.select("document").write.option("maxRecordsPerFile", 1).text(path)
     return read_json_arrays(rows.sparkSession, path, rows.schema)

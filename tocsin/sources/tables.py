@@ -6,13 +6,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.errors import TocsinError
 from tocsin.session import core_count
+from tocsin.sources.files import read_csv, read_json_arrays, read_json_lines
 from tocsin.sources.folders import Location
 
 # The 14 measures of a weather hour. The history table gives each the prefix ``hour_``.
@@ -71,19 +74,34 @@ SCHEMAS = {
     "lexicon": "word string, kind string, lemma string",
 }
 
+ALERT_EXPORT_SEPARATOR = ";"
+
 # Below this size per core, Spark reads files in too few tasks to keep all cores busy.
 _BYTES_PER_CORE = 3 * 2**20
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each table as the Parquet file or folder ``<name>.parquet``."""
+    """A folder that holds each table as a file or folder ``<name>.<format>``.
+
+    The format is ``parquet`` or, failing that, ``csv``, ``json`` (arrays of objects) or ``jsonl``.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        readers = {
+            "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
+            "csv": partial(read_csv, separator=ALERT_EXPORT_SEPARATOR if name == "alert_history" else ","),
+            "json": read_json_arrays,
+            "jsonl": read_json_lines,
+        }
+        for suffix, read in readers.items():
+            location = Location(self.spark, self.folder) / f"{name}.{suffix}"
+            if location.exists():
+                return read(self.spark, location.path, SCHEMAS[name])
+        raise TocsinError(f"There is no table {name} in {self.folder}.")
 
 
 def spread(rows: DataFrame) -> DataFrame:
