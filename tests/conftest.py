@@ -10,6 +10,10 @@ from tocsin.session import build_session
 from tocsin.sources.tables import RawTables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the sample data set in TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """The session's zone changes its clocks on other days than the data's, which no result may notice."""
@@ -56,8 +60,8 @@ def empty(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(spark):
-    return RawTables(spark, sample_dir("sf0.001"))
+def sample(spark, pytestconfig):
+    return RawTables(spark, sample_dir(pytestconfig.getoption("--sample")))
 
 
 @pytest.fixture(scope="session")

@@ -1,0 +1,38 @@
+"""The mechanics of searching, with short grids and two folds."""
+
+from dataclasses import replace
+
+from tests.support import assert_same_rows, frame
+from tocsin.models.classifier import Classifier
+from tocsin.models.linear import fit_logistic
+from tocsin.models.trees import CutTree, grow_tree
+from tocsin.models.validation import trial_of
+from tocsin.operators.splits import FoldRule
+from tocsin.plans.training.search import boosting_search, combinations, linear_search, tree_search
+
+TWO_FOLDS = FoldRule(2, gap=24)
+
+
+def test_cut_back_trees_score_like_trees_grown_to_that_depth(panel, house):
+    grid = {"criterion": ("gini", "entropy"), "max_depth": (2, 5), "min_split_rows": (2,), "min_leaf_rows": (20,)}
+    search = replace(tree_search(grid), folds=TWO_FOLDS)
+
+    def grown_directly(train):
+        return [grow_tree(train, one["max_depth"], 20, one["criterion"]) for one in combinations(grid)]
+
+    compared = (*grid, "folds", "test_rows", "mean_train_f1", "mean_test_f1", "place")
+    direct = replace(search, trial=trial_of(grown_directly)).rank(panel)
+    assert_same_rows(search.tune(panel, house.tuned_model).select(*compared), direct.select(*compared))
+    assert CutTree.load(house.tuned_model).score(panel).count() == panel.count()
+
+
+def test_the_best_boosting_settings_are_refitted_and_saved(panel, house):
+    grid = {"max_trees": (2, 5), "max_depth": (1, 4), "learning_rate": (0.1,)}
+    search = replace(boosting_search(grid), folds=TWO_FOLDS)
+    best = frame(search.tune(panel, house.tuned_model)).sort_values("place").iloc[0]
+    saved = Classifier.load(house.tuned_model).model
+    assert (saved.getMaxIter(), saved.getMaxDepth()) == (best["max_trees"], best["max_depth"])
+
+
+def test_a_panel_too_short_for_any_fold_ranks_nothing(panel):
+    assert linear_search(fit_logistic, {"c": (1.0,)}, folds=2).rank(panel.orderBy("utc_hour").limit(200)).isEmpty()

@@ -13,7 +13,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 
 from tocsin.catalog import jobs
-from tocsin.errors import MissingArtifactError, TocsinError
+from tocsin.errors import EmptyInputError, MissingArtifactError, TocsinError
 from tocsin.functions import clock
 from tocsin.models.boosting import PRODUCTION_BOOSTING
 from tocsin.operators.splits import HISTORY_HOURS
@@ -101,7 +101,10 @@ def _score(args: Namespace) -> DataFrame:
 
 def _forecast(args: Namespace) -> DataFrame:
     """Refresh the stores, forecast the next 24 hours and publish them. Meant to run hourly."""
-    return forecast_hour(_raw(args), _house(args), _now(args))
+    forecast = forecast_hour(_raw(args), _house(args), _now(args))
+    if forecast.isEmpty():
+        raise EmptyInputError("Nothing was published: no region has complete data and a day of weather.")
+    return forecast
 
 
 def _current(args: Namespace) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import BoundedSemaphore
@@ -16,14 +15,13 @@ from tocsin.errors import EmptyInputError
 from tocsin.models.features import with_feature_vector
 from tocsin.models.weights import Balance, Weighting
 from tocsin.operators.sampling import lot
-from tocsin.session import MAX_CONCURRENT_JOBS, core_count
+from tocsin.session import MAX_CONCURRENT_JOBS, task_count
 from tocsin.sources.commits import Artifact
 
 ROW_KEY = ("region_id", "utc_hour")
 
 # One training row in this many is set aside by models that stop early.
 _VALIDATION_ONE_IN = 10
-_ROWS_PER_TASK = (20_000, 1_000_000)
 
 # Each running fit caches its own copy of the rows, so their number is limited across all threads.
 _fit_slots = BoundedSemaphore(MAX_CONCURRENT_JOBS)
@@ -94,8 +92,7 @@ class TrainingSet:
         if not self.balance.rows:
             raise EmptyInputError("There are no rows to train on.")
         self.weight = weighting(self.balance) if self.balance.allows_weighting else F.lit(1.0)
-        most, fewest = (math.ceil(self.balance.rows / size) for size in _ROWS_PER_TASK)
-        placed = rows.repartition(max(fewest, min(most, core_count(rows.sparkSession))), *ROW_KEY)
+        placed = rows.repartition(task_count(rows.sparkSession, self.balance.rows), *ROW_KEY)
         self.vectors = with_feature_vector(placed.sortWithinPartitions(*ROW_KEY), columns).select(
             "features",
             F.col("alarm").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.numbers import bits_at
 from tocsin.operators.graph import gather
+from tocsin.session import task_count
 from tocsin.sources.scratch import materialize
 
 HORIZON_HOURS = 24
@@ -19,36 +20,41 @@ LAG_HOURS = 24
 SCORES = ("raw_probability", "prediction")
 Scorer = Callable[[DataFrame], DataFrame]
 
-_NEXT_HISTORY = f"(history * 2 + prediction) % {2**LAG_HOURS}"
-_BIT_SUMS = ", ".join(f"sum(shiftright(history, {bit}) & 1)" for bit in range(LAG_HOURS))
-
 
 def _required(value: Column) -> Column:
     return F.coalesce(value, F.raise_error("A forecast step has a null lag."))
 
 
 def _first_state(start: DataFrame) -> DataFrame:
-    """A region's own lags travel as the bits of one integer, the newest lowest."""
-    history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: bits * 2 + alarm)
-    checked = {"history": _required(history), "neighbor_alarm_count": _required(F.col("neighbor_alarm_count"))}
-    return start.withColumns(checked | {"step": F.lit(0)}).drop("alarm_status_lags", "alarms_count_lags")
-
+    """Pack the lag arrays, which would be most of what every step shuffles and writes.
 
-def _next_inputs(scored: DataFrame, links: DataFrame, at_origin: DataFrame) -> DataFrame:
-    """Move one hour on. Regions that are not being forecast from an origin count as calm.
-
-    The country's lags are not kept on every row: those since the origin are sums of the regions' own.
+    A region's own become the bits of ``history``, the newest lowest. The country's become the text ``country``,
+    which is the same in all rows of an origin and so compresses to next to nothing.
     """
-    moved = scored.withColumns({"step": F.expr("step + 1"), "history": _required(F.expr(_NEXT_HISTORY))})
-    nearby = gather(scored.where("prediction = 1"), links, ["origin"], F.expr("count(*) AS nearby"))
-    country = moved.groupBy("origin", "step").agg(F.expr(f"array({_BIT_SUMS}) AS sums")).join(at_origin, "origin")
-    lags = f"slice(concat(slice(sums, 1, step), alarms_count_lags), 1, {LAG_HOURS}) AS alarms_count_lags"
-    # The broadcast has at most one row per hour of the calendar; a shuffle would send an origin to one task.
-    return (
-        moved.join(nearby, ["region_id", "origin"], "left")
-        .join(F.broadcast(country.selectExpr("origin", lags)), "origin")
-        .withColumn("neighbor_alarm_count", F.expr("coalesce(nearby, 0)"))
-    )
+    history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: bits * 2 + alarm)
+    packed = {
+        "step": F.lit(0),
+        "history": _required(history),
+        "country": F.array_join(F.transform("alarms_count_lags", _required), ","),
+        "neighbor_alarm_count": _required(F.col("neighbor_alarm_count")),
+    }
+    return start.withColumns(packed).drop("alarm_status_lags", "alarms_count_lags")
+
+
+def _next_state(scored: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Move one hour on. Regions that are not being forecast from an origin count as calm."""
+    alarmed = scored.where("prediction = 1")
+    nearby = gather(alarmed, links, ["origin"], F.expr("count(*) AS nearby")).hint("shuffle_hash")
+    # At most one row per hour of the calendar, whereas a shuffle would send a whole origin to one task.
+    everywhere = F.broadcast(alarmed.groupBy("origin").agg(F.expr("count(*) AS everywhere")))
+    moved = {
+        "step": F.expr("step + 1"),
+        "history": _required(F.expr(f"(history * 2 + prediction) % {2**LAG_HOURS}")),
+        "country": F.expr(f"substring_index(concat(coalesce(everywhere, 0), ',', country), ',', {LAG_HOURS})"),
+        "neighbor_alarm_count": F.expr("coalesce(nearby, 0)"),
+    }
+    with_nearby = scored.repartition(tasks, "region_id", "origin").join(nearby, ["region_id", "origin"], "left")
+    return with_nearby.join(everywhere, "origin", "left").withColumns(moved)
 
 
 def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int = HORIZON_HOURS) -> DataFrame:
@@ -60,13 +66,19 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
     and origins and written out before the next begins. A null lag at any step fails the job. Of the two lag
     arrays, the result keeps only ``alarms_count_1h_ago``.
     """
-    country = start.select("origin", "alarms_count_lags").distinct()
-    at_origin = materialize(country.withColumn("alarms_count_lags", F.transform("alarms_count_lags", _required)))
-    state = _first_state(start)
-    carried, own_lags = state.columns, bits_at("history", range(LAG_HOURS))
-    steps = []
-    for _ in range(horizon + 1):
-        inputs = _next_inputs(steps[-1], links, at_origin) if steps else state.join(at_origin, "origin")
-        scored = score(inputs.selectExpr(*carried, "alarms_count_lags").withColumn("alarm_status_lags", own_lags))
-        steps.append(materialize(scored.selectExpr(*carried, "alarms_count_lags[0] AS alarms_count_1h_ago", *SCORES)))
-    return reduce(DataFrame.union, steps).drop("history")
+    first = _first_state(start)
+    unpacked = {
+        "alarm_status_lags": bits_at("history", range(LAG_HOURS)),
+        "alarms_count_lags": F.split("country", ",").cast("array<long>"),
+    }
+
+    def run_step(state: DataFrame) -> DataFrame:
+        scored = score(state.selectExpr(*first.columns).withColumns(unpacked))
+        return materialize(scored.selectExpr(*first.columns, *SCORES))
+
+    steps = [run_step(first)]
+    tasks = task_count(start.sparkSession, steps[0].count())
+    for _ in range(horizon):
+        steps.append(run_step(_next_state(steps[-1], links, tasks)))
+    newest = F.substring_index("country", ",", 1).cast("long")
+    return reduce(DataFrame.union, steps).withColumn("alarms_count_1h_ago", newest).drop("history", "country")

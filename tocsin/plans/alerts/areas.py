@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.dedupe import keep_last
 from tocsin.sources.files import write_json_lines
-from tocsin.sources.scratch import scratch_path
+from tocsin.sources.scratch import broadcast_if_small, scratch_path
 from tocsin.sources.tables import RawTables
 
 # States that the service lists but does not serve.
@@ -48,8 +48,8 @@ def area_lookup(tree: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def areas_of(raw: RawTables) -> DataFrame:
-    """The area lookup of a folder of raw tables."""
-    return area_lookup(raw["region_tree"], raw["regions"])
+    """The area lookup of a folder of raw tables, ready to be joined to a feed in which one area may dominate."""
+    return broadcast_if_small(area_lookup(raw["region_tree"], raw["regions"]))
 
 
 def region_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.errors import EmptyInputError
-from tocsin.functions import clock
 from tocsin.models.classifier import Classifier
 from tocsin.operators.rollout import SCORES, roll_forward
 from tocsin.operators.splits import HISTORY_HOURS, holdout_sides, last_hour
@@ -22,14 +20,13 @@ from tocsin.sources.tables import RawTables
 def forecast_hour(raw: RawTables, house: Warehouse, now: int) -> DataFrame:
     """Forecast the hour ``now`` and the 24 after it with the stored model, and publish that hour's snapshot.
 
-    Chat and report features keep their current values; alarm features come from the forecast itself.
+    Chat and report features keep their current values; alarm features come from the forecast itself. Regions
+    without a complete panel row or a day of weather are left out, and without any region nothing is published.
     """
     refresh(raw, house)
     classifier = Classifier.load(house.alarm_model)
     sources = recent_sources(raw, house, now, now)
     start = materialize(forecastable(sources.rows(FULL_COLUMNS, now), sources.weather, now))
-    if start.isEmpty():
-        raise EmptyInputError(f"No region has complete data and a day of weather at {clock.wall_datetime(now)}.")
     scorer = model_scorer(classifier, known_ahead(sources.weather, now, now))
     steps = roll_forward(start, sources.links, scorer).select("origin", "region_id", "step", *SCORES)
     forecast = materialize(presentable(steps, raw["regions"]))

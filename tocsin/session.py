@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,14 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks to give rows that are costly to compute on, which Spark would size by their bytes alone.
+
+    All cores are used once each gets 20,000 rows, and no task gets more than a million.
+    """
+    return max(1, min(math.ceil(rows / 20_000), core_count(spark)), math.ceil(rows / 1_000_000))
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call ``action`` on every item from its own thread, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

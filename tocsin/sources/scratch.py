@@ -69,6 +69,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize a join side and broadcast it only if its measured size allows; else it is shuffled."""
+    """Materialize a join side and broadcast it if its measured size allows.
+
+    Otherwise it takes part in a plain shuffle join, in which Spark splits the partitions of hot keys.
+    """
     table, location = _write(rows)
     return F.broadcast(table) if location.size() <= max_bytes else table

@@ -27,7 +27,7 @@ class FeedJob(TableJob):
 
     def __init__(self, raw: RawTables, folder: str) -> None:
         super().__init__(raw, folder)
-        self._areas = materialize(areas_of(raw))
+        self._areas = areas_of(raw)
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return parse_feed(rows, self._areas)
