@@ -1,0 +1,29 @@
+import json
+
+from pyspark.sql import functions as F
+
+from tests.made_up import numbered, payload, pulled_hour
+from tests.support import assert_same_rows, table, wall
+from tocsin.plans.weather.grid import region_hours
+from tocsin.plans.weather.pulls import flatten_pulls, fruitless_pulls
+from tocsin.session import core_count
+
+
+def test_a_value_of_the_wrong_type_costs_only_itself(tables):
+    # Deliberately damaged payloads, made up for the test.
+    hours = [pulled_hour(0, temp="n/a", preciptype="rain"), pulled_hour(1, temp=5, preciptype=["rain", "snow"])]
+    texts = [payload({"2025-03-31": hours}), json.dumps({"days": "none"}), "[]", "7", "{'days': []}"]
+    pulls = tables(weather_pulls=numbered([(wall("2025-03-31"), "Alpha", text) for text in texts]))["weather_pulls"]
+    rows = flatten_pulls(pulls)
+    expected = [(0, None, 2.0, "None"), (1, 5.0, 2.0, "['rain', 'snow']")]
+    assert_same_rows(rows.select("hour_no", "temp", "dew", "preciptype"), expected)
+    assert_same_rows(fruitless_pulls(pulls, rows).select("pull_id"), [(2,), (3,), (4,), (5,)])
+
+
+def test_a_city_shared_by_many_regions_is_multiplied_in_many_tasks(spark):
+    hours = spark.range(800, numPartitions=1).toDF("hour_no")
+    cities = hours.withColumns(dict.fromkeys(("city", "preciptype", "conditions"), F.lit("Alpha")))
+    regions = table(spark, [(region, "Alpha") for region in range(40)], "region_id bigint, city string")
+    rows = region_hours(cities, regions, table(spark, [], "field string, value string, code int"))
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 * 40 and len(sizes) == core_count(spark)

@@ -75,8 +75,10 @@ def export_messages(
     chosen = posts.where(F.col("posted_at").between(F.lit(start), now))
     if channels is not None:
         chosen = chosen.where(F.col("channel").isin(*channels))
-    ordered = chosen.select("message_id", "channel", "posted_at", F.nullif("text", F.lit("")).alias("text"))
-    exported = write_csv(ordered.orderBy("posted_at", "channel", "message_id"), f"{path}/messages")
+    # The place in the input breaks ties, so that very many copies of one post can go to different tasks.
+    ordered = chosen.withColumn("place", F.monotonically_increasing_id()).orderBy("posted_at", "place")
+    columns = ("message_id", "channel", "posted_at", F.nullif("text", F.lit("")).alias("text"))
+    exported = write_csv(ordered.select(*columns), f"{path}/messages")
     write_csv(chosen.groupBy("channel").agg(F.count("*").alias("messages")), f"{path}/channels")
     log.info("Chat export: the number of messages per channel is in %s/channels.", path)
     return exported

@@ -17,7 +17,7 @@ from tocsin.plans.warehouse import Warehouse
 from tocsin.plans.weather.history import NO_PRECIPITATION, latest_readings
 from tocsin.plans.weather.pulls import flatten_pulls
 from tocsin.plans.weather.store import current_weather, newest_per_hour
-from tocsin.session import concurrently
+from tocsin.session import concurrently, core_count
 from tocsin.sources.scratch import materialize
 from tocsin.sources.store import Store
 from tocsin.sources.tables import WEATHER_CATEGORIES, WEATHER_MEASURES, WEATHER_NUMBERS, RawTables, spread
@@ -30,6 +30,7 @@ ALWAYS_CARRIED = ("visibility", "uvindex")
 TEMPERATURE_CARRY_HOURS = 12
 
 _FIRST_LOOK_BACK_HOURS = 4 * clock.HOURS_PER_DAY
+_FEW_REGIONS_PER_CITY = 16
 
 
 def city_hours(weather: DataFrame) -> DataFrame:
@@ -77,7 +78,13 @@ def fit_category_codes(history: DataFrame) -> DataFrame:
 
 
 def region_hours(cities: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
-    """Give each region the encoded ``city_hours`` of its city."""
+    """Give each region the encoded ``city_hours`` of its city.
+
+    A city's hours lie together, so if many regions share one they are dealt out before they are multiplied.
+    """
+    crowded = regions.groupBy("city").count().where(F.col("count") > _FEW_REGIONS_PER_CITY)
+    if not crowded.isEmpty():
+        cities = cities.repartition(core_count(regions.sparkSession), "city", "hour_no")
     coded = apply_codes(cities, codes, WEATHER_CATEGORIES)
     return coded.join(regions.select("region_id", "city"), "city").drop("city")
 
