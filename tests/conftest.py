@@ -24,6 +24,7 @@ def spark():
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "8g",
+            "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
         },
     )

@@ -61,7 +61,7 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, train, side
 
 
 def test_boosting_learns_and_is_loaded_as_saved(train, sides, house):
-    classifier = replace(train.fit(Boosting(30, 3, 0.1, 0.8, 0.8).estimator()), transition_weight=1.5)
+    classifier = replace(Boosting(30, 3, 0.1, 0.8, 0.8).fit(train, scaled=True), transition_weight=1.5)
     classifier.save(house.alarm_model)
     assert held_out_auc(classifier, sides) > 0.85
     assert_same_rows(Classifier.load(house.alarm_model).score(sides[1]), classifier.score(sides[1]))

@@ -8,7 +8,7 @@ from tocsin.functions import clock
 from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour, links_of
 from tocsin.plans.chat.store import recent_totals
 from tocsin.plans.operations.refresh import refresh
-from tocsin.plans.panel.core import PanelSources
+from tocsin.plans.panel.core import PanelSources, Signals
 from tocsin.plans.warehouse import Warehouse
 from tocsin.plans.weather.grid import recent_city_hours, region_hours
 from tocsin.sources.store import PART_DAYS_SETTING
@@ -29,11 +29,10 @@ def built(awkward, tmp_path_factory):
 )
 def test_recent_rows_equal_the_full_build(awkward, built, moment):
     (house, full), start = built, clock.hour_containing(utc(moment))
+    grid = AlarmGrid.from_store(awkward["regions"], house.alarms, start, last_alarm_hour(house.alarms))
     recent = PanelSources(
-        AlarmGrid.from_store(awkward["regions"], house.alarms, start, last_alarm_hour(house.alarms)),
-        links_of(awkward),
+        Signals.of(grid, links_of(awkward), recent_totals(house.chat, start)),
         region_hours(recent_city_hours(house.weather, start), awkward["regions"], house.category_codes.read()),
-        recent_totals(house.chat, start),
     )
     expected = full.rows().where(F.col("utc_hour") >= utc(moment))
     assert not expected.isEmpty()

@@ -1,11 +1,16 @@
-"""All pages here are made up for the tests."""
+"""The pages written out here are made up for the tests."""
 
 import json
 import logging
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
+from html import unescape
+from urllib.parse import urljoin
+from xml.etree import ElementTree
 
 from tests.made_up import article_page, numbered
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, tuples
 from tocsin.plans.reports.pages import report_link_extract, report_page_extract, write_articles
 
 URL = "https://site.example/research/list?page=2"
@@ -73,3 +78,47 @@ def test_links_are_resolved_against_the_root_and_numbered_by_first_appearance(ta
     ]
     expected = [(1, link, number) for number, link in enumerate(links, start=1)] + [(3, "http://b.example:81/b", 1)]
     assert_same_rows(report_link_extract(raw.spark, raw.folder), expected)
+
+
+def page_trees(sample):
+    """The sample pages are tidy enough to be read as XML, by a parser that shares nothing with the library's."""
+    for number, url, html in tuples(sample["report_pages"].dropna()):
+        plain = re.sub(r"(?s)<!DOCTYPE.*?>|<script>.*?</script>", "", html)
+        closed = re.sub(r"<((?:meta|img)\b[^>]*)>", r"<\1/>", re.sub(r"(?s)<!--.*?-->", "<br/>", plain))
+        yield number, url, ElementTree.fromstring(re.sub("&(nbsp|copy);", lambda found: unescape(found[0]), closed))
+
+
+def article_by_hand(tree):
+    content = tree.find(".//div[@id='printable-area']/div[@class='entry dynamic-entry-content']")
+    if content is None:
+        return None
+    if (notes := content.find(".//div[@title='Endnotes']")) is not None:
+        notes[:], notes.text = [], None
+    text = " ".join(content.itertext())
+    for clutter in (r"https?://\S+", r"www\.\S+", r"Endnotes \S+", r"\[\d+\]"):
+        text = re.sub(clutter, "", text)
+    title = "no title" if tree.find(".//h1") is None else "".join(tree.find(".//h1").itertext()).strip()
+    stamps = [meta.get("content")[:10] for meta in tree.findall(".//meta[@property]")]
+    written = tree.findtext(".//h6", "").strip() if "202" in tree.findtext(".//h6", "") else "".join(stamps)
+    for form in ("%Y-%m-%d", "%B %d, %Y"):
+        with suppress(ValueError):
+            return datetime.strptime(written, form).date(), title, " ".join(text.split())
+    return None
+
+
+def test_sample_articles_equal_those_read_from_a_tree(sample):
+    articles = [(number, url, article_by_hand(tree)) for number, url, tree in page_trees(sample)]
+    expected = [(number, url, *article) for number, url, article in articles if article]
+    assert expected
+    assert_same_rows(report_page_extract(sample.spark, sample.folder), expected)
+
+
+def test_sample_links_equal_those_read_from_a_tree(sample):
+    expected = []
+    for number, url, tree in page_trees(sample):
+        cards = [card for card in tree.iter("h3") if "research-card-title" in card.get("class", "").split()]
+        hrefs = filter(None, (anchor.get("href") for card in cards for anchor in card.iter("a")))
+        links = dict.fromkeys(urljoin(urljoin(url, "/"), href) for href in hrefs)
+        expected += [(number, link, place) for place, link in enumerate(links, start=1)]
+    assert expected
+    assert_same_rows(report_link_extract(sample.spark, sample.folder), expected)

@@ -1,0 +1,78 @@
+"""Jobs on the alarm grid: the grid itself, the features that follow from it, and alarm rates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions import clock
+from tocsin.operators.graph import hops_to_nearest
+from tocsin.operators.profile import by_grain
+from tocsin.operators.series import so_far
+from tocsin.plans.alerts.grid import COUNT_LAGS, STATUS_LAGS, AlarmGrid, links_of, status_lags
+from tocsin.sources.tables import RawTables
+
+
+def alarm_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the alarms on a gap-free grid of regions and real hours, with local calendar fields."""
+    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
+    calendar = (field.alias(name) for name, field in clock.calendar_fields("hour_no").items())
+    return grid.cells(grid.days()).select("region_id", clock.utc_hour(), "alarm", *calendar)
+
+
+def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each region hour its own and the country's last 24 hours, and its alarmed neighbours."""
+    raw, own_lags = RawTables(spark, data_dir), status_lags()
+    return (
+        AlarmGrid.from_raw(raw)
+        .lag_features(links_of(raw))
+        .select(
+            "region_id",
+            clock.utc_hour(),
+            "alarm",
+            *(own_lags[at].alias(name) for at, name in enumerate(STATUS_LAGS)),
+            *(F.get("alarms_count_lags", at).alias(name) for at, name in enumerate(COUNT_LAGS)),
+            "neighbor_alarm_count",
+        )
+    )
+
+
+def hops_to_nearest_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every region and hour, find how many borders away the nearest alarm is."""
+    raw = RawTables(spark, data_dir)
+    grid = AlarmGrid.from_raw(raw)
+    hops = hops_to_nearest(grid.alarmed, grid.regions, links_of(raw), grid.hours)
+    return hops.select("region_id", clock.utc_hour(), "hops")
+
+
+def alarm_cumulative_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the running total of alarm hours over all regions."""
+    hourly = AlarmGrid.from_raw(RawTables(spark, data_dir)).national_counts()
+    total = F.sum("alarmed_regions").over(so_far("hour_no"))
+    return hourly.select(clock.utc_hour(), "alarmed_regions", total.alias("cumulative_alarm_hours"))
+
+
+def alarm_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often regions are under alarm: overall, by hour of day, by weekday and hour, and by month.
+
+    Every hour has the same regions, so hourly totals are enough and the grid is not built.
+    """
+    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
+    wall_hour = clock.to_wall("hour_no")
+    day, hour = clock.date_of(wall_hour), clock.two_digit_hour(wall_hour)
+    grains = {
+        "all": F.lit("all"),
+        "hour": hour,
+        "weekday_hour": F.concat_ws("-", F.weekday(day), hour),
+        "month": F.date_format(day, "yyyy-MM"),
+    }
+    return (
+        grid.national_counts()
+        .select(by_grain(grains, "bucket"), "alarmed_regions")
+        .groupBy("grain", "bucket")
+        .agg(
+            (F.count("*") * grid.regions.count()).alias("region_hours"),
+            F.sum("alarmed_regions").alias("alarm_hours"),
+        )
+        .withColumn("alarm_pct", 100 * F.col("alarm_hours") / F.col("region_hours"))
+    )

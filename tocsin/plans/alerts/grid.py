@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.functions.numbers import bits_at, whole_numbers
-from tocsin.operators.graph import gather, hops_to_nearest, known_links
-from tocsin.operators.profile import by_grain
+from tocsin.functions.parsing import once
+from tocsin.operators.graph import gather, known_links
 from tocsin.operators.rollout import LAG_HOURS
-from tocsin.operators.series import so_far, timeline
+from tocsin.operators.series import timeline
 from tocsin.plans.alerts.store import marks_of
 from tocsin.session import concurrently, core_count
 from tocsin.sources.scratch import broadcast_if_small, materialize
@@ -31,7 +31,7 @@ LAG_FEATURES = ("alarm_status_lags", "alarms_count_lags", "neighbor_alarm_count"
 
 def _on_real_hours(marks: DataFrame) -> DataFrame:
     """The hour repeated in autumn cannot be placed and is dropped; the one skipped in spring joins the next."""
-    return marks.select("region_id", clock.to_real("wall_hour").alias("hour_no")).dropna()
+    return marks.select("region_id", once(clock.to_real("wall_hour")).alias("hour_no")).dropna()
 
 
 def _stored_alarms(rows: DataFrame) -> DataFrame:
@@ -55,6 +55,7 @@ class AlarmGrid:
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> AlarmGrid:
+        """The whole grid, straight from the history and the feed."""
         return cls.spanning(raw["regions"], _on_real_hours(marks_of(raw)))
 
     @classmethod
@@ -148,8 +149,8 @@ def status_lags() -> Column:
 
 def last_alarm_hour(store: Store) -> int | None:
     """The last real hour of the stored grid, None if that is empty."""
-    latest = store.latest()
-    for since in (latest, None):
+    # The latest stored hour decides, unless it is the one repeated in autumn.
+    for since in (store.latest(), None):
         hour = _stored_alarms(store.read(start=since)).agg(F.max("hour_no")).first()[0]
         if hour is not None:
             return hour
@@ -159,68 +160,3 @@ def last_alarm_hour(store: Store) -> int | None:
 def links_of(raw: RawTables) -> DataFrame:
     """The usable links of a folder of raw tables."""
     return known_links(raw["region_links"], raw["regions"])
-
-
-def alarm_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the alarms on a gap-free grid of regions and real hours, with local calendar fields."""
-    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
-    calendar = (field.alias(name) for name, field in clock.calendar_fields("hour_no").items())
-    return grid.cells(grid.days()).select("region_id", clock.utc_hour(), "alarm", *calendar)
-
-
-def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each region hour its own and the country's last 24 hours, and its alarmed neighbours."""
-    raw, own_lags = RawTables(spark, data_dir), status_lags()
-    return (
-        AlarmGrid.from_raw(raw)
-        .lag_features(links_of(raw))
-        .select(
-            "region_id",
-            clock.utc_hour(),
-            "alarm",
-            *(own_lags[at].alias(name) for at, name in enumerate(STATUS_LAGS)),
-            *(F.get("alarms_count_lags", at).alias(name) for at, name in enumerate(COUNT_LAGS)),
-            "neighbor_alarm_count",
-        )
-    )
-
-
-def hops_to_nearest_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every region and hour, find how many borders away the nearest alarm is."""
-    raw = RawTables(spark, data_dir)
-    grid = AlarmGrid.from_raw(raw)
-    hops = hops_to_nearest(grid.alarmed, grid.regions, links_of(raw), grid.hours)
-    return hops.select("region_id", clock.utc_hour(), "hops")
-
-
-def alarm_cumulative_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the running total of alarm hours over all regions."""
-    hourly = AlarmGrid.from_raw(RawTables(spark, data_dir)).national_counts()
-    total = F.sum("alarmed_regions").over(so_far("hour_no"))
-    return hourly.select(clock.utc_hour(), "alarmed_regions", total.alias("cumulative_alarm_hours"))
-
-
-def alarm_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often regions are under alarm: overall, by hour of day, by weekday and hour, and by month.
-
-    Every hour has the same regions, so hourly totals are enough and the grid is not built.
-    """
-    grid = AlarmGrid.from_raw(RawTables(spark, data_dir))
-    wall_hour = clock.to_wall("hour_no")
-    day, hour = clock.date_of(wall_hour), clock.two_digit_hour(wall_hour)
-    grains = {
-        "all": F.lit("all"),
-        "hour": hour,
-        "weekday_hour": F.concat_ws("-", F.weekday(day), hour),
-        "month": F.date_format(day, "yyyy-MM"),
-    }
-    return (
-        grid.national_counts()
-        .select(by_grain(grains, "bucket"), "alarmed_regions")
-        .groupBy("grain", "bucket")
-        .agg(
-            (F.count("*") * grid.regions.count()).alias("region_hours"),
-            F.sum("alarmed_regions").alias("alarm_hours"),
-        )
-        .withColumn("alarm_pct", 100 * F.col("alarm_hours") / F.col("region_hours"))
-    )

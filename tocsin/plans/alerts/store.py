@@ -29,10 +29,10 @@ def feed_marks(records: DataFrame) -> DataFrame:
 
 
 def marks_of(raw: RawTables) -> DataFrame:
-    """The distinct ``region_id`` and ``wall_hour`` pairs that a fully loaded store would hold."""
+    """The ``region_id`` and ``wall_hour`` pairs that a fully loaded store would hold, with repeats."""
     key = ("region_id", "wall_hour")
     past = history_marks(raw["alert_history"], raw["regions"])
-    return past.select(*key).union(feed_marks(records_of(raw)).select(*key)).distinct()
+    return past.select(*key).union(feed_marks(records_of(raw)).select(*key))
 
 
 def alarm_rows(marks: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ def replay_forecasts(origins: DataFrame, sources: PanelSources, classifier: Clas
     """Forecast from every given panel row, and add the true ``alarm`` of the steps that lie on the grid."""
     start = starting_states(origins)
     known = known_ahead(sources.weather, *start.agg(F.min("origin"), F.max("origin")).first())
-    forecasts = roll_forward(start, sources.links, model_scorer(classifier, known))
-    truth = sources.grid.alarmed.withColumn("alarm", F.lit(1))
+    forecasts = roll_forward(start, sources.signals.links, model_scorer(classifier, known))
+    truth = sources.signals.grid.alarmed.withColumn("alarm", F.lit(1))
     return (
         forecasts.withColumn("hour_no", F.col("origin") + F.col("step"))
-        .where(F.col("hour_no") < sources.grid.hours.stop)
+        .where(F.col("hour_no") < sources.signals.grid.hours.stop)
         .join(truth, ["region_id", "hour_no"], "left")
         .fillna({"alarm": 0})
     )

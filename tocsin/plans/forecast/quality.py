@@ -45,7 +45,8 @@ def forecast_cases(snapshots: DataFrame, regions: DataFrame, marks: DataFrame) -
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return forecast_cases(spread(raw["forecast_snapshots"]), raw["regions"], materialize(marks_of(raw)))
+    marks = materialize(marks_of(raw).distinct())
+    return forecast_cases(spread(raw["forecast_snapshots"]), raw["regions"], marks)
 
 
 def snapshot_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def forecast_hour(raw: RawTables, house: Warehouse, now: int) -> DataFrame:
     sources = recent_sources(raw, house, now, now)
     start = materialize(forecastable(sources.rows(FULL_COLUMNS, now), sources.weather, now))
     scorer = model_scorer(classifier, known_ahead(sources.weather, now, now))
-    steps = roll_forward(start, sources.links, scorer).select("origin", "region_id", "step", *SCORES)
+    steps = roll_forward(start, sources.signals.links, scorer).select("origin", "region_id", "step", *SCORES)
     forecast = materialize(presentable(steps, raw["regions"]))
     publish(forecast, house.forecasts)
     return forecast.select("region_id", "step", "region", "utc_hour", "slot", *SCORES, "probability")

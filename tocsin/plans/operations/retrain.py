@@ -14,7 +14,6 @@ from tocsin.functions import clock
 from tocsin.functions.scores import PROMOTION_METRICS, beats
 from tocsin.models.boosting import PRODUCTION_BOOSTING, Boosting
 from tocsin.models.classifier import Classifier, TrainingSet
-from tocsin.models.linear import SCALED, scaler
 from tocsin.models.weights import Balance
 from tocsin.operators.metrics import evaluate
 from tocsin.operators.splits import holdout_sides, last_hour
@@ -37,7 +36,7 @@ def fit_alarm_model(rows: DataFrame, settings: Boosting = PRODUCTION_BOOSTING) -
     hour than during one. That shift in the odds is known exactly, so the model takes it out when scoring.
     """
     with TrainingSet(rows, MODEL_COLUMNS, Balance.combined_weight) as train:
-        classifier = train.fit(scaler(), settings.estimator(SCALED))
+        classifier = settings.fit(train, scaled=True)
     return replace(classifier, transition_weight=train.balance.change_factor)
 
 

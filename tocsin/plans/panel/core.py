@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,69 +26,69 @@ CORE_FEATURES = FeatureSet(CORE_COLUMNS, {"alarm_status_lags": STATUS_LAGS, "ala
 
 
 @dataclass(frozen=True)
-class PanelSources:
-    """The alarm grid with its ``links``, ``weather`` per region and ``hour_no``, and hourly ``chat`` totals.
+class Signals:
+    """All that the panel knows besides the weather, in two tables that are much smaller than the grid.
 
-    ``daily`` optionally holds further features by local ``report_date``.
+    ``days`` has the alarms per region and day, and ``hourly`` the wide columns that all regions share.
     """
 
     grid: AlarmGrid
     links: DataFrame
-    weather: DataFrame
     chat: DataFrame
-    daily: DataFrame | None = None
+    days: DataFrame
+    hourly: DataFrame
 
     @classmethod
-    def from_raw(cls, raw: RawTables, house: Warehouse) -> PanelSources:
-        """Prepare the three sources side by side, straight from the raw tables."""
+    def of(cls, grid: AlarmGrid, links: DataFrame, chat: DataFrame, daily: DataFrame | None = None) -> Signals:
+        """From hourly ``chat`` totals and, optionally, ``daily`` features by local ``report_date``."""
+        hourly = grid.hourly_features().join(hourly_features(chat, through=grid.hours.stop - 1), "hour_no", "left")
+        if daily is not None:
+            dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
+            hourly = dated.join(daily, "report_date", "left")
+        tables = concurrently(
+            links.sparkSession, lambda: materialize(grid.days(links)), lambda: broadcast_if_small(hourly)
+        )
+        return cls(grid, links, chat, *tables)
+
+    @classmethod
+    def from_raw(cls, raw: RawTables) -> Signals:
+        """Straight from the raw tables, without the features that need a fitted text model."""
 
         def chat_totals() -> DataFrame:
             messages = clean_messages(distinct_messages(raw["chat_messages"]), chat_rules(raw["lexicon"]))
             return materialize(message_totals(messages.withColumn("hour_no", clock.hour_no("posted_at"))))
 
-        return cls(
-            *concurrently(
-                raw.spark,
-                lambda: AlarmGrid.from_raw(raw),
-                lambda: materialize(links_of(raw)),
-                lambda: weather_grid_of(raw, house),
-                chat_totals,
-            )
-        )
+        parts = (lambda: AlarmGrid.from_raw(raw), lambda: materialize(links_of(raw)), chat_totals)
+        return cls.of(*concurrently(raw.spark, *parts))
 
-    def _hourly(self) -> DataFrame:
-        chat = hourly_features(self.chat, through=self.grid.hours.stop - 1)
-        hourly = self.grid.hourly_features().join(chat, "hour_no", "left")
-        if self.daily is None:
-            return hourly
-        dated = hourly.withColumn("report_date", clock.date_of(clock.to_wall("hour_no")))
-        return dated.join(self.daily, "report_date", "left")
-
-    @cached_property
-    def _lookups(self) -> list[DataFrame]:
-        """The alarms per region and day, and the wide columns that all regions share per hour."""
-        return concurrently(
-            self.links.sparkSession,
-            lambda: materialize(self.grid.days(self.links)),
-            lambda: broadcast_if_small(self._hourly()),
-        )
+
+@dataclass(frozen=True)
+class PanelSources:
+    """The ``signals``, and the ``weather`` per region and ``hour_no``."""
+
+    signals: Signals
+    weather: DataFrame
+
+    @classmethod
+    def from_raw(cls, raw: RawTables, house: Warehouse) -> PanelSources:
+        """Prepare all sources side by side. The weather's category codes are saved in ``house``."""
+        return cls(*concurrently(raw.spark, lambda: Signals.from_raw(raw), lambda: weather_grid_of(raw, house)))
 
     def all_cells(self) -> DataFrame:
         """Every grid cell with whatever the sources know about it."""
-        days, hourly = self._lookups
-        with_weather = self.grid.cells(days).join(self.weather, ["region_id", "hour_no"], "left")
-        return with_weather.join(hourly, "hour_no", "left")
+        cells = self.signals.grid.cells(self.signals.days)
+        return cells.join(self.weather, ["region_id", "hour_no"], "left").join(self.signals.hourly, "hour_no", "left")
 
     def rows(self, columns: Sequence[str] = CORE_COLUMNS, start: int | None = None) -> DataFrame:
         """The panel: the cells, from the hour ``start`` on, that have a full history and all the given features.
 
         A cell without weather cannot be complete, so this starts from the weather rows and never builds the grid.
         """
-        days, hourly = self._lookups
+        grid = self.signals.grid
         weather = self.weather if start is None else self.weather.where(F.col("hour_no") >= start)
-        cells = self.grid.with_alarms(weather, days).join(hourly, "hour_no")
+        cells = grid.with_alarms(weather, self.signals.days).join(self.signals.hourly, "hour_no")
         has_values = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns if name not in LAG_FEATURES))
-        complete = cells.where(self.grid.has_full_history() & has_values).withColumn("alarm_status_lags", status_lags())
+        complete = cells.where(grid.has_full_history() & has_values).withColumn("alarm_status_lags", status_lags())
         return complete.select("region_id", clock.utc_hour(), "alarm", *columns)
 
 
@@ -107,7 +106,7 @@ def coverage(sources: PanelSources) -> DataFrame:
     """Per region, how many grid hours reach the panel and the first reason why each other one does not."""
     lacks_weather = F.greatest(*(F.col(name).isNull() for name in WEATHER_NUMBERS))
     fate = (
-        F.when(~sources.grid.has_full_history(), "warmup_hours")
+        F.when(~sources.signals.grid.has_full_history(), "warmup_hours")
         .when(lacks_weather, "no_weather_hours")
         .when(F.col("messages_count").isNull(), "no_chat_hours")
         .otherwise("panel_rows")
@@ -119,7 +118,7 @@ def coverage(sources: PanelSources) -> DataFrame:
         .groupBy("region_id")
         .agg(F.count("*").alias("grid_hours"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
     )
-    return sources.grid.regions.select("region_id").join(counts, "region_id", "left").fillna(0)
+    return sources.signals.grid.regions.select("region_id").join(counts, "region_id", "left").fillna(0)
 
 
 def panel_core(spark: SparkSession, data_dir: str) -> DataFrame:

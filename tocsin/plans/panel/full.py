@@ -11,7 +11,7 @@ from tocsin.plans.chat.messages import chat_rules
 from tocsin.plans.chat.store import hourly_totals, recent_totals
 from tocsin.plans.chat.terms import fit_vocabulary, ordered_messages, vocabulary_terms
 from tocsin.plans.operations.refresh import set_up
-from tocsin.plans.panel.core import CORE_COLUMNS, PanelSources
+from tocsin.plans.panel.core import CORE_COLUMNS, PanelSources, Signals
 from tocsin.plans.reports.topics import REPORT_FEATURES, article_days_of, daily_features, every_day
 from tocsin.plans.warehouse import Warehouse
 from tocsin.plans.weather.grid import recent_city_hours, region_hours, weather_grid_of
@@ -29,7 +29,8 @@ def _require_rows(**tables: DataFrame) -> None:
 
 
 def _require_one_row_per_cell(sources: PanelSources) -> None:
-    found, expected = sources.all_cells().count(), sources.grid.regions.count() * len(sources.grid.hours)
+    grid = sources.signals.grid
+    found, expected = sources.all_cells().count(), grid.regions.count() * len(grid.hours)
     if found != expected:
         raise InvariantError(f"The joined panel has {found} rows for {expected} region hours; a key repeats.")
 
@@ -51,7 +52,7 @@ def build_panel(raw: RawTables, house: Warehouse) -> DataFrame:
     )
     _require_rows(alarm=grid.alarmed, weather=weather, chat=totals, report=days)
     daily = every_day(days, through=clock.wall_datetime(grid.hours[-1]).date())
-    sources = PanelSources(grid, links_of(raw), weather, totals, daily)
+    sources = PanelSources(Signals.of(grid, links_of(raw), totals, daily), weather)
     _require_one_row_per_cell(sources)
     return house.panel.write(sources.rows(FULL_COLUMNS), check=lambda written: _require_rows(complete=written))
 
@@ -67,8 +68,8 @@ def recent_sources(raw: RawTables, house: Warehouse, start: int, through: int) -
         lambda: recent_city_hours(house.weather, start),
         lambda: daily_features(raw, house, first_day, last_day),
     )
-    chat = recent_totals(house.chat, start)
-    return PanelSources(grid, links, region_hours(cities, raw["regions"], codes), chat, daily)
+    signals = Signals.of(grid, links, recent_totals(house.chat, start), daily)
+    return PanelSources(signals, region_hours(cities, raw["regions"], codes))
 
 
 def recent_panel(raw: RawTables, house: Warehouse, start: int, through: int) -> DataFrame:

@@ -22,7 +22,7 @@ def holdout_model(panel: DataFrame, settings: Boosting = STUDY_BOOSTING) -> tupl
     """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
     earlier, last_week = holdout_sides(panel, last_hour(panel))
     with TrainingSet(earlier, CORE_COLUMNS, Balance.rounded_class_weight) as train:
-        return train.fit(settings.estimator()), last_week
+        return settings.fit(train), last_week
 
 
 def feature_weights(panel: DataFrame) -> DataFrame:

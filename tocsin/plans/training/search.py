@@ -92,7 +92,7 @@ def boosting_search(grid: dict[str, Sequence] = BOOSTING_GRID, row_share: float
         SHARED_FOLDS,
         Balance.combined_weight,
         trial_of(lambda train: fit_boosting_grid(train, [settings(**chosen) for chosen in combinations(grid)])),
-        lambda train, **chosen: train.fit(settings(**chosen).estimator()),
+        lambda train, **chosen: settings(**chosen).fit(train),
     )
 
 

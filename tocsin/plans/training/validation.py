@@ -69,8 +69,7 @@ def compare_families(panel: DataFrame) -> DataFrame:
 
 def boosted_trees_validation(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_BOOSTING) -> DataFrame:
     """Validate class-weighted boosted trees on time folds."""
-    panel = panel_core(spark, data_dir)
-    return validate(panel, Balance.rounded_class_weight, lambda train: train.fit(settings.estimator()))
+    return validate(panel_core(spark, data_dir), Balance.rounded_class_weight, settings.fit)
 
 
 def decision_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 10
 
 # One panel build generates a few hundred classes; with the default of 100, repeated steps compile them anew.
-_DEFAULTS = {"spark.sql.codegen.cache.maxEntries": 2000, "spark.ui.enabled": False}
+_DEFAULTS = {"spark.sql.codegen.cache.maxEntries": 2000}
 
 
 def build_session(app_name: str = "tocsin", master: str | None = None, **settings: Any) -> SparkSession:

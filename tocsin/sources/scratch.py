@@ -16,7 +16,7 @@ from tocsin.errors import TocsinError
 from tocsin.sources.folders import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _block_folder: ContextVar[Location | None] = ContextVar("block_folder", default=None)
 

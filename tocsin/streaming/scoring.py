@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tocsin.functions import clock
 from tocsin.models.classifier import Classifier
 from tocsin.plans.alerts.grid import AlarmGrid, last_alarm_hour
 from tocsin.plans.alerts.store import feed_marks, load_records, seed_alarms
-from tocsin.plans.panel.core import PANEL_KEY, PanelSources, sources_of
+from tocsin.plans.panel.core import PANEL_KEY, PanelSources, Signals, sources_of
 from tocsin.plans.training.importance import holdout_model
 from tocsin.plans.warehouse import Warehouse
 from tocsin.sources.commits import Artifact
@@ -58,7 +56,8 @@ class HourScoring(FeedJob):
         last = last_alarm_hour(self.house.alarms)
         if last is None or last < start:
             return
-        sources = replace(self.sources, grid=AlarmGrid.from_store(self.raw["regions"], self.house.alarms, start, last))
+        grid, static = AlarmGrid.from_store(self.raw["regions"], self.house.alarms, start, last), self.sources.signals
+        sources = PanelSources(Signals.of(grid, static.links, static.chat), self.sources.weather)
         scores = self.classifier.score(sources.rows(start=start))
         shown = {"alarm_status_1h_ago": F.col("alarm_status_lags")[0], "probability": F.col("score")}
         self.table.upsert(scores.withColumns(shown), next_hour=last + 1, **mark)
