@@ -1,7 +1,5 @@
 """Slow, direct versions of computations, for several tests to compare with."""
 
-from __future__ import annotations
-
 import numpy as np
 
 

@@ -1,13 +1,12 @@
-from __future__ import annotations
-
+import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from tests.support import sample_dir, settings
-from tocsin.plans.panel.core import panel_core
-from tocsin.plans.warehouse import Warehouse
-from tocsin.session import build_session
-from tocsin.sources.tables import RawTables
+from tests.support import sample_dir, settings, table
+from tocsin.functions import clock
+from tocsin.plans.panel import panel_core
+from tocsin.sources import store
 
 
 def pytest_addoption(parser):
@@ -17,18 +16,20 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     """The session's zone changes its clocks on other days than the data's, which no result may notice."""
-    session = build_session(
-        "tocsin-tests",
-        "local[*]",
-        **{
-            "spark.sql.shuffle.partitions": 8,
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "8g",
-            "spark.ui.enabled": False,
-            "spark.ui.showConsoleProgress": False,
-        },
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("tocsin-tests")
+        .config("spark.sql.shuffle.partitions", 8)
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.driver.memory", "8g")
+        .config("spark.ui.enabled", False)
+        .config("spark.ui.showConsoleProgress", False)
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    store.ensure_checkpoint_dir(session)
     return session
 
 
@@ -41,30 +42,47 @@ def many_slices(spark):
 
 @pytest.fixture
 def tables(spark, tmp_path_factory):
-    """Write the given rows as raw tables, leaving the others empty."""
-    return lambda **rows: RawTables(spark, write_tables(tmp_path_factory.mktemp("tables"), rows))
+    """Write the given rows as raw tables, leaving the others empty, and return their folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), rows)
 
 
 @pytest.fixture
-def house(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def store_dir(tmp_path):
+    return str(tmp_path / "with space")
 
 
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
-    return RawTables(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
-    return RawTables(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(scope="session")
-def sample(spark, pytestconfig):
-    return RawTables(spark, sample_dir(pytestconfig.getoption("--sample")))
+def sample(pytestconfig):
+    return sample_dir(pytestconfig.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")
 def panel(spark, sample):
-    return panel_core(spark, sample.folder)
+    return panel_core(spark, sample)
+
+
+@pytest.fixture(scope="session")
+def planted(spark):
+    """A small panel in which alarms follow the hour before and ``signal``, but not ``noise`` or ``constant``."""
+    random, rows = np.random.default_rng(11), []
+    for region in range(3):
+        alarm = 0
+        for hour in range(480_000, 480_600):
+            before, signal = alarm, random.normal()
+            alarm = int(random.logistic() < -2.5 + 3 * before + 2 * signal)
+            rows.append((region, clock.utc_datetime(hour), alarm, [before], 50 + 10 * signal, random.random(), 7.0))
+    schema = """
+        region_id bigint, utc_hour timestamp, alarm int, alarm_status_lags array<int>,
+        signal double, noise double, constant double
+    """
+    return table(spark, rows, schema).checkpoint()

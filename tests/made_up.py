@@ -1,7 +1,5 @@
 """A small set of raw tables full of edge cases. All places, messages and reports are made up for the tests."""
 
-from __future__ import annotations
-
 import json
 import random
 from datetime import datetime, timedelta
@@ -10,7 +8,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table, utc, wall
-from tocsin.sources.tables import SCHEMAS, WEATHER_NUMBERS
+from tocsin.plans import alerts, chat, reports, risk, weather
+
+SCHEMAS = {
+    "regions": "region_id bigint, region string, city string, pinned boolean",
+    "region_links": "region_id bigint, neighbor_id bigint",
+    "region_tree": alerts.TREE_SCHEMA,
+    "alert_history": alerts.EXPORT_SCHEMA,
+    "alert_feed": alerts.FEED_SCHEMA,
+    "weather_history": weather.EXPORT_SCHEMA,
+    "weather_pulls": weather.PULL_SCHEMA,
+    "chat_messages": chat.POST_SCHEMA,
+    "report_articles": reports.ARCHIVE_SCHEMA,
+    "report_pages": "fetch_no bigint, url string, html string",
+    "forecast_snapshots": risk.RUN_SCHEMA,
+    "lexicon": "word string, kind string, lemma string",
+}
 
 NAN = float("nan")
 
@@ -33,7 +46,7 @@ def area(area_id: str | None, *communities: str | None) -> dict:
 
 
 def reading(address: str | None, time: datetime, **values) -> dict:
-    measures = dict.fromkeys(WEATHER_NUMBERS, 1.0) | {"conditions": "Clear"} | values
+    measures = dict.fromkeys(weather.NUMBERS, 1.0) | {"conditions": "Clear"} | values
     place = {"city_address": address, "city_latitude": 50.0, "city_longitude": 30.0}
     written = {"day_datetime": f"{time:%Y-%m-%d}", "hour_datetime": f"{time:%H:%M:%S}"}
     return place | written | {f"hour_{name}": value for name, value in measures.items()}
@@ -44,7 +57,7 @@ def payload(days: dict[str, list[dict]]) -> str:
 
 
 def pulled_hour(hour: int, **values) -> dict:
-    return dict.fromkeys(WEATHER_NUMBERS, 2.0) | {"datetime": f"{hour:02d}:00:00", "conditions": "Fog"} | values
+    return dict.fromkeys(weather.NUMBERS, 2.0) | {"datetime": f"{hour:02d}:00:00", "conditions": "Fog"} | values
 
 
 def article_page(body: str, date: str = "March 5, 2025", title: str = "<h1>Review</h1>") -> str:
@@ -52,6 +65,13 @@ def article_page(body: str, date: str = "March 5, 2025", title: str = "<h1>Revie
     return f'<html><body>{title}<h6 class="gb-text">{date}</h6>{content}</body></html>'
 
 
+def troublesome_texts() -> list[str | None]:
+    """Texts that tend to be damaged on the way through CSV or JSON."""
+    pieces = [*'"\\,;\n\r \t#ї🙂\ufeff\0', '""', '\\"', "\r\n", "\\N", "null"]
+    draw = random.Random(10)
+    return [None, "", *pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(400))]
+
+
 def _alerts(draw: random.Random) -> dict[str, list]:
     tree = [
         ("12", "Перша область", [area("120", "1200", None, "777"), None, {"area_id": "121"}]),

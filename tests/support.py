@@ -1,7 +1,5 @@
 """Helpers for comparing results with expectations."""
 
-from __future__ import annotations
-
 import math
 import os
 from collections.abc import Callable, Iterator
@@ -12,12 +10,13 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tocsin.sources.folders import Location
+from tocsin.sources import store
 
 
 def sample_dir(scale: str) -> str:
@@ -74,6 +73,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(got) == len(wanted)
 
 
+def assert_quartiles(row: dict, values: np.ndarray, tolerance: float) -> None:
+    """The row has the exact range of the values, and quartiles whose rank is off by at most the tolerance."""
+    assert (row["min_value"], row["max_value"]) == (values.min(), values.max())
+    for share in (0.25, 0.5, 0.75):
+        low = np.quantile(values, share - tolerance, method="lower")
+        assert low <= row[f"q{share * 100:.0f}"] <= np.quantile(values, share + tolerance, method="higher")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with every table of a folder as a view."""
     with duckdb.connect() as connection:
@@ -125,14 +132,16 @@ class Crash(Exception):
 
 
 @contextmanager
-def crash_at_commit(number: int) -> Iterator[None]:
-    """Let the given commit, counted from 1, and all later ones fail after their data has been written."""
-    commits, add_file = count(1), Location.add_file
-
-    def failing(folder: Location, name: str, text: str) -> bool:
-        if next(commits) >= number:
-            raise Crash
-        return add_file(folder, name, text)
-
-    with patch.object(Location, "add_file", failing):
+def crash_at_commit(table_name: str, number: int = 1) -> Iterator[None]:
+    """Let a table's given commit, counted from 1, and all its later ones fail after their data has been written."""
+    commits, new_version = count(1), store.new_version
+
+    @contextmanager
+    def failing(spark: SparkSession, table: str, **options) -> Iterator[str]:
+        with new_version(spark, table, **options) as folder:
+            yield folder
+            if table.endswith(f"/{table_name}") and next(commits) >= number:
+                raise Crash
+
+    with patch.object(store, "new_version", failing):
         yield

@@ -1,5 +1,3 @@
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,4 +45,4 @@ def test_python_helpers_agree_with_each_other():
     hour = clock.hour_containing(utc("2025-03-30 01:59"))
     assert clock.utc_datetime(hour) == utc("2025-03-30 01:00")
     assert clock.wall_datetime(hour) == wall("2025-03-30 04:00")
-    assert clock.hour_containing(date(1970, 1, 2)) == clock.hour_containing(wall("1970-01-02 00:30")) == 24
+    assert clock.hour_containing(wall("2025-03-30 04:30")) == hour

@@ -1,43 +1,114 @@
-"""The scheduled jobs, run through the command line in the order in which a deployment runs them."""
+"""The stores, and the scheduled jobs as a deployment runs them through the command line."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, frame, records, utc
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, utc
 from tocsin.cli import main
-from tocsin.errors import EmptyInputError
 from tocsin.functions import clock
-from tocsin.models.classifier import Classifier
-from tocsin.plans.operations.retrain import MODEL_COLUMNS, retrain
-from tocsin.plans.panel.full import build_panel
-from tocsin.plans.warehouse import Warehouse
+from tocsin.plans import alarm_grid, chat, operations, training, weather
+from tocsin.plans.panel import core_sources, feature_panel_build, panel_rows
+from tocsin.sources import store
+from tocsin.statements import statement
 
 NOW, WEEK_START = "2025-04-06T12:30", "2025-03-30T13:00"
 NOW_HOUR = clock.hour_containing(utc("2025-04-06 09:00"))
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_refresh_describes_what_is_stored(request, spark, data):
+    folder = request.getfixturevalue(data)
+    described = operations.sources_refresh(spark, folder)
+    loads = {"alarms": ("alarm", "local_hour"), "weather": ("weather", "local_hour"), "chat": ("chat", "utc_hour")}
+    expected = " UNION ALL ".join(
+        f"SELECT '{name}', count(*), min({time})::TEXT, max({time})::TEXT FROM ({statement(f'{job}_store_update')})"
+        for name, (job, time) in loads.items()
+    )
+    spans = described.where(F.col("store") != "reports").select(*described.columns[:4])
+    assert_same_rows(spans, run_sql(folder, expected))
+    assert_same_rows(described.select("duplicate_keys", "rows_added_by_rerun"), [(0, 0)] * 4)
+
+
+def test_distinct_estimates_are_close_and_the_counts_exact(spark, tables):
+    channels = ["", "a", "A", "a "]
+    posts = [{"channel": channels[n % 4], "text": f"text {n // 2}" if n % 10 else None} for n in range(90_000)]
+    folder = tables(chat_messages=posts, alert_history=[{"alert_id": 1}])
+    found = {name: numbers for name, *numbers in tuples(operations.source_distinct_estimates(spark, folder))}
+    assert len(found) == sum(map(len, operations.WATCHED_COLUMNS.values()))
+    assert found["chat_messages.text"] == [90_000, 9000, pytest.approx(45_000, rel=0.03)]
+    assert found["chat_messages.channel"] == [90_000, 0, 4]
+    assert found["alert_history.region_city"] == [1, 1, 0] and found["report_articles.url"] == [0, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def awkward_stores(spark, awkward, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("stores"))
+    operations.refresh_stores(spark, awkward, folder)
+    sources = core_sources(spark, awkward, folder)
+    return folder, sources, panel_rows(sources).checkpoint()
+
+
+@pytest.mark.parametrize(
+    "moment",
+    ["2024-10-25 05:00", "2024-10-28 01:00", "2025-03-27 22:00", "2025-03-31 01:00"],
+    ids=["in the first day", "after the autumn change", "after months of silence", "after the spring change"],
+)
+def test_recent_rows_equal_the_full_build_however_far_back_their_inputs_lie(spark, awkward_stores, moment):
+    (folder, sources, full), start = awkward_stores, clock.hour_containing(utc(moment))
+    last = alarm_grid.last_stored_hour(spark, f"{folder}/alarms")
+    alarmed, hours = alarm_grid.stored_alarms(spark, f"{folder}/alarms", start, last)
+    cities = weather.recent_city_hours(spark, f"{folder}/weather", start)
+    codes = spark.read.parquet(store.current_folder(spark, f"{folder}/category_codes"))
+    recent = sources._replace(
+        alarmed=alarmed,
+        hours=hours,
+        weather=weather.region_weather(cities, sources.regions, codes),
+        chat_totals=chat.recent_totals(spark, f"{folder}/chat", start),
+    )
+    expected = full.where(F.col("utc_hour") >= utc(moment))
+    assert not expected.isEmpty()
+    assert_same_rows(panel_rows(recent, start), expected)
+
+
+def test_undoing_the_weight_of_changes_restores_the_true_odds(planted):
+    rows = frame(planted)
+    before = rows["alarm_status_lags"].str[0]
+    changes = (rows["alarm"] != before).sum()
+    train = training.weighted_vectors(
+        planted.withColumn("role", F.lit("train")), "transition_weight", ["alarm_status_lags"]
+    )
+    pipeline = training.fit_linear(train, LogisticRegression(), c=1e6)
+    vectors = planted.withColumn("features", array_to_vector(F.col("alarm_status_lags").cast("array<double>")))
+    scored = operations.score_alarms(vectors, pipeline, float((len(rows) - changes) / changes))
+    found = dict(scored.select(F.col("alarm_status_lags")[0], "raw_probability").distinct().collect())
+    assert found == pytest.approx(rows.groupby(before)["alarm"].mean().to_dict(), abs=1e-3)
+
+
 @pytest.fixture(scope="module")
-def store(tmp_path_factory):
+def deployment(tmp_path_factory):
     return str(tmp_path_factory.mktemp("deployment"))
 
 
 @pytest.fixture(scope="module")
-def full_panel(sample, store):
-    return build_panel(sample, Warehouse(sample.spark, store))
+def full_panel(spark, sample, deployment):
+    return feature_panel_build(spark, sample, deployment)
 
 
 @pytest.fixture(scope="module")
-def command(sample, store, full_panel, tmp_path_factory):
+def command(spark, sample, deployment, full_panel, tmp_path_factory):
     """Run a command on a deployment that has been set up, and return its result."""
 
     def run(name, *options):
         output = str(tmp_path_factory.mktemp(name) / "result")
-        inputs = [] if name == "current" else ["--input", sample.folder]
-        assert main([name, *inputs, "--store", store, "--output", output, *options]) == 0
-        return sample.spark.read.parquet(output)
+        inputs = [] if name == "current" else ["--input", sample]
+        assert main([name, *inputs, "--store", deployment, "--output", output, *options]) == 0
+        return spark.read.parquet(output)
 
-    assert run("setup").where("row_count > 0 AND duplicate_keys = 0").count() == 4
+    assert run("setup").where((F.col("row_count") > 0) & (F.col("duplicate_keys") == 0)).count() == 4
     return run
 
 
@@ -56,9 +127,11 @@ def test_the_full_panel_extends_the_core_without_nulls(full_panel, panel):
     assert full_panel.dropna().count() == panel.count()
 
 
-def test_an_empty_source_is_named(empty, house):
-    with pytest.raises(EmptyInputError):
-        build_panel(empty, house)
+def test_neither_a_panel_nor_a_model_is_made_from_nothing(spark, empty, panel):
+    with pytest.raises(ValueError, match="too few|no usable"):
+        feature_panel_build(spark, empty)
+    with pytest.raises(ValueError, match="no rows to train on"):
+        operations.fit_alarm_model(panel.limit(0))
 
 
 def test_the_panel_from_the_stores_equals_the_full_build(command, full_panel):
@@ -74,37 +147,44 @@ def test_the_first_model_is_promoted_and_scores_the_same_when_loaded(first_train
     assert new["roc_auc"] > 0.7
 
 
-def test_a_model_replaces_a_worse_one_but_not_an_equal_one(full_panel, house):
-    Classifier(MODEL_COLUMNS, None, constant=0).save(house.alarm_model)
-    better = retrain(full_panel, NOW_HOUR, house.alarm_model)
+def test_a_model_replaces_a_worse_one_but_not_an_equal_one(spark, full_panel, store_dir):
+    calm_only = full_panel.where(F.col("alarm") == 0).withColumn("role", F.lit("train"))
+    vectors = training.weighted_vectors(calm_only, "weight", operations.MODEL_COLUMNS)
+    with store.new_version(spark, store_dir, notes={"change_weight": 1.0}) as folder:
+        training.fit_linear(vectors, LogisticRegression(), 1.0).save(folder)
+
+    better = operations.retrain(full_panel, NOW_HOUR, store_dir)
     assert_same_rows(better.select("model", "promoted"), [("new", True), ("stored", False)])
-    version = house.alarm_model.current()
-    equal = retrain(full_panel, NOW_HOUR, house.alarm_model)
+    promoted = store.current_folder(spark, store_dir)
+    assert PipelineModel.load(promoted).stages[-1].getMaxIter() == 592
+    equal = operations.retrain(full_panel, NOW_HOUR, store_dir)
     assert_same_rows(equal.select("model", "promoted"), [("new", False), ("stored", False)])
-    assert house.alarm_model.current() == version
+    assert store.current_folder(spark, store_dir) == promoted
 
 
 def test_the_hourly_forecast_starts_from_the_panel_and_is_published(command, scores):
     forecast = command("forecast", "--now", NOW)
     assert_same_rows(forecast.dropna().groupBy("region_id").count().select("count").distinct(), [(25,)])
-    first_step = forecast.where("step = 0").select("region_id", "utc_hour", "raw_probability")
-    scored = scores.join(first_step, ["region_id", "utc_hour"], "semi")
+    first_step = forecast.where(forecast.step == 0).select("region_id", "utc_hour", "raw_probability")
+    scored = scores.join(first_step, ["region_id", "utc_hour"], "left_semi")
     assert_same_rows(first_step, scored.select("region_id", "utc_hour", "probability"))
     published = command("current", "--now", "2025-04-06T13:10").drop("snapshot")
-    assert_same_rows(published, forecast.where("step > 0").select("region", "slot", "probability"))
+    assert_same_rows(published, forecast.where(forecast.step > 0).select("region", "slot", "probability"))
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["forecast", "--now", NOW], "alarm_model"), (["panel", "--start", NOW], "category_codes")],
 )
-def test_a_missing_artifact_is_named(empty, tmp_path, capsys, arguments, complaint):
-    assert main([*arguments, "--input", empty.folder, "--store", str(tmp_path)]) == 1
+def test_what_has_not_been_saved_is_named(empty, store_dir, capsys, arguments, complaint):
+    assert main([*arguments, "--input", empty, "--store", store_dir]) == 1
     assert complaint in capsys.readouterr().err
 
 
-def test_jobs_can_be_listed_and_run_by_name(sample, capsys):
-    assert main(["list"]) == main(["run", "alert_top_regions", "--input", sample.folder]) == 0
+def test_jobs_can_be_listed_and_run_by_name(spark, sample, store_dir, capsys):
+    assert main(["list"]) == main(["run", "alert_top_regions", "--input", sample]) == 0
     printed = capsys.readouterr().out
     assert "weekly_retrain" in printed and "alert_count" in printed
-    assert main(["run", "no_such_job", "--input", sample.folder]) == 1
+    assert main(["run", "no_such_job", "--input", sample]) == 1
+    assert main(["run", "stream_open_alerts", "--input", sample, "--store", store_dir]) == 0
+    assert store.read_manifest(spark, f"{store_dir}/alert_states")["version"] == 1

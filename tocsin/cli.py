@@ -1,191 +1,164 @@
 """The command line: ``python -m tocsin <command> --help``."""
 
-from __future__ import annotations
-
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.catalog import jobs
-from tocsin.errors import EmptyInputError, MissingArtifactError, TocsinError
 from tocsin.functions import clock
-from tocsin.models.boosting import PRODUCTION_BOOSTING
-from tocsin.operators.splits import HISTORY_HOURS
-from tocsin.plans.chat.messages import EXPORT_START, export_messages
-from tocsin.plans.forecast.publish import current_forecast
-from tocsin.plans.operations.hourly import forecast_hour
-from tocsin.plans.operations.refresh import describe_stores, refresh, set_up
-from tocsin.plans.operations.retrain import retrain, score_rows
-from tocsin.plans.panel.full import recent_panel
-from tocsin.plans.warehouse import Warehouse
-from tocsin.session import build_session
-from tocsin.sources.scratch import materialize
-from tocsin.sources.tables import RawTables
-from tocsin.streaming import alerts, chat, weather
-
-STREAMS = {
-    "alarm-hours": alerts.AlarmHours,
-    "alert-sessions": alerts.AlertSessions,
-    "open-alerts": alerts.OpenAlerts,
-    "weather": weather.RegionWeather,
-    "messages": chat.DistinctMessages,
-    "hourly-counts": chat.HourlyCounts,
-    "sliding-counts": chat.SlidingCounts,
-    "late-messages": chat.LateMessages,
-    "closed-hours": chat.ClosedHours,
+from tocsin.plans import (
+    alarm_grid,
+    alerts,
+    chat,
+    forecast,
+    operations,
+    panel,
+    regional,
+    reports,
+    risk,
+    splits,
+    topic_windows,
+    topics,
+    training,
+    weather,
+)
+from tocsin.streaming import chat as chat_streams
+from tocsin.streaming import feeds
+
+JOBS = {
+    job.__name__: job
+    for module in (
+        alerts,
+        alarm_grid,
+        weather,
+        chat,
+        reports,
+        topics,
+        topic_windows,
+        panel,
+        splits,
+        training,
+        regional,
+        forecast,
+        risk,
+        operations,
+        feeds,
+        chat_streams,
+    )
+    for job in module.JOBS
 }
 
 
-def moment(text: str) -> datetime:
+def local_time(text: str) -> datetime:
     """An ISO time; without an offset it is local wall clock."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=ZoneInfo(clock.LOCAL_ZONE))
 
 
-_OPTIONS = {
-    "--input": {"required": True, "help": "folder of the raw tables"},
-    "--store": {"required": True, "help": "folder in which stores and models are kept between runs"},
-    "--now": {"type": moment, "help": "the current time, local unless it has an offset (default: the clock's)"},
-    "--start": {"type": moment, "required": True, "help": "the first hour wanted"},
-    "--output": {"help": "new folder for the result as Parquet; without it, the first rows are printed"},
-}
-
-
-def _raw(args: Namespace) -> RawTables:
-    return RawTables(build_session(), args.input)
-
-
-def _house(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.store)
-
-
-def _now(args: Namespace) -> int:
-    return clock.hour_containing(args.now or datetime.now(UTC))
-
-
-def _panel(args: Namespace) -> DataFrame:
-    """Build the panel rows from a start hour on, from the stores and the saved models."""
-    return recent_panel(_raw(args), _house(args), clock.hour_containing(args.start), _now(args))
-
-
-def _setup(args: Namespace) -> DataFrame:
-    """Fill the stores and fit the vocabulary, category codes and topic model that are still missing."""
-    set_up(_raw(args), _house(args))
-    return describe_stores(_house(args))
-
-
-def _refresh(args: Namespace) -> DataFrame:
-    """Bring the four stores up to date and describe them."""
-    refresh(_raw(args), _house(args))
-    return describe_stores(_house(args))
-
-
-def _retrain(args: Namespace) -> DataFrame:
-    """Fit a new alarm model and keep it if it beats the stored one. Meant to run weekly."""
-    house, now = _house(args), _now(args)
-    settings = replace(PRODUCTION_BOOSTING, min_gain=None) if args.all_trees else PRODUCTION_BOOSTING
-    panel = materialize(recent_panel(_raw(args), house, now - HISTORY_HOURS, now))
-    return retrain(panel, now, house.alarm_model, settings)
+def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+    raw, kept, start, now, output = [ArgumentParser(add_help=False) for _ in range(5)]
+    raw.add_argument("--input", required=True, help="folder of the raw tables")
+    kept.add_argument("--store", required=True, help="folder in which stores and models are kept between runs")
+    start.add_argument("--start", type=local_time, required=True, help="the first hour wanted")
+    now.add_argument("--now", type=local_time, default=datetime.now(UTC), help="the current time (default: the clock's)")
+    output.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are printed")
 
-
-def _score(args: Namespace) -> DataFrame:
-    """Score the panel rows from a start hour on with the stored model."""
-    return score_rows(_panel(args), _raw(args)["regions"], _house(args).alarm_model)
-
-
-def _forecast(args: Namespace) -> DataFrame:
-    """Refresh the stores, forecast the next 24 hours and publish them. Meant to run hourly."""
-    forecast = forecast_hour(_raw(args), _house(args), _now(args))
-    if forecast.isEmpty():
-        raise EmptyInputError("Nothing was published: no region has complete data and a day of weather.")
-    return forecast
-
-
-def _current(args: Namespace) -> DataFrame:
-    """Give the published forecast of this hour, or else of the hour before."""
-    forecast = current_forecast(_house(args).forecasts, _now(args))
-    if forecast.isEmpty():
-        raise MissingArtifactError("No forecast was published in this hour or the one before.")
-    return forecast
-
-
-def _export_chat(args: Namespace) -> None:
-    """Export channel messages to CSV in time order."""
-    export_messages(_raw(args)["chat_messages"], args.to, args.since, args.channel)
-
-
-def _stream(args: Namespace) -> DataFrame:
-    """Run a streaming job over the Parquet files that arrive in an inbox."""
-    job = STREAMS[args.name](_raw(args), f"{args.store}/streams/{args.name}")
-    job.start(args.inbox, args.every).awaitTermination()
-    return job.result()
-
-
-def _run(args: Namespace) -> DataFrame:
-    """Run one job over the raw tables."""
-    known = jobs()
-    if args.name not in known:
-        raise TocsinError(f"There is no job {args.name!r}; the command 'list' shows them all.")
-    return known[args.name](build_session(), args.input)
-
-
-def _list(args: Namespace) -> None:
-    """List the jobs that 'run' knows."""
-    for name, job in jobs().items():
-        print(f"{name:32}{job.__doc__.splitlines()[0]}")
-
-
-def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tocsin", description="Hourly air-alert analytics and forecasting on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action: Callable, *options: str) -> ArgumentParser:
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        for option in options:
-            sub.add_argument(option, **_OPTIONS[option])
-        return sub
-
-    located = ("--input", "--store", "--output")
-    command("setup", _setup, *located)
-    command("refresh", _refresh, *located)
-    command("panel", _panel, *located, "--start", "--now")
-    training = command("retrain", _retrain, *located, "--now")
-    training.add_argument("--all-trees", action="store_true", help="do not stop boosting early")
-    command("score", _score, *located, "--start", "--now")
-    command("forecast", _forecast, *located, "--now")
-    command("current", _current, "--store", "--output", "--now")
-    export = command("export-chat", _export_chat, "--input")
-    export.add_argument("--to", required=True, help="new folder for the CSV files")
-    export.add_argument("--since", type=moment, default=EXPORT_START, help="earliest posting time")
+    command = parser.add_subparsers(dest="command", required=True).add_parser
+    command("list", help="list the jobs that 'run' knows")
+    run = command("run", parents=[raw, output], help="run one job over the raw tables")
+    run.add_argument("job")
+    run.add_argument("--store", help="folder for what the job writes and resumes from (default: a temporary one)")
+    run.add_argument("--every", help="keep a streaming job running and look for files this often, such as '1 minute'")
+
+    command("setup", parents=[raw, kept, output], help="fill the stores and fit vocabulary, codes and topics")
+    command("refresh", parents=[raw, kept, output], help="bring the four stores up to date and describe them")
+    command("panel", parents=[raw, kept, start, now, output], help="build recent panel rows from the stores")
+    retrain = command("retrain", parents=[raw, kept, now, output], help="weekly: fit a model, keep it if it is better")
+    retrain.add_argument("--all-trees", action="store_true", help="do not stop boosting early")
+    command("score", parents=[raw, kept, start, now, output], help="score recent panel rows with the stored model")
+    command("forecast", parents=[raw, kept, now, output], help="hourly: refresh, forecast 24 hours and publish")
+    command("current", parents=[kept, now, output], help="give the forecast of this hour, or else of the one before")
+
+    export = command("export-chat", parents=[raw, output], help="export channel messages to CSV in time order")
+    export.add_argument("--to", required=True, help="folder for the CSV files")
+    export.add_argument("--since", type=local_time, default=chat.EXPORT_START, help="earliest posting time")
     export.add_argument("--channel", action="append", help="may be repeated (default: all channels)")
-    stream = command("stream", _stream, *located)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which new files appear")
-    stream.add_argument("--every", help="such as '1 minute'; without it the job stops when it has caught up")
-    command("run", _run, "--input", "--output").add_argument("name")
-    command("list", _list)
-    return parser
+    return parser.parse_args(argv)
+
+
+def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Do what the arguments ask for and return the result."""
+    if args.command == "run":
+        if args.job not in JOBS:
+            raise ValueError(f"There is no job {args.job!r}; the command 'list' shows them all.")
+        given = {"store_dir": args.store, "output_dir": args.store}
+        if args.every:
+            given["trigger"] = {"processingTime": args.every}
+        accepted = inspect.signature(JOBS[args.job]).parameters
+        return JOBS[args.job](spark, args.input, **{name: value for name, value in given.items() if name in accepted})
+    if args.command == "export-chat":
+        return chat.chat_export(spark, args.input, args.to, args.since, args.channel)
+    if args.command == "setup":
+        operations.set_up(spark, args.input, args.store)
+        return operations.describe_stores(spark, args.store)
+    if args.command == "refresh":
+        operations.refresh_stores(spark, args.input, args.store)
+        return operations.describe_stores(spark, args.store)
+
+    now = clock.hour_containing(args.now)
+    if args.command == "forecast":
+        published = operations.forecast_hour(spark, args.input, args.store, now)
+        if published.isEmpty():
+            raise ValueError("Nothing was published: no region has complete data and a day of weather.")
+        return published
+    if args.command == "current":
+        published = forecast.published_slots(spark, f"{args.store}/forecasts", now)
+        if published.isEmpty():
+            raise FileNotFoundError("No forecast was published in this hour or the one before.")
+        return published
+
+    start = now - splits.HISTORY_HOURS if args.command == "retrain" else clock.hour_containing(args.start)
+    sources = operations.stored_sources(spark, args.input, args.store, start, now)
+    rows = panel.panel_rows(sources, start)
+    if args.command == "retrain":
+        return operations.retrain(rows.checkpoint(), now, f"{args.store}/alarm_model", stop_early=not args.all_trees)
+    if args.command == "score":
+        return operations.score_with_stored_model(rows, sources.regions, f"{args.store}/alarm_model")
+    return rows
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
-    args = _parser().parse_args(argv)
+    args = parse_arguments(argv)
+    if args.command == "list":
+        for name, job in JOBS.items():
+            print(f"{name:32}{job.__doc__.splitlines()[0]}")
+        return 0
+
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tocsin").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"tocsin {args.command}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        # One panel build generates a few hundred classes; with the default of 100, loops would compile them anew.
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        # Recording the call site of every column expression is slow for panels of a hundred columns.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .getOrCreate()
+    )
     try:
-        result = args.action(args)
-    except TocsinError as error:
+        result = run_command(spark, args)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"tocsin: {error}", file=sys.stderr)
         return 1
-    if result is not None and args.output:
+    if args.output:
         result.write.parquet(args.output)
-    elif result is not None:
+    else:
         result.show(truncate=40)
     return 0

@@ -1 +1 @@
-"""Column expressions: everything that works on one row at a time."""
+"""Column expressions that several jobs share."""

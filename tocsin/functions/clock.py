@@ -1,12 +1,11 @@
-"""Time arithmetic that is independent of the session's time zone.
+"""Time arithmetic that is right across clock changes and independent of the session's time zone.
 
 Jobs count time in whole hours since 1970. A *real* hour number counts hours as they pass; a *wall* hour
 number counts them as the local clock shows them, so it skips one in spring and repeats one in autumn.
 Lags and gaps are then integer differences, and the zone rules apply only in ``to_real`` and ``to_wall``.
+Spark's ``date_trunc`` and interval arithmetic would follow the clock changes of the session's zone instead.
 """
 
-from __future__ import annotations
-
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -14,110 +13,76 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Europe/Kyiv"
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 
 # Alerts and reports count from this day on.
 FIRST_DAY = date(2022, 2, 24)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
 
-def hour_no(instant: Column | str) -> Column:
+def hour_no(instant: Column) -> Column:
     """The real hour number of a ``timestamp``."""
     return F.floor(F.unix_seconds(instant) / 3600)
 
 
-def instant_of(hour: Column | str) -> Column:
+def instant_of(hour: Column) -> Column:
     """The ``timestamp`` at which a real hour begins."""
-    return F.timestamp_seconds(_column(hour).cast("long") * 3600)
+    return F.timestamp_seconds(hour.cast("long") * 3600)
 
 
-def utc_hour() -> Column:
-    """The column ``hour_no`` as the timestamp that results carry."""
-    return instant_of("hour_no").alias("utc_hour")
-
-
-def wall_hour_no(wall_time: Column | str) -> Column:
+def wall_hour_no(wall_time: Column) -> Column:
     """The wall hour number of a ``timestamp_ntz``."""
-    return F.unix_date(_column(wall_time).cast("date")).cast("long") * HOURS_PER_DAY + F.hour(wall_time)
+    return F.unix_date(wall_time.cast("date")).cast("long") * HOURS_PER_DAY + F.hour(wall_time)
 
 
-def wall_time_of(wall_hour: Column | str) -> Column:
+def wall_time_of(wall_hour: Column) -> Column:
     """The ``timestamp_ntz`` at which a wall hour begins."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 HOUR") * _column(wall_hour)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.lit(timedelta(hours=1)) * wall_hour
 
 
-def to_wall(hour: Column | str) -> Column:
+def to_wall(hour: Column) -> Column:
     """The wall hour that the local clock shows in a real hour."""
     return hour_no(F.from_utc_timestamp(instant_of(hour), LOCAL_ZONE))
 
 
-def to_real(wall_hour: Column | str) -> Column:
-    """The real hour of a wall hour: null for the one repeated in autumn, the next for the one skipped."""
+def to_real(wall_hour: Column) -> Column:
+    """The real hour of a wall hour: null for the one repeated in autumn, the next for the one skipped in spring."""
     earliest = hour_no(F.to_utc_timestamp(instant_of(wall_hour), LOCAL_ZONE))
-    return F.when(to_wall(earliest + 1) != _column(wall_hour), earliest)
-
-
-def hour_of_day(wall_hour: Column | str) -> Column:
-    """0 to 23."""
-    return F.pmod(wall_hour, F.lit(HOURS_PER_DAY)).cast("int")
+    return F.when(to_wall(earliest + 1) != wall_hour, earliest)
 
 
-def date_of(wall_hour: Column | str) -> Column:
-    """The calendar date of a wall hour."""
-    return F.date_from_unix_date(F.floor(_column(wall_hour) / HOURS_PER_DAY).cast("int"))
+def date_of(hour: Column) -> Column:
+    """The local date of a wall hour, or the UTC date of a real one."""
+    return F.date_from_unix_date(F.floor(hour / HOURS_PER_DAY).cast("int"))
 
 
-def local_date(instant: Column | str) -> Column:
-    """The local calendar date of a ``timestamp``."""
-    return date_of(to_wall(hour_no(instant)))
-
-
-def two_digit_hour(wall_hour: Column | str) -> Column:
-    """'00' to '23'."""
-    return F.lpad(hour_of_day(wall_hour).cast("string"), 2, "0")
-
-
-def slot_label(wall_hour: Column | str) -> Column:
+def slot_label(wall_hour: Column) -> Column:
     """The clock label under which forecasts are published, such as '07:00'."""
-    return F.concat(two_digit_hour(wall_hour), F.lit(":00"))
+    return F.concat(F.lpad(F.pmod(wall_hour, F.lit(HOURS_PER_DAY)).cast("string"), 2, "0"), F.lit(":00"))
 
 
-def calendar_fields(hour: Column | str) -> dict[str, Column]:
+def calendar_fields(hour: Column) -> dict[str, Column]:
     """Local ``hour``, ``day_of_week`` (0 is Monday) and ``is_weekend`` of a real hour."""
     wall_hour = to_wall(hour)
     weekday = F.weekday(date_of(wall_hour))
-    return {"hour": hour_of_day(wall_hour), "day_of_week": weekday, "is_weekend": (weekday >= 5).cast("int")}
-
-
-def weekday_name(day_of_week: Column | str, lower_case: bool = False) -> Column:
-    """The English name of a weekday number, whatever the locale."""
-    return F.lit([name.lower() if lower_case else name for name in WEEKDAYS])[_column(day_of_week)]
-
-
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Wall-clock seconds between two ``timestamp_ntz`` values, fractions included."""
-    return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")
+    return {
+        "hour": F.pmod(wall_hour, F.lit(HOURS_PER_DAY)).cast("int"),
+        "day_of_week": weekday,
+        "is_weekend": (weekday >= 5).cast("int"),
+    }
 
 
-def hour_containing(moment: datetime | date) -> int:
-    """The hour number of a Python value: real if it carries a zone, else as its fields read."""
-    if not isinstance(moment, datetime):
-        moment = datetime(moment.year, moment.month, moment.day)
-    return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(hours=1)
+def hour_containing(moment: datetime) -> int:
+    """The real hour number of a Python time; one without a zone is local wall clock."""
+    return int(moment.replace(tzinfo=moment.tzinfo or ZoneInfo(LOCAL_ZONE)).timestamp() // 3600)
 
 
 def utc_datetime(hour: int) -> datetime:
-    """The start of a real hour as a Python value in UTC."""
-    return _EPOCH + timedelta(hours=hour)
+    """The start of a real hour as a Python time in UTC."""
+    return datetime.fromtimestamp(hour * 3600, UTC)
 
 
 def wall_datetime(hour: int) -> datetime:
     """What the local clock shows at the start of a real hour, without a zone."""
-    return utc_datetime(hour).astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None)
+    return datetime.fromtimestamp(hour * 3600, ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None)

@@ -1 +1 @@
-"""Steps from DataFrame to DataFrame that several jobs share. They know columns, not tables or folders."""
+"""Algorithms that several jobs share."""

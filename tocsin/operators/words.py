@@ -1,89 +1,82 @@
-"""Dropping and replacing words in word lists, by a table of rules."""
-
-from __future__ import annotations
+"""Work on the column ``words``, a list per text, that chat messages and reports have in common."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_INLINE_RULES = 50_000
-_BUCKETS = 1024
+LEMMA_BUCKETS = 1024
 
 
-class WordRules:
-    """Rules with a distinct ``word`` and its ``replacement``; a null replacement drops the word.
+def apply_lexicon(
+    texts: DataFrame,
+    key: Sequence[str],
+    lexicon: DataFrame,
+    stop_kind: str,
+    lemmatise: bool = False,
+    max_inline: int = MAX_INLINE_RULES,
+) -> DataFrame:
+    """Drop the lexicon's words of one kind and, if asked, replace the others by their lemma. Order is kept.
 
-    Up to ``max_inline`` rules travel inside the query, so texts are rewritten where they lie. A larger
-    table is joined to the words instead, which gives the same lists at the price of a shuffle.
+    Up to ``max_inline`` rules travel inside the query, so texts are rewritten where they lie. A larger lexicon is
+    joined to the words instead, which gives the same lists at the price of a shuffle; ``key`` identifies a text.
     """
-
-    def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
-        self._rules = rules.select("word", "replacement")
-        head = self._rules.withColumn("bucket", _bucket(F.col("word"))).limit(max_inline + 1).collect()
-        self._inline = head if len(head) <= max_inline else None
-
-    def apply(self, rows: DataFrame, column: str, key: Sequence[str]) -> DataFrame:
-        """Rewrite the word list in ``column``, keeping its order. ``key`` identifies a row."""
-        if self._inline is None:
-            return self._by_join(rows, column, key)
-        return rows.withColumn(column, self._in_place(F.col(column)))
-
-    def _in_place(self, words: Column) -> Column:
-        dropped = [rule.word for rule in self._inline if rule.replacement is None]
-        kept = F.filter(words, lambda word: ~word.isin(dropped)) if dropped else words
-        if len(dropped) == len(self._inline):
-            return kept
-        # Spark searches a map entry by entry, so the replacements are split into many short maps.
-        buckets = [{} for _ in range(_BUCKETS)]
-        for rule in self._inline:
-            buckets[rule.bucket][rule.word] = rule.replacement
-        maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
-        return F.transform(kept, lambda word: F.coalesce(F.try_element_at(maps[_bucket(word)], word), word))
-
-    def _by_join(self, rows: DataFrame, column: str, key: Sequence[str]) -> DataFrame:
-        row_id = F.sha2(F.to_json(F.struct(*key), {"timestampFormat": "yyyyMMddHHmmssSSSSSSXXX"}), 256)
-        keyed = rows.withColumn("row_id", row_id)
-        rewritten = F.when(F.col("has_rule"), F.col("replacement")).otherwise(F.col("word"))
-        lists = (
-            keyed.select("row_id", F.posexplode(column).alias("at", "word"))
-            .join(self._rules.withColumn("has_rule", F.lit(True)), "word", "left")
-            .withColumn("word", rewritten)
-            .where(F.col("word").isNotNull())
-            .groupBy("row_id")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias(column))
-        )
-        joined = keyed.drop(column).join(lists, "row_id", "left")
-        return joined.withColumn(column, F.coalesce(column, F.array())).select(*rows.columns)
-
-
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(_BUCKETS))
-
-
-def lexicon_rules(lexicon: DataFrame, stop_kind: str, lemmatise: bool = False) -> WordRules:
-    """Drop the lexicon's words of one kind and, if asked, replace the remaining ones by their lemma."""
     is_stop = F.col("kind") == stop_kind
     is_lemma = F.lit(lemmatise) & (F.col("kind") == "lemma") & F.col("lemma").isNotNull()
-    replacement = F.when(~F.bool_or(is_stop), F.max("lemma"))
-    return WordRules(lexicon.where(is_stop | is_lemma).groupBy("word").agg(replacement.alias("replacement")))
+    rules = lexicon.where(is_stop | is_lemma).select("word", "lemma", is_stop.alias("is_stop"))
+    inline = rules.withColumn("bucket", F.pmod(F.hash("word"), F.lit(LEMMA_BUCKETS))).take(max_inline + 1)
+
+    if len(inline) > max_inline:
+        rule_per_word = rules.groupBy("word").agg(F.max("is_stop").alias("is_stop"), F.max("lemma").alias("lemma"))
+        text_id = F.sha2(F.to_json(F.struct(*key), {"timestampFormat": "yyyyMMddHHmmssSSSSSSXXX"}), 256)
+        identified = texts.withColumn("text_id", text_id)
+        rewritten = (
+            identified.select("text_id", F.posexplode("words").alias("position", "word"))
+            .join(rule_per_word, "word", "left")
+            .where(~F.col("is_stop").eqNullSafe(True))
+            .withColumn("word", F.coalesce("lemma", "word"))
+            .groupBy("text_id")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words"))
+        )
+        return (
+            identified.drop("words")
+            .join(rewritten, "text_id", "left")
+            .withColumn("words", F.coalesce("words", F.array()))
+            .select(*texts.columns)
+        )
+
+    stop_words = [rule.word for rule in inline if rule.is_stop]
+    words = F.filter("words", lambda word: ~word.isin(stop_words))
+    if lemmatise:
+        # Spark searches a map entry by entry, so the lemmas are split by hash into many short maps.
+        buckets = [{} for _ in range(LEMMA_BUCKETS)]
+        for rule in inline:
+            if not rule.is_stop:
+                buckets[rule.bucket][rule.word] = rule.lemma
+        lemmas = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+        words = F.transform(
+            words,
+            lambda word: F.coalesce(F.try_element_at(lemmas[F.pmod(F.hash(word), F.lit(LEMMA_BUCKETS))], word), word),
+        )
+    return texts.withColumn("words", words)
 
 
-def explode_phrases(documents: DataFrame, keep: Sequence[str], sizes: range) -> DataFrame:
-    """One row of the ``keep`` columns and a ``term`` for every run of adjacent ``words`` of the given sizes.
+def explode_phrases(texts: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
+    """One row of ``key`` and ``term`` for every run of adjacent words of the given sizes.
 
     Runs are built after exploding, where Spark generates code, and not with interpreted array functions.
+    A run that would pass the end of its text is null and is dropped.
     """
-
-    def run(size: int) -> Column:
-        later = (part for ahead in range(1, size) for part in (F.lit(" "), F.get("words", F.col("at") + ahead)))
-        return F.concat("word", *later)
-
-    starts = documents.select(*keep, "words", F.posexplode("words").alias("at", "word"))
-    return starts.select(*keep, F.explode(F.array(*map(run, sizes))).alias("term")).where(F.col("term").isNotNull())
-
-
-def count_words(rows: DataFrame, words: Column | str, name: str = "term") -> DataFrame:
-    """The ``occurrences`` of every word over all lists."""
-    return rows.select(F.explode(words).alias(name)).groupBy(name).agg(F.count("*").alias("occurrences"))
+    runs = []
+    for size in sizes:
+        parts = [F.col("word")]
+        for ahead in range(1, size):
+            parts += [F.lit(" "), F.get("words", F.col("position") + ahead)]
+        runs.append(F.concat(*parts))
+    return (
+        texts.select(key, "words", F.posexplode("words").alias("position", "word"))
+        .select(key, F.explode(F.array(*runs)).alias("term"))
+        .where(F.col("term").isNotNull())
+    )

@@ -1,6 +1,6 @@
-"""The jobs, by subject.
+"""The batch jobs, one module per subject.
 
-Functions that take ``(spark, data_dir)`` run a whole job over a folder of raw tables and return its result;
-whatever they save on the way goes to scratch space. The functions beside them take DataFrames and stores,
-and are what the command line and other jobs compose.
+A job is a function of ``(spark, data_dir)`` that reads the Parquet tables in that folder and returns its result;
+each module lists its own in ``JOBS``. Jobs that write also take the folder to write to, and without one use a
+temporary folder inside ``spark.checkpoint.dir``.
 """

@@ -1 +1 @@
-"""Reading and writing: raw tables, exchange files, persisted tables and scratch space."""
+"""Tables that jobs keep between runs."""

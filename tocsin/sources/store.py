@@ -1,167 +1,165 @@
-"""Keyed Parquet tables that are loaded in increments.
+"""Where jobs keep things: the cluster's shared folder, and tables that change all or nothing.
 
-A table is split into parts by time. An upsert rewrites only the parts that its rows fall in, and a range
-read opens only the parts that overlap the range. Each change is committed together with a *mark*, the
-loader's own record of how far it has come, so rows and progress can never disagree.
-"""
+Overwriting a partition in place deletes the old files before the new ones are moved in, so a job that dies then
+loses data. Here a job writes the partitions that it changes to a new folder, and a small manifest makes them
+current together with the job's notes, such as its high-water mark::
+
+    alarms/version=00000002-9f0c/period=2025-03-24/part-0.parquet
+    alarms/manifests/00000002.json
 
-from __future__ import annotations
+Superseded files are left in place. One job at a time may write to a table.
+"""
 
-import math
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import json
+import tempfile
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, date, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType, TimestampType
-
-from tocsin.functions import clock
-from tocsin.sources.commits import CommitLog
-from tocsin.sources.folders import Location
-from tocsin.sources.tables import no_rows
-
-Moment = datetime | date
-
-# How many days an upsert rewrites at a time; choose 1 where a day fills many files. A table keeps the value
-# that it was first written with.
-PART_DAYS_SETTING, DEFAULT_PART_DAYS = "spark.tocsin.daysPerPart", "14"
-
+from pyspark.sql.types import StructType, TimestampType
 
-def pinned_moment(value: Moment, kind: DataType) -> Moment:
-    """Give an instant its zone; as in PySpark, one without is in this machine's local time."""
-    return value.astimezone(UTC) if kind == TimestampType() else value
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at the folder named by ``spark.checkpoint.dir``, and return that folder.
 
-def time_literal(value: Moment, kind: DataType) -> Column:
-    """A literal of exactly a time column's type, so that comparisons reach the Parquet scan."""
-    return F.lit(pinned_moment(value, kind).isoformat()).cast(kind)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, its key, and the never-null time column that decides a row's part.
-
-    Tables that grow with the data leave ``days_per_part`` to the session, see ``PART_DAYS_SETTING``.
+    Only a local session may do without the setting; it gets a temporary folder.
     """
-
-    schema: str
-    key: tuple[str, ...]
-    time: str
-    days_per_part: int | None = None
-
-
-class Store:
-    """One persisted table. It reads as empty, with its declared columns, until something is committed."""
-
-    def __init__(self, root: Location, layout: Layout) -> None:
-        self.spark = root.spark
-        self.layout = layout
-        self._log = CommitLog(root)
-        self._schema = StructType.fromDDL(layout.schema)
-        self._time_type = self._schema[layout.time].dataType
-
-    @property
-    def mark(self) -> dict:
-        """What the loaders have recorded about their progress."""
-        return self._log.current().get("mark", {})
-
-    def read(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
-        """The rows from ``start`` to ``end``, both inclusive; either may be left open."""
-        note = self._log.current()
-        rows = self._scan(f for part in self._parts_between(note, start, end) for f in note["parts"][part])
-        if start is not None:
-            rows = rows.where(F.col(self.layout.time) >= time_literal(start, self._time_type))
-        if end is not None:
-            rows = rows.where(F.col(self.layout.time) <= time_literal(end, self._time_type))
-        return rows
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those parts that the given rows fall in."""
-        note = self._log.current()
-        touched = rows.select(self._part(note)).distinct().collect() if note else []
-        return self._scan(folder for (part,) in touched for folder in note["parts"].get(str(part), []))
-
-    def latest(self) -> Moment | None:
-        """The greatest time in the table, found in its last part."""
-        parts = self._log.current().get("parts")
-        if not parts:
-            return None
-        value = self._scan(parts[max(parts, key=int)]).agg(F.max(self.layout.time)).first()[0]
-        return pinned_moment(value, self._time_type)
-
-    def has_rows_before(self, moment: Moment) -> bool:
-        earlier = F.col(self.layout.time) < time_literal(moment, self._time_type)
-        return not self.read(end=moment).where(earlier).isEmpty()
-
-    def append(self, rows: DataFrame, **mark) -> None:
-        """Add rows whose keys are not stored yet, leaving all stored files as they are."""
-        with self._log.commit() as note:
-            self._prepare(note, mark)
-            for part, folders in self._write(note, rows).items():
-                note["parts"][part] = note["parts"].get(part, []) + folders
-
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **mark) -> None:
-        """Store one row per key; the key must include the time column.
-
-        A new row replaces the stored one, unless ``combine`` is given: that reduces any rows of the table
-        to one per key, and is applied first to the new rows and then to old and new together.
-        """
-        with self._log.commit() as note:
-            self._prepare(note, mark)
-            written = self._write(note, combine(rows.select(*self._schema.names)) if combine else rows)
-            shared = written.keys() & note["parts"].keys()
-            if shared:
-                old = self._scan(folder for part in shared for folder in note["parts"][part])
-                new = self._scan(folder for part in shared for folder in written[part])
-                if combine:
-                    merged = combine(old.unionByName(new))
-                else:
-                    merged = old.join(new, list(self.layout.key), "left_anti").unionByName(new)
-                written |= self._write(note, merged)
-            note["parts"] |= written
-
-    def rewrite_from(self, start: Moment, change: Callable[[DataFrame], DataFrame], **mark) -> None:
-        """Replace the parts that reach ``start`` or later by ``change`` of their rows."""
-        with self._log.commit() as note:
-            self._prepare(note, mark)
-            folders = [f for part in self._parts_between(note, start, None) for f in note["parts"].pop(part)]
-            for part, written in self._write(note, change(self._scan(folders))).items():
-                note["parts"][part] = note["parts"].get(part, []) + written
-
-    def _prepare(self, note: dict, mark: dict) -> None:
-        days = self.layout.days_per_part or int(self.spark.conf.get(PART_DAYS_SETTING, DEFAULT_PART_DAYS))
-        note.setdefault("hours_per_part", days * clock.HOURS_PER_DAY)
-        note.setdefault("parts", {})
-        note.update(schema=self.layout.schema, key=self.layout.key, mark=note.get("mark", {}) | mark)
-
-    def _parts_between(self, note: dict, start: Moment | None, end: Moment | None) -> list[str]:
-        if not note:
-            return []
-
-        def part_of(moment: Moment) -> int:
-            return clock.hour_containing(pinned_moment(moment, self._time_type)) // note["hours_per_part"]
-
-        first = -math.inf if start is None else part_of(start)
-        last = math.inf if end is None else part_of(end)
-        return [part for part in note["parts"] if first <= int(part) <= last]
-
-    def _part(self, note: dict) -> Column:
-        if self._time_type == DateType():
-            hour = F.unix_date(self.layout.time) * clock.HOURS_PER_DAY
-        elif self._time_type == TimestampType():
-            hour = clock.hour_no(self.layout.time)
-        else:
-            hour = clock.wall_hour_no(self.layout.time)
-        return F.floor(hour / note["hours_per_part"])
-
-    def _write(self, note: dict, rows: DataFrame) -> dict[str, list[str]]:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        parted = typed.withColumn("part", self._part(note))
-        return {part: [folder] for part, folder in self._log.write_parts(parted, "part").items()}
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._log.path_of(folder) for folder in folders]
-        if not paths:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="tocsin-")
+    if folder not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. It outlives any executor and goes when the application ends."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tocsin-{uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def read_manifest(spark: SparkSession, table: str) -> dict:
+    """A table's ``version`` (0 before the first), the current folders of its ``partitions``, and its ``notes``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/manifests/*.json")
+    file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    in_name_order = file_system.globStatus(pattern)
+    if not in_name_order:
+        return {"version": 0, "partitions": {}, "notes": {}}
+    with closing(file_system.open(in_name_order[-1].getPath())) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+@contextmanager
+def new_version(spark: SparkSession, table: str, replaces: Iterable = (), notes: dict | None = None) -> Iterator[str]:
+    """Give a new folder to write to, and make it current if the block succeeds.
+
+    The partitions written there join the table, and the stored partitions with the values in ``replaces`` leave it.
+    Something without partitions, such as a model, is found again with ``current_folder``.
+    """
+    manifest = read_manifest(spark, table)
+    version = manifest["version"] + 1
+    folder = f"version={version:08d}-{uuid4().hex}"
+    yield f"{table}/{folder}"
+
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = {str(value) for value in replaces}
+    partitions = {value: folders for value, folders in manifest["partitions"].items() if value not in replaced}
+    for written in file_system.globStatus(path(f"{table}/{folder}/*=*")):
+        name = written.getPath().getName()
+        partitions.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
+    manifest.update(version=version, folder=folder, partitions=partitions, notes=manifest["notes"] | (notes or {}))
+
+    # The manifest appears by a rename, so that no reader sees half of it.
+    draft, target = path(f"{table}/{folder}/_manifest"), path(f"{table}/manifests/{version:08d}.json")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(json.dumps(manifest).encode())
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"Another job has changed {table}; run this one again.")
+
+
+def current_folder(spark: SparkSession, table: str) -> str:
+    """The folder written last, for a model or a table that is always saved whole."""
+    manifest = read_manifest(spark, table)
+    if not manifest["version"]:
+        raise FileNotFoundError(f"Nothing has been saved at {table} yet.")
+    return f"{table}/{manifest['folder']}"
+
+
+def read_current(
+    spark: SparkSession, table: str, schema: str, partitions: Iterable | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The current rows of the given partitions, or of all. A table that does not exist yet has none."""
+    stored = read_manifest(spark, table)["partitions"]
+    wanted = stored if partitions is None else map(str, partitions)
+    folders = [f"{table}/{folder}" for value in wanted for folder in stored.get(value, [])]
+    if not folders:
+        # The limit tells the optimizer that there is nothing to compute.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.format(file_format).schema(schema).option("basePath", table).load(folders).drop("version")
+
+
+def read_range(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    time_column: str,
+    start: datetime | date | None = None,
+    end: datetime | date | None = None,
+) -> DataFrame:
+    """The rows from ``start`` to ``end``, both inclusive and both optional, opening only the periods needed.
+
+    The table must be partitioned by the first day of the period that ``time_column`` falls in; instants go by
+    their UTC date.
+    """
+    time_type = StructType.fromDDL(schema)[time_column].dataType
+    if time_type == TimestampType():
+        start, end = start and start.astimezone(UTC), end and end.astimezone(UTC)
+
+    periods = sorted(read_manifest(spark, table)["partitions"])
+    in_range = F.lit(True)
+    if start is not None:
+        first_period = max((period for period in periods if period <= start.isoformat()), default="")
+        periods = [period for period in periods if period >= first_period]
+        in_range &= F.col(time_column) >= F.lit(start.isoformat()).cast(time_type)
+    if end is not None:
+        periods = [period for period in periods if period <= end.isoformat()]
+        in_range &= F.col(time_column) <= F.lit(end.isoformat()).cast(time_type)
+    return read_current(spark, table, schema, periods).where(in_range)
+
+
+def pending_increments(source: DataFrame, arrival: str, notes: dict, count: int) -> Iterator[tuple[DataFrame, dict]]:
+    """Cut the rows after a table's high-water mark into ``count`` increments, each with the mark to store for it.
+
+    ``arrival`` names a time or serial number that says when a row reached the source. The mark also counts the
+    rows behind it. Should that count have changed, rows were delivered out of order, and the whole source is
+    offered again; loads are idempotent, so this costs only time.
+    """
+    arrived, arrival_type = F.col(arrival), source.schema[arrival].dataType
+    pending, rows_seen = source, 0
+    if "high_water" in notes:
+        is_loaded = arrived <= F.lit(notes["high_water"]).cast(arrival_type)
+        if source.where(is_loaded).count() == notes["rows_seen"]:
+            pending, rows_seen = source.where(~is_loaded), notes["rows_seen"]
+
+    first, last = pending.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return
+    if arrival_type == TimestampType():
+        first, last = first.astimezone(UTC), last.astimezone(UTC)
+    for high_water in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
+        is_due = arrived <= F.lit(str(high_water)).cast(arrival_type)
+        increment, pending = pending.where(is_due), pending.where(~is_due)
+        rows_seen += increment.count()
+        yield increment, {"high_water": str(high_water), "rows_seen": rows_seen}

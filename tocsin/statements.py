@@ -5,8 +5,6 @@ statements. They spell out what a job returns with no regard for scale, and the
 Instants come out as plain timestamps in UTC.
 """
 
-from __future__ import annotations
-
 import re
 from functools import cache
 from pathlib import Path

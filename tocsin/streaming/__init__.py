@@ -1 +1,8 @@
-"""Structured Streaming jobs that keep tables current as files arrive."""
+"""Structured Streaming jobs that keep tables current as Parquet files arrive.
+
+A job keeps its checkpoint and its tables in ``output_dir``, and resumes when it is started on that folder again.
+By default it works off the files that are there and stops; ``trigger={"processingTime": "1 minute"}`` keeps it running.
+Source paths are written in braces, as a pattern, so that a table may be a single file as well as a folder.
+"""
+
+CATCH_UP = {"availableNow": True}

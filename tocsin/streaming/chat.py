@@ -1,179 +1,219 @@
-"""Jobs on live channel messages."""
+"""Streaming jobs on channel messages.
 
-from __future__ import annotations
+Copies of a message may arrive any time apart, and one message may be copied very often. A streaming
+``dropDuplicates`` would have to keep all messages in its state and would send all copies to one task. The jobs that
+promise each message exactly once therefore remember messages in a table, and reduce each batch before comparing.
+Spark may offer a batch twice after a failure, so every table stores the number of the last batch that it holds.
+"""
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tocsin.functions import clock
-from tocsin.operators.words import WordRules
-from tocsin.plans.chat.messages import MESSAGE_KEY, chat_rules, clean_messages, distinct_messages
-from tocsin.sources.store import Layout, Store
-from tocsin.sources.tables import SCHEMAS
-from tocsin.streaming.job import StreamJob, TableJob, is_new
+from tocsin.plans.chat import MESSAGE_KEY, POST_SCHEMA, clean_messages
+from tocsin.sources import store
+from tocsin.streaming import CATCH_UP
+
+MESSAGE_SCHEMA = "posted_at timestamp, text string, batch_id bigint, period date"
+HOURLY_SCHEMA = "utc_hour timestamp, messages_count bigint, has_threat_sum bigint, period date"
+SLIDING_SCHEMA = "window_end timestamp, msg_count_last_3h bigint, msg_count_last_24h bigint, period date"
+LATENESS_SCHEMA = "channel string, utc_hour timestamp, on_time_rows bigint, late_rows bigint, period date"
+LATE_POST_SCHEMA = f"{POST_SCHEMA}, period date"
 
 # An hour is closed this long after its end.
 ALLOWANCE_HOURS = 1
+# A week of messages is rewritten into few files once this many batches have added to it.
+MAX_APPENDS_PER_WEEK = 200
 
-_MESSAGES = Layout("posted_at timestamp, text string, batch bigint", key=MESSAGE_KEY, time="posted_at")
-_LATE_POSTS = Layout(SCHEMAS["chat_messages"], key=(), time="received_at")
-
-
-def _posting_hour() -> Column:
-    return clock.instant_of(clock.hour_no("posted_at")).alias("utc_hour")
-
-
-def _is_late() -> Column:
-    return F.col("received_at") > clock.instant_of(clock.hour_no("posted_at") + 1 + ALLOWANCE_HOURS)
-
-
-def _record_unseen(seen: Store, posts: DataFrame, batch: int) -> None:
-    unseen = distinct_messages(posts).join(seen.read_around(posts), list(MESSAGE_KEY), "anti")
-    seen.append(unseen.withColumn("batch", F.lit(batch)), batch=batch)
-
-
-class DistinctMessages(TableJob):
-    """Each message once, however far apart its copies arrive."""
-
-    source = "chat_messages"
-    layout = _MESSAGES
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        _record_unseen(self.table, rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read().select(*MESSAGE_KEY, F.length("text").alias("text_length"))
-
-
-class _CountingJob(TableJob):
-    """A table of counters to which every batch adds."""
-
-    source = "chat_messages"
-
-    def new_messages(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The messages that this batch is the first to bring; a repeated batch gets the same ones again."""
-        seen = Store(self.folder / "seen", _MESSAGES)
-        if is_new(seen, batch):
-            _record_unseen(seen, rows, batch)
-        return seen.read_around(rows).where(F.col("batch") == batch).drop("batch")
-
-    def add(self, counts: DataFrame, batch: int) -> None:
-        def summed(rows: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.layout.key)
-            return rows.groupBy(*self.layout.key).agg(*sums)
-
-        self.table.upsert(counts, summed, batch=batch)
-
-
-class HourlyCounts(_CountingJob):
-    """Messages and threat messages per hour; a late message corrects its hour, however late."""
-
-    layout = Layout("utc_hour timestamp, messages_count bigint, has_threat_sum bigint", ("utc_hour",), "utc_hour", 364)
-
-    @cached_property
-    def _rules(self) -> WordRules:
-        return chat_rules(self.raw["lexicon"])
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        messages = clean_messages(self.new_messages(rows, batch), self._rules)
-        counts = (F.lit(1).alias("messages_count"), F.col("has_threat").alias("has_threat_sum"))
-        self.add(messages.select(_posting_hour(), *counts), batch)
-
-
-class SlidingCounts(_CountingJob):
-    """Messages in the 3 and 24 hours before every full hour. Hourly totals, not messages, are fanned out."""
-
-    layout = Layout(
-        "window_end timestamp, msg_count_last_3h bigint, msg_count_last_24h bigint",
-        key=("window_end",),
-        time="window_end",
-        days_per_part=364,
-    )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        hourly = self.new_messages(rows, batch).groupBy(clock.hour_no("posted_at").alias("hour_no")).count()
-        windows = hourly.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(24)))).select(
-            clock.instant_of(F.col("hour_no") + F.col("age")).alias("window_end"),
-            F.when(F.col("age") <= 3, F.col("count")).otherwise(0).alias("msg_count_last_3h"),
-            F.col("count").alias("msg_count_last_24h"),
-        )
-        self.add(windows, batch)
-
-
-class LateMessages(_CountingJob):
-    """Rows per channel and hour that came in time and too late; the late ones go to a side table.
-
-    A watermark would judge lateness by what else has arrived, and drop the rows. This goes by a row's own times.
-    """
-
-    layout = Layout(
-        "channel string, utc_hour timestamp, on_time_rows bigint, late_rows bigint",
-        key=("channel", "utc_hour"),
-        time="utc_hour",
-    )
-
-    @cached_property
-    def late_rows(self) -> Store:
-        return Store(self.folder / "late", _LATE_POSTS)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        if is_new(self.late_rows, batch):
-            self.late_rows.append(rows.where(_is_late()), batch=batch)
-        late = _is_late().cast("int")
-        timed = rows.where(F.col("posted_at").isNotNull())
-        counts = ((1 - late).alias("on_time_rows"), late.alias("late_rows"))
-        self.add(timed.select("channel", _posting_hour(), *counts), batch)
 
+def append_unseen(posts: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Add a batch's new messages to the table of all messages, and return them.
 
-class ClosedHours(StreamJob):
-    """An append-only log with each hour's final count of distinct messages that came in time.
-
-    Unlike ``HourlyCounts`` it never revises an hour, so the watermark can drop all state older than the
-    allowance. Posts dated after their own arrival are ignored, as they would push the watermark ahead.
+    A batch that is offered again adds nothing and gets the same messages back.
     """
-
-    source = "chat_messages"
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        timely = stream.where(~_is_late() & (F.col("posted_at") <= F.col("received_at")) & F.col("text").isNotNull())
-        counts = (
-            timely.select("posted_at", F.sha2("text", 256).alias("digest"))
-            .withWatermark("posted_at", f"{1 + ALLOWANCE_HOURS} hours")
-            .dropDuplicates()
-            .groupBy(F.window("posted_at", "1 hour"))
-            .agg(F.count("*").alias("messages_count"))
-            .select(F.col("window.start").alias("utc_hour"), "messages_count")
+    spark, hour = posts.sparkSession, clock.hour_no(F.col("posted_at"))
+    complete = posts.select(*MESSAGE_KEY).dropna().withColumn("period", F.trunc(clock.date_of(hour), "week"))
+    first_hour, weeks = complete.agg(F.min(hour), F.collect_set("period")).first()
+
+    manifest = store.read_manifest(spark, table)
+    if batch_id > manifest["notes"].get("batch_id", -1):
+        stored = store.read_current(spark, table, MESSAGE_SCHEMA, weeks)
+        unseen = (
+            complete.distinct()
+            .join(stored.where(F.col("posted_at") >= clock.instant_of(F.lit(first_hour))), complete.columns, "left_anti")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        return counts.writeStream.format("parquet").option("path", (self.folder / "hours").path)
-
-    def result(self) -> DataFrame:
-        reader = self.raw.spark.read.schema("utc_hour timestamp, messages_count bigint")
-        return reader.parquet((self.folder / "hours").path)
+        fragmented = [week for week in weeks if len(manifest["partitions"].get(str(week), [])) >= MAX_APPENDS_PER_WEEK]
+        rows = unseen.unionByName(store.read_current(spark, table, MESSAGE_SCHEMA, fragmented))
+        with store.new_version(spark, table, replaces=fragmented, notes={"batch_id": batch_id}) as folder:
+            rows.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    return store.read_current(spark, table, MESSAGE_SCHEMA, weeks).where(F.col("batch_id") == batch_id)
 
 
-def stream_chat_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chat_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+) -> DataFrame:
     """Pass each channel message on exactly once, despite redelivery and cross-posting."""
-    return DistinctMessages.replay(spark, data_dir)
-
+    output_dir = output_dir or store.scratch_dir(spark)
+    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    table = f"{output_dir}/messages"
+
+    writer = posts.writeStream.foreachBatch(lambda batch, batch_id: append_unseen(batch, table, batch_id))
+    writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return store.read_current(spark, table, MESSAGE_SCHEMA).select(*MESSAGE_KEY, F.length("text").alias("text_length"))
+
+
+def stream_chat_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+) -> DataFrame:
+    """Keep live hourly counts of messages and of threat messages. A late message corrects its hour, however late."""
+    output_dir = output_dir or store.scratch_dir(spark)
+    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    lexicon = spark.read.parquet(f"{data_dir}/lexicon.parquet")
+    table = f"{output_dir}/hourly_counts"
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        manifest = store.read_manifest(spark, table)
+        if batch_id <= manifest["notes"].get("batch_id", -1):
+            return
+        hour = clock.hour_no(F.col("posted_at"))
+        new = clean_messages(append_unseen(batch, f"{output_dir}/messages", batch_id), lexicon).select(
+            clock.instant_of(hour).alias("utc_hour"),
+            F.lit(1).alias("messages_count"),
+            F.col("has_threat").alias("has_threat_sum"),
+            F.trunc(clock.date_of(hour), "year").alias("period"),
+        )
+        years = [row.period for row in new.select("period").distinct().collect()]
+        counts = (
+            store.read_current(spark, table, HOURLY_SCHEMA, years)
+            .unionByName(new)
+            .groupBy("period", "utc_hour")
+            .agg(F.sum("messages_count").alias("messages_count"), F.sum("has_threat_sum").alias("has_threat_sum"))
+        )
+        with store.new_version(spark, table, replaces=years, notes={"batch_id": batch_id}) as folder:
+            counts.write.partitionBy("period").parquet(folder)
 
-def stream_chat_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live hourly counts of messages and of threat messages."""
-    return HourlyCounts.replay(spark, data_dir)
+    writer = posts.writeStream.foreachBatch(add_counts).trigger(**trigger)
+    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return store.read_current(spark, table, HOURLY_SCHEMA).drop("period")
 
 
-def stream_chat_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chat_sliding_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+) -> DataFrame:
     """Keep live message counts over the last 3 and 24 hours, sliding by the hour."""
-    return SlidingCounts.replay(spark, data_dir)
+    output_dir = output_dir or store.scratch_dir(spark)
+    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    table = f"{output_dir}/sliding_counts"
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.read_manifest(spark, table)["notes"].get("batch_id", -1):
+            return
+        # Hourly totals, not messages, are repeated for the 24 windows that hold them.
+        window_end = F.col("hour_no") + F.col("age")
+        new = (
+            append_unseen(batch, f"{output_dir}/messages", batch_id)
+            .groupBy(clock.hour_no(F.col("posted_at")).alias("hour_no"))
+            .count()
+            .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(24))))
+            .select(
+                clock.instant_of(window_end).alias("window_end"),
+                F.when(F.col("age") <= 3, F.col("count")).otherwise(0).alias("msg_count_last_3h"),
+                F.col("count").alias("msg_count_last_24h"),
+                F.trunc(clock.date_of(window_end), "year").alias("period"),
+            )
+        )
+        years = [row.period for row in new.select("period").distinct().collect()]
+        counts = (
+            store.read_current(spark, table, SLIDING_SCHEMA, years)
+            .unionByName(new)
+            .groupBy("period", "window_end")
+            .agg(*[F.sum(name).alias(name) for name in ("msg_count_last_3h", "msg_count_last_24h")])
+        )
+        with store.new_version(spark, table, replaces=years, notes={"batch_id": batch_id}) as folder:
+            counts.write.partitionBy("period").parquet(folder)
 
+    writer = posts.writeStream.foreachBatch(add_counts).trigger(**trigger)
+    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return store.read_current(spark, table, SLIDING_SCHEMA).drop("period")
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close hourly counts per channel after a one-hour allowance, and report what came too late."""
-    return LateMessages.replay(spark, data_dir)
 
+def stream_late_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+) -> DataFrame:
+    """Close hourly counts per channel after a one-hour allowance, and keep what came too late in a side table.
 
-def stream_chat_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each hour's message count once, when the watermark has passed it, keeping only bounded state."""
-    return ClosedHours.replay(spark, data_dir)
+    A watermark would judge lateness by what else has arrived, and drop the rows. This goes by a row's own times.
+    """
+    output_dir = output_dir or store.scratch_dir(spark)
+    hour = clock.hour_no(F.col("posted_at"))
+    posts = (
+        spark.readStream.schema(POST_SCHEMA)
+        .parquet(f"{data_dir}/{{chat_messages.parquet}}")
+        .where(F.col("posted_at").isNotNull())
+        .withColumn("is_late", F.col("received_at") > clock.instant_of(hour + 1 + ALLOWANCE_HOURS))
+        .withColumn("period", F.trunc(clock.date_of(hour), "week"))
+    )
+    table, side_table = f"{output_dir}/lateness", f"{output_dir}/late_posts"
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.read_manifest(spark, side_table)["notes"].get("batch_id", -1):
+            late = batch.where(F.col("is_late")).drop("is_late")
+            weeks = [row.period for row in late.select("period").distinct().collect()]
+            late = store.read_current(spark, side_table, LATE_POST_SCHEMA, weeks).unionByName(late)
+            with store.new_version(spark, side_table, replaces=weeks, notes={"batch_id": batch_id}) as folder:
+                late.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+
+        if batch_id > store.read_manifest(spark, table)["notes"].get("batch_id", -1):
+            new = batch.groupBy("channel", clock.instant_of(hour).alias("utc_hour"), "period").agg(
+                F.count_if(~F.col("is_late")).alias("on_time_rows"), F.count_if("is_late").alias("late_rows")
+            )
+            weeks = [row.period for row in batch.select("period").distinct().collect()]
+            counts = (
+                store.read_current(spark, table, LATENESS_SCHEMA, weeks)
+                .unionByName(new)
+                .groupBy("channel", "utc_hour", "period")
+                .agg(F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows"))
+            )
+            with store.new_version(spark, table, replaces=weeks, notes={"batch_id": batch_id}) as folder:
+                counts.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+
+    writer = posts.writeStream.foreachBatch(add_counts).trigger(**trigger)
+    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return store.read_current(spark, table, LATENESS_SCHEMA).drop("period")
+
+
+def stream_chat_closed_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+) -> DataFrame:
+    """Emit each hour's count of distinct, timely messages once, when the watermark has passed it.
+
+    Unlike ``stream_chat_hourly`` it never revises an hour, so all state older than the allowance is dropped.
+    Posts dated after their own arrival are ignored, as they would push the watermark ahead.
+    """
+    output_dir = output_dir or store.scratch_dir(spark)
+    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    closing_time = clock.instant_of(clock.hour_no(F.col("posted_at")) + 1 + ALLOWANCE_HOURS)
+    counts = (
+        posts.where(F.col("text").isNotNull() & F.col("received_at").between(F.col("posted_at"), closing_time))
+        .select("posted_at", F.sha2("text", 256).alias("digest"))
+        .withWatermark("posted_at", f"{1 + ALLOWANCE_HOURS} hours")
+        # Unlike dropDuplicates, an aggregate shrinks the copies of a message before the shuffle.
+        .groupBy(F.window("posted_at", "1 hour"), F.unix_micros("posted_at"), "digest")
+        .count()
+        .groupBy(F.window("window", "1 hour"))
+        .agg(F.count("*").alias("messages_count"))
+        .select(F.col("window.start").alias("utc_hour"), "messages_count")
+    )
+    writer = counts.writeStream.format("parquet").trigger(**trigger)
+    writer.start(f"{output_dir}/closed_hours", checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return spark.read.schema(counts.schema).parquet(f"{output_dir}/closed_hours")
+
+
+JOBS = [
+    stream_chat_dedupe,
+    stream_chat_hourly,
+    stream_chat_sliding_counts,
+    stream_late_messages,
+    stream_chat_closed_hours,
+]
