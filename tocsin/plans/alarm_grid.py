@@ -1,7 +1,7 @@
 """Alarms on the gap-free grid of regions and real hours, and the features that follow from them.
 
-A region has exactly one row per hour here, however many alerts it had. Windows per region, and tables with one
-row per hour, are therefore bounded by the calendar (8,760 rows a year) and not by the volume of data.
+A region has at most one row per hour here, however many alerts it had. Tables with one row per hour are bounded
+by the calendar (8,760 rows a year) and not by the volume of data, so they may be windowed whole and broadcast.
 """
 
 from functools import reduce
@@ -82,17 +82,6 @@ def usable_links(links: DataFrame, regions: DataFrame, max_broadcast: int = MAX_
     return F.broadcast(known) if known.count() <= max_broadcast else known
 
 
-def region_hours(regions: DataFrame, hours: range) -> DataFrame:
-    """Every ``region_id`` with every ``hour_no``. The regions are dealt out to all cores before they multiply."""
-    cores = regions.sparkSession.sparkContext.defaultParallelism
-    first, last = F.lit(hours.start).cast("long"), F.lit(hours.stop - 1).cast("long")
-    return (
-        regions.select("region_id")
-        .repartition(cores, "region_id")
-        .withColumn("hour_no", F.explode(F.when(first <= last, F.sequence(first, last))))
-    )
-
-
 def national_counts(alarmed: DataFrame, hours: range) -> DataFrame:
     """The number of ``alarmed_regions`` in every ``hour_no``, calm hours included."""
     every_hour = alarmed.sparkSession.range(hours.start, hours.stop, numPartitions=1).toDF("hour_no")
@@ -103,52 +92,77 @@ def national_counts(alarmed: DataFrame, hours: range) -> DataFrame:
     )
 
 
-def lagged_grid(regions: DataFrame, links: DataFrame, alarmed: DataFrame, hours: range) -> DataFrame:
-    """Every grid cell with its ``alarm``, the local calendar and the ``LAG_FEATURES``, which use earlier hours only.
+def grid_cells(regions: DataFrame, alarmed: DataFrame, hours: range, links: DataFrame | None = None) -> DataFrame:
+    """One narrow row per ``region_id`` and ``hour_no``, with its ``alarm`` and the ``recent`` ones.
 
-    In the grid's first day the lags are incomplete, and ``has_history`` is false.
+    Bit k of ``recent`` is the alarm k hours earlier. With links there is also ``neighbor_alarm_count``, the regions
+    that list this one and were alarmed an hour earlier.
+
+    The grid is far larger than the alarms on it, so it is never sorted or joined to the links. A region's alarms
+    are packed into one integer per day, the work is done on those days, and they are unfolded last.
     """
-    # An alarm counts for the regions that its own region lists, one hour later.
-    nearby = alarmed.join(links, "region_id").select(
-        F.col("neighbor_id").alias("region_id"), (F.col("hour_no") + 1).alias("hour_no")
+    hour, day, key = F.col("hour_no"), F.col("day"), ["region_id", "day"]
+    hours_before_day_end = ((day + 1) * LAG_HOURS - 1 - hour).cast("int")
+
+    # A day's bits reach back through the day before, so they hold all lags of all its hours.
+    own_day = F.floor(hour / LAG_HOURS)
+    packed = (
+        alarmed.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+        .groupBy(*key)
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), hours_before_day_end)).alias("bits"))
+    )
+    # A fixed number of tasks, because Spark would size them by the days and not by the hours that they become.
+    tasks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_days = F.sequence(F.lit(hours.start // LAG_HOURS), F.lit(hours.stop // LAG_HOURS)).cast("array<long>")
+    days = (
+        regions.select("region_id", F.explode(all_days).alias("day"))
+        .repartition(tasks, *key)
+        .join(packed, key, "left")
+        .fillna({"bits": 0})
     )
-    nearby = nearby.where(F.col("hour_no") < hours.stop).groupBy("region_id", "hour_no").count()
-
-    # Stacked instead of joined, the three inputs meet in the one shuffle by region that the lags need anyway.
-    own_hours = Window.partitionBy("region_id").orderBy("hour_no")
-    cells = (
-        region_hours(regions, hours)
-        .unionByName(alarmed.withColumn("alarm", F.lit(1)), allowMissingColumns=True)
-        .unionByName(nearby, allowMissingColumns=True)
-        .fillna(0, ["alarm", "count"])
-        .repartition("region_id")
-        .groupBy("region_id", "hour_no")
-        .agg(F.max("alarm").alias("alarm"), F.max("count").alias("neighbor_alarm_count"))
-        .withColumn("alarm_status_lags", F.array(*[F.lag("alarm", lag).over(own_hours) for lag in LAGS]))
+
+    recent = F.call_function("shiftright", F.col("bits"), hours_before_day_end)
+    columns = ["region_id", hour, recent.bitwiseAND(1).cast("int").alias("alarm"), recent.alias("recent")]
+    if links is not None:
+        nearby = (
+            packed.join(links, "region_id")
+            .groupBy(F.col("neighbor_id").alias("region_id"), "day")
+            .agg(F.array(*[F.sum(F.getbit("bits", F.lit(lag))) for lag in LAGS]).alias("nearby"))
+        )
+        days = days.join(nearby, key, "left")
+        columns.append(F.coalesce(F.get("nearby", hours_before_day_end), F.lit(0)).alias("neighbor_alarm_count"))
+    return (
+        days.withColumn("hour_no", F.explode(F.sequence(day * LAG_HOURS, (day + 1) * LAG_HOURS - 1)))
+        .where(hour.between(hours.start, hours.stop - 1))
+        .select(*columns)
     )
 
+
+def with_lags(cells: DataFrame, alarmed: DataFrame, hours: range) -> DataFrame:
+    """Add the two wide lag arrays and the local calendar to ``grid_cells``, without a shuffle.
+
+    In the grid's first day the lags are incomplete, and ``has_history`` is false.
+    """
     day_before = Window.orderBy("hour_no").rowsBetween(-LAG_HOURS, -1)
     per_hour = (
         national_counts(alarmed, hours)
         .select("hour_no", F.reverse(F.collect_list("alarmed_regions").over(day_before)).alias("alarms_count_lags"))
         .withColumns(clock.calendar_fields(F.col("hour_no")))
     )
-    has_history = F.col("hour_no") >= hours.start + LAG_HOURS
-    return cells.join(F.broadcast(per_hour), "hour_no").withColumn("has_history", has_history)
+    return (
+        cells.join(F.broadcast(per_hour), "hour_no")
+        .withColumn("alarm_status_lags", F.array(*[F.getbit("recent", F.lit(lag)) for lag in LAGS]).cast("array<int>"))
+        .withColumn("has_history", F.col("hour_no") >= hours.start + LAG_HOURS)
+    )
 
 
 def alarm_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the alarms on a gap-free grid of regions and real hours, with local calendar fields."""
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     alarmed, hours = on_real_hours(alarmed_wall_hours(spark, data_dir))
-    return (
-        region_hours(regions, hours)
-        .withColumn("utc_hour", clock.instant_of(F.col("hour_no")))
-        .join(alarmed.withColumn("alarm", F.lit(1)), ["region_id", "hour_no"], "left")
-        .fillna({"alarm": 0})
-        .withColumns(clock.calendar_fields(F.col("hour_no")))
-        .drop("hour_no")
-    )
+    calendar = [field.alias(name) for name, field in clock.calendar_fields(F.col("hour_no")).items()]
+    utc_hour = clock.instant_of(F.col("hour_no")).alias("utc_hour")
+    return grid_cells(regions, alarmed, hours).select("region_id", utc_hour, "alarm", *calendar)
 
 
 def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +171,7 @@ def alarm_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     alarmed, hours = on_real_hours(alarmed_wall_hours(spark, data_dir))
     links = usable_links(spark.read.parquet(f"{data_dir}/region_links.parquet"), regions)
     return (
-        lagged_grid(regions, links, alarmed, hours)
+        with_lags(grid_cells(regions, alarmed, hours, links), alarmed, hours)
         .where(F.col("has_history"))
         .select(
             "region_id",
@@ -221,7 +235,7 @@ def hops_to_nearest(regions: DataFrame, links: DataFrame, alarmed: DataFrame, ho
     return (
         reduce(DataFrame.union, found)
         .where(F.col("bits") != 0)
-        .repartition(regions.sparkSession.sparkContext.defaultParallelism, "region_id", "block")
+        .repartition(int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions")), "region_id", "block")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_BLOCK - 1))))
         .withColumn("hour_no", hours.start + F.col("block") * HOURS_PER_BLOCK + F.col("bit"))
         .where((F.getbit("bits", "bit") == 1) & (F.col("hour_no") < hours.stop))

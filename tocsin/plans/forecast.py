@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.operators.statistics import OUTCOMES, evaluate
-from tocsin.plans.alarm_grid import LAG_FEATURES, LAG_HOURS, lagged_grid, on_real_hours, usable_links
+from tocsin.plans.alarm_grid import LAG_FEATURES, LAG_HOURS, grid_cells, on_real_hours, usable_links, with_lags
 from tocsin.plans.alerts import alarmed_wall_hours
 from tocsin.plans.chat import CHAT_FEATURES
 from tocsin.plans.panel import CALENDAR_FEATURES, CORE_COLUMNS, core_sources, feature_array, panel_rows
@@ -99,7 +99,7 @@ def recursive_rollout(spark: SparkSession, data_dir: str, score: Scorer | None =
 
     is_origin = (F.col("hour") == 0) | (F.col("hour_no") == hours.stop - 1)
     start = (
-        lagged_grid(regions, links, alarmed, hours)
+        with_lags(grid_cells(regions, alarmed, hours, links), alarmed, hours)
         .where(F.col("has_history") & is_origin)
         .select(F.col("hour_no").alias("origin"), "region_id", *LAG_FEATURES)
     )

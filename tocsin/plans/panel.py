@@ -41,21 +41,21 @@ class PanelSources(NamedTuple):
 
 
 def core_sources(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> PanelSources:
-    """Prepare the sources of the core panel from the raw tables. The largest, the weather, runs beside the others."""
+    """Prepare the sources of the core panel from the raw tables, side by side."""
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     with ThreadPoolExecutor() as pool:
         in_thread = inheritable_thread_target(spark)
         region_weather = pool.submit(in_thread(weather.build_region_weather), spark, data_dir, store_dir)
-
+        messages = pool.submit(in_thread(chat.chat_message_clean), spark, data_dir)
         regions = spark.read.parquet(f"{data_dir}/regions.parquet")
         links = alarm_grid.usable_links(spark.read.parquet(f"{data_dir}/region_links.parquet"), regions)
         alarmed, hours = alarm_grid.on_real_hours(alerts.alarmed_wall_hours(spark, data_dir))
-        chat_totals = (
-            chat.chat_message_clean(spark, data_dir)
-            .groupBy(clock.hour_no(F.col("posted_at")).alias("hour_no"))
-            .agg(F.count("*").alias("own_messages"), F.sum("has_threat").alias("own_threats"))
-        )
+    chat_totals = (
+        messages.result()
+        .groupBy(clock.hour_no(F.col("posted_at")).alias("hour_no"))
+        .agg(F.count("*").alias("own_messages"), F.sum("has_threat").alias("own_threats"))
+    )
     return PanelSources(regions, links, alarmed, hours, region_weather.result(), chat_totals)
 
 
@@ -69,11 +69,10 @@ def panel_cells(sources: PanelSources) -> DataFrame:
         per_hour = per_hour.withColumn("report_date", local_date).join(sources.daily_reports, "report_date", "left")
 
     # Filled gaps and shared cities make the weather larger than Spark estimates, so it must not be broadcast.
-    return (
-        alarm_grid.lagged_grid(sources.regions, sources.links, sources.alarmed, sources.hours)
-        .join(sources.weather.hint("merge"), ["region_id", "hour_no"], "left")
-        .join(F.broadcast(per_hour), "hour_no", "left")
-    )
+    # This is the only shuffle of the grid, and it comes before the wide columns are added.
+    cells = alarm_grid.grid_cells(sources.regions, sources.alarmed, sources.hours, sources.links)
+    cells = cells.join(sources.weather.hint("merge"), ["region_id", "hour_no"], "left")
+    return alarm_grid.with_lags(cells, sources.alarmed, sources.hours).join(F.broadcast(per_hour), "hour_no", "left")
 
 
 def panel_rows(sources: PanelSources, start: int | None = None) -> DataFrame:
