@@ -41,7 +41,8 @@ def test_an_export_that_another_tool_wrote_is_cleaned_and_its_copies_are_reporte
     # The rows are made up for the test.
     line = "1;;[2, 3];7;Місто;2025-01-01 10:00:00;2025-01-01 10:30:30\r\n"
     unfinished = "2;;;7;Місто;2025-01-01 11:00:00;\r\n"
-    (tmp_path / "export.csv").write_bytes(f"id;merged;originals;code;region;start;end\r\n{line * 3}{unfinished}".encode())
+    header = "id;merged;originals;code;region;start;end\r\n"
+    (tmp_path / "export.csv").write_bytes((header + 3 * line + unfinished).encode())
     with caplog.at_level(logging.INFO, "tocsin"):
         cleaned = alerts.clean_alert_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "clean"))
     assert_same_rows(cleaned.select("region_city", "duration_min", "day_name"), [("Місто", 30.5, "wednesday")])

@@ -35,7 +35,7 @@ def test_predictions_feed_the_next_step_of_their_own_origin_only(spark, links):
     steps = forecast.roll_forward(table(spark, rows, START), links, contagion, horizon=4)
     alarms = steps.where(steps.prediction == 1).select("origin", "region_id", "step")
     assert_same_rows(alarms, [(10, 1, 1), (10, 2, 2), (10, 3, 3), (11, 1, 1)])
-    last = steps.where((steps.step == 4) & (steps.region_id == 3)).select("origin", steps.alarms_count_lags[0], "note")
+    last = steps.where((steps.step == 4) & (steps.region_id == 3)).select("origin", "alarms_count_1h_ago", "note")
     assert_same_rows(last, [(10, 1, "kept"), (11, 0, "kept")])
 
 
@@ -85,7 +85,8 @@ def issue(spark, store_dir):
 
 def test_a_repeated_label_keeps_its_latest_step_and_a_skipped_one_is_absent(spark, issue, store_dir):
     def slots(origin):
-        return {row.slot: round(row.probability, 2) for row in forecast.published_slots(spark, store_dir, origin).collect()}
+        published = forecast.published_slots(spark, store_dir, origin)
+        return {row.slot: round(row.probability, 2) for row in published.collect()}
 
     autumn, spring = slots(issue("2024-10-26 21:00")), slots(issue("2025-03-29 22:00"))
     assert (len(autumn), autumn["00:00"], autumn["03:00"], autumn["23:00"]) == (24, 0.0, 0.04, 0.24)

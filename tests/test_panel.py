@@ -12,10 +12,8 @@ from tocsin.plans.panel import CORE_COLUMNS, CORE_FEATURE_NAMES, PANEL_KEY, pane
 
 
 def hours(spark, *bounds):
-    number = F.col("id")
-    return spark.range(*bounds).select(
-        F.lit(1).alias("region_id"), clock.instant_of(number).alias("utc_hour"), (number % 7 == 0).cast("int").alias("alarm")
-    )
+    hour, is_alarm = clock.instant_of(F.col("id")), F.col("id") % 7 == 0
+    return spark.range(*bounds).select(F.lit(1), hour, is_alarm.cast("int")).toDF(*PANEL_KEY, "alarm")
 
 
 def fold_hours(rows, rule):

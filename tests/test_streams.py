@@ -86,7 +86,8 @@ def test_closed_hours_do_not_depend_on_where_the_stream_was_stopped(spark, awkwa
 def test_streamed_scores_equal_the_scores_of_the_finished_panel(spark, awkward, tmp_path):
     panel, start = panel_core(spark, awkward), utc("2024-10-27 12:00")
     model = GBTClassifier(maxIter=2).fit(training.weighted_vectors(panel.withColumn("role", F.lit("train")), "weight"))
-    with store.new_version(spark, f"{tmp_path}/job/model", notes={"first_hour": clock.hour_containing(start)}) as folder:
+    notes = {"first_hour": clock.hour_containing(start)}
+    with store.new_version(spark, f"{tmp_path}/job/model", notes=notes) as folder:
         model.save(folder)
 
     rows = panel.where(F.col("utc_hour") >= start)

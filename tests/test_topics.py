@@ -113,10 +113,11 @@ def test_recent_days_equal_those_of_a_full_build(spark, archive, model_dir, dail
 def test_terms_are_kept_by_their_share_of_documents_not_by_occurrences(spark):
     texts = ["a b c b c d", "a b c d", "a b c x x x x x", "a b"]
     documents = table(spark, numbered([(text.split(),) for text in texts]), "item_no bigint, words array<string>")
-    vocabulary, counts = topics.fit_terms(documents, min_percent=50, max_percent=75)
+    vocabulary = topics.fit_vocabulary(documents, min_percent=50, max_percent=75)
+    counts = topics.term_frequencies(documents, "item_no", vocabulary)
     common, rarer = math.log(5 / 4) + 1, math.log(5 / 3) + 1
     assert_same_rows(vocabulary, [("b c", 3, common), ("a b c", 3, common), ("c d", 2, rarer), ("b c d", 2, rarer)])
-    assert_same_rows(counts.where(counts.term == "b c").drop("term"), [(1, 2), (2, 1), (3, 1)])
+    assert_same_rows(counts.where(counts.term == "b c").select("item_no", "tf"), [(1, 2), (2, 1), (3, 1)])
 
 
 def sparse_rows(spark, matrix):

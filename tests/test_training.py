@@ -80,7 +80,7 @@ def test_training_rows_of_one_class_give_that_class(sides, vectors, alarm):
         training.fit_linear(alike, LogisticRegression(), 1.0),
         training.fit_linear(alike, LinearSVC(tol=1e-4), 1.0),
         training.grow_tree(alike, 3, "gini", 10, "all"),
-        *training.fit_boosting_grid(alike, [{"max_trees": 2, "max_depth": 2, "learning_rate": 0.1}]),
+        *training.fit_boosting_grid(alike, [{"max_trees": 2, "max_depth": 2, "learning_rate": 0.1}], stopping={}),
     ]
     assert_same_rows(training.counted_predictions(models, vectors).select("prediction").distinct(), [(alarm,)])
 

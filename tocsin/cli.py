@@ -65,7 +65,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     raw.add_argument("--input", required=True, help="folder of the raw tables")
     kept.add_argument("--store", required=True, help="folder in which stores and models are kept between runs")
     start.add_argument("--start", type=local_time, required=True, help="the first hour wanted")
-    now.add_argument("--now", type=local_time, default=datetime.now(UTC), help="the current time (default: the clock's)")
+    now.add_argument("--now", type=local_time, default=datetime.now(UTC), help="a time to use instead of the clock")
     output.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are printed")
 
     parser = ArgumentParser(prog="tocsin", description="Hourly air-alert analytics and forecasting on Spark.")

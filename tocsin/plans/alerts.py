@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 
 TREE_SCHEMA = """
     entry_no bigint, state_id string, state_name string,
-    districts array<struct<area_id string, area_name string, communities array<struct<area_id string, area_name string>>>>
+    districts array<struct<
+        area_id string, area_name string, communities array<struct<area_id string, area_name string>>
+    >>
 """
 EXPORT_SCHEMA = """
     alert_id bigint, merged_id bigint, original_alarms string, old_region_code int, region_city string,

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,10 +68,11 @@ def clean_messages(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     without_links = F.regexp_replace(F.lower("text"), LINK_PATTERN, "")
     plain = F.regexp_replace(without_links, MENTION_DIGIT_OR_SYMBOL_PATTERN, "")
     split = messages.withColumn("words", F.regexp_extract_all(plain, F.lit(LONG_WORD_PATTERN), 0))
+    names_a_threat = reduce(or_, [F.col("clean_text").contains(stem) for stem in THREAT_STEMS])
     return (
         apply_lexicon(split, MESSAGE_KEY, lexicon, "chat_stop")
         .withColumn("clean_text", F.array_join("words", " "))
-        .withColumn("has_threat", F.col("clean_text").rlike("|".join(THREAT_STEMS)).cast("int"))
+        .withColumn("has_threat", names_a_threat.cast("int"))
     )
 
 
@@ -278,19 +281,23 @@ def chat_store_update(
 
     table, vocabulary_table = f"{store_dir}/chat", f"{store_dir}/chat_vocabulary"
     notes = store.read_manifest(spark, table)["notes"]
-    posting_hour = clock.hour_no(F.col("posted_at"))
+    posts = posts.withColumn("hour_no", clock.hour_no(F.col("posted_at")))
+    all_messages = None
     for received, high_water in store.pending_increments(posts, "received_at", notes, increments):
         if not store.read_manifest(spark, vocabulary_table)["version"]:
-            save_vocabulary(ordered_messages(posts, lexicon), vocabulary_table)
+            all_messages = ordered_messages(posts, lexicon)
+            save_vocabulary(all_messages, vocabulary_table)
         vocabulary = spark.read.parquet(store.current_folder(spark, vocabulary_table))
 
         # New posts may repeat old ones, so their hours are recounted from all posts. The first bounds the scan.
-        touched = received.select(posting_hour.alias("hour_no")).distinct().checkpoint()
-        first_hour = F.lit(touched.agg(F.min("hour_no")).first()[0])
-        affected = posts.where(F.col("posted_at") >= clock.instant_of(first_hour)).join(
-            F.broadcast(touched), posting_hour == F.col("hour_no"), "left_semi"
-        )
-        recounted = hourly_totals(ordered_messages(affected, lexicon), vocabulary)
+        touched = received.select("hour_no").distinct().checkpoint()
+        if all_messages is None:
+            since = clock.instant_of(F.lit(touched.agg(F.min("hour_no")).first()[0]))
+            affected = posts.where(F.col("posted_at") >= since).join(F.broadcast(touched), "hour_no", "left_semi")
+            messages = ordered_messages(affected, lexicon)
+        else:
+            messages = all_messages.join(F.broadcast(touched), "hour_no", "left_semi")
+        recounted = hourly_totals(messages, vocabulary)
 
         stored = store.read_current(spark, table, CHAT_SCHEMA).select(*HOUR_TOTALS)
         totals = stored.join(F.broadcast(touched), "hour_no", "left_anti").unionByName(recounted).checkpoint()

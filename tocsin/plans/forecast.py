@@ -38,48 +38,59 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
     origin; further columns are handed to every step unchanged. Regions affect each other, so steps run in turn, but
     each is spread over all regions and origins. It is written to the shared folder before the next begins, so that
     losing an executor costs one step. Regions that are not being forecast from an origin count as calm.
+
+    The scorer sees both lag arrays, but they would be most of what a step writes. Between steps a region's own lags
+    are therefore the bits of ``history``, the newest lowest, and the country's are the JSON text ``country``, which
+    is equal in all rows of an origin and compresses away. Of the two the result keeps ``alarms_count_1h_ago``.
     """
     spark, key = start.sparkSession, ["region_id", "origin"]
     folder = store.scratch_dir(spark)
-    has_all_lags = (
-        (F.size(F.array_compact("alarm_status_lags")) == LAG_HOURS)
-        & (F.size(F.array_compact("alarms_count_lags")) == LAG_HOURS)
-        & F.col("neighbor_alarm_count").isNotNull()
-    )
-    prediction = F.when(has_all_lags, F.col("prediction")).otherwise(F.raise_error("A forecast step has a null lag."))
-    kept_columns = [*map(F.col, start.columns), F.col("raw_probability"), prediction.cast("int").alias("prediction")]
-    an_hour_later = {
-        "alarm_status_lags": F.slice(F.array_prepend("alarm_status_lags", F.col("prediction")), 1, LAG_HOURS),
-        "alarms_count_lags": F.slice(F.array_prepend("alarms_count_lags", F.col("alarmed_regions")), 1, LAG_HOURS),
-        "neighbor_alarm_count": F.coalesce("count", F.lit(0)),
-    }
-
-    state, tasks = start, None
+    history, prediction = F.col("history"), F.col("prediction")
+    own_lags = F.array(*[F.getbit(history, F.lit(index)) for index in range(LAG_HOURS)]).cast("array<int>")
+    country_lags = F.slice(F.array_prepend(F.from_json("country", "array<bigint>"), F.col("alarmed")), 1, LAG_HOURS)
+    has_null_lag = history.isNull() | F.col("country").contains("null") | F.col("neighbor_alarm_count").isNull()
+    checked = F.when(has_null_lag, F.raise_error("A forecast step has a null lag.")).otherwise(prediction)
+    written = [
+        *start.drop("alarm_status_lags", "alarms_count_lags").columns,
+        "history",
+        "country",
+        F.col("alarms_count_lags")[0].alias("alarms_count_1h_ago"),
+        "raw_probability",
+        checked.cast("int").alias("prediction"),
+    ]
+
+    packed_history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: 2 * bits + alarm)
+    state = start.withColumns({"history": packed_history, "country": F.to_json("alarms_count_lags")})
     for step in range(horizon + 1):
-        scored = score(state.withColumn("step", F.lit(step))).select(*kept_columns)
+        scored = score(state.withColumn("step", F.lit(step))).select(*written)
         scored.write.parquet(f"{folder}/step={step}")
         scored = spark.read.schema(scored.schema).parquet(f"{folder}/step={step}")
-        if tasks is None:
+        if step == 0:
             # Scoring costs more per byte than Spark assumes, so tasks are sized by rows.
             rows, cores = scored.count(), spark.sparkContext.defaultParallelism
-            tasks = max(1, min(math.ceil(rows / 5_000), cores), math.ceil(rows / 500_000))
+            tasks = max(1, min(math.ceil(rows / 10_000), cores), math.ceil(rows / 1_000_000))
 
         nearby = (
-            scored.where(F.col("prediction") == 1)
+            scored.where(prediction == 1)
             .join(links, "region_id")
             .groupBy(F.col("neighbor_id").alias("region_id"), "origin")
             .count()
         )
         # At most one row per hour of the calendar, whereas a shuffle would send a whole origin to one task.
-        countrywide = scored.groupBy("origin").agg(F.sum("prediction").alias("alarmed_regions"))
+        countrywide = (
+            scored.groupBy("origin", "country")
+            .agg(F.sum(prediction).alias("alarmed"))
+            .select("origin", country_lags.alias("alarms_count_lags"), F.to_json(country_lags).alias("country"))
+        )
         state = (
-            scored.repartition(tasks, *key)
+            scored.withColumn("history", (2 * history + prediction) % 2**LAG_HOURS)
+            .drop("country", "raw_probability", "prediction")
+            .repartition(tasks, *key)
             .join(nearby.hint("shuffle_hash"), key, "left")
             .join(F.broadcast(countrywide), "origin")
-            .withColumns(an_hour_later)
-            .drop("raw_probability", "prediction", "count", "alarmed_regions")
+            .withColumns({"alarm_status_lags": own_lags, "neighbor_alarm_count": F.coalesce("count", F.lit(0))})
         )
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).drop("history", "country")
 
 
 def fixed_rule(region_count: int) -> Scorer:
@@ -109,7 +120,7 @@ def recursive_rollout(spark: SparkSession, data_dir: str, score: Scorer | None =
         "step",
         clock.instant_of(F.col("origin") + F.col("step")).alias("utc_hour"),
         "neighbor_alarm_count",
-        F.col("alarms_count_lags")[0].alias("alarms_count_1h_ago"),
+        "alarms_count_1h_ago",
         "raw_probability",
         "prediction",
     )

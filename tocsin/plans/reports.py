@@ -24,6 +24,8 @@ ARTICLE_SCHEMA = "url string, article_id bigint, report_date date, title string,
 PARTS_SCHEMA = "title string, dateline string, content string, published_time string, links array<string>, error string"
 
 ITEMS_PER_FILE = 500
+# Copies of one text compress to almost nothing, so a limit on bytes alone could leave them all to one reading task.
+STORE_FILES = {"maxRecordsPerFile": 5000}
 NO_TITLE = "no title"
 # The dateline element also serves other purposes; it holds a date if it names a year of this decade.
 DATELINE_HINT = "202"
@@ -304,7 +306,7 @@ def report_store_update(spark: SparkSession, data_dir: str, store_dir: str | Non
         count, last_date = seed.agg(F.count("*"), F.max("report_date")).first()
         notes = {"last_id": count, "pages_since": str(last_date or clock.FIRST_DAY)}
         with store.new_version(spark, table, notes=notes) as folder:
-            seed.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            seed.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
 
     notes = store.read_manifest(spark, table)["notes"]
     for fetched, high_water in store.pending_increments(pages, "fetch_no", notes, count=1):
@@ -315,7 +317,7 @@ def report_store_update(spark: SparkSession, data_dir: str, store_dir: str | Non
         )
         progress = high_water | {"last_id": notes["last_id"] + added.count()}
         with store.new_version(spark, table, notes=progress) as folder:
-            added.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            added.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
     return store.read_current(spark, table, ARTICLE_SCHEMA).drop("period")
 
 

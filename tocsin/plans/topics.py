@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,6 @@ from tocsin.sources import store
 
 log = logging.getLogger(__name__)
 
-PHRASE_SIZES = (2, 3)
 # A phrase is a term if it occurs in this range of per cent of the reports.
 MIN_PERCENT, MAX_PERCENT = 5, 95
 # This many of the shortest and of the longest reports are kept out of model fitting.
@@ -113,43 +112,56 @@ def with_phrase_words(reports: DataFrame) -> DataFrame:
     return reports.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1)).drop("tokens")
 
 
-def fit_terms(
-    documents: DataFrame, min_percent: int = MIN_PERCENT, max_percent: int = MAX_PERCENT
-) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary (``term``, ``df`` and smoothed ``idf``), and each candidate term's ``tf`` per ``item_no``.
+def fit_vocabulary(documents: DataFrame, min_percent: int = MIN_PERCENT, max_percent: int = MAX_PERCENT) -> DataFrame:
+    """The phrases in the given share of the documents, as ``term`` with their ``df`` and smoothed ``idf``.
 
-    A phrase cannot be in more documents than it has occurrences, so a plain count first rules out the long tail of
-    rare ones, and only the others are shuffled per document. MLlib's ``IDF`` is of no use here, because it gives a
-    term that is found everywhere no weight.
+    Each document lists its distinct phrases in its own row, so only partial counts per phrase are shuffled.
+    MLlib's ``IDF`` is of no use here, because it gives a term that is found everywhere no weight.
     """
-    total = documents.count()
-    phrases = explode_phrases(documents, "item_no", PHRASE_SIZES)
-    frequent = phrases.groupBy("term").count().where(100 * F.col("count") >= min_percent * total).checkpoint()
-    is_small = frequent.count() <= MAX_BROADCAST_TERMS
 
-    counts = (
-        phrases.join(F.broadcast(frequent) if is_small else frequent, "term", "left_semi")
-        .groupBy("item_no", "term")
-        .agg(F.count("*").alias("tf"))
-        .checkpoint()
-    )
-    vocabulary = (
-        counts.groupBy("term")
+    def extended(phrases: Column, length: int) -> Column:
+        next_words = F.slice("words", length, F.size("words"))
+        return F.zip_with(phrases, next_words, lambda phrase, word: F.concat(phrase, F.lit(" "), word))
+
+    total = documents.count()
+    return (
+        documents.withColumn("pairs", extended(F.col("words"), 2))
+        .select(F.explode(F.array_union("pairs", extended(F.col("pairs"), 3))).alias("term"))
+        .where(F.col("term").isNotNull())
+        .groupBy("term")
         .agg(F.count("*").alias("df"))
         .where((100 * F.col("df")).between(min_percent * total, max_percent * total))
         .withColumn("idf", F.log((1 + total) / (1 + F.col("df"))) + 1)
     )
-    return F.broadcast(vocabulary) if is_small else vocabulary, counts
+
+
+def term_frequencies(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """``tf`` per document and known term, with the vocabulary's columns.
+
+    Documents are partitioned by their key while they are still single rows. Counting their phrases, and whatever
+    is done per document afterwards, then needs no shuffle of the far more numerous phrases.
+    """
+    if vocabulary.count() <= MAX_BROADCAST_TERMS:
+        vocabulary = F.broadcast(vocabulary)
+    tasks = max(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism)
+    return (
+        explode_phrases(documents.repartition(tasks, key), key, sizes=[2, 3])
+        .join(vocabulary, "term")
+        .groupBy(key, *vocabulary.columns)
+        .agg(F.count("*").alias("tf"))
+    )
 
 
 def report_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each report by normalised TF-IDF weights of its two- and three-word phrases."""
     store.ensure_checkpoint_dir(spark)
     documents = with_phrase_words(report_tokens(spark, data_dir)).select("item_no", "words").checkpoint()
-    vocabulary, counts = fit_terms(documents)
+    vocabulary = fit_vocabulary(documents).checkpoint()
     raw_weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw_weight * raw_weight).over(Window.partitionBy("item_no")))
-    return counts.join(vocabulary, "term").select("item_no", "term", "tf", "df", (raw_weight / length).alias("weight"))
+    return term_frequencies(documents, "item_no", vocabulary).select(
+        "item_no", "term", "tf", "df", (raw_weight / length).alias("weight")
+    )
 
 
 def report_ngram_extremes(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -167,15 +179,12 @@ def report_ngram_extremes(spark: SparkSession, data_dir: str, count: int = 20) -
 # The topic model
 
 
-def tfidf_vectors(documents: DataFrame, key: str, counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every document's sparse unit vector as ``indices`` and ``weights``; both are empty if no term is known.
-
-    ``terms`` is a model's vocabulary, whose size was checked when it was fitted.
-    """
+def tfidf_vectors(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame:
+    """Replace ``words`` by a sparse unit vector of ``indices`` and ``weights``; both are empty if no term is known."""
     entry = F.struct("term_index", (F.col("tf") * F.col("idf")).alias("weight"))
     length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda squares, weight: squares + weight * weight))
     weighed = (
-        counts.join(F.broadcast(terms), "term")
+        term_frequencies(documents, key, terms)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumn("length", length)
@@ -276,16 +285,15 @@ def fit_topic_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     store.ensure_checkpoint_dir(spark)
     corpus = fitting_corpus(report_tokens(spark, data_dir), ["item_no", "report_date", "tokens"])
     documents = with_phrase_words(corpus).drop("copies").checkpoint()
-    vocabulary, counts = fit_terms(documents)
 
-    terms = vocabulary.select("term", "idf").limit(MAX_BROADCAST_TERMS + 1).toArrow().sort_by("term")
+    terms = fit_vocabulary(documents).select("term", "idf").limit(MAX_BROADCAST_TERMS + 1).toArrow().sort_by("term")
     width = terms.num_rows
     if not width:
         raise ValueError("There are too few distinct reports to fit topics on.")
     if width > MAX_BROADCAST_TERMS:
         raise ValueError(f"A topic model cannot have more than {MAX_BROADCAST_TERMS} terms; narrow the vocabulary.")
     terms = terms.append_column("term_index", pa.array(range(width), pa.int32()))
-    vectors = tfidf_vectors(documents, "item_no", counts, spark.createDataFrame(terms)).checkpoint()
+    vectors = tfidf_vectors(documents, "item_no", spark.createDataFrame(terms)).checkpoint()
 
     with ThreadPoolExecutor() as pool:
         centres = pool.submit(inheritable_thread_target(spark)(cluster_centres), vectors, width)
@@ -317,16 +325,9 @@ def apply_topic_model(documents: DataFrame, key: str, model: DataFrame) -> DataF
         rows = zip(indices, weights, strict=True)
         return pd.Series([(weight[:, None] * matrix.value[index]).sum(axis=0) + offset for index, weight in rows])
 
-    terms = model.select("term", "term_index", "idf")
-    counts = (
-        explode_phrases(documents, key, PHRASE_SIZES)
-        .join(F.broadcast(terms), "term", "left_semi")
-        .groupBy(key, "term")
-        .agg(F.count("*").alias("tf"))
-    )
     closeness = F.slice("projected", 1, centres.shape[1])
     return (
-        tfidf_vectors(documents, key, counts, terms)
+        tfidf_vectors(documents, key, model.select("term", "term_index", "idf"))
         .withColumn("projected", project("indices", "weights"))
         .withColumn("cluster", (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int"))
         .withColumn("components", F.slice("projected", centres.shape[1] + 1, loadings.shape[1]))

@@ -45,7 +45,6 @@ STUDY_BOOSTING = {
     "featureSubsetStrategy": "0.8",
     "weightCol": "weight",
     "seed": SEED,
-    **EARLY_STOPPING,
 }
 STUDY_TREE = {"maxDepth": 10, "minInstancesPerNode": 50, "weightCol": "weight", "seed": SEED}
 
@@ -127,7 +126,7 @@ def holdout_model(panel: DataFrame) -> tuple[Model, DataFrame]:
     """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
     rows = holdout(panel)
     train = weighted_vectors(rows.where(F.col("role") == "train"), "rounded_class_weight").persist()
-    model = GBTClassifier(**STUDY_BOOSTING).fit(train)
+    model = GBTClassifier(**STUDY_BOOSTING, **EARLY_STOPPING).fit(train)
     train.unpersist()
     log.info("Boosting grew %d of %d trees.", model.getNumTrees, model.getMaxIter())
     return model, rows.where(F.col("role") == "test").drop("role")
@@ -217,9 +216,12 @@ def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFra
     )
 
 
-def boosted_trees_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_validation(spark: SparkSession, data_dir: str, stop_early: bool = True) -> DataFrame:
     """Validate class-weighted boosted trees on time folds."""
-    return validate(panel_core(spark, data_dir), GBTClassifier(**STUDY_BOOSTING), "rounded_class_weight")
+    boosting = GBTClassifier(**STUDY_BOOSTING)
+    if stop_early:
+        boosting.setParams(**EARLY_STOPPING)
+    return validate(panel_core(spark, data_dir), boosting, "rounded_class_weight")
 
 
 def decision_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +265,7 @@ def rank_candidates(metrics: DataFrame, grid: dict[str, list]) -> DataFrame:
     )
 
 
-def fit_boosting_grid(train: DataFrame, candidates: Sequence[dict], stopping: dict = EARLY_STOPPING) -> list[Model]:
+def fit_boosting_grid(train: DataFrame, candidates: Sequence[dict], stopping: dict) -> list[Model]:
     """One boosted model per candidate. A fit that stopped within a lower tree limit also serves that limit."""
     models, latest = {}, {}
     for number, chosen in sorted(enumerate(candidates), key=lambda item: -item[1]["max_trees"]):
@@ -281,19 +283,21 @@ def boosted_trees_grid_search(
     store_dir: str | None = None,
     grid: dict[str, list] = BOOSTING_GRID,
     rule: FoldRule = SHARED_FOLDS,
+    stop_early: bool = True,
 ) -> DataFrame:
     """Tune boosted trees over 12 combinations of settings, then refit the best on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
     panel = panel_core(spark, data_dir, store_dir)
+    stopping = EARLY_STOPPING if stop_early else {}
 
     def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
-        return counted_predictions(fit_boosting_grid(train, combinations(grid)), vectors)
+        return counted_predictions(fit_boosting_grid(train, combinations(grid), stopping), vectors)
 
     ranking = rank_candidates(cross_validate(panel, rule, "weight", fit_and_count), grid)
     if best := ranking.where(F.col("place") == 1).first():
         everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "weight").checkpoint()
         with store.new_version(spark, f"{store_dir}/tuned_boosting") as folder:
-            fit_boosting_grid(everything, [best.asDict()])[0].save(folder)
+            fit_boosting_grid(everything, [best.asDict()], stopping)[0].save(folder)
     return ranking.select(*grid, *RANKING)
 
 

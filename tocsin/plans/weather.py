@@ -234,8 +234,8 @@ def weather_store_update(
 # The grid of regions and real hours
 
 
-def current_weather(latest: DataFrame, pulled: DataFrame) -> DataFrame:
-    """What a fully loaded store would hold, from ``latest_readings`` and the pulls' ``newest_per_hour``.
+def current_weather(readings: DataFrame) -> DataFrame:
+    """What a fully loaded store would hold, from the union of ``latest_readings`` and the pulls' ``newest_per_hour``.
 
     Both are merged in the one sort by city that filling the history needs anyway. Pulled rows neither give nor
     take a filled value, and a history row next to a pulled one of the same hour is dropped.
@@ -249,8 +249,7 @@ def current_weather(latest: DataFrame, pulled: DataFrame) -> DataFrame:
         filled[name] = F.when(is_pulled, F.col(name)).otherwise(last_in_history)
     has_rival = hour.eqNullSafe(F.lag(hour).over(by_city)) | hour.eqNullSafe(F.lead(hour).over(by_city))
     return (
-        latest.unionByName(pulled, allowMissingColumns=True)
-        .withColumns(filled | {"wins": is_pulled | ~has_rival})
+        readings.withColumns(filled | {"wins": is_pulled | ~has_rival})
         .where(F.col("wins"))
         .select("city", "local_hour", *MEASURES)
     )
@@ -337,11 +336,12 @@ def build_region_weather(spark: SparkSession, data_dir: str, store_dir: str) ->
     pulls = spark.read.parquet(f"{data_dir}/weather_pulls.parquet")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
 
-    latest = latest_readings(history).drop("copies").checkpoint()
-    fit_category_codes(latest, f"{store_dir}/category_codes")
+    pulled = newest_per_hour(flatten_pulls(pulls))
+    readings = latest_readings(history).unionByName(pulled, allowMissingColumns=True)
+    readings = readings.select("city", "local_hour", "pull_id", *MEASURES).checkpoint()
+    fit_category_codes(readings.where(F.col("pull_id").isNull()), f"{store_dir}/category_codes")
     codes = spark.read.parquet(store.current_folder(spark, f"{store_dir}/category_codes"))
-    cities = city_hours(current_weather(latest, newest_per_hour(flatten_pulls(pulls))))
-    return region_weather(cities, regions, codes)
+    return region_weather(city_hours(current_weather(readings)), regions, codes)
 
 
 def weather_hour_grid(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

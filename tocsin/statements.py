@@ -1,8 +1,8 @@
 """Plain DuckDB SQL for the jobs whose results can be stated exactly.
 
-Each ``sql/<name>.sql`` lies beside the job of that name and may select from the raw tables and from other
-statements. They spell out what a job returns with no regard for scale, and the tests hold the jobs to them.
-Instants come out as plain timestamps in UTC.
+Each ``sql/<name>.sql`` belongs to the job of that name in the same package, and may select from the raw tables and
+from other statements. They spell out what a job returns with no regard for scale, and the tests hold the jobs to
+them. Instants come out as plain timestamps in UTC.
 """
 
 import re

@@ -37,10 +37,11 @@ def append_unseen(posts: DataFrame, table: str, batch_id: int) -> DataFrame:
 
     manifest = store.read_manifest(spark, table)
     if batch_id > manifest["notes"].get("batch_id", -1):
-        stored = store.read_current(spark, table, MESSAGE_SCHEMA, weeks)
+        since = clock.instant_of(F.lit(first_hour))
+        stored = store.read_current(spark, table, MESSAGE_SCHEMA, weeks).where(F.col("posted_at") >= since)
         unseen = (
             complete.distinct()
-            .join(stored.where(F.col("posted_at") >= clock.instant_of(F.lit(first_hour))), complete.columns, "left_anti")
+            .join(stored, complete.columns, "left_anti")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         fragmented = [week for week in weeks if len(manifest["partitions"].get(str(week), [])) >= MAX_APPENDS_PER_WEEK]
