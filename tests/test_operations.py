@@ -104,7 +104,7 @@ def command(spark, sample, deployment, full_panel, tmp_path_factory):
 
     def run(name, *options):
         output = str(tmp_path_factory.mktemp(name) / "result")
-        inputs = [] if name == "current" else ["--input", sample]
+        inputs = [] if name in ("current", "read") else ["--input", sample]
         assert main([name, *inputs, "--store", deployment, "--output", output, *options]) == 0
         return spark.read.parquet(output)
 
@@ -134,6 +134,18 @@ def test_neither_a_panel_nor_a_model_is_made_from_nothing(spark, empty, panel):
         operations.fit_alarm_model(panel.limit(0))
 
 
+def test_stores_are_read_by_inclusive_range_with_either_end_open(command):
+    def span(name, column, *options):
+        (bounds,) = tuples(command("read", name, *options).agg(F.min(column), F.max(column)))
+        return [str(bound) for bound in bounds]
+
+    both = ("--start", WEEK_START, "--end", NOW)
+    assert span("weather", "local_hour", *both) == ["2025-03-30 13:00:00", "2025-04-06 12:00:00"]
+    assert span("chat", "utc_hour", "--start", WEEK_START) == ["2025-03-30 10:00:00", span("chat", "utc_hour")[1]]
+    first, last = span("reports", "report_date", "--end", WEEK_START)
+    assert first == span("reports", "report_date")[0] and last <= "2025-03-30"
+
+
 def test_the_panel_from_the_stores_equals_the_full_build(command, full_panel):
     recent = command("panel", "--start", WEEK_START, "--now", NOW)
     assert_same_rows(recent, full_panel.where(F.col("utc_hour") >= utc("2025-03-30 10:00")))

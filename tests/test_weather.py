@@ -102,7 +102,7 @@ def test_a_city_shared_by_many_regions_is_multiplied_in_many_tasks(spark):
     regions = table(spark, [(region, "Alpha") for region in range(40)], "region_id bigint, city string")
     rows = weather.region_weather(cities, regions, table(spark, [], "field string, value string, code int"))
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 800 * 40 and len(sizes) == spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 800 * 40 and len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_the_summary_describes_every_measure(spark, sample):

@@ -78,6 +78,10 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
 
     command("setup", parents=[raw, kept, output], help="fill the stores and fit vocabulary, codes and topics")
     command("refresh", parents=[raw, kept, output], help="bring the four stores up to date and describe them")
+    read = command("read", parents=[kept, output], help="give a store's rows of a time range")
+    read.add_argument("name", choices=operations.STORES)
+    read.add_argument("--start", type=local_time, help="the first hour wanted (default: the earliest)")
+    read.add_argument("--end", type=local_time, help="the last hour wanted (default: the latest)")
     command("panel", parents=[raw, kept, start, now, output], help="build recent panel rows from the stores")
     retrain = command("retrain", parents=[raw, kept, now, output], help="weekly: fit a model, keep it if it is better")
     retrain.add_argument("--all-trees", action="store_true", help="do not stop boosting early")
@@ -110,6 +114,9 @@ def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.command == "refresh":
         operations.refresh_stores(spark, args.input, args.store)
         return operations.describe_stores(spark, args.store)
+    if args.command == "read":
+        bounds = [moment and clock.hour_containing(moment) for moment in (args.start, args.end)]
+        return operations.read_store(spark, args.store, args.name, *bounds)
 
     now = clock.hour_containing(args.now)
     if args.command == "forecast":

@@ -272,7 +272,7 @@ def chat_store_update(
 
     The store keeps every hour's own totals beside the features. A late message therefore costs a recount of its
     hour alone, and rolling values continue across increments. The first load fits a vocabulary unless one has
-    been saved; it is applied as saved ever after.
+    been saved. It is applied as saved, and should someone save another, all hours are counted again.
     """
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
@@ -281,6 +281,9 @@ def chat_store_update(
 
     table, vocabulary_table = f"{store_dir}/chat", f"{store_dir}/chat_vocabulary"
     notes = store.read_manifest(spark, table)["notes"]
+    if notes.get("vocabulary_version") != store.read_manifest(spark, vocabulary_table)["version"]:
+        notes = {}
+
     posts = posts.withColumn("hour_no", clock.hour_no(F.col("posted_at")))
     all_messages = None
     for received, high_water in store.pending_increments(posts, "received_at", notes, increments):
@@ -307,7 +310,10 @@ def chat_store_update(
             .withColumn("period", F.trunc(clock.date_of(F.col("hour_no")), "year"))
         )
         years = store.read_manifest(spark, table)["partitions"]
-        progress = high_water | {"last_hour": totals.agg(F.max("hour_no")).first()[0]}
+        progress = high_water | {
+            "last_hour": totals.agg(F.max("hour_no")).first()[0],
+            "vocabulary_version": store.read_manifest(spark, vocabulary_table)["version"],
+        }
         with store.new_version(spark, table, replaces=years, notes=progress) as folder:
             features.write.partitionBy("period").parquet(folder)
     return store.read_current(spark, table, CHAT_SCHEMA).select("utc_hour", *CHAT_FEATURES, "term_counts")

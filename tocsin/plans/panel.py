@@ -106,7 +106,11 @@ def panel_core(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 
 def feature_panel_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build and write the whole model panel, saving the category codes, vocabulary and topics that it used."""
+    """Build and write the whole model panel from alerts, weather, chat and reports.
+
+    Category codes, vocabulary and topics are fitted and saved unless they have been, so that the panel's columns
+    keep the meaning that the stores and a stored model know.
+    """
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     posts = spark.read.parquet(f"{data_dir}/chat_messages.parquet")
@@ -117,7 +121,8 @@ def feature_panel_build(spark: SparkSession, data_dir: str, store_dir: str | Non
         report_days = pool.submit(in_thread(topic_windows.report_daily_features), spark, data_dir, store_dir)
         sources = core_sources(spark, data_dir, store_dir)
         messages = chat.ordered_messages(posts, lexicon)
-        chat.save_vocabulary(messages, f"{store_dir}/chat_vocabulary")
+        if not store.read_manifest(spark, f"{store_dir}/chat_vocabulary")["version"]:
+            chat.save_vocabulary(messages, f"{store_dir}/chat_vocabulary")
         vocabulary = spark.read.parquet(store.current_folder(spark, f"{store_dir}/chat_vocabulary"))
         sources = sources._replace(
             weather=sources.weather.checkpoint(), chat_totals=chat.hourly_totals(messages, vocabulary).checkpoint()

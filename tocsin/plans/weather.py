@@ -73,6 +73,7 @@ UNKNOWN_CODE = -1
 PULL_ORDER = ["fetched_at", "pull_id", "hour_no"]
 TEMPERATURE_CARRY_HOURS = 12
 FEW_REGIONS_PER_CITY = 16
+CITY_SALTS = 256
 WARM_ABOVE = 10
 
 
@@ -320,17 +321,27 @@ def fit_category_codes(latest: DataFrame, table: str) -> None:
 
 def region_weather(cities: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
     """Encode the categories of ``city_hours`` and give each region the hours of its city."""
-    # A city's hours lie together, so if many regions share one they are dealt out before they are multiplied.
-    if not regions.groupBy("city").count().where(F.col("count") > FEW_REGIONS_PER_CITY).isEmpty():
-        cities = cities.repartition(regions.sparkSession.sparkContext.defaultParallelism, "city", "hour_no")
     for name in CATEGORIES:
         lookup = codes.where(F.col("field") == name).select("value", "code").toDF(name, f"{name}_code")
         cities = cities.join(lookup, name, "left").fillna({f"{name}_code": UNKNOWN_CODE})
-    return cities.join(regions.select("region_id", "city"), "city").drop("city")
+
+    city_of_region = regions.select("region_id", "city")
+    if regions.groupBy("city").count().where(F.col("count") > FEW_REGIONS_PER_CITY).isEmpty():
+        return cities.join(city_of_region, "city").drop("city")
+
+    # A city's hours lie in one task. Where many regions share a city, its hours are dealt out before they multiply.
+    tasks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_every_salt = city_of_region.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CITY_SALTS - 1))))
+    return (
+        cities.withColumn("salt", F.pmod("hour_no", F.lit(CITY_SALTS)).cast("int"))
+        .repartition(tasks, "city", "salt")
+        .join(with_every_salt.hint("merge"), ["city", "salt"])
+        .drop("city", "salt")
+    )
 
 
 def build_region_weather(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """All ``region_weather`` from the raw tables. The category codes are fitted, saved and applied as saved."""
+    """All ``region_weather`` from the raw tables. Category codes are applied as saved, and fitted first if none are."""
     store.ensure_checkpoint_dir(spark)
     history = spark.read.parquet(f"{data_dir}/weather_history.parquet")
     pulls = spark.read.parquet(f"{data_dir}/weather_pulls.parquet")
@@ -339,7 +350,8 @@ def build_region_weather(spark: SparkSession, data_dir: str, store_dir: str) ->
     pulled = newest_per_hour(flatten_pulls(pulls))
     readings = latest_readings(history).unionByName(pulled, allowMissingColumns=True)
     readings = readings.select("city", "local_hour", "pull_id", *MEASURES).checkpoint()
-    fit_category_codes(readings.where(F.col("pull_id").isNull()), f"{store_dir}/category_codes")
+    if not store.read_manifest(spark, f"{store_dir}/category_codes")["version"]:
+        fit_category_codes(readings.where(F.col("pull_id").isNull()), f"{store_dir}/category_codes")
     codes = spark.read.parquet(store.current_folder(spark, f"{store_dir}/category_codes"))
     return region_weather(city_hours(current_weather(readings)), regions, codes)
 

@@ -150,7 +150,8 @@ def pending_increments(source: DataFrame, arrival: str, notes: dict, count: int)
     pending, rows_seen = source, 0
     if "high_water" in notes:
         is_loaded = arrived <= F.lit(notes["high_water"]).cast(arrival_type)
-        if source.where(is_loaded).count() == notes["rows_seen"]:
+        # Counted as a difference, because neither count has to read a column of the old files.
+        if source.count() - source.where(~is_loaded).count() == notes["rows_seen"]:
             pending, rows_seen = source.where(~is_loaded), notes["rows_seen"]
 
     first, last = pending.agg(F.min(arrived), F.max(arrived)).first()
