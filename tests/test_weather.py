@@ -98,7 +98,7 @@ def test_codes_follow_code_point_order_and_unknown_values_get_minus_one(spark, t
 
 def test_a_city_shared_by_many_regions_is_multiplied_in_many_tasks(spark):
     hours = spark.range(800, numPartitions=1).toDF("hour_no")
-    cities = hours.withColumns(dict.fromkeys(("city", "preciptype", "conditions"), F.lit("Alpha")))
+    cities = hours.withColumns(dict.fromkeys(("city", "preciptype", "conditions"), F.lit("Alpha"))).checkpoint()
     regions = table(spark, [(region, "Alpha") for region in range(40)], "region_id bigint, city string")
     rows = weather.region_weather(cities, regions, table(spark, [], "field string, value string, code int"))
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]

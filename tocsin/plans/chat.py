@@ -302,7 +302,7 @@ def chat_store_update(
             messages = all_messages.join(F.broadcast(touched), "hour_no", "left_semi")
         recounted = hourly_totals(messages, vocabulary)
 
-        stored = store.read_current(spark, table, CHAT_SCHEMA).select(*HOUR_TOTALS)
+        stored = store.read_current(spark, table, CHAT_SCHEMA).where(F.col("own_messages") > 0).select(*HOUR_TOTALS)
         totals = stored.join(F.broadcast(touched), "hour_no", "left_anti").unionByName(recounted).checkpoint()
         features = (
             hourly_features(totals)

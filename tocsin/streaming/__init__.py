@@ -6,3 +6,5 @@ Source paths are written in braces, as a pattern, so that a table may be a singl
 """
 
 CATCH_UP = {"availableNow": True}
+# A backlog is worked off in batches of this size, so that a stop loses only the current one.
+FILES_PER_BATCH = 1000

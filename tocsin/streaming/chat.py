@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.plans.chat import MESSAGE_KEY, POST_SCHEMA, clean_messages
 from tocsin.sources import store
-from tocsin.streaming import CATCH_UP
+from tocsin.streaming import CATCH_UP, FILES_PER_BATCH
 
 MESSAGE_SCHEMA = "posted_at timestamp, text string, batch_id bigint, period date"
 HOURLY_SCHEMA = "utc_hour timestamp, messages_count bigint, has_threat_sum bigint, period date"
@@ -56,7 +56,8 @@ def stream_chat_dedupe(
 ) -> DataFrame:
     """Pass each channel message on exactly once, despite redelivery and cross-posting."""
     output_dir = output_dir or store.scratch_dir(spark)
-    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    posts = reader.parquet(f"{data_dir}/{{chat_messages.parquet}}")
     table = f"{output_dir}/messages"
 
     writer = posts.writeStream.foreachBatch(lambda batch, batch_id: append_unseen(batch, table, batch_id))
@@ -69,7 +70,8 @@ def stream_chat_hourly(
 ) -> DataFrame:
     """Keep live hourly counts of messages and of threat messages. A late message corrects its hour, however late."""
     output_dir = output_dir or store.scratch_dir(spark)
-    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    posts = reader.parquet(f"{data_dir}/{{chat_messages.parquet}}")
     lexicon = spark.read.parquet(f"{data_dir}/lexicon.parquet")
     table = f"{output_dir}/hourly_counts"
 
@@ -104,7 +106,8 @@ def stream_chat_sliding_counts(
 ) -> DataFrame:
     """Keep live message counts over the last 3 and 24 hours, sliding by the hour."""
     output_dir = output_dir or store.scratch_dir(spark)
-    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    posts = reader.parquet(f"{data_dir}/{{chat_messages.parquet}}")
     table = f"{output_dir}/sliding_counts"
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
@@ -150,6 +153,7 @@ def stream_late_messages(
     hour = clock.hour_no(F.col("posted_at"))
     posts = (
         spark.readStream.schema(POST_SCHEMA)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{chat_messages.parquet}}")
         .where(F.col("posted_at").isNotNull())
         .withColumn("is_late", F.col("received_at") > clock.instant_of(hour + 1 + ALLOWANCE_HOURS))
@@ -190,7 +194,8 @@ def stream_chat_closed_hours(
     """Emit each hour's count of distinct, timely messages once, when the watermark has passed it.
 
     Unlike ``stream_chat_hourly`` it never revises an hour, so all state older than the allowance is dropped.
-    Posts dated after their own arrival are ignored, as they would push the watermark ahead.
+    Posts dated after their own arrival are ignored, as they would push the watermark ahead. For the same reason a
+    backlog, whose files may be in any order, is taken as one batch.
     """
     output_dir = output_dir or store.scratch_dir(spark)
     posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")

@@ -15,7 +15,7 @@ from tocsin.plans import alarm_grid, alerts, weather
 from tocsin.plans.panel import CORE_COLUMNS, PANEL_KEY, PanelSources, core_sources, feature_array, panel_rows
 from tocsin.plans.training import holdout_model
 from tocsin.sources import store
-from tocsin.streaming import CATCH_UP
+from tocsin.streaming import CATCH_UP, FILES_PER_BATCH
 
 ALARM_HOUR_SCHEMA = (
     "region_id bigint, local_hour timestamp_ntz, region string, alarm int, first_seen timestamp_ntz, period date"
@@ -41,7 +41,8 @@ def stream_alarm_hours(
     """Keep the table of alarmed region hours current, each with the poll that first told of it."""
     store.ensure_checkpoint_dir(spark)
     output_dir = output_dir or store.scratch_dir(spark)
-    feed = spark.readStream.schema(alerts.FEED_SCHEMA).parquet(f"{data_dir}/{{alert_feed.parquet}}")
+    reader = spark.readStream.schema(alerts.FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    feed = reader.parquet(f"{data_dir}/{{alert_feed.parquet}}")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_hours"
@@ -83,7 +84,8 @@ def stream_alert_sessions(
     """
     store.ensure_checkpoint_dir(spark)
     output_dir = output_dir or store.scratch_dir(spark)
-    feed = spark.readStream.schema(alerts.FEED_SCHEMA).parquet(f"{data_dir}/{{alert_feed.parquet}}")
+    reader = spark.readStream.schema(alerts.FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    feed = reader.parquet(f"{data_dir}/{{alert_feed.parquet}}")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_periods"
@@ -118,7 +120,8 @@ def stream_open_alerts(
     """Track which regions are under alarm now, and since when, by keeping every alert's state as last polled."""
     store.ensure_checkpoint_dir(spark)
     output_dir = output_dir or store.scratch_dir(spark)
-    feed = spark.readStream.schema(alerts.FEED_SCHEMA).parquet(f"{data_dir}/{{alert_feed.parquet}}")
+    reader = spark.readStream.schema(alerts.FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    feed = reader.parquet(f"{data_dir}/{{alert_feed.parquet}}")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alert_states"
@@ -165,7 +168,8 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Keep each region's hourly weather current as pulls arrive. Rows keep their pull, so a late old one never wins."""
     output_dir = output_dir or store.scratch_dir(spark)
-    pulls = spark.readStream.schema(weather.PULL_SCHEMA).parquet(f"{data_dir}/{{weather_pulls.parquet}}")
+    reader = spark.readStream.schema(weather.PULL_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    pulls = reader.parquet(f"{data_dir}/{{weather_pulls.parquet}}")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/region_weather"
 
@@ -231,7 +235,8 @@ def stream_hour_scoring(
     scores the hours that are new, and those after its earliest alarm again.
     """
     output_dir = output_dir or store.scratch_dir(spark)
-    feed = spark.readStream.schema(alerts.FEED_SCHEMA).parquet(f"{data_dir}/{{alert_feed.parquet}}")
+    reader = spark.readStream.schema(alerts.FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    feed = reader.parquet(f"{data_dir}/{{alert_feed.parquet}}")
     history = spark.read.parquet(f"{data_dir}/alert_history.parquet")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
     static = core_sources(spark, data_dir)
