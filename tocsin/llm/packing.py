@@ -146,20 +146,24 @@ def multiway_differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
 
 
 def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Each length's window, starting from the fewest windows that could hold them and adding more until all fit."""
+    """Each length's window, starting from the fewest windows that could hold them all.
+
+    Windows within the capacity are final. Those beyond it are partitioned again into more windows, and the count
+    rises faster with every attempt, so that lengths which combine badly take only a few.
+    """
     if lengths.max() > capacity:
         raise ValueError(f"A piece of {lengths.max()} tokens cannot fit into {capacity}.")
     is_full = lengths == capacity
-    window, partial = np.cumsum(is_full) - 1, lengths[~is_full]
-    windows = max(1, math.ceil(partial.sum() / capacity))
-    while len(partial):
-        assigned = multiway_differencing(partial, windows)
-        excess = np.bincount(assigned, partial).max() - capacity
-        if excess <= 0:
-            window[~is_full] = is_full.sum() + assigned
-            break
-        windows += max(1, int(windows * excess / capacity / 2))
-    return window
+    window, opened = np.cumsum(is_full) - 1, is_full.sum()
+    pending, overfull, rise = np.flatnonzero(~is_full), 0, 0.001
+    while len(pending):
+        windows = max(math.ceil(lengths[pending].sum() / capacity), math.floor(overfull * (1 + rise)) + 1)
+        assigned = multiway_differencing(lengths[pending], windows)
+        window[pending] = opened + assigned
+        is_overfull = np.bincount(assigned, lengths[pending]) > capacity
+        pending, overfull = pending[is_overfull[assigned]], is_overfull.sum()
+        opened, rise = opened + windows, 2 * rise
+    return np.unique(window, return_inverse=True)[1]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
