@@ -35,6 +35,8 @@ MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 URL_MARKS = "%/:?#[]@!$&'()*+,;="
+# An index line is a search key, a capture time and a JSON object.
+INDEX_LINE = r"^\S+ \d{4,} (\{.*)"
 
 STRIPE_BYTES = 1 << 20
 MAX_GAP_BYTES = 1 << 16
@@ -62,7 +64,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     page = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
     originals = digests.groupBy("digest").agg(F.min(page).alias("original"), F.count("*").alias("n_rows"))
     revisits = (
-        spread_totals(digests, originals.where(F.col("n_rows") > 1), ["digest"], by="page_id")
+        spread_totals(digests, originals, ["digest"], by="page_id", wanted=F.col("n_rows") > 1)
         .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         .select(F.struct("page_id", "digest").alias("key"), "original")
         .distinct()
@@ -266,7 +268,7 @@ def index_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_index(packages: DataFrame) -> DataFrame:
     """One row per indexed record: ``url``, ``mime``, ``digest``, and its ``position`` and ``length`` in ``package``.
 
-    Index lines without a JSON part are headers and are skipped. An entry that does not lie inside a stored archive
+    Index lines of another shape are headers and are skipped. An entry that does not lie inside a stored archive
     of its package is an error, because its record could not be read.
     """
     spark = packages.sparkSession
@@ -279,7 +281,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     lines = indexes.repartition(tasks, "package", "member").mapInPandas(index_lines, "package string, line binary")
     fields = "url string, mime string, digest string, filename string, offset string, length string"
     entries = (
-        lines.select("package", F.regexp_extract(F.col("line").cast("string"), r"^[^!\s]\S* \d+ (\{.*)", 1).alias("json"))
+        lines.select("package", F.regexp_extract(F.col("line").cast("string"), INDEX_LINE, 1).alias("json"))
         .where(F.col("json") != "")
         .select("package", F.inline(F.array(F.from_json("json", fields))))
         .withColumn("filename", F.substring_index("filename", "/", -1))

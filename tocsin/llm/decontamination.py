@@ -168,10 +168,11 @@ def find_leaks(
 
     candidates = candidate_stretches(documents, items, radius, index_rows)
     seen = candidates.withColumn("shingle", F.explode(shingles("stretch"))).drop("stretch")
-    sightings = seen.groupBy("item_key", "shingle").agg(F.count("*").alias("n_rows"))
+    key = ["item_key", "shingle"]
+    sightings = seen.groupBy(*key).agg(F.count("*").alias("n_rows")).join(shares, key, "left")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
-        spread_totals(seen, sightings.join(shares, ["item_key", "shingle"]), ["item_key", "shingle"], by="doc_id")
+        spread_totals(seen, sightings, key, by="doc_id", wanted=F.col("share").isNotNull())
         .groupBy("doc_id", "text_key", "item_key", "item_id", "first_word")
         .agg(F.round(F.sum("share"), 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)

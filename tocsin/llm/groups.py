@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.sources import store
@@ -15,14 +15,17 @@ MAX_SALTS = 8192
 MAX_SALTED_KEYS = 20_000
 
 
-def spread_totals(rows: DataFrame, totals: DataFrame, keys: list[str], by: str, how: str = "inner") -> DataFrame:
+def spread_totals(
+    rows: DataFrame, totals: DataFrame, keys: list[str], by: str, wanted: Column | None = None, how: str = "inner"
+) -> DataFrame:
     """Give each row the totals of its group, without bringing a crowded group together in one task.
 
-    ``totals`` has one row per key and counts the group's rows in ``n_rows``. The most crowded groups are split by
-    a hash of the column ``by``, and their totals are repeated for each part. Any other group holds less than
-    1 / MAX_SALTED_KEYS of the rows. ``how`` is "inner" or "left".
+    ``totals`` has a row for every group and counts its rows in ``n_rows``. The most crowded groups are split by a
+    hash of the column ``by``, and their totals are repeated for each part. Any other group holds less than
+    1 / MAX_SALTED_KEYS of the rows. Rows whose totals are not ``wanted`` are dropped, or get nulls if ``how`` is "left".
     """
-    totals = totals.checkpoint()
+    wanted = F.lit(True) if wanted is None else wanted
+    totals = totals.where(wanted | (F.col("n_rows") > ROWS_PER_SALT)).checkpoint()
     crowded = F.broadcast(
         totals.where(F.col("n_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("n_rows"), *keys)
@@ -31,7 +34,8 @@ def spread_totals(rows: DataFrame, totals: DataFrame, keys: list[str], by: str,
     )
     salts = F.coalesce("salts", F.lit(1))
     split_rows = rows.join(crowded, keys, "left").withColumn("salt", F.pmod(F.hash(by), salts))
-    repeated = totals.join(crowded, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = totals.where(wanted).join(crowded, keys, "left").withColumn("salt", every_salt)
     return split_rows.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 

@@ -177,10 +177,10 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> D
 
     # The same notice stands in very many files, and is scored once.
     distinct = passages.groupBy("passage").agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
-    matches = match_templates(distinct, templates, min_cosine).join(distinct.drop("text"), "passage")
+    matches = distinct.drop("text").join(match_templates(distinct, templates, min_cosine), "passage", "left")
     best = F.min(F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine"))
     return (
-        spread_totals(passages.drop("text"), matches, ["passage"], by="file")
+        spread_totals(passages.drop("text"), matches, ["passage"], by="file", wanted=F.col("license").isNotNull())
         .groupBy("file")
         .agg(best["license"].alias("license"), best["cosine"].alias("cosine"))
     )
@@ -225,11 +225,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("directory"))))
         .withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     )
-    descendants = ancestors.groupBy("ancestor").agg(F.count("*").alias("n_rows"))
+    descendants = ancestors.groupBy("ancestor").agg(F.count("*").alias("n_rows")).join(licensed, "ancestor", "left")
+    is_licensed = F.col("inherited").isNotNull()
     nearest = (
-        spread_totals(ancestors, licensed.join(descendants, "ancestor"), ["ancestor"], by="directory")
+        spread_totals(ancestors, descendants, ["ancestor"], by="directory", wanted=is_licensed, how="left")
         .groupBy("directory", F.col("n_files").alias("n_rows"))
-        .agg(F.max_by("inherited", "depth").alias("inherited"))
+        .agg(F.max_by("inherited", F.when(is_licensed, F.col("depth"))).alias("inherited"))
     )
 
     governing = F.coalesce("own", "inherited")
@@ -238,6 +239,6 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         "path",
         governing["license"].alias("license"),
         governing["cosine"].alias("cosine"),
-        F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
+        F.when(F.col("own").isNotNull(), "own").when(is_licensed, "inherited").alias("origin"),
         governing["path"].alias("license_path"),
     )

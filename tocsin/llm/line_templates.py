@@ -74,9 +74,9 @@ def generalise(lines: DataFrame, similarity: float) -> DataFrame:
     cells = wordings.select(
         "wording", "leaf", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "value")
     ).select("wording", "n_fields", F.xxhash64("leaf", "place", "value").alias("cell"))
-    support = cells.groupBy("cell").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    support = cells.groupBy("cell").agg(F.count("*").alias("n_rows"))
     supported = (
-        spread_totals(cells, support, ["cell"], by="wording")
+        spread_totals(cells, support, ["cell"], by="wording", wanted=F.col("n_rows") > 1)
         .groupBy("wording", F.ceil(F.col("n_fields") * similarity).cast("int").alias("frame_fields"), "n_fields")
         .agg(F.sort_array(F.collect_list(F.struct("n_rows", "cell")), asc=False).alias("cells"))
     )
@@ -106,33 +106,33 @@ def recurring_lines(
     parsed.write.parquet(f"{folder}/lines")
     lines = spark.read.schema(parsed.schema).parquet(f"{folder}/lines")
 
-    busy_leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= min_documents)
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_rows"))
     candidates = (
-        spread_totals(lines, busy_leaves, ["leaf"], by="doc_id")
+        spread_totals(lines, leaves, ["leaf"], by="doc_id", wanted=F.col("n_rows") >= min_documents)
         .drop("n_rows")
         .withColumn("wording", F.xxhash64("leaf", "fields"))
         .checkpoint()
     )
 
-    repeats = candidates.groupBy("wording").agg(F.count("*").alias("n_rows"))
-    generalised = generalise(candidates, similarity).join(repeats, "wording")
-    templated = spread_totals(candidates, generalised, ["wording"], by="doc_id", how="left").select(
-        "doc_id", "text_key", "line_no", "is_short", F.coalesce("template", "wording").alias("template")
+    wordings = candidates.groupBy("wording").agg(F.count("*").alias("n_rows"))
+    wordings = wordings.join(generalise(candidates, similarity), "wording", "left")
+    templated = (
+        spread_totals(candidates, wordings, ["wording"], by="doc_id", wanted=F.col("template").isNotNull(), how="left")
+        .select("doc_id", "text_key", "line_no", "is_short", F.coalesce("template", "wording").alias("template"))
+        .checkpoint()
     )
-    templated = templated.checkpoint()
-
-    needed = F.when(F.col("is_short"), max(min_documents, short_line_share * documents.count()))
-    recurring = (
-        templated.groupBy("template", "is_short")
-        .agg(
-            F.count_distinct("text_key").alias("n_texts"),
-            F.min("doc_id").alias("first_doc_id"),
-            F.count("*").alias("n_rows"),
-        )
-        .where(F.col("n_texts") >= needed.otherwise(min_documents))
-        .drop("is_short")
+
+    short_line_texts = max(min_documents, short_line_share * documents.count())
+    templates = templated.groupBy("template").agg(
+        F.count_distinct("text_key").alias("n_texts"),
+        F.when(F.bool_or("is_short"), short_line_texts).otherwise(min_documents).alias("needed"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.count("*").alias("n_rows"),
+    )
+    recurs = F.col("n_texts") >= F.col("needed")
+    return spread_totals(templated, templates, ["template"], by="doc_id", wanted=recurs).select(
+        "doc_id", "text_key", "line_no", "template", "n_texts", "first_doc_id"
     )
-    return spread_totals(templated, recurring, ["template"], by="doc_id").drop("is_short", "n_rows")
 
 
 def drop_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:

@@ -121,9 +121,9 @@ def telling_shingles(groups: DataFrame, min_percent: int) -> DataFrame:
     group alone are the rarest of all and lead nowhere, so a document whose copies are all in its group has no rows.
     """
     matrix = groups.select("group", F.explode("union").alias("shingle"))
-    holders = matrix.groupBy("shingle").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    holders = matrix.groupBy("shingle").agg(F.count("*").alias("n_rows"))
     shared = (
-        spread_totals(matrix, holders, ["shingle"], by="group")
+        spread_totals(matrix, holders, ["shingle"], by="group", wanted=F.col("n_rows") > 1)
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("n_rows", "shingle")), asc=False)["shingle"].alias("commonest_first"))
     )
