@@ -7,6 +7,7 @@ whatever their source, and each shard is partitioned into windows of nearly equa
 import heapq
 import math
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,10 +30,10 @@ CACHED_WORDS = 500_000
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# Tables over the 256 byte values. The bytes C2 and E1 to E3 can begin Unicode white space.
+# Tables over the 256 byte values. The bytes C2 and E1 to E3 can begin Unicode white space, and < a special token.
 BYTES = np.arange(256)
 IS_SPACE = np.isin(BYTES, list(b" \t\r\n"))
-IS_VISIBLE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+IS_VISIBLE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 IS_LETTER = ((BYTES | 0x20) >= ord("a")) & ((BYTES | 0x20) <= ord("z"))
 IS_STOP = np.isin(BYTES, list(b".,;:!?"))
 
@@ -53,8 +54,8 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or word_starts(np.frombuffer(token.content.encode(), np.uint8)).any()
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
