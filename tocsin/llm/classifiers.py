@@ -415,6 +415,8 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
     else:
         ones, others = (shares @ (side / side.sum(axis=0)) for side in (codewords > 0, codewords < 0))
         gram_weights = np.log(ones / others)
+        # On one scale, a mix of two languages is equally ambiguous whether they are close or far apart.
+        gram_weights /= np.maximum(np.abs(shares.T @ gram_weights).mean(axis=0), 1e-9)
     even = np.full(codewords.shape, 1 / codewords.shape[1])
     model = LanguageModel(languages, codewords, gram_weights.astype(np.float32), even, np.ones(len(languages)))
     if len(languages) == 1:
