@@ -11,47 +11,62 @@ The corpus is only scanned: nothing but the candidate stretches is shuffled.
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm.groups import BROADCAST_ROWS, spread_totals
 from tocsin.sources import store
 
 SHINGLE_WORDS = 5
+SHORT_WORD_LETTERS = 3
 BLOCKS, BLOCK_BITS = 4, 16
 # Item lengths are rounded down to these sizes in words. All are odd, so that no vote on a bit is tied.
 WINDOW_SIZES = (3, 5, 7, 9, 11, 15, 19, 25, 31, 39, 49, 63)
 MAX_STRIDE = 4
 
 
-def hashed_words(text: str) -> Column:
-    """A hash per run of letters and digits, so that case, punctuation and spacing do not matter."""
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.xxhash64(word))
+def split_words(text: str) -> Column:
+    """The lower-case runs of letters and digits, so that case, punctuation and spacing do not matter."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def word_hashes(words: str) -> Column:
+    """A hash per word. Short words fill every window and would make all alike, so they are hashed with the next."""
+
+    def word_hash(word: Column, following: Column) -> Column:
+        return F.when(F.length(word) <= SHORT_WORD_LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
+
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), word_hash)
 
 
 def shingles(words: str) -> Column:
-    """The distinct shingles of at least SHINGLE_WORDS hashed words."""
+    """Hashes of the distinct shingles of at least SHINGLE_WORDS words."""
     starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.col(words)[start + k] for k in range(SHINGLE_WORDS))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + k) for k in range(SHINGLE_WORDS))))
     return F.array_distinct(hashes)
 
 
 def window_fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Add a row with the ``fingerprint`` of each window of ``words``, by its ``start`` and ``size_no`` in ``sizes``.
+    """Add a row with the ``fingerprint`` of each window of ``hashes``, by its ``start`` and ``size_no`` in ``sizes``.
 
     A fingerprint's bit is set if it is set in most of the window's word hashes. The 64 counts are kept bit-sliced:
     column ``count_k`` holds binary digit k of all of them, so that a few bitwise operations add a word to all at
     once. Each size continues the counts of the one before. Windows that pass the end of the text see zeros.
+
+    No input of the counts may be null. The checks for that would make the generated method too long for the JVM to
+    compile, and three times as slow.
     """
+    hashes, start = F.col("hashes"), F.col("start")
+    zeros = F.lit([0] * WINDOW_SIZES[-1])
+    last_start = F.greatest(F.size(hashes) - WINDOW_SIZES[-1] - sizes[0], F.lit(0))
     windows = (
-        texts.withColumn("starts", F.sequence(F.lit(0), F.greatest(F.size("words") - sizes[0], F.lit(0)), F.lit(stride)))
-        .withColumn("words", F.concat("words", F.array_repeat(F.lit(0).cast("bigint"), WINDOW_SIZES[-1])))
-        .select(*texts.columns, F.explode_outer("starts").alias("start"))
+        texts.withColumn("hashes", F.coalesce(F.concat(hashes, zeros), zeros))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+        .withColumn("count_0", hashes[start])
     )
-    words, start = F.col("words"), F.col("start")
-    windows, digits = windows.withColumn("count_0", words[start]), [F.col("count_0")]
+    digits = [F.col("count_0")]
     for size in range(3, sizes[-1] + 1, 2):
-        first, second = words[start + (size - 2)], words[start + (size - 1)]
+        first, second = hashes[start + (size - 2)], hashes[start + (size - 1)]
         odd = first.bitwiseXOR(second)
         added, carry = [digits[0].bitwiseXOR(odd)], first.bitwiseAND(second).bitwiseOR(digits[0].bitwiseAND(odd))
         for digit in digits[1:]:
@@ -89,18 +104,19 @@ def candidate_stretches(documents: DataFrame, items: DataFrame, radius: int, ind
     """The item-long ``stretch`` around every window whose fingerprint is within ``radius`` of one of an item's.
 
     Documents have a window every few words and items one at every word, with room for one to line up wherever the
-    item starts. The index is broadcast in shards of about ``index_rows``, with one scan of the corpus per shard.
+    item starts. An item's last word is left out, as its hash may depend on what follows. The index is broadcast in
+    shards of about ``index_rows``, with one scan of the corpus per shard.
     """
     spark = documents.sparkSession
     shortest = items.agg(F.min("n_words")).first()[0] or SHINGLE_WORDS
-    stride = min(MAX_STRIDE, shortest - WINDOW_SIZES[0] + 1)
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda words: words <= F.col("n_words") - stride + 1))
-    sized = items.select("item_key", "n_words", "words", size.alias("size"))
+    stride = min(MAX_STRIDE, shortest - WINDOW_SIZES[0])
+    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda words: words <= F.col("n_words") - stride))
+    sized = items.select("item_key", "n_words", word_hashes("words").alias("hashes"), size.alias("size"))
     sizes = sorted(row["size"] for row in sized.select("size").distinct().collect()) or [WINDOW_SIZES[0]]
 
     item_windows = (
         window_fingerprints(sized, sizes, stride=1)
-        .where((F.lit(sizes)[F.col("size_no")] == F.col("size")) & (F.col("start") + F.col("size") <= F.col("n_words")))
+        .where((F.lit(sizes)[F.col("size_no")] == F.col("size")) & (F.col("start") + F.col("size") < F.col("n_words")))
         .select("item_key", "n_words", F.col("start").alias("item_start"), "size_no", "fingerprint")
         .checkpoint()
     )
@@ -108,9 +124,9 @@ def candidate_stretches(documents: DataFrame, items: DataFrame, radius: int, ind
     shards = max(1, math.ceil(index.count() / index_rows))
 
     texts = documents.where(F.col("text").isNotNull()).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), hashed_words("text").alias("words")
+        "doc_id", F.xxhash64("text").alias("text_key"), split_words("text").alias("words")
     )
-    probes = block_keys(window_fingerprints(texts, sizes, stride))
+    probes = block_keys(window_fingerprints(texts.withColumn("hashes", word_hashes("words")), sizes, stride))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
     first_word = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
 
@@ -129,7 +145,7 @@ def candidate_stretches(documents: DataFrame, items: DataFrame, radius: int, ind
             )
         )
         found.distinct().write.parquet(f"{folder}/shard={shard}")
-    return spark.read.schema(found.schema).parquet(folder).select(*found.columns).distinct()
+    return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
 
 
 def find_leaks(
@@ -152,7 +168,7 @@ def find_leaks(
     """
     store.ensure_checkpoint_dir(documents.sparkSession)
     items = (
-        benchmark.groupBy(hashed_words("text").alias("words"))
+        benchmark.groupBy(split_words("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item_key": F.xxhash64("words"), "n_words": F.size("words")})
         .where(F.col("n_words") >= SHINGLE_WORDS)
@@ -162,22 +178,24 @@ def find_leaks(
     item_shingles = items.select("item_key", "item_id", F.explode(shingles("words")).alias("shingle"))
     holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("n_rows"))
     weight = F.log1p(items.count() / F.col("n_rows"))
-    shares = spread_totals(item_shingles, holders, ["shingle"], by="item_key").select(
-        "item_key", "shingle", "item_id", (weight / F.sum(weight).over(Window.partitionBy("item_key"))).alias("share")
+    weights = F.map_from_entries(F.collect_list(F.struct("shingle", weight)))
+    weighted_items = (
+        spread_totals(item_shingles, holders, ["shingle"], by="item_key")
+        .groupBy("item_key", "item_id")
+        .agg(weights.alias("weights"), F.sum(weight).alias("total"))
     )
 
     candidates = candidate_stretches(documents, items, radius, index_rows)
-    seen = candidates.withColumn("shingle", F.explode(shingles("stretch"))).drop("stretch")
-    key = ["item_key", "shingle"]
-    sightings = seen.groupBy(*key).agg(F.count("*").alias("n_rows")).join(shares, key, "left")
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
+    sightings = candidates.groupBy("item_key").agg(F.count("*").alias("n_rows")).join(weighted_items, "item_key")
+    shared = F.array_intersect(shingles("stretch"), F.map_keys("weights"))
+    shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
+    similarity = F.round(shared_weight / F.col("total"), 9)
+    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("earliness")))
     return (
-        spread_totals(seen, sightings, key, by="doc_id", wanted=F.col("share").isNotNull())
-        .groupBy("doc_id", "text_key", "item_key", "item_id", "first_word")
-        .agg(F.round(F.sum("share"), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        spread_totals(candidates, sightings, ["item_key"], by="doc_id")
         .groupBy("doc_id", "text_key", "item_key", "item_id")
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
+        .where(F.col("similarity") >= min_similarity)
         .drop("item_key")
     )
 
