@@ -80,7 +80,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if leaks.count() <= BROADCAST_ROWS:
         leaks = F.broadcast(leaks)
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    return docs.select(key.alias("key"), F.struct("*").alias("document")).join(leaks, "key", "anti").select("document.*")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    return keyed.join(leaks, "key", "anti").select("document.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -214,8 +214,8 @@ def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int
             (positives - hits, (n_examples - holders) * share),
             (n_examples - holders - positives + hits, (n_examples - holders) * (1 - share)),
         ]
-        g = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0) for seen, expected in cells)
-        return F.when(hits > holders * share, g)
+        terms = [F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells]
+        return F.when(hits > holders * share, 2 * sum(terms))
 
     tests = [evidence(category, count) for category, count in zip(categories, n_positive, strict=True) if count]
     if not tests:

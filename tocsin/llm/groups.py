@@ -22,7 +22,7 @@ def spread_totals(
 
     ``totals`` has a row for every group and counts its rows in ``n_rows``. The most crowded groups are split by a
     hash of the column ``by``, and their totals are repeated for each part. Any other group holds less than
-    1 / MAX_SALTED_KEYS of the rows. Rows whose totals are not ``wanted`` are dropped, or get nulls if ``how`` is "left".
+    1 / MAX_SALTED_KEYS of the rows. Rows whose totals are not ``wanted`` are dropped, unless ``how`` is "left".
     """
     wanted = F.lit(True) if wanted is None else wanted
     totals = totals.where(wanted | (F.col("n_rows") > ROWS_PER_SALT)).checkpoint()

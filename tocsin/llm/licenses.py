@@ -15,7 +15,9 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+)?(\.(txt|md|rst|lesser))?$"
-NOTICE_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc[ -]?(by|0)"
+NOTICE_CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc[ -]?(by|0)"
+)
 HEADER_LINES = 12
 
 # The customary notices and opening paragraphs of common licences, by SPDX identifier.

@@ -396,7 +396,8 @@ def search_pivot_lists(indexed: DataFrame, min_cosine: float, min_shared: int, b
         shared, is_due = shared_pivot_counts(signatures[left], signatures[right], pivot)
         is_due &= ids[left, None] < ids[right]
         if low != high:
-            is_due |= shared_pivot_counts(signatures[right], signatures[left], pivot)[1].T & (ids[left, None] > ids[right])
+            _, is_first_for_right = shared_pivot_counts(signatures[right], signatures[left], pivot)
+            is_due |= is_first_for_right.T & (ids[left, None] > ids[right])
         linked = is_due & (shared >= min(min_shared, signatures.shape[1]))
 
         candidates = np.argwhere(linked)
