@@ -1,10 +1,11 @@
 from datetime import date, timedelta
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_same_rows, crash_at_commit, table, utc, wall
+from tests.support import Crash, arrow_table, assert_same_rows, crash_at_commit, table, utc, wall
 from tocsin.sources import store
 
 SCHEMA = "name string, value int, period date"
@@ -81,6 +82,20 @@ def test_the_newest_of_many_versions_is_found(spark, store_dir):
         assert store.current_folder(spark, store_dir) == folder
 
 
+def test_appends_write_only_their_batch_until_a_partition_is_compacted(spark, path, monkeypatch):
+    def highest(rows):
+        return rows.groupBy("name", "period").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
+    written = []
+    for value in (9, 8, 7):
+        store.append(table(spark, [("a", value, TUESDAY)], SCHEMA), path, SCHEMA, merge=highest)
+        written.append(spark.read.parquet(store.current_folder(spark, path)).count())
+        expected = [("a", 1, MONDAY), ("a", 9, TUESDAY), ("b", 3, TUESDAY)]
+        assert_same_rows(store.read_current(spark, path, SCHEMA, merge=highest), expected)
+    assert written == [1, 1, 2] and len(store.read_manifest(spark, path)["partitions"][str(TUESDAY)]) == 1
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store_dir):
     with pytest.raises(FileExistsError), store.new_version(spark, store_dir, notes={"by": "slower"}):
         write(spark, store_dir, [], notes={"by": "faster"})
@@ -108,20 +123,33 @@ def test_range_reads_are_inclusive_and_open_only_the_periods_needed(spark, store
         ("timestamp", [utc("2024-11-03 05:10"), utc("2024-11-03 06:05"), utc("2024-11-03 06:20")]),
     ],
 )
-def test_increments_resume_after_the_mark_and_notice_stragglers(spark, kind, arrivals):
-    def source(*numbers):
-        return table(spark, [(arrivals[number],) for number in numbers], f"arrival {kind}")
-
-    def pending(rows, notes):
-        return list(store.pending_increments(rows, "arrival", notes, count=1))
-
-    ((_, mark),) = pending(source(1), {})
-    assert pending(source(), {}) == pending(source(1), mark) == []
-    assert_same_rows(pending(source(1, 2), mark)[0][0], source(2))
-    assert_same_rows(pending(source(0, 1, 2), mark)[0][0], source(0, 1, 2))
-
-
-def test_a_backlog_is_cut_into_consecutive_increments(spark):
-    increments = list(store.pending_increments(spark.range(10), "id", {}, count=3))
+def test_a_backlog_is_resumed_after_its_mark_and_a_straggler_follows(spark, tmp_path, kind, arrivals):
+    pq.write_table(arrow_table([(time,) for time in arrivals[1:]], f"arrival {kind}"), tmp_path / "backlog.parquet")
+    _, stopped = next(store.pending_increments(spark, str(tmp_path), "arrival", {}, count=2))
+    pq.write_table(arrow_table([(arrivals[0],)], f"arrival {kind}"), tmp_path / "straggler.parquet")
+    (rest, _), (late, finished) = store.pending_increments(spark, str(tmp_path), "arrival", stopped, count=2)
+    assert_same_rows(rest, table(spark, [(arrivals[2],)], f"arrival {kind}"))
+    assert_same_rows(late, table(spark, [(arrivals[0],)], f"arrival {kind}"))
+    assert not list(store.pending_increments(spark, str(tmp_path), "arrival", finished, count=2))
+
+
+def test_a_late_file_is_loaded_after_an_old_one_has_expired_and_no_other_is_opened(spark, tmp_path):
+    source = tmp_path / "with space"
+    source.mkdir()
+    for name, number in [("oldest", 1), ("old", 5)]:
+        pq.write_table(arrow_table([(number,)], "id bigint"), source / f"{name}.parquet")
+    ((_, notes),) = store.pending_increments(spark, str(source), "id", {}, count=1)
+
+    (source / "oldest.parquet").unlink()
+    pq.write_table(arrow_table([(2,)], "id bigint"), source / "late.parquet")
+    ((rows, notes),) = store.pending_increments(spark, str(source), "id", notes, count=1)
+    assert_same_rows(rows, [(2,)])
+    assert [file.rpartition("/")[2] for file in rows.inputFiles()] == ["late.parquet"]
+    assert len(notes["loaded_files"]) == 2
+
+
+def test_a_backlog_is_cut_into_consecutive_increments(spark, store_dir):
+    spark.range(10).write.parquet(store_dir)
+    increments = list(store.pending_increments(spark, store_dir, "id", {}, count=3))
     assert [tuple(rows.agg(F.min("id"), F.max("id")).first()) for rows, _ in increments] == [(0, 3), (4, 6), (7, 9)]
-    assert [mark["rows_seen"] for _, mark in increments] == [4, 7, 10]
+    assert [bool(notes["backlog_files"]) for _, notes in increments] == [True, True, False]

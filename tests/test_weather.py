@@ -21,6 +21,7 @@ from tests.support import (
     wall,
 )
 from tocsin.plans import weather
+from tocsin.sources import store
 from tocsin.statements import statement
 
 START = wall("2025-01-01")
@@ -59,6 +60,21 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark, tables, tmp_path):
     assert_same_rows(spark.read.json(str(tmp_path / "fruitless_pulls")).select("pull_id"), [(2,), (3,), (4,), (5,)])
 
 
+def test_a_payload_with_anything_after_its_value_gives_no_rows(spark):
+    # Deliberately damaged payloads, made up for the test.
+    endings = ["", " \n", ",{}", ",null", "] oops", ',{"end_mark":""}]', "}", ","]
+    pulls = numbered([(START, "Alpha", payload({"2025-03-31": [pulled_hour(0)]}) + ending) for ending in endings])
+    assert_same_rows(weather.flatten_pulls(table(spark, pulls, weather.PULL_SCHEMA)).select("pull_id"), [(1,), (2,)])
+
+
+def test_a_pull_writes_only_its_own_hours(spark, tables, store_dir):
+    history = lines(reading("Alpha", START.replace(hour=at)) for at in range(20))
+    pull = (1, START, "Alpha", payload({"2025-01-01": [pulled_hour(6), pulled_hour(22)]}))
+    stored = weather.weather_store_update(spark, tables(weather_history=history, weather_pulls=[pull]), store_dir)
+    assert_same_rows(stored.groupBy("source").count(), [("history", 19), ("pull", 2)])
+    assert spark.read.parquet(store.current_folder(spark, f"{store_dir}/weather")).count() == 2
+
+
 def test_the_store_survives_a_crash_and_an_old_pull_arriving_last(spark, awkward, tables, store_dir, caplog):
     rows = awkward_tables()
     without_old_pull = tables(**rows | {"weather_pulls": [pull for pull in rows["weather_pulls"] if pull[0] != 2]})

@@ -261,17 +261,28 @@ def history_marks(history: DataFrame, regions: DataFrame) -> DataFrame:
     hours = F.sequence(clock.wall_hour_no(F.col("start_time")), clock.wall_hour_no(F.col("end_time")))
     return (
         plausible_alerts(history)
+        .select("region_city", F.explode(hours).alias("wall_hour"))
+        # A busy region shrinks to one row per hour before the join.
+        .distinct()
         .join(regions, F.col("region_city") == F.col("region"))
-        .select("region_id", "region", F.explode(hours).alias("wall_hour"))
+        .select("region_id", "region", "wall_hour")
     )
 
 
 def feed_marks(records: DataFrame) -> DataFrame:
     """A row for each ``wall_hour`` that an accepted record touches. An open one is known to last until its poll."""
-    first_hour = clock.wall_hour_no(F.col("start_time"))
-    last_hour = clock.wall_hour_no(F.coalesce("end_time", "fetched_at"))
-    hours = F.when(first_hour <= last_hour, F.sequence(first_hour, last_hour))
-    return records.where(F.col("status") == "accepted").select(
+    spans = records.where(F.col("status") == "accepted").select(
+        "region_id",
+        "region",
+        "fetched_at",
+        clock.wall_hour_no(F.col("start_time")).alias("first_hour"),
+        clock.wall_hour_no(F.coalesce("end_time", "fetched_at")).alias("last_hour"),
+    )
+    # Days first and then their hours, so that an end thousands of years ahead never makes one huge array.
+    first, last, day_start = F.col("first_hour"), F.col("last_hour"), F.col("day_start")
+    days = F.when(first <= last, F.sequence(first, last, F.lit(clock.HOURS_PER_DAY)))
+    hours = F.sequence(day_start, F.least(day_start + clock.HOURS_PER_DAY - 1, last))
+    return spans.withColumn("day_start", F.explode(days)).select(
         "region_id", "region", F.explode(hours).alias("wall_hour"), "fetched_at"
     )
 
@@ -289,7 +300,7 @@ def alarmed_wall_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_alarms(marks: DataFrame, table: str, notes: dict) -> None:
-    """Add marked hours to the alarm store, rewriting only the weeks that they fall in."""
+    """Add the marked hours that the alarm store lacks. Only their weeks are read, and no stored row is rewritten."""
     spark = marks.sparkSession
     new = marks.select(
         "region_id",
@@ -298,10 +309,10 @@ def upsert_alarms(marks: DataFrame, table: str, notes: dict) -> None:
         F.lit(1).alias("alarm"),
         F.trunc(clock.date_of(F.col("wall_hour")), "week").alias("period"),
     )
-    weeks = [row.period for row in new.select("period").distinct().collect()]
-    merged = store.read_current(spark, table, ALARM_SCHEMA, weeks).unionByName(new).distinct()
-    with store.new_version(spark, table, replaces=weeks, notes=notes) as folder:
-        merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    if store.read_manifest(spark, table)["partitions"]:
+        weeks = [row.period for row in new.select("period").distinct().collect()]
+        new = new.join(store.read_current(spark, table, ALARM_SCHEMA, weeks), ["region_id", "local_hour"], "left_anti")
+    store.append(new.distinct(), table, ALARM_SCHEMA, notes)
 
 
 def set_aside_rejected(records: DataFrame, table: str) -> None:
@@ -311,10 +322,10 @@ def set_aside_rejected(records: DataFrame, table: str) -> None:
     rejected = records.where(F.col("status") != "accepted").select(
         "record_id", "fetched_at", "area_id", "start_date", "end_date", "status", week.alias("period")
     )
-    weeks = [row.period for row in rejected.select("period").distinct().collect()]
-    merged = store.read_current(spark, table, REJECTED_SCHEMA, weeks).unionByName(rejected).distinct()
-    with store.new_version(spark, table, replaces=weeks) as folder:
-        merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    if store.read_manifest(spark, table)["partitions"]:
+        weeks = [row.period for row in rejected.select("period").distinct().collect()]
+        rejected = rejected.subtract(store.read_current(spark, table, REJECTED_SCHEMA, weeks))
+    store.append(rejected.distinct(), table, REJECTED_SCHEMA)
 
 
 def alarm_store_update(
@@ -327,19 +338,19 @@ def alarm_store_update(
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     history = spark.read.parquet(f"{data_dir}/alert_history.parquet")
-    feed = spark.read.parquet(f"{data_dir}/alert_feed.parquet")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
+    feed = f"{data_dir}/alert_feed.parquet"
 
     table = f"{store_dir}/alarms"
     notes = store.read_manifest(spark, table)["notes"]
     if not notes.get("seeded"):
         upsert_alarms(history_marks(history, regions), table, {"seeded": True})
-    for polled, high_water in store.pending_increments(feed, "fetched_at", notes, increments):
+    for polled, progress in store.pending_increments(spark, feed, "fetched_at", notes, increments):
         records = parse_feed(polled, tree, regions).checkpoint()
         # The mark goes in last, so a stop in between only makes the next run repeat both steps.
         set_aside_rejected(records, f"{store_dir}/rejected_alerts")
-        upsert_alarms(feed_marks(records), table, high_water)
+        upsert_alarms(feed_marks(records), table, progress)
     return store.read_current(spark, table, ALARM_SCHEMA).drop("period")
 
 

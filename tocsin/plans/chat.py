@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 POST_SCHEMA = "message_id bigint, channel string, posted_at timestamp, text string, received_at timestamp"
 EXPORT_SCHEMA = "message_id bigint, channel string, posted_at timestamp, text string"
+RECEIVED_SCHEMA = "posted_at timestamp, text string, hour_no bigint, period date"
 CHAT_SCHEMA = """
     utc_hour timestamp, messages_count bigint, has_threat_sum bigint, msg_count_last_3h bigint,
     msg_count_last_24h bigint, threat_diff_1h bigint, term_counts array<bigint>,
@@ -270,37 +271,34 @@ def chat_store_update(
 ) -> DataFrame:
     """Load newly received messages into the store of hourly chat features.
 
-    The store keeps every hour's own totals beside the features. A late message therefore costs a recount of its
-    hour alone, and rolling values continue across increments. The first load fits a vocabulary unless one has
-    been saved. It is applied as saved, and should someone save another, all hours are counted again.
+    The store keeps the messages, and every hour's own totals beside the features. A late message therefore costs
+    a recount of its hour alone, no loaded source file is needed again, and rolling values continue across
+    increments. The first load fits a vocabulary unless one has been saved. It is applied as saved, and should
+    someone save another, all hours are counted again.
     """
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
-    posts = spark.read.parquet(f"{data_dir}/chat_messages.parquet")
+    source = f"{data_dir}/chat_messages.parquet"
     lexicon = spark.read.parquet(f"{data_dir}/lexicon.parquet")
 
     table, vocabulary_table = f"{store_dir}/chat", f"{store_dir}/chat_vocabulary"
+    message_table = f"{store_dir}/chat_messages"
     notes = store.read_manifest(spark, table)["notes"]
-    if notes.get("vocabulary_version") != store.read_manifest(spark, vocabulary_table)["version"]:
-        notes = {}
-
-    posts = posts.withColumn("hour_no", clock.hour_no(F.col("posted_at")))
-    all_messages = None
-    for received, high_water in store.pending_increments(posts, "received_at", notes, increments):
-        if not store.read_manifest(spark, vocabulary_table)["version"]:
-            all_messages = ordered_messages(posts, lexicon)
-            save_vocabulary(all_messages, vocabulary_table)
+    pending = list(store.pending_increments(spark, source, "received_at", notes, increments))
+    if pending and not store.read_manifest(spark, vocabulary_table)["version"]:
+        save_vocabulary(ordered_messages(spark.read.parquet(source), lexicon), vocabulary_table)
+    vocabulary_version = store.read_manifest(spark, vocabulary_table)["version"]
+
+    def recount(touched: DataFrame, progress: dict) -> None:
+        touched = touched.select("hour_no", "period").distinct().checkpoint()
+        first_hour, weeks = touched.agg(F.min("hour_no"), F.collect_set("period")).first()
+        affected = (
+            store.read_current(spark, message_table, RECEIVED_SCHEMA, weeks)
+            .where(F.col("hour_no") >= first_hour)
+            .join(F.broadcast(touched), "hour_no", "left_semi")
+        )
         vocabulary = spark.read.parquet(store.current_folder(spark, vocabulary_table))
-
-        # New posts may repeat old ones, so their hours are recounted from all posts. The first bounds the scan.
-        touched = received.select("hour_no").distinct().checkpoint()
-        if all_messages is None:
-            since = clock.instant_of(F.lit(touched.agg(F.min("hour_no")).first()[0]))
-            affected = posts.where(F.col("posted_at") >= since).join(F.broadcast(touched), "hour_no", "left_semi")
-            messages = ordered_messages(affected, lexicon)
-        else:
-            messages = all_messages.join(F.broadcast(touched), "hour_no", "left_semi")
-        recounted = hourly_totals(messages, vocabulary)
+        recounted = hourly_totals(ordered_messages(affected, lexicon), vocabulary)
 
         stored = store.read_current(spark, table, CHAT_SCHEMA).where(F.col("own_messages") > 0).select(*HOUR_TOTALS)
         totals = stored.join(F.broadcast(touched), "hour_no", "left_anti").unionByName(recounted).checkpoint()
@@ -310,12 +308,21 @@ def chat_store_update(
             .withColumn("period", F.trunc(clock.date_of(F.col("hour_no")), "year"))
         )
         years = store.read_manifest(spark, table)["partitions"]
-        progress = high_water | {
-            "last_hour": totals.agg(F.max("hour_no")).first()[0],
-            "vocabulary_version": store.read_manifest(spark, vocabulary_table)["version"],
-        }
-        with store.new_version(spark, table, replaces=years, notes=progress) as folder:
+        counted = {"last_hour": totals.agg(F.max("hour_no")).first()[0], "vocabulary_version": vocabulary_version}
+        with store.new_version(spark, table, replaces=years, notes=progress | counted) as folder:
             features.write.partitionBy("period").parquet(folder)
+
+    if notes.get("vocabulary_version", vocabulary_version) != vocabulary_version:
+        recount(store.read_current(spark, message_table, RECEIVED_SCHEMA), {})
+    for posts, progress in pending:
+        received = (
+            posts.select(*MESSAGE_KEY, clock.hour_no(F.col("posted_at")).alias("hour_no"))
+            .dropna()
+            .withColumn("period", F.trunc(clock.date_of(F.col("hour_no")), "week"))
+        )
+        # A message that is stored twice, after a stop here or by a later copy, is still counted once.
+        store.append(received, message_table, RECEIVED_SCHEMA, merge=lambda rows: rows.distinct())
+        recount(received, progress)
     return store.read_current(spark, table, CHAT_SCHEMA).select("utc_hour", *CHAT_FEATURES, "term_counts")
 
 

@@ -288,7 +288,7 @@ def report_store_update(spark: SparkSession, data_dir: str, store_dir: str | Non
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     archive = spark.read.parquet(f"{data_dir}/report_articles.parquet")
-    pages = spark.read.parquet(f"{data_dir}/report_pages.parquet")
+    pages = f"{data_dir}/report_pages.parquet"
 
     table = f"{store_dir}/reports"
     quarter = F.trunc("report_date", "quarter").alias("period")
@@ -309,14 +309,14 @@ def report_store_update(spark: SparkSession, data_dir: str, store_dir: str | Non
             seed.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
 
     notes = store.read_manifest(spark, table)["notes"]
-    for fetched, high_water in store.pending_increments(pages, "fetch_no", notes, count=1):
+    for fetched, progress in store.pending_increments(spark, pages, "fetch_no", notes, count=1):
         stored = store.read_current(spark, table, ARTICLE_SCHEMA)
         unseen = unseen_articles(fetched, stored, date.fromisoformat(notes["pages_since"]))
         added = number_rows(unseen, ["fetch_no"]).select(
             "url", (F.col("place") + notes["last_id"]).alias("article_id"), "report_date", "title", "text", quarter
         )
-        progress = high_water | {"last_id": notes["last_id"] + added.count()}
-        with store.new_version(spark, table, notes=progress) as folder:
+        notes |= progress | {"last_id": notes["last_id"] + added.count()}
+        with store.new_version(spark, table, notes=notes) as folder:
             added.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
     return store.read_current(spark, table, ARTICLE_SCHEMA).drop("period")
 

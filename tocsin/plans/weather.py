@@ -44,7 +44,7 @@ EXPORT_SCHEMA = """
 """
 PULL_SCHEMA = "pull_id bigint, fetched_at timestamp_ntz, city_address string, payload string"
 HOUR_SCHEMA = f"struct<datetime string, {NUMBER_FIELDS}, preciptype array<string>, conditions string>"
-PAYLOAD_SCHEMA = f"struct<days array<struct<datetime string, hours array<{HOUR_SCHEMA}>>>>"
+PAYLOAD_SCHEMA = f"struct<days array<struct<datetime string, hours array<{HOUR_SCHEMA}>>>, end_mark string>"
 WEATHER_SCHEMA = f"""
     city string, local_hour timestamp_ntz, {NUMBER_FIELDS}, preciptype string, conditions string,
     fetched_at timestamp_ntz, pull_id bigint, hour_no int, period date
@@ -150,13 +150,16 @@ def weather_history_prepare(spark: SparkSession, data_dir: str, output_dir: str
 def flatten_pulls(pulls: DataFrame) -> DataFrame:
     """One typed row per hour with a readable time; ``hour_no`` is its place in the payload.
 
-    A payload that is missing, cut off or not JSON gives no rows. The pulls may be a stream.
+    A payload that is missing, cut off or not exactly one JSON value gives no rows. The pulls may be a stream.
     """
-    # Spark ignores whatever follows a JSON value, but not inside brackets, so the payload is put in a list.
+    # Spark ignores whatever follows a JSON value. The payload is therefore put in a list before an end mark that it
+    # cannot hold itself, its own digest, and is one whole value only if that mark comes out second.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    answers = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{PAYLOAD_SCHEMA}>", strict)
+    digest = F.md5("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"end_mark":"'), digest, F.lit('"}]'))
+    parsed = pulls.withColumn("answers", F.from_json(listed, f"array<{PAYLOAD_SCHEMA}>", strict))
     hours_per_day = F.transform(
-        F.get(answers, 0).days,
+        F.when(F.get("answers", 1).end_mark == digest, F.get("answers", 0).days),
         lambda day: F.transform(day.hours, lambda hour: F.struct(day.datetime.alias("day"), hour.alias("hour"))),
     )
 
@@ -164,7 +167,7 @@ def flatten_pulls(pulls: DataFrame) -> DataFrame:
     quoted = F.transform("entry.hour.preciptype", lambda kind: F.concat(F.lit("'"), kind, F.lit("'")))
     preciptype = F.concat(F.lit("["), F.array_join(quoted, ", ", NO_PRECIPITATION), F.lit("]"))
     return (
-        pulls.select("*", F.posexplode(F.flatten(F.array_compact(hours_per_day))).alias("hour_no", "entry"))
+        parsed.select("*", F.posexplode(F.flatten(F.array_compact(hours_per_day))).alias("hour_no", "entry"))
         .select(
             "pull_id",
             "hour_no",
@@ -197,18 +200,21 @@ def newest_per_hour(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("local_hour", "city")
         .agg(F.max_by(F.struct(*MEASURES, *PULL_ORDER), F.struct(*PULL_ORDER)).alias("newest"))
-        .select("city", "local_hour", "newest.*")
+        .select("city", "local_hour", "newest.*", F.trunc(F.col("local_hour").cast("date"), "week").alias("period"))
     )
 
 
 def weather_store_update(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Seed the weather store from the cleaned history, then upsert the pulls that it has not seen."""
+    """Seed the weather store from the cleaned history, then upsert the pulls that it has not seen.
+
+    Pulled hours are appended, and readers of a week that has been added to take its ``newest_per_hour``.
+    """
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     history = spark.read.parquet(f"{data_dir}/weather_history.parquet")
-    pulls = spark.read.parquet(f"{data_dir}/weather_pulls.parquet")
+    pulls = f"{data_dir}/weather_pulls.parquet"
 
     table = f"{store_dir}/weather"
     before = store.read_manifest(spark, table)
@@ -218,18 +224,15 @@ def weather_store_update(
         with store.new_version(spark, table, notes={"seeded": True}) as folder:
             seed.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
 
-    for new_pulls, high_water in store.pending_increments(pulls, "fetched_at", before["notes"], increments):
-        pulled = flatten_pulls(new_pulls).withColumn("period", week).checkpoint()
-        weeks = [row.period for row in pulled.select("period").distinct().collect()]
-        stored = store.read_current(spark, table, WEATHER_SCHEMA, weeks)
-        merged = newest_per_hour(stored.unionByName(pulled)).withColumn("period", week)
-        with store.new_version(spark, table, replaces=weeks, notes=high_water) as folder:
-            merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    for new_pulls, progress in store.pending_increments(spark, pulls, "fetched_at", before["notes"], increments):
+        pulled = flatten_pulls(new_pulls).withColumn("period", week)
+        store.append(pulled, table, WEATHER_SCHEMA, progress, merge=newest_per_hour)
 
     if store.read_manifest(spark, table) == before:
         log.info("The weather store is up to date.")
     source = F.when(F.col("pull_id").isNull(), "history").otherwise("pull").alias("source")
-    return store.read_current(spark, table, WEATHER_SCHEMA).select("city", "local_hour", *MEASURES, source)
+    stored = store.read_current(spark, table, WEATHER_SCHEMA, merge=newest_per_hour)
+    return stored.select("city", "local_hour", *MEASURES, source)
 
 
 # The grid of regions and real hours
@@ -298,7 +301,7 @@ def recent_city_hours(spark: SparkSession, table: str, start: int) -> DataFrame:
     look_back, lacking, settled = 4 * clock.HOURS_PER_DAY, None, []
     while True:
         since = clock.wall_datetime(start - look_back)
-        stored = store.read_range(spark, table, WEATHER_SCHEMA, "local_hour", since)
+        stored = store.read_range(spark, table, WEATHER_SCHEMA, "local_hour", since, merge=newest_per_hour)
         if lacking is not None:
             stored = stored.join(lacking, "city", "left_semi")
         hours = city_hours(stored).where(F.col("hour_no") >= start).checkpoint()
@@ -349,7 +352,10 @@ def build_region_weather(spark: SparkSession, data_dir: str, store_dir: str) ->
 
     pulled = newest_per_hour(flatten_pulls(pulls))
     readings = latest_readings(history).unionByName(pulled, allowMissingColumns=True)
-    readings = readings.select("city", "local_hour", "pull_id", *MEASURES).checkpoint()
+    # Written as Parquet, so that jobs which need few of the measures read only those.
+    readings, folder = readings.select("city", "local_hour", "pull_id", *MEASURES), store.scratch_dir(spark)
+    readings.write.parquet(f"{folder}/readings")
+    readings = spark.read.schema(readings.schema).parquet(f"{folder}/readings")
     if not store.read_manifest(spark, f"{store_dir}/category_codes")["version"]:
         fit_category_codes(readings.where(F.col("pull_id").isNull()), f"{store_dir}/category_codes")
     codes = spark.read.parquet(store.current_folder(spark, f"{store_dir}/category_codes"))

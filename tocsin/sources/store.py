@@ -1,8 +1,8 @@
 """Where jobs keep things: the cluster's shared folder, and tables that change all or nothing.
 
 Overwriting a partition in place deletes the old files before the new ones are moved in, so a job that dies then
-loses data. Here a job writes the partitions that it changes to a new folder, and a small manifest makes them
-current together with the job's notes, such as its high-water mark::
+loses data. Here a job writes its rows to a new folder, and a small manifest makes them current together with the
+job's notes, such as the source files that it has loaded::
 
     alarms/version=00000002-9f0c/period=2025-03-24/part-0.parquet
     alarms/manifests/00000002.json
@@ -10,9 +10,10 @@ current together with the job's notes, such as its high-water mark::
 Superseded files are left in place. One job at a time may write to a table.
 """
 
+import hashlib
 import json
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, date, datetime
 from uuid import uuid4
@@ -21,6 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+# A partition is rewritten into one folder once this many batches have added to it.
+MAX_APPENDS = 200
+
+# Reduces rows that repeat or supersede each other to those that count, with the same columns.
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``checkpoint()`` at the folder named by ``spark.checkpoint.dir``, and return that folder.
@@ -50,12 +57,19 @@ def scratch_dir(spark: SparkSession) -> str:
 
 def read_manifest(spark: SparkSession, table: str) -> dict:
     """A table's ``version`` (0 before the first), the current folders of its ``partitions``, and its ``notes``."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/manifests/*.json")
-    file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    in_name_order = file_system.globStatus(pattern)
-    if not in_name_order:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # Versions are numbered without gaps, so the last is found by doubling and halving a step, with no listing.
+    version, step = 0, 1
+    while step:
+        if file_system.exists(path(f"{table}/manifests/{version + step:08d}.json")):
+            version, step = version + step, 2 * step
+        else:
+            step //= 2
+    if not version:
         return {"version": 0, "partitions": {}, "notes": {}}
-    with closing(file_system.open(in_name_order[-1].getPath())) as stream:
+    with closing(file_system.open(path(f"{table}/manifests/{version:08d}.json"))) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
@@ -98,18 +112,44 @@ def current_folder(spark: SparkSession, table: str) -> str:
 
 
 def read_current(
-    spark: SparkSession, table: str, schema: str, partitions: Iterable | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    partitions: Iterable | None = None,
+    file_format: str = "parquet",
+    merge: Merge | None = None,
 ) -> DataFrame:
-    """The current rows of the given partitions, or of all. A table that does not exist yet has none."""
+    """The current rows of the given partitions, or of all. A table that does not exist yet has none.
+
+    ``merge`` is applied only to partitions that several batches have added to; the others are simply scanned.
+    """
     stored = read_manifest(spark, table)["partitions"]
-    wanted = stored if partitions is None else map(str, partitions)
-    folders = [f"{table}/{folder}" for value in wanted for folder in stored.get(value, [])]
+    wanted = [value for value in (stored if partitions is None else map(str, partitions)) if value in stored]
+    if merge and (added_to := [value for value in wanted if len(stored[value]) > 1]):
+        settled = read_current(spark, table, schema, sorted(set(wanted) - set(added_to)), file_format)
+        return settled.unionByName(merge(read_current(spark, table, schema, added_to, file_format)))
+
+    folders = [f"{table}/{folder}" for value in wanted for folder in stored[value]]
     if not folders:
         # The limit tells the optimizer that there is nothing to compute.
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.format(file_format).schema(schema).option("basePath", table).load(folders).drop("version")
 
 
+def append(rows: DataFrame, table: str, schema: str, notes: dict | None = None, merge: Merge | None = None) -> None:
+    """Add a batch to a table partitioned by ``period``, so that what is written follows the size of the batch.
+
+    If its rows may supersede stored ones, writer and readers name the same ``merge``. Partitions that have been
+    added to MAX_APPENDS times are compacted in the same commit.
+    """
+    spark = rows.sparkSession
+    stored = read_manifest(spark, table)["partitions"]
+    fragmented = [period for period, folders in stored.items() if len(folders) >= MAX_APPENDS]
+    rows = read_current(spark, table, schema, fragmented).unionByName(rows)
+    with new_version(spark, table, replaces=fragmented, notes=notes) as folder:
+        (merge(rows) if merge else rows).hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+
+
 def read_range(
     spark: SparkSession,
     table: str,
@@ -117,6 +157,7 @@ def read_range(
     time_column: str,
     start: datetime | date | None = None,
     end: datetime | date | None = None,
+    merge: Merge | None = None,
 ) -> DataFrame:
     """The rows from ``start`` to ``end``, both inclusive and both optional, opening only the periods needed.
 
@@ -136,31 +177,45 @@ def read_range(
     if end is not None:
         periods = [period for period in periods if period <= end.isoformat()]
         in_range &= F.col(time_column) <= F.lit(end.isoformat()).cast(time_type)
-    return read_current(spark, table, schema, periods).where(in_range)
+    return read_current(spark, table, schema, periods, merge=merge).where(in_range)
 
 
-def pending_increments(source: DataFrame, arrival: str, notes: dict, count: int) -> Iterator[tuple[DataFrame, dict]]:
-    """Cut the rows after a table's high-water mark into ``count`` increments, each with the mark to store for it.
+def pending_increments(
+    spark: SparkSession, source: str, arrival: str, notes: dict, count: int
+) -> Iterator[tuple[DataFrame, dict]]:
+    """The rows of the Parquet files in ``source`` that a table has not loaded, each increment with the notes to store.
 
-    ``arrival`` names a time or serial number that says when a row reached the source. The mark also counts the
-    rows behind it. Should that count have changed, rows were delivered out of order, and the whole source is
-    offered again; loads are idempotent, so this costs only time.
+    A file is known by its path, size and time of change. Loaded files are never opened again and may be expired,
+    and a new one is loaded however old its rows are. A backlog of new files is cut into ``count`` increments by
+    ``arrival``, a time or serial number, and after a stop it is resumed from its high-water mark.
     """
-    arrived, arrival_type = F.col(arrival), source.schema[arrival].dataType
-    pending, rows_seen = source, 0
-    if "high_water" in notes:
-        is_loaded = arrived <= F.lit(notes["high_water"]).cast(arrival_type)
-        # Counted as a difference, because neither count has to read a column of the old files.
-        if source.count() - source.where(~is_loaded).count() == notes["rows_seen"]:
-            pending, rows_seen = source.where(~is_loaded), notes["rows_seen"]
-
-    first, last = pending.agg(F.min(arrived), F.max(arrived)).first()
-    if first is None:
-        return
-    if arrival_type == TimestampType():
-        first, last = first.astimezone(UTC), last.astimezone(UTC)
-    for high_water in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-        is_due = arrived <= F.lit(str(high_water)).cast(arrival_type)
-        increment, pending = pending.where(is_due), pending.where(~is_due)
-        rows_seen += increment.count()
-        yield increment, {"high_water": str(high_water), "rows_seen": rows_seen}
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    files = {
+        hashlib.blake2b(json.dumps(file).encode(), digest_size=8).hexdigest(): file.path
+        for file in listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    }
+    loaded = files.keys() & notes.get("loaded_files", [])
+    begun = files.keys() & notes.get("backlog_files", [])
+
+    arrived = F.col(arrival)
+    for backlog, mark in [(begun, notes.get("high_water")), (files.keys() - loaded - begun, None)]:
+        if not backlog:
+            continue
+        pending = spark.read.parquet(*sorted(files[file] for file in backlog))
+        arrival_type = pending.schema[arrival].dataType
+        if mark is not None:
+            pending = pending.where(arrived > F.lit(mark).cast(arrival_type))
+
+        first, last = pending.agg(F.min(arrived), F.max(arrived)).first()
+        if first is None:
+            loaded |= backlog
+            continue
+        if arrival_type == TimestampType():
+            first, last = first.astimezone(UTC), last.astimezone(UTC)
+        for high_water in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
+            is_due = arrived <= F.lit(str(high_water)).cast(arrival_type)
+            increment, pending = pending.where(is_due), pending.where(~is_due)
+            if high_water == last:
+                loaded |= backlog
+            progress = {"loaded_files": sorted(loaded), "backlog_files": sorted(backlog - loaded)}
+            yield increment, progress | {"high_water": str(high_water)}

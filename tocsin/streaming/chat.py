@@ -6,6 +6,8 @@ promise each message exactly once therefore remember messages in a table, and re
 Spark may offer a batch twice after a failure, so every table stores the number of the last batch that it holds.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tocsin.plans.chat import MESSAGE_KEY, POST_SCHEMA, clean_messages
 from tocsin.sources import store
 from tocsin.streaming import CATCH_UP, FILES_PER_BATCH
 
+log = logging.getLogger(__name__)
+
 MESSAGE_SCHEMA = "posted_at timestamp, text string, batch_id bigint, period date"
 HOURLY_SCHEMA = "utc_hour timestamp, messages_count bigint, has_threat_sum bigint, period date"
 SLIDING_SCHEMA = "window_end timestamp, msg_count_last_3h bigint, msg_count_last_24h bigint, period date"
@@ -22,8 +26,8 @@ LATE_POST_SCHEMA = f"{POST_SCHEMA}, period date"
 
 # An hour is closed this long after its end.
 ALLOWANCE_HOURS = 1
-# A week of messages is rewritten into few files once this many batches have added to it.
-MAX_APPENDS_PER_WEEK = 200
+# The watermarked job holds a state row per message of a batch, so its batches are bounded by their size.
+BYTES_PER_BATCH = 1 << 30
 
 
 def append_unseen(posts: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -44,10 +48,7 @@ def append_unseen(posts: DataFrame, table: str, batch_id: int) -> DataFrame:
             .join(stored, complete.columns, "left_anti")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        fragmented = [week for week in weeks if len(manifest["partitions"].get(str(week), [])) >= MAX_APPENDS_PER_WEEK]
-        rows = unseen.unionByName(store.read_current(spark, table, MESSAGE_SCHEMA, fragmented))
-        with store.new_version(spark, table, replaces=fragmented, notes={"batch_id": batch_id}) as folder:
-            rows.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+        store.append(unseen, table, MESSAGE_SCHEMA, {"batch_id": batch_id})
     return store.read_current(spark, table, MESSAGE_SCHEMA, weeks).where(F.col("batch_id") == batch_id)
 
 
@@ -161,44 +162,43 @@ def stream_late_messages(
     )
     table, side_table = f"{output_dir}/lateness", f"{output_dir}/late_posts"
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("channel", "utc_hour", "period").agg(
+            F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows")
+        )
+
     def add_counts(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.read_manifest(spark, side_table)["notes"].get("batch_id", -1):
             late = batch.where(F.col("is_late")).drop("is_late")
-            weeks = [row.period for row in late.select("period").distinct().collect()]
-            late = store.read_current(spark, side_table, LATE_POST_SCHEMA, weeks).unionByName(late)
-            with store.new_version(spark, side_table, replaces=weeks, notes={"batch_id": batch_id}) as folder:
-                late.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-
+            store.append(late, side_table, LATE_POST_SCHEMA, {"batch_id": batch_id})
         if batch_id > store.read_manifest(spark, table)["notes"].get("batch_id", -1):
-            new = batch.groupBy("channel", clock.instant_of(hour).alias("utc_hour"), "period").agg(
+            counts = batch.groupBy("channel", clock.instant_of(hour).alias("utc_hour"), "period").agg(
                 F.count_if(~F.col("is_late")).alias("on_time_rows"), F.count_if("is_late").alias("late_rows")
             )
-            weeks = [row.period for row in batch.select("period").distinct().collect()]
-            counts = (
-                store.read_current(spark, table, LATENESS_SCHEMA, weeks)
-                .unionByName(new)
-                .groupBy("channel", "utc_hour", "period")
-                .agg(F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows"))
-            )
-            with store.new_version(spark, table, replaces=weeks, notes={"batch_id": batch_id}) as folder:
-                counts.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            store.append(counts, table, LATENESS_SCHEMA, {"batch_id": batch_id}, merge=summed)
 
     writer = posts.writeStream.foreachBatch(add_counts).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, LATENESS_SCHEMA).drop("period")
+    return store.read_current(spark, table, LATENESS_SCHEMA, merge=summed).drop("period")
 
 
 def stream_chat_closed_hours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: dict = CATCH_UP,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Emit each hour's count of distinct, timely messages once, when the watermark has passed it.
 
     Unlike ``stream_chat_hourly`` it never revises an hour, so all state older than the allowance is dropped.
-    Posts dated after their own arrival are ignored, as they would push the watermark ahead. For the same reason a
-    backlog, whose files may be in any order, is taken as one batch.
+    Posts dated after their own arrival are ignored, as they would push the watermark ahead. A backlog is worked
+    off in bounded batches, in the order in which its files landed. Messages whose file lands after their hour was
+    closed cannot be counted; their number is logged and added up in the notes of the table ``dropped``.
     """
     output_dir = output_dir or store.scratch_dir(spark)
-    posts = spark.readStream.schema(POST_SCHEMA).parquet(f"{data_dir}/{{chat_messages.parquet}}")
+    reader = spark.readStream.schema(POST_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+    posts = reader.parquet(f"{data_dir}/{{chat_messages.parquet}}")
     closing_time = clock.instant_of(clock.hour_no(F.col("posted_at")) + 1 + ALLOWANCE_HOURS)
     counts = (
         posts.where(F.col("text").isNotNull() & F.col("received_at").between(F.col("posted_at"), closing_time))
@@ -212,7 +212,18 @@ def stream_chat_closed_hours(
         .select(F.col("window.start").alias("utc_hour"), "messages_count")
     )
     writer = counts.writeStream.format("parquet").trigger(**trigger)
-    writer.start(f"{output_dir}/closed_hours", checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    query = writer.start(f"{output_dir}/closed_hours", checkpointLocation=f"{output_dir}/checkpoint")
+
+    report, has_ended = {"batch_id": -1, "messages": 0}, False
+    report |= store.read_manifest(spark, f"{output_dir}/dropped")["notes"]
+    while not has_ended:
+        has_ended = query.awaitTermination(10)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > report["batch_id"]:
+                report = {"batch_id": progress.batchId, "messages": report["messages"] + dropped}
+                with store.new_version(spark, f"{output_dir}/dropped", notes=report):
+                    log.warning("Closed hours: %d messages arrived after their hour was closed.", dropped)
     return spark.read.schema(counts.schema).parquet(f"{output_dir}/closed_hours")
 
 
