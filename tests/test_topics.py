@@ -110,6 +110,33 @@ def test_recent_days_equal_those_of_a_full_build(spark, archive, model_dir, dail
     assert_same_rows(topic_windows.recent_daily_features(lexicon, model_dir, start, through), expected)
 
 
+def test_the_topic_store_works_only_on_new_articles_and_agrees_with_the_fit(spark, sample, tmp_path, monkeypatch):
+    for name in ("report_articles", "lexicon"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+    (tmp_path / "report_pages.parquet").mkdir()
+    store_dir, tokenised = str(tmp_path / "store"), []
+    fit = topics.report_topic_fit(spark, sample, store_dir)
+
+    def counting(texts, *arguments):
+        tokenised.append(texts.count())
+        return topics.tokenise(texts, *arguments)
+
+    monkeypatch.setattr(topic_windows, "tokenise", counting)
+    loads = [
+        topic_windows.report_topic_store_update(spark, folder, store_dir) for folder in (str(tmp_path), sample, sample)
+    ]
+    archived, with_pages, again = (rows.count() for rows in loads)
+    assert 0 < archived < with_pages == again and tokenised == [archived, with_pages - archived]
+    values = ["report_date", "cluster", "components"]
+    assert fit.join(loads[-1], values, "left_semi").count() > 0.9 * fit.count()
+
+
+def test_clusters_do_not_depend_on_how_the_rows_are_partitioned(spark):
+    vectors = sparse_rows(spark, skewed_matrix(90, 12)).withColumn("item_no", F.xxhash64("weights"))
+    two, four = (topics.cluster_centres(vectors.repartition(parts), 12, rows_per_partition=30) for parts in (2, 4))
+    assert two == pytest.approx(four)
+
+
 def test_terms_are_kept_by_their_share_of_documents_not_by_occurrences(spark):
     texts = ["a b c b c d", "a b c d", "a b c x x x x x", "a b"]
     documents = table(spark, numbered([(text.split(),) for text in texts]), "item_no bigint, words array<string>")
@@ -133,22 +160,30 @@ def skewed_matrix(rows, width):
 
 
 @pytest.mark.parametrize(
-    ("rows", "width", "max_cells"),
-    [(1200, 12, 10**6), (9, 40, 10**6), (200, 40, 40 * 12)],
-    ids=["tall", "wide", "beyond the size limit"],
+    ("rows", "width", "per_pass"),
+    [(1200, 12, 512), (9, 40, 16), (200, 40, 6)],
+    ids=["tall", "wide", "in many passes"],
 )
-def test_components_equal_those_of_a_dense_decomposition(spark, rows, width, max_cells):
+def test_components_equal_those_of_a_dense_decomposition(spark, rows, width, per_pass):
     matrix = skewed_matrix(rows, width)
-    mean, loadings = topics.principal_components(sparse_rows(spark, matrix), width, max_cells)
+    mean, loadings = topics.principal_components(sparse_rows(spark, matrix), width, per_pass)
     _, lengths, directions = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
     needed = np.argmax(np.cumsum(lengths**2) >= 0.95 * np.sum(lengths**2)) + 1
     assert mean == pytest.approx(matrix.mean(axis=0))
     assert np.abs(directions[:needed] @ loadings) == pytest.approx(np.eye(needed), abs=1e-6)
 
 
-def test_too_few_components_for_the_share_is_an_error_not_a_silent_cut(spark):
-    with pytest.raises(ValueError, match="narrow the vocabulary"):
-        topics.principal_components(sparse_rows(spark, np.eye(20)), 20, max_cells=20 * 2)
+@pytest.mark.parametrize(
+    ("width", "decay", "per_pass"), [(9000, 0.998, 128), (400, 1.0, 150)], ids=["slow fall", "flat"]
+)
+def test_the_basis_widens_until_the_fewest_components_explain_the_share(spark, width, decay, per_pass):
+    matrix = np.zeros((400, width))
+    matrix[np.arange(width) % 400, np.arange(width)] = decay ** (np.arange(width) % 400)
+    mean, loadings = topics.principal_components(sparse_rows(spark, matrix).coalesce(1), width, per_pass)
+    covariance, total = np.cov(((matrix - mean) @ loadings).T), matrix.var(axis=0, ddof=1).sum()
+    variances = np.linalg.eigvalsh((matrix - mean) @ (matrix - mean).T)[::-1] / 399
+    assert covariance == pytest.approx(np.diag(variances[: len(covariance)]), abs=1e-9)
+    assert covariance.diagonal()[:-1].sum() < 0.95 * total <= covariance.trace()
 
 
 def measured(spark, measures, articles):
@@ -167,7 +202,8 @@ def articles():
     return [*rows, *rows[:15], (10, 3, [0.0, 0.0, 0.0]), *cancelling]
 
 
-def test_measures_with_a_busy_day_ties_and_zero_vectors(spark, many_slices, articles):
+def test_measures_with_a_busy_day_ties_and_zero_vectors(spark, many_slices, articles, monkeypatch):
+    monkeypatch.setattr(topic_windows, "NUMBERS_PER_TASK", 10)
     days = {day for day, _, _ in articles}
     expected = [(day, width, *by_hand.window_measures(articles, day, width)) for day in days for width in (7, 30)]
     assert_same_rows(measured(spark, topic_windows.window_measures, articles), expected)

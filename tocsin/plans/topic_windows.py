@@ -6,6 +6,8 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,12 @@ ANOMALY_QUANTILE = 0.9
 SMOOTHING = 1e-10
 # A window is compared with the one before it, so a date's measures reach back twice the longest window.
 LOOK_BACK = timedelta(days=2 * max(WINDOW_DAYS))
-MAX_BROADCAST_NUMBERS = 8_000_000
+# A date's vectors are shared among tasks by this many numbers.
+NUMBERS_PER_TASK = 2_000_000
+MAX_BROADCAST_DAYS = 1_000_000
+TOPIC_SCHEMA = """
+    url string, article_id bigint, report_date date, text_length int, cluster int, components array<double>, period date
+"""
 
 
 def window_totals(articles: DataFrame) -> DataFrame:
@@ -78,6 +85,47 @@ def window_totals(articles: DataFrame) -> DataFrame:
     )
 
 
+def centroid_distances(articles: DataFrame, totals: DataFrame) -> DataFrame:
+    """For every window, the ``count`` of its articles at each ``distance`` from its centroid.
+
+    The articles of a date lie in 37 windows. Those centroids are brought to the date's distinct vectors, and one
+    matrix product gives all their cosines. A busy date is split into parts.
+    """
+    parts = articles.groupBy("report_date").agg(F.ceil(F.sum(F.size("vector")) / NUMBERS_PER_TASK).alias("parts"))
+    parts = parts.withColumnRenamed("report_date", "day").checkpoint()
+    if parts.count() <= MAX_BROADCAST_DAYS:
+        parts = F.broadcast(parts)
+    vectors = (
+        articles.groupBy(F.col("report_date").alias("day"), "vector")
+        .count()
+        .join(parts, "day")
+        .select("day", F.pmod(F.xxhash64("vector"), "parts").alias("part"), "vector", "count")
+    )
+    centroids = (
+        totals.withColumn("age", F.explode(F.sequence(F.lit(1), "window_days")))
+        .withColumn("day", F.date_sub("report_date", "age"))
+        .join(parts, "day")
+        .select("day", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *WINDOW_KEY, "centroid")
+    )
+
+    def cosines(own: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or windows.empty:
+            return pd.DataFrame()
+        points, centres = np.stack(own["vector"]), np.stack(windows["centroid"])
+        norms = np.outer(np.linalg.norm(centres, axis=1), np.linalg.norm(points, axis=1))
+        window, point = np.nonzero(norms)
+        cosine = (centres @ points.T)[window, point] / norms[window, point]
+        return windows[WINDOW_KEY].iloc[window].assign(cosine=cosine, count=own["count"].to_numpy()[point])
+
+    return (
+        vectors.groupBy("day", "part")
+        .cogroup(centroids.groupBy("day", "part"))
+        .applyInPandas(cosines, "report_date date, window_days int, cosine double, count bigint")
+        .groupBy(*WINDOW_KEY, F.round(1 - F.col("cosine"), 9).alias("distance"))
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def window_measures(articles: DataFrame) -> DataFrame:
     """The seven ``MEASURES`` per date with articles and ``window_days``, over the days before that date.
 
@@ -85,26 +133,7 @@ def window_measures(articles: DataFrame) -> DataFrame:
     none, and nine decimals keep ties from depending on the order of summing.
     """
     totals = window_totals(articles).checkpoint()
-    centroids = totals.select(*WINDOW_KEY, "centroid", "centroid_norm")
-    if (centroids.agg(F.sum(F.size("centroid"))).first()[0] or 0) <= MAX_BROADCAST_NUMBERS:
-        centroids = F.broadcast(centroids)
-
-    # Each article is repeated for the dates whose window holds it, which turns a range join into one on keys.
-    cores = articles.sparkSession.sparkContext.defaultParallelism
-    if articles.rdd.getNumPartitions() < cores:
-        articles = articles.repartition(cores)
-    own_norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x))
-    product = F.aggregate(F.zip_with("vector", "centroid", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    distances = (
-        articles.select("report_date", "vector", own_norm.alias("own_norm"))
-        .withColumn("window_days", F.explode(F.lit(WINDOW_DAYS)))
-        .withColumn("age", F.explode(F.sequence(F.lit(1), "window_days")))
-        .withColumn("report_date", F.date_add("report_date", "age"))
-        .join(centroids, WINDOW_KEY)
-        .withColumn("distance", F.round(1 - F.try_divide(product, F.col("own_norm") * F.col("centroid_norm")), 9))
-        .groupBy(*WINDOW_KEY, "distance")
-        .agg(F.count("distance").alias("count"))
-    )
+    distances = centroid_distances(articles, totals)
 
     # A distance reaches the interpolated quantile exactly if it reaches the value at the next whole rank.
     is_anomaly = F.col("rank") > F.ceil((F.col("rank_total") - 1) * ANOMALY_QUANTILE)
@@ -165,12 +194,55 @@ def window_measures_by_day(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_days(stored: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:
-    """Volume and topic-window features for each date that has stored articles, by a saved topic model."""
-    texts = stored.select("article_id", "report_date", F.length("text").alias("text_length"), "text")
+def update_topic_store(lexicon: DataFrame, store_dir: str) -> None:
+    """Append cluster and components, by the saved topic model, of the stored articles that the topic store lacks.
+
+    Article ids only rise, so those are the ones above the last id, and each article is tokenised once. Should
+    someone save another model, the store is filled anew.
+    """
+    spark, table = lexicon.sparkSession, f"{store_dir}/report_topics"
+    model_folder = store.current_folder(spark, f"{store_dir}/topic_model")
+    manifest = store.read_manifest(spark, table)
+    progress = {
+        "model_version": store.read_manifest(spark, f"{store_dir}/topic_model")["version"],
+        "last_id": store.read_manifest(spark, f"{store_dir}/reports")["notes"].get("last_id", 0),
+    }
+    if manifest["notes"] == progress:
+        return
+    is_same_model = manifest["notes"].get("model_version") == progress["model_version"]
+    first_id = manifest["notes"]["last_id"] + 1 if is_same_model else 0
+
+    texts = (
+        store.read_range(spark, f"{store_dir}/reports", ARTICLE_SCHEMA, "report_date", clock.FIRST_DAY)
+        .where(F.col("article_id").between(first_id, progress["last_id"]))
+        .select("url", "article_id", "report_date", F.length("text").alias("text_length"), "period", "text")
+    )
     documents = with_phrase_words(tokenise(texts, "article_id", lexicon)).checkpoint()
-    articles = apply_topic_model(documents, "article_id", model).withColumnRenamed("components", "vector").checkpoint()
+    described = apply_topic_model(documents, "article_id", spark.read.parquet(model_folder))
+    outdated = [] if is_same_model else manifest["partitions"]
+    with store.new_version(spark, table, replaces=outdated, notes=progress) as folder:
+        described.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+
+
+def report_topic_store_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the store of dated article vectors and their topic clusters, working only on newly stored articles.
 
+    The article store is brought up to date first. The topic model is fitted only if none has been saved.
+    """
+    store.ensure_checkpoint_dir(spark)
+    store_dir = store_dir or store.scratch_dir(spark)
+    with ThreadPoolExecutor() as pool:
+        loading = pool.submit(inheritable_thread_target(spark)(report_store_update), spark, data_dir, store_dir)
+        if not store.read_manifest(spark, f"{store_dir}/topic_model")["version"]:
+            fit_topic_model(spark, data_dir, f"{store_dir}/topic_model")
+    loading.result()
+    update_topic_store(spark.read.parquet(f"{data_dir}/lexicon.parquet"), store_dir)
+    return store.read_current(spark, f"{store_dir}/report_topics", TOPIC_SCHEMA).drop("article_id", "period")
+
+
+def article_days(stored: DataFrame) -> DataFrame:
+    """Volume and topic-window features for each date that has rows of the topic store."""
+    articles = stored.withColumnRenamed("components", "vector")
     volume = articles.groupBy("report_date").agg(
         F.count("*").alias("article_count"),
         F.sum("text_length").alias("text_length"),
@@ -207,18 +279,17 @@ def every_day(days: DataFrame, through: date | None = None) -> DataFrame:
 
 
 def recent_daily_features(lexicon: DataFrame, store_dir: str, start: date, through: date) -> DataFrame:
-    """The daily features from ``start`` on, reading as few stored articles as give the same values.
+    """Update the topic store, and give the daily features from ``start`` on from as little of it as they need.
 
     A carried measure may be of any age, so the look-back widens until ``start`` has all of them.
     """
-    spark, table = lexicon.sparkSession, f"{store_dir}/reports"
-    model = spark.read.parquet(store.current_folder(spark, f"{store_dir}/topic_model"))
+    update_topic_store(lexicon, store_dir)
+    spark, table = lexicon.sparkSession, f"{store_dir}/report_topics"
     first_period = min(store.read_manifest(spark, table)["partitions"], default="9999")
     reach = timedelta(days=min(WINDOW_DAYS))
     while True:
         since = max(start - reach - LOOK_BACK, clock.FIRST_DAY)
-        stored = store.read_range(spark, table, ARTICLE_SCHEMA, "report_date", since, through)
-        days = article_days(stored, lexicon, model)
+        days = article_days(store.read_range(spark, table, TOPIC_SCHEMA, "report_date", since, through))
         if since == clock.FIRST_DAY or since.isoformat() <= first_period:
             return every_day(days, through).where(F.col("report_date") >= start)
 
@@ -230,22 +301,12 @@ def recent_daily_features(lexicon: DataFrame, store_dir: str, start: date, throu
 
 
 def report_daily_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build and write the daily table of report volume and topic-window features.
-
-    The article store is brought up to date first. The topic model is fitted only if none has been saved.
-    """
+    """Bring the topic store up to date, and write the daily table of report volume and topic-window features."""
     store_dir = store_dir or store.scratch_dir(spark)
-    lexicon = spark.read.parquet(f"{data_dir}/lexicon.parquet")
-    with ThreadPoolExecutor() as pool:
-        loading = pool.submit(inheritable_thread_target(spark)(report_store_update), spark, data_dir, store_dir)
-        if not store.read_manifest(spark, f"{store_dir}/topic_model")["version"]:
-            fit_topic_model(spark, data_dir, f"{store_dir}/topic_model")
-    stored = loading.result().where(F.col("report_date") >= clock.FIRST_DAY)
-    model = spark.read.parquet(store.current_folder(spark, f"{store_dir}/topic_model"))
-
+    days = article_days(report_topic_store_update(spark, data_dir, store_dir))
     with store.new_version(spark, f"{store_dir}/daily_reports") as folder:
-        every_day(article_days(stored, lexicon, model)).write.parquet(folder)
+        every_day(days).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-JOBS = [report_daily_features]
+JOBS = [report_topic_store_update, report_daily_features]

@@ -5,6 +5,7 @@ average report has phrases. The vocabulary and the model therefore do not grow w
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,10 +37,12 @@ VARIANCE_SHARE = 0.95
 SEED = 42
 
 MAX_BROADCAST_TERMS = 1_000_000
-# The largest matrix that is held in one process or broadcast: 512 MB of doubles.
-MAX_MATRIX_CELLS = 2**26
+# K-means draws its first centres per partition, so this is a setting of the model like its seed.
+ARTICLES_PER_PARTITION = 20_000
 ROWS_PER_BLOCK = 512
-POWER_ITERATIONS = 8
+DIRECTIONS_PER_PASS = 512
+# A component has settled when its residual is this small beside the greatest spread.
+COMPONENT_TOLERANCE = 1e-8
 
 
 # Tokens
@@ -199,12 +202,12 @@ def tfidf_vectors(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame
     )
 
 
-def cluster_centres(vectors: DataFrame, width: int) -> np.ndarray:
-    """K-means centres, one per column. Rows are placed by their key, so that the seed alone decides the result."""
+def cluster_centres(vectors: DataFrame, width: int, rows_per_partition: int = ARTICLES_PER_PARTITION) -> np.ndarray:
+    """K-means centres, one per column. Rows are placed by their key alone, so every cluster finds the same ones."""
     # JSON is the one way in which Spark builds sparse MLlib vectors without a Python call per row.
     sparse = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), "indices", F.col("weights").alias("values"))
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-    tasks = max(vectors.rdd.getNumPartitions(), vectors.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1, math.ceil(vectors.count() / rows_per_partition))
     points = (
         vectors.repartition(tasks, "item_no")
         .sortWithinPartitions("item_no")
@@ -214,23 +217,25 @@ def cluster_centres(vectors: DataFrame, width: int) -> np.ndarray:
     return np.array(KMeans(k=CLUSTERS, seed=SEED, maxIter=300).fit(points).clusterCenters()).T
 
 
-def scatter_product(vectors: DataFrame, mean: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    """The centred rows' scatter matrix, times ``basis`` if given: tasks make partial products and Spark adds them."""
+def scatter_product(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """The rows' scatter matrix about zero, times ``directions``: tasks make partial products and Spark adds them.
+
+    The scatter matrix itself is never formed, and a block of rows is unpacked only over the terms that it uses.
+    """
     context = vectors.sparkSession.sparkContext
-    shared_basis = context.broadcast(basis)
+    shared = context.broadcast(directions)
 
     def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
+        total = np.zeros_like(shared.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_BLOCK):
                 rows = batch.iloc[start : start + ROWS_PER_BLOCK]
-                block = np.tile(-mean, (len(rows), 1))
-                for line, indices, weights in zip(block, rows["indices"], rows["weights"], strict=True):
-                    line[indices] += weights
-                product = block.T @ (block if shared_basis.value is None else block @ shared_basis.value)
-                total = product if total is None else np.add(total, product, out=total)
-        if total is not None:
-            yield pd.DataFrame({"line": range(len(total)), "values": list(total)})
+                used, columns = np.unique(np.concatenate(list(rows["indices"])), return_inverse=True)
+                block = np.zeros((len(rows), len(used)))
+                owners = np.arange(len(rows)).repeat(rows["indices"].map(len))
+                block[owners, columns] = np.concatenate(list(rows["weights"]))
+                total[used] += block.T @ (block @ shared.value[used])
+        yield pd.DataFrame({"line": range(len(total)), "values": list(total)})
 
     lines = (
         vectors.select("indices", "weights")
@@ -240,41 +245,47 @@ def scatter_product(vectors: DataFrame, mean: np.ndarray, basis: np.ndarray | No
         .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
         .toArrow()
     )
-    shared_basis.destroy()
+    shared.destroy()
     return np.stack(lines.sort_by("line")["values"].to_numpy())
 
 
 def principal_components(
-    vectors: DataFrame, width: int, max_cells: int = MAX_MATRIX_CELLS
+    vectors: DataFrame, width: int, directions_per_pass: int = DIRECTIONS_PER_PASS
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean of sparse vectors, and the fewest loadings (columns) that explain ``VARIANCE_SHARE`` of the variance.
 
-    MLlib's PCA needs the number of components beforehand and always decomposes the full covariance matrix. Here,
-    with fewer rows than columns or a matrix beyond ``max_cells``, the search is confined to a subspace found by
-    power iteration. That is exact in the first case and converges to it in the second.
+    MLlib's PCA needs the number of components beforehand and decomposes the full covariance matrix. This is block
+    Lanczos instead: each pass over the rows widens a basis by the image of its newest directions, until the
+    components found within it explain enough and have settled. At the latest that is so when the basis is complete.
     """
     squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
     count, sum_of_squares = vectors.agg(F.count("*"), F.sum(squares)).first()
     entries = vectors.select(F.inline(F.arrays_zip("indices", "weights")))
     sums = entries.groupBy("indices").agg(F.sum("weights").alias("total")).toArrow()
     mean = np.bincount(sums["indices"].to_numpy(), sums["total"].to_numpy(), minlength=width) / count
-
-    rank = min(count, width, max_cells // width)
-    if rank == width:
-        spreads, directions = np.linalg.eigh(scatter_product(vectors, mean, None))
-    else:
-        basis = np.random.default_rng(SEED).standard_normal((width, rank))
-        for _ in range(1 if rank == count else POWER_ITERATIONS):
-            basis = np.linalg.qr(scatter_product(vectors, mean, basis)).Q
-        spreads, within_basis = np.linalg.eigh(basis.T @ scatter_product(vectors, mean, basis))
-        directions = basis @ within_basis
-
     wanted = VARIANCE_SHARE * (sum_of_squares - count * mean @ mean) - 1e-12 * count
-    kept = int(np.searchsorted(np.cumsum(spreads[::-1].clip(min=0)), wanted)) + 1
-    if kept > rank:
-        raise ValueError(f"{width} terms need more than the {rank} components that fit; narrow the vocabulary.")
-    loadings = directions[:, ::-1][:, :kept]
-    return mean, loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(kept)])
+
+    random = np.random.default_rng(SEED)
+    basis = images = np.empty((width, 0))
+    image = random.standard_normal((width, directions_per_pass))
+    while True:
+        # The noise supplies new directions where the image has none left. Projecting twice undoes rounding errors.
+        fresh = image[:, : width - basis.shape[1]]
+        fresh = fresh + 1e-12 * (1 + np.abs(fresh).max()) * random.standard_normal(fresh.shape)
+        for _ in range(2):
+            fresh = np.linalg.qr(fresh - basis @ (basis.T @ fresh)).Q
+        image = scatter_product(vectors, fresh) - count * np.outer(mean, mean @ fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, image])
+
+        is_complete = basis.shape[1] == width
+        if is_complete or np.vdot(basis, images) >= wanted:
+            spreads, within_basis = np.linalg.eigh(basis.T @ images)
+            kept = int(np.searchsorted(np.cumsum(spreads[:0:-1].clip(min=0)), wanted)) + 1
+            spreads, within_basis = spreads[::-1][:kept], within_basis[:, ::-1][:, :kept].copy()
+            loadings = basis @ within_basis
+            residuals = np.linalg.norm(images @ within_basis - loadings * spreads, axis=0)
+            if is_complete or residuals.max() <= COMPONENT_TOLERANCE * max(spreads[0], 1):
+                return mean, loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(kept)])
 
 
 def fit_topic_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -286,12 +297,10 @@ def fit_topic_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     corpus = fitting_corpus(report_tokens(spark, data_dir), ["item_no", "report_date", "tokens"])
     documents = with_phrase_words(corpus).drop("copies").checkpoint()
 
-    terms = fit_vocabulary(documents).select("term", "idf").limit(MAX_BROADCAST_TERMS + 1).toArrow().sort_by("term")
+    terms = fit_vocabulary(documents).select("term", "idf").toArrow().sort_by("term")
     width = terms.num_rows
     if not width:
         raise ValueError("There are too few distinct reports to fit topics on.")
-    if width > MAX_BROADCAST_TERMS:
-        raise ValueError(f"A topic model cannot have more than {MAX_BROADCAST_TERMS} terms; narrow the vocabulary.")
     terms = terms.append_column("term_index", pa.array(range(width), pa.int32()))
     vectors = tfidf_vectors(documents, "item_no", spark.createDataFrame(terms)).checkpoint()
 
@@ -312,7 +321,7 @@ def apply_topic_model(documents: DataFrame, key: str, model: DataFrame) -> DataF
     """Replace each document's ``words`` by its ``cluster``, the nearest centre, and its ``components``.
 
     The nearest centre c is the one with the greatest x·c - |c|²/2, so one product gives both results. The matrix
-    was held to ``MAX_MATRIX_CELLS`` in fitting.
+    has a row per term, and does not grow with the number of reports.
     """
     saved = model.toArrow().sort_by("term_index")
     centres, loadings = np.stack(saved["centres"].to_numpy()), np.stack(saved["loadings"].to_numpy())
