@@ -3,19 +3,20 @@
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, frame, records, run_sql, tuples, utc
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, utc, wall
 from tocsin.cli import main
 from tocsin.functions import clock
 from tocsin.plans import alarm_grid, chat, operations, training, weather
-from tocsin.plans.panel import core_sources, feature_panel_build, panel_rows
+from tocsin.plans.panel import PANEL_KEY, core_sources, feature_array, feature_panel_build, panel_rows
 from tocsin.sources import store
 from tocsin.statements import statement
 
 NOW, WEEK_START = "2025-04-06T12:30", "2025-03-30T13:00"
+TREES = 12
 NOW_HOUR = clock.hour_containing(utc("2025-04-06 09:00"))
 
 
@@ -74,18 +75,18 @@ def test_recent_rows_equal_the_full_build_however_far_back_their_inputs_lie(spar
     assert_same_rows(panel_rows(recent, start), expected)
 
 
-def test_undoing_the_weight_of_changes_restores_the_true_odds(planted):
-    rows = frame(planted)
-    before = rows["alarm_status_lags"].str[0]
-    changes = (rows["alarm"] != before).sum()
-    train = training.weighted_vectors(
-        planted.withColumn("role", F.lit("train")), "transition_weight", ["alarm_status_lags"]
-    )
-    pipeline = training.fit_linear(train, LogisticRegression(), c=1e6)
-    vectors = planted.withColumn("features", array_to_vector(F.col("alarm_status_lags").cast("array<double>")))
-    scored = operations.score_alarms(vectors, pipeline, float((len(rows) - changes) / changes))
-    found = dict(scored.select(F.col("alarm_status_lags")[0], "raw_probability").distinct().collect())
-    assert found == pytest.approx(rows.groupby(before)["alarm"].mean().to_dict(), abs=1e-3)
+def test_all_four_stores_are_read_in_four_ways(spark, awkward, awkward_stores):
+    start, end = wall("2024-10-26 05:00"), wall("2025-03-29 00:00")
+    rows = frame(operations.store_range_read(spark, awkward, awkward_stores[0], start, end))
+    for name, reads in rows.groupby("store"):
+        first, last = ("2024-10-26 02:00:00", "2025-03-28 22:00:00") if name == "chat" else (str(start), str(end))
+        times = reads.loc[reads["range_kind"] == "all", "row_time"]
+        ranges = {"from": times >= first, "until": times <= last, "between": times.between(first, last)}
+        for kind, is_in in ranges.items():
+            assert sorted(reads.loc[reads["range_kind"] == kind, "row_time"]) == sorted(times[is_in])
+    stored = rows.query("store == 'weather' and range_kind == 'all'")[["row_key", "row_time", "source"]]
+    expected = run_sql(awkward, f"SELECT city, local_hour::TEXT, source FROM ({statement('weather_store_update')})")
+    assert_same_rows(list(stored.itertuples(index=False, name=None)), expected)
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +105,7 @@ def command(spark, sample, deployment, full_panel, tmp_path_factory):
 
     def run(name, *options):
         output = str(tmp_path_factory.mktemp(name) / "result")
-        inputs = [] if name in ("current", "read") else ["--input", sample]
+        inputs = [] if name == "read" else ["--input", sample]
         assert main([name, *inputs, "--store", deployment, "--output", output, *options]) == 0
         return spark.read.parquet(output)
 
@@ -114,7 +115,7 @@ def command(spark, sample, deployment, full_panel, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def first_training(command):
-    return records(command("retrain", "--now", NOW))
+    return records(command("retrain", "--now", NOW, "--trees", str(TREES)))
 
 
 @pytest.fixture(scope="module")
@@ -156,20 +157,38 @@ def test_the_first_model_is_promoted_and_scores_the_same_when_loaded(first_train
     assert new["promoted"] and (new["test_rows"], new["test_positives"]) == (len(rows), rows["alarm"].sum())
     assert new["roc_auc"] == pytest.approx(by_hand.roc_auc(rows["alarm"], rows["probability"]))
     assert new["f1"] == pytest.approx(by_hand.f1(rows["alarm"], rows["probability"] > 0.5))
-    assert new["roc_auc"] > 0.7
+
+
+def test_the_saved_pipeline_alone_gives_the_scores(spark, deployment, full_panel, first_training, scores):
+    pipeline = PipelineModel.load(store.current_folder(spark, f"{deployment}/alarm_model"))
+    rows = full_panel.join(scores, PANEL_KEY, "left_semi")
+    plain = pipeline.transform(
+        rows.withColumn("features", array_to_vector(feature_array(rows, operations.MODEL_COLUMNS)))
+    )
+    plain = plain.withColumn("probability", vector_to_array("probability")[1])
+    assert_same_rows(scores.select(*PANEL_KEY, "probability"), plain.select(*PANEL_KEY, "probability"))
+    onsets = frame(plain.where(plain.alarm_status_lags[0] == 0).select("alarm", "probability"))
+    assert first_training[0]["onset_roc_auc"] == pytest.approx(by_hand.roc_auc(onsets["alarm"], onsets["probability"]))
+
+
+def test_every_tree_is_grown_on_its_share_of_all_training_rows(spark, deployment, first_training):
+    nodes = spark.read.parquet(store.current_folder(spark, f"{deployment}/alarm_model") + "/stages/1_*/data")
+    roots = frame(nodes.where(F.col("nodeData.id") == 0).select("nodeData.rawCount"))["rawCount"]
+    drawn = first_training[0]["train_rows"] * operations.PRODUCTION_BOOSTING["subsamplingRate"]
+    assert len(roots) == TREES and roots.mean() == pytest.approx(drawn, rel=0.01)
 
 
 def test_a_model_replaces_a_worse_one_but_not_an_equal_one(spark, full_panel, store_dir):
-    calm_only = full_panel.where(F.col("alarm") == 0).withColumn("role", F.lit("train"))
-    vectors = training.weighted_vectors(calm_only, "weight", operations.MODEL_COLUMNS)
-    with store.new_version(spark, store_dir, notes={"change_weight": 1.0}) as folder:
+    inverted = full_panel.withColumns({"alarm": 1 - F.col("alarm"), "role": F.lit("train")})
+    vectors = training.weighted_vectors(inverted, "balanced_weight", operations.MODEL_COLUMNS)
+    with store.new_version(spark, store_dir) as folder:
         training.fit_linear(vectors, LogisticRegression(), 1.0).save(folder)
 
-    better = operations.retrain(full_panel, NOW_HOUR, store_dir)
+    better = operations.retrain(full_panel, NOW_HOUR, store_dir, TREES)
     assert_same_rows(better.select("model", "promoted"), [("new", True), ("stored", False)])
     promoted = store.current_folder(spark, store_dir)
-    assert PipelineModel.load(promoted).stages[-1].getMaxIter() == 592
-    equal = operations.retrain(full_panel, NOW_HOUR, store_dir)
+    assert PipelineModel.load(promoted).stages[-1].getNumTrees == TREES
+    equal = operations.retrain(full_panel, NOW_HOUR, store_dir, TREES)
     assert_same_rows(equal.select("model", "promoted"), [("new", False), ("stored", False)])
     assert store.current_folder(spark, store_dir) == promoted
 
@@ -180,13 +199,17 @@ def test_the_hourly_forecast_starts_from_the_panel_and_is_published(command, sco
     first_step = forecast.where(forecast.step == 0).select("region_id", "utc_hour", "raw_probability")
     scored = scores.join(first_step, ["region_id", "utc_hour"], "left_semi")
     assert_same_rows(first_step, scored.select("region_id", "utc_hour", "probability"))
-    published = command("current", "--now", "2025-04-06T13:10").drop("snapshot")
+    published = command("current", "--now", "2025-04-06T13:10").select("region", "slot", "published_probability")
     assert_same_rows(published, forecast.where(forecast.step > 0).select("region", "slot", "probability"))
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["forecast", "--now", NOW], "alarm_model"), (["panel", "--start", NOW], "category_codes")],
+    [
+        (["forecast", "--now", NOW], "alarm_model"),
+        (["panel", "--start", NOW], "category_codes"),
+        (["current", "--now", NOW], "No forecast"),
+    ],
 )
 def test_what_has_not_been_saved_is_named(empty, store_dir, capsys, arguments, complaint):
     assert main([*arguments, "--input", empty, "--store", store_dir]) == 1

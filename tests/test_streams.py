@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result for any order and batching, and after dying in the middle of a batch."""
 
+import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,7 +64,7 @@ def run_roughly(spark, tmp_path, job, source, last_table):
 
 @pytest.mark.parametrize(("job", "source", "last_table"), STREAMS)
 def test_random_order_and_failures_change_nothing(spark, awkward, tmp_path, monkeypatch, job, source, last_table):
-    monkeypatch.setattr(chat, "MAX_APPENDS_PER_WEEK", 2)
+    monkeypatch.setattr(store, "MAX_APPENDS", 2)
     result = run_roughly(spark, tmp_path, job, source, last_table)
     assert_matches_sql(result, awkward, statement(job.__name__))
     if job is chat.stream_late_messages:
@@ -83,6 +85,19 @@ def test_closed_hours_do_not_depend_on_where_the_stream_was_stopped(spark, awkwa
     assert_matches_sql(result, awkward, statement("stream_chat_closed_hours"))
 
 
+def test_closed_hours_work_off_a_backlog_file_by_file_and_report_what_lands_too_late(spark, tmp_path):
+    deliver = empty_inbox(tmp_path, "chat_messages")
+    hours = [utc("2025-01-01") + timedelta(hours=3 * n) for n in range(4)]
+    for place, hour in enumerate([*hours, hours[0]]):
+        deliver(9 - place, [(n, "news", hour, f"text {place} {n}", hour) for n in range(5)])
+        os.utime(tmp_path / "chat_messages.parquet" / f"{9 - place}.parquet", (0, 1_700_000_000 + place))
+    for _ in range(2):
+        result = chat.stream_chat_closed_hours(spark, str(tmp_path), str(tmp_path / "job"), bytes_per_batch=1)
+    assert_same_rows(result, [(hour.replace(tzinfo=None), 5) for hour in hours[:3]])
+    assert (tmp_path / "job" / "checkpoint" / "commits" / "4").exists()
+    assert store.read_manifest(spark, f"{tmp_path}/job/dropped")["notes"]["messages"] == 5
+
+
 def test_streamed_scores_equal_the_scores_of_the_finished_panel(spark, awkward, tmp_path):
     panel, start = panel_core(spark, awkward), utc("2024-10-27 12:00")
     model = GBTClassifier(maxIter=2).fit(training.weighted_vectors(panel.withColumn("role", F.lit("train")), "weight"))

@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     GBTClassificationModel,
+    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
+    RandomForestClassifier,
 )
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -63,14 +66,29 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, train, vect
     assert by_hand.roc_auc(scored["alarm"], scored["score"]) > 0.8
 
 
-def test_a_grid_respects_each_tree_limit_and_shares_fits_that_stopped_early(train):
-    def fitted(limits, stopping):
+def test_the_start_of_a_longer_fit_scores_exactly_like_a_shorter_one(train, vectors):
+    def fitted(limits):
         grid = {"max_trees": limits, "max_depth": [2], "learning_rate": [0.1]}
-        return training.fit_boosting_grid(train, training.combinations(grid), stopping)
+        return training.fit_boosting_grid(train, training.combinations(grid))
 
-    assert [model.getNumTrees for model in fitted([2, 4], {})] == [2, 4]
-    few, many = fitted([3, 50], training.EARLY_STOPPING | {"validationTol": 0.5})
-    assert few is many and few.getNumTrees == 1
+    (few, many), (alone,) = fitted([3, 6]), fitted([3])
+    assert (few.getNumTrees, many.getNumTrees) == (3, 6)
+    assert_same_rows(training.counted_predictions([few], vectors), training.counted_predictions([alone], vectors))
+    assert set(held_out(few, vectors)["score"]) != set(held_out(many, vectors)["score"])
+
+
+@pytest.mark.parametrize("kind", [GBTClassifier, RandomForestClassifier])
+def test_the_number_of_cores_does_not_change_a_model(planted, monkeypatch, kind):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = holdout(planted).repartition(cores)
+        placed = training.weighted_vectors(rows, "weight", COLUMNS, rows_per_partition=500).checkpoint()
+        size = {"maxIter": 3} if kind is GBTClassifier else {"numTrees": 3}
+        model = kind(subsamplingRate=0.8, seed=1, **size).fit(placed)
+        training.drop_training_summary(model)
+        return training.counted_predictions([model], placed)
+
+    assert_same_rows(predictions(2), predictions(4))
 
 
 @pytest.mark.parametrize("alarm", [0, 1])
@@ -80,7 +98,7 @@ def test_training_rows_of_one_class_give_that_class(sides, vectors, alarm):
         training.fit_linear(alike, LogisticRegression(), 1.0),
         training.fit_linear(alike, LinearSVC(tol=1e-4), 1.0),
         training.grow_tree(alike, 3, "gini", 10, "all"),
-        *training.fit_boosting_grid(alike, [{"max_trees": 2, "max_depth": 2, "learning_rate": 0.1}], stopping={}),
+        *training.fit_boosting_grid(alike, [{"max_trees": 2, "max_depth": 2, "learning_rate": 0.1}]),
     ]
     assert_same_rows(training.counted_predictions(models, vectors).select("prediction").distinct(), [(alarm,)])
 
@@ -89,7 +107,7 @@ def test_no_node_below_the_minimum_size_is_split(train, vectors):
     tree, rows = training.grow_tree(train, 6, "gini", 5, "all"), train.count()
     counts = training.leaf_counts([tree], vectors)
     limits = [{"candidate": size, "tree": 0, "max_depth": 6, "min_split_rows": size} for size in (rows + 1, rows, 2)]
-    cut = frame(counts.join(training.cut_back([tree], counts, limits), ["tree", "leaf"]))
+    cut = frame(counts.join(training.cut_back(train.sparkSession, [tree], limits), ["tree", "leaf"]))
     assert list(cut.groupby("candidate")["score"].nunique()[[rows + 1, rows]]) == [1, 2]
     uncut = cut.query("candidate == 2 and role == 'test'")
     assert sorted(uncut["score"].repeat(uncut["count"])) == pytest.approx(sorted(held_out(tree, vectors)["score"]))
@@ -148,11 +166,21 @@ def test_cut_back_trees_score_like_trees_grown_to_that_depth(spark, sample, pane
     assert spark.read.parquet(f"{saved}/leaf_scores").count() == (nodes + 1) // 2
 
 
+def test_the_loaded_tree_keeps_to_its_minimum_split_size(panel, store_dir):
+    grid = {name: values[:1] for name, values in training.TREE_GRID.items()} | {"min_split_rows": [panel.count()]}
+    training.tune_tree(panel, store_dir, grid, TWO_FOLDS)
+    vectors = training.weighted_vectors(panel.withColumn("role", F.lit("train")), "weight")
+    stump = training.grow_tree(vectors, 1, "gini", 20, "all")
+    expected = training.counted_predictions([stump], vectors.withColumn("role", F.lit("test")))
+    scored = training.score_tuned_model(panel, store_dir, "decision_tree")
+    assert_same_rows(scored.groupBy("alarm", "prediction", "score").count(), expected.drop("candidate", "role"))
+
+
 def test_the_best_boosting_settings_are_refitted_and_saved(spark, sample, store_dir):
     grid = {"max_trees": [2, 5], "max_depth": [1, 4], "learning_rate": [0.1]}
     best = training.boosted_trees_grid_search(spark, sample, store_dir, grid, TWO_FOLDS).orderBy("place").first()
     saved = GBTClassificationModel.load(store.current_folder(spark, f"{store_dir}/tuned_boosting"))
-    assert (saved.getMaxIter(), saved.getMaxDepth()) == (best.max_trees, best.max_depth)
+    assert (saved.getNumTrees, saved.getMaxDepth()) == (best.max_trees, best.max_depth)
 
 
 def test_a_panel_too_short_for_any_fold_ranks_nothing(panel):

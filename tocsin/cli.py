@@ -84,10 +84,10 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     read.add_argument("--end", type=local_time, help="the last hour wanted (default: the latest)")
     command("panel", parents=[raw, kept, start, now, output], help="build recent panel rows from the stores")
     retrain = command("retrain", parents=[raw, kept, now, output], help="weekly: fit a model, keep it if it is better")
-    retrain.add_argument("--all-trees", action="store_true", help="do not stop boosting early")
+    retrain.add_argument("--trees", type=int, default=operations.PRODUCTION_TREES, help="number of boosted trees")
     command("score", parents=[raw, kept, start, now, output], help="score recent panel rows with the stored model")
     command("forecast", parents=[raw, kept, now, output], help="hourly: refresh, forecast 24 hours and publish")
-    command("current", parents=[kept, now, output], help="give the forecast of this hour, or else of the one before")
+    command("current", parents=[raw, kept, now, output], help="give the risk bands that a reader gets in this hour")
 
     export = command("export-chat", parents=[raw, output], help="export channel messages to CSV in time order")
     export.add_argument("--to", required=True, help="folder for the CSV files")
@@ -125,16 +125,14 @@ def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
             raise ValueError("Nothing was published: no region has complete data and a day of weather.")
         return published
     if args.command == "current":
-        published = forecast.published_slots(spark, f"{args.store}/forecasts", now)
-        if published.isEmpty():
-            raise FileNotFoundError("No forecast was published in this hour or the one before.")
-        return published
+        regions = spark.read.parquet(f"{args.input}/regions.parquet")
+        return forecast.current_forecast(regions, f"{args.store}/forecasts", clock.wall_datetime(now))
 
     start = now - splits.HISTORY_HOURS if args.command == "retrain" else clock.hour_containing(args.start)
     sources = operations.stored_sources(spark, args.input, args.store, start, now)
     rows = panel.panel_rows(sources, start)
     if args.command == "retrain":
-        return operations.retrain(rows.checkpoint(), now, f"{args.store}/alarm_model", stop_early=not args.all_trees)
+        return operations.retrain(rows.checkpoint(), now, f"{args.store}/alarm_model", args.trees)
     if args.command == "score":
         return operations.score_with_stored_model(rows, sources.regions, f"{args.store}/alarm_model")
     return rows
@@ -152,6 +150,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tocsin").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName(f"tocsin {args.command}")
+        .config("spark.ui.enabled", False)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
         # One panel build generates a few hundred classes; with the default of 100, loops would compile them anew.
         .config("spark.sql.codegen.cache.maxEntries", 2000)

@@ -1,9 +1,11 @@
 """Alarms on the gap-free grid of regions and real hours, and the features that follow from them.
 
 A region has at most one row per hour here, however many alerts it had. Tables with one row per hour are bounded
-by the calendar (8,760 rows a year) and not by the volume of data, so they may be windowed whole and broadcast.
+by the calendar (8,760 rows a year) and not by the volume of data, so they may be windowed whole. They are
+broadcast unless a stray date has stretched the timeline.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +22,7 @@ COUNT_LAGS = [f"alarms_count_{lag}h_ago" for lag in LAGS]
 LAG_FEATURES = ["alarm_status_lags", "alarms_count_lags", "neighbor_alarm_count"]
 
 MAX_BROADCAST_LINKS = 2_000_000
+MAX_BROADCAST_HOURS = 200_000
 HOURS_PER_BLOCK = 64
 HOPS_PER_PASS = 4
 
@@ -92,14 +95,21 @@ def national_counts(alarmed: DataFrame, hours: range) -> DataFrame:
     )
 
 
-def grid_cells(regions: DataFrame, alarmed: DataFrame, hours: range, links: DataFrame | None = None) -> DataFrame:
+def grid_cells(
+    regions: DataFrame,
+    alarmed: DataFrame,
+    hours: range,
+    links: DataFrame | None = None,
+    only: Sequence[int] | None = None,
+) -> DataFrame:
     """One narrow row per ``region_id`` and ``hour_no``, with its ``alarm`` and the ``recent`` ones.
 
     Bit k of ``recent`` is the alarm k hours earlier. With links there is also ``neighbor_alarm_count``, the regions
     that list this one and were alarmed an hour earlier.
 
     The grid is far larger than the alarms on it, so it is never sorted or joined to the links. A region's alarms
-    are packed into one integer per day, the work is done on those days, and they are unfolded last.
+    are packed into one integer per day, the work is done on those days, and they are unfolded last: into all
+    their hours, or ``only`` the given ones.
     """
     hour, day, key = F.col("hour_no"), F.col("day"), ["region_id", "day"]
     hours_before_day_end = ((day + 1) * LAG_HOURS - 1 - hour).cast("int")
@@ -131,9 +141,11 @@ def grid_cells(regions: DataFrame, alarmed: DataFrame, hours: range, links: Data
         )
         days = days.join(nearby, key, "left")
         columns.append(F.coalesce(F.get("nearby", hours_before_day_end), F.lit(0)).alias("neighbor_alarm_count"))
+    hours_of_day = range(LAG_HOURS) if only is None else {wanted % LAG_HOURS for wanted in only}
     return (
-        days.withColumn("hour_no", F.explode(F.sequence(day * LAG_HOURS, (day + 1) * LAG_HOURS - 1)))
-        .where(hour.between(hours.start, hours.stop - 1))
+        days.withColumn("hour_of_day", F.explode(F.lit(sorted(hours_of_day)).cast("array<int>")))
+        .withColumn("hour_no", day * LAG_HOURS + F.col("hour_of_day"))
+        .where(hour.between(hours.start, hours.stop - 1) if only is None else hour.isin(only))
         .select(*columns)
     )
 
@@ -149,8 +161,10 @@ def with_lags(cells: DataFrame, alarmed: DataFrame, hours: range) -> DataFrame:
         .select("hour_no", F.reverse(F.collect_list("alarmed_regions").over(day_before)).alias("alarms_count_lags"))
         .withColumns(clock.calendar_fields(F.col("hour_no")))
     )
+    if len(hours) <= MAX_BROADCAST_HOURS:
+        per_hour = F.broadcast(per_hour)
     return (
-        cells.join(F.broadcast(per_hour), "hour_no")
+        cells.join(per_hour, "hour_no")
         .withColumn("alarm_status_lags", F.array(*[F.getbit("recent", F.lit(lag)) for lag in LAGS]).cast("array<int>"))
         .withColumn("has_history", F.col("hour_no") >= hours.start + LAG_HOURS)
     )

@@ -1,7 +1,9 @@
 """The recursive 24-hour forecast: the rollout, what is known in advance, the backtest, and publishing."""
 
+import logging
 import math
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,10 +15,13 @@ from tocsin.plans.alarm_grid import LAG_FEATURES, LAG_HOURS, grid_cells, on_real
 from tocsin.plans.alerts import alarmed_wall_hours
 from tocsin.plans.chat import CHAT_FEATURES
 from tocsin.plans.panel import CALENDAR_FEATURES, CORE_COLUMNS, core_sources, feature_array, panel_rows
-from tocsin.plans.training import holdout_model
+from tocsin.plans.risk import DISPLAY_SUFFIX, SHORT_SUFFIX, SLOTS, risk_band
+from tocsin.plans.training import STUDY_TREES, holdout_model
 from tocsin.plans.weather import WEATHER_FEATURES
 from tocsin.sources import store
 
+log = logging.getLogger(__name__)
+
 HORIZON_HOURS = 24
 KNOWN_AHEAD = WEATHER_FEATURES + CALENDAR_FEATURES
 # Published probabilities are tempered by this factor on their log odds, after being kept this far from 0 and 1.
@@ -108,10 +113,10 @@ def recursive_rollout(spark: SparkSession, data_dir: str, score: Scorer | None =
     alarmed, hours = on_real_hours(alarmed_wall_hours(spark, data_dir))
     links = usable_links(spark.read.parquet(f"{data_dir}/region_links.parquet"), regions)
 
-    is_origin = (F.col("hour") == 0) | (F.col("hour_no") == hours.stop - 1)
+    origins = [hour for hour in hours if clock.wall_datetime(hour).hour == 0 or hour == hours[-1]]
     start = (
-        with_lags(grid_cells(regions, alarmed, hours, links), alarmed, hours)
-        .where(F.col("has_history") & is_origin)
+        with_lags(grid_cells(regions, alarmed, hours, links, only=origins), alarmed, hours)
+        .where(F.col("has_history"))
         .select(F.col("hour_no").alias("origin"), "region_id", *LAG_FEATURES)
     )
     return roll_forward(start, links, score or fixed_rule(regions.count())).select(
@@ -163,9 +168,9 @@ def forecastable(panel: DataFrame, weather: DataFrame, origin: int) -> DataFrame
 def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare weather, calendar and the latest chat values for the 25 hours from the panel's last on."""
     sources = core_sources(spark, data_dir)
-    weather = sources.weather.checkpoint()
-    panel = panel_rows(sources._replace(weather=weather)).select("region_id", "utc_hour", *CHAT_FEATURES).checkpoint()
+    panel = panel_rows(sources).select("region_id", "utc_hour", *CHAT_FEATURES).checkpoint()
     origin = panel.agg(clock.hour_no(F.max("utc_hour"))).first()[0] or 0
+    weather = sources.weather.where(F.col("hour_no").between(origin, origin + HORIZON_HOURS)).checkpoint()
     return (
         forecastable(panel, weather, origin)
         .join(known_ahead(weather, origin, origin), "region_id")
@@ -179,14 +184,13 @@ def forecast_horizon_base(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Forecast from every hour of the held-out week and measure how quality falls with each step."""
     sources = core_sources(spark, data_dir)
-    weather = sources.weather.checkpoint()
-    model, last_week = holdout_model(panel_rows(sources._replace(weather=weather)).checkpoint())
+    model, last_week = holdout_model(panel_rows(sources).checkpoint(), trees)
 
     start = last_week.withColumn("origin", clock.hour_no(F.col("utc_hour"))).drop("utc_hour", "alarm", *KNOWN_AHEAD)
-    known = known_ahead(weather, *start.agg(F.min("origin"), F.max("origin")).first()).checkpoint()
+    known = known_ahead(sources.weather, *start.agg(F.min("origin"), F.max("origin")).first()).checkpoint()
     target_hour = F.col("origin") + F.col("step")
     features = array_to_vector(feature_array(last_week, CORE_COLUMNS))
 
@@ -275,4 +279,58 @@ def forecast_publish(spark: SparkSession, data_dir: str, store_dir: str | None =
     return published_slots(spark, f"{store_dir}/forecasts")
 
 
-JOBS = [recursive_rollout, forecast_horizon_base, forecast_backtest, forecast_publish]
+def current_forecast(regions: DataFrame, table: str, view_hour: datetime | None = None) -> DataFrame:
+    """The 24 slots and risk bands that a reader gets in a wall-clock hour: its snapshot, else the hour before's.
+
+    Only that snapshot is read, and it is an error if there is none. Without an hour, all hours are looked up.
+    """
+    spark = regions.sparkSession
+    issued = {datetime.strptime(name, "%Y%m%d%H%M"): name for name in store.read_manifest(spark, table)["partitions"]}
+    served = {hour + timedelta(hours=age): (name, age > 0) for age in (1, 0) for hour, name in issued.items()}
+    if view_hour is not None:
+        if view_hour not in served:
+            raise FileNotFoundError("No forecast was published in this hour or the one before.")
+        served = {view_hour: served[view_hour]}
+
+    names = sorted({name for name, _ in served.values()})
+    documents = store.read_current(spark, table, SNAPSHOT_SCHEMA, names, file_format="json")
+    if latest := documents.where(F.col("snapshot").isin(names[-1:])).first():
+        log.info("The latest forecast served was made at %s.", latest.last_prediction_time)
+
+    # At most two rows per name in the manifest.
+    views = [(str(hour), *snapshot) for hour, snapshot in served.items()]
+    views = spark.createDataFrame(views, "view_hour string, snapshot string, is_fallback boolean")
+    slot = clock.slot_label(clock.wall_hour_no(F.col("view_hour")) + F.col("slot_offset"))
+    published = F.col("slots")[F.col("slot")]
+    probability = F.when(F.col("pinned"), 1.0).otherwise(published)
+    return (
+        documents.select("snapshot", F.explode("regions_forecast").alias("region", "slots"))
+        .join(regions.where(F.col("pinned")).select("region", "pinned").distinct(), "region", "left")
+        .join(F.broadcast(views), "snapshot")
+        .withColumn("view_hour", F.col("view_hour").cast("timestamp_ntz"))
+        .withColumn("slot_offset", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+        .withColumn("slot", slot)
+        .select(
+            "view_hour",
+            "region",
+            "slot_offset",
+            "snapshot",
+            "is_fallback",
+            "slot",
+            F.replace("region", F.lit(SHORT_SUFFIX), F.lit(DISPLAY_SUFFIX)).alias("display_name"),
+            published.alias("published_probability"),
+            probability.alias("probability"),
+            risk_band(probability).alias("band"),
+        )
+    )
+
+
+def forecast_current(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give every hour's forecast as a reader gets it. If none is stored, the fixed rule's is published first."""
+    store_dir = store_dir or store.scratch_dir(spark)
+    if not store.read_manifest(spark, f"{store_dir}/forecasts")["version"]:
+        forecast_publish(spark, data_dir, store_dir)
+    return current_forecast(spark.read.parquet(f"{data_dir}/regions.parquet"), f"{store_dir}/forecasts")
+
+
+JOBS = [recursive_rollout, forecast_horizon_base, forecast_backtest, forecast_publish, forecast_current]

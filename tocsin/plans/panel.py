@@ -33,15 +33,20 @@ class PanelSources(NamedTuple):
 
     regions: DataFrame
     links: DataFrame
-    alarmed: DataFrame
+    alarmed: DataFrame | None
     hours: range
     weather: DataFrame
     chat_totals: DataFrame
     daily_reports: DataFrame | None = None
 
 
-def core_sources(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> PanelSources:
-    """Prepare the sources of the core panel from the raw tables, side by side."""
+def core_sources(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, with_alarms: bool = True
+) -> PanelSources:
+    """Prepare the sources of the core panel from the raw tables, side by side.
+
+    A caller that keeps alarms of its own can leave them out, so that the alert tables are not read.
+    """
     store.ensure_checkpoint_dir(spark)
     store_dir = store_dir or store.scratch_dir(spark)
     with ThreadPoolExecutor() as pool:
@@ -50,7 +55,9 @@ def core_sources(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         messages = pool.submit(in_thread(chat.chat_message_clean), spark, data_dir)
         regions = spark.read.parquet(f"{data_dir}/regions.parquet")
         links = alarm_grid.usable_links(spark.read.parquet(f"{data_dir}/region_links.parquet"), regions)
-        alarmed, hours = alarm_grid.on_real_hours(alerts.alarmed_wall_hours(spark, data_dir))
+        alarmed, hours = None, range(0)
+        if with_alarms:
+            alarmed, hours = alarm_grid.on_real_hours(alerts.alarmed_wall_hours(spark, data_dir))
     chat_totals = (
         messages.result()
         .groupBy(clock.hour_no(F.col("posted_at")).alias("hour_no"))
@@ -61,18 +68,20 @@ def core_sources(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def panel_cells(sources: PanelSources) -> DataFrame:
     """Every cell of the alarm grid with whatever the other sources know about it."""
-    # Chat and reports are the same for all regions. They make one row per hour, which is safe to broadcast.
+    # Chat and reports are the same for all regions. They make one row per hour.
     first, last = sources.hours.start, sources.hours.stop - 1
     per_hour = chat.hourly_features(sources.chat_totals, through=last).where(F.col("hour_no").between(first, last))
     if sources.daily_reports is not None:
         local_date = clock.date_of(clock.to_wall(F.col("hour_no")))
         per_hour = per_hour.withColumn("report_date", local_date).join(sources.daily_reports, "report_date", "left")
+    if len(sources.hours) <= alarm_grid.MAX_BROADCAST_HOURS:
+        per_hour = F.broadcast(per_hour)
 
     # Filled gaps and shared cities make the weather larger than Spark estimates, so it must not be broadcast.
     # This is the only shuffle of the grid, and it comes before the wide columns are added.
     cells = alarm_grid.grid_cells(sources.regions, sources.alarmed, sources.hours, sources.links)
     cells = cells.join(sources.weather.hint("merge"), ["region_id", "hour_no"], "left")
-    return alarm_grid.with_lags(cells, sources.alarmed, sources.hours).join(F.broadcast(per_hour), "hour_no", "left")
+    return alarm_grid.with_lags(cells, sources.alarmed, sources.hours).join(per_hour, "hour_no", "left")
 
 
 def panel_rows(sources: PanelSources, start: int | None = None) -> DataFrame:

@@ -8,37 +8,48 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import reduce
 from itertools import product
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.operators.statistics import OUTCOMES, confusion_counts, evaluate, number_rows, with_count_metrics
 from tocsin.plans.panel import CORE_COLUMNS, CORE_FEATURE_NAMES, PANEL_KEY, SEED, feature_array, panel_core
-from tocsin.plans.splits import SHARED_FOLDS, FoldRule, fold_borders, holdout, row_weights, stratified_roles
+from tocsin.plans.splits import (
+    HOLDOUT_HOURS,
+    SHARED_FOLDS,
+    FoldRule,
+    fold_borders,
+    holdout,
+    row_weights,
+    stratified_roles,
+)
 from tocsin.sources import store
 
 log = logging.getLogger(__name__)
 
-# Every tree costs a pass over the rows per level, so boosting ends before its limit once a tree lowers the loss on
-# a tenth of the training rows, set aside for this, by less than 0.01%.
-EARLY_STOPPING = {"validationIndicatorCol": "is_validation", "validationTol": 1e-4}
+STUDY_TREES = 100
 STUDY_BOOSTING = {
-    "maxIter": 100,
     "maxDepth": 5,
     "stepSize": 0.08,
     "subsamplingRate": 0.8,
@@ -58,28 +69,38 @@ TREE_GRID = {
 }
 LOGISTIC_GRID = {"c": [0.01, 1.0, 10.0]}
 SUPPORT_VECTOR_GRID = {"c": [0.01, 0.1, 1.0]}
+TUNED_BOOSTING = {"max_trees": 300, "max_depth": 8, "learning_rate": 0.1}
+# Where each tuned model is saved, below the store folder.
+TUNED_TABLES = {"boosted_trees": "tuned_boosting", "decision_tree": "tuned_tree", "linear_svc": "tuned_svc"}
+# Local time from which on the recent history counts.
+TRAINING_START = datetime(2025, 1, 1)
+# Codes and flags, which least squares takes unscaled.
+UNSCALED_FEATURES = ["preciptype_code", "conditions_code", "is_weekend", "day_of_week"]
 
 PREDICTION_SCHEMA = "fold int, candidate int, role string, alarm int, prediction int, score double, count bigint"
 TEST_COUNTS = ["test_rows", "test_positives", *OUTCOMES]
 METRICS = ["train_f1", "test_f1", "precision_score", "recall_score", "mcc", "roc_auc", "average_precision"]
 RANKING = ["folds", "test_rows", "mean_train_f1", "mean_test_f1", "mean_average_precision", "place"]
 # Each running fold caches its own rows.
-MAX_CONCURRENT_FOLDS = 10
+CONCURRENT_FOLDS = 10
+# Trees draw their samples per partition, so this is a setting of the model like its seed.
+ROWS_PER_PARTITION = 50_000
 
 
 # Fitting
 
 
-def weighted_vectors(rows: DataFrame, weighting: str, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
+def weighted_vectors(
+    rows: DataFrame, weighting: str, columns: Sequence[str] = CORE_COLUMNS, rows_per_partition: int = ROWS_PER_PARTITION
+) -> DataFrame:
     """Rows with a ``role`` as MLlib reads them, with the one of the training side's ``row_weights`` that is named.
 
-    Rows are placed by their key, so a partition that is lost and rebuilt draws the same random subsamples. Fitting
-    costs more per byte than Spark assumes: all cores are used once each gets 20,000 rows, and no task gets over a
-    million.
+    Rows are placed by their key alone. A fit is therefore the same on every cluster, and a partition that is lost
+    and rebuilt draws the same random subsamples.
     """
-    weight = row_weights(rows.where(F.col("role") == "train"))[weighting]
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(count / 20_000), cores), math.ceil(count / 1_000_000))
+    train = rows.where(F.col("role") == "train")
+    weight = row_weights(train)[weighting]
+    tasks = max(1, math.ceil(train.count() / rows_per_partition))
     return (
         rows.repartition(tasks, *PANEL_KEY)
         .sortWithinPartitions("role", *PANEL_KEY)
@@ -90,7 +111,6 @@ def weighted_vectors(rows: DataFrame, weighting: str, columns: Sequence[str] = C
             F.col("alarm").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             # With alarms only, or changes only, the formulas give every row a weight of zero.
             F.when(weight > 0, weight).otherwise(1.0).alias("weight"),
-            (F.pmod(F.xxhash64(F.lit(SEED), *PANEL_KEY), F.lit(10)) == 0).alias("is_validation"),
         )
     )
 
@@ -122,13 +142,12 @@ def fit_linear(train: DataFrame, classifier: LinearSVC | LogisticRegression, c:
     return pipeline
 
 
-def holdout_model(panel: DataFrame) -> tuple[Model, DataFrame]:
+def holdout_model(panel: DataFrame, trees: int = STUDY_TREES) -> tuple[Model, DataFrame]:
     """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
     rows = holdout(panel)
     train = weighted_vectors(rows.where(F.col("role") == "train"), "rounded_class_weight").persist()
-    model = GBTClassifier(**STUDY_BOOSTING, **EARLY_STOPPING).fit(train)
+    model = GBTClassifier(maxIter=trees, **STUDY_BOOSTING).fit(train)
     train.unpersist()
-    log.info("Boosting grew %d of %d trees.", model.getNumTrees, model.getMaxIter())
     return model, rows.where(F.col("role") == "test").drop("role")
 
 
@@ -172,10 +191,13 @@ def cross_validate(
     weighting: str,
     fit_and_count: Callable[[DataFrame, DataFrame], DataFrame],
     columns: Sequence[str] = CORE_COLUMNS,
+    earlier: DataFrame | None = None,
+    concurrent_folds: int = CONCURRENT_FOLDS,
 ) -> DataFrame:
     """``split_metrics`` per ``candidate`` and ``fold``.
 
     ``fit_and_count`` gets a fold's training vectors and all its vectors, and returns ``counted_predictions``.
+    Every fold also trains on the ``earlier`` rows. Lower ``concurrent_folds`` where the cluster cannot cache them all.
     """
     spark, hour = panel.sparkSession, F.col("utc_hour")
     borders = [clock.hour_no(F.col(name)) for name in ("train_start", "train_end", "test_start", "test_end")]
@@ -185,12 +207,14 @@ def cross_validate(
         train_start, train_end, test_start, test_end = map(clock.utc_datetime, fold[1:])
         is_train, is_test = hour.between(train_start, train_end), hour.between(test_start, test_end)
         rows = panel.where(is_train | is_test).withColumn("role", F.when(is_train, "train").otherwise("test"))
+        if earlier is not None:
+            rows = rows.unionByName(earlier.withColumn("role", F.lit("train")))
         vectors = weighted_vectors(rows, weighting, columns).persist()
         counted = fit_and_count(vectors.where(F.col("role") == "train"), vectors).checkpoint()
         vectors.unpersist()
         return counted.withColumn("fold", F.lit(fold.fold))
 
-    with ThreadPoolExecutor(MAX_CONCURRENT_FOLDS) as pool:
+    with ThreadPoolExecutor(concurrent_folds) as pool:
         folds = list(pool.map(inheritable_thread_target(spark)(run_fold), largest_first))
     predictions = reduce(DataFrame.unionByName, folds) if folds else spark.createDataFrame([], PREDICTION_SCHEMA)
     return split_metrics(predictions, ["candidate", "fold"])
@@ -216,11 +240,9 @@ def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFra
     )
 
 
-def boosted_trees_validation(spark: SparkSession, data_dir: str, stop_early: bool = True) -> DataFrame:
+def boosted_trees_validation(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Validate class-weighted boosted trees on time folds."""
-    boosting = GBTClassifier(**STUDY_BOOSTING)
-    if stop_early:
-        boosting.setParams(**EARLY_STOPPING)
+    boosting = GBTClassifier(maxIter=trees, **STUDY_BOOSTING)
     return validate(panel_core(spark, data_dir), boosting, "rounded_class_weight")
 
 
@@ -243,6 +265,52 @@ def linear_svc_random_split(spark: SparkSession, data_dir: str, c: float = 1.0)
     return metrics.select("train_rows", *TEST_COUNTS, *METRICS)
 
 
+def training_setup_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = TRAINING_START,
+    trees: int = STUDY_TREES,
+    rule: FoldRule = SHARED_FOLDS,
+) -> DataFrame:
+    """Compare two row weightings, and training from ``start`` against all history, on the same time folds.
+
+    The folds are cut from the hours since ``start``. A tree and boosted trees are fitted under each of the four setups.
+    """
+    panel = panel_core(spark, data_dir)
+    is_recent = F.col("utc_hour") >= clock.utc_datetime(clock.hour_containing(start))
+    histories = {f"from_{start.year}": None, "all": panel.where(~is_recent)}
+    weightings = {"balanced": "balanced_weight", "combined": "weight"}
+    classifiers = {
+        "decision_tree": DecisionTreeClassifier(**STUDY_TREE),
+        "boosted_trees": GBTClassifier(maxIter=trees, **STUDY_BOOSTING),
+    }
+
+    def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
+        return counted_predictions([classifier.copy().fit(train) for classifier in classifiers.values()], vectors)
+
+    setups = [
+        cross_validate(panel.where(is_recent), rule, weightings[weighting], fit_and_count, earlier=earlier).select(
+            F.get(F.lit(list(classifiers)), "candidate").alias("model"),
+            F.lit(weighting).alias("weighting"),
+            F.lit(history).alias("history"),
+            "fold",
+            "train_rows",
+            *TEST_COUNTS,
+            *METRICS,
+        )
+        for weighting, (history, earlier) in product(weightings, histories.items())
+    ]
+    metrics = reduce(DataFrame.unionByName, setups)
+    summaries = metrics.groupBy("model", "weighting", "history").agg(
+        *[F.sum(name).alias(name) for name in OUTCOMES],
+        *[F.avg(name).alias(f"mean_{name}") for name in METRICS],
+        *[F.stddev_pop(name).alias(f"std_{name}") for name in METRICS],
+    )
+    for summary in summaries.collect():
+        log.info("Training setup over all folds: %s.", summary.asDict())
+    return metrics
+
+
 # Searches
 
 
@@ -265,15 +333,23 @@ def rank_candidates(metrics: DataFrame, grid: dict[str, list]) -> DataFrame:
     )
 
 
-def fit_boosting_grid(train: DataFrame, candidates: Sequence[dict], stopping: dict) -> list[Model]:
-    """One boosted model per candidate. A fit that stopped within a lower tree limit also serves that limit."""
-    models, latest = {}, {}
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it was after ``count`` trees, for scoring. Only MLlib's JVM class can be built from trees."""
+    model_class = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    fitted = model._java_obj
+    return GBTClassificationModel(model_class(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count]))
+
+
+def fit_boosting_grid(train: DataFrame, candidates: Sequence[dict]) -> list[Model]:
+    """One boosted model per candidate. Boosting only adds trees, so those that differ in tree count share a fit."""
+    models, longest = {}, {}
     for number, chosen in sorted(enumerate(candidates), key=lambda item: -item[1]["max_trees"]):
         trees, depth, rate = chosen["max_trees"], chosen["max_depth"], chosen["learning_rate"]
-        if (depth, rate) not in latest or latest[depth, rate].getNumTrees > trees:
+        if (depth, rate) in longest:
+            models[number] = first_trees(longest[depth, rate], trees)
+        else:
             boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, subsamplingRate=0.8, seed=SEED)
-            latest[depth, rate] = boosting.setParams(weightCol="weight", **stopping).fit(train)
-        models[number] = latest[depth, rate]
+            models[number] = longest[depth, rate] = boosting.setWeightCol("weight").fit(train)
     return [models[number] for number in range(len(candidates))]
 
 
@@ -283,21 +359,19 @@ def boosted_trees_grid_search(
     store_dir: str | None = None,
     grid: dict[str, list] = BOOSTING_GRID,
     rule: FoldRule = SHARED_FOLDS,
-    stop_early: bool = True,
 ) -> DataFrame:
     """Tune boosted trees over 12 combinations of settings, then refit the best on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
     panel = panel_core(spark, data_dir, store_dir)
-    stopping = EARLY_STOPPING if stop_early else {}
 
     def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
-        return counted_predictions(fit_boosting_grid(train, combinations(grid), stopping), vectors)
+        return counted_predictions(fit_boosting_grid(train, combinations(grid)), vectors)
 
     ranking = rank_candidates(cross_validate(panel, rule, "weight", fit_and_count), grid)
     if best := ranking.where(F.col("place") == 1).first():
         everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "weight").checkpoint()
         with store.new_version(spark, f"{store_dir}/tuned_boosting") as folder:
-            fit_boosting_grid(everything, [best.asDict()], stopping)[0].save(folder)
+            fit_boosting_grid(everything, [best.asDict()])[0].save(folder)
     return ranking.select(*grid, *RANKING)
 
 
@@ -319,81 +393,73 @@ def grow_tree(train: DataFrame, max_depth: int, criterion: str, min_leaf_rows: i
 
 
 def leaf_counts(trees: Sequence[Model], vectors: DataFrame) -> DataFrame:
-    """The ``count`` and ``weight`` of rows per ``tree``, ``leaf`` (counted from the left), ``role`` and ``alarm``."""
-    placed = vectors.select("role", "alarm", "weight", "features")
+    """The ``count`` of rows per ``tree``, ``leaf`` (counted from the left), ``role`` and ``alarm``."""
+    placed = vectors.select("role", "alarm", "features")
     names = [f"leaf_{number}" for number in range(len(trees))]
     for tree, name in zip(trees, names, strict=True):
         placed = tree.transform(placed).select(*placed.columns, vector_to_array("leaves")[0].cast("int").alias(name))
     return (
-        placed.select("role", "alarm", "weight", F.posexplode(F.array(*names)).alias("tree", "leaf"))
+        placed.select("role", "alarm", F.posexplode(F.array(*names)).alias("tree", "leaf"))
         .groupBy("tree", "leaf", "role", "alarm")
-        .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-        .checkpoint()
+        .count()
     )
 
 
-def cut_back(trees: Sequence[Model], counts: DataFrame, limits: Sequence[dict]) -> DataFrame:
+def cut_back(spark: SparkSession, trees: Sequence[Model], limits: Sequence[dict]) -> DataFrame:
     """Each leaf's ``score`` for every ``candidate`` in ``limits``: a ``tree``, ``max_depth`` and ``min_split_rows``.
 
     A tree that may not pass a depth, or may not split small nodes, is the top of the tree grown without those
     limits. Cutting back gives all such trees from one fit, and supplies the minimum split size that MLlib lacks.
     The score is the weighted alarm share of the first node on the way to the leaf that may not be split.
     """
-    # PySpark shows a tree's shape only in its printed form, depth first. Node n has the children 2n and 2n + 1.
-    leaves = []
+    # A saved tree is a table of its nodes, numbered depth first, with their rows and weighted class totals.
+    folder = store.scratch_dir(spark)
     for number, tree in enumerate(trees):
-        pending, nodes = [1], []
-        for line in map(str.strip, tree.toDebugString.splitlines()):
-            if line.startswith("If "):
-                node = pending.pop()
-                pending += [2 * node + 1, 2 * node]
-            elif line.startswith("Predict: "):
-                nodes.append(pending.pop())
-        if pending:
-            raise RuntimeError("This Spark version prints trees in a form that cannot be read.")
-        for leaf, node in enumerate(nodes):
-            path = [node >> height for height in reversed(range(node.bit_length()))]
-            leaves.append({"tree": number, "leaf": leaf, "leaf_node": node, "path": path})
-
-    spark = counts.sparkSession
-    paths = spark.createDataFrame(pa.Table.from_pylist(leaves)).select(
-        "tree", "leaf", "leaf_node", F.posexplode("path").alias("depth", "node")
-    )
-    alarm_share = F.sum(F.col("weight") * F.col("alarm")) / F.sum("weight")
-    node_totals = (
-        counts.where(F.col("role") == "train")
-        .join(paths, ["tree", "leaf"])
-        .groupBy("tree", "node")
-        .agg(F.sum("count").alias("rows"), alarm_share.alias("share"))
+        tree.save(f"{folder}/{number}")
+    class_totals = F.col("nodeData.impurityStats")
+    nodes = spark.read.parquet(f"{folder}/*/data").select(
+        F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]+$", 1).cast("int").alias("tree"),
+        F.col("nodeData.id").alias("node"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.rawCount").alias("rows"),
+        (class_totals[1] / (class_totals[0] + class_totals[1])).alias("share"),
     )
+
+    def leaf_ranges(tree: pd.DataFrame) -> pd.DataFrame:
+        tree = tree.sort_values("node")
+        is_leaf = (tree["left"] < 0).to_numpy()
+        first_leaf, last_leaf, depth = is_leaf.cumsum() - is_leaf, is_leaf.cumsum() - 1, [0] * len(tree)
+        splits = tree.loc[~is_leaf, ["node", "left", "right"]].to_numpy()
+        for node, left, right in splits:
+            depth[left] = depth[right] = depth[node] + 1
+        for node, _, right in splits[::-1]:
+            last_leaf[node] = last_leaf[right]
+        return tree[["tree", "rows", "share"]].assign(depth=depth, first_leaf=first_leaf, last_leaf=last_leaf)
+
     may_not_split = (
-        (F.col("node") == F.col("leaf_node"))
+        (F.col("first_leaf") == F.col("last_leaf"))
         | (F.col("depth") >= F.col("max_depth"))
         | (F.col("rows") < F.col("min_split_rows"))
     )
     return (
-        paths.join(node_totals, ["tree", "node"])
+        nodes.groupBy("tree")
+        .applyInPandas(leaf_ranges, "tree int, rows bigint, share double, depth int, first_leaf int, last_leaf int")
         .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(limits))), "tree")
         .where(may_not_split)
+        .withColumn("leaf", F.explode(F.sequence("first_leaf", "last_leaf")))
         .groupBy(F.col("candidate").cast("int"), "tree", "leaf")
         .agg(F.min_by("share", "depth").alias("score"))
     )
 
 
-def decision_tree_grid_search(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    grid: dict[str, list] = TREE_GRID,
-    rule: FoldRule = SHARED_FOLDS,
-) -> DataFrame:
-    """Tune a decision tree over 72 combinations of settings, then refit the best on all rows and save it.
+def tune_tree(panel: DataFrame, store_dir: str, grid: dict[str, list], rule: FoldRule) -> DataFrame:
+    """Rank a decision tree's settings on time folds, then refit the best on all rows and save it.
 
     Combinations that differ only in depth or split size share one fit. What is saved is the grown ``tree`` and the
-    ``leaf_scores`` to join its leaves with.
+    ``leaf_scores`` that cut it back; ``score_tuned_model`` loads and joins them.
     """
-    store_dir = store_dir or store.scratch_dir(spark)
-    panel = panel_core(spark, data_dir, store_dir)
+    spark = panel.sparkSession
     growths = combinations({name: grid[name] for name in ("criterion", "min_leaf_rows", "split_features")})
     limits = [
         {"candidate": number, "tree": growths.index({name: chosen[name] for name in growths[0]})} | chosen
@@ -403,7 +469,7 @@ def decision_tree_grid_search(
     def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
         trees = [grow_tree(train, max(grid["max_depth"]), **growth) for growth in growths]
         counts = leaf_counts(trees, vectors)
-        return counts.join(cut_back(trees, counts, limits), ["tree", "leaf"]).select(
+        return counts.join(cut_back(spark, trees, limits), ["tree", "leaf"]).select(
             "candidate", "role", "alarm", (F.col("score") > 0.5).cast("int").alias("prediction"), "score", "count"
         )
 
@@ -411,13 +477,25 @@ def decision_tree_grid_search(
     if best := ranking.where(F.col("place") == 1).first():
         everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "weight").checkpoint()
         tree = grow_tree(everything, best.max_depth, best.criterion, best.min_leaf_rows, best.split_features)
-        leaf_scores = cut_back([tree], leaf_counts([tree], everything), [limits[best.candidate] | {"tree": 0}])
+        leaf_scores = cut_back(spark, [tree], [limits[best.candidate] | {"tree": 0}])
         with store.new_version(spark, f"{store_dir}/tuned_tree") as folder:
             tree.save(f"{folder}/tree")
             leaf_scores.select("leaf", "score").write.parquet(f"{folder}/leaf_scores")
     return ranking.select(*grid, *RANKING)
 
 
+def decision_tree_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    grid: dict[str, list] = TREE_GRID,
+    rule: FoldRule = SHARED_FOLDS,
+) -> DataFrame:
+    """Tune a decision tree over 72 combinations of settings, then refit the best on all rows and save it."""
+    store_dir = store_dir or store.scratch_dir(spark)
+    return tune_tree(panel_core(spark, data_dir, store_dir), store_dir, grid, rule)
+
+
 def rank_linear(panel: DataFrame, classifier: Estimator, grid: dict[str, list], folds: int) -> DataFrame:
     """Rank the values of ``c`` for a class-balanced linear classifier, on time folds with a week's gap."""
 
@@ -437,33 +515,98 @@ def logistic_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.select("c", "folds", *TEST_COUNTS, "mean_test_f1", (F.col("place") == 1).alias("is_best"))
 
 
-def linear_svc_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Choose the regularisation of a linear support vector classifier, then refit it on all rows and save it."""
-    store_dir = store_dir or store.scratch_dir(spark)
-    panel = panel_core(spark, data_dir, store_dir)
+def tune_svc(panel: DataFrame, store_dir: str) -> DataFrame:
+    """Rank the regularisations of a linear support vector classifier, then refit the best on all rows and save it."""
     ranking = rank_linear(panel, LinearSVC(tol=1e-4), SUPPORT_VECTOR_GRID, folds=3)
     if best := ranking.where(F.col("place") == 1).first():
         everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").checkpoint()
-        with store.new_version(spark, f"{store_dir}/tuned_svc") as folder:
+        with store.new_version(panel.sparkSession, f"{store_dir}/tuned_svc") as folder:
             fit_linear(everything, LinearSVC(tol=1e-4), best.c).save(folder)
     return ranking.select("c", *RANKING)
 
 
+def linear_svc_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Choose the regularisation of a linear support vector classifier, then refit it on all rows and save it."""
+    store_dir = store_dir or store.scratch_dir(spark)
+    return tune_svc(panel_core(spark, data_dir, store_dir), store_dir)
+
+
+# Scoring with tuned models
+
+
+def score_tuned_model(rows: DataFrame, store_dir: str, model: str) -> DataFrame:
+    """Load one of the TUNED_TABLES and give panel rows its ``score`` (probability or margin) and ``prediction``."""
+    spark = rows.sparkSession
+    folder = store.current_folder(spark, f"{store_dir}/{TUNED_TABLES[model]}")
+    vectors = rows.select(*PANEL_KEY, "alarm", array_to_vector(feature_array(rows, CORE_COLUMNS)).alias("features"))
+    if model == "boosted_trees":
+        scored = GBTClassificationModel.load(folder).transform(vectors)
+        score, threshold = vector_to_array("probability")[1], 0.5
+    elif model == "decision_tree":
+        scored = (
+            RandomForestClassificationModel.load(f"{folder}/tree")
+            .transform(vectors)
+            .withColumn("leaf", vector_to_array("leaves")[0].cast("int"))
+            # One row per leaf, so smaller than the tree that every task gets anyway.
+            .join(F.broadcast(spark.read.parquet(f"{folder}/leaf_scores")), "leaf")
+        )
+        score, threshold = F.col("score"), 0.5
+    else:
+        scored = PipelineModel.load(folder).transform(vectors)
+        score, threshold = vector_to_array("rawPrediction")[1], 0.0
+    prediction = (score > threshold).cast("int").alias("prediction")
+    return scored.select(F.lit(model).alias("model"), *PANEL_KEY, "alarm", score.alias("score"), prediction)
+
+
+def tuned_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    start: datetime = TRAINING_START,
+    cut_off: datetime | None = None,
+    boosting: dict = TUNED_BOOSTING,
+    tree_grid: dict[str, list] = TREE_GRID,
+) -> DataFrame:
+    """Tune and save three models on the hours from ``start`` to ``cut_off``, then load them and score the week after.
+
+    By default that is the panel's last week. A model whose search has too few hours for any fold is left out.
+    """
+    store_dir = store_dir or store.scratch_dir(spark)
+    now = cut_off and clock.hour_containing(cut_off) + HOLDOUT_HOURS
+    rows = holdout(panel_core(spark, data_dir, store_dir), now)
+    is_recent = F.col("utc_hour") >= clock.utc_datetime(clock.hour_containing(start))
+    train, test = rows.where((F.col("role") == "train") & is_recent), rows.where(F.col("role") == "test")
+    if train.isEmpty():
+        raise ValueError("There are no rows to train on.")
+
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        searches = {
+            "decision_tree": pool.submit(in_thread(tune_tree), train, store_dir, tree_grid, SHARED_FOLDS),
+            "linear_svc": pool.submit(in_thread(tune_svc), train, store_dir),
+        }
+        with store.new_version(spark, f"{store_dir}/tuned_boosting") as folder:
+            fit_boosting_grid(weighted_vectors(train, "weight").checkpoint(), [boosting])[0].save(folder)
+    chosen = {"boosted_trees": boosting}
+    for model, search in searches.items():
+        if best := search.result().where(F.col("place") == 1).first():
+            chosen[model] = best.asDict()
+
+    scored = reduce(DataFrame.unionByName, [score_tuned_model(test, store_dir, model) for model in chosen]).checkpoint()
+    for metrics in evaluate(scored, ["model"]).collect():
+        log.info("Tuned model with %s: %s.", chosen[metrics.model], metrics.asDict())
+    return scored
+
+
 # Feature importance
 
 
-def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """List the features that a logistic regression (by coefficient) and a tree (by impurity decrease) rely on most."""
-    panel = panel_core(spark, data_dir)
-    train = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").checkpoint()
-    weights = {
-        "logistic": fit_linear(train, LogisticRegression(), c=1.0).stages[-1].coefficients,
-        "tree": DecisionTreeClassifier(**STUDY_TREE).fit(train).featureImportances,
-    }
+def strongest_features(spark: SparkSession, weights: dict[str, Sequence[float]], count: int) -> DataFrame:
+    """Per model, the features of greatest absolute weight, from one weight for each of the CORE_FEATURE_NAMES."""
     rows = [
         (model, feature, float(weight))
         for model, vector in weights.items()
-        for feature, weight in zip(CORE_FEATURE_NAMES, vector.toArray(), strict=True)
+        for feature, weight in zip(CORE_FEATURE_NAMES, vector, strict=True)
     ]
     strongest_first = Window.partitionBy("model").orderBy(F.abs("weight").desc(), "feature")
     return (
@@ -473,6 +616,47 @@ def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 20) ->
     )
 
 
+def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List the features that a logistic regression (by coefficient) and a tree (by impurity decrease) rely on most."""
+    panel = panel_core(spark, data_dir)
+    train = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").checkpoint()
+    weights = {
+        "logistic": fit_linear(train, LogisticRegression(), c=1.0).stages[-1].coefficients.toArray(),
+        "tree": DecisionTreeClassifier(**STUDY_TREE).fit(train).featureImportances.toArray(),
+    }
+    return strongest_features(spark, weights, count)
+
+
+def model_feature_ranking(spark: SparkSession, data_dir: str, count: int = 20, trees: int = STUDY_TREES) -> DataFrame:
+    """List the features that boosted trees (by splits), the tuned SVC and least squares (by coefficient) rely on most.
+
+    The support vector classifier is left out if the panel is too short for any fold of its search.
+    """
+    folder = store.scratch_dir(spark)
+    panel = panel_core(spark, data_dir)
+    train = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").drop("weight").checkpoint()
+
+    with ThreadPoolExecutor() as pool:
+        search = pool.submit(inheritable_thread_target(spark)(tune_svc), panel, folder)
+        boosting = GBTClassifier(maxIter=trees, maxDepth=6, minInstancesPerNode=50, stepSize=0.1, seed=SEED)
+        boosting.fit(train).save(f"{folder}/boosting")
+    nodes = spark.read.parquet(f"{folder}/boosting/data")
+    splits = dict(nodes.groupBy("nodeData.split.featureIndex").count().collect())
+    weights = {"boosted_trees": [splits.get(index, 0) for index in range(len(CORE_FEATURE_NAMES))]}
+    if not search.result().isEmpty():
+        tuned = PipelineModel.load(store.current_folder(spark, f"{folder}/tuned_svc"))
+        weights["linear_svc"] = tuned.stages[-1].coefficients.toArray()
+
+    # Standardising a feature multiplies its least-squares coefficient by its deviation and changes nothing else.
+    rows, variances = train.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
+    slopes = LinearRegression(solver="normal", maxIter=1000, tol=1e-12).fit(train).coefficients
+    weights["least_squares"] = [
+        slope if name in UNSCALED_FEATURES and variance else slope * math.sqrt(variance * (rows - 1) / rows)
+        for name, slope, variance in zip(CORE_FEATURE_NAMES, slopes.toArray(), variances.toArray(), strict=True)
+    ]
+    return strongest_features(spark, weights, count)
+
+
 def shuffled_f1_drops(test: DataFrame, model: Model, names: list[str], repeats: int = 5) -> DataFrame:
     """Per feature, the mean and spread of the F1 that a model loses when it is shuffled across the test rows.
 
@@ -529,9 +713,9 @@ def shuffled_f1_drops(test: DataFrame, model: Model, names: list[str], repeats:
     )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Measure how much the model's F1 on the held-out week drops when each feature is shuffled."""
-    model, last_week = holdout_model(panel_core(spark, data_dir))
+    model, last_week = holdout_model(panel_core(spark, data_dir), trees)
     test = last_week.select(*PANEL_KEY, "alarm", feature_array(last_week, CORE_COLUMNS).alias("values"))
     return shuffled_f1_drops(test, model, CORE_FEATURE_NAMES)
 
@@ -541,10 +725,13 @@ JOBS = [
     decision_tree_validation,
     random_forest_validation,
     linear_svc_random_split,
+    training_setup_comparison,
     boosted_trees_grid_search,
     decision_tree_grid_search,
     logistic_regression_search,
     linear_svc_search,
+    tuned_model_scoring,
     top_feature_weights,
+    model_feature_ranking,
     permutation_importance,
 ]

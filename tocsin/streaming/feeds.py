@@ -1,8 +1,8 @@
 """Streaming jobs on the polled services: alert records and weather pulls.
 
 No record is ever too late for these jobs, so a watermark could not bound their state. Their memory is the table
-that they keep instead: a batch reads and rewrites only the weeks that its rows fall in. Spark may offer a batch
-twice after a failure; each job either merges idempotently or stores the batch's number with its rows.
+that they keep instead: a batch appends its own rows, and readers merge them with those of earlier batches. Spark may
+offer a batch twice after a failure; each job either merges idempotently or stores the batch's number with its rows.
 """
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.plans import alarm_grid, alerts, weather
 from tocsin.plans.panel import CORE_COLUMNS, PANEL_KEY, PanelSources, core_sources, feature_array, panel_rows
-from tocsin.plans.training import holdout_model
+from tocsin.plans.training import STUDY_TREES, holdout_model
 from tocsin.sources import store
 from tocsin.streaming import CATCH_UP, FILES_PER_BATCH
 
@@ -47,6 +47,11 @@ def stream_alarm_hours(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_hours"
 
+    def first_sightings(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("period", "region_id", "local_hour", "alarm").agg(
+            F.max_by("region", "first_seen").alias("region"), F.min("first_seen").alias("first_seen")
+        )
+
     def upsert(records: DataFrame, batch_id: int) -> None:
         records.persist()
         alerts.set_aside_rejected(records, f"{output_dir}/rejected_alerts")
@@ -58,20 +63,12 @@ def stream_alarm_hours(
             F.col("fetched_at").alias("first_seen"),
             F.trunc(clock.date_of(F.col("wall_hour")), "week").alias("period"),
         )
-        weeks = [row.period for row in new.select("period").distinct().collect()]
-        merged = (
-            store.read_current(spark, table, ALARM_HOUR_SCHEMA, weeks)
-            .unionByName(new)
-            .groupBy("period", "region_id", "local_hour", "alarm")
-            .agg(F.max_by("region", "first_seen").alias("region"), F.min("first_seen").alias("first_seen"))
-        )
-        with store.new_version(spark, table, replaces=weeks) as folder:
-            merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+        store.append(new, table, ALARM_HOUR_SCHEMA, merge=first_sightings)
         records.unpersist()
 
     writer = alerts.parse_feed(feed, tree, regions).writeStream.foreachBatch(upsert).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, ALARM_HOUR_SCHEMA).drop("period")
+    return store.read_current(spark, table, ALARM_HOUR_SCHEMA, merge=first_sightings).drop("period")
 
 
 def stream_alert_sessions(
@@ -79,8 +76,8 @@ def stream_alert_sessions(
 ) -> DataFrame:
     """Merge closed alerts into alarm periods per region as they arrive.
 
-    Periods are filed by the week of their end. A new record can only touch those that end at or after its start,
-    so everything older stays where it is.
+    A batch's periods are filed by the week of their end. Periods of different weeks may touch, so a reader merges
+    all that it reads.
     """
     store.ensure_checkpoint_dir(spark)
     output_dir = output_dir or store.scratch_dir(spark)
@@ -90,28 +87,23 @@ def stream_alert_sessions(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_periods"
 
+    week = F.trunc(F.col("end_time").cast("date"), "week")
     closed = (
         alerts.parse_feed(feed, tree, regions)
         .where((F.col("status") == "accepted") & ~F.col("is_open"))
-        .select("region_id", "start_time", "end_time", F.lit(1).alias("record_count"))
+        .select("region_id", "start_time", "end_time", F.lit(1).alias("record_count"), week.alias("period"))
     )
 
-    def merge(new: DataFrame, batch_id: int) -> None:
-        manifest = store.read_manifest(spark, table)
-        if batch_id <= manifest["notes"].get("batch_id", -1):
-            return
-        first_week = new.persist().agg(F.trunc(F.min("start_time").cast("date"), "week")).first()[0]
-        weeks = [week for week in manifest["partitions"] if first_week and week >= first_week.isoformat()]
-        stored = store.read_current(spark, table, SESSION_SCHEMA, weeks).drop("period")
-        merged = alerts.merge_intervals(stored.unionByName(new), "record_count")
-        merged = merged.withColumn("period", F.trunc(F.col("end_time").cast("date"), "week"))
-        with store.new_version(spark, table, replaces=weeks, notes={"batch_id": batch_id}) as folder:
-            merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-        new.unpersist()
-
-    writer = closed.writeStream.foreachBatch(merge).trigger(**trigger)
+    def merged(periods: DataFrame) -> DataFrame:
+        return alerts.merge_intervals(periods, "record_count").withColumn("period", week)
+
+    def add_periods(new: DataFrame, batch_id: int) -> None:
+        if batch_id > store.read_manifest(spark, table)["notes"].get("batch_id", -1):
+            store.append(new, table, SESSION_SCHEMA, {"batch_id": batch_id}, merge=merged)
+
+    writer = closed.writeStream.foreachBatch(add_periods).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, SESSION_SCHEMA).drop("period")
+    return merged(store.read_current(spark, table, SESSION_SCHEMA)).drop("period")
 
 
 def stream_open_alerts(
@@ -133,25 +125,21 @@ def stream_open_alerts(
         .select("area_id", "start_time", *state, F.trunc(F.col("start_time").cast("date"), "week").alias("period"))
     )
 
-    def upsert(new: DataFrame, batch_id: int) -> None:
-        weeks = [row.period for row in new.persist().select("period").distinct().collect()]
-        merged = (
-            store.read_current(spark, table, ALERT_STATE_SCHEMA, weeks)
-            .unionByName(new)
-            .groupBy("area_id", "start_time", "period")
+    def latest_states(records: DataFrame) -> DataFrame:
+        return (
+            records.groupBy("area_id", "start_time", "period")
             .agg(F.max_by(F.struct(*state), F.struct("fetched_at", "record_id")).alias("latest"))
             .select("area_id", "start_time", "latest.*", "period")
         )
-        with store.new_version(spark, table, replaces=weeks) as folder:
-            merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-        new.unpersist()
 
-    writer = accepted.writeStream.foreachBatch(upsert).trigger(**trigger)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    writer = accepted.writeStream.foreachBatch(
+        lambda batch, _: store.append(batch, table, ALERT_STATE_SCHEMA, merge=latest_states)
+    )
+    writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
 
     is_open = F.col("is_open")
     return (
-        store.read_current(spark, table, ALERT_STATE_SCHEMA)
+        store.read_current(spark, table, ALERT_STATE_SCHEMA, merge=latest_states)
         .groupBy("region_id")
         .agg(
             F.count_if(is_open).alias("open_alerts"),
@@ -173,6 +161,8 @@ def stream_weather_upsert(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/region_weather"
 
+    if regions.count() <= alerts.MAX_BROADCAST_AREAS:
+        regions = F.broadcast(regions)
     values = weather.MEASURES + weather.PULL_ORDER
     region_hours = (
         weather.flatten_pulls(pulls)
@@ -180,22 +170,18 @@ def stream_weather_upsert(
         .select("region_id", "local_hour", *values, F.trunc(F.col("local_hour").cast("date"), "week").alias("period"))
     )
 
-    def upsert(new: DataFrame, batch_id: int) -> None:
-        weeks = [row.period for row in new.persist().select("period").distinct().collect()]
-        merged = (
-            store.read_current(spark, table, REGION_WEATHER_SCHEMA, weeks)
-            .unionByName(new)
-            .groupBy("region_id", "local_hour", "period")
+    def newest_hours(hours: DataFrame) -> DataFrame:
+        return (
+            hours.groupBy("region_id", "local_hour", "period")
             .agg(F.max_by(F.struct(*values), F.struct(*weather.PULL_ORDER)).alias("newest"))
             .select("region_id", "local_hour", "newest.*", "period")
         )
-        with store.new_version(spark, table, replaces=weeks) as folder:
-            merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-        new.unpersist()
 
-    writer = region_hours.writeStream.foreachBatch(upsert).trigger(**trigger)
-    writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, REGION_WEATHER_SCHEMA).drop("hour_no", "period")
+    writer = region_hours.writeStream.foreachBatch(
+        lambda batch, _: store.append(batch, table, REGION_WEATHER_SCHEMA, merge=newest_hours)
+    )
+    writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return store.read_current(spark, table, REGION_WEATHER_SCHEMA, merge=newest_hours).drop("hour_no", "period")
 
 
 def score_hours(static: PanelSources, model: GBTClassificationModel, output_dir: str, start: int) -> None:
@@ -205,7 +191,8 @@ def score_hours(static: PanelSources, model: GBTClassificationModel, output_dir:
     if last is None or last < start:
         return
     alarmed, hours = alarm_grid.stored_alarms(spark, f"{output_dir}/alarms", start, last)
-    rows = panel_rows(static._replace(alarmed=alarmed, hours=hours), start)
+    weeks = F.col("week_no").between(start // clock.HOURS_PER_WEEK, last // clock.HOURS_PER_WEEK)
+    rows = panel_rows(static._replace(alarmed=alarmed, hours=hours, weather=static.weather.where(weeks)), start)
     scores = (
         model.transform(rows.withColumn("features", array_to_vector(feature_array(rows, CORE_COLUMNS))))
         .select(
@@ -226,7 +213,11 @@ def score_hours(static: PanelSources, model: GBTClassificationModel, output_dir:
 
 
 def stream_hour_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: dict = CATCH_UP,
+    trees: int = STUDY_TREES,
 ) -> DataFrame:
     """Score each region's newest hours with a saved model as alert records arrive.
 
@@ -239,11 +230,18 @@ def stream_hour_scoring(
     feed = reader.parquet(f"{data_dir}/{{alert_feed.parquet}}")
     history = spark.read.parquet(f"{data_dir}/alert_history.parquet")
     tree = spark.read.parquet(f"{data_dir}/region_tree.parquet")
-    static = core_sources(spark, data_dir)
-    static = static._replace(weather=static.weather.checkpoint(), chat_totals=static.chat_totals.checkpoint())
-
-    if not store.read_manifest(spark, f"{output_dir}/model")["version"]:
-        fitted, last_week = holdout_model(panel_rows(static).checkpoint())
+    needs_model = not store.read_manifest(spark, f"{output_dir}/model")["version"]
+    static = core_sources(spark, data_dir, output_dir, with_alarms=needs_model)
+
+    # The weather is filed by week, so that a batch reads only the weeks that it scores.
+    folder = f"{store.scratch_dir(spark)}/weather"
+    by_week = static.weather.withColumn("week_no", F.floor(F.col("hour_no") / clock.HOURS_PER_WEEK))
+    by_week.hint("rebalance", "week_no").write.partitionBy("week_no").parquet(folder)
+    by_week = spark.read.schema(by_week.schema).parquet(folder)
+    static = static._replace(weather=by_week, chat_totals=static.chat_totals.checkpoint())
+
+    if needs_model:
+        fitted, last_week = holdout_model(panel_rows(static).checkpoint(), trees)
         notes = {"first_hour": last_week.agg(clock.hour_no(F.min("utc_hour"))).first()[0]}
         with store.new_version(spark, f"{output_dir}/model", notes=notes) as folder:
             fitted.save(folder)
