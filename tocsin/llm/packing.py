@@ -8,8 +8,9 @@ import heapq
 import math
 import os
 import re
+import struct
 from collections.abc import Iterator
-from pathlib import Path
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers.models import Model
 
 from tocsin.llm.text_batches import small_batches
 from tocsin.sources import store
@@ -25,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_PIECES = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -36,13 +38,17 @@ IS_SPACE = np.isin(BYTES, list(b" \t\r\n"))
 IS_VISIBLE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 IS_LETTER = ((BYTES | 0x20) >= ord("a")) & ((BYTES | 0x20) <= ord("z"))
 IS_STOP = np.isin(BYTES, list(b".,;:!?"))
+# Byte-level BPE writes each byte as its Latin-1 character, and those that do not print as U+0100 onwards.
+STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100), strict=False))
+# Latin or Cyrillic letters after at most one space, which byte-level BPE never splits before merging.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Mark bytes at which byte-level BPE always starts a token: the space before a word, and a stop after it."""
     starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = IS_SPACE[data[:-1]] & IS_VISIBLE[data[1:]]
-    starts[1:-1] |= IS_LETTER[data[:-1]] & IS_STOP[data[1:]]
+    starts[:-2] = IS_SPACE.take(data[:-1]) & IS_VISIBLE.take(data[1:])
+    starts[1:-1] |= IS_LETTER.take(data[:-1]) & IS_STOP.take(data[1:])
     return starts
 
 
@@ -61,6 +67,16 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     )
 
 
+def encode_word(word: bytes, tokenizer: Tokenizer, model: Model | None) -> bytes:
+    """Packed token ids. A plain word goes straight to the byte-level ``model``, if given, which is much quicker."""
+    text = word.decode(errors="replace")
+    if model and PLAIN_WORD.fullmatch(text):
+        ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(STAND_INS))]
+    else:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
     """Each text's packed token ids. Where the tokenizer allows it, a word is encoded once and kept in ``known``."""
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
@@ -74,15 +90,13 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     coded = words.dictionary_encode()
 
-    if not by_word or len(known) > CACHED_WORDS:
-        known.clear()
-    vocabulary = coded.dictionary.to_pylist()
-    new = [word for word in vocabulary if word not in known]
-    encodings = tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new], add_special_tokens=False)
-    known.update((word, np.array(found.ids, TOKEN_ID).tobytes()) for word, found in zip(new, encodings, strict=True))
+    vocabulary, model = coded.dictionary.to_numpy(zero_copy_only=False), tokenizer.model if by_word else None
+    word_ids = [known.get(word) or encode_word(word, tokenizer, model) for word in vocabulary]
+    if by_word and len(known) < CACHED_WORDS:
+        known.update(zip(vocabulary, word_ids, strict=True))
 
     # The words' ids lie end to end in one buffer, so a text is the stretch from its first word to the next text's.
-    ids = pa.array([known[word] for word in vocabulary], pa.large_binary()).take(coded.indices)
+    ids = pa.array(word_ids, pa.large_binary()).take(coded.indices)
     _, offsets, buffer = ids.buffers()
     text_offsets = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, borders)]
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(text_offsets), buffer]).to_pylist()
@@ -97,17 +111,17 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is tokenised, be
     its id null or repeated, and other columns are ignored. The tokenizer file is read here and sent to the tasks.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker keeps a broadcast value between its tasks, and with it the words that it has already encoded.
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
     ending, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in small_batches(batches):
             pieces = []
-            for row, text_ids in enumerate(encode_texts(batch["text"], tokenizer, known)):
+            for row, text_ids in enumerate(encode_texts(batch["text"], *shared.value)):
                 ids = text_ids + ending
                 tokens = len(ids) // width
                 for start in range(0, tokens, capacity):
