@@ -383,7 +383,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
 
     Each bit of the code splits the languages in two, and its classifier is naive Bayes between the halves, with
     all languages counting alike. A bit's loss weighs, for a language, as much as the bit is right on its examples.
-    Without any example, the model knows only the language ``und``.
+    Copies of a text count once. Without any example, the model knows only the language ``und``.
     """
     spark = labelled.sparkSession
     store.ensure_checkpoint_dir(spark)
@@ -391,7 +391,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
     rates = labelled.groupBy("lang").agg((examples_per_language / F.count("*")).alias("rate")).collect()
     rate = F.create_map(*(F.lit(value) for row in rates for value in row)).cast("map<string,double>")[F.col("lang")]
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)
-    examples = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).checkpoint()
+    examples = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).distinct().checkpoint()
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = defaultdict(lambda: np.zeros(1 << GRAM_BITS, np.int64))
