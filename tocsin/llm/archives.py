@@ -276,6 +276,9 @@ def read_index(packages: DataFrame) -> DataFrame:
     members = list_members(packages).checkpoint()
     indexes = members.where(F.col("member").rlike(r"\.cdxj?(\.gz)?$"))
     archives = members.where(F.col("member").rlike(r"\.warc(\.gz)?$") & (F.col("method") == zipfile.ZIP_STORED))
+    archives = archives.withColumn("filename", F.substring_index("member", "/", -1))
+    if archives.count() <= BROADCAST_ROWS // 10:
+        archives = F.broadcast(archives)
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = indexes.repartition(tasks, "package", "member").mapInPandas(index_lines, "package string, line binary")
@@ -285,7 +288,7 @@ def read_index(packages: DataFrame) -> DataFrame:
         .where(F.col("json") != "")
         .select("package", F.inline(F.array(F.from_json("json", fields))))
         .withColumn("filename", F.substring_index("filename", "/", -1))
-        .join(archives.withColumn("filename", F.substring_index("member", "/", -1)), ["package", "filename"], "left")
+        .join(archives, ["package", "filename"], "left")
     )
     offset, length = F.col("offset").try_cast("bigint"), F.col("length").try_cast("bigint")
     is_inside = (offset >= 0) & (length > 0) & (offset + length <= F.col("member_bytes"))
