@@ -230,6 +230,7 @@ def jaccard_components(
 
     groups = similar_groups(sets, group_shingles).checkpoint()
     probes = telling_shingles(groups, min_percent).checkpoint()
+    overlapping = groups.join(probes.select("group").distinct(), "group", "semi").checkpoint()
 
     # First each document opens its own group and one other, which connects most of a family that fills many groups.
     first_holders = probes.groupBy("shingle").agg(F.min("group").alias("target"), F.count("*").alias("n_rows"))
@@ -240,7 +241,7 @@ def jaccard_components(
         .where(F.col("group") != F.col("target"))
     )
     own_groups = groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members", "union")
-    visits = own_groups.unionByName(qualifying_visits(requests, groups, min_percent))
+    visits = own_groups.unionByName(qualifying_visits(requests, overlapping, min_percent))
     components = connected_components(verified_links(visits, min_percent))
 
     # Links within a component change nothing. Only documents outside a shingle's main component open all its groups.
@@ -266,7 +267,7 @@ def jaccard_components(
         .agg(F.array_distinct(F.flatten(F.collect_set("askers"))).alias("askers"))
         .select("group", "target", F.explode("askers").alias("doc_id"))
     )
-    late_links = verified_links(qualifying_visits(requests, groups, min_percent), min_percent)
+    late_links = verified_links(qualifying_visits(requests, overlapping, min_percent), min_percent)
     components = connected_components(late_links.unionByName(components.withColumnRenamed("component_id", "other")))
 
     labelled = copies.join(components, "node", "left").where((F.col("n_rows") > 1) | F.col("component_id").isNotNull())
