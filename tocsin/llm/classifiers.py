@@ -8,15 +8,14 @@ per input row, be its id null or repeated, and no rows for no rows.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,6 +146,8 @@ CATEGORY_CUES = {
     "contempt": ["disgusting", "filth", "scum", "trash", "vermin", "worthless"],
     "threat": ["kill", "murder", "shoot", "stab", "strangle"],
 }
+MIN_ODDS_RATIO = 3
+FITTING_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -155,8 +156,8 @@ class ChainLink:
 
     category: str
     intercept: float
-    word_weights: list[float]
-    earlier_weights: list[float]
+    word_weights: np.ndarray
+    earlier_weights: np.ndarray
 
 
 def distinct_words(text: str) -> Column:
@@ -169,8 +170,9 @@ def toxicity_examples(
 ) -> DataFrame:
     """The ``words`` and 0/1 categories of a hashed sample of at most ``max_examples`` labelled documents.
 
-    Labels with a null in any category are ignored. Of several labels for one id or one text, the highest counts;
-    of several texts under one id, the greatest.
+    Labels with a null in any category are ignored. Of several labels for one id the highest counts, and of several
+    texts the greatest. Near copies with equal labels, known by their smallest word hashes, count once; otherwise
+    every rare word of a much-copied toxic text would look toxic.
     """
     store.ensure_checkpoint_dir(documents.sparkSession)
     highest = [F.max((F.col(category) > 0).cast("int")).alias(category) for category in categories]
@@ -181,22 +183,26 @@ def toxicity_examples(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+    # The words travel as one string, which takes a third of the room of an array.
+    words = F.split("words", " ")
     return (
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", *categories)
         .agg(F.max(F.array_join(distinct_words("text"), " ")).alias("words"))
-        .groupBy("words")
-        .agg(*highest)
+        .withColumn("sketch", F.slice(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), 1, 3))
+        .groupBy("sketch", *categories)
+        .agg(F.min("words").alias("words"))
         .checkpoint()
-        .withColumn("words", F.split("words", " "))
+        .select(words.alias("words"), *categories)
     )
 
 
 def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int) -> list[str]:
     """The words that are most clearly more common in some category than outside it, by the G-test.
 
-    The bar rises with the logarithm of the number of words tested, so that few pass by chance.
+    The bar rises with the logarithm of the number of words tested, so that few pass by chance. A word must also
+    triple the odds, which keeps out common words that merely go with a language or with long texts.
     """
     n_examples, *n_positive = examples.agg(F.count("*"), *map(F.sum, categories)).first()
     counts = (
@@ -215,7 +221,7 @@ def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int
             (n_examples - holders - positives + hits, (n_examples - holders) * (1 - share)),
         ]
         terms = [F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells]
-        return F.when(hits > holders * share, 2 * sum(terms))
+        return F.when(hits * (1 - share) > MIN_ODDS_RATIO * (holders - hits) * share, 2 * sum(terms))
 
     tests = [evidence(category, count) for category, count in zip(categories, n_positive, strict=True) if count]
     if not tests:
@@ -225,12 +231,34 @@ def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int
     return [row.word for row in significant.orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
 
 
-def link_probability(link: ChainLink, vocabulary: list[str], earlier: Sequence[str]) -> Column:
-    """A link's probability, from the vocabulary words in ``hits`` and the columns of the earlier probabilities."""
-    weights = F.map_from_arrays(F.lit(vocabulary), F.lit(link.word_weights))
-    logit = F.aggregate("hits", F.lit(link.intercept), lambda total, word: total + weights[word])
-    logit += sum(weight * F.col(name) for weight, name in zip(link.earlier_weights, earlier, strict=True))
-    return (1 + F.tanh(logit / 2)) / 2
+def with_word_numbers(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``hits``, the places in the vocabulary of those of a row's ``words`` that it has."""
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="hits")
+    return vectoriser.transform(rows).withColumn("hits", F.unwrap_udt("hits")["indices"])
+
+
+def fit_logistic(
+    entries: tuple[np.ndarray, ...], width: int, truth: np.ndarray, counts: np.ndarray, penalty: float = 0.1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge logistic regression on sparse (row, column, value) entries: its weights and every row's probability.
+
+    A row stands for ``counts`` examples, which may be none. This is accelerated gradient descent, with steps from a
+    bound on each column's curvature.
+    """
+    rows, columns, values = entries
+
+    def predict(weights: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(np.bincount(rows, values * weights[columns], len(truth)) / 2)) / 2
+
+    row_sums = counts * np.bincount(rows, values, len(truth))
+    curvature = np.bincount(columns, values * row_sums[rows], width) / 4 + penalty
+    weights = ahead = np.zeros(width)
+    for step in range(FITTING_STEPS):
+        errors = counts * (predict(ahead) - truth)
+        gradient = np.bincount(columns, values * errors[rows], width) + penalty * ahead
+        before, weights = weights, ahead - gradient / curvature
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights, predict(weights)
 
 
 def fit_toxicity_chain(
@@ -239,62 +267,59 @@ def fit_toxicity_chain(
     known_words: Sequence[str] = (),
     max_words: int = 2000,
     folds: int = 3,
-    partitions: int = 2,
 ) -> tuple[list[str], list[ChainLink]]:
     """A vocabulary, and a logistic model per category that also sees the probabilities of those before it.
 
     A model is overconfident on its own training rows. Later links therefore learn from out-of-fold probabilities,
-    which are as good as those they will get on new documents. Where the training rows do not hold both answers,
-    a link predicts the one they hold, or 0 if there are no rows.
+    which are as good as those they will get on new documents. A category without a positive example gets 0.
+
+    ``examples`` is the bounded sample of ``toxicity_examples``. Most have few of the vocabulary's words or none, so
+    they are folded into a small table of patterns, on which the many fits take less time than one Spark job each.
     """
     vocabulary = sorted({*known_words, *telling_words(examples, categories, max_words)}) or [""]
-    # Most examples have few of these words or none, so equal ones are folded into one weighted row.
     patterns = (
-        examples.groupBy(
-            F.sort_array(F.array_intersect("words", F.lit(vocabulary))).alias("hits"),
-            F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold"),
-            *categories,
-        )
-        .agg(F.count("*").alias("weight"))
-        .repartition(partitions)
+        with_word_numbers(examples, vocabulary)
+        .groupBy("hits", F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold"), *categories)
+        .count()
+        .toArrow()
+        .combine_chunks()
     )
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="hits", outputCol="word_features")
-    rows = vectoriser.transform(patterns).checkpoint()
-
-    def fit_link(training: DataFrame, category: str, n_earlier: int) -> ChainLink:
-        total, positives = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col(category))).first()
-        if not positives or positives == total:
-            return ChainLink(category, math.inf if positives else -math.inf, [0.0] * len(vocabulary), [0.0] * n_earlier)
-        model = LogisticRegression(
-            labelCol=category, weightCol="weight", regParam=0.1 / total, standardization=False, maxIter=30, tol=1e-4
-        ).fit(training)
-        weights = model.coefficients.toArray().tolist()
-        return ChainLink(category, model.intercept, weights[: len(vocabulary)], weights[len(vocabulary) :])
-
-    chain, earlier = [], []
-    for category in categories:
-        assembler = VectorAssembler(inputCols=["word_features", *earlier], outputCol="features")
-        training = assembler.transform(rows)
-        left_out = range(folds) if category != categories[-1] else []
-        subsets = [training, *(training.where(F.col("fold") != fold) for fold in left_out)]
-        with ThreadPoolExecutor(len(subsets)) as pool:
-            fits = [pool.submit(fit_link, subset, category, len(earlier)) for subset in subsets]
-        link, *fold_links = [fit.result() for fit in fits]
-        chain.append(link)
-        if fold_links:
-            by_fold = F.array(*(link_probability(fold_link, vocabulary, earlier) for fold_link in fold_links))
-            rows = rows.withColumn(f"p_{category}", by_fold[F.col("fold")]).checkpoint()
-            earlier.append(f"p_{category}")
+    counts, fold_of_row, every_row = patterns["count"].to_numpy(), patterns["fold"].to_numpy(), np.arange(len(patterns))
+    rows, columns = pc.list_parent_indices(patterns["hits"]).to_numpy(), pc.list_flatten(patterns["hits"]).to_numpy()
+    entries = rows, columns, np.ones(len(rows))
+
+    # After the words come dense columns: ones for the intercept, then each earlier category's probability.
+    chain, n_words, dense = [], len(vocabulary), np.ones(len(patterns))
+    for width, category in enumerate(categories, start=n_words + 1):
+        added = every_row, np.full(len(patterns), width - 1), dense
+        entries = tuple(map(np.concatenate, zip(entries, added, strict=True)))
+        truth = patterns[category].to_numpy()
+        weights, _ = fit_logistic(entries, width, truth, counts)
+        intercept = weights[n_words] if truth.any() else -math.inf
+        chain.append(ChainLink(category, float(intercept), weights[:n_words], weights[n_words + 1 :]))
+
+        dense = np.zeros(len(patterns))
+        if truth.any() and category != categories[-1]:
+            for fold in range(folds):
+                is_left_out = fold_of_row == fold
+                dense[is_left_out] = fit_logistic(entries, width, truth, counts * ~is_left_out)[1][is_left_out]
     return vocabulary, chain
 
 
 def score_toxicity(documents: DataFrame, vocabulary: list[str], chain: list[ChainLink]) -> DataFrame:
     """Each document's probability ``p_<category>`` for every link. Null and empty texts score as harmless ones do."""
-    scored = documents.select("doc_id", F.array_intersect(distinct_words("text"), F.lit(vocabulary)).alias("hits"))
-    for place, link in enumerate(chain):
-        earlier = [f"p_{before.category}" for before in chain[:place]]
-        scored = scored.withColumn(f"p_{link.category}", link_probability(link, vocabulary, earlier))
-    return scored.drop("hits")
+
+    def word_evidence(weights: Column) -> Column:
+        return F.aggregate("hits", F.lit(0.0), lambda total, word: total + weights[word])
+
+    scored = with_word_numbers(documents.select("doc_id", distinct_words("text").alias("words")), vocabulary)
+    earlier = []
+    for link in chain:
+        logit = link.intercept + word_evidence(F.lit(link.word_weights))
+        logit += sum(float(weight) * F.col(name) for weight, name in zip(link.earlier_weights, earlier, strict=True))
+        earlier.append(f"p_{link.category}")
+        scored = scored.withColumn(earlier[-1], (1 + F.tanh(logit / 2)) / 2)
+    return scored.select("doc_id", *earlier)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
