@@ -52,6 +52,11 @@ ZIP64_FIELD, IN_ZIP64_FIELD, MAX_COMMENT_BYTES = 1, 0xFFFFFFFF, 0xFFFF
 ENCRYPTED, UTF8_NAME = 0x001, 0x800
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path and the path within it. Spark writes no percent escapes, and s3a for S3."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://"), "/:@"))
+
+
 # Writing
 
 
@@ -141,7 +146,7 @@ def write_packages(pages: DataFrame, folder: str, captured_at: datetime = UNKNOW
     def write_package(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        file_system, directory = FileSystem.from_uri(quote(folder, "/:@"))
+        file_system, directory = locate(folder)
         file_system.create_dir(directory)
         name, resources = f"{uuid4().hex}.wacz", []
         with file_system.open_output_stream(f"{directory}/{name}") as stream, zipfile.ZipFile(stream, "w") as package:
@@ -162,8 +167,7 @@ def write_packages(pages: DataFrame, folder: str, captured_at: datetime = UNKNOW
 
 
 def open_package(package: str) -> pa.NativeFile:
-    """Open a package for range reads. Its path is spelt as Spark spells it, without percent escapes."""
-    file_system, path = FileSystem.from_uri(package if package.startswith("/") else quote(package, "/:@"))
+    file_system, path = locate(package)
     return file_system.open_input_file(path)
 
 
