@@ -227,7 +227,7 @@ def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int
     if not tests:
         return []
     ranked = counts.select("word", F.greatest(F.lit(0), *tests).alias("evidence"))
-    significant = ranked.where(F.col("evidence") > 2 * math.log(1 + counts.count()))
+    significant = ranked.where(F.col("evidence") > math.log(1 + counts.count()))
     return [row.word for row in significant.orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
 
 
