@@ -15,12 +15,16 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session's zone changes its clocks on other days than the data's, which no result may notice."""
+    """The session's zone changes its clocks on other days than the data's, which no result may notice.
+
+    Spark is told to refuse a join without a condition, in whichever step of a job it may be.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tocsin-tests")
         .config("spark.sql.shuffle.partitions", 8)
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.crossJoin.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.driver.memory", "8g")

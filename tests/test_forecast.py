@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, table, utc
+from tests.support import assert_same_rows, records, table, utc, wall
 from tocsin.functions import clock
 from tocsin.plans import forecast
 from tocsin.sources import store
@@ -85,7 +85,8 @@ def issue(spark, store_dir):
 
 def test_a_repeated_label_keeps_its_latest_step_and_a_skipped_one_is_absent(spark, issue, store_dir):
     def slots(origin):
-        published = forecast.published_slots(spark, store_dir, origin)
+        published = forecast.published_slots(spark, store_dir)
+        published = published.where(published.snapshot == f"{clock.wall_datetime(origin):%Y%m%d%H%M}")
         return {row.slot: round(row.probability, 2) for row in published.collect()}
 
     autumn, spring = slots(issue("2024-10-26 21:00")), slots(issue("2025-03-29 22:00"))
@@ -106,6 +107,16 @@ def test_publishing_again_replaces_that_snapshot_only(spark, issue, store_dir):
     assert document["regions_forecast"][NAME]["12:00"] == 0.48
 
 
-def test_a_reader_falls_back_by_one_hour_at_most(spark, issue, store_dir):
-    origin = issue("2025-01-10 10:00")
-    assert [forecast.published_slots(spark, store_dir, origin + age).count() for age in (-1, 0, 1, 2)] == [0, 24, 24, 0]
+@pytest.mark.parametrize(("pinned", "bands"), [(False, ["critical", "safe"]), (True, ["critical", "critical"])])
+def test_a_reader_falls_back_by_one_hour_at_most_and_opens_one_snapshot(spark, issue, store_dir, pinned, bands):
+    regions = table(spark, [(NAME, pinned)], "region string, pinned boolean")
+    issue("2025-01-10 09:00")
+    issue("2025-01-10 10:00", scale=0.04)
+    for hour, published, band in zip((12, 13), (0.96, 0.04), bands, strict=True):
+        served = forecast.current_forecast(regions, store_dir, wall(f"2025-01-10 {hour}:00"))
+        first = served.where(served.slot_offset == 0).select("snapshot", "is_fallback", "published_probability", "band")
+        assert_same_rows(first, [("202501101200", hour == 13, published, band)])
+        assert served.count() == 24 and len(served.inputFiles()) == 1
+    for hour in (10, 14):
+        with pytest.raises(FileNotFoundError, match="No forecast"):
+            forecast.current_forecast(regions, store_dir, wall(f"2025-01-10 {hour}:00"))

@@ -5,10 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_quartiles, assert_same_rows, frame, records, settings
+from tests.support import assert_quartiles, assert_same_rows, frame, records, settings, utc
 from tocsin.functions import clock
 from tocsin.plans import splits
-from tocsin.plans.panel import CORE_COLUMNS, CORE_FEATURE_NAMES, PANEL_KEY, panel_class_quartiles, panel_sample
+from tocsin.plans.panel import (
+    CORE_COLUMNS,
+    CORE_FEATURE_NAMES,
+    PANEL_KEY,
+    between_hours,
+    core_panel_by_week,
+    panel_class_quartiles,
+    panel_sample,
+)
 
 
 def hours(spark, *bounds):
@@ -21,6 +29,17 @@ def fold_hours(rows, rule):
     return splits.fold_borders(rows, rule).select("fold", *borders)
 
 
+def test_a_range_of_hours_reads_only_its_weeks(spark, sample, panel, tmp_path):
+    by_week = core_panel_by_week(spark, sample, str(tmp_path))
+    for file in tmp_path.glob("core_panel/*/period=2025-03-17/*.parquet"):
+        file.write_text("deliberately damaged for the test")
+    with pytest.raises(Exception, match="2025-03-17"):
+        by_week.collect()
+    sunday, monday = utc("2025-03-30 23:00"), utc("2025-03-31 00:00")
+    rows = between_hours(by_week, clock.hour_containing(sunday), clock.hour_containing(monday))
+    assert_same_rows(rows.drop("period"), panel.where(F.col("utc_hour").isin(sunday, monday)))
+
+
 def test_class_quartiles_per_weekday_and_overall(spark, sample, panel):
     rows, described = frame(panel), records(panel_class_quartiles(spark, sample))
     assert len(described) == 2 * 2 * 8

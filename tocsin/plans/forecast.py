@@ -255,17 +255,10 @@ def publish(forecast: DataFrame, table: str) -> None:
         documents.hint("rebalance", "snapshot").write.partitionBy("snapshot").json(folder)
 
 
-def published_slots(spark: SparkSession, table: str, hour: int | None = None) -> DataFrame:
-    """One row per ``snapshot``, ``region`` and ``slot`` of all that has been published.
-
-    Given a real hour, there is only what a reader gets then: that hour's snapshot, else the one before's, else nothing.
-    """
-    names = list(store.read_manifest(spark, table)["partitions"])
-    if hour is not None:
-        acceptable = [f"{clock.wall_datetime(hour - age):%Y%m%d%H}00" for age in (0, 1)]
-        names = [name for name in acceptable if name in names][:1]
+def published_slots(spark: SparkSession, table: str) -> DataFrame:
+    """One row per ``snapshot``, ``region`` and ``slot`` of all that has been published."""
     return (
-        store.read_current(spark, table, SNAPSHOT_SCHEMA, names, file_format="json")
+        store.read_current(spark, table, SNAPSHOT_SCHEMA, file_format="json")
         .select("snapshot", F.explode("regions_forecast").alias("region", "slots"))
         .select("snapshot", "region", F.explode("slots").alias("slot", "probability"))
     )

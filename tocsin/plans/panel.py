@@ -6,6 +6,7 @@ terms and report topics and serves the production model. In both, ``alarm`` is t
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -105,13 +106,27 @@ def feature_array(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.concat(*[piece.cast("array<double>") for piece in pieces])
 
 
-def panel_core(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build and write the panel of all features that need no fitted text model."""
+def core_panel_by_week(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build the core panel and write it partitioned by ``period``, the Monday of the hour's week in UTC."""
     store_dir = store_dir or store.scratch_dir(spark)
-    panel = panel_rows(core_sources(spark, data_dir, store_dir))
+    week = F.trunc(clock.date_of(clock.hour_no(F.col("utc_hour"))), "week")
+    panel = panel_rows(core_sources(spark, data_dir, store_dir)).withColumn("period", week)
     with store.new_version(spark, f"{store_dir}/core_panel") as folder:
-        panel.write.parquet(folder)
-    return spark.read.parquet(folder)
+        panel.write.partitionBy("period").parquet(folder)
+    return spark.read.schema(panel.schema).parquet(folder)
+
+
+def panel_core(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build and write the panel of all features that need no fitted text model."""
+    return core_panel_by_week(spark, data_dir, store_dir).drop("period")
+
+
+def between_hours(panel: DataFrame, first: int, last: int) -> DataFrame:
+    """The rows of the real hours ``first`` to ``last``. Of a panel stored by week, only those weeks are read."""
+    start, end = clock.utc_datetime(first), clock.utc_datetime(last)
+    if "period" in panel.columns:
+        panel = panel.where(F.col("period").between(start.date() - timedelta(days=start.weekday()), end.date()))
+    return panel.where(F.col("utc_hour").between(start, end))
 
 
 def feature_panel_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from tocsin.plans.panel import (
     CORE_FEATURE_NAMES,
     PANEL_KEY,
     SEED,
+    between_hours,
     core_sources,
     feature_array,
     panel_core,
@@ -51,9 +52,9 @@ def holdout(panel: DataFrame, now: int | None = None) -> DataFrame:
     hour = F.col("utc_hour")
     if now is None:
         now = panel.agg(clock.hour_no(F.max(hour))).first()[0] or 0
-    first, split, last = [F.lit(clock.utc_datetime(now - age)) for age in (HISTORY_HOURS, HOLDOUT_HOURS, 0)]
+    split = clock.utc_datetime(now - HOLDOUT_HOURS)
     role = F.when(hour < split, "train").otherwise("test")
-    return panel.where(hour.between(first, last) & (hour != split)).withColumn("role", role)
+    return between_hours(panel, now - HISTORY_HOURS, now).where(hour != split).withColumn("role", role)
 
 
 def row_weights(train: DataFrame) -> dict[str, Column]:

@@ -34,7 +34,15 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.operators.statistics import OUTCOMES, confusion_counts, evaluate, number_rows, with_count_metrics
-from tocsin.plans.panel import CORE_COLUMNS, CORE_FEATURE_NAMES, PANEL_KEY, SEED, feature_array, panel_core
+from tocsin.plans.panel import (
+    CORE_COLUMNS,
+    CORE_FEATURE_NAMES,
+    PANEL_KEY,
+    SEED,
+    between_hours,
+    core_panel_by_week,
+    feature_array,
+)
 from tocsin.plans.splits import (
     HOLDOUT_HOURS,
     SHARED_FOLDS,
@@ -81,7 +89,7 @@ PREDICTION_SCHEMA = "fold int, candidate int, role string, alarm int, prediction
 TEST_COUNTS = ["test_rows", "test_positives", *OUTCOMES]
 METRICS = ["train_f1", "test_f1", "precision_score", "recall_score", "mcc", "roc_auc", "average_precision"]
 RANKING = ["folds", "test_rows", "mean_train_f1", "mean_test_f1", "mean_average_precision", "place"]
-# Each running fold caches its own rows.
+# MLlib caches the training rows of every running fit.
 CONCURRENT_FOLDS = 10
 # Trees draw their samples per partition, so this is a setting of the model like its seed.
 ROWS_PER_PARTITION = 50_000
@@ -145,9 +153,8 @@ def fit_linear(train: DataFrame, classifier: LinearSVC | LogisticRegression, c:
 def holdout_model(panel: DataFrame, trees: int = STUDY_TREES) -> tuple[Model, DataFrame]:
     """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
     rows = holdout(panel)
-    train = weighted_vectors(rows.where(F.col("role") == "train"), "rounded_class_weight").persist()
+    train = weighted_vectors(rows.where(F.col("role") == "train"), "rounded_class_weight").checkpoint()
     model = GBTClassifier(maxIter=trees, **STUDY_BOOSTING).fit(train)
-    train.unpersist()
     return model, rows.where(F.col("role") == "test").drop("role")
 
 
@@ -200,18 +207,17 @@ def cross_validate(
     Every fold also trains on the ``earlier`` rows. Lower ``concurrent_folds`` where the cluster cannot cache them all.
     """
     spark, hour = panel.sparkSession, F.col("utc_hour")
-    borders = [clock.hour_no(F.col(name)) for name in ("train_start", "train_end", "test_start", "test_end")]
-    largest_first = sorted(fold_borders(panel, rule).select("fold", *borders).collect(), reverse=True)
+    borders = {name: clock.hour_no(F.col(name)) for name in ("train_start", "train_end", "test_start", "test_end")}
+    largest_first = sorted(fold_borders(panel, rule).withColumns(borders).collect(), reverse=True)
 
     def run_fold(fold: Row) -> DataFrame:
-        train_start, train_end, test_start, test_end = map(clock.utc_datetime, fold[1:])
-        is_train, is_test = hour.between(train_start, train_end), hour.between(test_start, test_end)
-        rows = panel.where(is_train | is_test).withColumn("role", F.when(is_train, "train").otherwise("test"))
+        is_train, is_test = hour <= clock.utc_datetime(fold.train_end), hour >= clock.utc_datetime(fold.test_start)
+        rows = between_hours(panel, fold.train_start, fold.test_end).where(is_train | is_test)
+        rows = rows.withColumn("role", F.when(is_train, "train").otherwise("test"))
         if earlier is not None:
             rows = rows.unionByName(earlier.withColumn("role", F.lit("train")))
-        vectors = weighted_vectors(rows, weighting, columns).persist()
+        vectors = weighted_vectors(rows, weighting, columns).checkpoint()
         counted = fit_and_count(vectors.where(F.col("role") == "train"), vectors).checkpoint()
-        vectors.unpersist()
         return counted.withColumn("fold", F.lit(fold.fold))
 
     with ThreadPoolExecutor(concurrent_folds) as pool:
@@ -243,23 +249,23 @@ def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFra
 def boosted_trees_validation(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Validate class-weighted boosted trees on time folds."""
     boosting = GBTClassifier(maxIter=trees, **STUDY_BOOSTING)
-    return validate(panel_core(spark, data_dir), boosting, "rounded_class_weight")
+    return validate(core_panel_by_week(spark, data_dir), boosting, "rounded_class_weight")
 
 
 def decision_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the untuned, class-balanced decision tree on time folds, as a baseline for its search."""
-    return validate(panel_core(spark, data_dir), DecisionTreeClassifier(**STUDY_TREE), "balanced_weight")
+    return validate(core_panel_by_week(spark, data_dir), DecisionTreeClassifier(**STUDY_TREE), "balanced_weight")
 
 
 def random_forest_validation(spark: SparkSession, data_dir: str, trees: int = 100, depth: int = 6) -> DataFrame:
     """Validate one class-balanced random forest for all regions on time folds."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol="weight", seed=SEED)
-    return validate(panel_core(spark, data_dir), forest, "balanced_weight")
+    return validate(core_panel_by_week(spark, data_dir), forest, "balanced_weight")
 
 
 def linear_svc_random_split(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Score a linear support vector classifier on a random 80/20 split, to compare with time folds."""
-    vectors = weighted_vectors(stratified_roles(panel_core(spark, data_dir)), "balanced_weight").checkpoint()
+    vectors = weighted_vectors(stratified_roles(core_panel_by_week(spark, data_dir)), "balanced_weight").checkpoint()
     model = fit_linear(vectors.where(F.col("role") == "train"), LinearSVC(tol=1e-4), c)
     metrics = split_metrics(counted_predictions([model], vectors), ["candidate"])
     return metrics.select("train_rows", *TEST_COUNTS, *METRICS)
@@ -276,7 +282,7 @@ def training_setup_comparison(
 
     The folds are cut from the hours since ``start``. A tree and boosted trees are fitted under each of the four setups.
     """
-    panel = panel_core(spark, data_dir)
+    panel = core_panel_by_week(spark, data_dir)
     is_recent = F.col("utc_hour") >= clock.utc_datetime(clock.hour_containing(start))
     histories = {f"from_{start.year}": None, "all": panel.where(~is_recent)}
     weightings = {"balanced": "balanced_weight", "combined": "weight"}
@@ -362,7 +368,7 @@ def boosted_trees_grid_search(
 ) -> DataFrame:
     """Tune boosted trees over 12 combinations of settings, then refit the best on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
-    panel = panel_core(spark, data_dir, store_dir)
+    panel = core_panel_by_week(spark, data_dir, store_dir)
 
     def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
         return counted_predictions(fit_boosting_grid(train, combinations(grid)), vectors)
@@ -493,7 +499,7 @@ def decision_tree_grid_search(
 ) -> DataFrame:
     """Tune a decision tree over 72 combinations of settings, then refit the best on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
-    return tune_tree(panel_core(spark, data_dir, store_dir), store_dir, grid, rule)
+    return tune_tree(core_panel_by_week(spark, data_dir, store_dir), store_dir, grid, rule)
 
 
 def rank_linear(panel: DataFrame, classifier: Estimator, grid: dict[str, list], folds: int) -> DataFrame:
@@ -511,7 +517,7 @@ def rank_linear(panel: DataFrame, classifier: Estimator, grid: dict[str, list],
 
 def logistic_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regularisation of a logistic regression, showing the confusion counts pooled over folds."""
-    ranking = rank_linear(panel_core(spark, data_dir), LogisticRegression(), LOGISTIC_GRID, folds=5)
+    ranking = rank_linear(core_panel_by_week(spark, data_dir), LogisticRegression(), LOGISTIC_GRID, folds=5)
     return ranking.select("c", "folds", *TEST_COUNTS, "mean_test_f1", (F.col("place") == 1).alias("is_best"))
 
 
@@ -528,7 +534,7 @@ def tune_svc(panel: DataFrame, store_dir: str) -> DataFrame:
 def linear_svc_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Choose the regularisation of a linear support vector classifier, then refit it on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
-    return tune_svc(panel_core(spark, data_dir, store_dir), store_dir)
+    return tune_svc(core_panel_by_week(spark, data_dir, store_dir), store_dir)
 
 
 # Scoring with tuned models
@@ -573,7 +579,7 @@ def tuned_model_scoring(
     """
     store_dir = store_dir or store.scratch_dir(spark)
     now = cut_off and clock.hour_containing(cut_off) + HOLDOUT_HOURS
-    rows = holdout(panel_core(spark, data_dir, store_dir), now)
+    rows = holdout(core_panel_by_week(spark, data_dir, store_dir), now)
     is_recent = F.col("utc_hour") >= clock.utc_datetime(clock.hour_containing(start))
     train, test = rows.where((F.col("role") == "train") & is_recent), rows.where(F.col("role") == "test")
     if train.isEmpty():
@@ -618,7 +624,7 @@ def strongest_features(spark: SparkSession, weights: dict[str, Sequence[float]],
 
 def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """List the features that a logistic regression (by coefficient) and a tree (by impurity decrease) rely on most."""
-    panel = panel_core(spark, data_dir)
+    panel = core_panel_by_week(spark, data_dir)
     train = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").checkpoint()
     weights = {
         "logistic": fit_linear(train, LogisticRegression(), c=1.0).stages[-1].coefficients.toArray(),
@@ -633,7 +639,7 @@ def model_feature_ranking(spark: SparkSession, data_dir: str, count: int = 20, t
     The support vector classifier is left out if the panel is too short for any fold of its search.
     """
     folder = store.scratch_dir(spark)
-    panel = panel_core(spark, data_dir)
+    panel = core_panel_by_week(spark, data_dir)
     train = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").drop("weight").checkpoint()
 
     with ThreadPoolExecutor() as pool:
@@ -715,7 +721,7 @@ def shuffled_f1_drops(test: DataFrame, model: Model, names: list[str], repeats:
 
 def permutation_importance(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Measure how much the model's F1 on the held-out week drops when each feature is shuffled."""
-    model, last_week = holdout_model(panel_core(spark, data_dir), trees)
+    model, last_week = holdout_model(core_panel_by_week(spark, data_dir), trees)
     test = last_week.select(*PANEL_KEY, "alarm", feature_array(last_week, CORE_COLUMNS).alias("values"))
     return shuffled_f1_drops(test, model, CORE_FEATURE_NAMES)
 
