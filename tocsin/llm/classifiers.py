@@ -447,11 +447,12 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
     if len(languages) == 1:
         return model
 
-    shared_model = spark.sparkContext.broadcast(model)
+    # Only the fields are broadcast: an instance could not be unpickled where this package is not installed.
+    shared_model = spark.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("array<double>")
     def predicted_bits(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(shared_model.value.predict_bits(texts)))
+        return pd.Series(list(LanguageModel(**shared_model.value).predict_bits(texts)))
 
     outputs = (
         examples.select("lang", F.posexplode_outer(predicted_bits("text")).alias("bit", "output"))
@@ -474,11 +475,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     for a mix of languages and for very little text, and below ``min_score`` the text is ambiguous. A tie goes to
     the first language in alphabetical order. A text that is null or has no letter is ``und``, with score 0.
     """
-    shared_model = documents.sparkSession.sparkContext.broadcast(model)
+    shared_model = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, score double")
     def nearest_language(texts: pd.Series) -> pd.DataFrame:
-        fitted = shared_model.value
+        fitted = LanguageModel(**shared_model.value)
         nearest, lead = fitted.decode(fitted.predict_bits(texts))
         score = np.minimum(lead / fitted.usual_leads[nearest], 1)
         return pd.DataFrame({"lang_pred": np.array(fitted.languages, object)[nearest], "score": score})

@@ -200,7 +200,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(shard["piece"])
-        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+        rows = rows.sort_by([(field.name, "ascending") for field in rows.schema if not pa.types.is_nested(field.type)])
         lengths = rows["length"].to_numpy()
         window = fit_windows(lengths, capacity)
         order = window.argsort(kind="stable")
