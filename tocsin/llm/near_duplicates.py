@@ -22,6 +22,7 @@ SHINGLE_MULTIPLIER = 0x9E3779B97F4A7C15
 SKETCH_SHINGLES = 9
 GROUP_SHINGLES = 1 << 17
 MAX_GROUP_DOCUMENTS = 512
+SHINGLE_SALTS = 256
 
 MAX_PIVOTS = 16_384
 MAX_PIVOT_NUMBERS = 1 << 24
@@ -137,27 +138,27 @@ def telling_shingles(groups: DataFrame, min_percent: int) -> DataFrame:
 
 
 def qualifying_visits(requests: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """For requests of documents to see a ``target`` group, the ``queries`` that may link with it, and that group.
+    """For a ``group``'s ``askers`` that want to see a ``target``: the ``queries`` that may link, and the target.
 
     A query's overlap with a group's union bounds its overlap with every member. Only where the bound reaches
-    ``min_percent`` of the query are the members fetched.
+    ``min_percent`` of the query is the group opened.
     """
 
     def may_link(query):
         overlap = F.size(F.array_intersect("union", query["shingles"])).cast("bigint")
         return 100 * overlap >= min_percent * F.size(query["shingles"]).cast("bigint")
 
-    targets = groups.withColumnRenamed("group", "target")
+    askers = F.array_distinct(F.flatten(F.collect_set("askers")))
+    visits = requests.groupBy("group", "target").agg(askers.alias("askers")).checkpoint()
+    queries = visits.join(groups, "group").select(
+        "group", "target", F.filter("members", lambda m: F.array_contains("askers", m["doc_id"])).alias("queries")
+    )
+    targets = visits.groupBy("target").agg(F.count("*").alias("n_rows"))
+    targets = targets.join(groups.withColumnRenamed("group", "target"), "target")
     return (
-        requests.groupBy("group", "target")
-        .agg(F.collect_set("doc_id").alias("askers"))
-        .join(groups.drop("union"), "group")
-        .select("target", F.filter("members", lambda m: F.array_contains("askers", m["doc_id"])).alias("queries"))
-        .join(targets.drop("members"), "target")
-        .select("target", "union", F.explode(F.array(F.filter("queries", may_link))).alias("queries"))
+        spread_totals(queries, targets, ["target"], by="group")
+        .select(F.explode(F.array(F.filter("queries", may_link))).alias("queries"), "members", "union")
         .where(F.size("queries") > 0)
-        .join(targets.drop("union"), "target")
-        .select("queries", "members", "union")
     )
 
 
@@ -187,6 +188,33 @@ def verified_links(visits: DataFrame, min_percent: int) -> DataFrame:
     return visits.mapInArrow(verify, "node bigint, other bigint")
 
 
+def outsider_requests(probes: DataFrame, links: DataFrame) -> DataFrame:
+    """What is left to open, given some ``links``: every group with the shingle, for those outside its main party.
+
+    A party is the documents that have the same smallest neighbour. They are connected already, so links among them
+    would change nothing, and a large family of near copies need not be compared with itself.
+    """
+    ends = links.unionByName(links.toDF("other", "node"))
+    neighbours = ends.groupBy(F.col("node").alias("doc_id")).agg(F.min("other").alias("neighbour"))
+    parties = probes.join(neighbours, "doc_id", "left").withColumn("party", F.least("doc_id", "neighbour"))
+    main_parties = (
+        parties.groupBy("shingle", "party")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "party"))["party"].alias("main_party"), F.sum("count").alias("n_rows"))
+    )
+    outsiders = (
+        spread_totals(parties, main_parties, ["shingle"], by="doc_id")
+        .where(F.col("party") != F.col("main_party"))
+        .groupBy("shingle", "group", F.pmod(F.hash("group"), F.lit(SHINGLE_SALTS)).alias("salt"))
+        .agg(F.collect_list("doc_id").alias("askers"))
+        .checkpoint()
+    )
+    holders = probes.select("shingle", F.col("group").alias("target")).distinct()
+    salted_holders = outsiders.select("shingle", "salt").distinct().join(holders, "shingle")
+    return outsiders.join(salted_holders, ["shingle", "salt"]).where(F.col("group") != F.col("target"))
+
+
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_shingles: int = GROUP_SHINGLES
 ) -> DataFrame:
@@ -239,36 +267,14 @@ def jaccard_components(
         .groupBy("doc_id", "group")
         .agg(F.min("target").alias("target"))
         .where(F.col("group") != F.col("target"))
+        .withColumn("askers", F.array("doc_id"))
     )
     own_groups = groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members", "union")
     visits = own_groups.unionByName(qualifying_visits(requests, overlapping, min_percent))
-    components = connected_components(verified_links(visits, min_percent))
+    links = verified_links(visits, min_percent).checkpoint()
 
-    # Links within a component change nothing. Only documents outside a shingle's main component open all its groups.
-    parties = (
-        probes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("shingle", "group", "doc_id", F.coalesce("component_id", "doc_id").alias("party"))
-        .checkpoint()
-    )
-    main_parties = (
-        parties.groupBy("shingle", "party")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "party"))["party"].alias("main_party"), F.sum("count").alias("n_rows"))
-    )
-    requests = (
-        spread_totals(parties, main_parties, ["shingle"], by="doc_id")
-        .where(F.col("party") != F.col("main_party"))
-        .groupBy("shingle", "group")
-        .agg(F.collect_list("doc_id").alias("askers"))
-        .join(probes.select("shingle", F.col("group").alias("target")).distinct(), "shingle")
-        .where(F.col("group") != F.col("target"))
-        .groupBy("group", "target")
-        .agg(F.array_distinct(F.flatten(F.collect_set("askers"))).alias("askers"))
-        .select("group", "target", F.explode("askers").alias("doc_id"))
-    )
-    late_links = verified_links(qualifying_visits(requests, overlapping, min_percent), min_percent)
-    components = connected_components(late_links.unionByName(components.withColumnRenamed("component_id", "other")))
+    last_visits = qualifying_visits(outsider_requests(probes, links), overlapping, min_percent)
+    components = connected_components(links.unionByName(verified_links(last_visits, min_percent)))
 
     labelled = copies.join(components, "node", "left").where((F.col("n_rows") > 1) | F.col("component_id").isNotNull())
     return spread_totals(contents, labelled, identity, by="doc_id", how="left").select(
