@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose
 from tests.support import assert_same_rows, records, table
+from tocsin.llm import line_templates, near_duplicates
 
 FOOTER, ITEM, ORIGINAL = "bada lile gimi mabe dege", prose(700, 20), prose(701, 120)
 CLEAN = [(100 + n, prose(n, 40, language), language) for n, language in enumerate(["aa", "bb"] * 10)]
@@ -33,7 +34,11 @@ def run_on(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
-    return run_on(spark, tmp_path_factory.mktemp("corpus"), CLEAN + PLANTED)
+    """The stages' rows when nothing counts as small enough to broadcast, as on a large corpus."""
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (corpus_pipeline, line_templates, near_duplicates):
+            patch.setattr(module, "BROADCAST_ROWS", -1)
+        return run_on(spark, tmp_path_factory.mktemp("corpus"), CLEAN + PLANTED)
 
 
 @pytest.mark.parametrize(
