@@ -33,7 +33,7 @@ def plain_ids(texts, path=TOKENIZER):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(file):
     parts = [*" \t\r\n\n  .,!?'é1\xa0\x85\x1c\x00 　漢😀", "'s", "'ll", "the", "A", "...", "<|endoftext|>"]
     draw, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], file)
-    tokenizer, known = Tokenizer.from_file(path), {}
+    tokenizer, known = Tokenizer.from_file(path), []
     assert packing.encodes_word_by_word(tokenizer) == (file == packing.TOKENIZER_FILE)
     for texts in (["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5000)], [None, ""], ["the the."]):
         found = [

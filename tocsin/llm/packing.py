@@ -14,6 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +28,11 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_PIECES = 4096
-CACHED_WORDS = 1_000_000
+KNOWN_WORD_BYTES = 32 << 20
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+WORD_SCHEMA = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # Tables over the 256 byte values. The bytes C2 and E1 to E3 can begin Unicode white space, and < a special token.
 BYTES = np.arange(256)
@@ -77,7 +79,20 @@ def encode_word(word: bytes, tokenizer: Tokenizer, model: Model | None) -> bytes
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
+def encode_words(words: pa.Array, tokenizer: Tokenizer, model: Model | None, known: list[pa.RecordBatch]) -> pa.Array:
+    """The packed ids of distinct words. ``known`` keeps them in Arrow, which takes a third of the room of a dict."""
+    seen = pa.Table.from_batches(known, WORD_SCHEMA)
+    seen = seen.filter(pc.is_in(seen["word"], words))
+    new_words = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+    new_ids = [encode_word(word, tokenizer, model) for word in new_words.to_numpy(zero_copy_only=False)]
+    new = pa.record_batch([new_words, new_ids], schema=WORD_SCHEMA)
+    if len(new) and sum(batch.nbytes for batch in known) < KNOWN_WORD_BYTES:
+        known.append(new)
+    both = pa.concat_tables([seen, pa.table(new)])
+    return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBatch]) -> list[bytes]:
     """Each text's packed token ids. Where the tokenizer allows it, a word is encoded once and kept in ``known``."""
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
@@ -89,14 +104,10 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes
     cuts = np.flatnonzero(starts)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     coded = words.dictionary_encode()
-
-    vocabulary, model = coded.dictionary.to_numpy(zero_copy_only=False), tokenizer.model if by_word else None
-    word_ids = [known.get(word) or encode_word(word, tokenizer, model) for word in vocabulary]
-    if by_word and len(known) < CACHED_WORDS:
-        known.update(zip(vocabulary, word_ids, strict=True))
+    word_ids = encode_words(coded.dictionary, tokenizer, tokenizer.model if by_word else None, known)
 
     # The words' ids lie end to end in one buffer, so a text is the stretch from its first word to the next text's.
-    ids = pa.array(word_ids, pa.large_binary()).take(coded.indices)
+    ids = word_ids.take(coded.indices)
     _, offsets, buffer = ids.buffers()
     text_offsets = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, borders)]
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(text_offsets), buffer]).to_pylist()
@@ -115,7 +126,7 @@ def cut_into_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value between its tasks, and with it the words that it has already encoded.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, []))
     ending, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
