@@ -100,6 +100,8 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBat
 
     by_word = encodes_word_by_word(tokenizer)
     starts = word_starts(data) if by_word else np.zeros(len(data) + 1, bool)
+    # A text's last space does not begin the first word of the next text.
+    starts[borders - 1] = False
     starts[borders] = True
     cuts = np.flatnonzero(starts)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
