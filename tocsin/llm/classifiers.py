@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.llm.text_batches import small_batches, word_hashes
+from tocsin.llm.text_batches import BATCH_BYTES, word_hashes
 from tocsin.sources import store
 
 # Quality: a regularised quadratic discriminant (Friedman, 1989)
@@ -52,6 +52,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
 
     Sizes go in as logarithms and shares as the arcsine of their root. A null text counts as empty.
     """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     in_class = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES.values()], float)
 
     def measure(text: bytes, words: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
         return np.concatenate([np.log1p([len(words), len(text) / max(len(words), 1)]), np.arcsin(np.sqrt(shares))])
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             texts, words = batch["text"].fill_null("").cast(pa.large_binary()).to_pylist(), word_hashes(batch["text"])
             statistics, n_words = list(map(measure, texts, words)), list(map(len, words))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": n_words, "statistics": statistics})
@@ -411,6 +412,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
     Copies of a text count once. Without any example, the model knows only the language ``und``.
     """
     spark = labelled.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     store.ensure_checkpoint_dir(spark)
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     rates = labelled.groupBy("lang").agg((examples_per_language / F.count("*")).alias("rate")).collect()
@@ -475,6 +477,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     for a mix of languages and for very little text, and below ``min_score`` the text is ambiguous. A tie goes to
     the first language in alphabetical order. A text that is null or has no letter is ``und``, with score 0.
     """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared_model = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, score double")

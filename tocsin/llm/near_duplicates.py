@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm.groups import BROADCAST_ROWS, connected_components, spread_totals
-from tocsin.llm.text_batches import small_batches, word_hashes
+from tocsin.llm.text_batches import BATCH_BYTES, word_hashes
 from tocsin.sources import store
 
 SHINGLE_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -46,6 +46,7 @@ def spanning_links(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarr
 
 def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Each text's ``shingles`` as sorted distinct 64-bit hashes, their number, and a hash ``content`` of them all."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     powers = np.array([pow(SHINGLE_MULTIPLIER, k, 1 << 64) for k in range(shingle_words)], np.uint64)
 
     def distinct_shingles(words: np.ndarray) -> np.ndarray:
@@ -55,7 +56,7 @@ def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
         return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             sets = [distinct_shingles(words) for words in word_hashes(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 

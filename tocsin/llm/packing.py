@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.models import Model
 
-from tocsin.llm.text_batches import small_batches
+from tocsin.llm.text_batches import BATCH_BYTES
 from tocsin.sources import store
 
 SEQUENCE_TOKENS = 2048
@@ -124,6 +124,7 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is tokenised, be
     its id null or repeated, and other columns are ignored. The tokenizer file is read here and sent to the tasks.
     """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -132,7 +133,7 @@ def cut_into_pieces(
     ending, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             pieces = []
             for row, text_ids in enumerate(encode_texts(batch["text"], *shared.value)):
                 ids = text_ids + ending

@@ -1,25 +1,15 @@
 """Arrow batches of whole texts inside a task."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Operators that send texts to Python lower the session's batch size to this. They make arrays per byte or word, and
+# at Spark's default of 64 MB an executor needs about half a gigabyte more.
 BATCH_BYTES = 2 << 20
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about BATCH_BYTES of ``text``, which bounds the arrays made per byte or word."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
-
-
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a 64-bit hash of every word in order. Null and blank texts have none.
 
