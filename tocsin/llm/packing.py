@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_PIECES = 4096
-KNOWN_WORD_BYTES = 32 << 20
+KNOWN_WORD_BYTES = 16 << 20
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -144,6 +144,9 @@ def cut_into_pieces(
             rows, *columns = map(pa.array, zip(*pieces, strict=True))
             names = ["doc_id", "start", "length", "doc_tokens", "ids"]
             yield pa.record_batch([batch["doc_id"].take(rows), *columns], names=names)
+            # A worker outlives the job, and its allocators would otherwise hold on to all that they ever used.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
 

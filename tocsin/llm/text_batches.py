@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 
 # Operators that send texts to Python lower the session's batch size to this. They make arrays per byte or word, and
 # at Spark's default of 64 MB an executor needs about half a gigabyte more.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
