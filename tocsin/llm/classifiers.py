@@ -84,12 +84,12 @@ def fit_quality_model(
     the overall variances. Labels other than 0 and 1 are ignored, and a document with both is taken as 0. Unless
     both classes have examples they get the same density, so that every text scores the smoothed share of 1.
     """
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     width = len(STATISTICS)
     values = [F.col("statistics")[k] for k in range(width)]
     moments = (
         statistics.where(F.col("n_words") > 0)
-        .join(verdicts, "doc_id")
+        .join(marks, "doc_id")
         .groupBy("quality")
         .agg(
             F.count("*").alias("examples"),

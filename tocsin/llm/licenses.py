@@ -121,7 +121,7 @@ def term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
 def match_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """For each ``passage`` with a ``text``, the ``license`` of the nearest template, if its ``cosine`` is high enough.
 
-    Inverse frequencies are taken over the licences, so the words that tell licences apart weigh most and a verdict
+    Inverse frequencies are taken over the licences, so the words that tell licences apart weigh most and a match
     does not depend on what else is scanned. A term that no template has weighs like one that all have: it thins a
     match, but a holder's name does not drown it.
     """
