@@ -2,11 +2,13 @@
 
 Both jobs fold exact copies into one representative first, search an index for links between representatives, and
 close the links into components. Tasks compare bounded blocks and return only links that connect something new, so
-a large family of copies is never spelt out as pairs.
+a large family of copies is never spelt out as pairs. Where the links between different texts are wanted themselves,
+``jaccard_join`` reads them from the same index.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ SKETCH_SHINGLES = 9
 GROUP_SHINGLES = 1 << 17
 MAX_GROUP_DOCUMENTS = 512
 SHINGLE_SALTS = 256
+SET_KEY = ["n_shingles", "content"]
 
 MAX_PIVOTS = 16_384
 MAX_PIVOT_NUMBERS = 1 << 24
@@ -163,32 +166,49 @@ def qualifying_visits(requests: DataFrame, groups: DataFrame, min_percent: int)
     )
 
 
+def open_group(visit: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    """The ids of a visit's queries and members, and by query and member the exact sizes of intersection and union."""
+    queries, members, union = visit["queries"].values, visit["members"].values, visit["union"].values.to_numpy()
+    sizes = members.field("shingles").value_lengths().to_numpy().astype(np.int64)
+    places = np.searchsorted(union, members.field("shingles").flatten().to_numpy())
+    holds = np.zeros((len(union), len(members)), bool)
+    holds[places, np.repeat(np.arange(len(members)), sizes)] = True
+
+    shared = np.zeros((len(queries), len(members)), np.int64)
+    for row, query in enumerate(queries.field("shingles")):
+        shingles = query.values.to_numpy()
+        places = np.searchsorted(union, shingles) % len(union)
+        shared[row] = holds[places[union[places] == shingles]].sum(axis=0)
+    either = queries.field("shingles").value_lengths().to_numpy()[:, None] + sizes - shared
+    return queries.field("doc_id").to_numpy(), members.field("doc_id").to_numpy(), shared, either
+
+
 def verified_links(visits: DataFrame, min_percent: int) -> DataFrame:
-    """Open groups: compare the ``queries`` of each row with its ``members`` exactly."""
-
-    def open_group(queries: pa.StructArray, members: pa.StructArray, union: np.ndarray) -> np.ndarray:
-        sizes = members.field("shingles").value_lengths().to_numpy().astype(np.int64)
-        places = np.searchsorted(union, members.field("shingles").flatten().to_numpy())
-        holds = np.zeros((len(union), len(members)), bool)
-        holds[places, np.repeat(np.arange(len(members)), sizes)] = True
-
-        linked = np.zeros((len(queries), len(members)), bool)
-        for row, query in enumerate(queries.field("shingles")):
-            shingles = query.values.to_numpy()
-            places = np.searchsorted(union, shingles) % len(union)
-            shared = holds[places[union[places] == shingles]].sum(axis=0)
-            linked[row] = 100 * shared >= min_percent * (len(shingles) + sizes - shared)
-        return spanning_links(linked, queries.field("doc_id").to_numpy(), members.field("doc_id").to_numpy())
+    """Open the group of every visit, and keep just enough of its links to connect the same documents."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["queries"], batch["members"], batch["union"], strict=True)
-            pairs = np.concatenate([open_group(q.values, m.values, union.values.to_numpy()) for q, m, union in rows])
-            yield pa.record_batch({"node": pairs[:, 0], "other": pairs[:, 1]})
+            pairs = [
+                spanning_links(100 * shared >= min_percent * either, queries, members)
+                for queries, members, shared, either in map(open_group, batch.to_struct_array())
+            ]
+            yield pa.record_batch(list(np.concatenate(pairs).T), names=["node", "other"])
 
     return visits.mapInArrow(verify, "node bigint, other bigint")
 
 
+def requests_to_holders(asking: DataFrame, probes: DataFrame) -> DataFrame:
+    """Send the ``askers`` of a group to every ``target`` group that has one of their shingles among its probes."""
+    askers = (
+        asking.groupBy("shingle", "group", F.pmod(F.hash("group"), F.lit(SHINGLE_SALTS)).alias("salt"))
+        .agg(F.collect_list("doc_id").alias("askers"))
+        .checkpoint()
+    )
+    holders = probes.select("shingle", F.col("group").alias("target")).distinct()
+    salted_holders = askers.select("shingle", "salt").distinct().join(holders, "shingle")
+    return askers.join(salted_holders, ["shingle", "salt"]).where(F.col("group") != F.col("target"))
+
+
 def outsider_requests(probes: DataFrame, links: DataFrame) -> DataFrame:
     """What is left to open, given some ``links``: every group with the shingle, for those outside its main party.
 
@@ -204,30 +224,22 @@ def outsider_requests(probes: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("shingle")
         .agg(F.max(F.struct("count", "party"))["party"].alias("main_party"), F.sum("count").alias("n_rows"))
     )
-    outsiders = (
-        spread_totals(parties, main_parties, ["shingle"], by="doc_id")
-        .where(F.col("party") != F.col("main_party"))
-        .groupBy("shingle", "group", F.pmod(F.hash("group"), F.lit(SHINGLE_SALTS)).alias("salt"))
-        .agg(F.collect_list("doc_id").alias("askers"))
-        .checkpoint()
-    )
-    holders = probes.select("shingle", F.col("group").alias("target")).distinct()
-    salted_holders = outsiders.select("shingle", "salt").distinct().join(holders, "shingle")
-    return outsiders.join(salted_holders, ["shingle", "salt"]).where(F.col("group") != F.col("target"))
+    parties = spread_totals(parties, main_parties, ["shingle"], by="doc_id")
+    return requests_to_holders(parties.where(F.col("party") != F.col("main_party")), probes)
 
 
-def jaccard_components(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_shingles: int = GROUP_SHINGLES
-) -> DataFrame:
-    """One row per ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
+class TextIndex(NamedTuple):
+    """Every document's set (``contents``), one ``node`` per set (``copies``), and the matrix of those that may link."""
 
-    Two documents link when the intersection of their shingle sets is at least ``min_percent`` of the union. No
-    link is missed. Words are separated by ASCII white space and A to Z are lower-cased. A text with fewer words
-    than a shingle is one shingle, and a null or blank text has none and links with nothing.
+    contents: DataFrame
+    copies: DataFrame
+    own_groups: DataFrame
+    overlapping: DataFrame
+    probes: DataFrame
 
-    Rows without an id are left out. Rows that share an id are one document, for which the text with the most
-    shingles stands. Other columns are ignored, and no rows give no rows.
-    """
+
+def index_texts(documents: DataFrame, shingle_words: int, min_percent: int, group_shingles: int) -> TextIndex:
+    """Fold equal shingle sets, rule out those that are too original to link, and partition the rest into groups."""
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be between 1 and 100.")
     store.ensure_checkpoint_dir(documents.sparkSession)
@@ -235,12 +247,11 @@ def jaccard_components(
     all_sets = shingle_sets(texts, shingle_words)
 
     # Shingles take more room than their text, so they are computed again when needed, not kept for all documents.
-    identity = ["n_shingles", "content"]
-    contents = all_sets.groupBy("doc_id").agg(F.max(F.struct(*identity)).alias("set")).select("doc_id", "set.*")
+    contents = all_sets.groupBy("doc_id").agg(F.max(F.struct(*SET_KEY)).alias("set")).select("doc_id", "set.*")
     contents = contents.checkpoint()
     copies = (
         contents.where(F.col("n_shingles") > 0)
-        .groupBy(*identity)
+        .groupBy(*SET_KEY)
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))
     )
 
@@ -260,6 +271,25 @@ def jaccard_components(
     groups = similar_groups(sets, group_shingles).checkpoint()
     probes = telling_shingles(groups, min_percent).checkpoint()
     overlapping = groups.join(probes.select("group").distinct(), "group", "semi").checkpoint()
+    own_groups = groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members", "union")
+    return TextIndex(contents, copies, own_groups, overlapping, probes)
+
+
+def jaccard_components(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_shingles: int = GROUP_SHINGLES
+) -> DataFrame:
+    """One row per ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
+
+    Two documents link when the intersection of their shingle sets is at least ``min_percent`` of the union. No
+    link is missed. Words are separated by ASCII white space and A to Z are lower-cased. A text with fewer words
+    than a shingle is one shingle, and a null or blank text has none and links with nothing.
+
+    Rows without an id are left out. Rows that share an id are one document, for which the text with the most
+    shingles stands. Other columns are ignored, and no rows give no rows.
+    """
+    contents, copies, own_groups, overlapping, probes = index_texts(
+        documents, shingle_words, min_percent, group_shingles
+    )
 
     # First each document opens its own group and one other, which connects most of a family that fills many groups.
     first_holders = probes.groupBy("shingle").agg(F.min("group").alias("target"), F.count("*").alias("n_rows"))
@@ -270,7 +300,6 @@ def jaccard_components(
         .where(F.col("group") != F.col("target"))
         .withColumn("askers", F.array("doc_id"))
     )
-    own_groups = groups.where(F.size("members") > 1).select(F.col("members").alias("queries"), "members", "union")
     visits = own_groups.unionByName(qualifying_visits(requests, overlapping, min_percent))
     links = verified_links(visits, min_percent).checkpoint()
 
@@ -278,11 +307,48 @@ def jaccard_components(
     components = connected_components(links.unionByName(verified_links(last_visits, min_percent)))
 
     labelled = copies.join(components, "node", "left").where((F.col("n_rows") > 1) | F.col("component_id").isNotNull())
-    return spread_totals(contents, labelled, identity, by="doc_id", how="left").select(
+    return spread_totals(contents, labelled, SET_KEY, by="doc_id", how="left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "node", "doc_id").alias("component_id")
     )
 
 
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_shingles: int = GROUP_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``jaccard_components``, as a table of memberships and a table of links between classes.
+
+    Documents with equal shingle sets are one class. The first table gives every ``doc_id`` its ``n_shingles`` and its
+    ``class_id``, the smallest id in the class. The second has every link between two classes once, as ``class_id``,
+    a greater ``other_class_id``, the number of shingles ``n_shared`` and their ``jaccard`` similarity.
+
+    Odd rows are treated as in ``jaccard_components``; a text without words is a class of its own. Links grow with
+    the square of a family of different texts that are all alike, so prefer the components for removing copies.
+    """
+    index = index_texts(documents, shingle_words, min_percent, group_shingles)
+    classes = spread_totals(index.contents, index.copies, SET_KEY, by="doc_id", wanted=F.col("n_rows") > 1, how="left")
+    membership = classes.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("class_id"))
+
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries, members, shared, either in map(open_group, batch.to_struct_array()):
+                linked = 100 * shared >= min_percent * either
+                rows, columns = np.nonzero(np.triu(linked, 1) if np.array_equal(queries, members) else linked)
+                yield pa.record_batch(
+                    {
+                        "class_id": np.minimum(queries[rows], members[columns]),
+                        "other_class_id": np.maximum(queries[rows], members[columns]),
+                        "n_shared": shared[rows, columns],
+                        "jaccard": shared[rows, columns] / either[rows, columns],
+                    }
+                )
+
+    # Both ends of a link probe the rarest shingle that they share, so it is enough that one of the two groups asks.
+    requests = requests_to_holders(index.probes, index.probes).where(F.col("group") > F.col("target"))
+    visits = index.own_groups.unionByName(qualifying_visits(requests, index.overlapping, min_percent))
+    links = visits.mapInArrow(list_links, "class_id bigint, other_class_id bigint, n_shared bigint, jaccard double")
+    return membership, links
+
+
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by links of at least 85% Jaccard similarity on four-word shingles."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
