@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, settings, table, tuples
 from tocsin.llm import archives
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
@@ -46,6 +46,14 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(packages):
     assert_same_rows(archives.read_pages(packages).drop("url"), expected)
 
 
+def test_lookups_too_large_to_broadcast_give_the_same_pages(spark, packages, store_dir, monkeypatch):
+    expected = tuples(archives.read_pages(packages))
+    monkeypatch.setattr(archives, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = archives.write_packages(table(spark, PAGES, PAGE_SCHEMA), store_dir)
+        assert_same_rows(archives.read_pages(shuffled), expected)
+
+
 def test_packages_are_ordinary_zip_files_with_stored_archives(packages):
     records = 0
     for (path,) in tuples(packages):
