@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, table, utc, wall
+from tests.support import assert_same_rows, records, settings, table, utc, wall
 from tocsin.functions import clock
 from tocsin.plans import forecast
 from tocsin.sources import store
@@ -39,13 +39,16 @@ def test_predictions_feed_the_next_step_of_their_own_origin_only(spark, links):
     assert_same_rows(last, [(10, 1, "kept"), (11, 0, "kept")])
 
 
-def test_country_lags_are_predicted_since_the_origin_and_true_before_it(spark, links):
+@pytest.mark.parametrize("limit", [forecast.MAX_BROADCAST_HOURS, 0], ids=["broadcast", "shuffled"])
+def test_country_lags_are_predicted_since_the_origin_and_true_before_it(spark, links, monkeypatch, limit):
     def reveal_lags(state):
         digits = F.array_join(F.slice("alarms_count_lags", 1, 4), "").cast("double")
         return state.withColumns({"raw_probability": digits, "prediction": (state.region_id > state.step).cast("int")})
 
     rows = [(10, region, [1] * 24, [7, 8, 9, *CALM[3:]], 0, "") for region in (1, 2)]
-    steps = forecast.roll_forward(table(spark, rows, START), links, reveal_lags, horizon=2)
+    monkeypatch.setattr(forecast, "MAX_BROADCAST_HOURS", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = forecast.roll_forward(table(spark, rows, START), links, reveal_lags, horizon=2)
     assert_same_rows(steps.select("step", "raw_probability").distinct(), [(0, 7890.0), (1, 2789.0), (2, 1278.0)])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.operators.statistics import exact_quantiles, histogram
 from tocsin.operators.words import apply_lexicon, explode_phrases
+from tocsin.plans.alarm_grid import MAX_BROADCAST_HOURS
 from tocsin.sources import store
 
 log = logging.getLogger(__name__)
@@ -291,17 +292,19 @@ def chat_store_update(
 
     def recount(touched: DataFrame, progress: dict) -> None:
         touched = touched.select("hour_no", "period").distinct().checkpoint()
-        first_hour, weeks = touched.agg(F.min("hour_no"), F.collect_set("period")).first()
+        first_hour, weeks, hours = touched.agg(F.min("hour_no"), F.collect_set("period"), F.count("*")).first()
+        if hours <= MAX_BROADCAST_HOURS:
+            touched = F.broadcast(touched)
         affected = (
             store.read_current(spark, message_table, RECEIVED_SCHEMA, weeks)
             .where(F.col("hour_no") >= first_hour)
-            .join(F.broadcast(touched), "hour_no", "left_semi")
+            .join(touched, "hour_no", "left_semi")
         )
         vocabulary = spark.read.parquet(store.current_folder(spark, vocabulary_table))
         recounted = hourly_totals(ordered_messages(affected, lexicon), vocabulary)
 
         stored = store.read_current(spark, table, CHAT_SCHEMA).where(F.col("own_messages") > 0).select(*HOUR_TOTALS)
-        totals = stored.join(F.broadcast(touched), "hour_no", "left_anti").unionByName(recounted).checkpoint()
+        totals = stored.join(touched, "hour_no", "left_anti").unionByName(recounted).checkpoint()
         features = (
             hourly_features(totals)
             .withColumn("utc_hour", clock.instant_of(F.col("hour_no")))

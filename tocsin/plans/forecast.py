@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.operators.statistics import OUTCOMES, evaluate
-from tocsin.plans.alarm_grid import LAG_FEATURES, LAG_HOURS, grid_cells, on_real_hours, usable_links, with_lags
+from tocsin.plans.alarm_grid import (
+    LAG_FEATURES,
+    LAG_HOURS,
+    MAX_BROADCAST_HOURS,
+    grid_cells,
+    on_real_hours,
+    usable_links,
+    with_lags,
+)
 from tocsin.plans.alerts import alarmed_wall_hours
 from tocsin.plans.chat import CHAT_FEATURES
 from tocsin.plans.panel import CALENDAR_FEATURES, CORE_COLUMNS, core_sources, feature_array, panel_rows
@@ -72,7 +80,8 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
         scored = spark.read.schema(scored.schema).parquet(f"{folder}/step={step}")
         if step == 0:
             # Scoring costs more per byte than Spark assumes, so tasks are sized by rows.
-            rows, cores = scored.count(), spark.sparkContext.defaultParallelism
+            rows, origins = scored.agg(F.count("*"), F.count_distinct("origin")).first()
+            cores = spark.sparkContext.defaultParallelism
             tasks = max(1, min(math.ceil(rows / 10_000), cores), math.ceil(rows / 1_000_000))
 
         nearby = (
@@ -81,18 +90,20 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
             .groupBy(F.col("neighbor_id").alias("region_id"), "origin")
             .count()
         )
-        # At most one row per hour of the calendar, whereas a shuffle would send a whole origin to one task.
         countrywide = (
             scored.groupBy("origin", "country")
             .agg(F.sum(prediction).alias("alarmed"))
             .select("origin", country_lags.alias("alarms_count_lags"), F.to_json(country_lags).alias("country"))
         )
+        # A shuffle sends a whole origin to one task, which only does no harm when there are very many origins.
+        if origins <= MAX_BROADCAST_HOURS:
+            countrywide = F.broadcast(countrywide)
         state = (
             scored.withColumn("history", (2 * history + prediction) % 2**LAG_HOURS)
             .drop("country", "raw_probability", "prediction")
             .repartition(tasks, *key)
             .join(nearby.hint("shuffle_hash"), key, "left")
-            .join(F.broadcast(countrywide), "origin")
+            .join(countrywide, "origin")
             .withColumns({"alarm_status_lags": own_lags, "neighbor_alarm_count": F.coalesce("count", F.lit(0))})
         )
     return spark.read.parquet(folder).drop("history", "country")
