@@ -55,12 +55,22 @@ def test_null_and_repeated_ids_lose_their_own_lines_and_keep_their_columns(resul
     assert_same_rows(odd, [(doc_id, "own n_dropped", text) for doc_id, text in expected])
 
 
-def test_a_line_in_most_documents_goes_and_short_lines_need_their_share(spark, many_slices):
+def test_a_line_in_most_documents_goes_and_short_lines_need_more_texts(spark, many_slices):
     rows = [(n, f"{FOOTER}\n{prose(n, 8)}\n{'Yes.' if n < 4 else 'Home'}") for n in range(1000)]
     expected = [(n, prose(n, 8) + "\nYes." * (n < 4), 1 + (n >= 4)) for n in range(1000)]
     assert_same_rows(cleaned(documents(spark, rows)).select("document.doc_id", "text", "n_dropped"), expected)
 
 
+@pytest.mark.parametrize(
+    "others", [[], [prose(n, 8) for n in range(100, 2100)], [prose(100, 8)] * 2000], ids=["none", "unrelated", "copies"]
+)
+def test_other_documents_do_not_change_which_short_lines_go(spark, others):
+    own = [prose(n, 8) + "\nYes." * (n < 4) for n in range(5)]
+    texts = [f"Read more\n{text}\nPage {n}" for n, text in enumerate(own)]
+    rows = documents(spark, list(enumerate(texts + others)))
+    assert_same_rows(cleaned(rows).select("document.doc_id", "text"), list(enumerate(own + others)))
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(documents(spark, [])).count() == 0
 

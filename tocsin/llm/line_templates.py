@@ -90,15 +90,15 @@ def generalise(lines: DataFrame, similarity: float) -> DataFrame:
 def recurring_lines(
     documents: DataFrame,
     min_documents: int = 3,
-    short_line_share: float = 0.005,
+    min_short_documents: int = 5,
     similarity: float = 0.6,
     leading_tokens: int = LEADING_TOKENS,
 ) -> DataFrame:
     """The lines whose ``template`` occurs in at least ``min_documents`` different texts, counted in ``n_texts``.
 
-    Lines of up to three tokens also recur by chance, so they must be in ``short_line_share`` of all documents too.
-    Exact copies of a text count once: they are for near-duplicate removal to find. ``first_doc_id`` is the
-    smallest id with the template.
+    Lines of up to three tokens also recur by chance, so they must be in ``min_short_documents`` texts too. Neither
+    number depends on the size of the corpus. Exact copies of a text count once: they are for near-duplicate removal
+    to find. ``first_doc_id`` is the smallest id with the template.
     """
     spark = documents.sparkSession
     folder = store.scratch_dir(spark)
@@ -122,7 +122,7 @@ def recurring_lines(
         .checkpoint()
     )
 
-    short_line_texts = max(min_documents, short_line_share * documents.count())
+    short_line_texts = max(min_documents, min_short_documents)
     templates = templated.groupBy("template").agg(
         F.count_distinct("text_key").alias("n_texts"),
         F.when(F.bool_or("is_short"), short_line_texts).otherwise(min_documents).alias("needed"),
