@@ -1,28 +1,22 @@
-"""Finding benchmark items inside documents, with SimHash and multi-index hashing (Norouzi et al., 2012).
+"""Finding benchmark items inside documents, by an exact search on weighted shingles with a prefix filter.
 
-1. Windows about as long as the items slide over every text, and each gets a 64-bit SimHash of its words.
-2. A fingerprint is cut into four blocks. Two fingerprints at most ``radius`` bits apart differ by at most
-   ``radius // 4`` bits in some block, so an index of the items' blocks with all such flips finds every one of them.
-3. The stretch of text where the whole item would lie is compared with the item, exactly, on weighted shingles.
+1. An item's anchors are its rarest shingles, so many that the others together weigh too little for a match.
+2. The shingle at every word of every text is looked up among the anchors, so no match is passed over.
+3. Around each anchor that is found, every stretch of the item's length is compared with the item.
 
-The corpus is only scanned: nothing but the candidate stretches is shuffled.
+The corpus is only scanned: nothing but the passages around anchors is shuffled.
 """
 
 import math
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.groups import BROADCAST_ROWS, spread_totals
 from tocsin.sources import store
 
 SHINGLE_WORDS = 5
-SHORT_WORD_LETTERS = 3
-BLOCKS, BLOCK_BITS = 4, 16
-# Item lengths are rounded down to these sizes in words. All are odd, so that no vote on a bit is tied.
-WINDOW_SIZES = (3, 5, 7, 9, 11, 15, 19, 25, 31, 39, 49, 63)
-MAX_STRIDE = 4
+SIMILARITY_DIGITS = 9
 
 
 def split_words(text: str) -> Column:
@@ -30,136 +24,55 @@ def split_words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def word_hashes(words: str) -> Column:
-    """A hash per word. Short words fill every window and would make all alike, so they are hashed with the next."""
-
-    def word_hash(word: Column, following: Column) -> Column:
-        return F.when(F.length(word) <= SHORT_WORD_LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
-
-    return F.zip_with(words, F.slice(words, 2, F.size(words)), word_hash)
-
-
-def shingles(words: str) -> Column:
-    """Hashes of the distinct shingles of at least SHINGLE_WORDS words."""
-    starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + k) for k in range(SHINGLE_WORDS))))
-    return F.array_distinct(hashes)
+def explode_shingles(texts: DataFrame) -> DataFrame:
+    """Add a row for each run of SHINGLE_WORDS ``words``, with its ``start`` and its hash ``shingle``.
 
+    A shorter text gets one row for the words it has. Filtering it out would make Spark split every text twice.
+    """
+    last_start = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + k) for k in range(SHINGLE_WORDS)))
+    return texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start))).withColumn("shingle", shingle)
 
-def window_fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Add a row with the ``fingerprint`` of each window of ``hashes``, by its ``start`` and ``size_no`` in ``sizes``.
 
-    A fingerprint's bit is set if it is set in most of the window's word hashes. The 64 counts are kept bit-sliced:
-    column ``count_k`` holds binary digit k of all of them, so that a few bitwise operations add a word to all at
-    once. Each size continues the counts of the one before. Windows that pass the end of the text see zeros.
+def candidate_passages(documents: DataFrame, anchors: DataFrame, index_rows: int) -> DataFrame:
+    """The ``words`` around the anchors in each document, and the ``offset`` of the first of them.
 
-    No input of the counts may be null. The checks for that would make the generated method too long for the JVM to
-    compile, and three times as slow.
-    """
-    hashes, start = F.col("hashes"), F.col("start")
-    zeros = F.lit([0] * WINDOW_SIZES[-1])
-    last_start = F.greatest(F.size(hashes) - WINDOW_SIZES[-1] - sizes[0], F.lit(0))
-    windows = (
-        texts.withColumn("hashes", F.coalesce(F.concat(hashes, zeros), zeros))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
-        .withColumn("count_0", hashes[start])
-    )
-    digits = [F.col("count_0")]
-    for size in range(3, sizes[-1] + 1, 2):
-        first, second = hashes[start + (size - 2)], hashes[start + (size - 1)]
-        odd = first.bitwiseXOR(second)
-        added, carry = [digits[0].bitwiseXOR(odd)], first.bitwiseAND(second).bitwiseOR(digits[0].bitwiseAND(odd))
-        for digit in digits[1:]:
-            added.append(digit.bitwiseXOR(carry))
-            carry = digit.bitwiseAND(carry)
-        counts = {f"count_{k}": digit for k, digit in enumerate([*added, carry][: size.bit_length()])}
-        windows, digits = windows.withColumns(counts), [F.col(name) for name in counts]
-
-        if size in sizes:
-            # Compare the counts with the majority, from the lowest digit to the highest.
-            majority, reached = (size + 1) // 2, F.lit(-1).cast("bigint")
-            for k, digit in enumerate(digits):
-                reached = digit.bitwiseAND(reached) if majority >> k & 1 else digit.bitwiseOR(reached)
-            windows = windows.withColumn(f"fingerprint_{size}", reached)
-
-    fingerprints = F.array(*(f"fingerprint_{size}" for size in sizes))
-    return windows.select(*texts.columns, "start", F.posexplode(fingerprints).alias("size_no", "fingerprint"))
-
-
-def block_keys(fingerprints: DataFrame, flipped_bits: int = 0) -> DataFrame:
-    """Add a row with an index ``key`` for each block of a fingerprint, and for each way to flip so few of its bits."""
-    blocks = fingerprints.withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
-    value = F.call_function("shiftright", F.col("fingerprint"), F.col("block") * BLOCK_BITS)
-    table = F.shiftleft(F.col("size_no") * BLOCKS + F.col("block"), BLOCK_BITS)
-    keys = blocks.withColumn("key", value.bitwiseAND((1 << BLOCK_BITS) - 1).bitwiseOR(table)).drop("block")
-    if not flipped_bits:
-        return keys
-    bits = [1 << bit for bit in range(BLOCK_BITS)]
-    flips = [sum(chosen) for count in range(flipped_bits + 1) for chosen in combinations(bits, count)]
-    flipped = keys.withColumn("flip", F.explode(F.lit(flips)))
-    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
-
-
-def candidate_stretches(documents: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """The item-long ``stretch`` around every window whose fingerprint is within ``radius`` of one of an item's.
-
-    Documents have a window every few words and items one at every word, with room for one to line up wherever the
-    item starts. An item's last word is left out, as its hash may depend on what follows. The index is broadcast in
-    shards of about ``index_rows``, with one scan of the corpus per shard.
+    A text is divided into blocks as long as the item. A passage is a block with an anchor and the blocks on either
+    side, so it holds every stretch with that anchor. The anchors are broadcast in shards of about ``index_rows``,
+    with one scan of the corpus per shard.
     """
     spark = documents.sparkSession
-    shortest = items.agg(F.min("n_words")).first()[0] or SHINGLE_WORDS
-    stride = min(MAX_STRIDE, shortest - WINDOW_SIZES[0])
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda words: words <= F.col("n_words") - stride))
-    sized = items.select("item_key", "n_words", word_hashes("words").alias("hashes"), size.alias("size"))
-    sizes = sorted(row["size"] for row in sized.select("size").distinct().collect()) or [WINDOW_SIZES[0]]
-
-    item_windows = (
-        window_fingerprints(sized, sizes, stride=1)
-        .where((F.lit(sizes)[F.col("size_no")] == F.col("size")) & (F.col("start") + F.col("size") < F.col("n_words")))
-        .select("item_key", "n_words", F.col("start").alias("item_start"), "size_no", "fingerprint")
-        .checkpoint()
-    )
-    index = block_keys(item_windows, radius // BLOCKS).withColumnRenamed("fingerprint", "item_fingerprint")
-    shards = max(1, math.ceil(index.count() / index_rows))
-
     texts = documents.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_key"), split_words("text").alias("words")
     )
-    probes = block_keys(window_fingerprints(texts.withColumn("hashes", word_hashes("words")), sizes, stride))
-    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
-    first_word = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
+    probes = explode_shingles(texts)
+    start, n_words = F.col("start"), F.col("n_words")
+    offset = F.greatest(start - start % n_words - n_words, F.lit(0))
 
     folder = store.scratch_dir(spark)
+    shards = max(1, math.ceil(anchors.count() / index_rows))
     for shard in range(shards):
-        part = index.where(F.pmod(F.xxhash64("item_key", "item_start"), F.lit(shards)) == shard).drop("size_no")
-        found = (
-            probes.join(F.broadcast(part), "key")
-            .where(is_near)
-            .select(
-                "doc_id",
-                "text_key",
-                "item_key",
-                first_word.alias("first_word"),
-                F.slice("words", first_word + 1, F.col("n_words")).alias("stretch"),
-            )
+        part = anchors.where(F.pmod("item_key", F.lit(shards)) == shard)
+        found = probes.join(F.broadcast(part), "shingle").select(
+            "doc_id",
+            "text_key",
+            "item_key",
+            "n_words",
+            offset.alias("offset"),
+            F.slice("words", offset + 1, 3 * n_words).alias("words"),
         )
         found.distinct().write.parquet(f"{folder}/shard={shard}")
     return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
 
 
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    min_similarity: float = 0.8,
-    radius: int = 7,
-    index_rows: int = BROADCAST_ROWS,
+    documents: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, index_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """One row per document and benchmark item found in it, with the best match's ``similarity`` and ``first_word``.
 
-    Similarity is the weighted share of the item's five-word shingles that the stretch holds. A shingle weighs less
-    the more items have it, so a prompt that all items share proves little. A verbatim copy is always found; an
-    edited one is found if one of its windows stays within ``radius``.
+    Similarity is the weighted share of the item's five-word shingles that a stretch of the item's length holds. A
+    shingle weighs less the more items have it, so a prompt that all items share proves little. Every copy that
+    reaches ``min_similarity`` is found, be it verbatim, edited or shortened.
 
     Null texts and items of fewer than five words match nothing. Items with the same words are one item, under the
     smallest ``item_id``. A document is known by ``doc_id`` and ``text_key``, the hash of its text, so ids may be null
@@ -175,27 +88,55 @@ def find_leaks(
         .checkpoint()
     )
 
-    item_shingles = items.select("item_key", "item_id", F.explode(shingles("words")).alias("shingle"))
+    item_shingles = explode_shingles(items).select("item_key", "item_id", "n_words", "shingle").distinct()
     holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("n_rows"))
-    weight = F.log1p(items.count() / F.col("n_rows"))
-    weights = F.map_from_entries(F.collect_list(F.struct("shingle", weight)))
-    weighted_items = (
+    weighted_shingles = (
         spread_totals(item_shingles, holders, ["shingle"], by="item_key")
-        .groupBy("item_key", "item_id")
-        .agg(weights.alias("weights"), F.sum(weight).alias("total"))
+        .withColumn("weight", F.log1p(items.count() / F.col("n_rows")))
+        .checkpoint()
+    )
+    weighted_items = weighted_shingles.groupBy("item_key", "item_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+        F.sum("weight").alias("total"),
+    )
+
+    # The lightest shingles are left out for as long as they stay below a match, even when that is rounded up.
+    item = Window.partitionBy("item_key")
+    share_so_far = F.sum("weight").over(item.orderBy("weight", "shingle")) / F.sum("weight").over(item)
+    anchors = (
+        weighted_shingles.withColumn("share_so_far", share_so_far)
+        .where(F.col("share_so_far") >= min_similarity - 10**-SIMILARITY_DIGITS)
+        .select("shingle", "item_key", "n_words")
+        .checkpoint()
     )
 
-    candidates = candidate_stretches(documents, items, radius, index_rows)
-    sightings = candidates.groupBy("item_key").agg(F.count("*").alias("n_rows")).join(weighted_items, "item_key")
-    shared = F.array_intersect(shingles("stretch"), F.map_keys("weights"))
-    shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
-    similarity = F.round(shared_weight / F.col("total"), 9)
-    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("earliness")))
+    passages = candidate_passages(documents, anchors, index_rows)
+    sightings = passages.groupBy("item_key").agg(F.count("*").alias("n_rows")).join(weighted_items, "item_key")
+    passage, start = ["doc_id", "text_key", "item_key", "item_id", "offset"], F.col("start")
+    share = F.try_element_at("weights", "shingle") / F.col("total")
+    shared = (
+        explode_shingles(spread_totals(passages, sightings, ["item_key"], by="doc_id"))
+        .select(*passage, "n_words", "start", "shingle", share.alias("share"))
+        .where(F.col("share").isNotNull())
+    )
+
+    # As the stretch slides over a passage, a shingle adds its share on entering and takes it away on leaving.
+    # A repeated shingle counts once: it enters only when its previous occurrence has left.
+    previous = F.lag("start", default=-1).over(Window.partitionBy(*passage, "shingle").orderBy("start"))
+    entry = F.greatest(start + SHINGLE_WORDS - F.col("n_words"), F.col("previous") + 1)
+    steps = F.array(
+        F.struct((F.col("offset") + entry).alias("first_word"), F.col("share").alias("change")),
+        F.struct((F.col("offset") + start + 1).alias("first_word"), (-F.col("share")).alias("change")),
+    )
+    similarity = F.sum("change").over(Window.partitionBy(*passage).orderBy("first_word"))
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
-        spread_totals(candidates, sightings, ["item_key"], by="doc_id")
+        shared.withColumn("previous", previous)
+        .select(*passage, F.inline(steps))
+        .withColumn("similarity", F.round(similarity, SIMILARITY_DIGITS))
+        .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "text_key", "item_key", "item_id")
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
-        .where(F.col("similarity") >= min_similarity)
         .drop("item_key")
     )
 
