@@ -20,6 +20,9 @@ CASES = {
     ],
     "a field that varies": [(f"Posted by {name} in the garden forum\n{name} wrote", f"{name} wrote") for name in NAMES],
     "a long line with a field that varies": [(edited(PASSAGE, 30, word=name), "") for name in NAMES],
+    "a long line with scattered fields": [(edited(prose(902, 60), 5, 20, 35, 50, word=name), "") for name in NAMES],
+    "a long line that varies in one passage": [(edited(prose(903, 60), place), "") for place in (31, 32, 33)],
+    "long lines that are half alike": [(edited(prose(904, 60), *range(2, 60, 2), word=name),) * 2 for name in NAMES],
     "only two documents": [(f"Seen in just two texts\n{name}",) * 2 for name in NAMES[:2]],
     "repeats within one document": [("again and again and again\n" * 5,) * 2],
     "copies of one text": [(prose(3, 12),) * 2] * 4,

@@ -8,9 +8,11 @@ position, with those of the leaf's other lines, and fields that vary become wild
     Posted by bob in the garden forum at 17:40       ->    Posted by <*> in the garden forum at <*>
 
 The lines of a leaf are compared by counting, not one after the other, so the result does not depend on their
-order and no leaf has to fit into a task. Until the last step a line is a few hashes, whatever its length.
+order and no leaf has to fit into a task. Until the last step a line is only the hashes of its tokens.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,15 @@ VARIABLE_MARK = r"[\d@]"
 VARIABLE_TOKEN = r"(?<!\S)[^\s\d@]*+[\d@]\S*+"
 
 LEADING_TOKENS = 2
-MAX_FIELDS = 8
+SPANS = 8
 SHORT_LINE_TOKENS = 3
 
 
 def parse_lines(documents: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFrame:
     """One row per line that is not blank, with its ``leaf`` in the tree and the hashes of its ``fields``.
 
-    The tokens after the leading ones are a field each. Where there are more than MAX_FIELDS, they are divided
-    evenly among that many fields. A line that is mostly variables is data, and is taken literally.
+    The tokens after the leading ones are a field each. A line that is mostly variables is data, and is taken
+    literally.
     """
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").select(
         "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -46,34 +48,34 @@ def parse_lines(documents: DataFrame, leading_tokens: int = LEADING_TOKENS) -> D
     )
 
     n_tokens = F.size("tokens")
-    trailing = F.greatest(n_tokens - leading_tokens, F.lit(0))
-    n_fields = F.least(trailing, F.lit(MAX_FIELDS))
-
-    def field_hash(_, field):
-        start, end = (F.floor(border * trailing / n_fields) for border in (field, field + 1))
-        return F.hash(F.slice("tokens", leading_tokens + start + 1, end - start))
-
     return tokenised.where(n_tokens > 0).select(
         "doc_id",
         "text_key",
         "line_no",
         (n_tokens <= SHORT_LINE_TOKENS).alias("is_short"),
         F.xxhash64(n_tokens, F.slice("tokens", 1, leading_tokens)).alias("leaf"),
-        F.transform(F.array_repeat(F.lit(0), n_fields), field_hash).alias("fields"),
+        F.transform(F.slice("tokens", leading_tokens + 1, n_tokens), lambda field: F.hash(field)).alias("fields"),
     )
 
 
 def generalise(lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``template`` of each distinct line, by its ``wording``, for the lines in which a field varies.
+    """The ``templates`` of each distinct line, by its ``wording``, for the lines in which a field varies.
 
     A field's support is the number of distinct lines in the leaf with the same value in that place. The share
     ``similarity`` of a line's fields with the most support is its frame. A field with at most half the support
     of the frame varies while the frame stays, and becomes a wildcard.
+
+    Every line is compared token by token. A line of more than SPANS fields is also compared in that many even
+    spans, which brings together lines that vary in the same passage but not in the same tokens.
     """
-    wordings = lines.select("wording", "leaf", "fields").distinct()
+    n_fields = F.size("fields")
+    borders = [F.floor(n_fields / SPANS * k) for k in range(SPANS + 1)]
+    spans = F.array(*(F.hash(F.slice("fields", start + 1, end - start)) for start, end in pairwise(borders)))
+    readings = F.when(n_fields > SPANS, F.array("fields", spans)).otherwise(F.array("fields"))
+    wordings = lines.select("wording", "leaf", "fields").distinct().withColumn("fields", F.explode(readings))
     cells = wordings.select(
-        "wording", "leaf", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "value")
-    ).select("wording", "n_fields", F.xxhash64("leaf", "place", "value").alias("cell"))
+        "wording", "leaf", n_fields.alias("n_fields"), F.posexplode("fields").alias("place", "value")
+    ).select("wording", "n_fields", F.xxhash64("leaf", "n_fields", "place", "value").alias("cell"))
     support = cells.groupBy("cell").agg(F.count("*").alias("n_rows"))
     supported = (
         spread_totals(cells, support, ["cell"], by="wording", wanted=F.col("n_rows") > 1)
@@ -82,8 +84,10 @@ def generalise(lines: DataFrame, similarity: float) -> DataFrame:
     )
     frame_support = F.get("cells", F.col("frame_fields") - 1)["n_rows"]
     constants = F.filter("cells", lambda cell: 2 * cell["n_rows"] > frame_support)["cell"]
-    return supported.where(F.size(constants).between(1, F.col("n_fields") - 1)).select(
-        "wording", F.xxhash64(F.sort_array(constants)).alias("template")
+    return (
+        supported.where(F.size(constants).between(1, F.col("n_fields") - 1))
+        .groupBy("wording")
+        .agg(F.collect_list(F.xxhash64(F.sort_array(constants))).alias("templates"))
     )
 
 
@@ -98,7 +102,7 @@ def recurring_lines(
 
     Lines of up to three tokens also recur by chance, so they must be in ``min_short_documents`` texts too. Neither
     number depends on the size of the corpus. Exact copies of a text count once: they are for near-duplicate removal
-    to find. ``first_doc_id`` is the smallest id with the template.
+    to find. ``first_doc_id`` is the smallest id with the template. A line with two such templates has a row for each.
     """
     spark = documents.sparkSession
     folder = store.scratch_dir(spark)
@@ -116,9 +120,10 @@ def recurring_lines(
 
     wordings = candidates.groupBy("wording").agg(F.count("*").alias("n_rows"))
     wordings = wordings.join(generalise(candidates, similarity), "wording", "left")
+    template = F.explode(F.coalesce("templates", F.array("wording")))
     templated = (
-        spread_totals(candidates, wordings, ["wording"], by="doc_id", wanted=F.col("template").isNotNull(), how="left")
-        .select("doc_id", "text_key", "line_no", "is_short", F.coalesce("template", "wording").alias("template"))
+        spread_totals(candidates, wordings, ["wording"], by="doc_id", wanted=F.col("templates").isNotNull(), how="left")
+        .select("doc_id", "text_key", "line_no", "is_short", template.alias("template"))
         .checkpoint()
     )
 
