@@ -49,3 +49,40 @@ def roc_auc(labels, scores) -> float | None:
 def feature_matrix(rows, columns) -> np.ndarray:
     """A pandas frame's feature columns side by side, arrays unfolded."""
     return np.column_stack([np.stack(rows[name]) for name in columns]).astype(float)
+
+
+def assert_trees_follow_from_rows(nodes, x, y, weights, settings) -> np.ndarray:
+    """Send the rows down listed trees and return their final margins.
+
+    Every node must have their sums and keep the limits, and no test of a tree may gain more than the one chosen.
+    """
+
+    def value_and_worth(gradient, hessian):
+        shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - settings.l1, 0)
+        return -settings.learning_rate * shrunk / (hessian + settings.l2), shrunk**2 / (hessian + settings.l2)
+
+    margins = np.full(len(y), np.log(weights[y == 1].sum() / weights[y == 0].sum()))
+    for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree"):
+        assert tree["feature"].isna().sum() <= settings.max_leaves and tree["node"].max() < 2 << settings.max_depth
+        probability, tests = 1 / (1 + np.exp(-margins)), tree[["feature", "threshold"]].dropna().drop_duplicates()
+        terms = np.column_stack([y**0, weights * (probability - y), weights * probability * (1 - probability)])
+        goes_left, reach = x[:, tests["feature"].astype(int)] <= tests["threshold"].to_numpy(), {1: np.arange(len(y))}
+        for node in tree.itertuples():
+            rows = reach.pop(node.node)
+            sums = terms[rows].sum(axis=0)
+            value, worth = value_and_worth(*sums[1:])
+            listed = np.array([node.row_count, node.gradient, node.hessian, node.value])
+            assert np.abs(listed - [*sums, value]).max() < 1e-5
+            if np.isnan(node.feature):
+                assert len(rows) >= settings.min_leaf_rows
+                margins[rows] += node.value
+                continue
+            left = terms[rows].T @ goes_left[rows]
+            right = sums[:, None] - left
+            gains = value_and_worth(*left[1:])[1] + value_and_worth(*right[1:])[1] - worth
+            best = gains[np.minimum(left[0], right[0]) >= settings.min_leaf_rows].max()
+            assert abs(node.gain - best) < 1e-5 and node.gain > settings.min_gain
+            is_left = x[rows, int(node.feature)] <= node.threshold
+            reach[2 * node.node], reach[2 * node.node + 1] = rows[is_left], rows[~is_left]
+        assert not reach
+    return margins

@@ -172,9 +172,9 @@ def test_the_saved_pipeline_alone_gives_the_scores(spark, deployment, full_panel
 
 
 def test_every_tree_is_grown_on_its_share_of_all_training_rows(spark, deployment, first_training):
-    nodes = spark.read.parquet(store.current_folder(spark, f"{deployment}/alarm_model") + "/stages/1_*/data")
-    roots = frame(nodes.where(F.col("nodeData.id") == 0).select("nodeData.rawCount"))["rawCount"]
-    drawn = first_training[0]["train_rows"] * operations.PRODUCTION_BOOSTING["subsamplingRate"]
+    nodes = spark.read.parquet(store.current_folder(spark, f"{deployment}/alarm_model") + "/stages/1_*/nodes")
+    roots = frame(nodes.where(F.col("node") == 1))["row_count"]
+    drawn = first_training[0]["train_rows"] * operations.PRODUCTION_BOOSTING.row_share
     assert len(roots) == TREES and roots.mean() == pytest.approx(drawn, rel=0.01)
 
 
@@ -187,7 +187,7 @@ def test_a_model_replaces_a_worse_one_but_not_an_equal_one(spark, full_panel, st
     better = operations.retrain(full_panel, NOW_HOUR, store_dir, TREES)
     assert_same_rows(better.select("model", "promoted"), [("new", True), ("stored", False)])
     promoted = store.current_folder(spark, store_dir)
-    assert PipelineModel.load(promoted).stages[-1].getNumTrees == TREES
+    assert PipelineModel.load(promoted).stages[-1].settings.trees == TREES
     equal = operations.retrain(full_panel, NOW_HOUR, store_dir, TREES)
     assert_same_rows(equal.select("model", "promoted"), [("new", False), ("stored", False)])
     assert store.current_folder(spark, store_dir) == promoted

@@ -7,7 +7,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, cra
 from tocsin.functions import clock
 from tocsin.plans import alerts, training
 from tocsin.plans.panel import CORE_COLUMNS, PANEL_KEY, feature_array, panel_core
+from tocsin.plans.splits import training_sets
 from tocsin.sources import store
 from tocsin.statements import statement
 from tocsin.streaming import chat, feeds
@@ -100,7 +100,7 @@ def test_closed_hours_work_off_a_backlog_file_by_file_and_report_what_lands_too_
 
 def test_streamed_scores_equal_the_scores_of_the_finished_panel(spark, awkward, tmp_path):
     panel, start = panel_core(spark, awkward), utc("2024-10-27 12:00")
-    model = GBTClassifier(maxIter=2).fit(training.weighted_vectors(panel.withColumn("role", F.lit("train")), "weight"))
+    model = training.fit_boosted(training_sets(panel, "weight"), training.STUDY_BOOSTING._replace(trees=2))
     notes = {"first_hour": clock.hour_containing(start)}
     with store.new_version(spark, f"{tmp_path}/job/model", notes=notes) as folder:
         model.save(folder)

@@ -4,21 +4,21 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, frame, records
+from tocsin.models.boosting import BoostedModel
 from tocsin.plans import training
 from tocsin.plans.panel import feature_array
-from tocsin.plans.splits import FoldRule, holdout
+from tocsin.plans.splits import FoldRule, holdout, training_sets
 from tocsin.sources import store
 
 COLUMNS = ["alarm_status_lags", "signal", "noise", "constant"]
@@ -66,25 +66,23 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, train, vect
     assert by_hand.roc_auc(scored["alarm"], scored["score"]) > 0.8
 
 
-def test_the_start_of_a_longer_fit_scores_exactly_like_a_shorter_one(train, vectors):
-    def fitted(limits):
-        grid = {"max_trees": limits, "max_depth": [2], "learning_rate": [0.1]}
-        return training.fit_boosting_grid(train, training.combinations(grid))
+def test_folds_that_share_their_passes_score_like_folds_fitted_one_by_one(panel):
+    settings = training.STUDY_BOOSTING._replace(trees=5, row_share=1.0)
 
-    (few, many), (alone,) = fitted([3, 6]), fitted([3])
-    assert (few.getNumTrees, many.getNumTrees) == (3, 6)
-    assert_same_rows(training.counted_predictions([few], vectors), training.counted_predictions([alone], vectors))
-    assert set(held_out(few, vectors)["score"]) != set(held_out(many, vectors)["score"])
+    def fit_and_count(train, vectors):
+        own = {"training_set": F.lit(0), "features": vector_to_array("features"), "row_key": F.lit(0).cast("long")}
+        return training.counted_predictions([training.fit_boosted(train.withColumns(own), settings)], vectors)
 
+    apart = training.cross_validate(panel, TWO_FOLDS, "weight", fit_and_count)
+    assert_same_rows(training.validate_boosting(panel, TWO_FOLDS, "weight", [settings]).select(apart.columns), apart)
 
-@pytest.mark.parametrize("kind", [GBTClassifier, RandomForestClassifier])
-def test_the_number_of_cores_does_not_change_a_model(planted, monkeypatch, kind):
+
+def test_the_number_of_cores_does_not_change_a_forest(planted, monkeypatch):
     def predictions(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         rows = holdout(planted).repartition(cores)
         placed = training.weighted_vectors(rows, "weight", COLUMNS, rows_per_partition=500).checkpoint()
-        size = {"maxIter": 3} if kind is GBTClassifier else {"numTrees": 3}
-        model = kind(subsamplingRate=0.8, seed=1, **size).fit(placed)
+        model = RandomForestClassifier(subsamplingRate=0.8, seed=1, numTrees=3).fit(placed)
         training.drop_training_summary(model)
         return training.counted_predictions([model], placed)
 
@@ -93,12 +91,13 @@ def test_the_number_of_cores_does_not_change_a_model(planted, monkeypatch, kind)
 
 @pytest.mark.parametrize("alarm", [0, 1])
 def test_training_rows_of_one_class_give_that_class(sides, vectors, alarm):
-    alike = training.weighted_vectors(sides[0].where(F.col("alarm") == alarm), "weight", COLUMNS).checkpoint()
+    rows = sides[0].where(F.col("alarm") == alarm)
+    alike = training.weighted_vectors(rows, "weight", COLUMNS).checkpoint()
     models = [
         training.fit_linear(alike, LogisticRegression(), 1.0),
         training.fit_linear(alike, LinearSVC(tol=1e-4), 1.0),
         training.grow_tree(alike, 3, "gini", 10, "all"),
-        *training.fit_boosting_grid(alike, [{"max_trees": 2, "max_depth": 2, "learning_rate": 0.1}]),
+        training.fit_boosted(training_sets(rows, "weight", COLUMNS), training.STUDY_BOOSTING),
     ]
     assert_same_rows(training.counted_predictions(models, vectors).select("prediction").distinct(), [(alarm,)])
 
@@ -176,13 +175,16 @@ def test_the_loaded_tree_keeps_to_its_minimum_split_size(panel, store_dir):
     assert_same_rows(scored.groupBy("alarm", "prediction", "score").count(), expected.drop("candidate", "role"))
 
 
-def test_the_best_boosting_settings_are_refitted_and_saved(spark, sample, store_dir):
+def test_the_best_boosting_settings_are_refitted_and_saved(spark, sample, panel, store_dir):
     grid = {"max_trees": [2, 5], "max_depth": [1, 4], "learning_rate": [0.1]}
     best = training.boosted_trees_grid_search(spark, sample, store_dir, grid, TWO_FOLDS).orderBy("place").first()
-    saved = GBTClassificationModel.load(store.current_folder(spark, f"{store_dir}/tuned_boosting"))
-    assert (saved.getNumTrees, saved.getMaxDepth()) == (best.max_trees, best.max_depth)
+    saved = BoostedModel.load(store.current_folder(spark, f"{store_dir}/tuned_boosting"))
+    roots = saved.nodes.to_pandas().query("node == 1")
+    assert (len(roots), saved.settings.max_depth) == (best.max_trees, best.max_depth)
+    assert roots["row_count"].mean() == pytest.approx(0.8 * panel.count(), rel=0.03)
 
 
 def test_a_panel_too_short_for_any_fold_ranks_nothing(panel):
     first_day = panel.orderBy("utc_hour").limit(200)
     assert training.rank_linear(first_day, LogisticRegression(), {"c": [1.0]}, folds=2).isEmpty()
+    assert training.validate_boosting(first_day, FoldRule(2, gap=168), "weight", [training.STUDY_BOOSTING]).isEmpty()

@@ -57,29 +57,60 @@ def holdout(panel: DataFrame, now: int | None = None) -> DataFrame:
     return between_hours(panel, now - HISTORY_HOURS, now).where(hour != split).withColumn("role", role)
 
 
-def row_weights(train: DataFrame) -> dict[str, Column]:
-    """Weights that make rare training rows count, by name.
+def _weight_counts() -> list[Column]:
+    is_alarm, is_change = F.col("alarm") == 1, F.col("alarm") != F.col("alarm_status_lags")[0]
+    return [F.count("*").alias("rows"), F.count_if(is_alarm).alias("alarms"), F.count_if(is_change).alias("changes")]
 
-    With ``transition_weight`` the hours in which the state changes weigh as much in total as all others, and with
-    ``class_weight`` the alarm hours; ``weight`` is their product. ``balanced_weight`` also evens out the classes, but
-    has a mean of 1.
-    """
-    is_alarm = F.col("alarm") == 1
-    is_change = F.col("alarm") != F.col("alarm_status_lags")[0]
-    rows, alarms, changes = train.agg(F.count("*"), F.count_if(is_alarm), F.count_if(is_change)).first()
-    calm_per_alarm = (rows - alarms) / max(alarms, 1)
 
-    transition_weight = F.when(is_change, (rows - changes) / max(changes, 1)).otherwise(1.0)
+def _weights(rows: Column, alarms: Column, changes: Column) -> dict[str, Column]:
+    is_alarm, is_change = F.col("alarm") == 1, F.col("alarm") != F.col("alarm_status_lags")[0]
+    calm_per_alarm = (rows - alarms) / F.greatest(alarms, F.lit(1))
+    transition_weight = F.when(is_change, (rows - changes) / F.greatest(changes, F.lit(1))).otherwise(1.0)
     class_weight = F.when(is_alarm, calm_per_alarm).otherwise(1.0)
     return {
         "transition_weight": transition_weight,
         "class_weight": class_weight,
         "weight": transition_weight * class_weight,
-        "balanced_weight": F.try_divide(F.lit(rows / 2), F.when(is_alarm, alarms).otherwise(rows - alarms)),
-        "rounded_class_weight": F.when(is_alarm, round(calm_per_alarm, 2)).otherwise(1.0),
+        "balanced_weight": F.try_divide(rows / 2, F.when(is_alarm, alarms).otherwise(rows - alarms)),
+        "rounded_class_weight": F.when(is_alarm, F.bround(calm_per_alarm, 2)).otherwise(1.0),
     }
 
 
+def row_weights(train: DataFrame) -> dict[str, Column]:
+    """Weights that make rare training rows count, by name.
+
+    With ``transition_weight`` the hours in which the state changes weigh as much in total as all others, and with
+    ``class_weight`` the alarm hours; ``weight`` is their product. ``balanced_weight`` also evens out the classes, but
+    has a mean of 1.
+    """
+    return _weights(*map(F.lit, train.agg(*_weight_counts()).first()))
+
+
+def training_sets(
+    panel: DataFrame, weighting: str, columns: Sequence[str] = CORE_COLUMNS, roles: Sequence[Column] | None = None
+) -> DataFrame:
+    """Rows as ``boosting.fit_together`` takes them, with their ``role`` and ``alarm``.
+
+    Each of the ``roles`` makes a ``training_set`` of the rows to which it gives 'train' or 'test'; by default all rows
+    are one set to train on. A set's ``weight`` is the named one of its own training rows' ``row_weights``.
+    """
+    roles = F.array(*([F.lit("train")] if roles is None else roles)).cast("array<string>")
+    rows = panel.select("*", F.posexplode(roles).alias("training_set", "set_role")).dropna(subset="set_role")
+    counts = rows.where(F.col("set_role") == "train").groupBy("training_set").agg(*_weight_counts())
+    weight = _weights(F.col("rows"), F.col("alarms"), F.col("changes"))[weighting]
+    # One row per role.
+    return rows.join(F.broadcast(panel.sparkSession.createDataFrame(counts.toArrow())), "training_set").select(
+        "training_set",
+        F.col("set_role").alias("role"),
+        "alarm",
+        feature_array(panel, columns).alias("features"),
+        F.col("alarm").alias("label"),
+        # With alarms only, or changes only, the formulas give every row a weight of zero.
+        F.when(weight > 0, weight).otherwise(1.0).alias("weight"),
+        F.xxhash64(*PANEL_KEY).alias("row_key"),
+    )
+
+
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last week and weight training rows so that alarm hours and changes of state count more."""
     last_state = F.slice("alarm_status_lags", 1, 1).alias("alarm_status_lags")
@@ -144,6 +175,16 @@ def fold_borders(panel: DataFrame, rule: FoldRule, by: Sequence[str] = ()) -> Da
     )
 
 
+def fold_roles(panel: DataFrame, rule: FoldRule) -> dict[int, Column]:
+    """For each fold, the role of a row in it: 'train', 'test' or null."""
+    borders = [clock.hour_no(F.col(name)) for name in ("train_start", "train_end", "test_start", "test_end")]
+    hour, roles = F.col("utc_hour"), {}
+    for fold, *hours in sorted(fold_borders(panel, rule).select("fold", *borders).collect()):
+        times = [clock.utc_datetime(number) for number in hours]
+        roles[fold] = F.when(hour.between(*times[:2]), "train").when(hour.between(*times[2:]), "test")
+    return roles
+
+
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the panel into ten expanding time folds with a day's gap, with the same borders for all regions."""
     return fold_borders(panel_rows(core_sources(spark, data_dir)), SHARED_FOLDS)

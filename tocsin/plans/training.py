@@ -1,7 +1,8 @@
-"""Studies of MLlib models on the core panel: validation, parameter searches and feature importance.
+"""Studies of models on the core panel: validation, parameter searches and feature importance.
 
 MLlib's ``CrossValidator`` trains on everything outside the test fold, the future included, so the time folds are
-run here. They run side by side, and each ends in a table of counted predictions from which one job takes the metrics.
+run here. Boosted trees of all folds and settings share their passes over the rows, and the folds of MLlib's models run
+side by side. Either way they end in a table of counted predictions from which one job takes the metrics.
 """
 
 import logging
@@ -12,14 +13,13 @@ from datetime import datetime
 from functools import reduce
 from itertools import product
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
+from tocsin.models.boosting import BoostedModel, fit_together, gini_tree, score_together, with_leaf_shares
+from tocsin.models.trees import Boosting
 from tocsin.operators.statistics import OUTCOMES, confusion_counts, evaluate, number_rows, with_count_metrics
 from tocsin.plans.panel import (
     CORE_COLUMNS,
@@ -48,23 +50,18 @@ from tocsin.plans.splits import (
     SHARED_FOLDS,
     FoldRule,
     fold_borders,
+    fold_roles,
     holdout,
     row_weights,
     stratified_roles,
+    training_sets,
 )
 from tocsin.sources import store
 
 log = logging.getLogger(__name__)
 
 STUDY_TREES = 100
-STUDY_BOOSTING = {
-    "maxDepth": 5,
-    "stepSize": 0.08,
-    "subsamplingRate": 0.8,
-    "featureSubsetStrategy": "0.8",
-    "weightCol": "weight",
-    "seed": SEED,
-}
+STUDY_BOOSTING = Boosting(STUDY_TREES, learning_rate=0.08, max_depth=5, row_share=0.8, column_share=0.8, seed=SEED)
 STUDY_TREE = {"maxDepth": 10, "minInstancesPerNode": 50, "weightCol": "weight", "seed": SEED}
 
 BOOSTING_GRID = {"max_trees": [100, 300], "max_depth": [4, 6, 8], "learning_rate": [0.05, 0.1]}
@@ -150,12 +147,18 @@ def fit_linear(train: DataFrame, classifier: LinearSVC | LogisticRegression, c:
     return pipeline
 
 
-def holdout_model(panel: DataFrame, trees: int = STUDY_TREES) -> tuple[Model, DataFrame]:
+def fit_boosted(rows: DataFrame, settings: Boosting) -> BoostedModel:
+    """The boosted trees of a single one of the ``training_sets``."""
+    if not (fitted := fit_together(rows, [settings])):
+        raise ValueError("There are no rows to train on.")
+    return fitted[0][0]
+
+
+def holdout_model(panel: DataFrame, trees: int = STUDY_TREES) -> tuple[BoostedModel, DataFrame]:
     """Class-weighted boosted trees fitted before the panel's last week, and that week's rows."""
     rows = holdout(panel)
-    train = weighted_vectors(rows.where(F.col("role") == "train"), "rounded_class_weight").checkpoint()
-    model = GBTClassifier(maxIter=trees, **STUDY_BOOSTING).fit(train)
-    return model, rows.where(F.col("role") == "test").drop("role")
+    train = training_sets(rows.where(F.col("role") == "train"), "rounded_class_weight")
+    return fit_boosted(train, STUDY_BOOSTING._replace(trees=trees)), rows.where(F.col("role") == "test").drop("role")
 
 
 # Validation
@@ -226,15 +229,41 @@ def cross_validate(
     return split_metrics(predictions, ["candidate", "fold"])
 
 
+def validate_together(sets: DataFrame, models: dict[int, list[BoostedModel]], folds: Sequence[int]) -> DataFrame:
+    """``split_metrics`` per ``training_set``, with its ``fold``, and ``candidate`` of models fitted together."""
+    score = F.col("score")
+    predictions = (
+        score_together(sets, models)
+        .withColumn("prediction", (score > 0.5).cast("int"))
+        .withColumn("score", F.when(F.col("role") == "test", score).otherwise(0.0))
+        .groupBy("training_set", "candidate", "role", "alarm", "prediction", "score")
+        .count()
+        .checkpoint()
+    )
+    fold = F.get(F.lit(list(folds)).cast("array<int>"), "training_set")
+    return split_metrics(predictions, ["training_set", "candidate"]).withColumn("fold", fold)
+
+
+def validate_boosting(panel: DataFrame, rule: FoldRule, weighting: str, candidates: Sequence[Boosting]) -> DataFrame:
+    """``split_metrics`` per ``candidate`` and ``fold``, with all fits advancing in the same passes."""
+    roles = fold_roles(panel, rule)
+    sets = training_sets(panel, weighting, roles=list(roles.values()))
+    return validate_together(sets, fit_together(sets.where(F.col("role") == "train"), candidates), roles)
+
+
 def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFrame:
-    """All metrics of one classifier per time fold, with the mean and spread of its test F1 over the folds."""
+    """The ``fold_report`` of one of MLlib's classifiers."""
 
     def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
         model = classifier.copy().fit(train)
         drop_training_summary(model)
         return counted_predictions([model], vectors)
 
-    metrics = cross_validate(panel, SHARED_FOLDS, weighting, fit_and_count)
+    return fold_report(cross_validate(panel, SHARED_FOLDS, weighting, fit_and_count))
+
+
+def fold_report(metrics: DataFrame) -> DataFrame:
+    """All metrics of one model per time fold, with the mean and spread of its test F1 over the folds."""
     pooled = metrics.agg(*[F.sum(name).alias(name) for name in OUTCOMES]).first()
     log.info("Confusion counts pooled over the folds: %s.", pooled.asDict())
     return metrics.select(
@@ -248,8 +277,8 @@ def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFra
 
 def boosted_trees_validation(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
     """Validate class-weighted boosted trees on time folds."""
-    boosting = GBTClassifier(maxIter=trees, **STUDY_BOOSTING)
-    return validate(core_panel_by_week(spark, data_dir), boosting, "rounded_class_weight")
+    panel, settings = core_panel_by_week(spark, data_dir), STUDY_BOOSTING._replace(trees=trees)
+    return fold_report(validate_boosting(panel, SHARED_FOLDS, "rounded_class_weight", [settings]))
 
 
 def decision_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,33 +309,31 @@ def training_setup_comparison(
 ) -> DataFrame:
     """Compare two row weightings, and training from ``start`` against all history, on the same time folds.
 
-    The folds are cut from the hours since ``start``. A tree and boosted trees are fitted under each of the four setups.
+    The folds are cut from the hours since ``start``. A decision tree and boosted trees are fitted under each of the
+    four setups, all of them in the same passes.
     """
     panel = core_panel_by_week(spark, data_dir)
     is_recent = F.col("utc_hour") >= clock.utc_datetime(clock.hour_containing(start))
-    histories = {f"from_{start.year}": None, "all": panel.where(~is_recent)}
-    weightings = {"balanced": "balanced_weight", "combined": "weight"}
-    classifiers = {
-        "decision_tree": DecisionTreeClassifier(**STUDY_TREE),
-        "boosted_trees": GBTClassifier(maxIter=trees, **STUDY_BOOSTING),
-    }
-
-    def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
-        return counted_predictions([classifier.copy().fit(train) for classifier in classifiers.values()], vectors)
-
-    setups = [
-        cross_validate(panel.where(is_recent), rule, weightings[weighting], fit_and_count, earlier=earlier).select(
-            F.get(F.lit(list(classifiers)), "candidate").alias("model"),
-            F.lit(weighting).alias("weighting"),
-            F.lit(history).alias("history"),
-            "fold",
-            "train_rows",
-            *TEST_COUNTS,
-            *METRICS,
-        )
-        for weighting, (history, earlier) in product(weightings, histories.items())
-    ]
-    metrics = reduce(DataFrame.unionByName, setups)
+    folds = fold_roles(panel.where(is_recent), rule)
+    histories, weightings = [f"from_{start.year}", "all"], {"balanced": "balanced_weight", "combined": "weight"}
+    roles = [*folds.values(), *[F.when(is_recent, role).otherwise("train") for role in folds.values()]]
+
+    number = F.col("training_set")
+    balanced, combined = [training_sets(panel, weighting, roles=roles) for weighting in weightings.values()]
+    sets = balanced.unionByName(combined.withColumn("training_set", number + len(roles)))
+    tree = gini_tree(STUDY_TREE["maxDepth"], STUDY_TREE["minInstancesPerNode"])
+    fitted = fit_together(sets.where(F.col("role") == "train"), [tree, STUDY_BOOSTING._replace(trees=trees)])
+    models = {place: [with_leaf_shares(single), boosted] for place, (single, boosted) in fitted.items()}
+
+    metrics = validate_together(sets, models, 4 * list(folds)).select(
+        F.get(F.lit(["decision_tree", "boosted_trees"]), "candidate").alias("model"),
+        F.get(F.lit(list(weightings)), (number >= len(roles)).cast("int")).alias("weighting"),
+        F.get(F.lit(histories), (number % len(roles) >= len(folds)).cast("int")).alias("history"),
+        "fold",
+        "train_rows",
+        *TEST_COUNTS,
+        *METRICS,
+    )
     summaries = metrics.groupBy("model", "weighting", "history").agg(
         *[F.sum(name).alias(name) for name in OUTCOMES],
         *[F.avg(name).alias(f"mean_{name}") for name in METRICS],
@@ -339,24 +366,9 @@ def rank_candidates(metrics: DataFrame, grid: dict[str, list]) -> DataFrame:
     )
 
 
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model as it was after ``count`` trees, for scoring. Only MLlib's JVM class can be built from trees."""
-    model_class = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    fitted = model._java_obj
-    return GBTClassificationModel(model_class(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count]))
-
-
-def fit_boosting_grid(train: DataFrame, candidates: Sequence[dict]) -> list[Model]:
-    """One boosted model per candidate. Boosting only adds trees, so those that differ in tree count share a fit."""
-    models, longest = {}, {}
-    for number, chosen in sorted(enumerate(candidates), key=lambda item: -item[1]["max_trees"]):
-        trees, depth, rate = chosen["max_trees"], chosen["max_depth"], chosen["learning_rate"]
-        if (depth, rate) in longest:
-            models[number] = first_trees(longest[depth, rate], trees)
-        else:
-            boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, subsamplingRate=0.8, seed=SEED)
-            models[number] = longest[depth, rate] = boosting.setWeightCol("weight").fit(train)
-    return [models[number] for number in range(len(candidates))]
+def searched_boosting(chosen: dict) -> Boosting:
+    """The settings of one combination of the BOOSTING_GRID."""
+    return Boosting(chosen["max_trees"], chosen["learning_rate"], chosen["max_depth"], row_share=0.8, seed=SEED)
 
 
 def boosted_trees_grid_search(
@@ -369,15 +381,11 @@ def boosted_trees_grid_search(
     """Tune boosted trees over 12 combinations of settings, then refit the best on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
     panel = core_panel_by_week(spark, data_dir, store_dir)
-
-    def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
-        return counted_predictions(fit_boosting_grid(train, combinations(grid)), vectors)
-
-    ranking = rank_candidates(cross_validate(panel, rule, "weight", fit_and_count), grid)
+    candidates = [searched_boosting(chosen) for chosen in combinations(grid)]
+    ranking = rank_candidates(validate_boosting(panel, rule, "weight", candidates), grid)
     if best := ranking.where(F.col("place") == 1).first():
-        everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "weight").checkpoint()
         with store.new_version(spark, f"{store_dir}/tuned_boosting") as folder:
-            fit_boosting_grid(everything, [best.asDict()])[0].save(folder)
+            fit_boosted(training_sets(panel, "weight"), candidates[best.candidate]).save(folder)
     return ranking.select(*grid, *RANKING)
 
 
@@ -546,7 +554,7 @@ def score_tuned_model(rows: DataFrame, store_dir: str, model: str) -> DataFrame:
     folder = store.current_folder(spark, f"{store_dir}/{TUNED_TABLES[model]}")
     vectors = rows.select(*PANEL_KEY, "alarm", array_to_vector(feature_array(rows, CORE_COLUMNS)).alias("features"))
     if model == "boosted_trees":
-        scored = GBTClassificationModel.load(folder).transform(vectors)
+        scored = BoostedModel.load(folder).transform(vectors)
         score, threshold = vector_to_array("probability")[1], 0.5
     elif model == "decision_tree":
         scored = (
@@ -592,7 +600,7 @@ def tuned_model_scoring(
             "linear_svc": pool.submit(in_thread(tune_svc), train, store_dir),
         }
         with store.new_version(spark, f"{store_dir}/tuned_boosting") as folder:
-            fit_boosting_grid(weighted_vectors(train, "weight").checkpoint(), [boosting])[0].save(folder)
+            fit_boosted(training_sets(train, "weight"), searched_boosting(boosting)).save(folder)
     chosen = {"boosted_trees": boosting}
     for model, search in searches.items():
         if best := search.result().where(F.col("place") == 1).first():
@@ -644,11 +652,10 @@ def model_feature_ranking(spark: SparkSession, data_dir: str, count: int = 20, t
 
     with ThreadPoolExecutor() as pool:
         search = pool.submit(inheritable_thread_target(spark)(tune_svc), panel, folder)
-        boosting = GBTClassifier(maxIter=trees, maxDepth=6, minInstancesPerNode=50, stepSize=0.1, seed=SEED)
-        boosting.fit(train).save(f"{folder}/boosting")
-    nodes = spark.read.parquet(f"{folder}/boosting/data")
-    splits = dict(nodes.groupBy("nodeData.split.featureIndex").count().collect())
-    weights = {"boosted_trees": [splits.get(index, 0) for index in range(len(CORE_FEATURE_NAMES))]}
+        settings = Boosting(trees, learning_rate=0.1, max_depth=6, min_leaf_rows=50, seed=SEED)
+        boosted = fit_boosted(training_sets(panel, "weight").withColumn("weight", F.lit(1.0)), settings)
+    splits = boosted.nodes["feature"].drop_null().to_numpy()
+    weights = {"boosted_trees": np.bincount(splits, minlength=len(CORE_FEATURE_NAMES))}
     if not search.result().isEmpty():
         tuned = PipelineModel.load(store.current_folder(spark, f"{folder}/tuned_svc"))
         weights["linear_svc"] = tuned.stages[-1].coefficients.toArray()

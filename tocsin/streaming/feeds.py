@@ -5,12 +5,12 @@ that they keep instead: a batch appends its own rows, and readers merge them wit
 offer a batch twice after a failure; each job either merges idempotently or stores the batch's number with its rows.
 """
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
+from tocsin.models.boosting import BoostedModel
 from tocsin.plans import alarm_grid, alerts, weather
 from tocsin.plans.panel import CORE_COLUMNS, PANEL_KEY, PanelSources, core_sources, feature_array, panel_rows
 from tocsin.plans.training import STUDY_TREES, holdout_model
@@ -184,7 +184,7 @@ def stream_weather_upsert(
     return store.read_current(spark, table, REGION_WEATHER_SCHEMA, merge=newest_hours).drop("hour_no", "period")
 
 
-def score_hours(static: PanelSources, model: GBTClassificationModel, output_dir: str, start: int) -> None:
+def score_hours(static: PanelSources, model: BoostedModel, output_dir: str, start: int) -> None:
     """Score all panel rows from the hour ``start`` on with the alarms stored so far, in place of earlier scores."""
     spark, table = static.regions.sparkSession, f"{output_dir}/scores"
     last = alarm_grid.last_stored_hour(spark, f"{output_dir}/alarms")
@@ -245,7 +245,7 @@ def stream_hour_scoring(
         notes = {"first_hour": last_week.agg(clock.hour_no(F.min("utc_hour"))).first()[0]}
         with store.new_version(spark, f"{output_dir}/model", notes=notes) as folder:
             fitted.save(folder)
-    model = GBTClassificationModel.load(store.current_folder(spark, f"{output_dir}/model"))
+    model = BoostedModel.load(store.current_folder(spark, f"{output_dir}/model"))
     first_hour = store.read_manifest(spark, f"{output_dir}/model")["notes"]["first_hour"]
 
     if not store.read_manifest(spark, f"{output_dir}/alarms")["version"]:
