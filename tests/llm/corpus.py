@@ -50,3 +50,21 @@ def smallest_reachable(ids: list[int], links: list[tuple[int, int]]) -> dict[int
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def spelling_variants(counts: dict[str, int]) -> list[tuple]:
+    """Word, form, root, count, neighbours and the form's count, by trying every edit of every word."""
+    alphabet, near = set("".join(counts)), {}
+    for word in counts:
+        places = [(word[:at], word[at + width :]) for at in range(len(word) + 1) for width in (0, 1)]
+        edits = {before + letter + after for before, after in places for letter in ["", *alphabet]}
+        near[word] = sorted((-counts[other], other) for other in edits - {word} if other in counts)
+    forms = {word: others[0][1] for word, others in near.items() if others and -others[0][0] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]

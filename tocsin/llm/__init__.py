@@ -8,6 +8,9 @@
 ``decontamination``       Finding benchmark items inside documents
 ``near_duplicates``       Groups of near copies among texts and among embeddings
 ``packing``               Tokenising documents and packing them into training sequences
+``spelling``              Grouping words with their rarer spelling variants
+``infilling``             Rearranging documents into fill-in-the-middle examples, and back
+``personal_data``         Finding and masking addresses and numbers, also where they are disguised
 ========================  ==========================================================================
 
 Nothing else in the library depends on this package.
