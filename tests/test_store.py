@@ -1,7 +1,6 @@
 from datetime import date, timedelta
 from unittest.mock import Mock
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,10 +81,21 @@ def test_the_newest_of_many_versions_is_found(spark, store_dir):
         assert store.current_folder(spark, store_dir) == folder
 
 
-def test_appends_write_only_their_batch_until_a_partition_is_compacted(spark, path, monkeypatch):
-    def highest(rows):
-        return rows.groupBy("name", "period").agg(F.max("value").alias("value"))
+def highest(rows):
+    return rows.groupBy("name", "period").agg(F.max("value").alias("value"))
+
+
+def test_a_finished_period_becomes_one_folder_and_is_read_without_a_merge(spark, store_dir):
+    folders = []
+    for value, periods in enumerate([[MONDAY], [MONDAY], [], [MONDAY, TUESDAY], [TUESDAY], [TUESDAY], [TUESDAY]]):
+        store.append(table(spark, [("a", value, one) for one in periods], SCHEMA), store_dir, SCHEMA, merge=highest)
+        folders.append(len(store.read_manifest(spark, store_dir)["partitions"][str(MONDAY)]))
+    assert folders == [1, 2, 2, 3, 3, 1, 1]
+    assert_same_rows(store.read_current(spark, store_dir, SCHEMA, [MONDAY], merge=pytest.fail), [("a", 3, MONDAY)])
+    assert_same_rows(store.read_current(spark, store_dir, SCHEMA, [TUESDAY], merge=highest), [("a", 6, TUESDAY)])
 
+
+def test_appends_write_only_their_batch_until_a_partition_is_compacted(spark, path, monkeypatch):
     monkeypatch.setattr(store, "MAX_APPENDS", 3)
     written = []
     for value in (9, 8, 7):
@@ -113,43 +123,3 @@ def test_range_reads_are_inclusive_and_open_only_the_periods_needed(spark, store
     for start, end, expected in [(times[1], times[3], [1, 2, 3]), (None, times[0], [0]), (times[4], None, [4])]:
         found = store.read_range(spark, store_dir, schema, "time", start, end)
         assert sorted(row.value for row in found.collect()) == expected and len(found.inputFiles()) == len(expected)
-
-
-@pytest.mark.parametrize(
-    ("kind", "arrivals"),
-    [
-        ("bigint", [1, 2, 3]),
-        ("timestamp_ntz", [wall(f"2025-03-09 02:30:00.00000{n}") for n in range(3)]),
-        ("timestamp", [utc("2024-11-03 05:10"), utc("2024-11-03 06:05"), utc("2024-11-03 06:20")]),
-    ],
-)
-def test_a_backlog_is_resumed_after_its_mark_and_a_straggler_follows(spark, tmp_path, kind, arrivals):
-    pq.write_table(arrow_table([(time,) for time in arrivals[1:]], f"arrival {kind}"), tmp_path / "backlog.parquet")
-    _, stopped = next(store.pending_increments(spark, str(tmp_path), "arrival", {}, count=2))
-    pq.write_table(arrow_table([(arrivals[0],)], f"arrival {kind}"), tmp_path / "straggler.parquet")
-    (rest, _), (late, finished) = store.pending_increments(spark, str(tmp_path), "arrival", stopped, count=2)
-    assert_same_rows(rest, table(spark, [(arrivals[2],)], f"arrival {kind}"))
-    assert_same_rows(late, table(spark, [(arrivals[0],)], f"arrival {kind}"))
-    assert not list(store.pending_increments(spark, str(tmp_path), "arrival", finished, count=2))
-
-
-def test_a_late_file_is_loaded_after_an_old_one_has_expired_and_no_other_is_opened(spark, tmp_path):
-    source = tmp_path / "with space"
-    source.mkdir()
-    for name, number in [("oldest", 1), ("old", 5)]:
-        pq.write_table(arrow_table([(number,)], "id bigint"), source / f"{name}.parquet")
-    ((_, notes),) = store.pending_increments(spark, str(source), "id", {}, count=1)
-
-    (source / "oldest.parquet").unlink()
-    pq.write_table(arrow_table([(2,)], "id bigint"), source / "late.parquet")
-    ((rows, notes),) = store.pending_increments(spark, str(source), "id", notes, count=1)
-    assert_same_rows(rows, [(2,)])
-    assert [file.rpartition("/")[2] for file in rows.inputFiles()] == ["late.parquet"]
-    assert len(notes["loaded_files"]) == 2
-
-
-def test_a_backlog_is_cut_into_consecutive_increments(spark, store_dir):
-    spark.range(10).write.parquet(store_dir)
-    increments = list(store.pending_increments(spark, store_dir, "id", {}, count=3))
-    assert [tuple(rows.agg(F.min("id"), F.max("id")).first()) for rows, _ in increments] == [(0, 3), (4, 6), (7, 9)]
-    assert [bool(notes["backlog_files"]) for _, notes in increments] == [True, True, False]

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.made_up import SCHEMAS, awkward_tables, write_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, crash_at_commit, utc
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, crash_at_commit, table, utc, wall
 from tocsin.functions import clock
 from tocsin.plans import alerts, training
 from tocsin.plans.panel import CORE_COLUMNS, PANEL_KEY, feature_array, panel_core
@@ -70,12 +70,50 @@ def test_random_order_and_failures_change_nothing(spark, awkward, tmp_path, monk
     if job is chat.stream_late_messages:
         late = store.read_current(spark, f"{tmp_path}/job/late_posts", chat.LATE_POST_SCHEMA)
         assert late.count() == result.agg(F.sum("late_rows")).first()[0] > 0
+    if job is feeds.stream_open_alerts:
+        running = feeds.read_open_alerts(spark, f"{tmp_path}/job").groupBy("region_id")
+        alarmed = result.where("is_alarmed").select("region_id", "open_alerts", "open_since")
+        assert not alarmed.isEmpty()
+        assert_same_rows(running.agg(F.count("*"), F.min("start_time")), alarmed)
     if job is feeds.stream_alarm_hours:
         set_aside = store.read_current(spark, f"{tmp_path}/job/rejected_alerts", alerts.REJECTED_SCHEMA)
         rejected = f"SELECT record_id, status FROM ({statement('alert_feed_parse')}) WHERE status <> 'accepted'"
         assert_matches_sql(set_aside.select("record_id", "status"), awkward, rejected)
 
 
+def test_stored_periods_are_disjoint_after_every_batch_and_only_changed_days_are_written(spark, store_dir):
+    def at(hours):
+        return wall("2025-01-03") + timedelta(hours=hours)
+
+    draw = random.Random(3)
+    starts = [draw.randrange(400) for _ in range(60)]
+    batches = [
+        [(1, 10, 11), (1, 70, 72), (1, 200, 201), (2, 0, 300), (3, 23, 24)],
+        [(1, 10.5, 12), (1, 72, 72), (3, 24, 25)],
+        [(2, 5, 6)],
+        [],
+        [(1, 72, 200), (1, 72, 200)],
+        *[[(start % 4, start, start + draw.choice([0, 3, 30])) for start in starts[part::2]] for part in (0, 1)],
+    ]
+    records, before, path = [], set(), f"{store_dir}/alarm_periods"
+    for batch in batches:
+        rows = [(region, at(start), at(end), 1) for region, start, end in batch]
+        feeds.add_periods(table(spark, rows, feeds.SESSION_SCHEMA.removesuffix(", period date")), path, {})
+
+        records, periods = sorted(records + rows), []
+        for region, start, end, count in records:
+            if periods and periods[-1][0] == region and start <= periods[-1][2]:
+                _, start, reach, earlier = periods.pop()
+                end, count = max(end, reach), earlier + 1
+            periods.append((region, start, end, count))
+        assert_same_rows(store.read_current(spark, path, feeds.SESSION_SCHEMA).drop("period"), periods)
+
+        manifest = store.read_manifest(spark, path)
+        written = {day for day, (folder,) in manifest["partitions"].items() if folder.startswith(manifest["folder"])}
+        assert written <= {str(end.date()) for _, _, end, _ in before ^ set(periods)}
+        before = set(periods)
+
+
 def test_closed_hours_do_not_depend_on_where_the_stream_was_stopped(spark, awkward, tmp_path):
     deliver = empty_inbox(tmp_path, "chat_messages")
     as_received = sorted(awkward_tables()["chat_messages"], key=lambda post: post[-1])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.operators.statistics import exact_quantiles, histogram
 from tocsin.sources import store
+from tocsin.sources.increments import pending_increments
 
 log = logging.getLogger(__name__)
 
@@ -343,10 +344,9 @@ def alarm_store_update(
     feed = f"{data_dir}/alert_feed.parquet"
 
     table = f"{store_dir}/alarms"
-    notes = store.read_manifest(spark, table)["notes"]
-    if not notes.get("seeded"):
+    if not store.read_manifest(spark, table)["notes"].get("seeded"):
         upsert_alarms(history_marks(history, regions), table, {"seeded": True})
-    for polled, progress in store.pending_increments(spark, feed, "fetched_at", notes, increments):
+    for polled, progress in pending_increments(spark, feed, "fetched_at", table, increments):
         records = parse_feed(polled, tree, regions).checkpoint()
         # The mark goes in last, so a stop in between only makes the next run repeat both steps.
         set_aside_rejected(records, f"{store_dir}/rejected_alerts")

@@ -14,6 +14,7 @@ from tocsin.operators.statistics import exact_quantiles, histogram
 from tocsin.operators.words import apply_lexicon, explode_phrases
 from tocsin.plans.alarm_grid import MAX_BROADCAST_HOURS
 from tocsin.sources import store
+from tocsin.sources.increments import pending_increments
 
 log = logging.getLogger(__name__)
 
@@ -285,7 +286,7 @@ def chat_store_update(
     table, vocabulary_table = f"{store_dir}/chat", f"{store_dir}/chat_vocabulary"
     message_table = f"{store_dir}/chat_messages"
     notes = store.read_manifest(spark, table)["notes"]
-    pending = list(store.pending_increments(spark, source, "received_at", notes, increments))
+    pending = list(pending_increments(spark, source, "received_at", table, increments))
     if pending and not store.read_manifest(spark, vocabulary_table)["version"]:
         save_vocabulary(ordered_messages(spark.read.parquet(source), lexicon), vocabulary_table)
     vocabulary_version = store.read_manifest(spark, vocabulary_table)["version"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.operators.statistics import histogram, number_rows
 from tocsin.sources import store
+from tocsin.sources.increments import DigestIndex, digest_of, pending_increments, without_known
 
 log = logging.getLogger(__name__)
 
@@ -224,21 +225,22 @@ def report_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_articles(pages: DataFrame, known: DataFrame, since: date) -> DataFrame:
-    """The first fetch of each article dated ``since`` or later whose url is not among the known."""
-    return (
+    """The first fetch of each article dated ``since`` or later whose url has none of the ``known`` digests."""
+    first_fetches = (
         read_pages(pages)
         .where(F.col("problem").isNull() & (F.col("report_date") >= since))
         .groupBy("url")
         .agg(F.min_by(F.struct("fetch_no", "report_date", "title", "text"), "fetch_no").alias("first"))
         .select("url", "first.*")
-        .join(known.select("url").distinct(), "url", "left_anti")
     )
+    return without_known(first_fetches, F.col("url"), known, among=pages)
 
 
 def merge_archive(archive: DataFrame, pages: DataFrame) -> DataFrame:
     """Put the articles that are newer than the archive in front of it; ``place`` numbers the result."""
     last_date = archive.agg(F.max(publication_date(F.col("published")))).first()[0]
-    added = unseen_articles(pages, archive, last_date + timedelta(days=1) if last_date else clock.FIRST_DAY).select(
+    known = archive.select(digest_of(F.col("url")))
+    added = unseen_articles(pages, known, last_date + timedelta(days=1) if last_date else clock.FIRST_DAY).select(
         F.col("fetch_no").alias("item_no"),
         F.col("report_date").cast("string").alias("published"),
         "title",
@@ -309,15 +311,15 @@ def report_store_update(spark: SparkSession, data_dir: str, store_dir: str | Non
             seed.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
 
     notes = store.read_manifest(spark, table)["notes"]
-    for fetched, progress in store.pending_increments(spark, pages, "fetch_no", notes, count=1):
-        stored = store.read_current(spark, table, ARTICLE_SCHEMA)
-        unseen = unseen_articles(fetched, stored, date.fromisoformat(notes["pages_since"]))
+    for fetched, progress in pending_increments(spark, pages, "fetch_no", table, count=1):
+        index = DigestIndex(spark, table, ARTICLE_SCHEMA, F.col("url"))
+        unseen = unseen_articles(fetched, index.entries, date.fromisoformat(notes["pages_since"]))
         added = number_rows(unseen, ["fetch_no"]).select(
             "url", (F.col("place") + notes["last_id"]).alias("article_id"), "report_date", "title", "text", quarter
         )
-        notes |= progress | {"last_id": notes["last_id"] + added.count()}
-        with store.new_version(spark, table, notes=notes) as folder:
-            added.hint("rebalance", "period").write.options(**STORE_FILES).partitionBy("period").parquet(folder)
+        count = added.count()
+        notes |= progress | index.notes_with(added, count) | {"last_id": notes["last_id"] + count}
+        store.append(added, table, ARTICLE_SCHEMA, notes, **STORE_FILES)
     return store.read_current(spark, table, ARTICLE_SCHEMA).drop("period")
 
 

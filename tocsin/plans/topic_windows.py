@@ -219,9 +219,11 @@ def update_topic_store(lexicon: DataFrame, store_dir: str) -> None:
     )
     documents = with_phrase_words(tokenise(texts, "article_id", lexicon)).checkpoint()
     described = apply_topic_model(documents, "article_id", spark.read.parquet(model_folder))
-    outdated = [] if is_same_model else manifest["partitions"]
-    with store.new_version(spark, table, replaces=outdated, notes=progress) as folder:
-        described.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    if is_same_model:
+        store.append(described, table, TOPIC_SCHEMA, progress)
+    else:
+        with store.new_version(spark, table, replaces=manifest["partitions"], notes=progress) as folder:
+            described.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
 
 
 def report_topic_store_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

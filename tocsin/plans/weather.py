@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.operators.statistics import density_grid, exact_quantiles, histogram, number_rows
 from tocsin.sources import store
+from tocsin.sources.increments import pending_increments
 
 log = logging.getLogger(__name__)
 
@@ -224,7 +225,7 @@ def weather_store_update(
         with store.new_version(spark, table, notes={"seeded": True}) as folder:
             seed.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
 
-    for new_pulls, progress in store.pending_increments(spark, pulls, "fetched_at", before["notes"], increments):
+    for new_pulls, progress in pending_increments(spark, pulls, "fetched_at", table, increments):
         pulled = flatten_pulls(new_pulls).withColumn("period", week)
         store.append(pulled, table, WEATHER_SCHEMA, progress, merge=newest_per_hour)
 

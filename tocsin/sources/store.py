@@ -2,7 +2,7 @@
 
 Overwriting a partition in place deletes the old files before the new ones are moved in, so a job that dies then
 loses data. Here a job writes its rows to a new folder, and a small manifest makes them current together with the
-job's notes, such as the source files that it has loaded::
+job's notes, such as how far it has loaded its source::
 
     alarms/version=00000002-9f0c/period=2025-03-24/part-0.parquet
     alarms/manifests/00000002.json
@@ -10,7 +10,6 @@ job's notes, such as the source files that it has loaded::
 Superseded files are left in place. One job at a time may write to a table.
 """
 
-import hashlib
 import json
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-# A partition is rewritten into one folder once this many batches have added to it.
+# A partition that is still growing is rewritten into one folder once this many batches have added to it.
 MAX_APPENDS = 200
 
 # Reduces rows that repeat or supersede each other to those that count, with the same columns.
@@ -136,18 +135,26 @@ def read_current(
     return spark.read.format(file_format).schema(schema).option("basePath", table).load(folders).drop("version")
 
 
-def append(rows: DataFrame, table: str, schema: str, notes: dict | None = None, merge: Merge | None = None) -> None:
+def append(
+    rows: DataFrame, table: str, schema: str, notes: dict | None = None, merge: Merge | None = None, **options
+) -> None:
     """Add a batch to a table partitioned by ``period``, so that what is written follows the size of the batch.
 
-    If its rows may supersede stored ones, writer and readers name the same ``merge``. Partitions that have been
-    added to MAX_APPENDS times are compacted in the same commit.
+    If its rows may supersede stored ones, writer and readers name the same ``merge``. Once a batch has gone to later
+    periods only, an earlier one is finished, and the next commit compacts it into one folder that needs no merge. So
+    it does with a period that has been added to MAX_APPENDS times. The ``options`` are for the Parquet writer.
     """
     spark = rows.sparkSession
     stored = read_manifest(spark, table)["partitions"]
-    fragmented = [period for period, folders in stored.items() if len(folders) >= MAX_APPENDS]
+    versions = {period: folders[-1].partition("/")[0] for period, folders in stored.items()}
+    first_growing = max(sorted(versions), key=versions.get, default="")
+    fragmented = [
+        period for period, folders in stored.items() if len(folders) >= (2 if period < first_growing else MAX_APPENDS)
+    ]
     rows = read_current(spark, table, schema, fragmented).unionByName(rows)
     with new_version(spark, table, replaces=fragmented, notes=notes) as folder:
-        (merge(rows) if merge else rows).hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+        written = (merge(rows) if merge else rows).hint("rebalance", "period")
+        written.write.options(**options).partitionBy("period").parquet(folder)
 
 
 def read_range(
@@ -178,44 +185,3 @@ def read_range(
         periods = [period for period in periods if period <= end.isoformat()]
         in_range &= F.col(time_column) <= F.lit(end.isoformat()).cast(time_type)
     return read_current(spark, table, schema, periods, merge=merge).where(in_range)
-
-
-def pending_increments(
-    spark: SparkSession, source: str, arrival: str, notes: dict, count: int
-) -> Iterator[tuple[DataFrame, dict]]:
-    """The rows of the Parquet files in ``source`` that a table has not loaded, each increment with the notes to store.
-
-    A file is known by its path, size and time of change. Loaded files are never opened again and may be expired,
-    and a new one is loaded however old its rows are. A backlog of new files is cut into ``count`` increments by
-    ``arrival``, a time or serial number, and after a stop it is resumed from its high-water mark.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    files = {
-        hashlib.blake2b(json.dumps(file).encode(), digest_size=8).hexdigest(): file.path
-        for file in listing.select("path", "length", F.unix_millis("modificationTime")).collect()
-    }
-    loaded = files.keys() & notes.get("loaded_files", [])
-    begun = files.keys() & notes.get("backlog_files", [])
-
-    arrived = F.col(arrival)
-    for backlog, mark in [(begun, notes.get("high_water")), (files.keys() - loaded - begun, None)]:
-        if not backlog:
-            continue
-        pending = spark.read.parquet(*sorted(files[file] for file in backlog))
-        arrival_type = pending.schema[arrival].dataType
-        if mark is not None:
-            pending = pending.where(arrived > F.lit(mark).cast(arrival_type))
-
-        first, last = pending.agg(F.min(arrived), F.max(arrived)).first()
-        if first is None:
-            loaded |= backlog
-            continue
-        if arrival_type == TimestampType():
-            first, last = first.astimezone(UTC), last.astimezone(UTC)
-        for high_water in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-            is_due = arrived <= F.lit(str(high_water)).cast(arrival_type)
-            increment, pending = pending.where(is_due), pending.where(~is_due)
-            if high_water == last:
-                loaded |= backlog
-            progress = {"loaded_files": sorted(loaded), "backlog_files": sorted(backlog - loaded)}
-            yield increment, progress | {"high_water": str(high_water)}

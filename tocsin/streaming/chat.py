@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.plans.chat import MESSAGE_KEY, POST_SCHEMA, clean_messages
 from tocsin.sources import store
+from tocsin.sources.increments import DigestIndex, without_known
 from tocsin.streaming import CATCH_UP, FILES_PER_BATCH
 
 log = logging.getLogger(__name__)
@@ -33,22 +34,20 @@ BYTES_PER_BATCH = 1 << 30
 def append_unseen(posts: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Add a batch's new messages to the table of all messages, and return them.
 
-    A batch that is offered again adds nothing and gets the same messages back.
+    Stored messages are known by their digests, so no stored text is read. A batch that is offered again adds nothing
+    and gets the same messages back.
     """
     spark, hour = posts.sparkSession, clock.hour_no(F.col("posted_at"))
     complete = posts.select(*MESSAGE_KEY).dropna().withColumn("period", F.trunc(clock.date_of(hour), "week"))
-    first_hour, weeks = complete.agg(F.min(hour), F.collect_set("period")).first()
-
-    manifest = store.read_manifest(spark, table)
-    if batch_id > manifest["notes"].get("batch_id", -1):
-        since = clock.instant_of(F.lit(first_hour))
-        stored = store.read_current(spark, table, MESSAGE_SCHEMA, weeks).where(F.col("posted_at") >= since)
-        unseen = (
-            complete.distinct()
-            .join(stored, complete.columns, "left_anti")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        store.append(unseen, table, MESSAGE_SCHEMA, {"batch_id": batch_id})
+    size, weeks = complete.agg(F.count("*"), F.collect_set("period")).first()
+
+    if batch_id > store.read_manifest(spark, table)["notes"].get("batch_id", -1):
+        index = DigestIndex(spark, table, MESSAGE_SCHEMA, F.concat_ws(" ", F.unix_micros("posted_at"), "text"))
+        known = index.entries.where(F.col("period").isin(weeks))
+        unseen = without_known(complete.distinct(), index.key, known, among=complete)
+        # Indexing the whole batch spares comparing it twice, and a digest that is there twice does no harm.
+        notes = index.notes_with(complete, size) | {"batch_id": batch_id}
+        store.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), table, MESSAGE_SCHEMA, notes)
     return store.read_current(spark, table, MESSAGE_SCHEMA, weeks).where(F.col("batch_id") == batch_id)
 
 

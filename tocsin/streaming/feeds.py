@@ -1,7 +1,7 @@
 """Streaming jobs on the polled services: alert records and weather pulls.
 
 No record is ever too late for these jobs, so a watermark could not bound their state. Their memory is the table
-that they keep instead: a batch appends its own rows, and readers merge them with those of earlier batches. Spark may
+that they keep instead, and each table has a ``read_`` function that works whether or not its job is running. Spark may
 offer a batch twice after a failure; each job either merges idempotently or stores the batch's number with its rows.
 """
 
@@ -21,6 +21,7 @@ ALARM_HOUR_SCHEMA = (
     "region_id bigint, local_hour timestamp_ntz, region string, alarm int, first_seen timestamp_ntz, period date"
 )
 SESSION_SCHEMA = "region_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, record_count bigint, period date"
+ALERT_STATE = ["region_id", "end_time", "is_open", "fetched_at", "record_id"]
 ALERT_STATE_SCHEMA = """
     area_id string, start_time timestamp_ntz, region_id bigint, end_time timestamp_ntz, is_open boolean,
     fetched_at timestamp_ntz, record_id bigint, period date
@@ -35,6 +36,18 @@ SCORE_SCHEMA = """
 """
 
 
+def first_sightings(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("period", "region_id", "local_hour", "alarm").agg(
+        F.max_by("region", "first_seen").alias("region"), F.min("first_seen").alias("first_seen")
+    )
+
+
+def read_alarm_hours(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alarmed region hours that ``stream_alarm_hours`` has stored so far."""
+    table = f"{output_dir}/alarm_hours"
+    return store.read_current(spark, table, ALARM_HOUR_SCHEMA, merge=first_sightings).drop("period")
+
+
 def stream_alarm_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
 ) -> DataFrame:
@@ -47,11 +60,6 @@ def stream_alarm_hours(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_hours"
 
-    def first_sightings(hours: DataFrame) -> DataFrame:
-        return hours.groupBy("period", "region_id", "local_hour", "alarm").agg(
-            F.max_by("region", "first_seen").alias("region"), F.min("first_seen").alias("first_seen")
-        )
-
     def upsert(records: DataFrame, batch_id: int) -> None:
         records.persist()
         alerts.set_aside_rejected(records, f"{output_dir}/rejected_alerts")
@@ -68,17 +76,51 @@ def stream_alarm_hours(
 
     writer = alerts.parse_feed(feed, tree, regions).writeStream.foreachBatch(upsert).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, ALARM_HOUR_SCHEMA, merge=first_sightings).drop("period")
+    return read_alarm_hours(spark, output_dir)
+
+
+def add_periods(closed: DataFrame, table: str, notes: dict) -> None:
+    """Merge closed alerts into a table of alarm periods, so that no two stored periods of a region overlap or touch.
+
+    Periods are filed by the day of their end, and the notes keep each day's earliest start. That tells which days can
+    hold a period that the alerts touch. Of those days the alerts' regions are merged with them, and only a day that
+    loses or gains a period is written again.
+    """
+    spark, day = closed.sparkSession, F.col("end_time").cast("date")
+    manifest = store.read_manifest(spark, table)
+    earliest = manifest["notes"].get("earliest_starts", {})
+    new = alerts.merge_intervals(closed, "record_count").checkpoint()
+
+    # Times are compared as text on the driver, which gets one row per day.
+    start_day = F.col("start_time").cast("date").cast("string")
+    spans = new.groupBy(start_day).agg(F.max("end_time").cast("string")).collect()
+    in_reach = [one for one, start in earliest.items() if any(first <= one and start <= end for first, end in spans)]
+    nearby = store.read_current(spark, table, SESSION_SCHEMA, in_reach).drop("period")
+    nearby = nearby.join(new.select("region_id").distinct(), "region_id", "left_semi")
+    merged = alerts.merge_intervals(nearby.unionByName(new), "record_count").checkpoint() if in_reach else new
+
+    # A touched period has at least gained records, so it differs from the one that replaces it.
+    superseded = nearby.join(merged, merged.columns, "left_anti")
+    gained = merged.join(nearby, merged.columns, "left_anti")
+    changes = gained.unionByName(superseded).groupBy(day.cast("string")).agg(F.min("start_time").cast("string"))
+    changed = {one: min(start, earliest.get(one, start)) for one, start in changes.collect()}
+
+    kept = store.read_current(spark, table, SESSION_SCHEMA, changed).join(superseded, merged.columns, "left_anti")
+    notes = notes | {"earliest_starts": earliest | changed}
+    with store.new_version(spark, table, replaces=changed, notes=notes) as folder:
+        periods = kept.unionByName(gained.withColumn("period", day))
+        periods.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+
+
+def read_alarm_periods(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alarm periods that ``stream_alert_sessions`` has stored so far; they are scanned as they are."""
+    return store.read_current(spark, f"{output_dir}/alarm_periods", SESSION_SCHEMA).drop("period")
 
 
 def stream_alert_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
 ) -> DataFrame:
-    """Merge closed alerts into alarm periods per region as they arrive.
-
-    A batch's periods are filed by the week of their end. Periods of different weeks may touch, so a reader merges
-    all that it reads.
-    """
+    """Merge closed alerts into alarm periods per region as they arrive; a late one may extend a period or join two."""
     store.ensure_checkpoint_dir(spark)
     output_dir = output_dir or store.scratch_dir(spark)
     reader = spark.readStream.schema(alerts.FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
@@ -87,23 +129,55 @@ def stream_alert_sessions(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alarm_periods"
 
-    week = F.trunc(F.col("end_time").cast("date"), "week")
     closed = (
         alerts.parse_feed(feed, tree, regions)
         .where((F.col("status") == "accepted") & ~F.col("is_open"))
-        .select("region_id", "start_time", "end_time", F.lit(1).alias("record_count"), week.alias("period"))
+        .select("region_id", "start_time", "end_time", F.lit(1).alias("record_count"))
     )
 
-    def merged(periods: DataFrame) -> DataFrame:
-        return alerts.merge_intervals(periods, "record_count").withColumn("period", week)
-
-    def add_periods(new: DataFrame, batch_id: int) -> None:
+    def add_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.read_manifest(spark, table)["notes"].get("batch_id", -1):
-            store.append(new, table, SESSION_SCHEMA, {"batch_id": batch_id}, merge=merged)
+            add_periods(batch, table, {"batch_id": batch_id})
 
-    writer = closed.writeStream.foreachBatch(add_periods).trigger(**trigger)
+    writer = closed.writeStream.foreachBatch(add_once).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return merged(store.read_current(spark, table, SESSION_SCHEMA)).drop("period")
+    return read_alarm_periods(spark, output_dir)
+
+
+def latest_states(records: DataFrame) -> DataFrame:
+    return (
+        records.groupBy("area_id", "start_time", "period")
+        .agg(F.max_by(F.struct(*ALERT_STATE), F.struct("fetched_at", "record_id")).alias("latest"))
+        .select("area_id", "start_time", "latest.*", "period")
+    )
+
+
+def read_alert_states(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every alert that ``stream_open_alerts`` has stored so far, as it was last polled."""
+    table = f"{output_dir}/alert_states"
+    return store.read_current(spark, table, ALERT_STATE_SCHEMA, merge=latest_states).drop("period")
+
+
+def read_open_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts that are running now, each with the poll that last told of it."""
+    states = read_alert_states(spark, output_dir)
+    return states.where(F.col("is_open")).select("region_id", "area_id", "start_time", "fetched_at")
+
+
+def read_region_states(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per region with any stored alert: whether it is under alarm now, since when, and when its last alert ended."""
+    is_open = F.col("is_open")
+    return (
+        read_alert_states(spark, output_dir)
+        .groupBy("region_id")
+        .agg(
+            F.count_if(is_open).alias("open_alerts"),
+            F.count_if(~is_open).alias("closed_alerts"),
+            F.bool_or(is_open).alias("is_alarmed"),
+            F.min(F.when(is_open, F.col("start_time"))).alias("open_since"),
+            F.max("end_time").alias("last_end"),
+        )
+    )
 
 
 def stream_open_alerts(
@@ -118,39 +192,35 @@ def stream_open_alerts(
     regions = spark.read.parquet(f"{data_dir}/regions.parquet")
     table = f"{output_dir}/alert_states"
 
-    state = ["region_id", "end_time", "is_open", "fetched_at", "record_id"]
+    week = F.trunc(F.col("start_time").cast("date"), "week")
     accepted = (
         alerts.parse_feed(feed, tree, regions)
         .where(F.col("status") == "accepted")
-        .select("area_id", "start_time", *state, F.trunc(F.col("start_time").cast("date"), "week").alias("period"))
+        .select("area_id", "start_time", *ALERT_STATE, week.alias("period"))
     )
 
-    def latest_states(records: DataFrame) -> DataFrame:
-        return (
-            records.groupBy("area_id", "start_time", "period")
-            .agg(F.max_by(F.struct(*state), F.struct("fetched_at", "record_id")).alias("latest"))
-            .select("area_id", "start_time", "latest.*", "period")
-        )
-
     writer = accepted.writeStream.foreachBatch(
         lambda batch, _: store.append(batch, table, ALERT_STATE_SCHEMA, merge=latest_states)
     )
     writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return read_region_states(spark, output_dir)
 
-    is_open = F.col("is_open")
+
+def newest_hours(hours: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*weather.MEASURES, *weather.PULL_ORDER), F.struct(*weather.PULL_ORDER))
     return (
-        store.read_current(spark, table, ALERT_STATE_SCHEMA, merge=latest_states)
-        .groupBy("region_id")
-        .agg(
-            F.count_if(is_open).alias("open_alerts"),
-            F.count_if(~is_open).alias("closed_alerts"),
-            F.bool_or(is_open).alias("is_alarmed"),
-            F.min(F.when(is_open, F.col("start_time"))).alias("open_since"),
-            F.max("end_time").alias("last_end"),
-        )
+        hours.groupBy("region_id", "local_hour", "period")
+        .agg(newest.alias("newest"))
+        .select("region_id", "local_hour", "newest.*", "period")
     )
 
 
+def read_region_weather(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest weather per region and hour that ``stream_weather_upsert`` has stored so far."""
+    table = f"{output_dir}/region_weather"
+    return store.read_current(spark, table, REGION_WEATHER_SCHEMA, merge=newest_hours).drop("hour_no", "period")
+
+
 def stream_weather_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: dict = CATCH_UP
 ) -> DataFrame:
@@ -170,18 +240,11 @@ def stream_weather_upsert(
         .select("region_id", "local_hour", *values, F.trunc(F.col("local_hour").cast("date"), "week").alias("period"))
     )
 
-    def newest_hours(hours: DataFrame) -> DataFrame:
-        return (
-            hours.groupBy("region_id", "local_hour", "period")
-            .agg(F.max_by(F.struct(*values), F.struct(*weather.PULL_ORDER)).alias("newest"))
-            .select("region_id", "local_hour", "newest.*", "period")
-        )
-
     writer = region_hours.writeStream.foreachBatch(
         lambda batch, _: store.append(batch, table, REGION_WEATHER_SCHEMA, merge=newest_hours)
     )
     writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
-    return store.read_current(spark, table, REGION_WEATHER_SCHEMA, merge=newest_hours).drop("hour_no", "period")
+    return read_region_weather(spark, output_dir)
 
 
 def score_hours(static: PanelSources, model: BoostedModel, output_dir: str, start: int) -> None:
@@ -268,3 +331,10 @@ def stream_hour_scoring(
 
 
 JOBS = [stream_alarm_hours, stream_alert_sessions, stream_open_alerts, stream_weather_upsert, stream_hour_scoring]
+READERS = {
+    "alarm-hours": read_alarm_hours,
+    "alarm-periods": read_alarm_periods,
+    "open-alerts": read_open_alerts,
+    "region-states": read_region_states,
+    "region-weather": read_region_weather,
+}
