@@ -1,0 +1,51 @@
+import numpy as np
+import pytest
+
+from tests import by_hand
+from tests.support import frame, table
+from tocsin.models.squared_hinge import fit_squared_hinge
+from tocsin.plans.panel import CORE_COLUMNS, CORE_FEATURE_NAMES
+from tocsin.plans.training import squared_hinge_svc_fit
+
+SCHEMA = "features array<double>, label int, weight double"
+
+
+def objective_and_gradient(x, labels, weights, coefficients, c):
+    """The objective curves at least as much as its penalty, so the gradient's length bounds the coefficients' error."""
+    scaled = np.column_stack([(x - x.mean(axis=0)) / np.where(np.ptp(x, axis=0), x.std(axis=0), 1), labels**0])
+    signs = 2 * labels - 1
+    slack = np.maximum(0, 1 - signs * (scaled @ coefficients))
+    gradient = coefficients - 2 * c * scaled.T @ (weights * signs * slack)
+    return coefficients @ coefficients / 2 + c * weights @ slack**2, gradient
+
+
+def test_the_listed_coefficients_leave_no_gradient_on_the_panel(spark, sample, panel):
+    listed = frame(squared_hinge_svc_fit(spark, sample)).set_index("feature").loc[[*CORE_FEATURE_NAMES, "intercept"]]
+    rows = frame(panel)
+    x, y = by_hand.feature_matrix(rows, CORE_COLUMNS), rows["alarm"].to_numpy()
+    weights = len(y) / (2 * np.bincount(y)[y])
+    objective, gradient = objective_and_gradient(x, y, weights, listed["coefficient"].to_numpy(), c=1)
+    assert np.linalg.norm(gradient) < 1e-6 and listed["objective"].to_numpy() == pytest.approx(objective, rel=1e-10)
+    assert listed["mean"].to_numpy() == pytest.approx([*x.mean(axis=0), np.nan], nan_ok=True)
+    assert set(listed["train_rows"]) == {len(y)}
+
+
+@pytest.mark.parametrize("c", [0.001, 1000.0])
+def test_separable_rows_with_a_constant_and_a_repeated_feature(spark, c):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(400, 2)) * [1, 50] + [0, 1000]
+    x, y = np.column_stack([x, x[:, 0], np.full(400, 0.1)]), (x[:, 0] + x[:, 1] / 50 > 20.5) * 1
+    weights = random.uniform(0.5, 3, 400)
+    rows = table(spark, list(zip(x.tolist(), y, weights, strict=True)), SCHEMA)
+    model = fit_squared_hinge(rows.repartition(3), c)
+    assert np.linalg.norm(objective_and_gradient(x, y, weights, model.coefficients, c)[1]) < 1e-6
+    assert (model.coefficients[3], model.deviations[3]) == (0, 1)
+
+    scored = frame(model.score(rows))
+    margins = (x - model.means) / model.deviations @ model.coefficients[:-1] + model.coefficients[-1]
+    assert scored["margin"].to_numpy() == pytest.approx(margins) and (scored["prediction"] == y).mean() > 0.95
+
+
+def test_there_is_no_model_without_both_classes(spark, empty):
+    assert fit_squared_hinge(table(spark, [([1.0], 1, 1.0), ([2.0], 1, 1.0)], SCHEMA)) is None
+    assert squared_hinge_svc_fit(spark, empty).isEmpty()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.made_up import numbered, write_tables
-from tests.support import assert_same_rows, frame, records, table
+from tests.support import assert_same_rows, frame, records, table, tuples
+from tocsin.models.components import principal_components, triangular_factor
 from tocsin.plans import topic_windows, topics
 from tocsin.sources import store
 
@@ -152,6 +153,32 @@ def sparse_rows(spark, matrix):
     return table(spark, rows, "indices array<int>, weights array<double>")
 
 
+def components_of(rows, width, per_pass):
+    found = frame(principal_components(rows, width, 0.95, 1, per_pass)).sort_values("term_index")
+    return found["mean"].to_numpy(), np.stack(found["loadings"])
+
+
+def test_blocks_of_rows_give_the_triangular_factor_of_the_whole(spark):
+    matrix = np.random.default_rng(2).normal(size=(50, 12))
+    tall = table(spark, list(enumerate(matrix.tolist())), "term_index int, values array<double>").repartition(7)
+    found = triangular_factor(tall, lambda block: block[:, 2:])
+    assert np.abs(found) == pytest.approx(np.abs(np.linalg.qr(matrix[:, 2:], "r")))
+
+
+def test_equal_vectors_have_one_empty_component(spark):
+    mean, loadings = components_of(sparse_rows(spark, np.tile([0.6, 0, 0.8], (5, 1))), 3, 2)
+    assert mean == pytest.approx([0.6, 0, 0.8]) and loadings.tolist() == [[0], [0], [0]]
+
+
+def test_small_blocks_and_slices_project_to_the_same_bits(spark, archive, fitted, model_dir, monkeypatch):
+    monkeypatch.setattr(topics, "ARTICLES_PER_BLOCK", 3)
+    monkeypatch.setattr(topics, "COMPONENTS_PER_SLICE", 7)
+    model = spark.read.parquet(store.current_folder(spark, f"{model_dir}/topic_model"))
+    documents = topics.with_phrase_words(topics.report_tokens(spark, archive))
+    projected = topics.apply_topic_model(documents, "item_no", model).join(fitted, "item_no", "left_semi")
+    assert sorted(tuples(projected.select(fitted.columns))) == sorted(tuples(fitted))
+
+
 def skewed_matrix(rows, width):
     random = np.random.default_rng(14)
     matrix = random.random((rows, width)) * (random.random((rows, width)) < 0.5) * 0.7 ** np.arange(width)
@@ -166,7 +193,7 @@ def skewed_matrix(rows, width):
 )
 def test_components_equal_those_of_a_dense_decomposition(spark, rows, width, per_pass):
     matrix = skewed_matrix(rows, width)
-    mean, loadings = topics.principal_components(sparse_rows(spark, matrix), width, per_pass)
+    mean, loadings = components_of(sparse_rows(spark, matrix), width, per_pass)
     _, lengths, directions = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
     needed = np.argmax(np.cumsum(lengths**2) >= 0.95 * np.sum(lengths**2)) + 1
     assert mean == pytest.approx(matrix.mean(axis=0))
@@ -179,7 +206,7 @@ def test_components_equal_those_of_a_dense_decomposition(spark, rows, width, per
 def test_the_basis_widens_until_the_fewest_components_explain_the_share(spark, width, decay, per_pass):
     matrix = np.zeros((400, width))
     matrix[np.arange(width) % 400, np.arange(width)] = decay ** (np.arange(width) % 400)
-    mean, loadings = topics.principal_components(sparse_rows(spark, matrix).coalesce(1), width, per_pass)
+    mean, loadings = components_of(sparse_rows(spark, matrix).coalesce(1), width, per_pass)
     covariance, total = np.cov(((matrix - mean) @ loadings).T), matrix.var(axis=0, ddof=1).sum()
     variances = np.linalg.eigvalsh((matrix - mean) @ (matrix - mean).T)[::-1] / 399
     assert covariance == pytest.approx(np.diag(variances[: len(covariance)]), abs=1e-9)

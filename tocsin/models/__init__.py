@@ -3,6 +3,8 @@
 ========================  ==========================================================================
 ``boosting``              Regularised boosted trees, any number of them in the same passes over the rows
 ``trees``                 One such tree: growing it from sums, and sending rows down it
+``squared_hinge``         The linear support vector classifier with squared hinge loss
+``components``            Principal components of sparse vectors, up to a share of their variance
 ========================  ==========================================================================
 """
 

@@ -1,0 +1,100 @@
+"""A linear support vector classifier with squared hinge loss, by Newton's method in the primal.
+
+MLlib has only the plain hinge. The squared one is quadratic wherever the same rows lie inside the margin, so a
+Newton step lands on the minimum once those rows are the right ones, which takes a handful of passes. In each, tasks sum
+loss, gradient and Hessian over their rows, and the driver solves one system of the size of the features.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_PASSES = 100
+# The fit ends when a Newton step would move no coefficient by more than this.
+TOLERANCE = 1e-7
+
+
+class SupportVectorModel(NamedTuple):
+    """The ``coefficients`` of standardised features, the intercept last, and the ``objective`` that they reach."""
+
+    means: np.ndarray
+    deviations: np.ndarray
+    coefficients: np.ndarray
+    train_rows: int
+    objective: float
+
+    def margin(self, features: Column | str) -> Column:
+        """The margin of an array of unscaled features."""
+        scaling = F.arrays_zip(
+            F.lit(self.means.tolist()).alias("mean"),
+            F.lit((self.coefficients[:-1] / self.deviations).tolist()).alias("slope"),
+        )
+        parts = F.zip_with(features, scaling, lambda value, own: (value - own["mean"]) * own["slope"])
+        return F.aggregate(parts, F.lit(float(self.coefficients[-1])), lambda total, part: total + part)
+
+    def score(self, rows: DataFrame, features: Column | str = "features") -> DataFrame:
+        """Add each row's ``margin``, and the ``prediction`` 1 where that is positive."""
+        scored = rows.withColumn("margin", self.margin(features))
+        return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+
+
+def loss_moments(rows: DataFrame, means: np.ndarray, deviations: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The weighted products of standardised features, a 1 and the residual, summed over the rows inside the margin.
+
+    That one matrix holds the Hessian, the gradient in its last column, and the loss in its corner.
+    """
+    size = len(coefficients) + 1
+
+    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in filter(len, batches):
+            terms, sign = np.ones((len(batch), size)), 2.0 * batch["label"].to_numpy() - 1
+            terms[:, :-2] = (batch["features"].flatten().to_numpy().reshape(len(batch), -1) - means) / deviations
+            terms[:, -1] = terms[:, :-1] @ coefficients - sign
+            inside = terms[:, -1] * sign < 0
+            weighted = terms[inside] * np.sqrt(batch["weight"].to_numpy()[inside, None])
+            total += weighted.T @ weighted
+        yield pa.record_batch({"place": np.arange(total.size), "moment": total.ravel()})
+
+    sums = rows.mapInArrow(partial_moments, "place bigint, moment double").groupBy("place").agg(F.sum("moment"))
+    return sums.toArrow().sort_by("place")[1].to_numpy().reshape(size, size)
+
+
+def fit_squared_hinge(rows: DataFrame, c: float = 1.0) -> SupportVectorModel | None:
+    """Minimise half the squared coefficients, intercept included, plus ``c`` times the weighted squared hinge loss.
+
+    Rows have the array ``features``, a ``label`` of 0 or 1 and a ``weight``, and are read once per pass. Features are
+    standardised by their mean and population deviation; a constant one has deviation 1 and coefficient 0. Without both
+    classes there is no model.
+    """
+    rows = rows.select("features", "label", "weight")
+    train_rows, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not 0 < positives < train_rows:
+        return None
+    summary = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector("features"))
+    means, variances, least, greatest = (vector.toArray() for vector in rows.agg(summary).first()[0])
+    means = np.where(least < greatest, means, least)
+    deviations = np.where(least < greatest, np.sqrt(variances * (train_rows - 1) / train_rows), 1.0)
+
+    best = SupportVectorModel(means, deviations, np.zeros(len(means) + 1), train_rows, np.inf)
+    step, slope = np.zeros_like(best.coefficients), 0.0
+    for _ in range(MAX_PASSES):
+        trial = best.coefficients + step
+        moments = c * loss_moments(rows, means, deviations, trial)
+        objective = trial @ trial / 2 + moments[-1, -1]
+        # A step that changes the rows inside the margin can overshoot, and is then halved. Sums are a little noisy.
+        if objective > best.objective * (1 + 1e-13) + 1e-4 * slope:
+            step, slope = step / 2, slope / 2
+            continue
+        best, gradient = best._replace(coefficients=trial, objective=float(objective)), trial + 2 * moments[:-1, -1]
+        step = -np.linalg.solve(np.eye(len(trial)) + 2 * moments[:-1, :-1], gradient)
+        slope = gradient @ step
+        if np.abs(step).max() <= TOLERANCE or -slope <= 1e-20 * objective:
+            return best
+    raise ArithmeticError(f"The support vector classifier has not settled in {MAX_PASSES} passes.")

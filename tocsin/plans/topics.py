@@ -6,15 +6,13 @@ average report has phrases. The vocabulary and the model therefore do not grow w
 
 import logging
 import math
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tocsin.functions import clock
+from tocsin.models.components import as_lists, as_matrix, principal_components
 from tocsin.operators.words import apply_lexicon, explode_phrases
 from tocsin.plans.reports import publication_date
 from tocsin.sources import store
@@ -39,10 +38,8 @@ SEED = 42
 MAX_BROADCAST_TERMS = 1_000_000
 # K-means draws its first centres per partition, so this is a setting of the model like its seed.
 ARTICLES_PER_PARTITION = 20_000
-ROWS_PER_BLOCK = 512
-DIRECTIONS_PER_PASS = 512
-# A component has settled when its residual is this small beside the greatest spread.
-COMPONENT_TOLERANCE = 1e-8
+# A task projects a block of articles on a slice of the components.
+ARTICLES_PER_BLOCK, COMPONENTS_PER_SLICE = 20_000, 256
 
 
 # Tokens
@@ -217,77 +214,6 @@ def cluster_centres(vectors: DataFrame, width: int, rows_per_partition: int = AR
     return np.array(KMeans(k=CLUSTERS, seed=SEED, maxIter=300).fit(points).clusterCenters()).T
 
 
-def scatter_product(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """The rows' scatter matrix about zero, times ``directions``: tasks make partial products and Spark adds them.
-
-    The scatter matrix itself is never formed, and a block of rows is unpacked only over the terms that it uses.
-    """
-    context = vectors.sparkSession.sparkContext
-    shared = context.broadcast(directions)
-
-    def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_BLOCK):
-                rows = batch.iloc[start : start + ROWS_PER_BLOCK]
-                used, columns = np.unique(np.concatenate(list(rows["indices"])), return_inverse=True)
-                block = np.zeros((len(rows), len(used)))
-                owners = np.arange(len(rows)).repeat(rows["indices"].map(len))
-                block[owners, columns] = np.concatenate(list(rows["weights"]))
-                total[used] += block.T @ (block @ shared.value[used])
-        yield pd.DataFrame({"line": range(len(total)), "values": list(total)})
-
-    lines = (
-        vectors.select("indices", "weights")
-        .coalesce(context.defaultParallelism)
-        .mapInPandas(partial_product, "line int, values array<double>")
-        .groupBy("line")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
-        .toArrow()
-    )
-    shared.destroy()
-    return np.stack(lines.sort_by("line")["values"].to_numpy())
-
-
-def principal_components(
-    vectors: DataFrame, width: int, directions_per_pass: int = DIRECTIONS_PER_PASS
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of sparse vectors, and the fewest loadings (columns) that explain ``VARIANCE_SHARE`` of the variance.
-
-    MLlib's PCA needs the number of components beforehand and decomposes the full covariance matrix. This is block
-    Lanczos instead: each pass over the rows widens a basis by the image of its newest directions, until the
-    components found within it explain enough and have settled. At the latest that is so when the basis is complete.
-    """
-    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
-    count, sum_of_squares = vectors.agg(F.count("*"), F.sum(squares)).first()
-    entries = vectors.select(F.inline(F.arrays_zip("indices", "weights")))
-    sums = entries.groupBy("indices").agg(F.sum("weights").alias("total")).toArrow()
-    mean = np.bincount(sums["indices"].to_numpy(), sums["total"].to_numpy(), minlength=width) / count
-    wanted = VARIANCE_SHARE * (sum_of_squares - count * mean @ mean) - 1e-12 * count
-
-    random = np.random.default_rng(SEED)
-    basis = images = np.empty((width, 0))
-    image = random.standard_normal((width, directions_per_pass))
-    while True:
-        # The noise supplies new directions where the image has none left. Projecting twice undoes rounding errors.
-        fresh = image[:, : width - basis.shape[1]]
-        fresh = fresh + 1e-12 * (1 + np.abs(fresh).max()) * random.standard_normal(fresh.shape)
-        for _ in range(2):
-            fresh = np.linalg.qr(fresh - basis @ (basis.T @ fresh)).Q
-        image = scatter_product(vectors, fresh) - count * np.outer(mean, mean @ fresh)
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, image])
-
-        is_complete = basis.shape[1] == width
-        if is_complete or np.vdot(basis, images) >= wanted:
-            spreads, within_basis = np.linalg.eigh(basis.T @ images)
-            kept = int(np.searchsorted(np.cumsum(spreads[:0:-1].clip(min=0)), wanted)) + 1
-            spreads, within_basis = spreads[::-1][:kept], within_basis[:, ::-1][:, :kept].copy()
-            loadings = basis @ within_basis
-            residuals = np.linalg.norm(images @ within_basis - loadings * spreads, axis=0)
-            if is_complete or residuals.max() <= COMPONENT_TOLERANCE * max(spreads[0], 1):
-                return mean, loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(kept)])
-
-
 def fit_topic_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Fit term weights, clusters and components on the archive, and return the documents that were used.
 
@@ -306,40 +232,57 @@ def fit_topic_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 
     with ThreadPoolExecutor() as pool:
         centres = pool.submit(inheritable_thread_target(spark)(cluster_centres), vectors, width)
-        mean, loadings = principal_components(vectors, width)
-    model = (
-        terms.append_column("mean", pa.array(mean))
-        .append_column("centres", pa.array(list(centres.result())))
-        .append_column("loadings", pa.array(list(loadings)))
-    )
+        components = principal_components(vectors, width, VARIANCE_SHARE, SEED)
+    model = spark.createDataFrame(terms.append_column("centres", as_lists(centres.result()))).hint("shuffle_hash")
     with store.new_version(spark, table) as folder:
-        spark.createDataFrame(model).write.parquet(folder)
+        model.join(components, "term_index").write.parquet(folder)
     return documents
 
 
 def apply_topic_model(documents: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Replace each document's ``words`` by its ``cluster``, the nearest centre, and its ``components``.
 
-    The nearest centre c is the one with the greatest x·c - |c|²/2, so one product gives both results. The matrix
-    has a row per term, and does not grow with the number of reports.
+    The nearest centre c is the one with the greatest x·c - |c|²/2, so one product gives both results. The model is not
+    broadcast: each block of documents is joined with the rows of the terms that it uses, a slice of columns at a time.
     """
-    saved = model.toArrow().sort_by("term_index")
-    centres, loadings = np.stack(saved["centres"].to_numpy()), np.stack(saved["loadings"].to_numpy())
-    matrix = documents.sparkSession.sparkContext.broadcast(np.hstack([centres, loadings]))
-    offset = np.concatenate([-(centres**2).sum(axis=0) / 2, -saved["mean"].to_numpy() @ loadings])
-
-    @F.pandas_udf("array<double>")
-    def project(indices: pd.Series, weights: pd.Series) -> pd.Series:
-        # Rows are taken singly, so that equal documents get equal values to the last bit.
-        rows = zip(indices, weights, strict=True)
-        return pd.Series([(weight[:, None] * matrix.value[index]).sum(axis=0) + offset for index, weight in rows])
-
-    closeness = F.slice("projected", 1, centres.shape[1])
+    centres, loadings = array_to_vector("centres"), F.transform("loadings", lambda loading: loading * F.col("mean"))
+    lengths, centre = model.agg(Summarizer.normL2(centres), Summarizer.sum(array_to_vector(loadings))).first()
+    offset, width = -np.concatenate([lengths.toArray() ** 2 / 2, centre.toArray()]), COMPONENTS_PER_SLICE
+
+    vectors = tfidf_vectors(documents, key, model.select("term", "term_index", "idf")).checkpoint()
+    block = F.pmod(F.xxhash64(key), F.lit(max(1, math.ceil(vectors.count() / ARTICLES_PER_BLOCK)))).alias("block")
+    first = F.explode(F.lit(list(range(0, len(offset), width)))).alias("first")
+    term_rows = (
+        vectors.select(block, F.explode("indices").alias("term_index"))
+        .distinct()
+        .join(model.select("term_index", F.concat("centres", "loadings").alias("values"), first), "term_index")
+        .withColumn("values", F.slice("values", F.col("first") + 1, width))
+    )
+
+    def project(articles: pa.Table, terms: pa.Table) -> pa.Table:
+        start, terms = articles["first"][0].as_py(), terms.sort_by("term_index")
+        sums = np.tile(offset[start : start + width], (len(articles), 1))
+        if len(terms):
+            known, matrix = terms["term_index"].to_numpy(), as_matrix(terms["values"].combine_chunks())
+            # Rows are taken singly, so that equal documents get equal values to the last bit.
+            rows = zip(sums, articles["indices"].to_numpy(), articles["weights"].to_numpy(), strict=True)
+            for total, indices, weights in rows:
+                total += (weights[:, None] * matrix[np.searchsorted(known, indices)]).sum(axis=0)
+        return articles.select([key, "first"]).append_column("sums", as_lists(sums))
+
+    projected = (
+        vectors.select(key, block, "indices", "weights", first)
+        .groupBy("block", "first")
+        .cogroup(term_rows.groupBy("block", "first"))
+        .applyInArrow(project, f"{key} {vectors.schema[key].dataType.simpleString()}, first int, sums array<double>")
+        .groupBy(key)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("first", "sums")))["sums"]).alias("projected"))
+    )
+    closeness = F.slice("projected", 1, len(lengths))
     return (
-        tfidf_vectors(documents, key, model.select("term", "term_index", "idf"))
-        .withColumn("projected", project("indices", "weights"))
+        vectors.join(projected.hint("merge"), key)
         .withColumn("cluster", (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int"))
-        .withColumn("components", F.slice("projected", centres.shape[1] + 1, loadings.shape[1]))
+        .withColumn("components", F.slice("projected", len(lengths) + 1, len(centre)))
         .drop("indices", "weights", "projected")
     )
 

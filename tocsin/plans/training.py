@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.models.boosting import BoostedModel, fit_together, gini_tree, score_together, with_leaf_shares
+from tocsin.models.squared_hinge import fit_squared_hinge
 from tocsin.models.trees import Boosting
 from tocsin.operators.statistics import OUTCOMES, confusion_counts, evaluate, number_rows, with_count_metrics
 from tocsin.plans.panel import (
@@ -545,6 +546,21 @@ def linear_svc_search(spark: SparkSession, data_dir: str, store_dir: str | None
     return tune_svc(core_panel_by_week(spark, data_dir, store_dir), store_dir)
 
 
+def squared_hinge_svc_fit(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """Fit the class-balanced support vector classifier with squared hinge loss on the whole panel, and list it.
+
+    Each feature has its mean, its deviation and the coefficient of its standardised value. Without both classes
+    there are no rows.
+    """
+    listed = []
+    if model := fit_squared_hinge(training_sets(core_panel_by_week(spark, data_dir), "balanced_weight"), c):
+        scaling = [*zip(CORE_FEATURE_NAMES, model.means.tolist(), model.deviations.tolist(), strict=True)]
+        for feature, coefficient in zip([*scaling, ("intercept", None, None)], model.coefficients, strict=True):
+            listed.append((*feature, float(coefficient), model.train_rows, model.objective))
+    columns = "feature string, mean double, deviation double, coefficient double, train_rows bigint, objective double"
+    return spark.createDataFrame(listed, columns)
+
+
 # Scoring with tuned models
 
 
@@ -743,6 +759,7 @@ JOBS = [
     decision_tree_grid_search,
     logistic_regression_search,
     linear_svc_search,
+    squared_hinge_svc_fit,
     tuned_model_scoring,
     top_feature_weights,
     model_feature_ranking,
