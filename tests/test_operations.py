@@ -223,3 +223,5 @@ def test_jobs_can_be_listed_and_run_by_name(spark, sample, store_dir, capsys):
     assert main(["run", "no_such_job", "--input", sample]) == 1
     assert main(["run", "stream_open_alerts", "--input", sample, "--store", store_dir]) == 0
     assert store.read_manifest(spark, f"{store_dir}/alert_states")["version"] == 1
+    capsys.readouterr()
+    assert main(["live", "open-alerts", "--store", store_dir]) == 0 and "area_id" in capsys.readouterr().out

@@ -15,6 +15,7 @@ from tocsin.plans import (
     alarm_grid,
     alerts,
     chat,
+    densities,
     forecast,
     operations,
     panel,
@@ -41,6 +42,7 @@ JOBS = {
         topics,
         topic_windows,
         panel,
+        densities,
         splits,
         training,
         regional,
@@ -82,6 +84,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     read.add_argument("name", choices=operations.STORES)
     read.add_argument("--start", type=local_time, help="the first hour wanted (default: the earliest)")
     read.add_argument("--end", type=local_time, help="the last hour wanted (default: the latest)")
+    live = command("live", parents=[kept, output], help="give what a streaming job has stored, without starting it")
+    live.add_argument("name", choices=feeds.READERS)
     command("panel", parents=[raw, kept, start, now, output], help="build recent panel rows from the stores")
     retrain = command("retrain", parents=[raw, kept, now, output], help="weekly: fit a model, keep it if it is better")
     retrain.add_argument("--trees", type=int, default=operations.PRODUCTION_TREES, help="number of boosted trees")
@@ -114,6 +118,8 @@ def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.command == "refresh":
         operations.refresh_stores(spark, args.input, args.store)
         return operations.describe_stores(spark, args.store)
+    if args.command == "live":
+        return feeds.READERS[args.name](spark, args.store)
     if args.command == "read":
         bounds = [moment and clock.hour_containing(moment) for moment in (args.start, args.end)]
         return operations.read_store(spark, args.store, args.name, *bounds)
