@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, settings, table, utc, wall
+from tests.support import assert_same_rows, records, settings, shuffled_rows, table, utc, wall
 from tocsin.functions import clock
 from tocsin.plans import forecast
 from tocsin.sources import store
@@ -58,6 +58,18 @@ def test_a_null_lag_stops_the_forecast(spark, links, lags):
         forecast.roll_forward(table(spark, [(10, 1, *lags, "")], START), links, contagion, horizon=1)
 
 
+def test_a_step_shuffles_counts_but_not_the_state(spark, links, monkeypatch):
+    monkeypatch.setattr(forecast, "MIN_TASK_ROWS", 500)
+    rows = [(origin, region, [int(region == 1)] * 24, CALM, 0, "") for origin in (10, 11) for region in range(1000)]
+    totals = []
+    for horizon in (1, 6):
+        with shuffled_rows(spark) as counts:
+            steps = forecast.roll_forward(table(spark, rows, START), links, contagion, horizon)
+        totals.append(sum(counts))
+    assert 0 < totals[1] - totals[0] < 100 and steps.count() == 7 * len(rows)
+    assert steps.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def presented(spark, origin, probabilities):
     rows = [(1, step, clock.utc_datetime(origin + step), raw) for step, raw in enumerate(probabilities)]
     steps = table(spark, rows, "region_id bigint, step int, utc_hour timestamp, raw_probability double")

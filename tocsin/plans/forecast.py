@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,8 @@ KNOWN_AHEAD = WEATHER_FEATURES + CALENDAR_FEATURES
 TEMPERATURE = 1.8
 CERTAINTY_MARGIN = 1e-7
 SNAPSHOT_SCHEMA = "last_prediction_time string, regions_forecast map<string, map<string, double>>, snapshot string"
+# Scoring costs more per byte than Spark assumes, so the tasks of a rollout are sized by rows.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 1_000_000
 
 # A scorer adds ``raw_probability`` and ``prediction`` to the rows of one step.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -44,6 +47,15 @@ Scorer = Callable[[DataFrame], DataFrame]
 # The rollout
 
 
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one without adaptive execution, which hides from a checkpoint how it is partitioned."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.adaptive.enabled": "false"}).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int = HORIZON_HOURS) -> DataFrame:
     """Forecast ``step`` 0 to ``horizon`` from any number of origins at once, feeding predictions back as history.
 
@@ -52,41 +64,50 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
     each is spread over all regions and origins. It is written to the shared folder before the next begins, so that
     losing an executor costs one step. Regions that are not being forecast from an origin count as calm.
 
-    The scorer sees both lag arrays, but they would be most of what a step writes. Between steps a region's own lags
-    are therefore the bits of ``history``, the newest lowest, and the country's are the JSON text ``country``, which
-    is equal in all rows of an origin and compresses away. Of the two the result keeps ``alarms_count_1h_ago``.
+    The state, the further columns and each origin's links are bucketed alike, once. A step shuffles only the counts
+    that alarmed regions send to their neighbours and to their origin's total, and writes only what changes: a
+    region's own lags as the bits of ``history``, the newest lowest, and the country's as the JSON text ``country``.
+    Of the two the result keeps ``alarms_count_1h_ago``.
     """
     spark, key = start.sparkSession, ["region_id", "origin"]
-    folder = store.scratch_dir(spark)
+    session, folder = fixed_plan_session(spark), store.scratch_dir(spark)
+
+    def stored(table: DataFrame, name: str) -> list[DataFrame]:
+        """The table written to the shared folder, as the caller's session and as the steps' session read it."""
+        table.write.parquet(f"{folder}/{name}")
+        return [reader.read.schema(table.schema).parquet(f"{folder}/{name}") for reader in (spark, session)]
+
+    given, start = stored(start, "start")
+    rows, origins = given.agg(F.count("*"), F.count_distinct("origin")).first()
+    cores = spark.sparkContext.defaultParallelism
+    buckets = max(1, min(math.ceil(rows / MIN_TASK_ROWS), cores), math.ceil(rows / MAX_TASK_ROWS))
+    session.conf.set("spark.sql.shuffle.partitions", buckets)
+
+    def bucketed(table: DataFrame) -> DataFrame:
+        return table.repartition(buckets, *key).checkpoint()
+
+    edges = bucketed(stored(given.select(key).join(links, "region_id"), "edges")[1])
+    has_further = len(start.columns) > len(key + LAG_FEATURES)
+    further = bucketed(start.drop(*LAG_FEATURES)) if has_further else None
+
     history, prediction = F.col("history"), F.col("prediction")
     own_lags = F.array(*[F.getbit(history, F.lit(index)) for index in range(LAG_HOURS)]).cast("array<int>")
     country_lags = F.slice(F.array_prepend(F.from_json("country", "array<bigint>"), F.col("alarmed")), 1, LAG_HOURS)
     has_null_lag = history.isNull() | F.col("country").contains("null") | F.col("neighbor_alarm_count").isNull()
     checked = F.when(has_null_lag, F.raise_error("A forecast step has a null lag.")).otherwise(prediction)
     written = [
-        *start.drop("alarm_status_lags", "alarms_count_lags").columns,
-        "history",
+        *key,
+        "neighbor_alarm_count",
+        ((2 * history + prediction.cast("int")) % 2**LAG_HOURS).alias("history"),
         "country",
         F.col("alarms_count_lags")[0].alias("alarms_count_1h_ago"),
         "raw_probability",
         checked.cast("int").alias("prediction"),
     ]
 
-    packed_history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: 2 * bits + alarm)
-    state = start.withColumns({"history": packed_history, "country": F.to_json("alarms_count_lags")})
-    for step in range(horizon + 1):
-        scored = score(state.withColumn("step", F.lit(step))).select(*written)
-        scored.write.parquet(f"{folder}/step={step}")
-        scored = spark.read.schema(scored.schema).parquet(f"{folder}/step={step}")
-        if step == 0:
-            # Scoring costs more per byte than Spark assumes, so tasks are sized by rows.
-            rows, origins = scored.agg(F.count("*"), F.count_distinct("origin")).first()
-            cores = spark.sparkContext.defaultParallelism
-            tasks = max(1, min(math.ceil(rows / 10_000), cores), math.ceil(rows / 1_000_000))
-
+    def next_state(scored: DataFrame) -> DataFrame:
         nearby = (
-            scored.where(prediction == 1)
-            .join(links, "region_id")
+            edges.join(scored.where(prediction == 1).hint("shuffle_hash"), key, "left_semi")
             .groupBy(F.col("neighbor_id").alias("region_id"), "origin")
             .count()
         )
@@ -95,18 +116,24 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
             .agg(F.sum(prediction).alias("alarmed"))
             .select("origin", country_lags.alias("alarms_count_lags"), F.to_json(country_lags).alias("country"))
         )
+        own = scored.select(*key, history)
         # A shuffle sends a whole origin to one task, which only does no harm when there are very many origins.
-        if origins <= MAX_BROADCAST_HOURS:
-            countrywide = F.broadcast(countrywide)
-        state = (
-            scored.withColumn("history", (2 * history + prediction) % 2**LAG_HOURS)
-            .drop("country", "raw_probability", "prediction")
-            .repartition(tasks, *key)
+        return (
+            (further.join(own.hint("shuffle_hash"), key) if has_further else own)
             .join(nearby.hint("shuffle_hash"), key, "left")
-            .join(countrywide, "origin")
+            .join(F.broadcast(countrywide) if origins <= MAX_BROADCAST_HOURS else countrywide, "origin")
             .withColumns({"alarm_status_lags": own_lags, "neighbor_alarm_count": F.coalesce("count", F.lit(0))})
         )
-    return spark.read.parquet(folder).drop("history", "country")
+
+    packed_history = F.aggregate(F.reverse("alarm_status_lags"), F.lit(0), lambda bits, alarm: 2 * bits + alarm)
+    packed = {"history": packed_history, "country": F.to_json("alarms_count_lags")}
+    steps = []
+    for step in range(horizon + 1):
+        state = next_state(steps[-1]) if steps else start.withColumns(packed)
+        steps.append(bucketed(score(state.withColumn("step", F.lit(step))).select(written)))
+    numbered = [scored.drop(*packed).withColumn("step", F.lit(step)) for step, scored in enumerate(steps)]
+    result, _ = stored(reduce(DataFrame.union, numbered), "steps")
+    return result.join(given.drop(*LAG_FEATURES), key) if has_further else result
 
 
 def fixed_rule(region_count: int) -> Scorer:
@@ -162,6 +189,19 @@ def known_ahead(weather: DataFrame, first_origin: int, last_origin: int) -> Data
     )
 
 
+def with_horizon(start: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each row of a forecast's start what is ``known_ahead`` for its steps, as the array ``ahead``."""
+    horizon = Window.partitionBy("region_id").orderBy("hour_no").rowsBetween(0, HORIZON_HOURS)
+    ahead = F.collect_list(F.struct(*KNOWN_AHEAD)).over(horizon).alias("ahead")
+    horizons = known.select("region_id", F.col("hour_no").alias("origin"), ahead)
+    return start.join(horizons.hint("merge"), ["region_id", "origin"])
+
+
+def at_step(state: DataFrame) -> DataFrame:
+    """Unfold the weather and calendar of the rows' ``step`` from their horizon."""
+    return state.withColumn("ahead", F.get("ahead", "step")).select("*", "ahead.*")
+
+
 def forecastable(panel: DataFrame, weather: DataFrame, origin: int) -> DataFrame:
     """The panel rows of one hour as the start of a forecast, for the regions whose weather covers the horizon.
 
@@ -201,17 +241,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str, trees: int = STUDY_TRE
     model, last_week = holdout_model(panel_rows(sources).checkpoint(), trees)
 
     start = last_week.withColumn("origin", clock.hour_no(F.col("utc_hour"))).drop("utc_hour", "alarm", *KNOWN_AHEAD)
-    known = known_ahead(sources.weather, *start.agg(F.min("origin"), F.max("origin")).first()).checkpoint()
+    known = known_ahead(sources.weather, *start.agg(F.min("origin"), F.max("origin")).first())
     target_hour = F.col("origin") + F.col("step")
     features = array_to_vector(feature_array(last_week, CORE_COLUMNS))
 
     def score(state: DataFrame) -> DataFrame:
-        rows = state.withColumn("hour_no", target_hour).join(known, ["region_id", "hour_no"])
-        scored = model.transform(rows.withColumn("features", features))
+        scored = model.transform(at_step(state).withColumn("features", features))
         return scored.withColumn("raw_probability", vector_to_array("probability")[1])
 
     cases = (
-        roll_forward(start, sources.links, score)
+        roll_forward(with_horizon(start, known), sources.links, score)
         .withColumns({"hour_no": target_hour, "score": F.col("raw_probability")})
         .where(F.col("hour_no") < sources.hours.stop)
         .join(sources.alarmed.withColumn("alarm", F.lit(1)), ["region_id", "hour_no"], "left")
