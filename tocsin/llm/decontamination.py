@@ -1,13 +1,15 @@
-"""Finding benchmark items inside documents, by an exact search on weighted shingles with a prefix filter.
+"""Finding benchmark items inside documents, with SimHash and multi-index hashing (Norouzi et al., 2012).
 
-1. An item's anchors are its rarest shingles, so many that the others together weigh too little for a match.
-2. The shingle at every word of every text is looked up among the anchors, so no match is passed over.
-3. Around each anchor that is found, every stretch of the item's length is compared with the item.
+1. Windows about as long as the items slide over every text, and each gets a 64-bit SimHash of its words.
+2. A fingerprint is cut into four blocks. Two fingerprints at most ``radius`` bits apart differ by at most
+   ``radius // 4`` bits in some block, so an index of the items' blocks with all such flips finds every one of them.
+3. Around each such window, every stretch of the item's length is compared with the item, exactly, on weighted shingles.
 
-The corpus is only scanned: nothing but the passages around anchors is shuffled.
+The corpus is only scanned: nothing but the passages around those windows is shuffled.
 """
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,100 +19,196 @@ from tocsin.sources import store
 
 SHINGLE_WORDS = 5
 SIMILARITY_DIGITS = 9
+SHORT_WORD_LETTERS = 3
+BLOCKS, BLOCK_BITS = 4, 16
+# An item has windows of nearly its length, and others that fit into this share of it for copies that are cut short.
+WINDOW_SHARE = 0.8
+# Both lengths are rounded down to one of these sizes. All are odd, so that no vote on a bit is tied.
+WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 19, 25, 31, 39, 49, 63)
+# Thai and Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
 
 
 def split_words(text: str) -> Column:
-    """The lower-case runs of letters and digits, so that case, punctuation and spacing do not matter."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The lower-case runs of letters and digits, so that case, punctuation and spacing do not matter.
+
+    In scripts without spaces each character is a word.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}]"), 0)
 
 
 def explode_shingles(texts: DataFrame) -> DataFrame:
-    """Add a row for each run of SHINGLE_WORDS ``words``, with its ``start`` and its hash ``shingle``.
+    """Add a row with the ``start`` and the hash ``shingle`` of each run of SHINGLE_WORDS ``words``.
 
-    A shorter text gets one row for the words it has. Filtering it out would make Spark split every text twice.
+    For an item of fewer ``n_words`` the runs are that long. A text that is shorter still gets one row for what it has.
     """
-    last_start = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
-    shingle = F.xxhash64(*(F.get("words", F.col("start") + k) for k in range(SHINGLE_WORDS)))
+    size, start = F.least(F.col("n_words"), F.lit(SHINGLE_WORDS)), F.col("start")
+    last_start = F.greatest(F.size("words") - size, F.lit(0))
+    shingle = F.xxhash64(*(F.when(size > k, F.get("words", start + k)) for k in range(SHINGLE_WORDS)))
     return texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start))).withColumn("shingle", shingle)
 
 
-def candidate_passages(documents: DataFrame, anchors: DataFrame, index_rows: int) -> DataFrame:
-    """The ``words`` around the anchors in each document, and the ``offset`` of the first of them.
+def word_hashes(words: str) -> Column:
+    """A hash per word. Short words fill every window and would make all alike, so they are hashed with the next."""
+
+    def word_hash(word: Column, following: Column) -> Column:
+        return F.when(F.length(word) <= SHORT_WORD_LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
+
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), word_hash)
 
-    A text is divided into blocks as long as the item. A passage is a block with an anchor and the blocks on either
-    side, so it holds every stretch with that anchor. The anchors are broadcast in shards of about ``index_rows``,
-    with one scan of the corpus per shard.
+
+def window_fingerprints(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
+    """Add a row with the ``fingerprint`` of each window of ``hashes``, by its ``start`` and ``size_no`` in ``sizes``.
+
+    A fingerprint's bit is set if it is set in most of the window's word hashes. The 64 counts are kept bit-sliced:
+    column ``count_k`` holds binary digit k of all of them, so that a few bitwise operations add a word to all at
+    once. Each size continues the counts of the one before. Windows that pass the end of the text see zeros.
+
+    No input of the counts may be null. The checks for that would make the generated method too long for the JVM to
+    compile, and three times as slow.
     """
-    spark = documents.sparkSession
+    hashes, start = F.col("hashes"), F.col("start")
+    zeros = F.lit([0] * WINDOW_SIZES[-1])
+    last_start = F.greatest(F.size(hashes) - WINDOW_SIZES[-1] - sizes[0], F.lit(0))
+    windows = (
+        texts.withColumn("hashes", F.coalesce(F.concat(hashes, zeros), zeros))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+        .withColumns({"count_0": hashes[start], "fingerprint_1": hashes[start]})
+    )
+    digits = [F.col("count_0")]
+    for size in range(3, sizes[-1] + 1, 2):
+        first, second = hashes[start + (size - 2)], hashes[start + (size - 1)]
+        odd = first.bitwiseXOR(second)
+        added, carry = [digits[0].bitwiseXOR(odd)], first.bitwiseAND(second).bitwiseOR(digits[0].bitwiseAND(odd))
+        for digit in digits[1:]:
+            added.append(digit.bitwiseXOR(carry))
+            carry = digit.bitwiseAND(carry)
+        counts = {f"count_{k}": digit for k, digit in enumerate([*added, carry][: size.bit_length()])}
+        windows, digits = windows.withColumns(counts), [F.col(name) for name in counts]
+
+        if size in sizes:
+            # Compare the counts with the majority, from the lowest digit to the highest.
+            majority, reached = (size + 1) // 2, F.lit(-1).cast("bigint")
+            for k, digit in enumerate(digits):
+                reached = digit.bitwiseAND(reached) if majority >> k & 1 else digit.bitwiseOR(reached)
+            windows = windows.withColumn(f"fingerprint_{size}", reached)
+
+    fingerprints = F.array(*(f"fingerprint_{size}" for size in sizes))
+    return windows.select(*texts.columns, "start", F.posexplode(fingerprints).alias("size_no", "fingerprint"))
+
+
+def block_keys(fingerprints: DataFrame, flipped_bits: int = 0) -> DataFrame:
+    """Add a row with an index ``key`` for each block of a fingerprint, and for each way to flip so few of its bits."""
+    blocks = fingerprints.withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
+    value = F.call_function("shiftright", F.col("fingerprint"), F.col("block") * BLOCK_BITS)
+    table = F.shiftleft(F.col("size_no") * BLOCKS + F.col("block"), BLOCK_BITS)
+    keys = blocks.withColumn("key", value.bitwiseAND((1 << BLOCK_BITS) - 1).bitwiseOR(table)).drop("block")
+    if not flipped_bits:
+        return keys
+    bits = [1 << bit for bit in range(BLOCK_BITS)]
+    flips = [sum(chosen) for count in range(flipped_bits + 1) for chosen in combinations(bits, count)]
+    flipped = keys.withColumn("flip", F.explode(F.lit(flips)))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
+def near_windows(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """Join probes, at least once, to all ``windows`` of their ``size_no`` with a ``fingerprint`` within the radius."""
+    index = block_keys(windows, radius // BLOCKS).withColumnRenamed("fingerprint", "indexed").drop("size_no")
+    pairs = block_keys(probes).join(F.broadcast(index), "key")
+    return pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
+
+
+def candidate_passages(documents: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """The ``words`` around every window that is near one of an item's, and the ``offset`` of the first of them.
+
+    Items have a window at every word and documents at every second, so that some line up wherever a copy starts. An
+    item's last word is left out, as its hash may depend on what follows. Items too short for that get scans of their
+    own, at every word. The index is broadcast in shards of about ``index_rows``, with one scan per shard.
+
+    A text is divided into parts as long as the item. A passage is the part in which a window starts and those on either
+    side, so it holds every stretch with that window.
+    """
+    spark, start, n_words = documents.sparkSession, F.col("start"), F.col("n_words")
     texts = documents.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_key"), split_words("text").alias("words")
     )
-    probes = explode_shingles(texts)
-    start, n_words = F.col("start"), F.col("n_words")
-    offset = F.greatest(start - start % n_words - n_words, F.lit(0))
-
-    folder = store.scratch_dir(spark)
-    shards = max(1, math.ceil(anchors.count() / index_rows))
-    for shard in range(shards):
-        part = anchors.where(F.pmod("item_key", F.lit(shards)) == shard)
-        found = probes.join(F.broadcast(part), "shingle").select(
-            "doc_id",
-            "text_key",
-            "item_key",
-            "n_words",
-            offset.alias("offset"),
-            F.slice("words", offset + 1, 3 * n_words).alias("words"),
-        )
-        found.distinct().write.parquet(f"{folder}/shard={shard}")
-    return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
+    own_sizes = F.transform(
+        F.array(n_words - 2, n_words * WINDOW_SHARE - 1),
+        lambda room: F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: (size <= room) | (size == 1))),
+    )
+    items = items.withColumn("size", F.explode(F.array_distinct(own_sizes)))
+    scans = [
+        (n_words >= SHINGLE_WORDS, word_hashes("words"), 2),
+        (n_words.between(2, SHINGLE_WORDS - 1), word_hashes("words"), 1),
+        (n_words == 1, F.transform("words", lambda word: F.xxhash64(word)), 1),
+    ]
+    all_sizes = items.agg(*[F.sort_array(F.collect_set(F.when(one, F.col("size")))) for one, *_ in scans]).first()
+
+    folder, offset = store.scratch_dir(spark), F.greatest(start - start % n_words - n_words, F.lit(0))
+    for scan, ((belongs, hashes, stride), sizes) in enumerate(zip(scans, all_sizes, strict=True)):
+        if not sizes:
+            continue
+        is_own = (F.lit(sizes)[F.col("size_no")] == F.col("size")) & ((start + F.col("size") < n_words) | (start == 0))
+        windows = window_fingerprints(items.where(belongs).withColumn("hashes", hashes), sizes, stride=1)
+        windows = windows.where(is_own).select("item_key", "n_words", "size_no", "fingerprint").checkpoint()
+        probes = window_fingerprints(texts.withColumn("hashes", hashes), sizes, stride)
+
+        shards = math.ceil(block_keys(windows, radius // BLOCKS).count() / index_rows)
+        for shard in range(shards):
+            found = near_windows(probes, windows.where(F.pmod(F.hash("*"), F.lit(shards)) == shard), radius).select(
+                "doc_id",
+                "text_key",
+                "item_key",
+                "n_words",
+                offset.alias("offset"),
+                F.slice("words", offset + 1, 3 * n_words).alias("words"),
+            )
+            found.distinct().write.parquet(f"{folder}/shard={scan}-{shard}")
+    schema = f"{texts.schema.toDDL()}, item_key bigint, n_words int, offset int"
+    return spark.read.schema(schema).parquet(folder).drop("shard")
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, index_rows: int = BROADCAST_ROWS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = 0.8,
+    radius: int = 7,
+    index_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per document and benchmark item found in it, with the best match's ``similarity`` and ``first_word``.
 
     Similarity is the weighted share of the item's five-word shingles that a stretch of the item's length holds. A
-    shingle weighs less the more items have it, so a prompt that all items share proves little. Every copy that
-    reaches ``min_similarity`` is found, be it verbatim, edited or shortened.
+    shingle weighs less the more items have it, so a prompt that all items share proves little. An item of fewer
+    words is one shingle. A verbatim copy is always found, and an edited one if one of its windows stays within
+    ``radius``.
 
-    Null texts and items of fewer than five words match nothing. Items with the same words are one item, under the
-    smallest ``item_id``. A document is known by ``doc_id`` and ``text_key``, the hash of its text, so ids may be null
-    or repeated; repeated rows are reported once. Of equally good matches the first counts. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    Texts of any length are searched whole. Null and empty texts, and items without words, match nothing. Items with
+    the same words are one item, under the smallest ``item_id``. A document is known by ``doc_id`` and ``text_key``, the
+    hash of its text, so ids may be null or repeated; repeated rows are reported once. Of equally good matches the first
+    counts. Other columns are ignored, and an empty table on either side gives no rows.
     """
     store.ensure_checkpoint_dir(documents.sparkSession)
     items = (
         benchmark.groupBy(split_words("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item_key": F.xxhash64("words"), "n_words": F.size("words")})
-        .where(F.col("n_words") >= SHINGLE_WORDS)
+        .where(F.col("n_words") > 0)
         .checkpoint()
     )
 
     item_shingles = explode_shingles(items).select("item_key", "item_id", "n_words", "shingle").distinct()
     holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("n_rows"))
-    weighted_shingles = (
+    weighted_items = (
         spread_totals(item_shingles, holders, ["shingle"], by="item_key")
         .withColumn("weight", F.log1p(items.count() / F.col("n_rows")))
-        .checkpoint()
-    )
-    weighted_items = weighted_shingles.groupBy("item_key", "item_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("total"),
-    )
-
-    # The lightest shingles are left out for as long as they stay below a match, even when that is rounded up.
-    item = Window.partitionBy("item_key")
-    share_so_far = F.sum("weight").over(item.orderBy("weight", "shingle")) / F.sum("weight").over(item)
-    anchors = (
-        weighted_shingles.withColumn("share_so_far", share_so_far)
-        .where(F.col("share_so_far") >= min_similarity - 10**-SIMILARITY_DIGITS)
-        .select("shingle", "item_key", "n_words")
-        .checkpoint()
+        .groupBy("item_key", "item_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+            F.sum("weight").alias("total"),
+        )
     )
 
-    passages = candidate_passages(documents, anchors, index_rows)
+    passages = candidate_passages(documents, items, radius, index_rows)
     sightings = passages.groupBy("item_key").agg(F.count("*").alias("n_rows")).join(weighted_items, "item_key")
     passage, start = ["doc_id", "text_key", "item_key", "item_id", "offset"], F.col("start")
     share = F.try_element_at("weights", "shingle") / F.col("total")
@@ -123,7 +221,7 @@ def find_leaks(
     # As the stretch slides over a passage, a shingle adds its share on entering and takes it away on leaving.
     # A repeated shingle counts once: it enters only when its previous occurrence has left.
     previous = F.lag("start", default=-1).over(Window.partitionBy(*passage, "shingle").orderBy("start"))
-    entry = F.greatest(start + SHINGLE_WORDS - F.col("n_words"), F.col("previous") + 1)
+    entry = F.greatest(F.least(start + SHINGLE_WORDS - F.col("n_words"), start), F.col("previous") + 1)
     steps = F.array(
         F.struct((F.col("offset") + entry).alias("first_word"), F.col("share").alias("change")),
         F.struct((F.col("offset") + start + 1).alias("first_word"), (-F.col("share")).alias("change")),
