@@ -1,4 +1,8 @@
 import math
+import random
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
 
 import pytest
 
@@ -40,6 +44,24 @@ FILES = {
     "bare/i.py": ("Copyright 2021 Some Holder. All rights reserved.", licenses.RESERVED, "own", "bare/i.py"),
     None: ("pass", None, None, None),
 }
+LONG_HEADER = "Copyright 2020 Some Holder\n" * 20 + licenses.NOTICES["MIT"][-1].replace(" ", "\n")
+# Notices that differ from another in little but a version or a qualifier, and one of very many lines.
+NOTICES = {
+    "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
+    "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    "SPDX-License-Identifier: Apache-1.1": "NOASSERTION",
+    "SPDX-License-Identifier: Zlib": "NOASSERTION",
+    "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    "Licensed under CC BY-ND 3.0.": "NOASSERTION",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    GPL_HEADER.replace("version 2", "version 4"): "NOASSERTION",
+    GPL_HEADER.replace("GNU", "GNU Library"): "LGPL-2.0",
+    LONG_HEADER: "MIT",
+}
+FILES |= {f"tree/{n}.c": (text, name, "own", f"tree/{n}.c") for n, (text, name) in enumerate(NOTICES.items())}
+OTHER_TEXT = f"Made-up Licence\n\n{prose(2, 200)}\n\nIt suits works licensed under the Apache License, Version 2.0."
+FILES["other/LICENSE"] = (OTHER_TEXT, "NOASSERTION", "own", "other/LICENSE")
 
 
 @pytest.fixture(scope="module")
@@ -69,5 +91,51 @@ def test_the_cosine_is_that_of_tfidf_vectors(spark):
     assert_same_rows(licenses.match_templates(passages, templates, min_cosine=0.1), [(1, "A", cosine)])
 
 
+def test_the_licence_files_of_the_operating_system_are_named_rightly(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    names |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+    names |= {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("This system has no folder of common licences.")
+    rows = [(0, f"{name}/LICENSE", (folder / name).read_text()) for name in names]
+    found = licenses.scan_licenses(table(spark, rows, FILE_SCHEMA)).select("path", "license")
+    assert_same_rows(found, [(f"{name}/LICENSE", identifier) for name, identifier in names.items()])
+
+
+def test_cosines_and_inheritance_equal_brute_force_on_random_trees(spark):
+    def terms(text):
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def unit_vector(text):
+        weights = {one: (1 + math.log(n)) * (1 + math.log(4 / holders.get(one, 4))) for one, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def own_license(path, text):
+        vector = unit_vector(text)
+        cosines = {name: sum(vector.get(term, 0) * unit for term, unit in units[name].items()) for name in templates}
+        name = max(cosines, key=cosines.get)
+        unknown = ("NOASSERTION", None, path) if path.endswith("LICENSE") else None
+        return (name, cosines[name], path) if cosines[name] >= 0.7 else unknown
+
+    draw, words = random.Random(8), prose(1, 14).split()
+    templates = {name: " ".join(["license", *draw.choices(words, k=9)]) for name in "ABCD"}
+    holders = Counter(term for text in templates.values() for term in terms(text))
+    units, files = {name: unit_vector(text) for name, text in templates.items()}, {}
+    for _ in range(250):
+        path = "/".join([*draw.choices("abc", k=draw.randint(1, 4)), draw.choice(["LICENSE", *"tuvwxyz"])])
+        text = " ".join([draw.choice(list(templates.values())), *draw.choices(words, k=draw.randrange(25))])
+        files[path] = text if draw.random() < 0.5 else "nothing"
+    own = {path: own_license(path, text) for path, text in files.items()}
+    expected = []
+    for path in files:
+        stated = [own[path], *[own.get(f"{parent}/LICENSE") for parent in PurePosixPath(path).parents]]
+        expected.append((path, *next(filter(None, stated), [None] * 3)))
+
+    rows = table(spark, [(0, *file) for file in files.items()], FILE_SCHEMA)
+    found = licenses.scan_licenses(rows, table(spark, list(templates.items()), "license string, text string"))
+    assert_same_rows(found.select("path", "license", "cosine", "license_path"), expected)
+
+
 def test_no_files_give_no_rows(spark):
     assert licenses.scan_licenses(table(spark, [], FILE_SCHEMA)).count() == 0

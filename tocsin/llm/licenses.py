@@ -5,7 +5,7 @@ sparse TF-IDF vectors. A file without a licence of its own inherits that of the
 holds a licence file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.groups import BROADCAST_ROWS, spread_totals
@@ -13,68 +13,102 @@ from tocsin.sources import store
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
+SPDX_TAG = "SPDX-License-Identifier:"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+)?(\.(txt|md|rst|lesser))?$"
 NOTICE_CUE = (
-    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc[ -]?(by|0)"
+    r"(?i:licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc[ -]?(by|0))"
 )
-HEADER_LINES = 12
+# Licences of one family differ in little but a version or one of these qualifiers, and in much that they allow.
+VERSION = r"(?i)(?:\b(?:version|v)\W*|\p{L}-|gplv|\b(?=\d\.\d|\d.clause))(\d(?:\.[1-9]\d*)?)(?:\.0)?(?!\d)"
+QUALIFIERS = [
+    r"\bnc\b|non.?commercial",
+    r"\bnd\b|no.?deriv",
+    r"\bsa\b|share.?alike",
+    r"\blgpl|(lesser|library)\W+general",
+    r"\bagpl|affero",
+]
 
-# The customary notices and opening paragraphs of common licences, by SPDX identifier.
+# The conditions and the disclaimer that the BSD licences share, and the third clause.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors as is and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, "
+    "incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+# The name, version and date in the title of each GNU licence.
+GNU_TITLES = {
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+}
+# The Creative Commons licences, by their short and their long name.
+COMMONS_TITLES = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+# The customary notices, titles and, where they are short, whole texts of common licences, by SPDX identifier.
 NOTICES = {
-    "AGPL-3.0": [
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version.",
-    ],
+    **{
+        identifier: [
+            f"Licensed under the GNU {name} License, version {version}.",
+            f"GNU {name} License, Version {version}, {date}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} License as published by the Free Software Foundation, either version {version} of the License, or "
+            "(at your option) any later version.",
+        ]
+        for identifier, (name, version, date) in GNU_TITLES.items()
+    },
+    **{
+        f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0.", f"Creative Commons {name} 4.0 International License."]
+        for short, name in COMMONS_TITLES.items()
+    },
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
-        "Apache License Version 2.0, January 2004. Terms and conditions for use, reproduction, and distribution.",
+        "Apache License, Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at. Unless required by applicable law or "
         "agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, without "
         "warranties or conditions of any kind, either express or implied.",
     ],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "Artistic-1.0": ["The Artistic License"],
+    "Artistic-2.0": ["The Artistic License 2.0"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
-    "GPL-2.0": [
-        "Licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ],
-    "GPL-3.0": [
-        "Licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        BSD_ENDORSEMENT,
+        f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}",
     ],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"],
     "ISC": [
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-3.0": [
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version.",
-    ],
     "MIT": [
         "Licensed under the MIT License.",
         "Released under the MIT License.",
@@ -85,7 +119,9 @@ NOTICES = {
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
     ],
+    "MPL-1.1": ["Licensed under the Mozilla Public License, version 1.1.", "Mozilla Public License, Version 1.1"],
     "MPL-2.0": [
+        "Mozilla Public License, Version 2.0",
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at.",
@@ -96,13 +132,21 @@ NOTICES = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of the NOTICES and of each licence's SPDX tag."""
-    templates = [
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for name, notices in NOTICES.items()
-        for text in [*notices, f"SPDX-License-Identifier: {name}"]
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*templates)))
+    """The ``license`` and ``text`` of the NOTICES, of each licence's SPDX tag, and of the tag of an unknown one."""
+    templates = [(name, text) for name, notices in NOTICES.items() for text in [*notices, f"{SPDX_TAG} {name}"]]
+    names, texts = [F.lit(list(column)) for column in zip(*templates, (UNRECOGNISED, SPDX_TAG), strict=True)]
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, texts)).alias("license", "text"))
+
+
+def edition(text: str) -> Column:
+    """The first version that a text names, and which QUALIFIERS it has."""
+    return F.hash(F.regexp_extract(text, VERSION, 1), *[F.col(text).rlike(f"(?i){one}") for one in QUALIFIERS])
+
+
+def preference(name: Column, cosine: Column) -> Column:
+    """Least for the best match: a known licence, then an unknown one, then a bare reservation of rights."""
+    rank = F.when(name == RESERVED, 2).when(name == UNRECOGNISED, 1).otherwise(0)
+    return F.struct(rank.alias("rank"), (-F.coalesce(cosine, F.lit(0.0))).alias("distance"), name.alias("license"))
 
 
 def term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,54 +167,61 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
 
     Inverse frequencies are taken over the licences, so the words that tell licences apart weigh most and a match
     does not depend on what else is scanned. A term that no template has weighs like one that all have: it thins a
-    match, but a holder's name does not drown it.
+    match, but a holder's name does not drown it. A passage that is near only to templates of another ``edition``
+    states a licence that is not known, NOASSERTION.
     """
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     n_licenses = templates.select("license").distinct().count()
-    terms = term_frequencies(templates, ["license", "template"])
+    keys = ["license", "template", "known_edition"]
+    terms = term_frequencies(templates.withColumn("known_edition", edition("text")), keys)
     rarity = terms.groupBy("term").agg((1 + F.log(n_licenses / F.count_distinct("license"))).alias("rarity"))
     weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
-    postings = terms.join(rarity, "term").select("term", "rarity", "license", "template", (weight / norm).alias("unit"))
-    postings = postings.checkpoint()
+    postings = terms.join(rarity, "term").select("term", "rarity", *keys, (weight / norm).alias("unit")).checkpoint()
     rarity, units = postings.select("term", "rarity").distinct(), postings.drop("rarity")
     if postings.count() <= BROADCAST_ROWS:
         rarity, units = F.broadcast(rarity), F.broadcast(units)
 
-    vectors = term_frequencies(passages, ["passage"]).join(rarity, "term", "left").withColumn("weight", weight)
+    vectors = term_frequencies(passages.withColumn("edition", edition("text")), ["passage", "edition"])
     known_terms = F.collect_list(F.when(F.col("rarity").isNotNull(), F.struct("term", "weight")))
-    nearest = F.min(F.struct((-F.col("cosine")).alias("distance"), "license"))
+    name = F.when(F.col("edition") == F.col("known_edition"), F.col("license")).otherwise(UNRECOGNISED)
+    nearest = F.min(preference(name, F.col("cosine")))
     return (
-        vectors.groupBy("passage")
+        vectors.join(rarity, "term", "left")
+        .withColumn("weight", weight)
+        .groupBy("passage", "edition")
         .agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), known_terms.alias("terms"))
-        .select("passage", "norm", F.inline("terms"))
+        .select("passage", "edition", "norm", F.inline("terms"))
         .join(units, "term")
-        .groupBy("passage", "license", "template")
+        .groupBy("passage", "edition", *keys)
         .agg(F.round(F.sum(F.col("weight") * F.col("unit") / F.col("norm")), 9).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
         .groupBy("passage")
-        .agg(nearest["license"].alias("license"), F.max("cosine").alias("cosine"))
+        .agg(nearest["license"].alias("license"), (-nearest["distance"]).alias("cosine"))
     )
 
 
 def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``file`` that states one itself.
+    """The ``license`` and ``cosine`` of each ``file`` that states one itself, by the match of least ``preference``.
 
-    Every line with a legal cue is tried alone and as the start of a header, which runs to the next line without
-    words or for HEADER_LINES. A licence file is also tried whole. The closest match wins, except that any licence
-    goes before a bare reservation of rights, which often stands above one.
+    Every line with a legal cue is tried alone. So is the header from the first such line to the end of its paragraph,
+    with and without leading copyright lines. A licence file is tried whole, and in that way only up to the paragraph
+    that first speaks of a licence: that is its title, and further down it may name others.
     """
     is_scanned = F.col("is_license_file") | F.col("text").rlike(NOTICE_CUE)
     scanned = files.where(is_scanned).select("file", "is_license_file", "text").checkpoint()
-    cue_lines = (
-        scanned.select("file", F.split("text", r"\r?\n").alias("lines"))
-        .select("file", "lines", F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line").rlike(NOTICE_CUE))
-    )
-    following = F.array_join(F.slice("lines", F.col("line_no") + 1, HEADER_LINES), "\n")
-    header = F.split(following, r"\n[^\p{L}\d\n]*\n", 2)[0]
+    paragraphs = F.col("paragraphs")
+    title = F.array_position(F.transform(paragraphs, lambda one: one.rlike("(?i)licen[cs]")), True).cast("int")
+    tried = F.when(F.col("is_license_file") & (title > 0), F.slice(paragraphs, 1, title)).otherwise(paragraphs)
+    lines = F.filter(F.split("paragraph", r"\r?\n"), lambda line: line.rlike(NOTICE_CUE))
+    starts = ["(?m)^", "(?m)^(?!.*(?i:copyright))"]
+    headers = [F.regexp_extract("paragraph", f"{start}.*?{NOTICE_CUE}(?s).*", 0) for start in starts]
+    headers.append(F.regexp_extract("paragraph", SPDX_TAG, 0))
     passages = (
-        cue_lines.select("file", F.explode(F.array_distinct(F.array("line", header))).alias("text"))
+        scanned.withColumn("paragraphs", F.split("text", r"\n[^\p{L}\d\n]*\n"))
+        .select("file", F.explode(tried).alias("paragraph"))
+        .where(F.col("paragraph").rlike(NOTICE_CUE))
+        .select("file", F.explode(F.array_remove(F.array_union(lines, F.array(headers)), "")).alias("text"))
         .unionByName(scanned.where(F.col("is_license_file")).select("file", "text"))
         .groupBy("file", F.xxhash64("text").alias("passage"))
         .agg(F.first("text").alias("text"))
@@ -180,11 +231,11 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> D
     # The same notice stands in very many files, and is scored once.
     distinct = passages.groupBy("passage").agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
     matches = distinct.drop("text").join(match_templates(distinct, templates, min_cosine), "passage", "left")
-    best = F.min(F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine"))
+    best = F.min(preference(F.col("license"), F.col("cosine")))
     return (
         spread_totals(passages.drop("text"), matches, ["passage"], by="file", wanted=F.col("license").isNotNull())
         .groupBy("file")
-        .agg(best["license"].alias("license"), best["cosine"].alias("cosine"))
+        .agg(best["license"].alias("license"), (-best["distance"]).alias("cosine"))
     )
 
 
@@ -195,9 +246,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     no template gives NOASSERTION to what lies below it, because the terms there are not those from further up. Ties
     go to the first licence and path in alphabetical order.
 
-    A null or empty text states no licence, and a file without a path inherits none. Repeated rows and rows with
-    null ids each get their row, other columns are ignored, and no files give no rows. Paths are separated by
-    slashes and should begin with the name of their tree. ``templates`` (license, text) replaces the built-in ones.
+    Texts of any length are searched whole. A null or empty one states no licence, and a file without a path inherits
+    none. Repeated rows and rows with null ids each get their row, other columns are ignored, and no files give no
+    rows. Paths are separated by slashes and should begin with the name of their tree. ``templates`` (license, text)
+    replaces the built-in ones, and may hold licences at full length.
     """
     spark = files.sparkSession
     store.ensure_checkpoint_dir(spark)
@@ -215,11 +267,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     own = F.when(own_license.isNotNull(), F.struct(own_license.alias("license"), "cosine", "path"))
     listed = keyed.drop("text").join(stated, "file", "left").withColumn("own", own).checkpoint()
 
-    preference = F.struct(F.col("own.license") == RESERVED, -F.coalesce("own.cosine", F.lit(0.0)), "own")
+    ranked = F.struct(preference(F.col("own.license"), F.col("own.cosine")), "own")
     licensed = (
         listed.where(F.col("is_license_file"))
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min(preference)["own"].alias("inherited"))
+        .agg(F.min(ranked)["own"].alias("inherited"))
     )
     ancestors = (
         listed.groupBy("directory")
