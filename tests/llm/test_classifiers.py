@@ -127,6 +127,42 @@ def test_toxicity_is_predicted_on_documents_whose_labels_were_withheld(spark, co
     truth = labels.where(is_withheld).withColumnRenamed("toxic", "truth")
     rows = frame(classifiers.document_toxicity(spark, str(tmp_path)).join(truth, "doc_id"))
     assert by_hand.f1(rows["truth"], rows["toxic"]) > 0.9
+    kinds = rows.filter(like="p_kind") > 0.5
+    assert kinds.any().all() and len(kinds.T.drop_duplicates()) == 3
+
+
+def test_kinds_are_the_groups_of_words_that_toxic_examples_hold_together(spark):
+    # Stand-ins for abusive words.
+    toxic = [["oaf", "dolt"]] * 30 + [["oaf", "clod"]] * 20 + [["smite", "thrash"]] * 25 + [["smite"]] * 5
+    rows = [([*words, "the"], 1) for words in toxic] + [(["the"], 0)] * 400
+    examples = table(spark, rows, "words array<string>, toxic int")
+    assert classifiers.word_groups(examples, "toxic", 3) == [["oaf", "clod", "dolt"], ["smite", "thrash"]]
+    assert classifiers.word_groups(examples.where("toxic = 0"), "toxic", 3) == []
+
+
+def test_the_chain_equals_dense_newton_fits_on_out_of_fold_probabilities(spark):
+    def fitted(x, y):
+        weights = np.zeros(x.shape[1])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ weights))
+            hessian = x.T * (p - p * p) @ x + 0.1 * np.eye(len(weights))
+            weights -= np.linalg.solve(hessian, x.T @ (p - y) + 0.1 * weights)
+        return weights
+
+    random, words = np.random.default_rng(6), list("uvwxyz")
+    has = random.random((300, 6)) < 0.3
+    first = random.logistic(size=300) < 3 * has[:, 0] + 2 * has[:, 1] - 2
+    second = random.logistic(size=300) < 3 * first + 2 * has[:, 2] - 2
+    rows = [(np.array(words)[own].tolist(), int(a), int(b)) for own, a, b in zip(has, first, second, strict=True)]
+    examples = table(spark, rows, "words array<string>, a int, b int")
+    folds = frame(examples.select(F.pmod(F.xxhash64("words"), F.lit(3)).alias("fold")))["fold"].to_numpy()
+
+    x, left_out = np.column_stack([has, np.ones(300)]), np.zeros(300)
+    for own in (folds == fold for fold in range(3)):
+        left_out[own] = 1 / (1 + np.exp(-x[own] @ fitted(x[~own], first[~own])))
+    expected = [fitted(x, first), fitted(np.column_stack([x, left_out]), second)]
+    for link, weights in zip(classifiers.fit_toxicity_chain(examples, ["a", "b"], words)[1], expected, strict=True):
+        assert [*link.word_weights, link.intercept, *link.earlier_weights] == pytest.approx(weights, abs=0.01)
 
 
 # Language

@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -141,14 +141,9 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 
 # Toxicity: a classifier chain (Read et al., 2011)
 
-# Words that tell which kind of toxicity a document shows, where its label only says that it is toxic.
-CATEGORY_CUES = {
-    "insult": ["dumb", "fool", "idiot", "imbecile", "moron", "stupid"],
-    "contempt": ["disgusting", "filth", "scum", "trash", "vermin", "worthless"],
-    "threat": ["kill", "murder", "shoot", "stab", "strangle"],
-}
 MIN_ODDS_RATIO = 3
-FITTING_STEPS = 300
+# A logistic fit has converged when no weight's gradient is above this, in examples.
+GRADIENT_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -199,8 +194,8 @@ def toxicity_examples(
     )
 
 
-def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int) -> list[str]:
-    """The words that are most clearly more common in some category than outside it, by the G-test.
+def telling_words(examples: DataFrame, categories: Sequence[str]) -> list[str]:
+    """All words of the sample that are clearly more common in some category than outside it, by the G-test.
 
     The bar rises with the logarithm of the number of words tested, so that few pass by chance. A word must also
     triple the odds, which keeps out common words that merely go with a language or with long texts.
@@ -229,7 +224,7 @@ def telling_words(examples: DataFrame, categories: Sequence[str], max_words: int
         return []
     ranked = counts.select("word", F.greatest(F.lit(0), *tests).alias("evidence"))
     significant = ranked.where(F.col("evidence") > math.log(1 + counts.count()))
-    return [row.word for row in significant.orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
+    return sorted(row.word for row in significant.collect())
 
 
 def with_word_numbers(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -244,7 +239,7 @@ def fit_logistic(
     """Ridge logistic regression on sparse (row, column, value) entries: its weights and every row's probability.
 
     A row stands for ``counts`` examples, which may be none. This is accelerated gradient descent, with steps from a
-    bound on each column's curvature.
+    bound on each column's curvature and the momentum dropped whenever it leads uphill, run until it has converged.
     """
     rows, columns, values = entries
 
@@ -254,20 +249,41 @@ def fit_logistic(
     row_sums = counts * np.bincount(rows, values, len(truth))
     curvature = np.bincount(columns, values * row_sums[rows], width) / 4 + penalty
     weights = ahead = np.zeros(width)
-    for step in range(FITTING_STEPS):
-        errors = counts * (predict(ahead) - truth)
-        gradient = np.bincount(columns, values * errors[rows], width) + penalty * ahead
+    step = 0
+    while True:
+        probabilities = predict(ahead)
+        gradient = np.bincount(columns, values * (counts * (probabilities - truth))[rows], width) + penalty * ahead
+        if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
+            return ahead, probabilities
         before, weights = weights, ahead - gradient / curvature
+        step = 0 if gradient @ (weights - before) > 0 else step + 1
         ahead = weights + step / (step + 3) * (weights - before)
-    return weights, predict(weights)
+
+
+def word_groups(examples: DataFrame, label: str, groups: int) -> list[list[str]]:
+    """The ``telling_words`` of a label in up to that many groups, by how they occur together in its examples.
+
+    Each group starts with a seed: the word held by most examples that hold no earlier seed. Every other word joins
+    the seed with which it has the greatest cosine.
+    """
+    if not (vocabulary := telling_words(examples, [label])):
+        return []
+    hits = with_word_numbers(examples.where(F.col(label) == 1), vocabulary).select("hits").toArrow().combine_chunks()[0]
+    rows, words = pc.list_parent_indices(hits).to_numpy(), pc.list_flatten(hits).to_numpy()
+    seeds, closeness, is_unexplained = [], [], np.ones(len(words), bool)
+    while len(seeds) < groups and is_unexplained.any():
+        seeds.append(np.bincount(words[is_unexplained]).argmax())
+        holders = rows[words == seeds[-1]]
+        is_beside = np.isin(rows, holders)
+        closeness.append(np.bincount(words[is_beside], minlength=len(vocabulary)) / math.sqrt(len(holders)))
+        is_unexplained &= ~is_beside
+    nearest = np.argmax(closeness, axis=0)
+    nearest[seeds] = -1
+    return [[vocabulary[at] for at in (seed, *np.flatnonzero(nearest == place))] for place, seed in enumerate(seeds)]
 
 
 def fit_toxicity_chain(
-    examples: DataFrame,
-    categories: Sequence[str],
-    known_words: Sequence[str] = (),
-    max_words: int = 2000,
-    folds: int = 3,
+    examples: DataFrame, categories: Sequence[str], known_words: Sequence[str] = (), folds: int = 3
 ) -> tuple[list[str], list[ChainLink]]:
     """A vocabulary, and a logistic model per category that also sees the probabilities of those before it.
 
@@ -277,7 +293,7 @@ def fit_toxicity_chain(
     ``examples`` is the bounded sample of ``toxicity_examples``. Most have few of the vocabulary's words or none, so
     they are folded into a small table of patterns, on which the many fits take less time than one Spark job each.
     """
-    vocabulary = sorted({*known_words, *telling_words(examples, categories, max_words)}) or [""]
+    vocabulary = sorted({*known_words, *telling_words(examples, categories)}) or [""]
     patterns = (
         with_word_numbers(examples, vocabulary)
         .groupBy("hits", F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold"), *categories)
@@ -308,7 +324,10 @@ def fit_toxicity_chain(
 
 
 def score_toxicity(documents: DataFrame, vocabulary: list[str], chain: list[ChainLink]) -> DataFrame:
-    """Each document's probability ``p_<category>`` for every link. Null and empty texts score as harmless ones do."""
+    """Each document's probability ``p_<category>`` for every link, from its whole text however long.
+
+    Null and empty texts score as harmless ones do, and other columns are ignored.
+    """
 
     def word_evidence(weights: Column) -> Column:
         return F.aggregate("hits", F.lit(0.0), lambda total, word: total + weights[word])
@@ -323,24 +342,26 @@ def score_toxicity(documents: DataFrame, vocabulary: list[str], chain: list[Chai
     return scored.select("doc_id", *earlier)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Score all documents for insults, contempt and threats, and from those and their words for toxicity.
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5, kinds: int = 3) -> DataFrame:
+    """Score all documents for some ``kinds`` of toxicity, and from those and their words for toxicity itself.
 
-    The labels only say whether a document is toxic. A toxic example is taken to be of every kind whose cues it has.
+    The labels only say whether a document is toxic, so the kinds are the ``word_groups`` of the toxic examples, and
+    an example is of every kind whose words it has. ``kind_words`` gives each kind's seed. Where the examples make
+    fewer groups, the remaining kinds have probability 0.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     examples = toxicity_examples(documents, spark.read.parquet(f"{data_dir}/labels.parquet"), ["toxic"])
-    kinds = {
-        category: F.col("toxic") * F.arrays_overlap("words", F.lit(cues)).cast("int")
-        for category, cues in CATEGORY_CUES.items()
-    }
-    cues = [cue for category in CATEGORY_CUES for cue in CATEGORY_CUES[category]]
-    vocabulary, chain = fit_toxicity_chain(examples.withColumns(kinds), [*kinds, "toxic"], cues)
+    groups, marks = word_groups(examples, "toxic", kinds), {}
+    for number, words in zip_longest(range(1, kinds + 1), groups, fillvalue=[]):
+        has_word = F.arrays_overlap("words", F.lit(words).cast("array<string>"))
+        marks[f"kind_{number}"] = F.col("toxic") * has_word.cast("int")
+    vocabulary, chain = fit_toxicity_chain(examples.withColumns(marks), [*marks, "toxic"])
     return score_toxicity(documents, vocabulary, chain).select(
         "doc_id",
         (F.col("p_toxic") >= threshold).alias("toxic"),
         F.col("p_toxic").alias("score"),
-        *(f"p_{category}" for category in kinds),
+        *(f"p_{category}" for category in marks),
+        F.lit(", ".join(words[0] for words in groups)).alias("kind_words"),
     )
 
 
