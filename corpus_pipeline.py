@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py INPUT OUTPUT``.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given, extra
-ones included and whatever their names, and an empty table passes through every stage.
+ones included and whatever their names. Every stage takes texts of any length whole, and passes an empty table through.
 """
 
 from argparse import ArgumentParser
@@ -14,7 +14,7 @@ from tocsin.llm.decontamination import find_leaks
 from tocsin.llm.groups import BROADCAST_ROWS
 from tocsin.llm.line_templates import drop_lines, recurring_lines
 from tocsin.llm.near_duplicates import jaccard_components
-from tocsin.llm.packing import packing_plan
+from tocsin.llm.packing import pack_sequences, packing_plan
 from tocsin.sources import store
 
 
@@ -67,7 +67,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .agg(F.max_by("document", "preference").alias("document"))
         .select("document.*")
     )
-    return kept.join(repeated_ids, "doc_id", "anti").unionByName(chosen).select(docs.columns)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+    return kept.join(repeated_ids, "doc_id", "anti").select(quoted).union(chosen.select(quoted))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -111,10 +112,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: str, tokenizer_path: str) -> None:
+    """Write the token ids of the documents that a ``run`` has kept, as padded sequences; its last stage only plans."""
+    kept = spark.read.parquet(f"{output_dir}/{STAGES[-2][0]}")
+    pack_sequences(kept, tokenizer_path).write.parquet(f"{output_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description="Clean, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--tokenizer", help="a tokenizer file; with it, the padded token ids go to OUTPUT/sequences")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", False).getOrCreate()
     run(session, arguments.input, arguments.output)
+    if arguments.tokenizer:
+        write_sequences(session, arguments.output, arguments.tokenizer)
