@@ -18,6 +18,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     document key count score lines dropped n_dropped n_rows salt words shingles content text_key component_id
     start length offset sequence_id ids nearest ambiguous lang_pred is_untouched preference payload digest license
+    meta.url
 """.split()
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 import corpus_pipeline
@@ -29,7 +31,9 @@ def run_on(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
-    return {name: records(spark.read.parquet(f"{folder}/stages/{name}")) for name, _ in corpus_pipeline.STAGES}
+    corpus_pipeline.write_sequences(spark, f"{folder}/stages", f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    names = [*dict(corpus_pipeline.STAGES), "sequences"]
+    return {name: records(spark.read.parquet(f"{folder}/stages/{name}")) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +70,7 @@ def test_boilerplate_stays_in_its_first_document_and_a_repeated_id_keeps_its_lon
 def test_all_that_is_left_is_packed(stages):
     firsts = [(piece["doc_id"],) for piece in stages["packing"] if piece["start"] == 0]
     assert_same_rows(firsts, [(row["doc_id"],) for row in stages["decontamination"]])
+    assert sum(row["n_tokens"] for row in stages["sequences"]) == sum(row["length"] for row in stages["packing"])
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
