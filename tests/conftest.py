@@ -11,6 +11,7 @@ from tocsin.sources import store
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="the sample data set in TEST_DATA_DIR to test on")
+    parser.addoption("--full-size", action="store_true", help="also run the longest model jobs with all their trees")
 
 
 @pytest.fixture(scope="session")
