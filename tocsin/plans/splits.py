@@ -95,7 +95,11 @@ def training_sets(
     are one set to train on. A set's ``weight`` is the named one of its own training rows' ``row_weights``.
     """
     roles = F.array(*([F.lit("train")] if roles is None else roles)).cast("array<string>")
-    rows = panel.select("*", F.posexplode(roles).alias("training_set", "set_role")).dropna(subset="set_role")
+    rows = (
+        panel.withColumn("features", feature_array(panel, columns))
+        .select("*", F.posexplode(roles).alias("training_set", "set_role"))
+        .dropna(subset="set_role")
+    )
     counts = rows.where(F.col("set_role") == "train").groupBy("training_set").agg(*_weight_counts())
     weight = _weights(F.col("rows"), F.col("alarms"), F.col("changes"))[weighting]
     # One row per role.
@@ -103,7 +107,7 @@ def training_sets(
         "training_set",
         F.col("set_role").alias("role"),
         "alarm",
-        feature_array(panel, columns).alias("features"),
+        "features",
         F.col("alarm").alias("label"),
         # With alarms only, or changes only, the formulas give every row a weight of zero.
         F.when(weight > 0, weight).otherwise(1.0).alias("weight"),
