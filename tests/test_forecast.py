@@ -62,11 +62,11 @@ def test_a_step_shuffles_counts_but_not_the_state(spark, links, monkeypatch):
     monkeypatch.setattr(forecast, "MIN_TASK_ROWS", 500)
     rows = [(origin, region, [int(region == 1)] * 24, CALM, 0, "") for origin in (10, 11) for region in range(1000)]
     totals = []
-    for horizon in (1, 6):
+    for horizon in (1, 24):
         with shuffled_rows(spark) as counts:
             steps = forecast.roll_forward(table(spark, rows, START), links, contagion, horizon)
         totals.append(sum(counts))
-    assert 0 < totals[1] - totals[0] < 100 and steps.count() == 7 * len(rows)
+    assert 0 < totals[1] - totals[0] < 23 * 20 and steps.count() == 25 * len(rows)
     assert steps.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 

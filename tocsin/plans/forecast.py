@@ -111,9 +111,10 @@ def roll_forward(start: DataFrame, links: DataFrame, score: Scorer, horizon: int
             .groupBy(F.col("neighbor_id").alias("region_id"), "origin")
             .count()
         )
+        # Checkpoints inherit size estimates. Unless this is grouped by just the join key, each step squares them.
         countrywide = (
-            scored.groupBy("origin", "country")
-            .agg(F.sum(prediction).alias("alarmed"))
+            scored.groupBy("origin")
+            .agg(F.sum(prediction).alias("alarmed"), F.first("country").alias("country"))
             .select("origin", country_lags.alias("alarms_count_lags"), F.to_json(country_lags).alias("country"))
         )
         own = scored.select(*key, history)
