@@ -140,7 +140,8 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts.extend(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # In a long session Spark forgets skipped stages at once.
+    counts.extend(statuses.lastStageAttempt(one).shuffleWriteRecords() for one in stages if tracker.getStageInfo(one))
 
 
 class Crash(Exception):
