@@ -39,6 +39,12 @@ CERTAINTY_MARGIN = 1e-7
 SNAPSHOT_SCHEMA = "last_prediction_time string, regions_forecast map<string, map<string, double>>, snapshot string"
 # Scoring costs more per byte than Spark assumes, so the tasks of a rollout are sized by rows.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 1_000_000
+# Adaptive execution hides from a checkpoint how it is partitioned. The others spare planning that no step gains from.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 # A scorer adds ``raw_probability`` and ``prediction`` to the rows of one step.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -48,9 +54,9 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A session like the given one without adaptive execution, which hides from a checkpoint how it is partitioned."""
+    """A session like the given one but for the STEP_SETTINGS, so that the caller's own is left as it is."""
     session = spark.newSession()
-    for name, value in (spark.conf.getAll | {"spark.sql.adaptive.enabled": "false"}).items():
+    for name, value in (spark.conf.getAll | STEP_SETTINGS).items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
