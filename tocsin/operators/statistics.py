@@ -5,6 +5,7 @@ slice is worked on by itself, and one summary row per slice carries the totals a
 come from a sample, so sliced rows are checkpointed before they are used twice. Group columns must not be null.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,6 +139,42 @@ def density_grid(rows: DataFrame, axes: Sequence[str], bins: int, by: Sequence[s
     )
 
 
+def hexagon_grid(rows: DataFrame, across: str, along: str, columns: int) -> DataFrame:
+    """Count rows in the non-empty hexagons of a honeycomb over two values' ranges, with their centres and ``share``.
+
+    The honeycomb is ``columns`` hexagons wide, and as high as makes them about regular in a square plot. A hexagon's
+    ``<axis>_step`` counts half its spacing from the least value, so its two steps are both even or both odd. A row
+    belongs to the nearer of its nearest even and its nearest odd centre, and to the odd one if they tie. Values are
+    taken in whole tenths, which makes ties exact. Rows with a null are ignored, and a constant value has step 0.
+    """
+    spacings = {across: columns, along: max(1, int(columns / math.sqrt(3)))}
+    points = rows.groupBy(*[F.round(F.col(axis) * 10).alias(axis) for axis in spacings]).count().dropna().checkpoint()
+    total, *ranges = points.agg(F.sum("count"), *[F.array(F.min(axis), F.max(axis)) for axis in spacings]).first()
+    lows = {axis: low or 0 for axis, (low, _) in zip(spacings, ranges, strict=True)}
+    spans = {axis: (high or 0) - lows[axis] or 1 for axis, (_, high) in zip(spacings, ranges, strict=True)}
+
+    # Positions are in steps times the axis's span, and so are whole numbers.
+    positions = {axis: 2 * count * (F.col(axis) - lows[axis]) for axis, count in spacings.items()}
+    even = {axis: 2 * F.floor((positions[axis] + spans[axis]) / (2 * spans[axis])) for axis in spacings}
+    odd = {
+        axis: 2 * F.least(F.floor(positions[axis] / (2 * spans[axis])), F.lit(count - 1)) + 1
+        for axis, count in spacings.items()
+    }
+
+    def distance(centre: Mapping[str, Column]) -> Column:
+        sideways = (positions[across] - centre[across] * spans[across]) * spans[along]
+        upwards = (positions[along] - centre[along] * spans[along]) * spans[across]
+        return sideways * sideways + 3 * upwards * upwards
+
+    is_even = distance(even) < distance(odd)
+    steps = [F.when(is_even, even[axis]).otherwise(odd[axis]).cast("int").alias(f"{axis}_step") for axis in spacings]
+    centres = {
+        axis: (lows[axis] + F.col(f"{axis}_step") * spans[axis] / (2 * count)) / 10 for axis, count in spacings.items()
+    }
+    counts = points.groupBy(*steps).agg(F.sum("count").alias("row_count"))
+    return counts.withColumns(centres | {"share": F.col("row_count") / (total or 1)})
+
+
 def confusion_counts(cases: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """The four ``OUTCOMES`` per group of rows with a true ``alarm`` and a ``prediction``, both 0 or 1.
 

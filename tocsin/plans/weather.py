@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
-from tocsin.operators.statistics import density_grid, exact_quantiles, histogram, number_rows
+from tocsin.operators.statistics import density_grid, exact_quantiles, hexagon_grid, histogram, number_rows
 from tocsin.sources import store
 from tocsin.sources.increments import pending_increments
 
@@ -474,15 +474,25 @@ def weather_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_temp_humidity_density(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
-    """Count weather hours on a square grid of temperature and humidity."""
-    store.ensure_checkpoint_dir(spark)
-    readings = (
+def temp_and_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``temp`` and ``humidity`` of the exported hours in which both are plausible."""
+    return (
         spark.read.parquet(f"{data_dir}/weather_history.parquet")
         .select(F.col("hour_temp").alias("temp"), F.col("hour_humidity").alias("humidity"))
         .where(F.col("temp").between(*TEMPERATURE_RANGE) & F.col("humidity").between(0, 100))
     )
-    return density_grid(readings, ["temp", "humidity"], bins)
+
+
+def weather_temp_humidity_density(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Count weather hours on a square grid of temperature and humidity."""
+    store.ensure_checkpoint_dir(spark)
+    return density_grid(temp_and_humidity(spark, data_dir), ["temp", "humidity"], bins)
+
+
+def weather_temp_humidity_hexagons(spark: SparkSession, data_dir: str, columns: int = 40) -> DataFrame:
+    """Count weather hours in hexagons of temperature and humidity, which show slanting ridges better than squares."""
+    store.ensure_checkpoint_dir(spark)
+    return hexagon_grid(temp_and_humidity(spark, data_dir), "temp", "humidity", columns)
 
 
 def weather_condition_shares(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -550,6 +560,7 @@ JOBS = [
     weather_temperature_histogram,
     weather_city_map,
     weather_temp_humidity_density,
+    weather_temp_humidity_hexagons,
     weather_condition_shares,
     weather_condition_by_month,
 ]
