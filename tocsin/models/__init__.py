@@ -5,6 +5,8 @@
 ``trees``                 One such tree: growing it from sums, and sending rows down it
 ``squared_hinge``         The linear support vector classifier with squared hinge loss
 ``components``            Principal components of sparse vectors, up to a share of their variance
+``neighbours``            Approximate nearest neighbours of sparse vectors
+``tsne``                  A two-dimensional map that keeps those neighbours together
 ========================  ==========================================================================
 """
 

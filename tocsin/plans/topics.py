@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tocsin.functions import clock
 from tocsin.models.components import as_lists, as_matrix, principal_components
+from tocsin.models.tsne import USUAL_LAYOUT, Layout, embed
 from tocsin.operators.words import apply_lexicon, explode_phrases
 from tocsin.plans.reports import publication_date
 from tocsin.sources import store
@@ -297,4 +298,25 @@ def report_topic_fit(spark: SparkSession, data_dir: str, store_dir: str | None =
     return topics
 
 
-JOBS = [report_tokens, report_top_words, report_corpus_prepare, report_tfidf, report_ngram_extremes, report_topic_fit]
+def report_topic_map(spark: SparkSession, data_dir: str, layout: Layout = USUAL_LAYOUT) -> DataFrame:
+    """Lay the fitted articles out on a map that keeps similar ones together, to judge their topic clusters by eye.
+
+    The map comes from the term weights alone and the clusters from the topic model, so neither has seen the other.
+    """
+    table = f"{store.scratch_dir(spark)}/topic_model"
+    documents = fit_topic_model(spark, data_dir, table)
+    model = spark.read.parquet(store.current_folder(spark, table))
+    vectors = tfidf_vectors(documents.select("item_no", "words"), "item_no", model.select("term", "term_index", "idf"))
+    articles = apply_topic_model(documents, "item_no", model).join(vectors, "item_no")
+    return embed(articles, "item_no", layout).select("item_no", "report_date", "cluster", "x", "y")
+
+
+JOBS = [
+    report_tokens,
+    report_top_words,
+    report_corpus_prepare,
+    report_tfidf,
+    report_ngram_extremes,
+    report_topic_fit,
+    report_topic_map,
+]
