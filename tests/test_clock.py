@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import evaluated, settings, utc, wall
+from tests.support import evaluated, settings, table, tuples, utc, wall
 from tocsin.functions import clock
 
 
@@ -46,3 +46,10 @@ def test_python_helpers_agree_with_each_other():
     assert clock.utc_datetime(hour) == utc("2025-03-30 01:00")
     assert clock.wall_datetime(hour) == wall("2025-03-30 04:00")
     assert clock.hour_containing(wall("2025-03-30 04:30")) == hour
+
+
+def test_spans_unfold_into_each_of_their_hours_once(spark):
+    spans = [(1, 5, 5), (2, -3, 164), (3, 0, 168), (4, 10, 700), (5, 9, 8), (6, None, 3), (7, 3, None)]
+    rows, ends = table(spark, spans, "span int, first bigint, last bigint"), (F.col("first"), F.col("last"))
+    expected = [(span, hour) for span, first, last in spans[:4] for hour in range(first, last + 1)]
+    assert sorted(tuples(clock.explode_hours(rows, "hour", *ends).select("span", "hour"))) == expected

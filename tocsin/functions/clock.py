@@ -9,7 +9,7 @@ Spark's ``date_trunc`` and interval arithmetic would follow the clock changes of
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Europe/Kyiv"
@@ -73,6 +73,16 @@ def calendar_fields(hour: Column) -> dict[str, Column]:
     }
 
 
+def explode_hours(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row with every hour number from ``first`` to ``last``; not at all if there are none.
+
+    Weeks are unfolded first and then their hours, so that a stray time in the year 9999 never makes one huge array.
+    """
+    weeks, start = F.when(first <= last, F.sequence(first, last, F.lit(HOURS_PER_WEEK))), F.col("unfolded_week")
+    hours = F.sequence(start, F.least(start + HOURS_PER_WEEK - 1, last))
+    return rows.withColumn("unfolded_week", F.explode(weeks)).withColumn(name, F.explode(hours)).drop("unfolded_week")
+
+
 def hour_containing(moment: datetime) -> int:
     """The real hour number of a Python time; one without a zone is local wall clock."""
     return int(moment.replace(tzinfo=moment.tzinfo or ZoneInfo(LOCAL_ZONE)).timestamp() // 3600)

@@ -239,10 +239,10 @@ def hourly_features(totals: DataFrame, through: int | None = None) -> DataFrame:
     """
     hour, by_hour = F.col("hour_no"), Window.orderBy("hour_no")
     gap_end = F.coalesce(F.lead(hour).over(by_hour) - 1, F.greatest(hour, F.lit(through)))
-    own = [F.when(F.col("age") == 0, F.col(name)).alias(name) for name in totals.columns if name != "hour_no"]
+    is_own = F.col("filled_hour") == hour
+    own = [F.when(is_own, F.col(name)).alias(name) for name in totals.columns if name != "hour_no"]
     hours = (
-        totals.withColumn("gap_end", gap_end)
-        .select("*", F.posexplode(F.sequence(hour, "gap_end")).alias("age", "filled_hour"))
+        clock.explode_hours(totals.withColumn("gap_end", gap_end), "filled_hour", hour, F.col("gap_end"))
         .select(F.col("filled_hour").alias("hour_no"), *own)
         .fillna(0, ["own_messages", "own_threats"])
     )

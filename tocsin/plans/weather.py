@@ -287,7 +287,7 @@ def city_hours(weather: DataFrame) -> DataFrame:
     values["temp"] = F.when(hour - F.col("temp_hour") <= TEMPERATURE_CARRY_HOURS, F.col("temp"))
     values["visibility"], values["uvindex"] = F.col("visibility"), F.col("uvindex")
     values["preciptype"] = F.coalesce(values["preciptype"], F.lit(NO_PRECIPITATION))
-    return carried.withColumn("hour_no", F.explode(F.sequence(stored_hour, F.col("next_hour") - 1))).select(
+    return clock.explode_hours(carried, "hour_no", stored_hour, F.col("next_hour") - 1).select(
         "city", "hour_no", *[value.alias(name) for name, value in values.items()]
     )
 
