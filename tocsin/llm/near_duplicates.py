@@ -394,14 +394,16 @@ def unit_vectors(vectors: pd.Series, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame, signature_pivots: int, min_cosine: float, max_pivots: int) -> np.ndarray:
+def choose_pivots(
+    vectors: DataFrame, signature_pivots: int, min_cosine: float, max_pivots: int, max_pivot_numbers: int
+) -> np.ndarray:
     """A hashed sample of the vectors, without those that lie close to an earlier one.
 
     The number grows with the root of the vectors, which balances finding the nearest pivots against searching
     their lists. Pivots close to each other would be ranked by noise, and near copies would then not agree on them.
     """
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    wanted = min(math.ceil(signature_pivots * math.sqrt(count)), max_pivots, max(1, MAX_PIVOT_NUMBERS // width))
+    wanted = min(math.ceil(signature_pivots * math.sqrt(count)), max_pivots, max(1, max_pivot_numbers // width))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("vector").toArrow()
     pivots = unit_vectors(sample["vector"].to_pandas(), width).astype(np.float32)
     is_apart = [(pivots[:place] @ pivot < min_cosine**2).all() for place, pivot in enumerate(pivots)]
@@ -499,6 +501,7 @@ def cosine_components(
     min_shared: int = 2,
     max_pivots: int = MAX_PIVOTS,
     block_vectors: int = BLOCK_VECTORS,
+    max_pivot_numbers: int = MAX_PIVOT_NUMBERS,
 ) -> DataFrame:
     """One row per ``vec_id`` with its ``n_links``, its ``component_id``, and whether it is the one ``kept``.
 
@@ -506,6 +509,10 @@ def cosine_components(
     Vectors that share ``min_shared`` pivots are compared in double precision and link from ``min_cosine`` on. No
     link is false; a few in a hundred of those right at the threshold may be missed.
 
+    The pivots are broadcast, so together they hold at most ``max_pivot_numbers`` numbers, and wide vectors get fewer.
+    Fewer pivots make longer lists and more comparisons. With ``max_pivots=1`` all vectors share one list, which is
+    searched block by block: that is exact, at quadratic cost.
+
     Vectors that are null, empty or zero, or hold a null or a number that is not finite, link with nothing, and
     neither do vectors of different lengths. Rows without an id are left out. Rows that share an id are one vector,
     the greatest usable one. Other columns are ignored, and no rows give no rows.
@@ -527,7 +534,7 @@ def cosine_components(
         .checkpoint()
     )
 
-    pivots = choose_pivots(copies, signature_pivots, min_cosine, max_pivots)
+    pivots = choose_pivots(copies, signature_pivots, min_cosine, max_pivots, max_pivot_numbers)
     indexed = pivot_signatures(copies.drop(*identity), pivots, signature_pivots).checkpoint()
     found = search_pivot_lists(indexed, min_cosine, min_shared, block_vectors).checkpoint()
 
