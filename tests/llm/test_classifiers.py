@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -43,7 +44,8 @@ def test_statistics_of_a_small_text(spark):
     assert n_words == 7 and found == pytest.approx([*np.log1p([7, 22 / 7]), *np.arcsin(np.sqrt(shares))])
 
 
-def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
+@pytest.mark.parametrize("shrinkage", [0, 0.3])
+def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark, shrinkage):
     random, width = np.random.default_rng(1), len(classifiers.STATISTICS)
     classes = [random.normal(0.3, 2, (40, width)), random.normal(0, 1, (80, width))]
     points, truth = np.concatenate(classes), [0] * 40 + [1] * 80
@@ -54,12 +56,14 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
     )
     odd_labels = [(0, 1, 0), (1, None, 0), (None, 1, 0), (41, 1, 0), (999, 0, 0)]
     marks = table(spark, [*[(n, label, 0) for n, label in enumerate(truth)], *odd_labels], LABEL_SCHEMA)
-    model = classifiers.fit_quality_model(statistics, marks, pooling=0.25, shrinkage=0)
+    model = classifiers.fit_quality_model(statistics, marks, pooling=0.25, shrinkage=shrinkage)
 
     covariances = [np.cov(rows.T, ddof=0) for rows in classes]
-    densities = []
+    pooled, densities = (covariances[0] + 2 * covariances[1]) / 3, []
+    between = 41 / 122 * 81 / 122 * (classes[0].mean(axis=0) - classes[1].mean(axis=0)) ** 2
     for rows, own in zip(classes, covariances, strict=True):
-        covariance, apart = 0.75 * own + 0.25 * (covariances[0] + 2 * covariances[1]) / 3, points - rows.mean(axis=0)
+        covariance = (1 - shrinkage) * (0.75 * own + 0.25 * pooled) + shrinkage * np.diag(pooled.diagonal() + between)
+        apart = points - rows.mean(axis=0)
         distances = (apart @ np.linalg.inv(covariance) * apart).sum(axis=1)
         densities.append((len(rows) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
     assert_same_rows(
@@ -194,6 +198,52 @@ def test_a_wrong_bit_is_corrected_and_unreliable_bits_count_less():
     assert classifiers.LanguageModel(list("abcd"), code, None, weights, None).decode(between[None])[0] == 3
 
 
+def plain_gram_counts(text):
+    data = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))}  ".encode()
+    grams = [int.from_bytes(data[at : at + size]) for at in range(len(data) - 3) for size in (2, 3, 4)]
+    return np.bincount([gram * 2654435761 % 2**32 >> 15 for gram in grams], minlength=2**17)
+
+
+def test_languages_and_scores_equal_a_plain_fit_bit_by_bit(spark):
+    # Some examples carry the wrong label, so that the bits are not equally reliable.
+    examples = [(prose(n, 12, language), language) for language in SYLLABLES for n in range(12)]
+    examples += [(prose(50 + n, 12, "bb"), "aa") for n in range(3)]
+    languages, code = list(SYLLABLES), np.array([[1, -1, 1], [-1, 1, 1], [-1, -1, -1]])
+    texts = [[text for text, label in examples if label == language] for language in languages]
+    counts = np.array([sum(map(plain_gram_counts, own)) for own in texts])
+    shares = counts / counts.sum(axis=1, keepdims=True) + 0.1 / 2**17
+    odds = [np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T]
+    odds = np.array([one / np.abs(shares @ one).mean() for one in odds])
+
+    def bits(text):
+        grams = plain_gram_counts(text)
+        return np.tanh(odds @ grams / (grams.sum() + 20))
+
+    outputs = [np.array([bits(text) for text in own]) for own in texts]
+    accuracies = [(np.sign(own) == word).mean(axis=0) for own, word in zip(outputs, code, strict=True)]
+
+    def nearest(output):
+        losses = [np.average((1 - output * code[n]) / 2, weights=accuracies[n]) for n in range(3)]
+        return np.argmin(losses), sorted(losses)[1] - min(losses)
+
+    usual = [nearest(own.mean(axis=0))[1] for own in outputs]
+    mixes = [f"{prose(n, n % 5)}, {prose(n, n % 4, 'bb').upper()} 7 {prose(n, n % 3, 'cc')}" for n in range(1, 40)]
+    model = classifiers.fit_language_model(documents(spark, [(n, *one) for n, one in enumerate(examples)]))
+    found = classifiers.identify_languages(documents(spark, list(enumerate(mixes))), model)
+    rows = tuples(found.select("document.doc_id", "lang_pred", "score"))
+    assert len(rows) == len(mixes) and np.ptp(accuracies[0]) > 0.1
+    for doc_id, language, score in rows:
+        best, lead = nearest(bits(mixes[doc_id]))
+        assert language == languages[best] and score == pytest.approx(min(lead / usual[best], 1), abs=1e-4)
+
+
+def test_of_equally_near_codewords_the_first_wins():
+    code = classifiers.language_codewords(3)
+    model = classifiers.LanguageModel(list("abc"), code, None, np.full(code.shape, 1 / 3), None)
+    nearest, lead = model.decode(np.array([(code[1] + code[2]) / 2, np.zeros(3)]))
+    assert list(nearest) == [1, 0] and not lead.any()
+
+
 def test_languages_mixes_and_texts_without_letters(spark, language_model):
     assert language_model.languages == list(SYLLABLES)
     clear = [(n, prose(500 + n, 8, language).upper()) for n, language in enumerate(SYLLABLES)]

@@ -1,4 +1,7 @@
-from collections import Counter
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -86,3 +89,51 @@ def test_the_job_drops_every_line_that_three_texts_share_and_few_others(spark, s
     shared = {line for line, count in holders.items() if count >= 3 and len(line.split()) > 3}
     assert after.keys() == before.keys() and shared and not shared & left
     assert sum(count == 1 and line not in left for line, count in holders.items()) <= len(holders) / 1000
+
+
+def plain_wording(line):
+    tokens = line.split()
+    masked = ["<*>" if re.search("[0-9@]", token) else token for token in tokens]
+    return tuple(masked if 2 * masked.count("<*>") <= len(tokens) else tokens)
+
+
+def plain_templates(wording, wordings):
+    """A line's templates, by comparing it with every other line of its length and beginning."""
+    leaf = [other for other in wordings if len(other) == len(wording) and other[:2] == wording[:2]]
+    size, templates = len(wording[2:]), []
+    for parts in {size, min(size, 8)} - {0}:
+        fields = [slice(2 + size * part // parts, 2 + size * (part + 1) // parts) for part in range(parts)]
+        support = [sum(other[field] == wording[field] for other in leaf) for field in fields]
+        frame = sorted(support, reverse=True)[math.ceil(parts * 0.6) - 1]
+        kept = [wording[field] if 2 * count > frame else None for field, count in zip(fields, support, strict=True)]
+        if None in kept:
+            templates.append((len(wording), wording[:2], *kept))
+    return templates or [wording]
+
+
+def test_recurring_lines_equal_a_comparison_of_all_lines_on_random_variations(spark):
+    draw, patterns = random.Random(5), [prose(700 + n, 1 + n % 24).split() for n in range(70)]
+
+    def varied(pattern):
+        change = draw.choice([0, 0.1, 0.3, 0.7])
+        odd_words = [*NAMES, str(draw.randrange(99)), "a@b"]
+        return " ".join(draw.choice(odd_words) if draw.random() < change else word for word in pattern)
+
+    texts = ["\n".join(map(varied, draw.choices(patterns, k=5))) for _ in range(100)]
+    texts += texts[:10]
+    lines = {(n, at): plain_wording(line) for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
+    wordings, holders = set(lines.values()), defaultdict(set)
+    templates = {wording: plain_templates(wording, wordings) for wording in wordings}
+    for (doc_id, _), wording in lines.items():
+        for template in templates[wording]:
+            holders[template].add(texts[doc_id])
+    expected = [
+        (*place, len(holders[template]))
+        for place, wording in lines.items()
+        for template in templates[wording]
+        if len(holders[template]) >= (5 if len(wording) <= 3 else 3)
+    ]
+    generalised = [row for row in expected if templates[lines[row[:2]]] != [lines[row[:2]]]]
+    assert 10 < len(generalised) < len(expected) < len(lines)
+    found = line_templates.recurring_lines(documents(spark, list(enumerate(texts))))
+    assert_same_rows(found.select("doc_id", "line_no", "n_texts"), expected)

@@ -49,6 +49,19 @@ def test_differencing_gives_the_textbook_partitions():
     assert sorted(np.bincount(packing.multiway_differencing(lengths, 3), lengths)) == [8, 11, 11]
 
 
+@pytest.mark.parametrize("windows", [1, 2, 3, 7, 20])
+def test_differencing_equals_merging_whole_partitions_on_random_lengths(windows):
+    draw = random.Random(windows)
+    for size in range(1, 80):
+        lengths = draw.sample(range(1, 10**12), size)
+        partitions = [[0] * (windows - 1) + [length] for length in lengths]
+        while len(partitions) > 1:
+            *partitions, one, other = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+            partitions.append(sorted(map(sum, zip(one, reversed(other), strict=True))))
+        assigned = packing.multiway_differencing(np.array(lengths), windows)
+        assert sorted(np.bincount(assigned, lengths, windows)) == partitions[0]
+
+
 @pytest.mark.parametrize(("length", "per_window"), [(100, 1), (51, 1), (50, 2), (34, 2), (1, 100)])
 def test_the_window_count_rises_until_equal_lengths_fit(length, per_window):
     assert np.bincount(packing.fit_windows(np.full(600, length), capacity=100)).max() == per_window
