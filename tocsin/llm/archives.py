@@ -136,6 +136,7 @@ def write_packages(pages: DataFrame, folder: str, captured_at: datetime = UNKNOW
 
     Every attempt of a task writes under a new name. The table ``folder``/packages lists those that succeeded, so
     what a lost executor leaves behind is never read. A folder that already has that table is refused.
+    A very long page is stored whole, in one record.
     """
     spark = pages.sparkSession
     store.ensure_checkpoint_dir(spark)

@@ -50,7 +50,8 @@ class Gaussian:
 def document_statistics(documents: DataFrame) -> DataFrame:
     """Each text's ``n_words`` and its STATISTICS, transformed to be more nearly normal.
 
-    Sizes go in as logarithms and shares as the arcsine of their root. A null text counts as empty.
+    Sizes go in as logarithms and shares as the arcsine of their root. A null text counts as empty, and texts of any
+    length are measured whole. Every row is taken by itself, other columns are ignored, and no rows give no rows.
     """
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     in_class = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES.values()], float)
@@ -497,6 +498,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     The score, from 0 to 1, is the lead of the nearest codeword as a share of that language's usual lead. It is low
     for a mix of languages and for very little text, and below ``min_score`` the text is ambiguous. A tie goes to
     the first language in alphabetical order. A text that is null or has no letter is ``und``, with score 0.
+    Texts of any length are read whole, every row is taken by itself, and other columns stay in ``document``.
     """
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared_model = documents.sparkSession.sparkContext.broadcast(vars(model))

@@ -146,6 +146,7 @@ def drop_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` are rows of ``recurring_lines``; ``n_dropped`` counts them. Other lines stay as they are, blank ones
     too, so a null or empty text is unchanged and a text of nothing but boilerplate becomes empty. Rows are matched
     by id and text, so null ids, repeated ids and repeated rows each lose their own lines. No rows give no rows.
+    Texts of any length are taken whole, and other columns stay in ``document`` whatever their names.
     """
     numbers = lines.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(F.collect_set("line_no").alias("dropped"))
     numbers = numbers.checkpoint()

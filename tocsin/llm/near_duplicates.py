@@ -285,7 +285,7 @@ def jaccard_components(
     than a shingle is one shingle, and a null or blank text has none and links with nothing.
 
     Rows without an id are left out. Rows that share an id are one document, for which the text with the most
-    shingles stands. Other columns are ignored, and no rows give no rows.
+    shingles stands. Texts of any length are taken whole. Other columns are ignored, and no rows give no rows.
     """
     contents, copies, own_groups, overlapping, probes = index_texts(
         documents, shingle_words, min_percent, group_shingles
