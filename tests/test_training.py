@@ -186,5 +186,5 @@ def test_the_best_boosting_settings_are_refitted_and_saved(spark, sample, panel,
 
 def test_a_panel_too_short_for_any_fold_ranks_nothing(panel):
     first_day = panel.orderBy("utc_hour").limit(200)
-    assert training.rank_linear(first_day, LogisticRegression(), {"c": [1.0]}, folds=2).isEmpty()
+    assert training.rank_linear(first_day, training.LOGISTIC, {"c": [1.0]}, folds=2).isEmpty()
     assert training.validate_boosting(first_day, FoldRule(2, gap=168), "weight", [training.STUDY_BOOSTING]).isEmpty()

@@ -1,8 +1,9 @@
 """Studies of models on the core panel: validation, parameter searches and feature importance.
 
 MLlib's ``CrossValidator`` trains on everything outside the test fold, the future included, so the time folds are
-run here. Boosted trees of all folds and settings share their passes over the rows, and the folds of MLlib's models run
-side by side. Either way they end in a table of counted predictions from which one job takes the metrics.
+run here. Boosted trees and linear classifiers of all folds and settings share their passes over the rows, and the folds
+of MLlib's models run side by side. Either way they end in a table of counted predictions from which one job takes the
+metrics.
 """
 
 import logging
@@ -29,12 +30,20 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.models.boosting import BoostedModel, fit_together, gini_tree, score_together, with_leaf_shares
-from tocsin.models.squared_hinge import fit_squared_hinge
+from tocsin.models.linear import (
+    LOGISTIC,
+    SQUARED_HINGE,
+    LinearModel,
+    Loss,
+    fit_linear_models,
+    fit_squared_hinge,
+    margins_together,
+)
 from tocsin.models.trees import Boosting
 from tocsin.operators.statistics import OUTCOMES, confusion_counts, evaluate, number_rows, with_count_metrics
 from tocsin.plans.panel import (
@@ -230,12 +239,11 @@ def cross_validate(
     return split_metrics(predictions, ["candidate", "fold"])
 
 
-def validate_together(sets: DataFrame, models: dict[int, list[BoostedModel]], folds: Sequence[int]) -> DataFrame:
-    """``split_metrics`` per ``training_set``, with its ``fold``, and ``candidate`` of models fitted together."""
+def validate_together(scored: DataFrame, folds: Sequence[int], threshold: float = 0.5) -> DataFrame:
+    """``split_metrics`` per ``training_set``, with its ``fold``, and ``candidate``, from each row's ``score``."""
     score = F.col("score")
     predictions = (
-        score_together(sets, models)
-        .withColumn("prediction", (score > 0.5).cast("int"))
+        scored.withColumn("prediction", (score > threshold).cast("int"))
         .withColumn("score", F.when(F.col("role") == "test", score).otherwise(0.0))
         .groupBy("training_set", "candidate", "role", "alarm", "prediction", "score")
         .count()
@@ -249,7 +257,21 @@ def validate_boosting(panel: DataFrame, rule: FoldRule, weighting: str, candidat
     """``split_metrics`` per ``candidate`` and ``fold``, with all fits advancing in the same passes."""
     roles = fold_roles(panel, rule)
     sets = training_sets(panel, weighting, roles=list(roles.values()))
-    return validate_together(sets, fit_together(sets.where(F.col("role") == "train"), candidates), roles)
+    models = fit_together(sets.where(F.col("role") == "train"), candidates)
+    return validate_together(score_together(sets, models), roles)
+
+
+def validate_linear(
+    panel: DataFrame,
+    roles: dict[int, Column],
+    loss: Loss,
+    c_values: Sequence[float],
+    columns: Sequence[str] = CORE_COLUMNS,
+) -> DataFrame:
+    """``split_metrics`` of class-balanced linear classifiers per ``candidate``, a value of c, and ``fold``."""
+    sets = training_sets(panel, "balanced_weight", columns, list(roles.values()))
+    models = fit_linear_models(sets.where(F.col("role") == "train").checkpoint(), loss, c_values)
+    return validate_together(margins_together(sets, models), roles, threshold=0.0)
 
 
 def validate(panel: DataFrame, classifier: Estimator, weighting: str) -> DataFrame:
@@ -295,9 +317,8 @@ def random_forest_validation(spark: SparkSession, data_dir: str, trees: int = 10
 
 def linear_svc_random_split(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Score a linear support vector classifier on a random 80/20 split, to compare with time folds."""
-    vectors = weighted_vectors(stratified_roles(core_panel_by_week(spark, data_dir)), "balanced_weight").checkpoint()
-    model = fit_linear(vectors.where(F.col("role") == "train"), LinearSVC(tol=1e-4), c)
-    metrics = split_metrics(counted_predictions([model], vectors), ["candidate"])
+    rows = stratified_roles(core_panel_by_week(spark, data_dir)).checkpoint()
+    metrics = validate_linear(rows, {1: F.col("role")}, SQUARED_HINGE, [c])
     return metrics.select("train_rows", *TEST_COUNTS, *METRICS)
 
 
@@ -326,7 +347,7 @@ def training_setup_comparison(
     fitted = fit_together(sets.where(F.col("role") == "train"), [tree, STUDY_BOOSTING._replace(trees=trees)])
     models = {place: [with_leaf_shares(single), boosted] for place, (single, boosted) in fitted.items()}
 
-    metrics = validate_together(sets, models, 4 * list(folds)).select(
+    metrics = validate_together(score_together(sets, models), 4 * list(folds)).select(
         F.get(F.lit(["decision_tree", "boosted_trees"]), "candidate").alias("model"),
         F.get(F.lit(list(weightings)), (number >= len(roles)).cast("int")).alias("weighting"),
         F.get(F.lit(histories), (number % len(roles) >= len(folds)).cast("int")).alias("history"),
@@ -511,37 +532,30 @@ def decision_tree_grid_search(
     return tune_tree(core_panel_by_week(spark, data_dir, store_dir), store_dir, grid, rule)
 
 
-def rank_linear(panel: DataFrame, classifier: Estimator, grid: dict[str, list], folds: int) -> DataFrame:
+def rank_linear(panel: DataFrame, loss: Loss, grid: dict[str, list], folds: int) -> DataFrame:
     """Rank the values of ``c`` for a class-balanced linear classifier, on time folds with a week's gap."""
-
-    def fit_and_count(train: DataFrame, vectors: DataFrame) -> DataFrame:
-        fit = inheritable_thread_target(panel.sparkSession)(fit_linear)
-        with ThreadPoolExecutor() as pool:
-            fits = [pool.submit(fit, train, classifier.copy(), c) for c in grid["c"]]
-        return counted_predictions([one.result() for one in fits], vectors)
-
-    rule = FoldRule(folds, gap=clock.HOURS_PER_WEEK)
-    return rank_candidates(cross_validate(panel, rule, "balanced_weight", fit_and_count), grid)
+    roles = fold_roles(panel, FoldRule(folds, gap=clock.HOURS_PER_WEEK))
+    return rank_candidates(validate_linear(panel, roles, loss, grid["c"]), grid)
 
 
 def logistic_regression_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regularisation of a logistic regression, showing the confusion counts pooled over folds."""
-    ranking = rank_linear(core_panel_by_week(spark, data_dir), LogisticRegression(), LOGISTIC_GRID, folds=5)
+    ranking = rank_linear(core_panel_by_week(spark, data_dir), LOGISTIC, LOGISTIC_GRID, folds=5)
     return ranking.select("c", "folds", *TEST_COUNTS, "mean_test_f1", (F.col("place") == 1).alias("is_best"))
 
 
 def tune_svc(panel: DataFrame, store_dir: str) -> DataFrame:
     """Rank the regularisations of a linear support vector classifier, then refit the best on all rows and save it."""
-    ranking = rank_linear(panel, LinearSVC(tol=1e-4), SUPPORT_VECTOR_GRID, folds=3)
+    ranking = rank_linear(panel, SQUARED_HINGE, SUPPORT_VECTOR_GRID, folds=3)
     if best := ranking.where(F.col("place") == 1).first():
-        everything = weighted_vectors(panel.withColumn("role", F.lit("train")), "balanced_weight").checkpoint()
+        fitted = fit_linear_models(training_sets(panel, "balanced_weight").checkpoint(), SQUARED_HINGE, [best.c])
         with store.new_version(panel.sparkSession, f"{store_dir}/tuned_svc") as folder:
-            fit_linear(everything, LinearSVC(tol=1e-4), best.c).save(folder)
+            fitted[0][0].save(panel.sparkSession, folder)
     return ranking.select("c", *RANKING)
 
 
 def linear_svc_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Choose the regularisation of a linear support vector classifier, then refit it on all rows and save it."""
+    """Choose the regularisation of the squared-hinge support vector classifier, refit it on all rows and save it."""
     store_dir = store_dir or store.scratch_dir(spark)
     return tune_svc(core_panel_by_week(spark, data_dir, store_dir), store_dir)
 
@@ -582,8 +596,8 @@ def score_tuned_model(rows: DataFrame, store_dir: str, model: str) -> DataFrame:
         )
         score, threshold = F.col("score"), 0.5
     else:
-        scored = PipelineModel.load(folder).transform(vectors)
-        score, threshold = vector_to_array("rawPrediction")[1], 0.0
+        scored = LinearModel.load(spark, folder).score(rows, feature_array(rows, CORE_COLUMNS))
+        score, threshold = F.col("margin"), 0.0
     prediction = (score > threshold).cast("int").alias("prediction")
     return scored.select(F.lit(model).alias("model"), *PANEL_KEY, "alarm", score.alias("score"), prediction)
 
@@ -673,8 +687,8 @@ def model_feature_ranking(spark: SparkSession, data_dir: str, count: int = 20, t
     splits = boosted.nodes["feature"].drop_null().to_numpy()
     weights = {"boosted_trees": np.bincount(splits, minlength=len(CORE_FEATURE_NAMES))}
     if not search.result().isEmpty():
-        tuned = PipelineModel.load(store.current_folder(spark, f"{folder}/tuned_svc"))
-        weights["linear_svc"] = tuned.stages[-1].coefficients.toArray()
+        tuned = LinearModel.load(spark, store.current_folder(spark, f"{folder}/tuned_svc"))
+        weights["linear_svc"] = tuned.coefficients[:-1]
 
     # Standardising a feature multiplies its least-squares coefficient by its deviation and changes nothing else.
     rows, variances = train.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
