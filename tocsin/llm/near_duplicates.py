@@ -31,6 +31,8 @@ MAX_PIVOTS = 16_384
 MAX_PIVOT_NUMBERS = 1 << 24
 BLOCK_VECTORS = 1024
 CHUNK_NUMBERS = 1 << 21
+# A pivot's list is divided into a number of parts.
+LIST_PART = ["pivot", "parts", "part"]
 
 
 def spanning_links(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
@@ -429,52 +431,88 @@ def pivot_signatures(vectors: DataFrame, pivots: np.ndarray, signature_pivots: i
     return vectors.withColumn("signature", nearest_pivots("vector"))
 
 
-def shared_pivot_counts(signatures: np.ndarray, others: np.ndarray, pivot: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each signature and each other: the pivots they share, and whether the signature ranks ``pivot`` first."""
+def shared_pivot_counts(
+    signatures: np.ndarray, others: np.ndarray, pivot: int, parts: int, part: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each signature and each other: the pivots they share, and whether the two are due in this part of a list.
+
+    They are due in the list of the lowest pivot that they share, and there in the part of the second lowest.
+    """
+    signatures = np.sort(signatures, axis=1)
     present, codes = np.unique(np.concatenate([signatures, others]), return_inverse=True)
     own_codes, other_codes = np.split(codes, [len(signatures)])
     holds = np.zeros((len(present), len(others)), np.uint8)
     holds[other_codes, np.arange(len(others))[:, None]] = 1
 
     shared = np.zeros((len(signatures), len(others)), np.uint8)
-    is_first = np.zeros(shared.shape, bool)
-    for rank in range(signatures.shape[1]):
-        is_here = signatures[:, rank] == pivot
-        is_first[is_here] = shared[is_here] == 0
-        shared += holds[own_codes[:, rank]]
-    return shared, is_first
+    is_due = np.zeros(shared.shape, bool)
+    for own, code in zip(signatures.T, own_codes.T, strict=True):
+        is_here, is_elsewhere, held = own == pivot, (own > pivot) & (own % parts != part), holds[code]
+        is_due[is_here] = shared[is_here] == 0
+        is_due[is_elsewhere] &= (shared[is_elsewhere] != 1) | (held[is_elsewhere] == 0)
+        shared += held
+    return shared, is_due
+
+
+def list_tiles(indexed: DataFrame, min_shared: int, block_vectors: int) -> DataFrame:
+    """Repeat each vector for the tiles that it is searched in: the blocks ``low`` and ``high`` of a LIST_PART.
+
+    Cutting a list into b blocks sends its vectors b times, and b grows with the corpus. But vectors that must share two
+    pivots can also meet in parts keyed by a second, higher pivot, which sends a vector at most once per pair of its
+    pivots. Both ways find the same candidates, so each list takes the one that sends fewer rows, as counted on the
+    signatures alone. A part that is still too long, such as a family of near copies, is cut into blocks in turn.
+    """
+    pivot, parts, blocks = F.col("pivot"), F.col("parts"), F.coalesce("blocks", F.lit(1))
+    seconds = F.filter("signature", lambda other: other > pivot) if min_shared > 1 else F.array(pivot)
+    postings = indexed.withColumn("pivot", F.explode("signature")).withColumn("seconds", seconds)
+
+    def in_parts(lists: DataFrame) -> DataFrame:
+        part = F.explode(F.array_distinct(F.transform("seconds", lambda second: second % parts)))
+        # One or two rows per pivot.
+        return postings.join(F.broadcast(lists), "pivot").withColumn("part", part).drop("seconds")
+
+    half_blocks = F.ceil(2 * F.sum(F.size("seconds")) / block_vectors).cast("int")
+    ways = F.array(F.lit(1), F.greatest(F.when(F.count("*") > block_vectors, half_blocks), F.lit(1)))
+    lists = postings.groupBy("pivot").agg(F.array_distinct(ways).alias("parts")).withColumn("parts", F.explode("parts"))
+    sizes = in_parts(lists).groupBy(*LIST_PART).agg(F.count("*").alias("n_rows"))
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("n_rows") / block_vectors)).checkpoint()
+    cheapest = (
+        sizes.groupBy("pivot", "parts")
+        .agg(F.sum(F.col("n_rows") * blocks).alias("sent"))
+        .groupBy("pivot")
+        .agg(F.min(F.struct("sent", "parts"))["parts"].alias("parts"))
+    )
+
+    crowded = sizes.where(blocks > 1)
+    if crowded.count() <= BROADCAST_ROWS:
+        placed = in_parts(cheapest).join(F.broadcast(crowded), LIST_PART, "left")
+    else:
+        placed = spread_totals(in_parts(cheapest), crowded, LIST_PART, by="vec_id", how="left")
+    return (
+        placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("n_rows", "blocks", "partner")
+    )
 
 
 def search_pivot_lists(indexed: DataFrame, min_cosine: float, min_shared: int, block_vectors: int) -> DataFrame:
     """Rows that link a ``node`` with an ``other``, and rows from a node to itself that add to its ``n_links``.
 
-    A list longer than ``block_vectors`` is cut into blocks, and each pair of blocks is searched on its own. Two
-    vectors meet in every list that they share, and are verified in the one that the smaller id ranks first.
+    Two vectors may meet in many of the ``list_tiles``, and are verified in exactly one.
     """
-    postings = indexed.withColumn("pivot", F.explode("signature"))
-    # One row per pivot, so at most MAX_PIVOTS.
-    lists = postings.groupBy("pivot").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    tiles = (
-        postings.join(F.broadcast(lists), "pivot")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumn("width", F.size("vector"))
-        .drop("blocks", "partner")
-    )
+    tiles = list_tiles(indexed.withColumnRenamed("n_rows", "copies"), min_shared, block_vectors)
 
     def search_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        pivot, width, low, high = key
-        ids, copies = tile["vec_id"].to_numpy(), tile["n_rows"].to_numpy()
+        *list_part, width, low, high = key
+        ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         signatures, units = np.stack(tile["signature"]), unit_vectors(tile["vector"], width)
         left, right = np.flatnonzero(tile["block"] == low), np.flatnonzero(tile["block"] == high)
 
-        shared, is_due = shared_pivot_counts(signatures[left], signatures[right], pivot)
-        is_due &= ids[left, None] < ids[right]
-        if low != high:
-            _, is_first_for_right = shared_pivot_counts(signatures[right], signatures[left], pivot)
-            is_due |= is_first_for_right.T & (ids[left, None] > ids[right])
-        linked = is_due & (shared >= min(min_shared, signatures.shape[1]))
+        shared, is_due = shared_pivot_counts(signatures[left], signatures[right], *list_part)
+        linked = is_due & (shared >= min_shared)
+        if low == high:
+            linked &= ids[left, None] < ids[right]
 
         candidates = np.argwhere(linked)
         for chunk in np.array_split(candidates, 1 + len(candidates) * int(width) // CHUNK_NUMBERS):
@@ -489,8 +527,10 @@ def search_pivot_lists(indexed: DataFrame, min_cosine: float, min_shared: int, b
         links = np.pad(spanning_links(linked, ids[left], ids[right]), [(0, 0), (0, 1)])
         return pd.DataFrame(np.concatenate([counts, links]), columns=["node", "other", "n_links"])
 
-    return tiles.groupBy("pivot", "width", "low", "high").applyInPandas(
-        search_tile, "node bigint, other bigint, n_links bigint"
+    return (
+        tiles.withColumn("width", F.size("vector"))
+        .groupBy(*LIST_PART, "width", "low", "high")
+        .applyInPandas(search_tile, "node bigint, other bigint, n_links bigint")
     )
 
 
@@ -536,6 +576,7 @@ def cosine_components(
 
     pivots = choose_pivots(copies, signature_pivots, min_cosine, max_pivots, max_pivot_numbers)
     indexed = pivot_signatures(copies.drop(*identity), pivots, signature_pivots).checkpoint()
+    min_shared = min(min_shared, signature_pivots, len(pivots))
     found = search_pivot_lists(indexed, min_cosine, min_shared, block_vectors).checkpoint()
 
     labelled = (
