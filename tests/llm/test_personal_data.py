@@ -28,6 +28,13 @@ DISGUISES = [
     ("email", "јо@ехample.org", "jo@example.org"),
     ("email", "ｊｏ＠𝐞𝐱𝐚𝐦𝐩𝐥𝐞。org", "jo@example.org"),
     ("email", "j\u200bo\u200b\u200b[аt]\u00adexample.org", "jo@example.org"),
+    ("email", "j o @ e x a m p l e . o r g", "jo@example.org"),
+    ("email", "j @ example.org", "j@example.org"),
+    ("ip", "one hundred and ninety-two dot zero dot two dot two hundred", "192.0.2.200"),
+    ("ip", "l92.O.2.1O", "192.0.2.10"),
+    ("card", "forty-one eleven 11l1 double eleven 1111", "4111 1111 1111 1111"),
+    ("phone", "plus one two oh two five fifty five 01 nineteen", "+1202555 01 19"),
+    ("phone", "+ 1 2 0 2 5 5 5 0 1 9 9", "+12025550199"),
     ("ip", "192[.]0[.]2[.]17", "192.0.2.17"),
     ("ip", "one nine two dot zero dot two dot Seven", "192.0.2.7"),
     ("card", "four triple one 1111 double one double one ١١١١", "4111 1111 1111 1111"),
@@ -74,7 +81,14 @@ def test_disguised_identifiers_lead_back_to_their_very_characters():
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.org at noon.", "One plus two is three.", "We met at home. Dot came too.", "Привет, мир. ①②"],
+    [
+        "Look at example.org at noon.",
+        "One plus two is three.",
+        "We met at home. Dot came too.",
+        "Привет, мир. ①②",
+        "Oh, nineteen eighty-four had three hundred and sixty-six days.",
+        "Steps 1. 2. 3. 4. and parts I.II.III.I go with a b c and x + y.",
+    ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert spans_in(text) == []
@@ -87,7 +101,9 @@ def test_a_plain_span_stays_beside_the_longer_one_that_normalising_shows():
     ]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "a@", "@a.a", "+1 ", " ", " at a", "one ", "\u200ba", "[", "-"])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "1.", "a@", "@a.a", "+1 ", " ", " at a", "one ", "\u200ba", "[", "-", "l", "1O", "a ", "twenty-"]
+)
 def test_very_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert spans_in(unit * 200_000 + "\njo@example.org")[-1][4] == "jo@example.org"

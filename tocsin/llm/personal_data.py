@@ -1,8 +1,9 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, also where they are disguised.
 
 Identifiers are detected in a text as it is, and again after a chain of transducers has undone disguises: escapes,
-invisible characters, look-alike characters, spelled digits, and words for '@' and '.'. Each transducer logs its
-edits, so a span in the normalised text leads back to the very characters that it came from.
+invisible characters, look-alike characters, spaced-out characters, spelled numbers, letters for digits, and words for
+'@' and '.'. Each transducer logs its edits, so a span in the normalised text leads back to the very characters that it
+came from.
 
 All patterns take time in proportion to the text, however long its runs of letters or digits are.
 """
@@ -13,7 +14,7 @@ import string
 import unicodedata
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,9 @@ LOOK_ALIKES = {
     "。｡": "..",
 }
 DIGIT_WORDS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
+TEENS = ["ten", "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen"]
+TENS = ["twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety"]
+WORD_VALUES = dict(zip(DIGIT_WORDS + TEENS + TENS, [*range(20), *range(20, 100, 10)], strict=True))
 REPEAT_WORDS = {"": 1, "double ": 2, "triple ": 3}
 
 
@@ -93,8 +97,15 @@ def plain_characters() -> dict[int, str]:
     return table
 
 
-def spelled_digits(match: re.Match) -> str:
-    return str(DIGIT_WORDS.index(match[2].lower())) * REPEAT_WORDS[match[1].lower()]
+def spelled_number(match: re.Match) -> str:
+    value = 0
+    for word in match[2].lower().replace("-", " ").split():
+        value = 100 * value if word == "hundred" else value + WORD_VALUES.get(word, 0)
+    return str(value) * REPEAT_WORDS[match[1].lower()]
+
+
+def any_of(words: Iterable[str]) -> str:
+    return rf"(?:{'|'.join(words)})\b"
 
 
 def bracketed(word: str) -> str:
@@ -103,7 +114,21 @@ def bracketed(word: str) -> str:
 
 PLAIN_CHARACTERS = plain_characters()
 UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
-DIGIT_WORD = rf"({'|'.join(REPEAT_WORDS)})({'|'.join(DIGIT_WORDS)})\b"
+UNIT = any_of(DIGIT_WORDS[1:])
+BELOW_HUNDRED = rf"(?:{any_of(TENS)}(?:[ -]{UNIT})?|{any_of(DIGIT_WORDS + TEENS)})"
+NUMBER = rf"({'|'.join(REPEAT_WORDS)})({UNIT} hundred\b(?: (?:and )?{BELOW_HUNDRED})?|{BELOW_HUNDRED})"
+# The letters that can stand in the first three places of a number, which rule out most words quickly.
+NUMBER_START = "".join(f"[{''.join(word[at : at + 1] for word in WORD_VALUES | REPEAT_WORDS)}]" for at in range(3))
+# A space inside a run of at least three characters that stand alone.
+SINGLE = r"[A-Za-z0-9@.+_-]"
+SPACING = (
+    rf" (?<=(?<!\S){SINGLE} )(?={SINGLE}(?!\w))(?:(?<=(?<!\S){SINGLE} {SINGLE} )|(?={SINGLE} {SINGLE}(?!\w)))"
+)
+# The letters O and l, or their like, in a word of digits or as a group between groups of digits.
+LETTERED_NUMBER = (
+    r"\b(?=[0-9OoIl])(?:(?=[OoIl]*+[0-9])(?=[0-9]*+[OoIl])[0-9OoIl]++\b|(?<=[0-9][.-])[OoIl]++(?=[.-][0-9]))"
+)
+LETTER_DIGITS = str.maketrans("OoIl", "0011")
 DOT = bracketed(r"dot|\.") + r"|(?<=\w) dot (?=\w)"
 
 Transducer = tuple[re.Pattern, Callable[[re.Match], str]]
@@ -113,7 +138,10 @@ HIDDEN_CHARACTERS: list[Transducer] = [
     (re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]+"), lambda match: ""),
 ]
 SPELLED_CHARACTERS: list[Transducer] = [
-    (re.compile(rf"(?ai)\b{DIGIT_WORD}(?:[ -](?={DIGIT_WORD}))?"), spelled_digits),
+    (re.compile(SPACING), lambda match: ""),
+    (re.compile(rf"(?ai)\b(?={NUMBER_START}){NUMBER}(?:[ -](?={NUMBER}))?"), spelled_number),
+    (re.compile(r"[ -](?<=[0-9].)[Oo]h[ -](?=[0-9])"), lambda match: "0"),
+    (re.compile(LETTERED_NUMBER), lambda match: match[0].translate(LETTER_DIGITS)),
     (re.compile(r"(?ai)\bplus ?(?=[0-9])"), lambda match: "+"),
     # A bare 'at' is an ordinary word, unless the domain after it is disguised too.
     (re.compile(rf"(?ai){bracketed('at|@')}| @ | at (?=[\w.-]++(?:{DOT}))"), lambda match: "@"),
