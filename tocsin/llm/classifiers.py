@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.llm.text_batches import BATCH_BYTES, word_hashes
+from tocsin.llm.text_batches import use_small_batches, word_hashes
 from tocsin.sources import store
 
 # Quality: a regularised quadratic discriminant (Friedman, 1989)
@@ -53,7 +53,6 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     Sizes go in as logarithms and shares as the arcsine of their root. A null text counts as empty, and texts of any
     length are measured whole. Every row is taken by itself, other columns are ignored, and no rows give no rows.
     """
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     in_class = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES.values()], float)
 
     def measure(text: bytes, words: np.ndarray) -> np.ndarray:
@@ -131,6 +130,7 @@ def score_quality(statistics: DataFrame, model: tuple[Gaussian, Gaussian]) -> Da
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score the quality of all documents. The labels of a fifth of them are held out, to judge the scores by."""
+    use_small_batches(spark)
     store.ensure_checkpoint_dir(spark)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     statistics = document_statistics(spark.read.parquet(f"{data_dir}/documents.parquet")).checkpoint()
@@ -434,7 +434,6 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 10_000)
     Copies of a text count once. Without any example, the model knows only the language ``und``.
     """
     spark = labelled.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     store.ensure_checkpoint_dir(spark)
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     rates = labelled.groupBy("lang").agg((examples_per_language / F.count("*")).alias("rate")).collect()
@@ -500,7 +499,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     the first language in alphabetical order. A text that is null or has no letter is ``und``, with score 0.
     Texts of any length are read whole, every row is taken by itself, and other columns stay in ``document``.
     """
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared_model = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, score double")
@@ -524,6 +522,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of all documents. A quarter of them is held out, to judge the predictions by."""
+    use_small_batches(spark)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_language_model(documents.where(~held_out))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm.groups import BROADCAST_ROWS, connected_components, spread_totals
-from tocsin.llm.text_batches import BATCH_BYTES, word_hashes
+from tocsin.llm.text_batches import use_small_batches, word_hashes
 from tocsin.sources import store
 
 SHINGLE_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -51,7 +51,6 @@ def spanning_links(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarr
 
 def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Each text's ``shingles`` as sorted distinct 64-bit hashes, their number, and a hash ``content`` of them all."""
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     powers = np.array([pow(SHINGLE_MULTIPLIER, k, 1 << 64) for k in range(shingle_words)], np.uint64)
 
     def distinct_shingles(words: np.ndarray) -> np.ndarray:
@@ -353,6 +352,7 @@ def jaccard_join(
 
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by links of at least 85% Jaccard similarity on four-word shingles."""
+    use_small_batches(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return jaccard_components(documents, shingle_words=4, min_percent=85)
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.models import Model
 
-from tocsin.llm.text_batches import BATCH_BYTES
+from tocsin.llm.text_batches import use_small_batches
 from tocsin.sources import store
 
 SEQUENCE_TOKENS = 2048
@@ -124,7 +124,6 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is tokenised, be
     its id null or repeated, and other columns are ignored. The tokenizer file is read here and sent to the tasks.
     """
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -268,4 +267,5 @@ def packing_plan(documents: DataFrame, tokenizer_path: str | None = None, capaci
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces."""
+    use_small_batches(spark)
     return packing_plan(spark.read.parquet(f"{data_dir}/documents.parquet"))

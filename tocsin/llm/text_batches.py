@@ -4,12 +4,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-# Operators that send texts to Python lower the session's batch size to this. They make arrays per byte or word, and
-# at Spark's default of 64 MB an executor needs about half a gigabyte more.
 BATCH_BYTES = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches in which a session sends rows to Python. Whole jobs do this; operators never do.
+
+    Operators on texts make arrays per byte or word, and at Spark's default of 64 MB an executor needs about half a
+    gigabyte more.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a 64-bit hash of every word in order. Null and blank texts have none.
 
