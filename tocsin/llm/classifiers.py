@@ -234,31 +234,49 @@ def with_word_numbers(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     return vectoriser.transform(rows).withColumn("hits", F.unwrap_udt("hits")["indices"])
 
 
+def newton_step(entries: Sequence[np.ndarray], spreads: np.ndarray, gradient: np.ndarray, penalty: float) -> np.ndarray:
+    """Solve for the step by preconditioned conjugate gradients, to a tenth of the gradient and without a Hessian.
+
+    Rows that are all but certain hardly curve the loss, so they count only in the gradient.
+    """
+    is_curved = spreads[entries[0]] > 1e-5
+    rows, columns, values = (part[is_curved] for part in entries)
+    values = values * np.sqrt(spreads[rows])
+    diagonal = np.bincount(columns, values**2, len(gradient)) + penalty
+    step, residual = np.zeros_like(gradient), -gradient
+    direction, size = residual / diagonal, residual @ (residual / diagonal)
+    while residual @ residual > 0.01 * (gradient @ gradient):
+        changes = np.bincount(rows, values * direction[columns], len(spreads))
+        image = np.bincount(columns, values * changes[rows], len(gradient)) + penalty * direction
+        length = size / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        before, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / before * direction
+    return step
+
+
 def fit_logistic(
     entries: tuple[np.ndarray, ...], width: int, truth: np.ndarray, counts: np.ndarray, penalty: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ridge logistic regression on sparse (row, column, value) entries: its weights and every row's probability.
 
-    A row stands for ``counts`` examples, which may be none. This is accelerated gradient descent, with steps from a
-    bound on each column's curvature and the momentum dropped whenever it leads uphill, run until it has converged.
+    A row stands for ``counts`` examples, which may be none. This is a truncated Newton method, with steps halved until
+    the loss falls, run until it has converged.
     """
-    rows, columns, values = entries
-
-    def predict(weights: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh(np.bincount(rows, values * weights[columns], len(truth)) / 2)) / 2
-
-    row_sums = counts * np.bincount(rows, values, len(truth))
-    curvature = np.bincount(columns, values * row_sums[rows], width) / 4 + penalty
-    weights = ahead = np.zeros(width)
-    step = 0
+    rows, columns, values = entries = entries[0].astype(np.intp), entries[1].astype(np.intp), entries[2]
+    weights, step, loss = np.zeros(width), np.zeros(width), math.inf
     while True:
-        probabilities = predict(ahead)
-        gradient = np.bincount(columns, values * (counts * (probabilities - truth))[rows], width) + penalty * ahead
+        trial = weights + step
+        logits = np.bincount(rows, values * trial[columns], len(truth))
+        trial_loss = counts @ np.logaddexp(0, (1 - 2 * truth) * logits) + penalty * trial @ trial / 2
+        if trial_loss > loss * (1 + 1e-12):
+            step /= 2
+            continue
+        weights, loss, probabilities = trial, trial_loss, (1 + np.tanh(logits / 2)) / 2
+        gradient = np.bincount(columns, values * (counts * (probabilities - truth))[rows], width) + penalty * weights
         if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
-            return ahead, probabilities
-        before, weights = weights, ahead - gradient / curvature
-        step = 0 if gradient @ (weights - before) > 0 else step + 1
-        ahead = weights + step / (step + 3) * (weights - before)
+            return weights, probabilities
+        step = newton_step(entries, counts * probabilities * (1 - probabilities), gradient, penalty)
 
 
 def word_groups(examples: DataFrame, label: str, groups: int) -> list[list[str]]:
