@@ -129,8 +129,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """Give a list that afterwards holds the number of rows which each stage of the block has shuffled."""
+def shuffled_rows(spark: SparkSession, metric: str = "shuffleWriteRecords") -> Iterator[list[int]]:
+    """Give a list that afterwards holds the rows which each stage of the block has shuffled, or another ``metric``."""
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -141,7 +141,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # In a long session Spark forgets skipped stages at once.
-    counts.extend(statuses.lastStageAttempt(one).shuffleWriteRecords() for one in stages if tracker.getStageInfo(one))
+    counts.extend(getattr(statuses.lastStageAttempt(one), metric)() for one in stages if tracker.getStageInfo(one))
 
 
 class Crash(Exception):

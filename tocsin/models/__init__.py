@@ -4,6 +4,7 @@
 ``boosting``              Regularised boosted trees, any number of them in the same passes over the rows
 ``trees``                 One such tree: growing it from sums, and sending rows down it
 ``linear``                Squared-hinge and logistic classifiers, any number of them in the same passes
+``blocks``                The compressed blocks of rows that boosting and the linear fits pass over
 ``components``            Principal components of sparse vectors, up to a share of their variance
 ``neighbours``            Approximate nearest neighbours of sparse vectors
 ``tsne``                  A two-dimensional map that keeps those neighbours together
