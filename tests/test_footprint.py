@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import shuffled_rows
-from tocsin.models import boosting
+from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
 
 ROWS, WIDTH = 30_000, 40
@@ -42,3 +42,15 @@ def test_boosting_moves_only_binned_rows_and_scores_rows_where_they_lie(spark, r
     with shuffled_rows(spark) as scoring:
         assert boosting.score_together(rows, models).agg(F.count("score")).first()[0] == ROWS
     assert sum(fitting) < 1.3 * WIDTH * ROWS and sum(scoring) < 10
+
+
+def test_a_linear_fit_reads_its_rows_once_and_keeps_them_small(spark, rows):
+    read, before = spark.sparkContext.accumulator(0), checkpoints(spark)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    [model] = linear.fit_linear_models(rows.mapInArrow(counted, rows.schema), linear.LOGISTIC, [1.0])[0]
+    assert read.value == model.train_rows == ROWS and checkpointed_since(spark, before) < 1.3 * WIDTH * ROWS
