@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import shuffled_rows
 from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
+from tocsin.plans import splits
 
 ROWS, WIDTH = 30_000, 40
 
@@ -54,3 +55,24 @@ def test_a_linear_fit_reads_its_rows_once_and_keeps_them_small(spark, rows):
 
     [model] = linear.fit_linear_models(rows.mapInArrow(counted, rows.schema), linear.LOGISTIC, [1.0])[0]
     assert read.value == model.train_rows == ROWS and checkpointed_since(spark, before) < 1.3 * WIDTH * ROWS
+
+
+@pytest.fixture(scope="module")
+def wide_panel(rows):
+    return rows.select(
+        F.col("row_key").alias("region_id"),
+        F.timestamp_seconds(F.lit(0)).alias("utc_hour"),
+        F.col("label").alias("alarm"),
+        F.col("features").alias("values"),
+    )
+
+
+def test_a_random_split_sorts_only_the_keys(spark, wide_panel):
+    with shuffled_rows(spark, "shuffleWriteBytes") as moved:
+        sizes = splits.stratified_roles(wide_panel).groupBy("role").agg(F.count("values")).collect()
+    assert dict(sizes)["test"] == pytest.approx(0.2 * ROWS, abs=1) and sum(moved) < WIDTH * ROWS
+
+
+def test_a_random_split_keeps_its_shares_when_keys_repeat(wide_panel):
+    copies = wide_panel.limit(10).withColumns({"region_id": F.lit(1), "alarm": F.lit(0)})
+    assert dict(splits.stratified_roles(copies).groupBy("role").count().collect()) == {"train": 8, "test": 2}
