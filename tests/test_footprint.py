@@ -4,12 +4,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from tests.support import shuffled_rows
+from tests.support import assert_same_rows, shuffled_rows
 from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
-from tocsin.plans import splits
+from tocsin.plans import splits, training
 
 ROWS, WIDTH = 30_000, 40
 
@@ -76,3 +77,16 @@ def test_a_random_split_sorts_only_the_keys(spark, wide_panel):
 def test_a_random_split_keeps_its_shares_when_keys_repeat(wide_panel):
     copies = wide_panel.limit(10).withColumns({"region_id": F.lit(1), "alarm": F.lit(0)})
     assert dict(splits.stratified_roles(copies).groupBy("role").count().collect()) == {"train": 8, "test": 2}
+
+
+def test_a_single_fit_per_fold_writes_no_vectors_and_gives_the_same_metrics(spark, planted):
+    def fit_and_count(train, vectors):
+        return training.counted_predictions([DecisionTreeClassifier(maxDepth=2, seed=1).fit(train)], vectors)
+
+    metrics, written = [], []
+    for single_fit in (False, True):
+        before, fold = checkpoints(spark), (planted, splits.FoldRule(1, gap=10), "weight", fit_and_count)
+        metrics.append(training.cross_validate(*fold, ["signal", "noise"], single_fit=single_fit))
+        written.append(checkpointed_since(spark, before))
+    assert_same_rows(*metrics)
+    assert written[1] < written[0] / 2
