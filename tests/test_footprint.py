@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, shuffled_rows
 from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
 from tocsin.plans import splits, training
+from tocsin.sources import store
 
 ROWS, WIDTH = 30_000, 40
 
@@ -90,3 +91,11 @@ def test_a_single_fit_per_fold_writes_no_vectors_and_gives_the_same_metrics(spar
         written.append(checkpointed_since(spark, before))
     assert_same_rows(*metrics)
     assert written[1] < written[0] / 2
+
+
+def test_rows_written_once_are_the_same_and_smaller_than_a_checkpoint(spark, wide_panel):
+    before = checkpoints(spark)
+    kept, written = wide_panel.checkpoint(), store.written_once(wide_panel)
+    size = sum(Path(urlparse(name).path).stat().st_size for name in written.inputFiles())
+    assert written.exceptAll(kept).isEmpty() and written.count() == ROWS
+    assert size < checkpointed_since(spark, before) / 3
