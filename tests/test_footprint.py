@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, shuffled_rows
 from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
-from tocsin.plans import splits, topics, training
+from tocsin.plans import splits, topics, training, weather
 from tocsin.sources import store
 
 ROWS, WIDTH = 30_000, 40
@@ -117,3 +117,13 @@ def test_phrases_are_counted_in_tasks_that_follow_the_number_of_words(spark, mon
     counts = topics.term_frequencies(documents, "id", topics.fit_vocabulary(documents))
     assert counts.rdd.getNumPartitions() >= 80
     assert_same_rows(counts, expected)
+
+
+@pytest.mark.parametrize("crowded_rows", [10**9, 1], ids=["ordinary cities", "crowded cities"])
+def test_readings_sorted_by_city_are_the_latest_ones(spark, awkward, crowded_rows, monkeypatch):
+    monkeypatch.setattr(weather, "CROWDED_CITY_ROWS", crowded_rows)
+    history = spark.read.parquet(f"{awkward}/weather_history.parquet")
+    pulled = weather.newest_per_hour(weather.flatten_pulls(spark.read.parquet(f"{awkward}/weather_pulls.parquet")))
+    found = weather.readings_by_city(history, pulled)
+    expected = weather.latest_readings(history).unionByName(pulled, allowMissingColumns=True)
+    assert_same_rows(found, expected.select(found.columns))
