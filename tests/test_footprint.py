@@ -127,3 +127,18 @@ def test_readings_sorted_by_city_are_the_latest_ones(spark, awkward, crowded_row
     found = weather.readings_by_city(history, pulled)
     expected = weather.latest_readings(history).unionByName(pulled, allowMissingColumns=True)
     assert_same_rows(found, expected.select(found.columns))
+
+
+@pytest.fixture
+def checkpointed_columns(rows, monkeypatch):
+    """The columns of every table that is checkpointed during a test."""
+    seen, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda table: seen.append(set(table.columns)) or checkpoint(table))
+    return seen
+
+
+def test_ranking_features_checkpoints_no_vectors(spark, panel, checkpointed_columns, monkeypatch):
+    monkeypatch.setattr(training, "core_panel_by_week", lambda *_: panel)
+    ranking = training.model_feature_ranking(spark, "", trees=1)
+    assert ranking.where(F.col("model") == "least_squares").count() == 20
+    assert not any("features" in columns for columns in checkpointed_columns)
