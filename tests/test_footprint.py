@@ -142,3 +142,9 @@ def test_ranking_features_checkpoints_no_vectors(spark, panel, checkpointed_colu
     ranking = training.model_feature_ranking(spark, "", trees=1)
     assert ranking.where(F.col("model") == "least_squares").count() == 20
     assert not any("features" in columns for columns in checkpointed_columns)
+
+
+def test_top_weights_checkpoint_no_vectors(spark, panel, checkpointed_columns, monkeypatch):
+    monkeypatch.setattr(training, "core_panel_by_week", lambda *_: panel)
+    assert training.top_feature_weights(spark, "").count() == 40
+    assert not any("features" in columns for columns in checkpointed_columns)
