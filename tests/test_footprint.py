@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, shuffled_rows
 from tocsin.models import boosting, linear
 from tocsin.models.trees import Boosting
-from tocsin.plans import splits, topics, training, weather
+from tocsin.plans import operations, splits, topics, training, weather
 from tocsin.sources import store
 
 ROWS, WIDTH = 30_000, 40
@@ -148,3 +148,14 @@ def test_top_weights_checkpoint_no_vectors(spark, panel, checkpointed_columns, m
     monkeypatch.setattr(training, "core_panel_by_week", lambda *_: panel)
     assert training.top_feature_weights(spark, "").count() == 40
     assert not any("features" in columns for columns in checkpointed_columns)
+
+
+def test_the_hourly_job_trains_from_parquet(spark, panel, store_dir, monkeypatch):
+    def fit(train, trees):
+        assert train.inputFiles()
+        raise InterruptedError
+
+    monkeypatch.setattr(operations, "feature_panel_increment", lambda *_, hours: panel)
+    monkeypatch.setattr(operations, "fit_alarm_model", fit)
+    with pytest.raises(InterruptedError):
+        operations.hourly_forecast_run(spark, "", store_dir)
