@@ -159,3 +159,8 @@ def test_the_hourly_job_trains_from_parquet(spark, panel, store_dir, monkeypatch
     monkeypatch.setattr(operations, "fit_alarm_model", fit)
     with pytest.raises(InterruptedError):
         operations.hourly_forecast_run(spark, "", store_dir)
+
+
+def test_building_the_full_panel_checkpoints_no_weather(spark, sample, checkpointed_columns):
+    assert not operations.feature_panel_build(spark, sample).isEmpty()
+    assert not any("humidity" in columns for columns in checkpointed_columns)
