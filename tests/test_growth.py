@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, shuffled_rows
+from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
 from tocsin.operators import series
 from tocsin.plans import weather
-from tocsin.plans.panel import PanelSources, panel_rows
+from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 
 CITIES, HOURS = 20, 1000
 ROWS, FIRST_HOUR = CITIES * HOURS, 480_000
@@ -71,3 +71,11 @@ def test_a_job_that_uses_no_measure_shuffles_none(spark, sources):
     with shuffled_rows(spark, "shuffleWriteBytes") as moved:
         assert panel_rows(sources).count() == CITIES * (HOURS - 24)
     assert sum(moved) < 30 * ROWS
+
+
+def test_a_study_writes_no_lag_arrays_per_region_and_reads_the_same_panel(spark, sample, panel, tmp_path):
+    rows = core_panel_by_week(spark, sample, str(tmp_path))
+    written = spark.read.parquet(str(next(tmp_path.glob("core_panel/*/period=*"))))
+    assert not [name for name, kind in written.dtypes if kind.startswith("array")]
+    assert rows.drop("period").dtypes == panel.dtypes
+    assert_same_rows(rows.drop("period"), panel)
