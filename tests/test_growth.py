@@ -9,6 +9,7 @@ from tocsin.functions import clock
 from tocsin.operators import series
 from tocsin.plans import weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
+from tocsin.streaming import feeds
 
 CITIES, HOURS = 20, 1000
 ROWS, FIRST_HOUR = CITIES * HOURS, 480_000
@@ -79,3 +80,13 @@ def test_a_study_writes_no_lag_arrays_per_region_and_reads_the_same_panel(spark,
     assert not [name for name, kind in written.dtypes if kind.startswith("array")]
     assert rows.drop("period").dtypes == panel.dtypes
     assert_same_rows(rows.drop("period"), panel)
+
+
+def test_the_scoring_stream_trains_from_parquet(spark, sample, monkeypatch):
+    def fit(panel, trees):
+        assert any("period=" in name for name in panel.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(feeds, "holdout_model", fit)
+    with pytest.raises(InterruptedError):
+        feeds.stream_hour_scoring(spark, sample)
