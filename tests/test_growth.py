@@ -90,3 +90,9 @@ def test_the_scoring_stream_trains_from_parquet(spark, sample, monkeypatch):
     monkeypatch.setattr(feeds, "holdout_model", fit)
     with pytest.raises(InterruptedError):
         feeds.stream_hour_scoring(spark, sample)
+
+
+def test_seeding_the_weather_store_shuffles_its_rows_once(spark, export, store_dir):
+    with shuffled_rows(spark) as moved:
+        stored = weather.weather_store_update(spark, export, store_dir)
+    assert stored.count() == ROWS and sum(moved) < 1.1 * ROWS
