@@ -9,6 +9,7 @@ from tocsin.functions import clock
 from tocsin.operators import series
 from tocsin.plans import weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
+from tocsin.sources import store
 from tocsin.streaming import feeds
 
 CITIES, HOURS = 20, 1000
@@ -96,3 +97,11 @@ def test_seeding_the_weather_store_shuffles_its_rows_once(spark, export, store_d
     with shuffled_rows(spark) as moved:
         stored = weather.weather_store_update(spark, export, store_dir)
     assert stored.count() == ROWS and sum(moved) < 1.1 * ROWS
+
+
+def test_category_codes_are_fitted_without_shuffling_a_row_per_reading(spark, export, store_dir):
+    with shuffled_rows(spark) as moved:
+        weather.fit_export_codes(spark.read.parquet(f"{export}/weather_history.parquet"), store_dir)
+    codes = spark.read.parquet(store.current_folder(spark, store_dir))
+    assert_same_rows(codes, [("preciptype", "None", 0), ("conditions", "unknown", 0)])
+    assert sum(moved) < ROWS / 10
