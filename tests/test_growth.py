@@ -105,3 +105,10 @@ def test_category_codes_are_fitted_without_shuffling_a_row_per_reading(spark, ex
     codes = spark.read.parquet(store.current_folder(spark, store_dir))
     assert_same_rows(codes, [("preciptype", "None", 0), ("conditions", "unknown", 0)])
     assert sum(moved) < ROWS / 10
+
+
+def test_cleaning_the_export_lands_it_compressed_and_moves_it_in_blocks(spark, export, tmp_path):
+    with shuffled_rows(spark) as moved:
+        cleaned = weather.weather_history_prepare(spark, export, str(tmp_path))
+    landed = {file.suffix for file in tmp_path.glob("weather_export/part-*")}
+    assert cleaned.count() == ROWS and landed == {".lz4"} and sum(moved) < 1.1 * ROWS
