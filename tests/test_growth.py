@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
-from tocsin.operators import series
+from tocsin.operators import series, statistics
 from tocsin.plans import weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 from tocsin.sources import store
@@ -112,3 +112,15 @@ def test_cleaning_the_export_lands_it_compressed_and_moves_it_in_blocks(spark, e
         cleaned = weather.weather_history_prepare(spark, export, str(tmp_path))
     landed = {file.suffix for file in tmp_path.glob("weather_export/part-*")}
     assert cleaned.count() == ROWS and landed == {".lz4"} and sum(moved) < 1.1 * ROWS
+
+
+def test_moments_pooled_over_batches_are_those_of_all_rows(spark):
+    values = F.array(1e6 + noise(0), F.col("id") * 1.0, F.lit(0.1))
+    rows = spark.range(5000, numPartitions=7).select(values.alias("values"), (F.col("id") > 900).alias("target"))
+    found = frame(statistics.array_moments(rows, F.col("values"), F.col("target")).orderBy("position"))
+    matrix, target = np.stack(frame(rows)["values"]), frame(rows)["target"].to_numpy(float)
+    covariance = (target - target.mean()) @ (matrix - matrix.mean(axis=0)) / len(target)
+    expected = [matrix.mean(axis=0), matrix.var(axis=0), matrix.min(axis=0), matrix.max(axis=0), covariance]
+    columns = ["mean", "variance", "least", "greatest", "covariance"]
+    np.testing.assert_allclose(found[columns].T, expected, rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(found["target_variance"], target.var())
