@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
 from tocsin.operators import series, statistics
-from tocsin.plans import weather
+from tocsin.plans import splits, weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 from tocsin.sources import store
 from tocsin.streaming import feeds
@@ -124,3 +124,9 @@ def test_moments_pooled_over_batches_are_those_of_all_rows(spark):
     columns = ["mean", "variance", "least", "greatest", "covariance"]
     np.testing.assert_allclose(found[columns].T, expected, rtol=1e-9, atol=1e-9)
     np.testing.assert_allclose(found["target_variance"], target.var())
+
+
+def test_standardising_makes_no_row_per_value(spark, panel, monkeypatch):
+    monkeypatch.setattr(splits, "core_panel_by_week", lambda *_: panel)
+    monkeypatch.setattr(F, "posexplode", lambda _: pytest.fail("The features were exploded."))
+    assert splits.panel_standardise(spark, "").count() == panel.count()
