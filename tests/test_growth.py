@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
 from tocsin.operators import series, statistics
-from tocsin.plans import splits, weather
+from tocsin.plans import regional, splits, weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 from tocsin.sources import store
 from tocsin.streaming import feeds
@@ -130,3 +130,13 @@ def test_standardising_makes_no_row_per_value(spark, panel, monkeypatch):
     monkeypatch.setattr(splits, "core_panel_by_week", lambda *_: panel)
     monkeypatch.setattr(F, "posexplode", lambda _: pytest.fail("The features were exploded."))
     assert splits.panel_standardise(spark, "").count() == panel.count()
+
+
+def test_regional_fits_shuffle_no_lag_arrays(spark, sources, monkeypatch):
+    monkeypatch.setattr(regional, "core_sources", lambda *_: sources)
+    fits = regional.linear_regression_by_region(spark, "")
+    with shuffled_rows(spark) as moved:
+        assert len(fits.collect()) == 4 * CITIES
+    assert sum(moved) < 1.1 * ROWS
+    plan = fits._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
