@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
 from tocsin.operators import series, statistics
-from tocsin.plans import regional, splits, weather
+from tocsin.plans import forecast, regional, splits, weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 from tocsin.sources import store
 from tocsin.streaming import feeds
@@ -140,3 +140,11 @@ def test_regional_fits_shuffle_no_lag_arrays(spark, sources, monkeypatch):
     assert sum(moved) < 1.1 * ROWS
     plan = fits._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
+
+
+def test_the_horizon_keeps_only_the_rows_from_its_origin_on(spark, sources, monkeypatch):
+    sizes, checkpoint = [], (kind := type(sources.regions)).checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: sizes.append(rows.count()) or checkpoint(rows))
+    monkeypatch.setattr(forecast, "core_sources", lambda *_: sources._replace(hours=sources.hours[:-30]))
+    assert forecast.forecast_horizon_base(spark, "").count() == 25 * CITIES
+    assert max(sizes) <= 25 * CITIES
