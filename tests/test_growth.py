@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, shuffled_rows
 from tocsin.functions import clock
 from tocsin.operators import series, statistics
-from tocsin.plans import forecast, regional, splits, weather
+from tocsin.plans import forecast, regional, splits, topics, weather
 from tocsin.plans.panel import PanelSources, core_panel_by_week, panel_rows
 from tocsin.sources import store
 from tocsin.streaming import feeds
@@ -148,3 +148,13 @@ def test_the_horizon_keeps_only_the_rows_from_its_origin_on(spark, sources, monk
     monkeypatch.setattr(forecast, "core_sources", lambda *_: sources._replace(hours=sources.hours[:-30]))
     assert forecast.forecast_horizon_base(spark, "").count() == 25 * CITIES
     assert max(sizes) <= 25 * CITIES
+
+
+def test_rare_phrases_are_not_counted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(topics, "PHRASE_BUCKETS", 1024)
+    common = F.when(F.col("id") % 20 == 0, F.lit(["air", "alert"])).otherwise(F.lit(["all", "clear"]))
+    rare = F.array(*[F.concat_ws("-", "id", F.lit(at)) for at in range(5)])
+    documents = spark.range(4000, numPartitions=1).select(F.concat(common, rare).alias("words"))
+    with shuffled_rows(spark) as moved:
+        terms = topics.fit_vocabulary(documents).select("term", "df").collect()
+    assert dict(terms) == {"air alert": 200, "all clear": 3800} and sum(moved) < 2000
